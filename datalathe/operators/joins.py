@@ -1,9 +1,10 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import copy
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +17,11 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 2000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library broadcasts."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A table with at most one row per key, measured once so that it can be joined to larger tables safely.
 
@@ -29,8 +35,20 @@ class Lookup:
         row_bytes = sum((_value_bytes(as_column(field.name), field.dataType) for field in table.schema), F.lit(16))
         self.table, size = checkpoint_measuring(table, rows=F.count("*"), bytes=F.sum(row_bytes))
         self.row_count = size["rows"]
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.fits_broadcast = (size["bytes"] or 0) <= limit
+        self.fits_broadcast = (size["bytes"] or 0) <= broadcast_limit(table.sparkSession)
+
+    def renamed(self, names: Mapping[str, str]) -> "Lookup":
+        """The same table under other column names, for instance to attach it to both ends of an edge."""
+        other = copy.copy(self)
+        other.table = self.table.toDF(*(names.get(name, name) for name in self.table.columns))
+        other.on = [names.get(name, name) for name in self.on]
+        return other
+
+    def keyed_by(self, on: Sequence[str]) -> "Lookup":
+        """The same table looked up by other columns, which must be unique too."""
+        other = copy.copy(self)
+        other.on = list(on)
+        return other
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` joined with the table; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'."""

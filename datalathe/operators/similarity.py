@@ -8,7 +8,6 @@ signature that gathers too many pairs is therefore extended by the next common t
 
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,45 +29,37 @@ ESTIMATE_SAMPLE = 250_000
 _FLOAT_SLACK = 1e-9
 
 
-class SimilarityJoin(NamedTuple):
-    """``pairs`` has ``id1``, ``id2``, ``tokens1``, ``tokens2`` and ``jaccard``.
-
-    ``candidates`` has a row for each pair of distinct token sets that passed the filters and was verified.
-    """
-
-    pairs: DataFrame
-    candidates: DataFrame
-
-
 def token_sets(records: DataFrame, id_column: str, columns: Sequence[str]) -> DataFrame:
     """Each record's unique ``id`` and the sorted, distinct words of the columns as ``tokens``."""
     require_columns(records, [id_column, *columns])
     return select_once(records, as_column(id_column).alias("id"), word_set(*columns).alias("tokens"))
 
 
-def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> SimilarityJoin:
-    """All pairs of a left and a right record, both from :func:`token_sets`, that reach the threshold."""
+def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of a left and a right record, both from :func:`token_sets`, that reach the threshold.
+
+    The result has ``id1``, ``id2``, ``tokens1``, ``tokens2`` and ``jaccard``.
+    """
     records = left.select(F.lit(0).alias("side"), "tokens").union(right.select(F.lit(1), "tokens"))
     sets, most_copies = _distinct_sets(records, threshold)
     candidates = _candidate_sets(sets, threshold, two_sided=True)
-    return SimilarityJoin(_record_pairs(_verified(candidates, sets, threshold), left, right, most_copies), candidates)
+    return _record_pairs(_verified(candidates, sets, threshold), left, right, most_copies)
 
 
-def jaccard_self_join(records: DataFrame, threshold: float) -> SimilarityJoin:
+def jaccard_self_join(records: DataFrame, threshold: float) -> DataFrame:
     """All pairs within one table from :func:`token_sets` that reach the threshold, the lower id first."""
     sets, most_copies = _distinct_sets(records.select(F.lit(0).alias("side"), "tokens"), threshold)
     candidates = _candidate_sets(sets, threshold, two_sided=False)
     identical = sets.where("copies > 1").selectExpr("tokens AS tokens1", "tokens AS tokens2", "1d AS jaccard")
     similar = _verified(candidates, sets, threshold).unionByName(identical)
     pairs = _record_pairs(similar, records, records, most_copies).where("id1 < id2 OR tokens1 != tokens2")
-    ordered = pairs.selectExpr(
+    return pairs.selectExpr(
         "least(id1, id2) AS id1",
         "greatest(id1, id2) AS id2",
         "if(id1 < id2, tokens1, tokens2) AS tokens1",
         "if(id1 < id2, tokens2, tokens1) AS tokens2",
         "jaccard",
     )
-    return SimilarityJoin(ordered, candidates)
 
 
 def token_sharing_pairs(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def filter_funnel(left: DataFrame, right: DataFrame, similar: DataFrame) -> dict
 def similar_listings(listings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``id1``, ``id2`` and ``jaccard`` of the similar pairs among all listings, whatever their shops."""
     tokens = token_sets(listings, "listing_id", MATCH_COLUMNS)
-    return jaccard_self_join(tokens, threshold).pairs.select("id1", "id2", "jaccard")
+    return jaccard_self_join(tokens, threshold).select("id1", "id2", "jaccard")
 
 
 def ranked_pairs(pairs: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def judged_products(listings: DataFrame) -> DataFrame:
 
 def catalog_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of a shop 'a' and a shop 'b' listing whose title and manufacturer share at least half their words."""
-    return jaccard_join(*_shop_tokens(spark, data_dir), THRESHOLD).pairs
+    return jaccard_join(*_shop_tokens(spark, data_dir), THRESHOLD)
 
 
 def catalog_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:

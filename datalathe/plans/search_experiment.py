@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from datalathe.operators.resampling import bonferroni, permutation_test
 from datalathe.operators.significance import independence_test, two_sample_tests
 from datalathe.runtime import literal_table
-from datalathe.sources.json_lines import parse_json_lines
+from datalathe.sources.json_files import parse_json_lines
 from datalathe.sources.tables import load_table
 
 LOG_FIELDS = "is_instructor BOOLEAN, search_ui STRING, search_count BIGINT"

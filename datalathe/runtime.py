@@ -13,7 +13,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,10 +62,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
-    saved = checkpoint(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return saved, observation.get
+    """Checkpoint ``frame`` and evaluate scalar whole-table aggregates in the same pass."""
+    observed = frame.observe("measures", *(value.alias(name) for name, value in aggregates.items()))
+    saved = checkpoint(observed)
+    # In Spark 4.1 an Observation leaves the session unserializable, which breaks every ML model that has a training
+    # summary. Reading the metrics from the finished query has no such effect.
+    measures = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return saved, {name: measures.get(place) for place, name in enumerate(aggregates)}
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
@@ -89,6 +92,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block. Other threads that share the session see them too."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for stages whose cost lies in computation, which adaptive execution would merge by their bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

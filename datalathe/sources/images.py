@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datalathe.functions.images import intensities, normalize_channels
 from datalathe.operators.encoding import label_index
 from datalathe.operators.joins import lookup_join
 
@@ -26,3 +27,8 @@ def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
     classes = label_index(images, "class_name").select("class_name", F.col("index").cast("int").alias("class_index"))
     labelled = lookup_join(images, classes, ["class_name"])
     return labelled.select("image_name", "split_name", "class_name", "class_index", "content")
+
+
+def read_normalized_images(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`read_image_folder` for files of raw red, green and blue bytes, as normalised ``pixels``."""
+    return read_image_folder(spark, root).withColumn("pixels", normalize_channels(intensities("content"))).drop("content")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from datalathe.sources.delimited import read_csv
+from datalathe.functions.columns import quoted
+from datalathe.sources.delimited import header_names, read_csv
 
 COVER_MEASURES = [
     "elevation",
@@ -64,11 +65,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_records(spark: SparkSession, path: str, schema: str = "", separator: str = ",") -> DataFrame:
+    """Records from Parquet, which can do without a schema, or from delimited text with a header, which can't."""
+    if is_parquet(path):
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if not schema:
+        raise ValueError(f"declare the schema of {path}")
+    return read_csv(spark, path, schema, separator)
+
+
+def read_numeric_records(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
+    """Records from Parquet, or from a CSV file whose first column is an id and whose others are all numbers."""
+    if is_parquet(path):
+        return spark.read.parquet(path)
+    key, *numbers = map(quoted, header_names(spark, path))
+    return read_csv(spark, path, ", ".join([f"{key} {id_type}", *(f"{name} DOUBLE" for name in numbers)]), multiline=False)
+
+
 def read_table(spark: SparkSession, path: str, name: str, separator: str = ",") -> DataFrame:
     """The table ``name`` from Parquet, or from delimited text with a header."""
-    if is_parquet(path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return read_csv(spark, path, SCHEMAS[name], separator)
+    return read_records(spark, path, SCHEMAS[name], separator)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
