@@ -34,7 +34,7 @@ def regress_boxes(spark: SparkSession, out: Output, *, images: str, side: int =
     """Prepare a Parquet table of square images (image_id, pixels, box), and learn to predict their boxes."""
     examples = spark.read.parquet(images)
     out.table("prepared", prepare_images(examples, side))
-    predictions = out.table("predictions", learn_boxes(examples, side * side))
+    predictions = out.table("predictions", learn_boxes(examples, side))
     return report_row(predictions.agg(F.count("*").alias("test_images"), F.avg("iou").alias("mean_iou")))
 
 

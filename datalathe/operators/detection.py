@@ -1,5 +1,6 @@
 """Locating objects in small images: preparing them, learning their boxes and evaluating detections."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from datalathe.operators.ordering import in_leading_share, with_position, with_r
 
 HIT_OVERLAP = 0.5
 OUTPUT_RIDGE = 1e-7
+MAX_ACTIVATIONS = 8192
 
 
 def split_by_position(images: DataFrame) -> DataFrame:
@@ -36,25 +38,29 @@ def prepare_images(images: DataFrame, side: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class BoxRegressor:
-    """A network from ``pixels`` to ``box`` with one hidden layer of fixed random rectifiers (Huang et al. 2006).
+    """A network from the ``pixels`` of a square image to its ``box``.
 
-    Only the output layer is learned, by least squares, so training takes one pass instead of many epochs.
+    The hidden layer is a convolution with fixed random 2 by 2 filters, which is enough to respond to edges and corners
+    (Saxe et al. 2011). Only the output layer is learned, by least squares, so training takes one pass and no epochs.
     """
 
-    hidden: np.ndarray
+    filters: np.ndarray
     output: np.ndarray
 
     @classmethod
-    def fit(cls, images: DataFrame, pixel_count: int, units: int = 512, seed: int = 0) -> "BoxRegressor":
+    def fit(cls, images: DataFrame, side: int, filter_count: int = 12, seed: int = 0) -> "BoxRegressor":
         """Sum the normal equations in every partition, add them up row by row, and solve them."""
-        hidden = np.random.default_rng(seed).normal(size=(pixel_count + 1, units)) / np.sqrt(pixel_count)
-        size = units + 1
+        size = 1 + side * side * (1 + filter_count)
+        if size > MAX_ACTIVATIONS:
+            raise ValueError(f"images of side {side} need {size:,} activations; the most is {MAX_ACTIVATIONS:,}")
+        # Each filter has a bias and then a weight for each of its four pixels.
+        filters = np.random.default_rng(seed).normal(scale=[[0.5], [1], [1], [1], [1]], size=(5, filter_count))
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((size, size + 4))
             for block in (batch[rows] for batch in batches for rows in row_blocks(len(batch), size)):
-                active = _activations(to_matrix(block["pixels"]), hidden)
-                sums += active.T @ np.hstack([active, to_matrix(block["box"])])
+                active = _activations(to_matrix(block["pixels"]), filters)
+                sums += np.hstack([active.T @ active, active.T @ to_matrix(block["box"])])
             yield pa.record_batch({"row": np.arange(size), "sums": from_matrix(sums)})
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,22 +77,23 @@ class BoxRegressor:
             equations[totals["row"].to_numpy()] = to_matrix(totals["sums"])
         # The first activation is constant, so its square sums to the number of images.
         ridge = OUTPUT_RIDGE * max(equations[0, 0], 1) * np.eye(size)
-        return cls(hidden, np.linalg.solve(equations[:, :size] + ridge, equations[:, size:]))
+        return cls(filters, np.linalg.solve(equations[:, :size] + ridge, equations[:, size:]))
 
     def predict(self, images: DataFrame) -> DataFrame:
         """Add ``predicted_box``."""
 
         @F.arrow_udf("array<double>")
         def boxes(pixels: pa.Array) -> pa.Array:
-            return from_matrix(_activations(to_matrix(pixels), self.hidden) @ self.output)
+            blocks = (to_matrix(pixels[rows]) for rows in row_blocks(len(pixels), len(self.output)))
+            return from_matrix(np.concatenate([_activations(block, self.filters) @ self.output for block in blocks]))
 
         return images.withColumn("predicted_box", boxes("pixels"))
 
 
-def learn_boxes(images: DataFrame, pixel_count: int) -> DataFrame:
+def learn_boxes(images: DataFrame, side: int) -> DataFrame:
     """Train on the first four fifths of the images; give the rest their ``true_box``, ``predicted_box`` and ``iou``."""
     split = split_by_position(images)
-    predicted = BoxRegressor.fit(split.where("is_train"), pixel_count).predict(split.where("NOT is_train"))
+    predicted = BoxRegressor.fit(split.where("is_train"), side).predict(split.where("NOT is_train"))
     overlap = intersection_over_union("box", "predicted_box")
     return predicted.select("image_id", F.col("box").alias("true_box"), "predicted_box", overlap.alias("iou"))
 
@@ -127,5 +134,10 @@ def detection_metrics(boxes: DataFrame, detections: DataFrame, hit_overlap: floa
     )
 
 
-def _activations(pixels: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    return np.hstack([np.ones((len(pixels), 1)), np.maximum(pixels @ hidden[1:] + hidden[0], 0)])
+def _activations(pixels: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Per image: a constant, the pixels themselves, and every filter's rectified response at every pixel."""
+    count, side = len(pixels), math.isqrt(pixels.shape[1])
+    padded = np.pad(pixels.reshape(count, side, side), [(0, 0), (1, 0), (1, 0)])
+    patches = np.lib.stride_tricks.sliding_window_view(padded, (2, 2), axis=(1, 2)).reshape(-1, 4)
+    responses = np.maximum(patches @ filters[1:] + filters[0], 0)
+    return np.hstack([np.ones((count, 1)), pixels, responses.reshape(count, -1)])

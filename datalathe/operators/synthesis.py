@@ -212,4 +212,5 @@ def _medians(children: DataFrame, key: list[str], wanted: list[Aggregate], may_b
     cells = stack_numbers(crowded.attach_to(values, "left_semi"), names, keep=key)
     ranged = quantiles(cells, "value", {"median": 0.5}, [*key, "column_name"])
     wide = (F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(name) for name in names)
-    return crowded.attach_to(values, "left_anti").groupBy(*key).agg(*in_memory).union(ranged.groupBy(*key).agg(*wide))
+    of_crowded = crowded.table.join(ranged, key, "left").groupBy(*key).agg(*wide)
+    return crowded.attach_to(values, "left_anti").groupBy(*key).agg(*in_memory).union(of_crowded)

@@ -123,9 +123,9 @@ def anomaly_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     is_history = F.unix_seconds("ts") < first_second + SECONDS_PER_DAY
     initial = fit_detector(valid_connections(log.where(is_history)))
     initial.save(spark, f"{folder}/model")
-    arrivals = _stream(spark, data_dir).where(~is_history)
-    scoring_stream(arrivals, f"{folder}/model", folder).serve_and_refresh().awaitTermination()
-    return model_drift(spark, initial, AnomalyModel.load(spark, f"{folder}/model"))
+    scoring = scoring_stream(_stream(spark, data_dir).where(~is_history), f"{folder}/model", folder)
+    scoring.serve_and_refresh().awaitTermination()
+    return model_drift(spark, initial, scoring.refreshed_model())
 
 
 def _connections(spark: SparkSession, data_dir: str) -> DataFrame:

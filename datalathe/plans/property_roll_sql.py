@@ -142,6 +142,6 @@ SELECT area_bin, year_bin, count(*) AS sold, avg(floor_area) AS mean_area, avg(y
        avg(conveyance_price) AS mean_price, quantile_cont(conveyance_price, 0.5) AS median_price
 FROM (SELECT *, (1 + 10 * (rank() OVER (ORDER BY floor_area) - 1) // count(*) OVER ())::INT AS area_bin,
              (1 + 10 * (rank() OVER (ORDER BY year_built) - 1) // count(*) OVER ())::INT AS year_bin
-      FROM property_tax WHERE conveyance_price IS NOT NULL AND NOT isnan(floor_area) AND year_built IS NOT NULL)
+      FROM property_tax WHERE conveyance_price IS NOT NULL AND isfinite(floor_area) AND year_built IS NOT NULL)
 GROUP BY 1, 2
 """

@@ -13,6 +13,11 @@ LOG_FIELDS = "is_instructor BOOLEAN, search_ui STRING, search_count BIGINT"
 SIGNIFICANCE_LEVEL = 0.01
 
 
+def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per line of the search log, with nulls for whatever is damaged."""
+    return parse_json_lines(load_table(spark, data_dir, "search_log"), "json_line", LOG_FIELDS)
+
+
 def participants(log: DataFrame) -> DataFrame:
     """The parsed lines that name one of the two interfaces."""
     return log.where(F.col("search_ui").isin("A", "B"))
@@ -26,9 +31,8 @@ def interface_effect(log: DataFrame, replicates: int = 10_000) -> DataFrame:
     tests = permutation_test(members, "search_count", F.col("search_ui") == "B", ["population"], replicates)
     names = literal_table(log.sparkSession, [(name,) for name in populations], "population STRING")
     adjusted = bonferroni(F.col("p_value"), len(populations))
-    return names.join(tests, "population", "left").withColumns(
-        {"adjusted_p": adjusted, "significant": adjusted < SIGNIFICANCE_LEVEL}
-    )
+    results = names.join(tests, "population", "left").fillna(0, ["n_a", "n_b"])
+    return results.withColumns({"adjusted_p": adjusted, "significant": adjusted < SIGNIFICANCE_LEVEL})
 
 
 def assignment_balance(log: DataFrame) -> DataFrame:
@@ -43,18 +47,14 @@ def classical_tests(log: DataFrame) -> DataFrame:
 
 def search_ab_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether interface B changes searches per user, by 10,000 permutations, for everyone and for instructors."""
-    return interface_effect(_log(spark, data_dir))
+    return interface_effect(parsed_log(spark, data_dir))
 
 
 def search_independence_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether being an instructor and the interface shown are independent."""
-    return assignment_balance(_log(spark, data_dir))
+    return assignment_balance(parsed_log(spark, data_dir))
 
 
 def search_two_sample_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cross-check of the A/B result by Student's t-test and the Mann-Whitney U test."""
-    return classical_tests(_log(spark, data_dir))
-
-
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_json_lines(load_table(spark, data_dir, "search_log"), "json_line", LOG_FIELDS)
+    return classical_tests(parsed_log(spark, data_dir))

@@ -30,7 +30,7 @@ SUBJECT_CORRELATION_MATRIX = "\nUNION ALL\n".join(
            nullif(corr({a}, {b}), 'NaN') AS pearson, nullif(corr(rank_a, rank_b), 'NaN') AS spearman
     FROM (SELECT {a}, {b}, rank() OVER (ORDER BY {a}) + count(*) OVER (PARTITION BY {a}) / 2 AS rank_a,
                  rank() OVER (ORDER BY {b}) + count(*) OVER (PARTITION BY {b}) / 2 AS rank_b
-          FROM study_subjects WHERE {condition} AND NOT isnan({a}) AND NOT isnan({b}))"""
+          FROM study_subjects WHERE {condition} AND isfinite({a}) AND isfinite({b}))"""
     for row_set, condition in {"all": "true", "filtered": "weight <= 150 AND height <= 200"}.items()
     for a, b in combinations(["age", "educ", "height", "re74", "re75", "re78", "weight"], 2)
 )

@@ -1,6 +1,6 @@
 """Serving an anomaly model on a stream, either unchanged or learning from every batch."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,22 +38,28 @@ class ScoringStream:
         return start(self.stream, process, f"{self.folder}/progress", interval)
 
     def serve_and_refresh(self, interval: str | None = None) -> StreamingQuery:
-        """Score batch n with version n of the model, then let the model absorb it and save version n + 1.
+        """Score batch n with version n of the model, let it absorb the batch, and save version n + 1 in the folder.
 
-        The update reads the batch back from the ledger, so repeated rows count once and a replayed batch gives the
-        same version again.
+        The saved model is version 0 and stays as it is. The update reads the batch back from the ledger, so repeated
+        rows count once and a replayed batch gives the same version again.
         """
+        spark = self.stream.sparkSession
+        initial = replace(AnomalyModel.load(spark, self.model_path), version=0)
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            model = AnomalyModel.load(batch.sparkSession, self.model_path, version=batch_id)
+            model = self.refreshed_model(version=batch_id) if batch_id else initial
             with cached(self._score(batch, model)) as scored:
                 self._ledger.record(scored)
                 added = self._ledger.around(scored).where(F.col("model_version") == batch_id)
-                model.absorb(added).save(batch.sparkSession, self.model_path)
+                model.absorb(added).save(spark, f"{self.folder}/refreshed")
 
-        self._ledger.create(self.stream.sparkSession)
+        self._ledger.create(spark)
         return start(self.stream, process, f"{self.folder}/progress", interval)
 
+    def refreshed_model(self, version: int | None = None) -> AnomalyModel:
+        """A version that :meth:`serve_and_refresh` has saved, by default the latest."""
+        return AnomalyModel.load(self.stream.sparkSession, f"{self.folder}/refreshed", version)
+
     def scored(self) -> DataFrame:
         """Everything scored so far: key, time, ``cluster_id``, ``score``, ``is_anomaly`` and ``model_version``."""
         columns = ["0 AS cluster_id", "0d AS score", "true AS is_anomaly", "0 AS model_version"]

@@ -1,10 +1,12 @@
-"""Comparisons that the tests share."""
+"""Comparisons, and plain single-machine versions of methods, that the tests share."""
 
 import math
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -33,6 +35,33 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, rows)
 
 
+def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
+    """A whole sample table."""
+    return pd.read_parquet(f"{data_dir}/{name}.parquet")
+
+
+def exact_logistic(features: np.ndarray, labels: np.ndarray, weights=1.0, penalty: float = 0.0) -> np.ndarray:
+    """The intercept and coefficients that minimise the summed log loss plus ``penalty`` / 2 times their squares."""
+    design = np.column_stack([np.ones(len(labels)), features])
+    ridge = penalty * np.diag([0.0] + [1.0] * features.shape[1])
+    solution = np.zeros(design.shape[1])
+    for _ in range(30):
+        fitted = logistic(design @ solution)
+        curvature = (design.T * (weights * fitted * (1 - fitted))) @ design + ridge
+        solution -= np.linalg.solve(curvature, design.T @ (weights * (fitted - labels)) + ridge @ solution)
+    return solution
+
+
+def logistic(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-margins))
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels, bool), np.asarray(scores)
+    return float((np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2)
+
+
 def _sort_key(value):
     if value is None:
         return (0,)
