@@ -25,7 +25,7 @@ def validate_tables(spark: SparkSession, out: Output, *, data_dir: str, declarat
 def build_shopper_features(spark: SparkSession, out: Output, *, order_lines: str) -> Report:
     """Write the generated and the baseline features with one row per shopper, and the named mode indicators."""
     lines = read_table(spark, order_lines, "order_products")
-    generated = shoppers.generated_features(lines)
+    generated = shoppers.generated_features()
     matrix = out.table("features", shoppers.shopper_features(lines, generated | shoppers.BASELINE_FEATURES))
     indicators, encoders = shoppers.mode_indicators(lines)
     out.table("indicators", indicators)

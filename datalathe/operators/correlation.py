@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.functions.columns import ColumnOrName, as_column
+from datalathe.functions.columns import ColumnOrName, array_literal, as_column
 from datalathe.operators.joins import lookup_join
 from datalathe.operators.ordering import with_running_totals
 from datalathe.operators.quantiles import mean_rank
@@ -40,15 +40,14 @@ def correlations(
         )
     )
 
-    def observation(number: int, row_set: str, a: str, b: str) -> str:
-        x, y = f"cells[{columns.index(a)}]", f"cells[{columns.index(b)}]"
-        return f"{number}, {x}.value, {y}.value, {x}.ranks[{slots[row_set, b]}], {y}.ranks[{slots[row_set, a]}]"
-
-    stacked = ", ".join(observation(number, row_set, *pair) for number, (row_set, pair) in enumerate(cases))
+    # For each case: the numbers of its two columns, and the slots in which each is ranked for the other.
+    lookups = [[columns.index(a), columns.index(b), slots[row_set, b], slots[row_set, a]] for row_set, (a, b) in cases]
     measured = (
         _ranked_cells(rows, len(slots))
-        .selectExpr(f"stack({len(cases)}, {stacked}) AS (case_no, x, y, x_rank, y_rank)")
-        .where("x_rank IS NOT NULL AND y_rank IS NOT NULL")
+        .select("cells", F.posexplode(array_literal(lookups, "array<int>")).alias("case_no", "at"))
+        .selectExpr("case_no", "at", "cells[at[0]] AS a", "cells[at[1]] AS b")
+        .selectExpr("case_no", "a.value AS x", "b.value AS y", "a.ranks[at[2]] AS x_rank", "b.ranks[at[3]] AS y_rank")
+        .dropna(subset=["x_rank", "y_rank"])
         .groupBy("case_no")
         .agg(F.count("*").alias("n"), pearson("x", "y").alias("pearson"), pearson("x_rank", "y_rank").alias("spearman"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from datalathe.operators.graph.distances import sample_sources
 from datalathe.operators.graph.messages import Adjacency, adjacency_of
 from datalathe.operators.graph.structure import Graph
-from datalathe.runtime import checkpoint, checkpoint_measuring
+from datalathe.runtime import checkpoint, checkpoint_measuring, session_settings
 
 _SEARCH_KEY = ["source_no", "vertex"]
 
@@ -28,9 +28,11 @@ def betweenness(graph: Graph, sources: int = 256, seed: int = 0) -> DataFrame:
     with adjacency_of(graph, rows_per_vertex=sources // 4 + 1) as adjacency:
         starts = sample_sources(adjacency, sources, seed).where("source_no IS NOT NULL")
         if everywhere := adjacency.broadcast():
-            # Each search then stays in its partition from start to end.
-            adjacency, starts = everywhere, starts.repartition("source_no")
-        flows = list(_flows(adjacency, _levels(adjacency, starts)))
+            # With the lists at hand, each search can stay in its own partition and no level needs a shuffle.
+            with session_settings(starts.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+                flows = list(_flows(everywhere, _levels(everywhere, starts.repartition("source_no"))))
+        else:
+            flows = list(_flows(adjacency, _levels(adjacency, starts)))
 
     parts = [
         adjacency.vertices.selectExpr("vertex AS vertex_a", "vertex AS vertex_b", "0D AS credit"),

@@ -18,11 +18,14 @@ STEPS_PER_CHECKPOINT = 5
 ARCS_PER_TASK = (20_000, 4_000_000)
 _LIST_ROW_BYTES = 96
 
-# Adaptive execution forgets a checkpoint's partitioning and plans again after every stage. The steps need none of its
-# help: their partition count follows from the measured graph, and hubs are split beforehand.
 _LOOP_SETTINGS = {
+    # Adaptive execution forgets a checkpoint's partitioning and plans again after every stage. The steps don't need
+    # it: their partition count follows from the measured graph, and hubs are split beforehand.
     "spark.sql.adaptive.enabled": "false",
+    # Size estimates mean nothing after many steps, so nothing may be decided by them.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # Every step is then quick to plan, and reuses the compiled code of the one before.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
 }

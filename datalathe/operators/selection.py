@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,16 @@ class CrossValidation(NamedTuple):
     mean_auc: float | None
 
 
+class _ForestModel(RandomForestClassificationModel):
+    # As a cached property this is evaluated whenever PySpark lists the parameters, with 20 JVM calls for every tree.
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def with_folds(frame: DataFrame, key: str, folds: int, seed: int = 0) -> DataFrame:
     """Add ``fold``: a random division, by the unique ``key``, into groups whose sizes differ by at most one."""
     numbered = with_position(frame, [random_order(key, seed=seed), key])
@@ -56,7 +66,7 @@ def cross_validate_forest(
         training, held_out = prepared.where(F.col("fold") != fold), prepared.where(F.col("fold") == fold)
         probability = F.lit(0.5)
         if not training.isEmpty():
-            held_out = RandomForestClassifier(labelCol=label, numTrees=trees, seed=seed).fit(training).transform(held_out)
+            held_out = _Forest(labelCol=label, numTrees=trees, seed=seed).fit(training).transform(held_out)
             # A forest that saw only label 0 has a single class.
             probability = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
         return held_out.select(key, label, "fold", probability.alias("probability"), F.lit(names).alias("feature_names"))

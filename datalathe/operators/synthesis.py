@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import as_column, quoted
-from datalathe.operators.entity_sets import EntitySet
+from datalathe.operators.entity_sets import EntitySet, Relationship
 from datalathe.operators.joins import Lookup, lookup_join
 from datalathe.operators.quantiles import quantiles, stack_numbers
 from datalathe.runtime import checkpoint_measuring
@@ -106,19 +106,16 @@ Feature = Attribute | Transform | Equals | Aggregate | Inherited
 
 
 def deep_features(
-    entities: EntitySet,
-    target: str,
-    seeds: dict[str, Sequence[Feature]],
-    primitives: Sequence[str],
+    relationships: Sequence[Relationship], target: str, seeds: dict[str, Sequence[Feature]], primitives: Sequence[str]
 ) -> list[Feature]:
     """The target's ``seeds``, and each of the ``primitives`` over every deep feature of each of its children.
 
     ``seeds`` gives the numeric features that an entity starts with. They are stacked as deep as the relationships go.
     """
     features = list(seeds.get(target, ()))
-    for link in entities.relationships:
+    for link in relationships:
         if link.parent == target:
-            below = deep_features(entities, link.child, seeds, primitives)
+            below = deep_features(relationships, link.child, seeds, primitives)
             features += [Aggregate(primitive, link.child, base) for primitive in primitives for base in below]
     return list(dict.fromkeys(features))
 

@@ -51,7 +51,8 @@ def classify_by_features(images: DataFrame, training_split: str = "train", ridge
 
     ``features`` is replaced by ``predicted_index`` and its ``confidence``.
     """
-    embedded = checkpoint(images)
+    # Many small files make many small partitions, each of which would cost a task in every iteration.
+    embedded = checkpoint(images.hint("rebalance"))
     training = training_rows(embedded.where(F.col("split_name") == training_split), "class_index")
     layer = LogisticRegression(regParam=ridge, tol=1e-4).fit(training)
     return layer.transform(embedded.withColumn("features", array_to_vector("features"))).select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from datalathe.operators.resampling import bonferroni, permutation_test
 from datalathe.operators.significance import independence_test, two_sample_tests
-from datalathe.runtime import literal_table
+from datalathe.runtime import literal_table, spread
 from datalathe.sources.json_files import parse_json_lines
 from datalathe.sources.tables import load_table
 
@@ -15,7 +15,7 @@ SIGNIFICANCE_LEVEL = 0.01
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line of the search log, with nulls for whatever is damaged."""
-    return parse_json_lines(load_table(spark, data_dir, "search_log"), "json_line", LOG_FIELDS)
+    return parse_json_lines(spread(load_table(spark, data_dir, "search_log")), "json_line", LOG_FIELDS)
 
 
 def participants(log: DataFrame) -> DataFrame:

@@ -63,14 +63,15 @@ class Forecast(NamedTuple):
 
 def shopper_features(order_lines: DataFrame, features: Mapping[str, Feature]) -> DataFrame:
     """One row per shopper with the features under the given names. Repeated lines count once."""
-    matrix = feature_matrix(_entities(order_lines), "shoppers", ["user_id"], features.values())
+    lines = checkpoint(order_lines.where("user_id IS NOT NULL").distinct().drop("order_product_id"))
+    matrix = feature_matrix(EntitySet({"lines": lines}, RELATIONSHIPS), "shoppers", ["user_id"], features.values())
     return matrix.selectExpr("user_id", *(f"{quoted(item.name)} AS {quoted(name)}" for name, item in features.items()))
 
 
-def generated_features(order_lines: DataFrame, extra_seeds: tuple[Feature, ...] = ()) -> dict[str, Feature]:
+def generated_features(*extra_seeds: Feature) -> dict[str, Feature]:
     """Every stacked primitive over every order feature, and the shopper's direct features, by name."""
     seeds = {"shoppers": [*SHOPPER_FEATURES.values(), *extra_seeds], "orders": [*ORDER_FEATURES.values(), *extra_seeds]}
-    return {item.name: item for item in deep_features(_entities(order_lines), "shoppers", seeds, STACKED_PRIMITIVES)}
+    return {item.name: item for item in deep_features(RELATIONSHIPS, "shoppers", seeds, STACKED_PRIMITIVES)}
 
 
 def mode_indicators(order_lines: DataFrame) -> tuple[DataFrame, list[TopValueIndicators]]:
@@ -94,7 +95,7 @@ def forecast_purchases(order_lines: DataFrame, product: str = FORECAST_PRODUCT,
     future = order_lines.where(~_before(cutoff) & _before(cutoff + timedelta(days=FORECAST_DAYS)))
     buyers = future.where(F.col("product_name") == product).select("user_id", F.lit(1).alias("label")).distinct()
     is_product = Equals(Attribute("product_name"), product)
-    features = generated_features(history, tuple(Aggregate(how, "lines", is_product) for how in ("total", "mean")))
+    features = generated_features(Aggregate("total", "lines", is_product), Aggregate("mean", "lines", is_product))
     labelled = shopper_features(history, features).join(buyers, "user_id", "left")
     matrix = checkpoint(labelled.withColumn("label", F.coalesce("label", F.lit(0))))
     return Forecast(matrix, list(features.values()), cross_validate_forest(matrix, "user_id", "label", list(features)))
@@ -107,8 +108,7 @@ def recommend_products(order_lines: DataFrame, cutoff: date = CUTOFF, count: int
 
 def shopper_feature_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
     """55 generated features per shopper in long form: direct ones, and six summaries of eight order features."""
-    order_lines = _order_lines(spark, data_dir)
-    features = generated_features(order_lines)
+    features = generated_features()
     short_names = {item: name for name, item in (SHOPPER_FEATURES | ORDER_FEATURES).items()}
 
     def row(item: Feature) -> str:
@@ -117,7 +117,7 @@ def shopper_feature_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = ", ".join(map(row, features.values()))
     stacked = f"stack({len(features)}, {rows}) AS (primitive, base_feature, feature_value)"
-    return shopper_features(order_lines, features).selectExpr("user_id", stacked)
+    return shopper_features(_order_lines(spark, data_dir), features).selectExpr("user_id", stacked)
 
 
 def shopper_baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +142,6 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_products(_order_lines(spark, data_dir))
 
 
-def _entities(order_lines: DataFrame) -> EntitySet:
-    return EntitySet({"lines": order_lines.where("user_id IS NOT NULL").distinct()}, RELATIONSHIPS)
-
-
 def _before(day: date) -> Column:
     return F.col("order_time") < F.lit(day.isoformat()).cast("timestamp_ntz")
 

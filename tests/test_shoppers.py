@@ -21,7 +21,7 @@ FAMILY = [Relationship("parents", ["id"], "children", ["parent"])]
 def test_features_are_stacked_along_the_relationships(table):
     links = [Relationship("a", ["k"], "b", ["k"]), Relationship("b", ["k", "j"], "c", ["k", "j"])]
     entities = EntitySet({"c": table([(1, 1, 2), (1, 1, 3), (1, 2, 4)], "k INT, j INT, x INT")}, links)
-    matrix = feature_matrix(entities, "a", ["k"], deep_features(entities, "a", {"c": [Attribute("x")]}, ["sum", "min"]))
+    matrix = feature_matrix(entities, "a", ["k"], deep_features(links, "a", {"c": [Attribute("x")]}, ["sum", "min"]))
     expected = {"k": 1, "SUM(b.SUM(c.x))": 9, "SUM(b.MIN(c.x))": 6, "MIN(b.SUM(c.x))": 4, "MIN(b.MIN(c.x))": 2}
     assert matrix.first().asDict() == expected
 
