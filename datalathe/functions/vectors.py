@@ -1,6 +1,9 @@
 """Vectors held in array columns, and their passage to and from numpy inside tasks."""
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import ColumnOrName, array_literal, as_column
-from datalathe.functions.numeric import is_finite
 
 BLOCK_CELLS = 1 << 20
 
@@ -16,8 +18,9 @@ BLOCK_CELLS = 1 << 20
 def is_complete(vector: ColumnOrName, dimensions: int) -> Column:
     """True if the array holds exactly ``dimensions`` numbers, all finite."""
     vector = as_column(vector)
-    filled = (F.size(vector) == dimensions) & (F.size(F.array_compact(vector)) == dimensions)
-    return filled & is_finite(F.array_min(vector)) & is_finite(F.array_max(vector))
+    # array_contains is null, and not false, if the array has a null element.
+    not_finite = (F.array_contains(vector, F.lit(value).cast("float")) for value in (math.nan, math.inf, -math.inf))
+    return (F.size(vector) == dimensions) & reduce(or_, not_finite).eqNullSafe(False)
 
 
 def has_direction(vector: ColumnOrName, dimensions: int) -> Column:

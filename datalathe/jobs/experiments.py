@@ -9,14 +9,14 @@ from datalathe.operators.causal import Study, effect_summary, matching_summary,
 from datalathe.plans import credit_fairness, search_experiment
 from datalathe.plans.training_effects import COVARIATES, MAX_DISTANCE, MAX_SCORE_GAP, adjusted_effects
 from datalathe.runtime import checkpoint
-from datalathe.sources.json_files import parse_json_lines, read_json_lines
+from datalathe.sources.json_files import read_json_lines
 from datalathe.sources.tables import is_parquet, read_numeric_records, read_table
 
 
 def analyse_search_log(spark: SparkSession, out: Output, *, log: str, replicates: int = 10_000) -> Report:
     """Run the permutation, independence and two-sample tests on a JSON lines log of the search experiment."""
     if is_parquet(log):
-        lines = parse_json_lines(read_table(spark, log, "search_log"), "json_line", search_experiment.LOG_FIELDS)
+        lines = search_experiment.parsed_log(read_table(spark, log, "search_log"))
     else:
         lines = read_json_lines(spark, log, search_experiment.LOG_FIELDS)
     lines = checkpoint(lines)

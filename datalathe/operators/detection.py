@@ -27,7 +27,7 @@ def split_by_position(images: DataFrame) -> DataFrame:
 
 def prepare_images(images: DataFrame, side: int) -> DataFrame:
     """Standardise ``pixels`` over all pixels of all images, scale ``box`` by the image's side, and add ``is_train``."""
-    mean, deviation = images.select(F.explode("pixels")).agg(F.avg("col"), F.stddev_pop("col")).first()
+    mean, deviation = images.select(F.explode_outer("pixels")).agg(F.avg("col"), F.stddev_pop("col")).first()
     return split_by_position(images).select(
         "image_id",
         F.transform("pixels", lambda value: (value - (mean or 0.0)) / (deviation or 1.0)).alias("pixels"),

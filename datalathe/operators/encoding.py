@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import ColumnOrName, array_literal, as_column, select_once
-from datalathe.functions.numeric import DECIMAL_NUMBER, is_finite
-from datalathe.functions.vectors import indicator_vector, shift_and_scale
+from datalathe.functions.vectors import indicator_vector, is_complete, shift_and_scale
 from datalathe.operators.ordering import with_position
 from datalathe.runtime import collect_bounded
 
@@ -41,20 +40,20 @@ class VectorLayout:
 
         A valid vector has the right length and a finite decimal number at every position that isn't categorical.
         """
-        text = F.replace(F.replace(as_column(column), F.lit("["), F.lit("")), F.lit("]"), F.lit(""))
-        patterns = ("[^,]*+" if place in self.categorical else f" *+{DECIMAL_NUMBER} *+" for place in range(self.width))
         others = [name for name in frame.columns if name != column]
-        parts = frame.where(text.rlike(rf"^{','.join(patterns)}\z")).select(*others, F.split(text, ",").alias("parts"))
+        text = F.replace(F.replace(as_column(column), F.lit("["), F.lit("")), F.lit("]"), F.lit(""))
+        # The cast checks a number's form. The pattern keeps out the '1d' and 'NaN' that a cast would accept.
+        values = ("[^,]*+" if place in self.categorical else "[-+.0-9eE ]*+" for place in range(self.width))
+        parts = F.when(text.rlike(rf"^{','.join(values)}\z"), F.split(text, ","))
         categories = F.array(*(F.trim(F.col("parts")[place]) for place in sorted(set(self.categorical))))
         stretches = (F.slice("parts", run[0] + 1, 0 if is_category else len(run)) for is_category, run in self.runs())
         parsed = select_once(
-            parts,
+            frame.select(*others, parts.alias("parts")),
             *others,
             categories.cast("array<string>").alias("categories"),
-            F.concat(*stretches).cast("array<double>").alias("numbers"),
+            F.concat(*stretches).try_cast("array<double>").alias("numbers"),
         )
-        within_range = is_finite(F.array_min("numbers")) & is_finite(F.array_max("numbers"))
-        return parsed.where(within_range) if self.number_count else parsed
+        return parsed.where(is_complete("numbers", self.number_count))
 
 
 @dataclass(frozen=True)

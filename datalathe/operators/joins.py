@@ -1,9 +1,10 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import copy
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,7 +79,9 @@ class Tiles(NamedTuple):
     keys: list[str]
 
 
-def tile(left: DataFrame, right: DataFrame, on: Sequence[str], ids: tuple[str, str], tile_rows: int) -> Tiles:
+def tile(
+    left: DataFrame, right: DataFrame, on: Sequence[str], ids: tuple[str, str], tile_rows: int, partitions: int
+) -> Tiles:
     """Cut each key's rectangle of left and right rows into tiles of about ``tile_rows`` rows a side.
 
     ``ids`` names a column of each side that tells the rows of one key apart. Both sides are read twice.
@@ -94,18 +97,22 @@ def tile(left: DataFrame, right: DataFrame, on: Sequence[str], ids: tuple[str, s
         left = _copy_to_tiles(crowded.attach_to(left), ids[0], own="_left", other="_right")
         right = _copy_to_tiles(crowded.attach_to(right), ids[1], own="_right", other="_left")
         keys += ["_left_strip", "_right_strip"]
-    tasks = task_count(left.sparkSession)
-    return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
+    return Tiles(left.repartition(partitions, *keys), right.repartition(partitions, *keys), keys)
 
 
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], ids: tuple[str, str], tile_rows: int = 1000
 ) -> DataFrame:
     """An inner many-to-many join in which the output of a crowded key is shared among many tasks."""
-    tiles = tile(left, right, on, ids, tile_rows)
+    tiles = tile(left, right, on, ids, tile_rows, task_count(left.sparkSession))
     return tiles.left.join(tiles.right.hint("merge"), tiles.keys).drop("_left_strip", "_right_strip")
 
 
+def apply_to_tiles(tiles: Tiles, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType) -> DataFrame:
+    """Run ``compare`` on the left and right rows of each tile, either of which may be empty."""
+    return tiles.left.groupBy(*tiles.keys).cogroup(tiles.right.groupBy(*tiles.keys)).applyInArrow(compare, schema)
+
+
 def _copy_to_tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
     """Put each row in one strip of its own side, and copy it to every strip of the other side."""
     own_strips, other_strips = (F.coalesce(f"{side}_strips", F.lit(1)) for side in (own, other))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.hashing import random_uniform
 from datalathe.functions.kdtree import KdTree, squared_distances
 from datalathe.functions.vectors import row_blocks, to_matrix
-from datalathe.operators.joins import tile
+from datalathe.operators.joins import apply_to_tiles, tile
 from datalathe.runtime import checkpoint, checkpoint_measuring, task_count
 
 POINTS_PER_CELL = 100_000
@@ -51,7 +51,7 @@ def nearest_within(queries: DataFrame, points: DataFrame, max_distance: float) -
 
 def _cell_tree(points: DataFrame, count: int) -> Broadcast:
     """The fields of the tree of cells. Its sample and its size are bounded by ``MAX_CELLS``."""
-    cell_count = min(MAX_CELLS, max(task_count(points.sparkSession), count // POINTS_PER_CELL))
+    cell_count = min(MAX_CELLS, max(4 * task_count(points.sparkSession), count // POINTS_PER_CELL))
     sample = points.where(random_uniform("match_id") < cell_count * SAMPLE_PER_CELL / count).toArrow()
     tree = KdTree.build(to_matrix(sample["features"]), SAMPLE_PER_CELL, is_sample=True)
     return points.sparkSession.sparkContext.broadcast(vars(tree))
@@ -75,9 +75,8 @@ def _route(rows: DataFrame, cells: Broadcast, to_home: bool) -> DataFrame:
 
 
 def _search_cells(queries: DataFrame, points: DataFrame) -> DataFrame:
-    tiles = tile(queries, points, ["cell"], ids=("id", "match_id"), tile_rows=4 * POINTS_PER_CELL)
-    together = tiles.left.groupBy(*tiles.keys).cogroup(tiles.right.groupBy(*tiles.keys))
-    return together.applyInArrow(_search_tile, queries.drop("cell").schema)
+    tiles = tile(queries, points, ["cell"], ("id", "match_id"), 4 * POINTS_PER_CELL, task_count(queries.sparkSession))
+    return apply_to_tiles(tiles, _search_tile, queries.drop("cell").schema)
 
 
 def _search_tile(queries: pa.Table, points: pa.Table) -> pa.Table:

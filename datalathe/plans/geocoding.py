@@ -10,7 +10,7 @@ from datalathe.operators.binning import Grid
 from datalathe.operators.joins import lookup_join
 from datalathe.operators.quantiles import quantiles
 from datalathe.plans.property_roll import assessed_price
-from datalathe.runtime import checkpoint
+from datalathe.runtime import checkpoint, spread
 from datalathe.sources.fixed_width import consecutive_layout, parse_fixed_width
 from datalathe.sources.tables import load_table
 
@@ -118,7 +118,7 @@ def latitude_spread(roll: DataFrame, locations: DataFrame) -> DataFrame:
 
 def postal_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Latin-1 postal code file cut into its 32 typed fields."""
-    return parse_fixed_width(load_table(spark, data_dir, "postal_lines"), POSTAL_LAYOUT)
+    return parse_fixed_width(spread(load_table(spark, data_dir, "postal_lines")), POSTAL_LAYOUT)
 
 
 def postal_code_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from datalathe.operators.entity_resolution import LabelledEntities, learn_matche
 from datalathe.operators.joins import Lookup
 from datalathe.operators.ordering import with_rank
 from datalathe.operators.similarity import count_token_sharing_pairs, jaccard_join, jaccard_self_join, token_sets
-from datalathe.runtime import literal_table
+from datalathe.runtime import literal_table, task_count
 from datalathe.sources.tables import load_table
 
 MATCH_COLUMNS = ("title", "manufacturer")
@@ -42,7 +42,9 @@ def with_pair_features(pairs: DataFrame, listings: DataFrame) -> DataFrame:
         "listing_id", "title", "price", *(word_set(text).alias(f"{text}_words") for text in COMPARED_TEXTS)
     )
     one, other = F.col("record1"), F.col("record2")
-    return with_records(pairs, records, "listing_id").select(
+    # Edit distances cost far more than their bytes suggest, so the pairs are shared out evenly first.
+    compared = with_records(pairs, records, "listing_id").repartition(task_count(pairs.sparkSession), "id1", "id2")
+    return compared.select(
         *pairs.columns,
         *(jaccard(one[f"{text}_words"], other[f"{text}_words"]).alias(f"{text}_jaccard") for text in COMPARED_TEXTS),
         edit_similarity(one["title"], other["title"]).alias("title_edit"),

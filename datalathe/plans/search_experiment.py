@@ -13,9 +13,9 @@ LOG_FIELDS = "is_instructor BOOLEAN, search_ui STRING, search_count BIGINT"
 SIGNIFICANCE_LEVEL = 0.01
 
 
-def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per line of the search log, with nulls for whatever is damaged."""
-    return parse_json_lines(spread(load_table(spark, data_dir, "search_log")), "json_line", LOG_FIELDS)
+def parsed_log(lines: DataFrame) -> DataFrame:
+    """One row per ``json_line`` of the search log, with nulls for whatever is damaged."""
+    return parse_json_lines(spread(lines), "json_line", LOG_FIELDS)
 
 
 def participants(log: DataFrame) -> DataFrame:
@@ -47,14 +47,14 @@ def classical_tests(log: DataFrame) -> DataFrame:
 
 def search_ab_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether interface B changes searches per user, by 10,000 permutations, for everyone and for instructors."""
-    return interface_effect(parsed_log(spark, data_dir))
+    return interface_effect(parsed_log(load_table(spark, data_dir, "search_log")))
 
 
 def search_independence_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether being an instructor and the interface shown are independent."""
-    return assignment_balance(parsed_log(spark, data_dir))
+    return assignment_balance(parsed_log(load_table(spark, data_dir, "search_log")))
 
 
 def search_two_sample_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cross-check of the A/B result by Student's t-test and the Mann-Whitney U test."""
-    return classical_tests(parsed_log(spark, data_dir))
+    return classical_tests(parsed_log(load_table(spark, data_dir, "search_log")))

@@ -114,9 +114,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan or checkpoint that has too few partitions. Large inputs pass untouched."""
+    """Give every core a share of a small scan, ahead of costly work on its rows. Large inputs pass untouched.
+
+    The number of splits alone doesn't tell, since a file with one row group leaves all but one of them empty.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    is_small = len(frame.inputFiles()) < cores and frame.rdd.getNumPartitions() < 2 * cores
+    return frame.repartition(cores) if is_small else frame
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

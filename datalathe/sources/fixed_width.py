@@ -72,8 +72,11 @@ def parse_fixed_width(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """
 
     def value(field: Field) -> Column:
-        # Latin-1 has one byte per character, and slicing bytes doesn't have to walk the line from its start.
-        text = F.decode(F.substring("record_bytes", field.position, field.size), "ISO-8859-1")
+        # Latin-1 has one byte per character, so fields are cut as bytes; those of an ASCII line need no decoding.
+        raw = f"substring(record_bytes, {field.position}, {field.size})"
+        text = F.expr(f"if(is_ascii, string({raw}), decode({raw}, 'ISO-8859-1'))")
         return (parse_decimal(F.trim(text)) if field.is_number else trimmed_or_null(text)).alias(field.name)
 
-    return lines.where(F.length("record_bytes") > 0).select("line_no", *map(value, layout))
+    is_ascii = F.expr("octet_length(decode(record_bytes, 'ISO-8859-1')) = length(record_bytes)")
+    filled = lines.where("length(record_bytes) > 0").withColumn("is_ascii", is_ascii)
+    return filled.select("line_no", *map(value, layout))

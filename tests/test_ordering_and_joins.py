@@ -82,5 +82,5 @@ def test_tiles_hold_every_pair_once_and_stay_small(table):
     left = table([(number % 5 if number < 20 else 0, number) for number in range(120)], "k INT, a INT")
     right = table([(number % 7 if number < 20 else 0, number) for number in range(90)], "k INT, b INT")
     assert_rows(tiled_join(left, right, ["k"], ("a", "b"), tile_rows=10), left.join(right, "k").collect())
-    tiles = tile(left, right, ["k"], ("a", "b"), tile_rows=10)
+    tiles = tile(left, right, ["k"], ("a", "b"), tile_rows=10, partitions=4)
     assert max(Counter(tiles.left.select(*tiles.keys).collect()).values()) < 25

@@ -10,6 +10,7 @@ from datalathe.operators import profiling, resampling
 from datalathe.operators.resampling import hypergeometric, median_intervals, permutation_test
 from datalathe.operators.significance import normality_test, two_sample_tests
 from datalathe.plans import property_roll, search_experiment, subject_profiles
+from datalathe.sources.tables import load_table
 from tests.helpers import assert_rows, read_pandas
 
 
@@ -44,7 +45,8 @@ def test_search_test_leaves_a_missing_interface_undecided(table):
 
 
 def test_search_test_agrees_with_shuffling_the_lines(spark, medium_tables):
-    lines = search_experiment.participants(search_experiment.parsed_log(spark, medium_tables)).dropna(subset="search_count")
+    log = search_experiment.parsed_log(load_table(spark, medium_tables, "search_log"))
+    lines = search_experiment.participants(log).dropna(subset="search_count")
     counts, is_b = (np.array(column) for column in zip(*lines.selectExpr("search_count", "search_ui = 'B'").collect()))
     rng = np.random.default_rng(0)
     shuffled = [abs(mixed[is_b].mean() - mixed[~is_b].mean()) for mixed in (rng.permutation(counts) for _ in range(5000))]
