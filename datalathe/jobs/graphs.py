@@ -54,7 +54,9 @@ def index_graph(spark: SparkSession, out: Output, *, lists: str) -> Report:
     return {"vertices": out.table("names", graph.names).count(), "edges": out.table("edges", graph.edges).count()}
 
 
-def load_graphml(spark: SparkSession, out: Output, *, files: str, vertex_schema: str = "", edge_schema: str = "") -> Report:
+def load_graphml(
+    spark: SparkSession, out: Output, *, files: str, vertex_schema: str = "", edge_schema: str = ""
+) -> Report:
     """Load GraphML files with the properties that the schemas name, and report all properties that they declare."""
     graph = read_graphml(spark, files, vertex_schema, edge_schema)
     out.table("edges", with_end_properties(graph.edges, out.table("vertices", graph.vertices)))

@@ -16,8 +16,9 @@ def normalize_images(spark: SparkSession, out: Output, *, folder: str) -> Report
     """Label a folder's images by their paths and normalise their colour channels."""
     images = out.table("images", read_normalized_images(spark, folder))
     classes = report_rows(images.select("class_index", "class_name").distinct().orderBy("class_index"))
+    splits = report_rows(images.groupBy("split_name").count())
     return {
-        "images_per_split": {row["split_name"]: row["count"] for row in report_rows(images.groupBy("split_name").count())},
+        "images_per_split": {row["split_name"]: row["count"] for row in splits},
         "class_names": [row["class_name"] for row in classes],
     }
 

@@ -47,6 +47,7 @@ def explain_models(spark: SparkSession, out: Output, *, table: str, models: str,
 
 
 def summarise_runs(spark: SparkSession, out: Output, *, log: str) -> Report:
-    """Summarise a per-example training log (run_name, epoch, phase, batch, loss, correct), and report the best epochs."""
+    """Summarise a training log (run_name, epoch, phase, batch, loss, correct), and report each run's best epoch."""
     epochs = out.table("epochs", epoch_metrics(read_records(spark, log, TRAINING_LOG)))
-    return {"best_epochs": report_rows(epochs.where("is_best").select("run_name", "epoch", "accuracy").orderBy("run_name"))}
+    best = epochs.where("is_best").select("run_name", "epoch", "accuracy")
+    return {"best_epochs": report_rows(best.orderBy("run_name"))}

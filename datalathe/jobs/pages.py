@@ -14,4 +14,5 @@ def scrape_faculty(spark: SparkSession, out: Output, *, pages: str, crawl_year:
     graduates = out.table("graduation_years", faculty.graduation_years(fetched, crawl_year))
     out.csv("members", members)
     out.csv("graduation_years", graduates.select("name", "gradyear"))
-    return {"members": members.count(), "profiles": graduates.count(), "ages": report_row(faculty.age_normality(graduates))}
+    ages = report_row(faculty.age_normality(graduates))
+    return {"members": members.count(), "profiles": graduates.count(), "ages": ages}

@@ -79,8 +79,9 @@ class AnomalyModel:
         This is sequential k-means (MacQueen 1967). It reads the new rows only, and the encoding stays as it is.
         """
         cells = scored.select("cluster_id", F.posexplode("vector"))
+        sums = cells.groupBy("cluster_id", "pos").agg(F.sum("col"), F.count("*"))
         centres, sizes = np.array(self.centres), list(self.sizes)
-        for cluster, position, total, count in cells.groupBy("cluster_id", "pos").agg(F.sum("col"), F.count("*")).collect():
+        for cluster, position, total, count in sums.collect():
             sizes[cluster] = self.sizes[cluster] + count
             centres[cluster, position] += (total - count * centres[cluster, position]) / sizes[cluster]
         return replace(self, centres=centres.tolist(), sizes=sizes, version=self.version + 1)
@@ -94,7 +95,9 @@ class AnomalyModel:
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "AnomalyModel":
         """The given version from a model folder, or its latest."""
         saved = spark.read.text(path).withColumn("version", F.get_json_object("value", "$.version").cast("int"))
-        row = (saved if version is None else saved.where(F.col("version") == version)).orderBy(F.desc("version")).first()
+        if version is not None:
+            saved = saved.where(F.col("version") == version)
+        row = saved.orderBy(F.desc("version")).first()
         if row is None:
             raise ValueError(f"{path} holds no such model")
         fields = json.loads(row.value)
@@ -145,4 +148,5 @@ def parameter_sweep(
 
 def _kmeans(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
     features = vectors.select(array_to_vector("vector").alias("features"))
-    return KMeans(k=k, seed=seed, maxIter=KMEANS_ITERATIONS).fit(features)
+    # The block solver, which Spark picks for dense rows, fails if there are fewer distinct rows than clusters.
+    return KMeans(k=k, seed=seed, maxIter=KMEANS_ITERATIONS, solver="row").fit(features)

@@ -35,7 +35,8 @@ class Study:
         require_columns(frame, [key, treatment, outcome, *covariates])
         if not covariates or {treatment, outcome} & set(covariates):
             raise ValueError("name at least one covariate, and neither the treatment nor the outcome")
-        usable = frame.where(as_column(treatment).cast("double").isin(0, 1) & all_finite([outcome, *covariates])).select(
+        is_usable = as_column(treatment).cast("double").isin(0, 1) & all_finite([outcome, *covariates])
+        usable = frame.where(is_usable).select(
             as_column(key).alias("id"),
             as_column(treatment).cast("int").alias("treat"),
             as_column(outcome).cast("double").alias("outcome"),
@@ -57,9 +58,9 @@ class Study:
     def exact_matches(self) -> DataFrame:
         """Match each control to a treated subject with identical covariates."""
         twins = self.treated.groupBy("features").agg(
-            F.min("id").alias("match_id"), F.lit(0.0).alias("distance"), F.min_by("outcome", "id").alias("counterfactual")
+            F.min("id").alias("match_id"), F.min_by("outcome", "id").alias("counterfactual")
         )
-        return _as_matches(lookup_join(self.controls, twins, ["features"]))
+        return _as_matches(lookup_join(self.controls, twins.withColumn("distance", F.lit(0.0)), ["features"]))
 
     def nearest_matches(self, max_distance: float) -> DataFrame:
         """Match each control to the treated subject at the smallest Euclidean distance, up to ``max_distance``."""
@@ -71,7 +72,8 @@ class Study:
         """The subjects with ``psm``, their probability of treatment by unpenalised logistic regression."""
         if not self.has_both_groups:
             return self.rows.withColumn("psm", F.col("treat").cast("double"))
-        return self.rows.withColumn("psm", fit_logistic(self.rows, "treat", tolerance=PROPENSITY_TOLERANCE).probability())
+        model = fit_logistic(self.rows, "treat", tolerance=PROPENSITY_TOLERANCE)
+        return self.rows.withColumn("psm", model.probability())
 
     def modelled_effects(self) -> DataFrame:
         """Every subject's ``counterfactual`` and ``effect``, from a linear model fitted on the other group."""
@@ -146,4 +148,5 @@ def effect_summary(effects: DataFrame) -> DataFrame:
 
 
 def _as_matches(controls: DataFrame) -> DataFrame:
-    return controls.selectExpr("id", "outcome", "match_id", "distance", "counterfactual", "counterfactual - outcome effect")
+    effect = F.col("counterfactual") - F.col("outcome")
+    return controls.select("id", "outcome", "match_id", "distance", "counterfactual", effect.alias("effect"))

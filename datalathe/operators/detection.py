@@ -113,9 +113,10 @@ def detection_metrics(boxes: DataFrame, detections: DataFrame, hit_overlap: floa
     is_close = F.col("best.iou") >= hit_overlap
     claims = Window.partitionBy(*place, "best.box_id").orderBy(is_close.desc(), *by_confidence)
     hit = (is_close & (F.row_number().over(claims) == 1)).cast("int")
-    judged = assigned.select("class_id", "detection_id", "confidence", "best.iou", hit.alias("hit"), F.lit(1).alias("one"))
+    marked = assigned.withColumns({"hit": hit, "one": F.lit(1), "iou": F.col("best.iou")}).drop("image_id", "best")
 
-    found = with_running_totals(judged, by_confidence, ["hit", "one"], ["class_id"]).groupBy("class_id").agg(
+    ranked = with_running_totals(marked, by_confidence, ["hit", "one"], ["class_id"])
+    found = ranked.groupBy("class_id").agg(
         F.count("*").alias("detections"),
         F.sum("hit").alias("hits"),
         F.avg("iou").alias("mean_iou"),

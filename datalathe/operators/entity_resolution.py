@@ -85,7 +85,8 @@ class LabelledEntities:
 
     def _sides(self) -> tuple[DataFrame, DataFrame]:
         right = self.left if self.right is None else self.right
-        return self.left.selectExpr("id AS id1", "entity AS entity1"), right.selectExpr("id AS id2", "entity AS entity2")
+        one = self.left.selectExpr("id AS id1", "entity AS entity1")
+        return one, right.selectExpr("id AS id2", "entity AS entity2")
 
     def _true_pairs(self) -> DataFrame:
         sizes = self.left.where("entity IS NOT NULL").groupBy("entity").agg(F.count("*").alias("n"))

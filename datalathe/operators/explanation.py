@@ -56,7 +56,9 @@ def permutation_importance(
     )
 
 
-def partial_dependence(rows: DataFrame, settings: list[tuple[int, float]], predictors: Mapping[str, Predictor]) -> DataFrame:
+def partial_dependence(
+    rows: DataFrame, settings: list[tuple[int, float]], predictors: Mapping[str, Predictor]
+) -> DataFrame:
     """Per ``model`` and ``setting_no``, the ``mean_probability`` with one feature set to one value in every row."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +73,7 @@ def partial_dependence(rows: DataFrame, settings: list[tuple[int, float]], predi
 
 
 def draw_background(training: DataFrame, key: str, predict: Predictor, size: int = 32, seed: int = 0) -> np.ndarray:
-    """A few training rows, evenly spaced by their predictions, so that their mean prediction is close to the true one."""
+    """A few training rows, evenly spaced by their predictions, so that their mean prediction is near that of all."""
     candidates = to_matrix(uniform_sample(training, key, BACKGROUND_CANDIDATES, seed).toArrow()["features"])
     size = min(size, len(candidates))
     places = ((np.arange(size) + 0.5) * len(candidates) / size).astype(int)
@@ -109,7 +111,13 @@ def shapley_values(rows: DataFrame, key: str, predict: Predictor, background: np
 
 
 def local_surrogates(
-    rows: DataFrame, key: str, predict: Predictor, deviations: np.ndarray, samples: int = 400, repeats: int = 4, seed: int = 0
+    rows: DataFrame,
+    key: str,
+    predict: Predictor,
+    deviations: np.ndarray,
+    samples: int = 400,
+    repeats: int = 4,
+    seed: int = 0,
 ) -> DataFrame:
     """Explain each row's ``probability`` by weighted linear fits to the model's answers on noisy copies of the row.
 
@@ -127,7 +135,8 @@ def local_surrogates(
     solvers = np.linalg.pinv(designs * roots[:, :, None]) * roots[:, None, :]
 
     def fit(features: np.ndarray, repeat: int) -> tuple[np.ndarray, np.ndarray]:
-        copies = (features[block, None, :] + noise[repeat] * deviations for block in row_blocks(len(features), samples * width))
+        shifts = noise[repeat] * deviations
+        copies = (features[block, None, :] + shifts for block in row_blocks(len(features), shifts.size))
         answers = np.concatenate([predict(block.reshape(-1, width)) for block in copies]).reshape(-1, samples)
         solution = answers @ solvers[repeat].T
         residual = np.square(answers - solution @ designs[repeat].T) @ closeness[repeat]
@@ -146,7 +155,8 @@ def local_surrogates(
             "stability": np.mean(overlaps, axis=0),
         }
 
-    schema = "probability DOUBLE, weights ARRAY<DOUBLE>, weight_spread ARRAY<DOUBLE>, local_fit DOUBLE, stability DOUBLE"
+    schema = """probability DOUBLE, weights ARRAY<DOUBLE>, weight_spread ARRAY<DOUBLE>, local_fit DOUBLE,
+                stability DOUBLE"""
     return _explain_rows(rows, key, explain, schema)
 
 

@@ -42,8 +42,7 @@ def betweenness(graph: Graph, sources: int = 256, seed: int = 0) -> DataFrame:
         to_vertex = "vertex, vertex, level * flow"
         to_edge = "least(vertex, sender), greatest(vertex, sender), (level + 0.5D) * flow"
         parts.append(reduce(DataFrame.union, flows).selectExpr(f"stack(2, {to_vertex}, {to_edge})"))
-    vertex_count = adjacency.vertices.count()
-    share = F.sum("credit") / max(1.0, vertex_count * (vertex_count - 1) / 2)
+    share = F.sum("credit") / max(1.0, adjacency.vertex_count * (adjacency.vertex_count - 1) / 2)
     totals = reduce(DataFrame.union, parts).groupBy("vertex_a", "vertex_b").agg(share.alias("betweenness"))
     return totals.selectExpr("if(vertex_a = vertex_b, 'vertex', 'edge') AS kind", "*")
 

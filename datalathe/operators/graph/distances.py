@@ -76,8 +76,10 @@ def diameter_bounds(graph: Graph, tightness: float = 0.75, sweeps: int = 3) -> D
                     break
             order = [F.asc("was_source"), F.desc("depth"), F.desc("farthest"), random_order("vertex")]
             sources = checkpoint(_numbered_sources(rooted, graph, order, WORD_BITS))
-            swept = sources.join(_sweep(adjacency, sources), keys).withColumns(
-                {"was_source": F.expr("was_source OR source_no IS NOT NULL"), "farthest": F.greatest("farthest", "last")}
+            swept = (
+                sources.join(_sweep(adjacency, sources), keys)
+                .withColumn("was_source", F.expr("was_source OR source_no IS NOT NULL"))
+                .withColumn("farthest", F.greatest("farthest", "last"))
             )
             evidence = [_longest_paths(swept, graph), *([] if bounds is None else [bounds])]
             bounds, is_tight = _tighten(graph, evidence, swept, tightness)
@@ -146,12 +148,11 @@ def _longest_paths(swept: DataFrame, graph: Graph) -> DataFrame:
     return found.selectExpr(*graph.by, path)
 
 
-def _tighten(graph: Graph, evidence: Sequence[DataFrame], rooted: DataFrame, tightness: float) -> tuple[DataFrame, bool]:
+def _tighten(graph: Graph, evidence: list[DataFrame], rooted: DataFrame, tightness: float) -> tuple[DataFrame, bool]:
     """Per graph, the longest ``path`` and the shortest bound on all others (``detour``), and whether they are close."""
-    by = [graph.identity.alias("graph"), *graph.by]
-    known = rooted.groupBy(*by).agg(F.expr("2 * max(if(was_source, 0, depth)) AS detour")).drop("graph")
+    known = rooted.groupBy(*graph.by).agg(F.expr("2 * max(if(was_source, 0, depth)) AS detour"))
     for more in evidence:
         known = known.unionByName(more, allowMissingColumns=True)
-    best = known.groupBy(*by).agg(F.max("path").alias("path"), F.min("detour").alias("detour")).drop("graph")
+    best = known.groupBy(*graph.by).agg(F.max("path").alias("path"), F.min("detour").alias("detour")).dropna()
     bounds, gap = checkpoint_measuring(best, loose=F.expr(f"count_if(path.length < floor({tightness} * detour))"))
     return bounds, not gap["loose"]

@@ -43,7 +43,8 @@ class Adjacency:
     vertices: DataFrame
     lists: DataFrame
     hubs: DataFrame | None
-    list_bytes: int
+    vertex_count: int
+    arc_count: int
 
     def send(self, state: DataFrame, active: str = "true") -> DataFrame:
         """Copy each row of ``state`` to its own vertex and, if it is ``active``, to every neighbour.
@@ -54,7 +55,8 @@ class Adjacency:
         columns, keys = [name for name in state.columns if name != "vertex"], self.graph.vertex_key
         itself = "array(vertex)"
         if self.hubs is not None:
-            state = state.join(self.hubs, keys, "left").selectExpr("*", "explode(sequence(0, nvl(shards, 1) - 1)) shard")
+            every_shard = "explode(sequence(0, nvl(shards, 1) - 1)) AS shard"
+            state = state.join(self.hubs, keys, "left").selectExpr("*", every_shard)
             keys, itself = [*keys, "shard"], "if(shard = 0, array(vertex), NULL)"
         receiver = f"explode(if({active}, receivers, {itself})) AS vertex"
         return state.join(self.lists, keys).selectExpr(*columns, "vertex AS sender", receiver)
@@ -65,7 +67,7 @@ class Adjacency:
 
     def broadcast(self) -> "Adjacency | None":
         """The same lists for a map-side join, or None if they are too large for that."""
-        fits = self.list_bytes <= broadcast_limit(self.lists.sparkSession)
+        fits = 8 * self.arc_count + _LIST_ROW_BYTES * self.vertex_count <= broadcast_limit(self.lists.sparkSession)
         return replace(self, lists=F.broadcast(self.lists)) if fits else None
 
 
@@ -94,7 +96,7 @@ def adjacency_of(graph: Graph, rows_per_vertex: int = 1) -> Iterator[Adjacency]:
     with session_settings(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         lists, hubs = _neighbor_lists(graph, vertices, has_hubs=size["degree"] > NEIGHBORS_PER_SHARD)
         with cached(checkpoint(lists)) as lists:
-            yield Adjacency(graph, vertices, lists, hubs, 8 * size["arcs"] + _LIST_ROW_BYTES * size["vertices"])
+            yield Adjacency(graph, vertices, lists, hubs, size["vertices"], size["arcs"])
 
 
 def until_quiet(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

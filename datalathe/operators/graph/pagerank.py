@@ -34,6 +34,9 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-7) -> Da
     with adjacency_of(graph) as adjacency:
         # Ranks are kept at a mean of 1, which makes the step independent of the vertex count.
         start = adjacency.vertices.selectExpr("*", "1D AS rank", "double(NULL) AS earlier", "2D AS pace")
-        ranks = until_quiet(start, step).withColumn("graph", graph.identity)
-    sized = lookup_join(ranks, ranks.groupBy("graph").count(), ["graph"])
+        ranks = until_quiet(start, step)
+    if graph.by:
+        sized = lookup_join(ranks, ranks.groupBy(*graph.by).count(), graph.by)
+    else:
+        sized = ranks.withColumn("count", F.lit(adjacency.vertex_count))
     return sized.select(*keys, "degree", (F.col("rank") / F.col("count")).alias("pagerank"))

@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 
 from datalathe.functions.columns import as_column
 from datalathe.functions.hashing import random_bucket
-from datalathe.runtime import checkpoint, checkpoint_measuring, task_count
+from datalathe.runtime import checkpoint_measuring, task_count
 
 BROADCAST_SETTING = "spark.datalathe.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
-HOT_KEYS = 2000
+HOT_KEYS = 5000
+HOT_ROWS = 100_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -26,9 +27,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 class Lookup:
     """A table with at most one row per key, measured once so that it can be joined to larger tables safely.
 
-    Within ``spark.datalathe.broadcastBytes`` it is broadcast. Beyond that, only its rows for the ``HOT_KEYS`` most
-    frequent keys of the other side are; the remaining keys, none with more than a ``HOT_KEYS``-th of the rows, are
-    joined by shuffle.
+    Within ``spark.datalathe.broadcastBytes`` it is broadcast. Beyond that, the other side's keys are counted, and only
+    the rows for the at most ``HOT_KEYS`` keys that occur over ``HOT_ROWS`` times are; the rest are joined by shuffle.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
@@ -57,13 +57,16 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.on, how)
         # As a struct, a null key is counted and routed like any other.
         key = F.struct(*self.on)
-        frequent = rows.groupBy(key.alias("_hot")).count().orderBy(F.desc("count"), "_hot").limit(HOT_KEYS)
-        hot_keys = F.broadcast(checkpoint(frequent.select("_hot")))
-        is_hot = key == F.col("_hot")
+        frequent = rows.groupBy(key.alias("_hot")).count().where(F.col("count") > HOT_ROWS)
+        hottest = frequent.orderBy(F.desc("count"), "_hot").limit(HOT_KEYS).select("_hot")
+        hot_keys, found = checkpoint_measuring(hottest, keys=F.count("*"))
+        shuffled = self.table.hint("merge")
+        if not found["keys"]:
+            return rows.join(shuffled, self.on, how)
+        hot_keys, is_hot = F.broadcast(hot_keys), key == F.col("_hot")
         hot_table = F.broadcast(self.table.join(hot_keys, is_hot, "left_semi"))
         hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_table, self.on, how)
-        cold = rows.join(hot_keys, is_hot, "left_anti").join(self.table.hint("merge"), self.on, how)
-        return hot.unionByName(cold)
+        return hot.unionByName(rows.join(hot_keys, is_hot, "left_anti").join(shuffled, self.on, how))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -105,6 +105,19 @@ def missing_patterns(frame: DataFrame) -> DataFrame:
     return value_counts(frame, F.concat_ws(",", *names).alias("missing_columns"))
 
 
+def missing_spectrum(frame: DataFrame, along: str, bins: int = 20) -> DataFrame:
+    """Where values go missing: per ``bin`` of the numeric column ``along``, each other column's ``missing_share``."""
+    (span,) = spans(frame, along)
+    shares = (
+        F.struct(F.lit(name).alias("column_name"), F.avg(is_missing(frame, name).cast("int")).alias("missing_share"))
+        for name in frame.columns
+        if name != along
+    )
+    binned = frame.where(is_finite(along)).groupBy(span.bin(along, bins).alias("bin"))
+    wide = binned.agg(F.count("*").alias("row_count"), F.array(*shares).alias("shares"))
+    return wide.select("bin", "row_count", F.inline("shares"))
+
+
 def category_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every value of the columns with its frequency, its share and rank within the column, and its length."""
     counts = _category_counts(frame, columns).withColumn("one", F.lit(1))

@@ -75,7 +75,7 @@ def _best_of_shelf(tastes: DataFrame, factors: np.ndarray, first_item: int, coun
             scores[owners, owned.flatten().to_numpy() - first_item] = -np.inf
             rows, items = best_per_row(scores, count)
             picked = scores[rows, items].astype(np.float64)
-            picks = pa.record_batch({"user_no": block["user_no"].take(rows), "item_no": items + first_item, "score": picked})
-            yield picks.filter(np.isfinite(picked))
+            picks = {"user_no": block["user_no"].take(rows), "item_no": items + first_item, "score": picked}
+            yield pa.record_batch(picks).filter(np.isfinite(picked))
 
     return tastes.mapInArrow(best, "user_no INT, item_no BIGINT, score DOUBLE")

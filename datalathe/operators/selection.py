@@ -69,7 +69,8 @@ def cross_validate_forest(
             held_out = _Forest(labelCol=label, numTrees=trees, seed=seed).fit(training).transform(held_out)
             # A forest that saw only label 0 has a single class.
             probability = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-        return held_out.select(key, label, "fold", probability.alias("probability"), F.lit(names).alias("feature_names"))
+        scored = held_out.select(key, label, "fold", probability.alias("probability"))
+        return scored.withColumn("feature_names", F.lit(names))
 
     predictions = checkpoint(reduce(DataFrame.union, map_concurrently(rows.sparkSession, predict, range(folds))))
     areas = [row.auc for row in roc_area(predictions, label, "probability", ["fold"]).collect()]

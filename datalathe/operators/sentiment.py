@@ -77,7 +77,7 @@ def train_classifier(
     spark = training.sparkSession
 
     def labelled(rows: DataFrame, phase: str) -> DataFrame:
-        return rows.select(F.coalesce(text, F.lit("")).alias("_text"), F.col(label).alias("label"), F.lit(phase).alias("phase"))
+        return rows.select(F.coalesce(text, F.lit("")), label, F.lit(phase)).toDF("_text", "label", "phase")
 
     # One neutral example of each label smooths the prior, and keeps both classes in a model that sees only one.
     neutral = literal_table(spark, [("_", 0, "prior"), ("_", 1, "prior")], "_text STRING, label INT, phase STRING")

@@ -1,7 +1,7 @@
 """A labelled table, split and scaled once, with the models and explanations that are fitted on it."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -16,7 +16,7 @@ from datalathe.operators.encoding import RangeScaler
 from datalathe.operators.evaluation import accuracy, predicted_class
 from datalathe.operators.linear import LinearModel, fit_logistic
 from datalathe.operators.quantiles import quantiles
-from datalathe.runtime import checkpoint, literal_table, map_concurrently, spread
+from datalathe.runtime import checkpoint, literal_table, map_concurrently, spread, task_count
 
 # Relative to the objective, a change this small ends a regularised fit.
 RIDGE_TOLERANCE = 1e-6
@@ -39,13 +39,18 @@ class LabelledTable:
         """Split by a hash of the key, and scale the features to the range that they have in the training rows."""
         require_columns(frame, [key, label, *features])
         values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
-        raw = spread(frame).select(key, in_hash_share(key, test_share).alias("is_test"), values.alias("features"), label)
+        is_test = in_hash_share(key, test_share)
+        raw = spread(frame).select(key, is_test.alias("is_test"), values.alias("features"), label)
         scaler = RangeScaler.fit(raw.where("NOT is_test"), "features")
         return cls(raw.withColumn("features", scaler.apply("features")), key, label, list(features), scaler)
 
     def checkpointed(self) -> "LabelledTable":
-        """The same table, prepared once for the several fits that will read it."""
-        return LabelledTable(checkpoint(self.rows), self.key, self.label, self.feature_names, self.scaler)
+        """The same table, prepared once for the several fits that will read it.
+
+        Rows are placed by their keys, so that what a fit samples depends neither on file order nor on the test rows.
+        """
+        placed = self.rows.repartition(task_count(self.rows.sparkSession), self.key).sortWithinPartitions(self.key)
+        return replace(self, rows=checkpoint(placed))
 
     @property
     def training(self) -> DataFrame:
@@ -84,7 +89,8 @@ class LabelledTable:
         """For every test row and feature, what the feature adds to the log odds of the row's ``probability``."""
         scored = self.test.select(self.key, "features", model.probability().alias("probability"))
         coefficient = array_literal(model.coefficients, "double")[F.col("feature_no")]
-        return scored.select(self.key, "probability", F.posexplode("features").alias("feature_no", "scaled_value")).select(
+        cells = scored.select(self.key, "probability", F.posexplode("features").alias("feature_no", "scaled_value"))
+        return cells.select(
             self.key,
             self._feature_name(),
             "scaled_value",
@@ -120,7 +126,8 @@ class LabelledTable:
                 original = self.scaler.minimums[place] + value * self.scaler.ranges[place]
                 grid.append((len(settings), self.feature_names[place], step, original))
                 settings.append((place, value))
-        names = literal_table(self.rows.sparkSession, grid, "setting_no INT, feature STRING, grid_no INT, grid_value DOUBLE")
+        schema = "setting_no INT, feature STRING, grid_no INT, grid_value DOUBLE"
+        names = literal_table(self.rows.sparkSession, grid, schema)
         means = explanation.partial_dependence(self.test, settings, _predictors(models))
         return means.join(names, "setting_no").select("model", "feature", "grid_no", "grid_value", "mean_probability")
 
@@ -130,7 +137,8 @@ class LabelledTable:
         def imitate(name: str) -> list[tuple]:
             answers = with_probability(self.rows, models[name]).withColumn("answer", predicted_class())
             surrogate = _fit_ridge(checkpoint(answers.where("NOT is_test")), "answer")
-            (fidelity,) = answers.where("is_test").agg(accuracy("answer", predicted_class(surrogate.probability()))).first()
+            agreement = accuracy("answer", predicted_class(surrogate.probability()))
+            (fidelity,) = answers.where("is_test").agg(agreement).first()
             terms = [*zip(self.feature_names, surrogate.coefficients), ("intercept", surrogate.intercept)]
             return [(name, *term, fidelity) for term in terms]
 

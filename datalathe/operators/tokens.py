@@ -78,7 +78,7 @@ def entity_spans(texts: DataFrame, key: str, text: str, vocabulary: DataFrame) -
 def encode_sequences(
     texts: DataFrame, key: str, text: str, vocabulary: DataFrame, max_length: int, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Each text's ``token_ids`` between a begin and an end marker, at most ``max_length`` in all, as a model takes them.
+    """Each text's ``token_ids`` between a begin and an end marker, cut to a model's ``max_length``.
 
     ``decoded`` shows what the model will see: the words that fit, with unknown ones replaced.
     """
@@ -100,7 +100,8 @@ def pad_batches(sequences: DataFrame, key: str, batch_size: int, by: Sequence[st
         *sequences.columns, f"position DIV {int(batch_size)} AS batch_no", "size(token_ids) AS sequence_length"
     )
     missing = F.max("sequence_length").over(Window.partitionBy(*by, "batch_no")) - F.col("sequence_length")
-    return batched.withColumn("token_ids", F.concat("token_ids", F.array_repeat(F.lit(PADDING).cast("bigint"), missing)))
+    padding = F.array_repeat(F.lit(PADDING).cast("bigint"), missing)
+    return batched.withColumn("token_ids", F.concat("token_ids", padding))
 
 
 def decode_sequences(sequences: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ def embedding_matrix(vocabulary: DataFrame, dimensions: int, seed: int = 0) -> D
     markers = vocabulary.sparkSession.range(UNKNOWN + 1, numPartitions=1).withColumnRenamed("id", "token_id")
     entries = vocabulary.select("token_id", "word", "embedding").unionByName(markers, allowMissingColumns=True)
     origin = F.when(F.col("token_id") == BEGIN, "zero").when(is_complete("embedding", dimensions), "pretrained")
-    rows = top_per_group(entries, ["token_id"], [F.asc_nulls_last("word")], 1).withColumn("origin", origin.otherwise("random"))
+    rows = top_per_group(entries, ["token_id"], [F.asc_nulls_last("word")], 1)
+    rows = rows.withColumn("origin", origin.otherwise("random"))
     spread = F.when(F.col("origin") == "random", RANDOM_VECTOR_RANGE).otherwise(0.0)
     drawn = F.transform(
         F.sequence(F.lit(1), F.lit(dimensions)),

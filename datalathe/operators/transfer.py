@@ -40,7 +40,8 @@ def with_network_features(images: DataFrame, network_path: str, shape: Sequence[
             inputs = to_matrix(pixels).astype(np.float32)
             if len(entry.shape) == 4:
                 inputs = inputs.reshape(-1, *shape).transpose(0, 3, 1, 2)
-            outputs = [session.run(None, {entry.name: inputs[rows]})[0] for rows in row_blocks(len(inputs), inputs[0].size)]
+            blocks = (inputs[rows] for rows in row_blocks(len(inputs), inputs[0].size))
+            outputs = [session.run(None, {entry.name: block})[0] for block in blocks]
             yield from_matrix(np.concatenate(outputs).reshape(len(inputs), -1).astype(np.float32))
 
     return images.withColumn("features", features("pixels")).drop("pixels")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from datalathe.operators.anomalies import AnomalyModel, Vectorizer, parameter_sweep, size_scores
 from datalathe.operators.encoding import OneHot, Standardizer, VectorLayout
-from datalathe.runtime import checkpoint, literal_table, scratch_path, task_count
+from datalathe.runtime import checkpoint, literal_table, scratch_path, spread
 from datalathe.sources.tables import SCHEMAS, load_table, table_path
 from datalathe.streaming.ledger import SECONDS_PER_DAY, read_stream
 from datalathe.streaming.scoring import ScoringStream
@@ -27,8 +27,7 @@ SERVER_WINDOWS = SlidingWindows("server_name", "ts", "sent", length_seconds=600,
 
 def valid_connections(log: DataFrame, layout: VectorLayout = LAYOUT) -> DataFrame:
     """Each connection with a valid vector, once, parsed into ``categories`` and ``numbers`` and checkpointed."""
-    distinct = log.select("conn_id", "features").distinct().repartition(task_count(log.sparkSession), "conn_id")
-    return checkpoint(layout.parse(distinct, "features"))
+    return checkpoint(layout.parse(spread(log.select("conn_id", "features").distinct(), source=log), "features"))
 
 
 def fit_detector(

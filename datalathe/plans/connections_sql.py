@@ -3,7 +3,8 @@
 _VALID = """(
     SELECT conn_id, ts, server_name, parts[1] AS protocol, parts[2] AS status_flag, numbers
     FROM (SELECT *, [try_cast(part AS DOUBLE) FOR part IN parts[3:]] AS numbers
-          FROM (SELECT DISTINCT *, [trim(part, ' ') FOR part IN string_split(translate(features, '[]', ''), ',')] AS parts
+          FROM (SELECT DISTINCT *,
+                       [trim(part, ' ') FOR part IN string_split(translate(features, '[]', ''), ',')] AS parts
                 FROM connection_log))
     WHERE len(parts) = 40 AND len([n FOR n IN numbers IF isfinite(n)]) = 38)"""
 

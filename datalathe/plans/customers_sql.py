@@ -6,7 +6,8 @@ ENTITY_SET_VALIDATION = "\nUNION ALL\n".join(
     f"""SELECT *, repeated_parent_keys = 0 AND orphan_children = 0 AS is_valid FROM (
     SELECT '{parent}' AS parent_table, '{child}' AS child_table, (SELECT count(*) FROM {parent}) AS parent_rows,
            (SELECT count(*) FROM {child}) AS child_rows,
-           (SELECT count({key}) FROM (SELECT {key} FROM {parent} GROUP BY 1 HAVING count(*) > 1)) AS repeated_parent_keys,
+           (SELECT count({key}) FROM (SELECT {key} FROM {parent} GROUP BY 1 HAVING count(*) > 1))
+               AS repeated_parent_keys,
            (SELECT count(*) FROM {child} WHERE {link} IS NULL) AS null_child_keys,
            (SELECT count({link}) FROM {child} ANTI JOIN {parent} ON {link} = {key}) AS orphan_children,
            (SELECT count(*) FROM {parent} ANTI JOIN {child} ON {link} = {key}) AS childless_parents)"""

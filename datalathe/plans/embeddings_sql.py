@@ -7,7 +7,7 @@ _USABLE = """(
 
 
 def _closest(columns: tuple[str, str], name: str, words: tuple[str, ...], element: str) -> str:
-    vectors = ", ".join(f"(SELECT v FROM {_USABLE} WHERE word = '{word}') AS v{place}" for place, word in enumerate(words))
+    vectors = ", ".join(f"(SELECT v FROM {_USABLE} WHERE word = '{word}') AS v{n}" for n, word in enumerate(words))
     return f"""(
     SELECT '{name}' AS {columns[0]}, row_number() OVER (ORDER BY similarity DESC, word)::INT AS {columns[1]},
            word, similarity

@@ -7,7 +7,7 @@ from datalathe.sources.tables import COVER_MEASURES, load_table
 
 
 def labelled_cells(cells: DataFrame) -> LabelledTable:
-    """An 80/20 split of a table whose first column is the key, whose last is the label, and whose others are features."""
+    """An 80/20 split of a table that has its key first, its label last and its features in between."""
     key, *features, label = cells.columns
     return LabelledTable.split_and_scale(cells, key, label, features)
 

@@ -9,7 +9,9 @@ _ARCS = """(
     SELECT network, src AS vertex, dst AS neighbor FROM network_edges WHERE src <> dst
     UNION SELECT network, dst, src FROM network_edges WHERE src <> dst)"""
 
-POWER_GRID_HUBS = f"SELECT vertex, count(*) AS degree FROM {_ARCS} WHERE network = 'power' GROUP BY 1 HAVING degree > 10"
+POWER_GRID_HUBS = f"""
+SELECT vertex, count(*) AS degree FROM {_ARCS} WHERE network = 'power' GROUP BY 1 HAVING degree > 10
+"""
 
 NETWORK_COMPONENTS = f"""
 WITH RECURSIVE arcs AS {_ARCS},

@@ -117,6 +117,11 @@ def property_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_patterns(_roll(spark, data_dir))
 
 
+def property_missing_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's missing share in 20 ranges of folio numbers, which shows gaps that one part of the roll has."""
+    return profiling.missing_spectrum(_roll(spark, data_dir), along="folio_id")
+
+
 def property_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewness, kurtosis, percentiles, whiskers and outliers of this year's prices."""
     shape = profiling.distribution_shape(_roll(spark, data_dir), assessed_price())

@@ -54,7 +54,8 @@ UNION ALL SELECT column_name, 'other', 0, NULL, sum(n)::BIGINT FROM ranked WHERE
 """
 
 PROPERTY_MISSING_VALUES = "\nUNION ALL\n".join(
-    f"""SELECT '{name}' AS column_name, count(*) FILTER ({missing}) AS missing, 100 * avg({missing}::INT) AS missing_pct,
+    f"""SELECT '{name}' AS column_name, count(*) FILTER ({missing}) AS missing,
+           100 * avg({missing}::INT) AS missing_pct,
            avg({_PRICE}) FILTER (NOT {missing}) AS mean_price_kept,
            avg({_PRICE}) FILTER ({missing}) AS mean_price_dropped
     FROM property_tax"""
@@ -68,6 +69,13 @@ SELECT concat_ws(',', {", ".join(f"if({_MISSING[name]}, '{name}', NULL)" for nam
 FROM property_tax GROUP BY 1
 """
 
+PROPERTY_MISSING_SPECTRUM = f"""
+SELECT if(folio_id = low, 1, ceil(20 * (folio_id - low) / (high - low)))::INT AS bin, count(*) AS row_count,
+       unnest({[*_NUMBERS, *_TEXTS]}) AS column_name,
+       unnest([{", ".join(f"avg({_MISSING[name]}::INT)" for name in [*_NUMBERS, *_TEXTS])}]) AS missing_share
+FROM (SELECT *, min(folio_id) OVER () AS low, max(folio_id) OVER () AS high FROM property_tax) GROUP BY 1
+"""
+
 PROPERTY_PRICE_DISTRIBUTION = f"""
 WITH prices AS (SELECT {_PRICE} AS p FROM property_tax WHERE {_PRICE} IS NOT NULL),
 centred AS (
@@ -101,7 +109,8 @@ FROM {_stacked(_CATEGORIES, "{}")} WHERE v IS NOT NULL GROUP BY column_name, v
 
 CONSTRUCTION_BY_YEAR = """
 SELECT *, year_rank <= 20 AS in_top_20, properties > 2000 AS over_2000
-FROM (SELECT year_built, count(*) AS properties, row_number() OVER (ORDER BY count(*) DESC, year_built)::INT AS year_rank
+FROM (SELECT year_built, count(*) AS properties,
+             row_number() OVER (ORDER BY count(*) DESC, year_built)::INT AS year_rank
       FROM property_tax WHERE year_built BETWEEN 1900 AND 2021 GROUP BY 1)
 """
 

@@ -30,7 +30,8 @@ WITH ranked AS (
     SELECT v, search_ui = 'B' AS b, rank() OVER (ORDER BY v) + (count(*) OVER (PARTITION BY v) - 1) / 2 AS r
     FROM {_PARTICIPANTS} WHERE v IS NOT NULL),
 sums AS (
-    SELECT count(*) FILTER (NOT b) AS n_a, count(*) FILTER (b) AS n_b, avg(v) FILTER (b) - avg(v) FILTER (NOT b) AS lead,
+    SELECT count(*) FILTER (NOT b) AS n_a, count(*) FILTER (b) AS n_b,
+           avg(v) FILTER (b) - avg(v) FILTER (NOT b) AS lead,
            n_a * var_pop(v) FILTER (NOT b) + n_b * var_pop(v) FILTER (b) AS squares,
            coalesce(sum(r) FILTER (b), 0) - n_b * (n_b + 1) / 2 AS u, var_samp(r) AS rank_variance
     FROM ranked)

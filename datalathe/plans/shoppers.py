@@ -12,7 +12,15 @@ from datalathe.operators.encoding import TopValueIndicators
 from datalathe.operators.entity_sets import EntitySet, Relationship
 from datalathe.operators.recommendation import recommend_new_items
 from datalathe.operators.selection import CrossValidation, cross_validate_forest
-from datalathe.operators.synthesis import Aggregate, Attribute, Equals, Feature, Transform, deep_features, feature_matrix
+from datalathe.operators.synthesis import (
+    Aggregate,
+    Attribute,
+    Equals,
+    Feature,
+    Transform,
+    deep_features,
+    feature_matrix,
+)
 from datalathe.runtime import checkpoint
 from datalathe.sources.tables import load_table
 

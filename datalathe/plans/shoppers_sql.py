@@ -3,7 +3,8 @@
 
 def mode_of(value: str) -> str:
     """An aggregate: the most frequent non-null value, ties to the lowest."""
-    return f"list_min([{{'rarity': -entry.value::BIGINT, 'mode': entry.key}} FOR entry IN map_entries(histogram({value}))]).mode"
+    entries = f"map_entries(histogram({value}))"
+    return f"list_min([{{'rarity': -entry.value::BIGINT, 'mode': entry.key}} FOR entry IN {entries}]).mode"
 
 
 _LINES = "(SELECT DISTINCT * FROM order_products WHERE user_id IS NOT NULL)"
@@ -15,13 +16,15 @@ _LINE_SET = {
     "aisles": "count(DISTINCT aisle_id)",
     "departments": "count(DISTINCT department)",
 }
+_PER_SHOPPER = _LINE_SET | {"orders": "count(DISTINCT order_id)"}
 _PER_ORDER = _LINE_SET | {"day": "day(min(order_time))", "minute": "minute(min(order_time))"}
 _SUMMARIES = {"sum": "sum", "mean": "avg", "std": "stddev_samp", "min": "min", "max": "max", "median": "median"}
 
 
 def _long_form(features: dict[str, str], keys: str, name: str, value: str, source: str) -> str:
     values = ", ".join(f"({call})::DOUBLE" for call in features.values())
-    return f"SELECT {keys}, unnest({list(features)}) AS {name}, unnest([{values}]) AS {value} FROM {source} GROUP BY {keys}"
+    columns = f"{keys}, unnest({list(features)}) AS {name}, unnest([{values}]) AS {value}"
+    return f"SELECT {columns} FROM {source} GROUP BY {keys}"
 
 
 _ORDER_VALUES = _long_form(_PER_ORDER, "user_id, order_id", "base_feature", "v", _LINES)
@@ -29,7 +32,7 @@ _STACKED = {primitive: f"{function}(v)" for primitive, function in _SUMMARIES.it
 
 SHOPPER_FEATURE_SYNTHESIS = f"""
 SELECT user_id, 'direct' AS primitive, base_feature, feature_value
-FROM ({_long_form(_LINE_SET | {"orders": "count(DISTINCT order_id)"}, "user_id", "base_feature", "feature_value", _LINES)})
+FROM ({_long_form(_PER_SHOPPER, "user_id", "base_feature", "feature_value", _LINES)})
 UNION ALL BY NAME {_long_form(_STACKED, "user_id, base_feature", "primitive", "feature_value", f"({_ORDER_VALUES})")}
 """
 

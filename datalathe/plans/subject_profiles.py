@@ -21,7 +21,7 @@ SCATTER_POINTS = 1000
 
 
 def subject_row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's position in file order, with marks for a preview, for all but the last five and for the first 80%."""
+    """Each person's position in file order, marking the first five, all but the last five, and the first 80%."""
     position = F.col("position")
     return with_position(_subjects(spark, data_dir).select("person_id"), ["person_id"]).select(
         "person_id",

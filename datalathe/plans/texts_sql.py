@@ -18,7 +18,8 @@ WITH encoded AS (
            string_agg(if(token_id IS NULL, '<unk>', word), ' ' ORDER BY place) AS decoded
     FROM {_WORDS} LEFT JOIN vocabulary USING (word) WHERE place <= 254 GROUP BY 1),
 batched AS (
-    SELECT phrase_id, split_name, (row_number() OVER (PARTITION BY split_name ORDER BY phrase_id) - 1) // 128 AS batch_no,
+    SELECT phrase_id, split_name,
+           (row_number() OVER (PARTITION BY split_name ORDER BY phrase_id) - 1) // 128 AS batch_no,
            [0] || coalesce(ids, []) || [2] AS marked, coalesce(decoded, '') AS decoded
     FROM review_phrases LEFT JOIN encoded USING (phrase_id))
 SELECT phrase_id, split_name, batch_no, len(marked)::INT AS sequence_length,
@@ -34,7 +35,8 @@ classed AS (
     SELECT *, token.regexp_replace('[\p{Ll}\p{Lt}\p{Lm}\p{Lo}]', 'x', 'g').regexp_replace('\p{Lu}', 'X', 'g')
                    .regexp_replace('\pN', 'd', 'g') AS classes
     FROM tokens)
-SELECT phrase_id, token_no, token, regexp_replace(classes, '(xxxx)x+|(XXXX)X+|(dddd)d+|(____)_+', '\1\2\3\4', 'g') AS shape,
+SELECT phrase_id, token_no, token,
+       regexp_replace(classes, '(xxxx)x+|(XXXX)X+|(dddd)d+|(____)_+', '\1\2\3\4', 'g') AS shape,
        regexp_full_match(token, '\pL+') AS is_alpha, coalesce(is_stop, false) AS is_stop
 FROM classed LEFT JOIN vocabulary ON word = lower(token)
 """

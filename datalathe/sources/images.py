@@ -31,4 +31,5 @@ def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
 
 def read_normalized_images(spark: SparkSession, root: str) -> DataFrame:
     """:func:`read_image_folder` for files of raw red, green and blue bytes, as normalised ``pixels``."""
-    return read_image_folder(spark, root).withColumn("pixels", normalize_channels(intensities("content"))).drop("content")
+    pixels = normalize_channels(intensities("content"))
+    return read_image_folder(spark, root).withColumn("pixels", pixels).drop("content")

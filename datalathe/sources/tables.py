@@ -79,7 +79,8 @@ def read_numeric_records(spark: SparkSession, path: str, id_type: str = "bigint"
     if is_parquet(path):
         return spark.read.parquet(path)
     key, *numbers = map(quoted, header_names(spark, path))
-    return read_csv(spark, path, ", ".join([f"{key} {id_type}", *(f"{name} DOUBLE" for name in numbers)]), multiline=False)
+    schema = ", ".join([f"{key} {id_type}", *(f"{name} DOUBLE" for name in numbers)])
+    return read_csv(spark, path, schema, multiline=False)
 
 
 def read_table(spark: SparkSession, path: str, name: str, separator: str = ",") -> DataFrame:

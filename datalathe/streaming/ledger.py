@@ -15,6 +15,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 SECONDS_PER_DAY = 86_400
 # Copies of a row share their time, so the table is partitioned by days since 1970 in UTC.
 DAY = "epoch_day"
+# A backlog that covers more days than this is matched against whole days.
+MAX_TIME_FILTERS = 31
 
 
 @dataclass(frozen=True)
@@ -35,11 +37,15 @@ class Ledger:
         nothing.write.mode("append").partitionBy(DAY).parquet(self.path)
 
     def around(self, batch: DataFrame, margin_seconds: int = 0) -> DataFrame:
-        """The recorded rows near the batch's times. Only the days that the batch touches are read."""
-        ends = F.array(*(F.unix_seconds(self.time) + shift for shift in (-margin_seconds, margin_seconds)))
-        days = batch.select(F.explode(F.sequence(_day(ends[0]), _day(ends[1])))).distinct().collect()
-        recorded = self._with_days(batch.sparkSession, batch.schema)
-        return recorded.where(F.col(DAY).isin([day for (day,) in days])).drop(DAY)
+        """The recorded rows near the batch's times. Other days, and files outside those times, are not read."""
+        second = F.unix_seconds(self.time)
+        spans = batch.groupBy(_day(second)).agg(F.min(second) - margin_seconds, F.max(second) + margin_seconds + 1)
+        days, is_near = set(), F.lit(False)
+        for _, first, end in spans.collect():
+            days.update(range(first // SECONDS_PER_DAY, end // SECONDS_PER_DAY + 1))
+            is_near |= F.col(self.time).between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(end)))
+        recorded = self._with_days(batch.sparkSession, batch.schema).where(F.col(DAY).isin(sorted(days))).drop(DAY)
+        return recorded.where(is_near) if len(days) <= MAX_TIME_FILTERS else recorded
 
     def record(self, batch: DataFrame) -> None:
         """Append the batch's rows, which must have distinct keys, unless they are there. Replaying is harmless."""

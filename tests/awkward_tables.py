@@ -1,4 +1,4 @@
-"""Tiny tables full of nulls, NaN, ties, repeats and damage. All rows, the corrupted ones too, are made up for the tests."""
+"""Tiny tables full of nulls, NaN, ties, repeats and damage. All rows are made up for the tests."""
 
 import math
 from datetime import datetime

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from datalathe.jobs.output import Output
-from datalathe.operators.joins import BROADCAST_SETTING
+from datalathe.operators import joins
 from datalathe.runtime import build_session, literal_table, session_settings
 from datalathe.sources.tables import SCHEMAS
 
@@ -63,10 +63,11 @@ def out(spark, tmp_path) -> Output:
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Makes small inputs take the paths of large ones: no whole-table broadcasts and no merging of partitions."""
+def as_if_large(spark, monkeypatch):
+    """Makes small inputs take the paths of large ones: hot keys, no whole-table broadcasts, no merged partitions."""
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
     settings = {
-        BROADCAST_SETTING: "0",
+        joins.BROADCAST_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

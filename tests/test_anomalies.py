@@ -5,6 +5,7 @@ from datalathe.operators.anomalies import AnomalyModel, Vectorizer, parameter_sw
 from datalathe.operators.encoding import OneHot, Standardizer, VectorLayout
 from datalathe.plans import connections
 from datalathe.sources.tables import load_table
+from tests.awkward_tables import connection
 from tests.helpers import assert_rows
 
 LAYOUT = VectorLayout(width=3, categorical=(0, 1))
@@ -53,7 +54,8 @@ def test_scores_ignore_empty_clusters_and_equal_sizes():
 def test_saved_model_scores_alike(spark, five_rows, tmp_path):
     model = AnomalyModel.fit(five_rows, Vectorizer.fit(five_rows, LAYOUT, "id", [6]), k=2)
     model.save(spark, str(tmp_path / "model"))
-    assert_rows(AnomalyModel.load(spark, str(tmp_path / "model")).score(five_rows, 0.9), model.score(five_rows, 0.9).collect())
+    restored = AnomalyModel.load(spark, str(tmp_path / "model"))
+    assert_rows(restored.score(five_rows, 0.9), model.score(five_rows, 0.9).collect())
 
 
 def test_sweep_reports_the_cost_and_silhouette_of_obvious_clusters(table):
@@ -68,16 +70,18 @@ def test_sweep_reports_the_cost_and_silhouette_of_obvious_clusters(table):
 
 
 def test_equal_vectors_form_one_unsuspicious_cluster(table):
-    parsed = LAYOUT.parse(table([(number, "[a,b,1]") for number in range(4)], RAW), "features")
-    vectorizer = Vectorizer.fit(parsed, LAYOUT, "id", [2])
-    assert_rows(AnomalyModel.fit(parsed, vectorizer, k=8).score(parsed, 0.9).select("cluster_size", "score"), [(4, 0.0)] * 4)
+    parsed = connections.LAYOUT.parse(table(enumerate([connection("a", "b", "1")] * 4), RAW), "features")
+    vectorizer = Vectorizer.fit(parsed, connections.LAYOUT, "id", [2])
+    scored = AnomalyModel.fit(parsed, vectorizer, k=8).score(parsed, 0.9)
+    assert_rows(scored.select("cluster_size", "score"), [(4, 0.0)] * 4)
     assert_rows(parameter_sweep(parsed, vectorizer, [2], [0.9]), [(2, 0.9, [4], 0, 0.0, None)])
 
 
 def test_connections_lie_nearest_to_their_own_clusters_mean(spark, medium_tables):
     valid = connections.valid_connections(load_table(spark, medium_tables, "connection_log"))
     vector = Vectorizer.fit(valid, connections.LAYOUT, "conn_id", [6]).vector().alias("vector")
-    rows = connections.connection_anomalies(spark, medium_tables).join(valid.select("conn_id", vector), "conn_id").toPandas()
+    scored = connections.connection_anomalies(spark, medium_tables)
+    rows = scored.join(valid.select("conn_id", vector), "conn_id").toPandas()
     vectors, clusters = np.stack(rows.vector), np.unique(rows.cluster_id)
     means = np.stack([vectors[rows.cluster_id == cluster].mean(axis=0) for cluster in clusters])
     nearest = clusters[np.square(vectors[:, None] - means).sum(axis=2).argmin(axis=1)]

@@ -59,7 +59,8 @@ def test_two_regressions(spark, medium_tables):
     _, design, treated, outcome = usable_subjects(medium_tables, COVARIATES)
     if_treated, if_not = (design @ np.linalg.lstsq(design[group], outcome[group])[0] for group in (treated, ~treated))
     effects = np.where(treated, outcome - if_not, if_treated - outcome)
-    expected = (int(treated.sum()), int((~treated).sum()), effects.mean(), effects[treated].mean(), effects[~treated].mean())
+    means = effects.mean(), effects[treated].mean(), effects[~treated].mean()
+    expected = (int(treated.sum()), int((~treated).sum()), *means)
     assert_rows(training_effects.ate_two_regressions(spark, medium_tables), [expected])
 
 
@@ -96,14 +97,17 @@ def test_reweighing_removes_the_difference(table):
 
 
 def test_fair_and_original_models_are_the_exact_fits(spark, medium_tables):
-    people = read_pandas(medium_tables, "study_subjects").dropna(subset=["age", "educ", "married", "re75", "sex", "credit_good"])
+    needed = ["age", "educ", "married", "re75", "sex", "credit_good"]
+    people = read_pandas(medium_tables, "study_subjects").dropna(subset=needed)
     people = people.assign(privileged=people.sex == "female")
     is_training = np.array([hashlib.md5(str(key).encode()).hexdigest() < "b333" for key in people.person_id])
     training, test = people[is_training], people[~is_training]
-    group, label, both = (training.groupby(by).age.transform("size") for by in ("privileged", "credit_good", ["privileged", "credit_good"]))
+    groupings = "privileged", "credit_good", ["privileged", "credit_good"]
+    group, label, both = (training.groupby(by).age.transform("size") for by in groupings)
     expected = []
     for name, weights in (("original", 1.0), ("reweighed", (group * label / both / len(training)).to_numpy())):
-        fit = exact_logistic(training[credit_fairness.MODEL_FEATURES].to_numpy(float), training.credit_good.to_numpy(), weights)
+        features = training[credit_fairness.MODEL_FEATURES].to_numpy(float)
+        fit = exact_logistic(features, training.credit_good.to_numpy(), weights)
         predicted = test[credit_fairness.MODEL_FEATURES].to_numpy(float) @ fit[1:] + fit[0] > 0
         difference = predicted[~test.privileged].mean() - predicted[test.privileged].mean()
         expected.append((name, len(test), (predicted == test.credit_good).mean(), difference))

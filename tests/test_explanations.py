@@ -27,7 +27,8 @@ def test_logistic_model_reaches_the_minimum_and_its_contributions_add_up(cells):
     features, labels = arrays(cells.training)
 
     def objective(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (features @ weights[1:] + weights[0])).sum() + weights[1:] @ weights[1:] / 2
+        margins = features @ weights[1:] + weights[0]
+        return np.logaddexp(0, (1 - 2 * labels) * margins).sum() + weights[1:] @ weights[1:] / 2
 
     model = cells.fit_transparent()
     terms = cells.coefficients(model).toPandas().set_index("feature")
@@ -54,7 +55,8 @@ def test_shuffling_elevation_hurts_most_and_constants_not_at_all(cells, models):
     for name, rows in cells.permutation_importance(models).toPandas().groupby("model"):
         rows = rows.set_index("feature").loc[COVER_FEATURES]
         probabilities = as_predictor(models[name])(features)
-        assert rows.base_loss.to_numpy() == pytest.approx(-np.log(np.where(labels, probabilities, 1 - probabilities)).mean())
+        base_loss = -np.log(np.where(labels, probabilities, 1 - probabilities)).mean()
+        assert rows.base_loss.to_numpy() == pytest.approx(base_loss)
         assert rows.importance_rank["elevation"] == 1 and sorted(rows.importance_rank) == list(range(1, 55))
         assert not rows.importance[features.std(axis=0) == 0].any()
 
@@ -90,7 +92,8 @@ def test_shapley_values_add_up_and_skip_unused_features(cells, models):
     assert values.sum(axis=1) == pytest.approx((rows.probability - rows.base_value).to_numpy(), abs=1e-12)
     assert not values[:, models["boosted"].featureImportances.toArray() == 0].any()
     assert np.abs(values).mean(axis=0).argmax() == 0
-    assert rows.base_value[0] == pytest.approx(as_predictor(models["boosted"])(arrays(cells.training)[0]).mean(), abs=0.01)
+    training_mean = as_predictor(models["boosted"])(arrays(cells.training)[0]).mean()
+    assert rows.base_value[0] == pytest.approx(training_mean, abs=0.01)
 
 
 def test_shapley_values_split_an_interaction_evenly(table):
@@ -102,7 +105,8 @@ def test_shapley_values_split_an_interaction_evenly(table):
 def test_local_surrogates_recover_a_linear_model(table):
     rows = table([(1, [0.2, 0.9, 0.5])], "id INT, features ARRAY<DOUBLE>")
     row = explanation.local_surrogates(rows, "id", lambda x: x @ [0.4, -0.1, 0.3], np.array([0.5, 2.0, 0.0])).first()
-    assert row.weights == pytest.approx([0.2, -0.2, 0.0], abs=1e-9) and row.weight_spread == pytest.approx([0, 0, 0], abs=1e-9)
+    assert row.weights == pytest.approx([0.2, -0.2, 0.0], abs=1e-9)
+    assert row.weight_spread == pytest.approx([0, 0, 0], abs=1e-9)
     assert (row.local_fit, row.stability) == pytest.approx((1, 1))
 
 

@@ -72,7 +72,8 @@ def test_channel_normalisation_is_undone_and_clipped(apply):
 
 
 def test_html_tolerates_unclosed_and_stray_tags():
-    page = parse_html("<UL><li>a<ul><li>b</ul><li>c&nbsp; d<br></span></UL><p class='x y'>e<div>f</div><style>g</style>")
+    html = "<UL><li>a<ul><li>b</ul><li>c&nbsp; d<br></span></UL><p class='x y'>e<div>f</div><style>g</style>"
+    page = parse_html(html)
     assert [item.text for item in page.find_all("li")] == ["ab", "b", "c d"]
     assert page.first_text(css_class="y") == "e"
     assert page.text == "abc def"

@@ -118,7 +118,8 @@ def test_sampled_betweenness_is_close(spark, medium_tables):
 
 
 def test_small_components_have_exact_distances(graph, any_size):
-    expected = [(distance, float(pairs), np.log10(pairs)) for distance, pairs in pair_distances(neighbors_of(KITE)).items()]
+    exact = pair_distances(neighbors_of(KITE))
+    expected = [(distance, float(pairs), np.log10(pairs)) for distance, pairs in exact.items()]
     assert_rows(distance_histogram(graph(KITE)), expected)
 
 
@@ -152,7 +153,8 @@ def test_diameter_bounds_tighten_when_the_biggest_hub_is_remote(graph):
 def test_influencers_are_ranked_within_the_largest_component_without_egos(spark, medium_tables):
     neighbors = sample_network(medium_tables, "friends")
     first = solved_pagerank(neighbors)
-    kept = {v: {other for other in others if first[other] < 0.002} for v, others in neighbors.items() if first[v] < 0.002}
+    egos = {vertex for vertex, rank in first.items() if rank >= 0.002}
+    kept = {vertex: others - egos for vertex, others in neighbors.items() if vertex not in egos}
     component = search(kept, max(kept, key=lambda vertex: len(kept[vertex])))[0]
     assert 2 * len(component) > len(kept)
     second = solved_pagerank({vertex: kept[vertex] for vertex in component})

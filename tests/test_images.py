@@ -38,7 +38,8 @@ def test_boxes_of_unseen_noisy_images_are_found(table):
 def test_a_box_is_hit_once_by_its_most_confident_close_detection(table, as_if_large):
     left, right, half = [0.0, 0.0, 2.0, 2.0], [5.0, 5.0, 2.0, 2.0], [5.0, 5.0, 2.0, 1.0]
     boxes = table([(1, 0, 1, left), (1, 0, 2, right), (2, 0, 3, left), (2, 1, 4, left)], BOXES)
-    found = [(1, 0, 1, 0.9, left), (1, 0, 2, 0.8, left), (1, 0, 3, 0.7, half), (3, 0, 4, 0.6, left), (1, 2, 5, 0.5, left)]
+    found = [(1, 0, 1, 0.9, left), (1, 0, 2, 0.8, left), (1, 0, 3, 0.7, half)]
+    found += [(3, 0, 4, 0.6, left), (1, 2, 5, 0.5, left)]
     expected = [
         (0, 3, 4, 2, 2.5 / 4, 0.5, 2 / 3, (1 + 2 / 3) / 3),
         (1, 1, 0, 0, None, None, 0.0, 0.0),
@@ -48,7 +49,8 @@ def test_a_box_is_hit_once_by_its_most_confident_close_detection(table, as_if_la
 
 
 def test_last_layer_learns_from_the_training_split_only(table):
-    rows = [("train", kind, [float(kind == place) for place in range(3)]) for kind in range(3)] + [("val", 0, [0.0, 0.0, 1.0])] * 9
-    classified = classify_by_features(table(rows, "split_name STRING, class_index INT, features ARRAY<DOUBLE>")).collect()
+    rows = [("train", kind, np.eye(3)[kind].tolist()) for kind in range(3)] + [("val", 0, [0.0, 0.0, 1.0])] * 9
+    images = table(rows, "split_name STRING, class_index INT, features ARRAY<DOUBLE>")
+    classified = classify_by_features(images).collect()
     assert [row.predicted_index for row in sorted(classified)] == [0, 1, 2] + [2] * 9
     assert all(row.confidence == pytest.approx(1, abs=0.05) for row in classified)

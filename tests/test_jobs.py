@@ -15,6 +15,10 @@ from tests.helpers import assert_rows, read_pandas
 from tests.test_images import BOXES, DETECTIONS, IMAGES, drawn_boxes
 
 
+def result(folder: Path, name: str) -> pd.DataFrame:
+    return pd.read_parquet(folder / f"{name}.parquet")
+
+
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     """Runs a command with the options given as keywords, and returns its report and its output folder."""
@@ -59,14 +63,14 @@ def test_roll_jobs(run, as_csv, small_tables):
 
     report, folder = run("construction-report", roll=path)
     assert report["year_missing_pct"] == pytest.approx(100 * roll.year_built.isna().mean())
-    assert pd.read_parquet(folder / "recent_series.parquet").properties.sum() == roll.year_built.between(1990, 2018).sum()
-    assert pd.read_parquet(folder / "recent_histogram.parquet").frequency.sum() == roll.year_built.between(1990, 2020).sum()
+    assert result(folder, "recent_series").properties.sum() == roll.year_built.between(1990, 2018).sum()
+    assert result(folder, "recent_histogram").frequency.sum() == roll.year_built.between(1990, 2020).sum()
 
     _, folder = run("price-study", roll=as_csv("property_tax"))
-    assert len(pd.read_parquet(folder / "correlations.parquet")) == 3
+    assert len(result(folder, "correlations")) == 3
 
     _, folder = run("profile-table", table=f"{small_tables}/property_tax.parquet")
-    overview = pd.read_parquet(folder / "overview.parquet").groupby("column_name")
+    overview = result(folder, "overview").groupby("column_name")
     assert overview.distinct_values.first().to_dict() == roll.nunique().to_dict()
     assert set(overview.frequency.sum()) == {len(roll)}
 
@@ -82,7 +86,7 @@ def test_mapping_jobs(spark, run, as_csv, text_file, small_tables):
     _, folder = run("geocode-sales", sales=as_csv("property_tax"), locations=locations, bins=4, aggregate="count")
     (matrix,) = map(pd.read_csv, folder.glob("town_map.csv/*.csv"))
     assert matrix.lat_bin.tolist() == [4, 3, 2, 1]
-    assert matrix.filter(like="lon_").sum().sum() == len(pd.read_parquet(folder / "town_points.parquet"))
+    assert matrix.filter(like="lon_").sum().sum() == len(result(folder, "town_points"))
 
     report, folder = run("map-prices", roll=as_csv("property_tax", ";"), locations=locations)
     (matrix,) = map(pd.read_csv, folder.glob("price_map.csv/*.csv"))
@@ -107,8 +111,9 @@ def test_catalogs_with_different_columns_are_matched_and_scored(run, text_file):
         right_columns=["name"],
         write_candidates=[],
     )
-    counts = [report[name] for name in ("all_pairs", "candidate_pairs", "similar_pairs", "match_precision", "match_recall")]
-    assert counts == [6, 2, 1, 1.0, 0.5] and len(pd.read_parquet(folder / "candidates.parquet")) == 2
+    assert (report["all_pairs"], report["candidate_pairs"], report["similar_pairs"]) == (6, 2, 1)
+    assert (report["match_precision"], report["match_recall"]) == (1.0, 0.5)
+    assert len(result(folder, "candidates")) == 2
 
 
 def test_listing_jobs(spark, run, as_csv, text_file, small_tables):
@@ -116,10 +121,12 @@ def test_listing_jobs(spark, run, as_csv, text_file, small_tables):
     report, _ = run("find-similar-listings", listings=path)
     assert report["least_similar"]["pair_rank"] == report["similar_pairs"] < report["all_pairs"]
 
-    true_pairs = rows.merge(rows, on="true_product").query("listing_id_x > listing_id_y")[["listing_id_x", "listing_id_y"]]
-    report, folder = run("dedupe-listings", listings=path, true_matches=text_file("t.json", true_pairs.to_json(orient="values")))
+    true_pairs = rows.merge(rows, on="true_product").query("listing_id_x > listing_id_y").filter(like="listing_id")
+    true_matches = text_file("truth.json", true_pairs.to_json(orient="values"))
+    report, folder = run("dedupe-listings", listings=path, true_matches=true_matches)
     assert report["true_pairs"] == len(true_pairs) and (folder / "model.json").exists()
-    assert_rows(spark.read.parquet(str(folder / "pairs.parquet")), listings.active_learning_dedupe(spark, small_tables).collect())
+    by_labels = listings.active_learning_dedupe(spark, small_tables)
+    assert_rows(spark.read.parquet(str(folder / "pairs.parquet")), by_labels.collect())
 
 
 def test_anomaly_jobs_on_a_layout_of_the_callers_choice(run, text_file):
@@ -127,7 +134,7 @@ def test_anomaly_jobs_on_a_layout_of_the_callers_choice(run, text_file):
     layout = {"log": log, "width": 2, "categorical": 0}
     assert run("encode-connections", **layout)[0] == {"connections": 4, "categories": [["a", "b"]]}
     report, folder = run("detect-anomalies", **layout, scaled=2, k=2)
-    assert report["invalid_rows"] == 1 and pd.read_parquet(folder / "anomalies.parquet").conn_id.tolist() == [4]
+    assert report["invalid_rows"] == 1 and result(folder, "anomalies").conn_id.tolist() == [4]
 
 
 def test_stream_jobs_can_be_run_again(run, small_tables):
@@ -141,21 +148,22 @@ def test_stream_jobs_can_be_run_again(run, small_tables):
 
 def test_search_log_job_counts_the_lines_left_out(run, text_file):
     lines = [json.dumps({"is_instructor": True, "search_ui": ui, "search_count": 1}) for ui in "ABb"]
-    assert run("analyse-search-log", log=text_file("log.json", "\n".join([*lines, "{"])), replicates=99)[0]["lines_left_out"] == 2
+    report, _ = run("analyse-search-log", log=text_file("log.json", "\n".join([*lines, "{"])), replicates=99)
+    assert report["lines_left_out"] == 2
 
 
 def test_study_jobs(run, as_csv, small_tables):
     subjects = as_csv("study_subjects", columns="person_id treat age educ black hispan married nodegree re74 re75 re78")
     report, folder = run("match-subjects", subjects=subjects)
-    matches = pd.read_parquet(folder / "nearest_matches.parquet").dropna()
+    matches = result(folder, "nearest_matches").dropna()
     assert len(matches) == report["nearest_matches"]["matched"] > report["exact_matches"]["matched"]
     assert (matches.counterfactual - matches.outcome).mean() == pytest.approx(report["nearest_matches"]["ate"])
 
     report, folder = run("model-treatment-effect", subjects=subjects, common_causes=["age", "educ"])
-    assert len(pd.read_parquet(folder / "counterfactuals.parquet")) == report["n"]
+    assert len(result(folder, "counterfactuals")) == report["n"]
 
     _, folder = run("reweigh-decisions", subjects=f"{small_tables}/study_subjects.parquet")
-    training, test = (pd.read_parquet(folder / f"{name}.parquet") for name in ("training", "test"))
+    training, test = (result(folder, name) for name in ("training", "test"))
     assert training.instance_weight.sum() == pytest.approx(len(training))
     assert "sex" not in training and "instance_weight" not in test
 
@@ -168,7 +176,7 @@ def test_feature_jobs(run, as_csv, text_file, small_tables):
     lines = as_csv("order_products")
     assert run("build-shopper-features", order_lines=lines)[0]["features"] == 55 + 8
     report, folder = run("forecast-buyers", order_lines=lines, cutoff="2023-02-15")
-    matrix = pd.read_parquet(folder / "feature_matrix.parquet")
+    matrix = result(folder, "feature_matrix")
     assert sum(report["label_counts"].values()) == len(matrix) and set(report["usefulness_by_fold"][0]) < set(matrix)
     assert run("recommend", order_lines=lines, cutoff="2023-02-15", count=2)[0] == {"recommendations": 2 * len(matrix)}
 
@@ -178,10 +186,11 @@ def test_graph_jobs(run, text_file):
     assert run("analyse-network", edges=edges)[0] == {"edges": 6, "vertices": 7, "components": 2}
     assert run("measure-paths", edges=edges)[0]["diameter"]["upper_bound"] == 2
     report, folder = run("rank-influencers", edges=edges, ego_rank=0.2)
-    assert report["vertices"] == 2 and pd.read_parquet(folder / "edges.parquet").values.tolist() == [[1, 2, 2]]
+    assert report["vertices"] == 2 and result(folder, "edges").values.tolist() == [[1, 2, 2]]
 
-    assert run("index-graph", lists=text_file("l.json", '{"name": "A", "knows": ["B", "B"]}'))[0] == {"vertices": 2, "edges": 1}
-    files = text_file("g.xml", '<graphml><key id="k" for="node" attr.name="name"/><graph><node id="a"/></graph></graphml>')
+    lists = text_file("lists.json", '{"name": "A", "knows": ["B", "B"]}')
+    assert run("index-graph", lists=lists)[0] == {"vertices": 2, "edges": 1}
+    files = text_file("g.xml", '<graphml><key id="k" for="node" attr.name="name"/><node id="a"/></graphml>')
     assert run("load-graphml", files=files)[0] == {"vertex_properties": ["name"], "edge_properties": []}
 
 
@@ -189,7 +198,8 @@ def test_saved_models_are_explained(run, as_csv, text_file):
     cells = as_csv("forest_cover", columns="cell_id elevation slope road_distance cover_type")
     report, folder = run("train-models", table=cells)
     assert [row["model"] for row in report["test_quality"]] == ["boosted", "neural"]
-    assert run("explain-models", table=cells, models=folder / "models")[0]["most_important"][0]["feature"] == "elevation"
+    report, _ = run("explain-models", table=cells, models=folder / "models")
+    assert report["most_important"][0]["feature"] == "elevation"
 
     log = text_file("log.csv", "run,epoch,phase,batch,loss,correct\nr,1,val,0,0.7,false\nr,2,val,0,0.2,true\n")
     assert run("summarise-runs", log=log)[0] == {"best_epochs": [{"run_name": "r", "epoch": 2, "accuracy": 1.0}]}
@@ -199,7 +209,7 @@ def test_language_jobs(run, text_file, small_tables):
     phrases, vocabulary = f"{small_tables}/review_phrases.parquet", f"{small_tables}/vocabulary.parquet"
     treebank = text_file("treebank.csv", "phrase_id,token_no,token,lemma,pos,dependency\n1,0,!,!,PUNCT,punct\n")
     report, folder = run("annotate-phrases", phrases=phrases, vocabulary=vocabulary, treebank=treebank)
-    assert 0 < report["lexicon_accuracy"] <= 1 and set(pd.read_parquet(folder / "grammar.parquet").pos) == {"PUNCT", "X"}
+    assert 0 < report["lexicon_accuracy"] <= 1 and set(result(folder, "grammar").pos) == {"PUNCT", "X"}
 
     report, folder = run("train-sentiment", phrases=phrases)
     assert len(report["trials"]) == 4
@@ -207,7 +217,7 @@ def test_language_jobs(run, text_file, small_tables):
     assert run("score-sentiment", phrases=new_phrases, model=folder / "model")[0]["phrases"] == 2
 
     report, _ = run("explore-words", vocabulary=vocabulary, seeds="king", positive=["woman", "king"], negative="man")
-    assert [(row["question"], row["word"]) for row in report["best"]] == [("king", "queen"), ("woman+king-man", "queen")]
+    assert {row["question"]: row["word"] for row in report["best"]} == {"king": "queen", "woman+king-man": "queen"}
     assert run("link-neighbors", vectors=f"{small_tables}/embeddings.parquet", count=2)[0] == {"links": 1000}
     assert len(run("find-topics", documents=f"{small_tables}/documents.parquet", topics=2)[0]["topics"]) == 2
 

@@ -5,7 +5,12 @@ import pytest
 
 from datalathe.operators import similarity
 from datalathe.operators.entity_resolution import LabelledEntities, ListedMatches, learn_matcher
-from datalathe.operators.similarity import count_token_sharing_pairs, jaccard_join, jaccard_self_join, token_sharing_pairs
+from datalathe.operators.similarity import (
+    count_token_sharing_pairs,
+    jaccard_join,
+    jaccard_self_join,
+    token_sharing_pairs,
+)
 from datalathe.plans import listings
 from tests.helpers import assert_rows, pairwise_auc, read_pandas
 
@@ -36,7 +41,8 @@ def crowding(request, monkeypatch):
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_join_finds_exactly_the_pairs_of_a_full_comparison(table, crowding, threshold):
     left, right = random_sets(1), random_sets(2)
-    assert_rows(jaccard_join(table(left, SETS), table(right, SETS), threshold), similar(product(left, right), threshold))
+    found = jaccard_join(table(left, SETS), table(right, SETS), threshold)
+    assert_rows(found, similar(product(left, right), threshold))
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])

@@ -11,7 +11,7 @@ from datalathe.operators.ordering import uniform_sample, with_position, with_run
 from datalathe.operators.quantiles import quantile, quantiles
 from tests.helpers import assert_rows
 
-GROUPED = [("hot" if number % 3 else random.Random(number).choice(["a", None]), number * 37 % 200) for number in range(200)]
+GROUPED = [("hot" if n % 3 else random.Random(n).choice(["a", None]), n * 37 % 200) for n in range(200)]
 
 
 def test_positions_run_across_slices_and_restart_in_each_group(table, as_if_large):
@@ -75,7 +75,8 @@ def test_lookup_too_large_to_broadcast_equals_a_plain_join(table, as_if_large, m
 
 def test_lookup_is_sized_by_its_bytes_not_its_rows(spark):
     assert Lookup(spark.range(1000), ["id"]).fits_broadcast
-    assert not Lookup(spark.range(40).selectExpr("id", "array(struct(repeat('x', 1000000))) AS wide"), ["id"]).fits_broadcast
+    few_but_wide = spark.range(40).selectExpr("id", "array(struct(repeat('x', 1000000))) AS wide")
+    assert not Lookup(few_but_wide, ["id"]).fits_broadcast
 
 
 def test_tiles_hold_every_pair_once_and_stay_small(table):

@@ -37,7 +37,8 @@ def test_a_crowded_parent_gets_the_same_exact_median(table, monkeypatch, as_if_l
 
 
 def test_repeated_and_null_parent_keys_are_reported(table):
-    tables = {"parents": table(zip([1, 1, 2, None, None]), "id INT"), "children": table(zip([1, 9, 9, None]), "parent INT")}
+    parents, children = table(zip([1, 1, 2, None, None]), "id INT"), table(zip([1, 9, 9, None]), "parent INT")
+    tables = {"parents": parents, "children": children}
     assert_rows(EntitySet(tables, FAMILY).validate(), [("parents", "children", 5, 4, 1, 1, 2, 3, False)])
 
 
@@ -95,7 +96,8 @@ def test_banana_forecast_beats_the_baseline_on_held_out_folds(spark, medium_tabl
 
 def test_recommendations_are_new_and_complete_across_shelves(table, monkeypatch, as_if_large):
     monkeypatch.setattr(recommendation, "ITEMS_PER_SHELF", 2)
-    bought = [(1, item) for item in "abcde"] + [(2, "a"), (2, "a"), (3, "b"), (3, "c"), (3, "e"), (4, None), (None, "z")]
+    bought = [(user, item) for user, items in {1: "abcde", 2: "aa", 3: "bce"}.items() for item in items]
+    bought += [(4, None), (None, "z")]
     picks = defaultdict(list)
     for row in sorted(recommend_new_items(table(bought, "u INT, i STRING"), "u", "i", count=3).collect()):
         picks[row.u].append(row)
@@ -108,8 +110,10 @@ def test_recommendations_are_bought_more_often_than_the_most_popular_products(sp
     lines = read_pandas(medium_tables, "order_products").dropna(subset=["user_id", "product_name"])
     history, future = (lines[side] for side in (lines.order_time < "2023-03-01", lines.order_time >= "2023-03-01"))
     popular = history.groupby("product_name").user_id.nunique().sort_values(ascending=False, kind="stable").index
-    baseline = {(user, name) for user, own in history.groupby("user_id") for name in popular[~popular.isin(own.product_name)][:10]}
-    picks = {(row.user_id, row.product_name) for row in shoppers.product_recommendations(spark, medium_tables).collect()}
+    owned = history.groupby("user_id").product_name
+    baseline = {(user, name) for user, own in owned for name in popular[~popular.isin(own)][:10]}
+    recommended = shoppers.product_recommendations(spark, medium_tables)
+    picks = {(row.user_id, row.product_name) for row in recommended.collect()}
     bought_later = set(zip(future.user_id, future.product_name))
     assert len(picks) == len(baseline) and not picks & set(zip(history.user_id, history.product_name))
     assert len(picks & bought_later) > 1.2 * len(baseline & bought_later)

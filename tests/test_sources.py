@@ -14,7 +14,8 @@ from tests.helpers import assert_rows
 
 @pytest.mark.parametrize("separator", [";", ","])
 def test_delimited_text_reads_back_unchanged(spark, table, tmp_path, separator):
-    texts = [None, "", " ", " a;b,c ", '"', '""', 'say "x";', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "é😀", "#", "NULL"]
+    texts = [None, "", " ", " a;b,c ", '"', '""', 'say "x";', "\\", '\\"', "é😀", "#", "NULL"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\n"]
     rows = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)]
     schema = "first STRING, n INT, last STRING"
     write_csv(table(rows, schema), str(tmp_path / "t"), separator)

@@ -49,7 +49,8 @@ def test_search_test_agrees_with_shuffling_the_lines(spark, medium_tables):
     lines = search_experiment.participants(log).dropna(subset="search_count")
     counts, is_b = (np.array(column) for column in zip(*lines.selectExpr("search_count", "search_ui = 'B'").collect()))
     rng = np.random.default_rng(0)
-    shuffled = [abs(mixed[is_b].mean() - mixed[~is_b].mean()) for mixed in (rng.permutation(counts) for _ in range(5000))]
+    permuted = (rng.permutation(counts) for _ in range(5000))
+    shuffled = [abs(mixed[is_b].mean() - mixed[~is_b].mean()) for mixed in permuted]
     result = search_experiment.search_ab_permutation_test(spark, medium_tables).where("population = 'all'").first()
     expected = np.mean(np.array(shuffled) >= abs(result.difference) - 1e-12)
     assert result.difference == pytest.approx(counts[is_b].mean() - counts[~is_b].mean())
@@ -86,7 +87,9 @@ def test_normality_distance_looks_at_both_sides_of_each_step(table, as_if_large)
     assert_rows(result, [(40, normal.mean, normal.stdev, distance, False)])
 
 
-@pytest.mark.parametrize(("values", "expected"), [([], (0, None, None)), ([4], (1, 4.0, None)), ([4, 4], (2, 4.0, 0.0))])
+@pytest.mark.parametrize(
+    ("values", "expected"), [([], (0, None, None)), ([4], (1, 4.0, None)), ([4, 4], (2, 4.0, 0.0))]
+)
 def test_normality_needs_two_distinct_values(table, values, expected):
     assert_rows(normality_test(table(zip(values), "v INT"), "v"), [(*expected, None, None)])
 

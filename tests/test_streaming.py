@@ -84,13 +84,15 @@ def test_windows_absorb_late_rows_and_replays_in_any_time_zone(spark, log, out,
         ("09 08:00", 3, 3020.0),
         ("09 08:05", 1, 40.0),
     ]
-    assert_rows(windows.current().selectExpr("date_format(window_start, 'dd HH:mm')", "row_count", "mean_sent"), expected)
+    current = windows.current().selectExpr("date_format(window_start, 'dd HH:mm')", "row_count", "mean_sent")
+    assert_rows(current, expected)
 
 
 def test_a_watermark_emits_each_closed_window_once(spark, log, out):
     sent = connections.server_window_table(connections.log_stream(spark, log(FIRST)), out.folder).stream
     writer = connections.SERVER_WINDOWS.closed_features(sent, "conn_id", lateness="6 hours").writeStream
-    writer.option("checkpointLocation", out.path("progress")).trigger(availableNow=True).start(out.path("closed")).awaitTermination()
+    query = writer.trigger(availableNow=True).start(out.path("closed"), checkpointLocation=out.path("progress"))
+    query.awaitTermination()
     assert_rows(spark.read.parquet(out.path("closed")).select("row_count", "mean_sent"), [(1, 10.0), (1, 10.0)])
 
 

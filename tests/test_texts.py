@@ -20,7 +20,8 @@ VECTORS = "id BIGINT, vector ARRAY<FLOAT>"
 
 def page(page_id: int, path: str, day: int, html: str | None) -> dict:
     """A fetch of a page that is made up for the test."""
-    return {"page_id": page_id, "url": f"https://cs.example:8/people/{path}", "fetched_at": datetime(2021, 1, day), "html": html}
+    url = f"https://cs.example:8/people/{path}"
+    return {"page_id": page_id, "url": url, "fetched_at": datetime(2021, 1, day), "html": html}
 
 
 def test_directory_cards_of_the_latest_successful_fetch(spark, tables_folder):
@@ -43,15 +44,17 @@ def test_directory_cards_of_the_latest_successful_fetch(spark, tables_folder):
 
 
 def test_only_years_among_the_degrees_count(spark, tables_folder):
-    html = """<h1> EK,\n Zoe</h1><p>Room 1950</p><div class="x education">Since 1960<ul><li>PhD, thesis 119840, <em>2001</em>
-        <li>1995<li>1899<!-- 1970 --></ul></div><ul><li>Paper, 1980</li></ul>"""
-    folder = tables_folder(faculty_pages=[page(1, "faculty/ek.html", 1, html), page(2, "faculty/bo.html", 1, "Not found")])
-    assert_rows(faculty.faculty_graduation_years(spark, folder).drop("url"), [("EK, Zoe", 1995, 49), (None, None, None)])
+    html = """<h1> EK,\n Zoe</h1><p>Room 1950</p><div class="x education">Since 1960<ul><li>PhD, thesis 119840,
+        <em>2001</em><li>1995<li>1899<!-- 1970 --></ul></div><ul><li>Paper, 1980</li></ul>"""
+    folder = tables_folder(faculty_pages=[page(1, "faculty/ek.html", 1, html), page(2, "faculty/bo.html", 1, "Gone")])
+    graduates = faculty.faculty_graduation_years(spark, folder)
+    assert_rows(graduates.drop("url"), [("EK, Zoe", 1995, 49), (None, None, None)])
     assert_rows(faculty.faculty_age_normality(spark, folder), [(1, 49.0, None, None, None)])
 
 
 def test_entity_spans_count_code_points_and_respect_word_edges(table):
-    phrase = "😀 Ödön's $1,200.50 million, $5 millions $3.5x ödön ÖDÖN Ödön2 a$7 \U00010428Ödön $2021-04-08 2021-04-088 Bob"
+    phrase = "😀 Ödön's $1,200.50 million, $5 millions $3.5x ödön ÖDÖN Ödön2 a$7 "
+    phrase += "\U00010428Ödön $2021-04-08 2021-04-088 Bob"
     names = table([("ödön", "PERSON"), ("bob", None)], "word STRING, entity_type STRING")
     spans = entity_spans(table([(1, phrase), (2, None), (3, "")], "id INT, text STRING"), "id", "text", names).collect()
     assert all(phrase[span.start_char : span.end_char] == span.entity for span in spans)
@@ -73,7 +76,8 @@ def test_padded_ids_decode_to_the_encoded_words(spark, small_tables):
 
 
 def test_embedding_matrix_fills_every_gap_repeatably(table):
-    rows = [("a", 4, [1.0, 2.0, 3.0]), ("b", 5, None), ("c", 7, [1.0, float("inf"), 0.0]), ("d", 8, [1.0]), ("e", 0, [1.0] * 3)]
+    rows = [("a", 4, [1.0, 2.0, 3.0]), ("b", 5, None), ("c", 7, [1.0, np.inf, 0.0]), ("d", 8, [1.0])]
+    rows += [("e", 0, [1.0] * 3)]
     vocabulary = table(rows, "word STRING, token_id BIGINT, embedding ARRAY<FLOAT>")
     matrix = sorted(embedding_matrix(vocabulary, 3).collect())
     assert [row.token_id for row in matrix] == [0, 1, 2, 3, 4, 5, 7, 8]
@@ -86,10 +90,12 @@ def test_embedding_matrix_fills_every_gap_repeatably(table):
 def test_annotator_uses_words_then_their_looks_and_the_neighbouring_tags(table):
     sentence = "The/the/DET/det dogs/dog/NOUN/nsubj chased/chase/VERB/root the/the/DET/det cats/cat/NOUN/obj"
     rows = [(1, number, *token.split("/")) for number, token in enumerate(sentence.split())]
-    annotator = Annotator.fit(table(rows, "id INT, token_no INT, token STRING, lemma STRING, pos STRING, dependency STRING"), "id")
+    treebank = table(rows, "id INT, token_no INT, token STRING, lemma STRING, pos STRING, dependency STRING")
+    annotator = Annotator.fit(treebank, "id")
     tokens = tokenize(table([(2, "the cats jumped the dogs"), (3, "?")], "id INT, text STRING"), "id", "text")
     annotated = ["/".join(row[2:]) for row in sorted(annotator.annotate(tokens, "id").collect())]
-    assert " ".join(annotated) == "the/the/DET/det cats/cat/NOUN/nsubj jumped/jumped/VERB/root the/the/DET/det dogs/dog/NOUN/obj ?/?/X/dep"
+    expected = "the/the/DET/det cats/cat/NOUN/nsubj jumped/jumped/VERB/root the/the/DET/det dogs/dog/NOUN/obj ?/?/X/dep"
+    assert annotated == expected.split()
 
 
 def test_sentiment_model_is_accurate_on_held_out_phrases(spark, medium_tables):
@@ -103,7 +109,7 @@ def test_restored_sentiment_model_scores_alike(spark, small_tables):
     phrases = load_table(spark, small_tables, "review_phrases")
     before = texts.tune_sentiment(phrases).best.score(phrases.where("split_name = 'test'"), "phrase")
     ranked = texts.sentiment_batch_scoring(spark, small_tables).orderBy("positivity_rank").collect()
-    assert_rows([(row.phrase_id, row.probability) for row in ranked], before.select("phrase_id", "probability").collect())
+    assert_rows(before.select("phrase_id", "probability"), [(row.phrase_id, row.probability) for row in ranked])
     assert ranked == sorted(ranked, key=lambda row: (-row.probability, row.phrase_id))
     assert [row.positivity_rank for row in ranked] == list(range(1, len(ranked) + 1))
 
