@@ -4,9 +4,22 @@ Every function listed here is a command of ``python -m datalathe``, and its keyw
 An input path that ends in ``.parquet`` is read as Parquet, and any other in the text format that the job names.
 """
 
-from datalathe.jobs import anomalies, experiments, features, graphs, images, language, matching, models, pages, roll
+from datalathe.jobs import (
+    anomalies,
+    experiments,
+    features,
+    graphs,
+    images,
+    language,
+    matching,
+    models,
+    pages,
+    queries,
+    roll,
+)
 
 JOBS = [
+    queries.run_query,
     roll.load_roll,
     roll.profile_table,
     roll.construction_report,

@@ -10,6 +10,7 @@ from datalathe.plans import credit_fairness, search_experiment
 from datalathe.plans.training_effects import COVARIATES, MAX_DISTANCE, MAX_SCORE_GAP, adjusted_effects
 from datalathe.runtime import checkpoint
 from datalathe.sources.json_files import read_json_lines
+from datalathe.sources.lines import with_file_order
 from datalathe.sources.tables import is_parquet, read_numeric_records, read_table
 
 
@@ -37,9 +38,17 @@ def match_subjects(
     covariates: Sequence[str] = COVARIATES,
     max_distance: float = MAX_DISTANCE,
     max_score_gap: float = MAX_SCORE_GAP,
+    by_file_order: bool = False,
 ) -> Report:
-    """Give each control its exact, nearest and propensity match, from a CSV file whose first column is the id."""
+    """Give each control its exact, nearest and propensity match, from a CSV file whose first column is the id.
+
+    Ties go to the lowest id. With ``by_file_order`` subjects are identified by their row number instead, so that ties
+    go to the first in the file; the table row_numbers leads back to the ids.
+    """
     frame = read_numeric_records(spark, subjects, id_type)
+    if by_file_order:
+        frame = with_file_order(frame, "row_no")
+        out.table("row_numbers", frame.select(frame[0], frame[1]))
     study = Study.declare(frame, frame.columns[0], treatment, outcome, covariates)
     matches = {
         "exact_matches": study.exact_matches(),

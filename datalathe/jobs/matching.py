@@ -13,7 +13,7 @@ from datalathe.plans.listings import (
     PAIR_FEATURES,
     THRESHOLD,
     filter_funnel,
-    judged_products,
+    product_labels,
     learning_pool,
     ranked_pairs,
     similar_listings,
@@ -85,9 +85,9 @@ def dedupe_listings(
     if true_matches:
         truth = ListedMatches(read_json_pairs(spark, true_matches), unordered=True)
     else:
-        truth = LabelledEntities(judged_products(records))
+        truth = LabelledEntities(product_labels(records))
     pool = learning_pool(with_pair_features(similar_listings(records, threshold), records))
-    model, pairs = learn_matcher(pool, truth.judge, questions=questions)
+    model, pairs = learn_matcher(pool, truth.are_matches, questions=questions)
     if model:
         weights = dict(zip(["jaccard", *PAIR_FEATURES], model.coefficients))
         out.json("model", {"intercept": model.intercept, "coefficients": weights})

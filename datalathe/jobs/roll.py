@@ -7,7 +7,8 @@ from datalathe.jobs.output import Output, Report, report_row
 from datalathe.operators import profiling
 from datalathe.operators.binning import histogram
 from datalathe.plans import geocoding, property_roll
-from datalathe.sources.fixed_width import parse_fixed_width, read_layout, read_lines
+from datalathe.sources.fixed_width import parse_fixed_width, read_layout
+from datalathe.sources.lines import read_lines
 from datalathe.sources.tables import SCHEMAS, is_parquet, read_records, read_table
 
 MAP_AGGREGATES = {"mean": F.avg, "min": F.min, "max": F.max, "sum": F.sum, "count": F.count}

@@ -33,7 +33,7 @@ class ListedMatches:
     pairs: DataFrame
     unordered: bool = False
 
-    def judge(self, asked: Sequence[Pair]) -> list[bool]:
+    def are_matches(self, asked: Sequence[Pair]) -> list[bool]:
         """Whether each of a few pairs is a match."""
         ids = [end for pair in asked for end in pair]
         nearby = self._distinct(self.pairs.where(F.col("id1").isin(ids) & F.col("id2").isin(ids)))
@@ -67,7 +67,7 @@ class LabelledEntities:
     left: DataFrame
     right: DataFrame | None = None
 
-    def judge(self, asked: Sequence[Pair]) -> list[bool]:
+    def are_matches(self, asked: Sequence[Pair]) -> list[bool]:
         """Whether each of a few pairs is a match."""
         firsts, seconds = zip(*asked)
         one, other = self._sides()
@@ -104,11 +104,11 @@ class LearnedMatcher(NamedTuple):
 
 
 def learn_matcher(
-    pairs: DataFrame, judge: Callable[[Sequence[Pair]], list[bool]], seed_pairs: int = 5, questions: int = 5
+    pairs: DataFrame, labeller: Callable[[Sequence[Pair]], list[bool]], seed_pairs: int = 5, questions: int = 5
 ) -> LearnedMatcher:
     """Classify pairs with very few labels, by uncertainty sampling (Lewis and Gale 1994).
 
-    ``pairs`` has ``id1``, ``id2``, ``similarity`` and an array of ``features``. ``judge`` is first asked about the
+    ``pairs`` has ``id1``, ``id2``, ``similarity`` and an array of ``features``. ``labeller`` is first asked about the
     ``seed_pairs`` most and least similar pairs, and then ``questions`` times about the pair nearest to the boundary of
     a logistic model that is refitted after each answer. Every question is one scan of the pairs; only the labelled
     ones are collected.
@@ -118,7 +118,7 @@ def learn_matcher(
 
     def ask(rows: list[Row], question_no: int) -> None:
         features = {(row.id1, row.id2): row.features for row in rows}
-        for pair, label in zip(features, judge(list(features)) if features else []):
+        for pair, label in zip(features, labeller(list(features)) if features else []):
             answers[pair] = (question_no, label, features[pair])
 
     most_similar = pool.orderBy(F.desc("similarity"), "id1", "id2").take(seed_pairs)

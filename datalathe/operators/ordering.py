@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from datalathe.functions.columns import ColumnOrName, array_literal
 from datalathe.functions.hashing import random_order
 from datalathe.operators.joins import lookup_join
-from datalathe.runtime import checkpoint
+from datalathe.runtime import checkpoint_measuring
 
 # monotonically_increasing_id() keeps the row's number within its partition in this many low bits.
 _ROW_BITS = 33
+# Up to this rank, Spark applies a window's limit in every map task, so that a hot group is cut before the shuffle.
+_MAP_SIDE_LIMIT = 1000
 
 
 def with_position(frame: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
@@ -27,10 +29,12 @@ def with_position(frame: DataFrame, order_by: Sequence[ColumnOrName], by: Sequen
     """
     keys = [*by, *order_by]
     ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    marked = checkpoint(ordered.withColumn("position", F.monotonically_increasing_id()))
     slice_no = F.shiftright("position", _ROW_BITS).cast("int")
-    sizes = dict(marked.groupBy(slice_no).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    marked, size = checkpoint_measuring(
+        ordered.withColumn("position", F.monotonically_increasing_id()), rows=F.count("*"), last=F.max(slice_no)
+    )
+    sizes = dict(marked.groupBy(slice_no).count().collect()) if size["last"] else {0: size["rows"]}
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes) + 1)), initial=0))
     within_slice = F.col("position").bitwiseAND((1 << _ROW_BITS) - 1)
     numbered = marked.withColumn("position", array_literal(starts, "bigint")[slice_no] + within_slice)
     if not by:
@@ -55,18 +59,24 @@ def with_running_totals(
     frame: DataFrame, order_by: Sequence[ColumnOrName], weights: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """For each weight column ``w`` add ``w_before``, its sum over the group's earlier rows, and ``w_total``."""
-    sliced = _slices(frame, order_by, by)
-    group = Window.partitionBy("_group")
-    offsets = sliced.groupBy("_group", "_slice").agg(*(F.sum(weight).alias(weight) for weight in weights))
-    offsets = offsets.select(
+    sliced, slice_count = _slices(frame, order_by, by)
+    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order_by)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {f"{w}_before": F.sum(w).over(so_far) - F.col(w) for w in weights}
+    if slice_count == 1:
+        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {f"{w}_total": F.sum(w).over(whole) for w in weights}
+        return sliced.withColumns(before | totals).drop("_group", "_slice")
+
+    subtotals = sliced.groupBy("_group", "_slice").agg(*(F.sum(w).alias(w) for w in weights))
+    offsets = subtotals.selectExpr(
         "_group",
         "_slice",
-        *((F.sum(w).over(group.orderBy("_slice")) - F.col(w)).alias(f"{w}_before") for w in weights),
-        *(F.sum(w).over(group).alias(f"{w}_total") for w in weights),
+        *(f"sum({w}) OVER (PARTITION BY _group ORDER BY _slice) - {w} AS {w}_before" for w in weights),
+        *(f"sum({w}) OVER (PARTITION BY _group) AS {w}_total" for w in weights),
     )
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {f"{w}_before": F.col(f"{w}_before") + F.sum(w).over(so_far) - F.col(w) for w in weights}
-    return sliced.join(offsets, ["_group", "_slice"]).withColumns(totals).drop("_group", "_slice")
+    corrected = {name: F.col(name) + local for name, local in before.items()}
+    return sliced.join(offsets, ["_group", "_slice"]).withColumns(corrected).drop("_group", "_slice")
 
 
 def with_surrounding(frame: DataFrame, order_by: str, marks: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -85,7 +95,7 @@ def with_surrounding(frame: DataFrame, order_by: str, marks: Sequence[str], by:
         }
 
     sources = {f"{mark}_{side}": F.col(mark) for side in ("below", "above") for mark in marks}
-    sliced = _slices(frame, [order_by], by).withColumns(sources)
+    sliced = _slices(frame, [order_by], by)[0].withColumns(sources)
     ends = sliced.groupBy("_group", "_slice").agg(
         *(
             pick(mark, F.when(F.col(mark).isNotNull(), F.col(order_by))).alias(f"{mark}_{side}")
@@ -105,11 +115,11 @@ def with_surrounding(frame: DataFrame, order_by: str, marks: Sequence[str], by:
 def top_per_group(
     frame: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], count: int, rank: str = "rank"
 ) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
-
-    For counts up to 1,000 Spark applies the limit in every map task, so a hot group is cut before the shuffle.
-    """
-    numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``."""
+    if count > _MAP_SIDE_LIMIT:
+        numbered = with_rank(frame, rank, order_by, by)
+    else:
+        numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
     return numbered.where(F.col(rank) <= count)
 
 
@@ -118,9 +128,12 @@ def uniform_sample(frame: DataFrame, key: str, size: int, seed: int = 0) -> Data
     return frame.orderBy(random_order(key, seed=seed), key).limit(size)
 
 
-def _slices(frame: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
+def _slices(frame: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their ``_group`` and ``_slice``, and the number of slices that their size called for."""
     ranged = frame.repartitionByRange(*by, *order_by)
-    return checkpoint(ranged.withColumns({"_group": _group_key(by), "_slice": F.spark_partition_id()}))
+    marked = ranged.withColumns({"_group": _group_key(by), "_slice": F.spark_partition_id()})
+    sliced, size = checkpoint_measuring(marked, last=F.max("_slice"))
+    return sliced, (size["last"] or 0) + 1
 
 
 def _group_key(by: Sequence[str]) -> Column:

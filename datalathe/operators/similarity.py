@@ -19,8 +19,8 @@ from datalathe.operators.joins import Lookup, lookup_join, tiled_join
 from datalathe.runtime import checkpoint, checkpoint_measuring
 
 MAX_SIGNATURE_TOKENS = 4
-# A signature is extended if it gathers more pairs than this, and more than PAIRS_PER_ENTRY for each entry that
-# extending it would create.
+# A signature is crowded if it gathers more pairs or entries than this. It is then extended if it has more than
+# PAIRS_PER_ENTRY pairs for each entry that this would create, and tiled otherwise.
 CROWDED_PAIRS = 20_000
 PAIRS_PER_ENTRY = 2
 # Up to this many records with the same tokens, pairs of sets are turned into pairs of records without tiling.
@@ -113,15 +113,17 @@ def _distinct_sets(records: DataFrame, threshold: float) -> tuple[DataFrame, int
 
 def _candidate_sets(sets: DataFrame, threshold: float, two_sided: bool) -> DataFrame:
     """The distinct pairs ``set1``, ``set2`` that share a signature and have room for enough common tokens."""
-    entries = _signature_entries(_shared_tokens(sets, two_sided), threshold, two_sided)
+    entries, needs_tiles = _signature_entries(_shared_tokens(sets, two_sided), threshold, two_sided)
 
     def role(name: str, condition: str) -> DataFrame:
         columns = (f"{column} AS {name}_{column}" for column in ("set_id", "side", "size", "reach"))
         return entries.where(condition).selectExpr("signature", *columns)
 
-    met = tiled_join(
-        role("large", "NOT is_small"), role("small", "is_small"), ["signature"], ids=("large_set_id", "small_set_id")
-    )
+    large, small = role("large", "NOT is_small"), role("small", "is_small")
+    if needs_tiles:
+        met = tiled_join(large, small, ["signature"], ids=("large_set_id", "small_set_id"))
+    else:
+        met = large.join(small.hint("merge"), "signature")
     overlap_needed = _at_least(F.expr("large_size + small_size") * threshold / (1 + threshold))
     in_role = F.expr("small_size < large_size OR (small_size = large_size AND small_set_id < large_set_id)")
     return (
@@ -150,11 +152,11 @@ def _shared_tokens(sets: DataFrame, two_sided: bool) -> DataFrame:
     return checkpoint(ranked.groupBy("set_id", "side", "size").agg(rarest_first.alias("shared")))
 
 
-def _signature_entries(ordered: DataFrame, threshold: float, two_sided: bool) -> DataFrame:
-    """The signatures under which each set meets its partners, as the smaller and as the larger of a pair.
+def _signature_entries(ordered: DataFrame, threshold: float, two_sided: bool) -> tuple[DataFrame, bool]:
+    """The signatures under which each set meets its partners, and whether any of them was crowded.
 
-    ``need`` is the least overlap with any partner in that role, ``remaining`` counts the tokens after the signature's
-    last one, and ``reach`` is the largest overlap still possible.
+    A set has entries as the smaller and as the larger of a pair. ``need`` is the least overlap with any partner in that
+    role, ``remaining`` counts the tokens after the signature's last, and ``reach`` is the largest possible overlap.
     """
     is_small, size, side = F.col("is_small"), F.col("size"), F.col("side")
     # Signatures start from the smaller set's side, so that sets of the same side never meet in a two-sided join.
@@ -170,15 +172,15 @@ def _signature_entries(ordered: DataFrame, threshold: float, two_sided: bool) ->
     settled = []
     for length in range(1, MAX_SIGNATURE_TOKENS + 1):
         entries = _extended(to_extend, length)
-        crowded = _crowded_signatures(entries, length) if length < MAX_SIGNATURE_TOKENS else None
-        if crowded is None or not crowded.row_count:
+        crowded = _crowded_signatures(entries, length)
+        if not crowded.row_count or crowded.table.where("extend").isEmpty():
             settled.append(entries)
             break
         marked = checkpoint(crowded.attach_to(entries))
         # A pair may need no more common tokens than the signature has, so very small sets also stay where they are.
-        settled.append(marked.where(f"is_crowded IS NULL OR need <= {length}").drop("is_crowded"))
-        to_extend = marked.where("is_crowded").join(ordered.select("set_id", "shared"), "set_id")
-    return reduce(DataFrame.unionByName, settled)
+        settled.append(marked.where(f"extend IS NOT TRUE OR need <= {length}").drop("extend"))
+        to_extend = marked.where("extend").join(ordered.select("set_id", "shared"), "set_id")
+    return reduce(DataFrame.unionByName, settled), length > 1 or crowded.row_count > 0
 
 
 def _next_token_choices(length: int) -> Column:
@@ -205,17 +207,19 @@ def _extended(entries: DataFrame, length: int) -> DataFrame:
 
 
 def _crowded_signatures(entries: DataFrame, length: int) -> Lookup:
-    """The signatures that are cheaper to extend than to join on.
+    """The crowded signatures, with ``extend`` for those that are cheaper to extend than to join on.
 
     An entry is charged for its siblings as well, which keeps groups of long, nearly equal sets from being extended in
     all their combinations.
     """
     costs = entries.groupBy("signature").agg(
+        F.count("*").alias("entries"),
         F.expr("double(count_if(is_small)) * count_if(NOT is_small) AS pairs"),
         F.sum(F.col("siblings") * _next_token_choices(length)).alias("new_entries"),
     )
-    crowded = costs.where(F.col("pairs") > F.greatest(F.lit(CROWDED_PAIRS), PAIRS_PER_ENTRY * F.col("new_entries")))
-    return Lookup(crowded.select("signature", F.lit(True).alias("is_crowded")), ["signature"])
+    extend = F.lit(length < MAX_SIGNATURE_TOKENS) & (F.col("pairs") > PAIRS_PER_ENTRY * F.col("new_entries"))
+    crowded = costs.where(F.greatest("pairs", "entries") > CROWDED_PAIRS)
+    return Lookup(crowded.select("signature", extend.alias("extend")), ["signature"])
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -58,8 +58,8 @@ def learning_pool(featured_pairs: DataFrame) -> DataFrame:
     return featured_pairs.select("id1", "id2", F.col("jaccard").alias("similarity"), features.alias("features"))
 
 
-def judged_products(listings: DataFrame) -> DataFrame:
-    """The human judges' label of each listing, as ``id`` and ``entity``."""
+def product_labels(listings: DataFrame) -> DataFrame:
+    """The product that people assigned to each listing, as ``id`` and ``entity``."""
     return listings.selectExpr("listing_id AS id", "true_product AS entity")
 
 
@@ -69,8 +69,8 @@ def catalog_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and F-measure of the two-shop similarity join against the judges' labels."""
-    truth = LabelledEntities(*map(judged_products, _shops(spark, data_dir)))
+    """Precision, recall and F-measure of the two-shop similarity join against the hand-made labels."""
+    truth = LabelledEntities(*map(product_labels, _shops(spark, data_dir)))
     return truth.quality(catalog_similarity_join(spark, data_dir))
 
 
@@ -92,10 +92,10 @@ def listing_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_learning_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each similar pair's probability of being a duplicate, learned from only fifteen of the judges' labels."""
+    """Each similar pair's probability of being a duplicate, learned from only fifteen of the hand-made labels."""
     listings = _listings(spark, data_dir)
     pool = learning_pool(with_pair_features(similar_listings(listings), listings))
-    return learn_matcher(pool, LabelledEntities(judged_products(listings)).judge).pairs
+    return learn_matcher(pool, LabelledEntities(product_labels(listings)).are_matches).pairs
 
 
 def listing_top_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from datalathe.operators.graph.components import connected_components
 from datalathe.operators.graph.distances import diameter_bounds, distance_histogram
 from datalathe.operators.graph.pagerank import pagerank
 from datalathe.operators.graph.structure import Graph
+from datalathe.runtime import checkpoint
 from datalathe.sources.tables import load_table
 
 HUB_DEGREE = 10
@@ -35,8 +36,9 @@ def find_influencers(graph: Graph, ego_rank: float = EGO_RANK, influencer_rank:
     The ego users, around whom the network was collected, would dominate any ranking. They are recognised by a PageRank
     of at least ``ego_rank`` and removed, and the largest component that remains is ranked on its own.
     """
+    graph = Graph(checkpoint(graph.edges))
     kept = pagerank(graph).where(F.col("pagerank") < ego_rank).selectExpr("vertex", "pagerank AS first_pagerank")
-    members = connected_components(graph.subgraph(kept)).where("in_largest")
+    members = checkpoint(connected_components(graph.subgraph(kept)).where("in_largest"))
     component = graph.subgraph(members)
     if members.isEmpty():
         # Without edges every vertex is a component of its own, and the tie goes to the lowest.

@@ -168,6 +168,19 @@ def test_study_jobs(run, as_csv, small_tables):
     assert "sex" not in training and "instance_weight" not in test
 
 
+def test_matching_ties_can_go_to_the_first_subject_in_the_file(run, text_file):
+    subjects = text_file("subjects.csv", "id,treat,age,re78\nT2,1,30,200\nT10,1,30,900\nC1,0,30,50\n")
+    report, folder = run("match-subjects", subjects=subjects, id_type="string", covariates="age", by_file_order=[])
+    assert [method["ate"] for method in report.values()] == [150, 150, 150]
+    assert sorted(result(folder, "row_numbers").values.tolist()) == [[1, "T2"], [2, "T10"], [3, "C1"]]
+
+
+def test_any_query_runs_by_name(run, small_tables):
+    assert run("run-query", name="subject_age_by_sex", data_dir=small_tables)[0]["rows"] == 2
+    with pytest.raises(ValueError, match="choose from active_learning_dedupe"):
+        run("run-query", name="ages", data_dir=small_tables)
+
+
 def test_feature_jobs(run, as_csv, text_file, small_tables):
     link = {"parent": "nation", "parent_key": ["n_nationkey"], "child": "customer", "child_key": ["c_nationkey"]}
     report, _ = run("validate-tables", data_dir=small_tables, declaration=text_file("links.json", json.dumps([link])))

@@ -78,7 +78,7 @@ def test_both_forms_of_ground_truth_agree(table):
     listed = ListedMatches(table([(2, 1), (1, 2), (1, 3), (3, 2)], "id1 INT, id2 INT"), unordered=True)
     asked = [(1, 2), (4, 5), (3, 6), (2, 3)]
     for truth in (labels, listed):
-        assert truth.judge(asked) == [True, False, False, True]
+        assert truth.are_matches(asked) == [True, False, False, True]
         assert_rows(truth.quality(table(asked, "id1 INT, id2 INT")), [(4, 3, 2, 0.5, 2 / 3, 4 / 7)])
         assert_rows(truth.quality(table([], "id1 INT, id2 INT")), [(0, 3, 0, 0.0, 0.0, 0.0)])
 
@@ -86,11 +86,11 @@ def test_both_forms_of_ground_truth_agree(table):
 def test_learner_asks_near_the_boundary_and_nowhere_else(table):
     asked = []
 
-    def judge(pairs):
+    def are_matches(pairs):
         asked.extend(first for first, _ in pairs)
         return [first >= 50 for first, _ in pairs]
 
-    _, pairs = learn_matcher(table([(n, n + 100, n / 100, [n / 100, 1.0]) for n in range(100)], POOL), judge)
+    _, pairs = learn_matcher(table([(n, n + 100, n / 100, [n / 100, 1.0]) for n in range(100)], POOL), are_matches)
     assert sorted(asked[:10]) == [*range(5), *range(95, 100)]
     assert len(set(asked)) == len(asked) == 15 and all(30 < first < 70 for first in asked[10:])
     assert sum(row.is_match == (row.id1 >= 50) for row in pairs.collect()) >= 90

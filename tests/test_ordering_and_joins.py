@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from datalathe.operators import joins
 from datalathe.operators.joins import Lookup, lookup_join, tile, tiled_join
-from datalathe.operators.ordering import uniform_sample, with_position, with_running_totals, with_surrounding
+from datalathe.operators.ordering import (
+    top_per_group,
+    uniform_sample,
+    with_position,
+    with_running_totals,
+    with_surrounding,
+)
 from datalathe.operators.quantiles import quantile, quantiles
 from tests.helpers import assert_rows
 
@@ -22,6 +28,12 @@ def test_positions_run_across_slices_and_restart_in_each_group(table, as_if_larg
     assert_rows(with_position(table(GROUPED, "g STRING, v INT"), [F.desc("v")], ["g"]), expected)
 
 
+@pytest.mark.parametrize("count", [2, 1001])
+def test_top_rows_per_group(spark, count):
+    top = top_per_group(spark.range(3000).selectExpr("id % 2 AS g", "id"), ["g"], [F.desc("id")], count)
+    assert_rows(top, [(g, 2998 + g - 2 * place, place + 1) for g in (0, 1) for place in range(count)])
+
+
 def test_positions_of_nothing(table):
     assert with_position(table([], "v INT"), ["v"]).collect() == []
 

@@ -4,10 +4,11 @@ from pyspark.errors import PySparkException
 from datalathe.operators.graph.structure import with_end_properties
 from datalathe.runtime import session_settings
 from datalathe.sources.delimited import read_csv, write_csv
-from datalathe.sources.fixed_width import Field, parse_fixed_width, read_layout, read_lines
+from datalathe.sources.fixed_width import Field, parse_fixed_width, read_layout
 from datalathe.sources.graphs import graphml_properties, read_edge_list, read_graphml
 from datalathe.sources.images import read_image_folder
 from datalathe.sources.json_files import read_json_lines, read_json_pairs
+from datalathe.sources.lines import read_lines
 from datalathe.sources.tables import read_numeric_records, read_records
 from tests.helpers import assert_rows
 
