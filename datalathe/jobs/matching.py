@@ -13,8 +13,8 @@ from datalathe.plans.listings import (
     PAIR_FEATURES,
     THRESHOLD,
     filter_funnel,
-    product_labels,
     learning_pool,
+    product_labels,
     ranked_pairs,
     similar_listings,
     with_pair_features,
@@ -46,7 +46,7 @@ def match_catalogs(
     one, other = read_records(spark, left, left_schema), read_records(spark, right, right_schema)
     tokens = token_sets(one, one.columns[0], left_columns), token_sets(other, other.columns[0], right_columns)
     pairs = out.table("pairs", jaccard_join(*tokens, threshold))
-    report = filter_funnel(*tokens, pairs)
+    report = filter_funnel(*tokens, pairs.count())
     if write_candidates:
         out.table("candidates", token_sharing_pairs(*tokens))
     if true_matches:

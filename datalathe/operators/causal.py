@@ -72,7 +72,9 @@ class Study:
         """The subjects with ``psm``, their probability of treatment by unpenalised logistic regression."""
         if not self.has_both_groups:
             return self.rows.withColumn("psm", F.col("treat").cast("double"))
-        model = fit_logistic(self.rows, "treat", tolerance=PROPENSITY_TOLERANCE)
+        # Subjects who are alike become one weighted row, so that the fit's many passes read each profile only once.
+        profiles = self.rows.groupBy("features", "treat").count()
+        model = fit_logistic(profiles, "treat", weight="count", tolerance=PROPENSITY_TOLERANCE)
         return self.rows.withColumn("psm", model.probability())
 
     def modelled_effects(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.numeric import sigmoid
 from datalathe.operators.encoding import Standardizer
 from datalathe.operators.evaluation import with_match_scores
+from datalathe.operators.joins import tiled_join
 from datalathe.operators.linear import LinearModel
 from datalathe.runtime import checkpoint, literal_table
 
@@ -77,10 +78,19 @@ class LabelledEntities:
         return [(1, id1) in entity and entity[1, id1] == entity.get((2, id2)) for id1, id2 in asked]
 
     def quality(self, found: DataFrame) -> DataFrame:
-        """One row with the pair counts, precision, recall and F-measure of the distinct pairs ``found``."""
-        one, other = self._sides()
-        labelled = found.join(one, "id1", "left").join(other, "id2", "left")
-        counts = labelled.agg(F.count("*").alias("found_pairs"), F.expr("count_if(entity1 = entity2) AS correct_pairs"))
+        """One row with the pair counts, precision, recall and F-measure of the distinct pairs ``found``.
+
+        Records that a matcher can't tell apart may share an id. A found pair then stands for all pairs of its records,
+        and these are counted without being listed. Every found id must have a record.
+        """
+        one, other = (
+            checkpoint(side.groupBy(f"id{end}", F.col(f"entity{end}").alias("entity")).agg(F.expr(f"count(*) n{end}")))
+            for end, side in enumerate(self._sides(), 1)
+        )
+        sizes = other.groupBy("id2").agg(F.sum("n2").alias("size2"))
+        sized = checkpoint(found.select("id1", "id2").join(sizes, "id2"))
+        labelled = tiled_join(sized, one, ["id1"], ids=("id2", "entity")).join(other, ["id2", "entity"], "left")
+        counts = labelled.selectExpr("nvl(sum(n1 * size2), 0) AS found_pairs", "nvl(sum(n1 * n2), 0) AS correct_pairs")
         return with_match_scores(counts.withColumn("true_pairs", self._true_pairs().scalar()))
 
     def _sides(self) -> tuple[DataFrame, DataFrame]:

@@ -22,10 +22,15 @@ class Relationship:
 
 @dataclass(frozen=True)
 class EntitySet:
-    """Tables by name, and their relationships. A parent without a table consists of the keys that its children have."""
+    """Tables by name, and their relationships. A parent without a table consists of the keys that its children have.
+
+    ``is_grouped`` promises that the tables are partitioned by a column that is part of every key, and that each value
+    of that column has few enough rows for one task. Aggregates then need neither a shuffle nor a search for hot keys.
+    """
 
     tables: Mapping[str, DataFrame]
     relationships: Sequence[Relationship]
+    is_grouped: bool = False
 
     def __post_init__(self):
         parents = {link.parent for link in self.relationships}

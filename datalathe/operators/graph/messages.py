@@ -1,8 +1,10 @@
 """Passing values along edges, the step from which the iterative graph algorithms are made."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import Lookup, broadcast_limit
 from datalathe.runtime import cached, checkpoint, checkpoint_measuring, session_settings
 
+logger = logging.getLogger(__name__)
+
 NEIGHBORS_PER_SHARD = 20_000
 STEPS_PER_CHECKPOINT = 5
 # A step uses every core once each gets the smaller number of arcs, and more tasks once they would get the larger.
@@ -49,8 +53,8 @@ class Adjacency:
     def send(self, state: DataFrame, active: str = "true") -> DataFrame:
         """Copy each row of ``state`` to its own vertex and, if it is ``active``, to every neighbour.
 
-        In the result ``vertex`` is the receiver and ``sender`` the origin. Since a vertex receives its own row too, a
-        step reads the state only once, and several steps can be chained in one plan.
+        In the result ``vertex`` is the receiver, and ``sender`` the origin with its ``sender_degree``. Since a vertex
+        receives its own row too, a step reads the state only once, and several steps can be chained in one plan.
         """
         columns, keys = [name for name in state.columns if name != "vertex"], self.graph.vertex_key
         itself = "array(vertex)"
@@ -59,7 +63,7 @@ class Adjacency:
             state = state.join(self.hubs, keys, "left").selectExpr("*", every_shard)
             keys, itself = [*keys, "shard"], "if(shard = 0, array(vertex), NULL)"
         receiver = f"explode(if({active}, receivers, {itself})) AS vertex"
-        return state.join(self.lists, keys).selectExpr(*columns, "vertex AS sender", receiver)
+        return state.join(self.lists, keys).selectExpr(*columns, "vertex AS sender", "sender_degree", receiver)
 
     def gather(self, state: DataFrame, *aggregates: str, active: str = "true") -> DataFrame:
         """One step: :meth:`send` the state, and reduce what each vertex receives by the SQL ``aggregates``."""
@@ -93,30 +97,34 @@ def adjacency_of(graph: Graph, rows_per_vertex: int = 1) -> Iterator[Adjacency]:
     )
     to_fill_cores, to_fit_memory = (size["arcs"] * rows_per_vertex // arcs for arcs in ARCS_PER_TASK)
     partitions = max(2, min(to_fill_cores, spark.sparkContext.defaultParallelism), to_fit_memory)
+    logger.info("graph of %d vertices and %d edges in %d partitions", size["vertices"], size["arcs"] // 2, partitions)
     with session_settings(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         lists, hubs = _neighbor_lists(graph, vertices, has_hubs=size["degree"] > NEIGHBORS_PER_SHARD)
         with cached(checkpoint(lists)) as lists:
             yield Adjacency(graph, vertices, lists, hubs, size["vertices"], size["arcs"])
 
 
-def until_quiet(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Repeat ``step`` until no row of the state is ``active``, and return the checkpointed final state."""
-    while True:
+def until_quiet(state: DataFrame, step: Callable[[DataFrame], DataFrame], active: str = "active") -> DataFrame:
+    """Repeat ``step`` until no row meets the SQL condition ``active``, and return the checkpointed final state."""
+    for steps in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
         for _ in range(STEPS_PER_CHECKPOINT):
             state = step(state)
-        state, progress = checkpoint_measuring(state, active=F.count_if("active"))
+        state, progress = checkpoint_measuring(state, active=F.count_if(F.expr(active)))
+        logger.info("%d vertices are still changing after %d steps", progress["active"], steps)
         if not progress["active"]:
             return state
 
 
 def _neighbor_lists(graph: Graph, vertices: DataFrame, has_hubs: bool) -> tuple[DataFrame, DataFrame | None]:
     """The ``receivers`` of each vertex, itself included, and the number of ``shards`` of each hub if there are any."""
-    arcs, keys, hubs, is_first_shard = graph.arcs(), graph.vertex_key, None, "true"
+    arcs, keys, hubs = graph.arcs(), graph.vertex_key, None
+    itself, degree = "array(vertex)", "count(*)"
     if has_hubs:
-        shard_counts = vertices.select(*keys, F.ceil(F.col("degree") / NEIGHBORS_PER_SHARD).alias("shards"))
-        lookup = Lookup(shard_counts.where("shards > 1"), keys)
+        shards = F.ceil(F.col("degree") / NEIGHBORS_PER_SHARD).alias("shards")
+        lookup = Lookup(vertices.select(*keys, "degree", shards).where("shards > 1"), keys)
         shard = random_bucket("neighbor", buckets=F.coalesce("shards", F.lit(1)))
-        arcs, keys, is_first_shard = lookup.attach_to(arcs).withColumn("shard", shard), [*keys, "shard"], "shard = 0"
-        hubs = F.broadcast(lookup.table) if lookup.fits_broadcast else lookup.table
-    receivers = f"concat(collect_list(neighbor), if({is_first_shard}, array(vertex), array())) AS receivers"
-    return arcs.repartition(*keys).groupBy(*keys).agg(F.expr(receivers)).sortWithinPartitions(*keys), hubs
+        arcs, keys = lookup.attach_to(arcs).withColumn("shard", shard), [*keys, "shard"]
+        itself, degree = "if(shard = 0, array(vertex), array())", "nvl(max(degree), count(*))"
+        hubs = (F.broadcast(lookup.table) if lookup.fits_broadcast else lookup.table).drop("degree")
+    columns = f"concat(collect_list(neighbor), {itself}) AS receivers", f"{degree} AS sender_degree"
+    return arcs.repartition(*keys).groupBy(*keys).agg(*map(F.expr, columns)).sortWithinPartitions(*keys), hubs

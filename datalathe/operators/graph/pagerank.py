@@ -1,9 +1,12 @@
 """PageRank on undirected graphs."""
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.operators.graph.messages import adjacency_of, kept, until_quiet
+from datalathe.operators.graph.messages import adjacency_of, until_quiet
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import lookup_join
 
@@ -16,27 +19,32 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-7) -> Da
     """
     if not 0 <= damping < 1 or tolerance < 1e-12:
         raise ValueError("the damping must lie in [0, 1) and the tolerance must be at least 1e-12")
-    keys = graph.vertex_key
-    plain = f"{1 - damping!r}D + {damping!r}D * sum(if(sender = vertex, 0, rank / degree)) AS plain"
-    # The first step has no earlier rank and is a plain one.
-    accelerated = "coalesce(earlier + pace * (plain - earlier), plain)"
+    paces = _chebyshev_weights(damping)
 
     def step(state: DataFrame) -> DataFrame:
-        return adjacency.gather(state, plain, *kept("degree", "rank", "earlier", "pace")).selectExpr(
-            *keys,
-            "degree",
-            f"abs({accelerated} - rank) > {tolerance!r}D * rank AS active",
-            "rank AS earlier",
-            f"{accelerated} AS rank",
-            f"1 / (1 - {damping**2 / 4!r}D * pace) AS pace",
-        )
+        # The next rank is ``pace`` times a plain step, minus ``pace - 1`` times the rank before the present one.
+        pace = next(paces)
+        from_itself = f"{pace * (1 - damping)!r}D - {pace - 1!r}D * earlier"
+        from_neighbor = f"{pace * damping!r}D * rank / sender_degree"
+        rank = f"sum(if(sender = vertex, {from_itself}, {from_neighbor})) AS rank"
+        return adjacency.gather(state, rank, "sum(if(sender = vertex, rank, 0D)) AS earlier")
 
     with adjacency_of(graph) as adjacency:
         # Ranks are kept at a mean of 1, which makes the step independent of the vertex count.
-        start = adjacency.vertices.selectExpr("*", "1D AS rank", "double(NULL) AS earlier", "2D AS pace")
-        ranks = until_quiet(start, step)
+        start = adjacency.vertices.selectExpr(*graph.vertex_key, "1D AS rank", "1D AS earlier")
+        final = until_quiet(start, step, active=f"abs(rank - earlier) > {tolerance!r}D * rank")
+    ranks = adjacency.vertices.join(final.hint("merge"), graph.vertex_key)
     if graph.by:
         sized = lookup_join(ranks, ranks.groupBy(*graph.by).count(), graph.by)
     else:
         sized = ranks.withColumn("count", F.lit(adjacency.vertex_count))
-    return sized.select(*keys, "degree", (F.col("rank") / F.col("count")).alias("pagerank"))
+    return sized.select(*graph.vertex_key, "degree", (F.col("rank") / F.col("count")).alias("pagerank"))
+
+
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """Each step's weight. Rounded up to two decimals, it soon stays the same, and steps share their compiled code."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - damping**2 / 4 * weight)
+        yield min(math.ceil(100 * weight), 199) / 100

@@ -16,7 +16,10 @@ from datalathe.runtime import checkpoint_measuring, task_count
 BROADCAST_SETTING = "spark.datalathe.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 5000
+HOT_BYTES = 64 << 20
 HOT_ROWS = 100_000
+# A key just large enough to count as frequent has about this many rows in the sample that looks for such keys.
+_SAMPLED_PER_KEY = 200
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -24,19 +27,32 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def frequent_keys(rows: DataFrame, on: Sequence[str], more_than: int) -> DataFrame:
+    """The keys that have more than about so many rows, with their ``count`` in a sample.
+
+    The sample only decides which way a key's rows take, never a result. It spares a shuffle of all keys, and it misses
+    a key of twice the size with a probability below 1e-20.
+    """
+    rate = min(1.0, _SAMPLED_PER_KEY / more_than)
+    return rows.select(*on).sample(fraction=rate, seed=0).groupBy(*on).count().where(F.col("count") > rate * more_than)
+
+
 class Lookup:
     """A table with at most one row per key, measured once so that it can be joined to larger tables safely.
 
-    Within ``spark.datalathe.broadcastBytes`` it is broadcast. Beyond that, the other side's keys are counted, and only
-    the rows for the at most ``HOT_KEYS`` keys that occur over ``HOT_ROWS`` times are; the rest are joined by shuffle.
+    Within ``spark.datalathe.broadcastBytes`` it is broadcast. Beyond that, only its rows for the other side's hot keys
+    are: those that occur over ``HOT_ROWS`` times, up to ``HOT_KEYS`` and ``HOT_BYTES``. The rest join by shuffle.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self.on = list(on)
         row_bytes = sum((_value_bytes(as_column(field.name), field.dataType) for field in table.schema), F.lit(16))
-        self.table, size = checkpoint_measuring(table, rows=F.count("*"), bytes=F.sum(row_bytes))
+        self.table, size = checkpoint_measuring(
+            table, rows=F.count("*"), bytes=F.sum(row_bytes), widest=F.max(row_bytes)
+        )
         self.row_count = size["rows"]
         self.fits_broadcast = (size["bytes"] or 0) <= broadcast_limit(table.sparkSession)
+        self._hot_rows_that_fit = HOT_BYTES // (size["widest"] or 1)
 
     def renamed(self, names: Mapping[str, str]) -> "Lookup":
         """The same table under other column names, for instance to attach it to both ends of an edge."""
@@ -57,8 +73,8 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.on, how)
         # As a struct, a null key is counted and routed like any other.
         key = F.struct(*self.on)
-        frequent = rows.groupBy(key.alias("_hot")).count().where(F.col("count") > HOT_ROWS)
-        hottest = frequent.orderBy(F.desc("count"), "_hot").limit(HOT_KEYS).select("_hot")
+        frequent = frequent_keys(rows, self.on, HOT_ROWS).orderBy(F.desc("count"), *self.on)
+        hottest = frequent.limit(min(HOT_KEYS, self._hot_rows_that_fit)).select(key.alias("_hot"))
         hot_keys, found = checkpoint_measuring(hottest, keys=F.count("*"))
         shuffled = self.table.hint("merge")
         if not found["keys"]:

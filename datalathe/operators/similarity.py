@@ -40,10 +40,16 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
 
     The result has ``id1``, ``id2``, ``tokens1``, ``tokens2`` and ``jaccard``.
     """
-    records = left.select(F.lit(0).alias("side"), "tokens").union(right.select(F.lit(1), "tokens"))
-    sets, most_copies = _distinct_sets(records, threshold)
-    candidates = _candidate_sets(sets, threshold, two_sided=True)
-    return _record_pairs(_verified(candidates, sets, threshold), left, right, most_copies)
+    similar, most_copies = _similar_sets(left, right, threshold)
+    return _record_pairs(similar, left, right, most_copies)
+
+
+def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """:func:`jaccard_join` with one row per pair of token sets, and the number of ``record_pairs`` that it stands for.
+
+    Counts and scores can be taken from this without pairing up the copies of a record, however many there are.
+    """
+    return _similar_sets(left, right, threshold)[0]
 
 
 def jaccard_self_join(records: DataFrame, threshold: float) -> DataFrame:
@@ -51,7 +57,7 @@ def jaccard_self_join(records: DataFrame, threshold: float) -> DataFrame:
     sets, most_copies = _distinct_sets(records.select(F.lit(0).alias("side"), "tokens"), threshold)
     candidates = _candidate_sets(sets, threshold, two_sided=False)
     identical = sets.where("copies > 1").selectExpr("tokens AS tokens1", "tokens AS tokens2", "1d AS jaccard")
-    similar = _verified(candidates, sets, threshold).unionByName(identical)
+    similar = _verified(candidates, sets, threshold).drop("record_pairs").unionByName(identical)
     pairs = _record_pairs(similar, records, records, most_copies).where("id1 < id2 OR tokens1 != tokens2")
     return pairs.selectExpr(
         "least(id1, id2) AS id1",
@@ -100,6 +106,12 @@ def count_token_sharing_pairs(left: DataFrame, right: DataFrame, sample_size: in
     return round(total * sampled.agg(F.expr("avg(1 / size(array_intersect(tokens1, tokens2)))")).first()[0])
 
 
+def _similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> tuple[DataFrame, int]:
+    records = left.select(F.lit(0).alias("side"), "tokens").union(right.select(F.lit(1), "tokens"))
+    sets, most_copies = _distinct_sets(records, threshold)
+    return _verified(_candidate_sets(sets, threshold, two_sided=True), sets, threshold), most_copies
+
+
 def _distinct_sets(records: DataFrame, threshold: float) -> tuple[DataFrame, int]:
     """Each side's distinct non-empty token sets, and the largest number of records that share one."""
     if not 0 < threshold <= 1:
@@ -223,10 +235,10 @@ def _crowded_signatures(entries: DataFrame, length: int) -> Lookup:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    first = sets.selectExpr("set_id AS set1", "tokens AS tokens1")
-    second = sets.selectExpr("set_id AS set2", "tokens AS tokens2")
-    both = candidates.join(first, "set1").join(second, "set2")
-    measured = both.select("tokens1", "tokens2", jaccard("tokens1", "tokens2").alias("jaccard"))
+    first = sets.selectExpr("set_id AS set1", "tokens AS tokens1", "copies AS copies1")
+    second = sets.selectExpr("set_id AS set2", "tokens AS tokens2", "copies AS copies2")
+    both = candidates.join(first, "set1").join(second, "set2").withColumn("record_pairs", F.expr("copies1 * copies2"))
+    measured = both.select("tokens1", "tokens2", jaccard("tokens1", "tokens2").alias("jaccard"), "record_pairs")
     return measured.where(F.col("jaccard") >= threshold)
 
 

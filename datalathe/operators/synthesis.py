@@ -2,20 +2,22 @@
 
 A feature is a small definition whose name says what it is, such as ``STD(orders.NUM_UNIQUE(lines.aisle_id))``. All
 features of one relationship are computed together, so the number of shuffles follows the relationships and not the
-features.
+features. An ordinary parent's children are brought together and aggregated in one step. The few parents that have too
+many children for that are set aside, and aggregated in pieces.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import as_column, quoted
 from datalathe.operators.entity_sets import EntitySet, Relationship
-from datalathe.operators.joins import Lookup, lookup_join
+from datalathe.operators.joins import Lookup, frequent_keys, lookup_join
 from datalathe.operators.quantiles import quantiles, stack_numbers
-from datalathe.runtime import checkpoint_measuring
+from datalathe.runtime import checkpoint, task_count
 
 TRANSFORMS = {"day": F.dayofmonth, "weekday": F.weekday, "month": F.month, "hour": F.hour, "minute": F.minute}
 # All aggregates skip nulls. The mode breaks ties by the lowest value, and the deviation is the sample's.
@@ -28,13 +30,22 @@ PLAIN_AGGREGATES = {
     "min": "min({})",
     "max": "max({})",
 }
+# Spark's own median builds a hash map for every group, which costs far more than sorting a parent's few values.
+_SORTED = "sort_array(collect_list(nanvl(double({0}), NULL)))"
+# These keep the values of a parent in memory.
+GATHERING_AGGREGATES = {
+    "num_unique": "bigint(size(collect_set({})))",
+    "mode": "mode({}, true)",
+    "median": f"(get({_SORTED}, int((size({_SORTED}) - 1) / 2)) + get({_SORTED}, int(size({_SORTED}) / 2))) / 2",
+}
+# The same results from the ``_occurrences`` of each value, for crowded parents.
 COUNTED_AGGREGATES = {
     "num_unique": "count({0})",
     "mode": "min_by({0}, struct(-_occurrences, {0})) FILTER (WHERE {0} IS NOT NULL)",
 }
-AGGREGATES = {*PLAIN_AGGREGATES, *COUNTED_AGGREGATES, "median"}
+AGGREGATES = PLAIN_AGGREGATES | GATHERING_AGGREGATES
 ZERO_WITHOUT_CHILDREN = {"count", "total", "num_unique"}
-# Parents with more children than this get their medians from range partitions instead of one task's memory.
+# A parent with more children than this is crowded: they are never brought together in one task.
 CROWDED_PARENT = 200_000
 
 
@@ -136,6 +147,29 @@ def feature_matrix(entities: EntitySet, target: str, key: Sequence[str], feature
     return rows.select(*key, *(_value(feature).alias(feature.name) for feature in features))
 
 
+def flat_feature_matrix(
+    entities: EntitySet, target: str, key: Sequence[str], features: Iterable[Feature], distinct: bool = False
+) -> DataFrame:
+    """:func:`feature_matrix` for a single table whose rows carry the keys of all their ancestors, such as order lines.
+
+    ``key`` is part of every relationship. One shuffle by it then serves all levels, and with ``distinct`` also the
+    removal of repeated rows. Only the rows of crowded targets take the general way. Rows that lack a key are left out.
+    """
+    ((name, table),), features = entities.tables.items(), list(features)
+    rows = _with_keys(table, [column for link in entities.relationships for column in link.child_key])
+
+    def matrix_of(part: DataFrame, is_grouped: bool) -> DataFrame:
+        part = part.distinct() if distinct else part
+        tables = {name: part if is_grouped else checkpoint(part)}
+        return feature_matrix(EntitySet(tables, entities.relationships, is_grouped), target, key, features)
+
+    crowded = _crowded_parents(rows, key)
+    if not crowded.row_count:
+        return matrix_of(_grouped(rows, key), is_grouped=True)
+    ordinary = matrix_of(_grouped(crowded.attach_to(rows, "left_anti"), key), is_grouped=True)
+    return ordinary.union(matrix_of(crowded.attach_to(rows, "left_semi"), is_grouped=False))
+
+
 def _root(feature: Feature) -> Feature:
     return _root(feature.base) if isinstance(feature, Transform | Equals) else feature
 
@@ -158,8 +192,8 @@ def _with_aggregates(rows: DataFrame | None, entities: EntitySet, parent: str, w
         for below in entities.relationships
         if below.parent == link.child and link.child not in entities.tables
     ]
-    children = feature_matrix(entities, link.child, link.child_key, bases).dropna(subset=list(link.child_key))
-    summary = _summarise(children, list(link.child_key), wanted)
+    children = _with_keys(feature_matrix(entities, link.child, link.child_key, bases), link.child_key)
+    summary = _summarise(children, entities, link, wanted)
     summary = summary.withColumnsRenamed(dict(zip(link.child_key, link.parent_key)))
     return summary if rows is None else rows.join(summary, list(link.parent_key), "left")
 
@@ -173,41 +207,58 @@ def _with_inherited(rows: DataFrame, entities: EntitySet, child: str, wanted: li
     return lookup_join(rows, parents, link.child_key)
 
 
-def _summarise(children: DataFrame, key: list[str], wanted: list[Aggregate]) -> DataFrame:
-    """One row per parent that has children. Every aggregate is combined map-side, so a hot parent does no harm."""
-
-    def expressions(templates: dict[str, str]) -> list[Column]:
-        chosen = [aggregate for aggregate in wanted if aggregate.primitive in templates]
-        calls = (templates[item.primitive].format(quoted(item.base.name) if item.base else 1) for item in chosen)
-        return [F.expr(f"{call} AS {quoted(item.name)}") for call, item in zip(calls, chosen)]
-
-    parts = []
-    if medians := [aggregate for aggregate in wanted if aggregate.primitive == "median"]:
-        children, size = checkpoint_measuring(children, rows=F.count("*"))
-        parts.append(_medians(children, key, medians, may_be_crowded=size["rows"] > CROWDED_PARENT))
-    if plain := expressions(PLAIN_AGGREGATES):
-        parts.append(children.groupBy(*key).agg(*plain))
-    if counted := expressions(COUNTED_AGGREGATES):
+def _summarise(children: DataFrame, entities: EntitySet, link: Relationship, wanted: list[Aggregate]) -> DataFrame:
+    """One row per parent that has children."""
+    key, calls = list(link.child_key), _calls(AGGREGATES, wanted)
+    if entities.is_grouped or all(item.primitive in PLAIN_AGGREGATES for item in wanted):
+        return children.groupBy(*key).agg(*calls)
+    # The children's own table shows which parents are crowded without computing any of their features.
+    table = entities.tables.get(link.child)
+    if table is None:
+        table = children = checkpoint(children)
+    crowded = _crowded_parents(table, key)
+    if not crowded.row_count:
+        return _grouped(children, key).groupBy(*key).agg(*calls)
+    if children is not table and not set(children.columns) <= set(table.columns):
+        children = checkpoint(children)
+    ordinary = _grouped(crowded.attach_to(children, "left_anti"), key).groupBy(*key).agg(*calls)
+    return ordinary.unionByName(_summarise_in_pieces(crowded.attach_to(children, "left_semi"), key, wanted))
+
+
+def _summarise_in_pieces(children: DataFrame, key: list[str], wanted: list[Aggregate]) -> DataFrame:
+    """One row per parent, from partial aggregates, value counts and range partitions, however many children it has."""
+    parts = [children.groupBy(*key).agg(F.count("*").alias("_children"), *_calls(PLAIN_AGGREGATES, wanted))]
+    if counted := _calls(COUNTED_AGGREGATES, wanted):
         names = dict.fromkeys(item.base.name for item in wanted if item.primitive in COUNTED_AGGREGATES)
         values = [as_column(name) for name in names]
         # In the grouping set of one column all the others are null, so each aggregate sees only its own counts.
         occurrences = children.groupingSets([[*key, value] for value in values], *key, *values)
         parts.append(occurrences.agg(F.count("*").alias("_occurrences")).groupBy(*key).agg(*counted))
-    summary = parts.pop()
-    for part in parts:
-        summary = summary.join(part, key)
-    return summary
-
-
-def _medians(children: DataFrame, key: list[str], wanted: list[Aggregate], may_be_crowded: bool) -> DataFrame:
-    values = children.select(*key, *(as_column(item.base.name).alias(item.name) for item in wanted))
-    names = [item.name for item in wanted]
-    in_memory = [F.expr(f"median({quoted(name)}) AS {quoted(name)}") for name in names]
-    crowded = may_be_crowded and Lookup(values.groupBy(*key).count().where(F.col("count") > CROWDED_PARENT), key)
-    if not (crowded and crowded.row_count):
-        return values.groupBy(*key).agg(*in_memory)
-    cells = stack_numbers(crowded.attach_to(values, "left_semi"), names, keep=key)
-    ranged = quantiles(cells, "value", {"median": 0.5}, [*key, "column_name"])
-    wide = (F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(name) for name in names)
-    of_crowded = crowded.table.join(ranged, key, "left").groupBy(*key).agg(*wide)
-    return crowded.attach_to(values, "left_anti").groupBy(*key).agg(*in_memory).union(of_crowded)
+    if medians := {item.base.name: item.name for item in wanted if item.primitive == "median"}:
+        cells = stack_numbers(children, list(medians), keep=key)
+        wide = (F.max(F.when(F.col("column_name") == base, F.col("p50"))).alias(name) for base, name in medians.items())
+        parts.append(quantiles(cells, "value", {"p50": 0.5}, [*key, "column_name"]).groupBy(*key).agg(*wide))
+    return reduce(lambda summary, part: summary.join(part, key, "left"), parts).drop("_children")
+
+
+def _calls(templates: Mapping[str, str], wanted: list[Aggregate]) -> list[Column]:
+    """The expressions of the wanted aggregates that have a template."""
+    return [
+        F.expr(f"{templates[item.primitive].format(quoted(item.base.name) if item.base else 1)} AS {quoted(item.name)}")
+        for item in wanted
+        if item.primitive in templates
+    ]
+
+
+def _with_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Unlike ``dropna``, this filter vanishes where it is redundant, so that branches can share a shuffle."""
+    return rows.where(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in key))
+
+
+def _crowded_parents(children: DataFrame, key: Sequence[str]) -> Lookup:
+    return Lookup(frequent_keys(children, key, CROWDED_PARENT).select(*key).dropna(), key)
+
+
+def _grouped(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle the rows themselves, since partial sets of a parent's few scattered children would be larger."""
+    return rows.repartition(task_count(rows.sparkSession), *key)

@@ -8,8 +8,14 @@ from datalathe.functions.text import edit_similarity, jaccard, word_set
 from datalathe.operators.entity_resolution import LabelledEntities, learn_matcher, with_records
 from datalathe.operators.joins import Lookup
 from datalathe.operators.ordering import with_rank
-from datalathe.operators.similarity import count_token_sharing_pairs, jaccard_join, jaccard_self_join, token_sets
-from datalathe.runtime import literal_table, task_count
+from datalathe.operators.similarity import (
+    count_token_sharing_pairs,
+    jaccard_join,
+    jaccard_self_join,
+    similar_sets,
+    token_sets,
+)
+from datalathe.runtime import checkpoint, literal_table, task_count
 from datalathe.sources.tables import load_table
 
 MATCH_COLUMNS = ("title", "manufacturer")
@@ -18,9 +24,9 @@ PAIR_FEATURES = [*(f"{text}_jaccard" for text in COMPARED_TEXTS), "title_edit",
 THRESHOLD = 0.5
 
 
-def filter_funnel(left: DataFrame, right: DataFrame, similar: DataFrame) -> dict[str, int]:
-    """How many pairs of two tables of token sets there are: in all, sharing a token, and in ``similar``."""
-    all_pairs, similar_pairs = left.count() * right.count(), similar.count()
+def filter_funnel(left: DataFrame, right: DataFrame, similar_pairs: int) -> dict[str, int]:
+    """How many pairs of two tables of token sets there are: in all, sharing a token, and found to be similar."""
+    all_pairs = left.count() * right.count()
     candidate_pairs = min(max(count_token_sharing_pairs(left, right), similar_pairs), all_pairs)
     return {"all_pairs": all_pairs, "candidate_pairs": candidate_pairs, "similar_pairs": similar_pairs}
 
@@ -70,13 +76,18 @@ def catalog_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F-measure of the two-shop similarity join against the hand-made labels."""
-    truth = LabelledEntities(*map(product_labels, _shops(spark, data_dir)))
-    return truth.quality(catalog_similarity_join(spark, data_dir))
+    # The join can't tell listings with the same words apart, so the words serve as their id.
+    columns = word_set(*MATCH_COLUMNS).alias("id"), F.col("true_product").alias("entity")
+    shops = [checkpoint(shop.select(*columns)) for shop in _shops(spark, data_dir)]
+    similar = similar_sets(*(shop.selectExpr("id AS tokens") for shop in shops), THRESHOLD)
+    return LabelledEntities(*shops).quality(similar.selectExpr("tokens1 AS id1", "tokens2 AS id2"))
 
 
 def catalog_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far sharing a word, and then the similarity check, cut down the pairs between the two shops."""
-    counts = filter_funnel(*_shop_tokens(spark, data_dir), catalog_similarity_join(spark, data_dir))
+    shops = [checkpoint(tokens) for tokens in _shop_tokens(spark, data_dir)]
+    (similar_pairs,) = similar_sets(*shops, THRESHOLD).agg(F.sum("record_pairs")).first()
+    counts = filter_funnel(*shops, similar_pairs or 0)
     return literal_table(spark, [tuple(counts.values())], ", ".join(f"{name} BIGINT" for name in counts))
 
 

@@ -19,7 +19,7 @@ from datalathe.operators.synthesis import (
     Feature,
     Transform,
     deep_features,
-    feature_matrix,
+    flat_feature_matrix,
 )
 from datalathe.runtime import checkpoint
 from datalathe.sources.tables import load_table
@@ -71,8 +71,8 @@ class Forecast(NamedTuple):
 
 def shopper_features(order_lines: DataFrame, features: Mapping[str, Feature]) -> DataFrame:
     """One row per shopper with the features under the given names. Repeated lines count once."""
-    lines = checkpoint(order_lines.where("user_id IS NOT NULL").distinct().drop("order_product_id"))
-    matrix = feature_matrix(EntitySet({"lines": lines}, RELATIONSHIPS), "shoppers", ["user_id"], features.values())
+    entities = EntitySet({"lines": order_lines}, RELATIONSHIPS)
+    matrix = flat_feature_matrix(entities, "shoppers", ["user_id"], features.values(), distinct=True)
     return matrix.selectExpr("user_id", *(f"{quoted(item.name)} AS {quoted(name)}" for name, item in features.items()))
 
 

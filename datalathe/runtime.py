@@ -29,6 +29,8 @@ SESSION_SETTINGS = {
     # Iterative jobs run the same few plans many times; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Every sort and aggregate of every task starts by clearing a page, which by default may be 64 MiB.
+    "spark.buffer.pageSize": "4m",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -116,12 +118,13 @@ def task_count(spark: SparkSession) -> int:
 def spread(frame: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small input, ahead of costly work on its rows. Large inputs pass untouched.
 
-    ``frame`` is a scan, or else ``source`` is the scan that it came from. The number of splits alone doesn't tell the
-    size, since a file with one row group leaves all but one of them empty.
+    Rows are shared out by their first column, which should be an id. ``frame`` is a scan, or else ``source`` is the
+    scan that it came from. The number of splits alone doesn't tell the size, since a file with one row group leaves
+    all but one of them empty.
     """
     cores, scan = frame.sparkSession.sparkContext.defaultParallelism, frame if source is None else source
     is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() < 2 * cores
-    return frame.repartition(cores) if is_small else frame
+    return frame.repartition(cores, frame[0]) if is_small else frame
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.images import intensities, normalize_channels
 from datalathe.operators.encoding import label_index
 from datalathe.operators.joins import lookup_join
+from datalathe.runtime import task_count
 
 
 def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -13,7 +14,8 @@ def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
 
     The name is the file's without its extension. Classes are numbered alphabetically from 0 over all splits.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    # Spark plans a task for every few dozen files however small they are, and starting it costs more than reading them.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).coalesce(task_count(spark))
 
     def path_part(place: int) -> Column:
         return F.split_part(F.col("path"), F.lit("/"), F.lit(place))

@@ -73,6 +73,19 @@ def test_funnel_counts_listings_without_tokens_among_all_pairs(spark, tables_fol
     assert_rows(listings.catalog_filter_funnel(spark, tables_folder(product_listings=rows)), [(6, 2, 1)])
 
 
+def test_copies_are_counted_and_scored_without_being_paired_up(spark, tables_folder):
+    copies = 100_000
+    rows = [
+        {"listing_id": number, "shop": "ab"[number % 2], "title": "red kettle", "true_product": number // 4}
+        for number in range(2 * copies)
+    ]
+    folder = tables_folder(product_listings=[*rows, {"listing_id": -1, "shop": "b", "title": "Kettle, red, large"}])
+    found, true = copies * (copies + 1), 2 * copies
+    assert_rows(listings.catalog_filter_funnel(spark, folder), [(found, found, found)])
+    scores = (true / found, 1.0, 2 * true / (found + true))
+    assert_rows(listings.catalog_match_quality(spark, folder), [(found, true, true, *scores)])
+
+
 def test_both_forms_of_ground_truth_agree(table):
     labels = LabelledEntities(table([(1, 7), (2, 7), (3, 7), (4, None), (5, None), (6, 8)], "id INT, entity INT"))
     listed = ListedMatches(table([(2, 1), (1, 2), (1, 3), (3, 2)], "id1 INT, id2 INT"), unordered=True)

@@ -12,8 +12,8 @@ from datalathe.operators.evaluation import epoch_metrics, roc_area
 from datalathe.operators.recommendation import recommend_new_items
 from datalathe.operators.selection import cross_validate_forest
 from datalathe.operators.synthesis import Aggregate, Attribute, deep_features, feature_matrix
-from datalathe.plans import shoppers
-from tests.helpers import assert_rows, pairwise_auc, read_pandas
+from datalathe.plans import customers, customers_sql, shoppers, shoppers_sql
+from tests.helpers import assert_matches_sql, assert_rows, pairwise_auc, read_pandas
 
 FAMILY = [Relationship("parents", ["id"], "children", ["parent"])]
 
@@ -36,6 +36,22 @@ def test_a_crowded_parent_gets_the_same_exact_median(table, monkeypatch, as_if_l
     assert_rows(feature_matrix(EntitySet(tables, FAMILY), "parents", ["id"], features), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement", "crowded_from"),
+    [
+        (shoppers.shopper_feature_synthesis, shoppers_sql.SHOPPER_FEATURE_SYNTHESIS, 40),
+        (shoppers.shopper_baseline_features, shoppers_sql.SHOPPER_BASELINE_FEATURES, 6),
+        (customers.customer_feature_synthesis, customers_sql.CUSTOMER_FEATURE_SYNTHESIS, 8),
+    ],
+    ids=["shoppers", "shoppers and orders", "customers and orders"],
+)
+def test_crowded_and_ordinary_parents_get_the_same_features(
+    spark, small_tables, monkeypatch, query, statement, crowded_from
+):
+    monkeypatch.setattr(synthesis, "CROWDED_PARENT", crowded_from)
+    assert_matches_sql(query(spark, small_tables), statement, small_tables)
+
+
 def test_repeated_and_null_parent_keys_are_reported(table):
     parents, children = table(zip([1, 1, 2, None, None]), "id INT"), table(zip([1, 9, 9, None]), "parent INT")
     tables = {"parents": parents, "children": children}
