@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import get_args, get_origin
@@ -29,9 +30,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print its report as JSON."""
+    """Run one job and print its report as JSON. Progress is logged to standard error."""
     options = vars(build_parser().parse_args(arguments))
     job, folder = options.pop("job"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("datalathe").setLevel(logging.INFO)
     spark = build_session(f"datalathe {job.__name__}")
     print(json.dumps(job(spark, Output(spark, folder), **options), indent=2, default=str))
 

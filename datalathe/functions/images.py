@@ -12,6 +12,8 @@ from datalathe.functions.columns import ColumnOrName, array_literal, as_column
 # The red, green and blue statistics of ImageNet, to which pretrained vision networks expect inputs to be normalised.
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
+# Such networks see the middle 224 pixels of a photo whose shorter edge was scaled to 256.
+CROP_SHARE = 224 / 256
 
 
 def intersection_over_union(one: ColumnOrName, other: ColumnOrName) -> Column:
@@ -36,6 +38,26 @@ def intensities(content: ColumnOrName) -> Column:
     return decode(as_column(content))
 
 
+def centre_crop(image: ColumnOrName, side: int) -> Column:
+    """The middle square of a photo from Spark's image source, scaled to ``side`` pixels.
+
+    The result holds red, green and blue from 0 to 1, row by row. Grey is repeated in all three, and alpha is ignored.
+    """
+
+    def crop(height: int, width: int, data: bytes) -> np.ndarray:
+        stored = np.frombuffer(data, np.uint8).reshape(height, width, -1)
+        channels = stored.transpose(2, 0, 1)[[2, 1, 0] if stored.shape[2] > 1 else [0, 0, 0]]
+        rows, columns = (_scaling_weights(length, CROP_SHARE * min(height, width), side) for length in (height, width))
+        return (rows @ channels @ columns.T).transpose(1, 2, 0).ravel() / 255
+
+    @F.arrow_udf("array<double>")
+    def crops(heights: pa.Array, widths: pa.Array, data: pa.Array) -> pa.Array:
+        photos = zip(heights.to_pylist(), widths.to_pylist(), (photo.as_buffer() for photo in data))
+        return pa.array([crop(*photo) for photo in photos], pa.list_(pa.float64()))
+
+    return crops(*(as_column(image)[field] for field in ("height", "width", "data")))
+
+
 def normalize_channels(
     pixels: ColumnOrName, means: Sequence[float] = CHANNEL_MEANS, deviations: Sequence[float] = CHANNEL_DEVIATIONS
 ) -> Column:
@@ -54,3 +76,14 @@ def denormalize_channels(
         return F.least(F.greatest(value * deviation[at % channels] + mean[at % channels], F.lit(0.0)), F.lit(1.0))
 
     return F.transform(as_column(pixels), restored)
+
+
+def _scaling_weights(length: int, span: float, side: int) -> np.ndarray:
+    """How much each of ``length`` pixels gives to each of ``side`` pixels that cover their middle ``span``.
+
+    The interpolation is linear, and widens when shrinking so that fine patterns are averaged and not skipped.
+    """
+    step = span / side
+    centres = (length - span) / 2 + (np.arange(side) + 0.5) * step
+    weights = np.maximum(1 - np.abs(np.arange(length) + 0.5 - centres[:, None]) / max(step, 1), 0)
+    return weights / weights.sum(axis=1, keepdims=True)

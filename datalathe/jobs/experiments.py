@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from datalathe.jobs.output import Output, Report, report_row, report_rows
 from datalathe.operators.causal import Study, effect_summary, matching_summary, propensity_matches
+from datalathe.operators.significance import chi_squared_p_value
 from datalathe.plans import credit_fairness, search_experiment
 from datalathe.plans.training_effects import COVARIATES, MAX_DISTANCE, MAX_SCORE_GAP, adjusted_effects
 from datalathe.runtime import checkpoint
@@ -22,9 +23,15 @@ def analyse_search_log(spark: SparkSession, out: Output, *, log: str, replicates
         lines = read_json_lines(spark, log, search_experiment.LOG_FIELDS)
     lines = checkpoint(lines)
     effect = out.table("permutation_tests", search_experiment.interface_effect(lines, replicates))
-    out.table("independence_test", search_experiment.assignment_balance(lines))
+    cells = out.table("independence_test", search_experiment.assignment_balance(lines))
+    if balance := report_row(cells.select("chi_squared", "dof")):
+        balance["p_value"] = chi_squared_p_value(balance["chi_squared"], balance["dof"])
     classical = report_row(out.table("two_sample_tests", search_experiment.classical_tests(lines)))
-    return {"lines_left_out": lines.count() - classical["n_a"] - classical["n_b"], "tests": report_rows(effect)}
+    return {
+        "lines_left_out": lines.count() - classical["n_a"] - classical["n_b"],
+        "tests": report_rows(effect),
+        "independence": balance,
+    }
 
 
 def match_subjects(

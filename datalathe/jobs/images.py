@@ -1,4 +1,4 @@
-"""Jobs on images. A folder holds raw red, green and blue bytes in files named ``split/class/image``."""
+"""Jobs on images. A folder holds them in files named ``split/class/image``."""
 
 from collections.abc import Sequence
 
@@ -9,11 +9,11 @@ from datalathe.jobs.output import Output, Report, report_row, report_rows
 from datalathe.operators.detection import HIT_OVERLAP, detection_metrics, learn_boxes, prepare_images
 from datalathe.operators.evaluation import accuracy
 from datalathe.operators.transfer import classify_by_features, with_network_features
-from datalathe.sources.images import read_normalized_images
+from datalathe.sources.images import read_normalized_images, read_photos
 
 
 def normalize_images(spark: SparkSession, out: Output, *, folder: str) -> Report:
-    """Label a folder's images by their paths and normalise their colour channels."""
+    """Label a folder's files of raw red, green and blue bytes by their paths, and normalise their colour channels."""
     images = out.table("images", read_normalized_images(spark, folder))
     classes = report_rows(images.select("class_index", "class_name").distinct().orderBy("class_index"))
     splits = report_rows(images.groupBy("split_name").count())
@@ -23,10 +23,17 @@ def normalize_images(spark: SparkSession, out: Output, *, folder: str) -> Report
     }
 
 
-def classify_images(spark: SparkSession, out: Output, *, folder: str, network: str, shape: Sequence[int]) -> Report:
-    """Classify images of the ``shape`` (height, width, channels) by an ONNX ``network`` and a new last layer."""
-    embedded = with_network_features(read_normalized_images(spark, folder), network, shape)
-    classified = out.table("classes", classify_by_features(embedded))
+def classify_images(
+    spark: SparkSession, out: Output, *, folder: str, network: str, side: int = 224, shape: Sequence[int] = ()
+) -> Report:
+    """Classify photos by a pretrained ONNX ``network`` and a new last layer, which is saved too.
+
+    Photos are cropped and scaled to the ``side`` that the network takes. Given a ``shape`` (height, width, channels),
+    the files are instead taken for raw bytes of that shape.
+    """
+    images = read_normalized_images(spark, folder) if shape else read_photos(spark, folder, side)
+    embedded = with_network_features(images, network, shape or (side, side, 3))
+    classified = out.table("classes", classify_by_features(embedded, layer_path=out.path("last_layer")))
     scores = classified.groupBy("split_name").agg(accuracy("class_index", "predicted_index").alias("accuracy"))
     return {"splits": report_rows(scores.orderBy("split_name"))}
 

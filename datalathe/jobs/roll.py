@@ -30,6 +30,7 @@ def profile_table(spark: SparkSession, out: Output, *, table: str, schema: str =
     frame = read_records(spark, table, schema, separator)
     out.table("overview", profiling.full_report(frame))
     out.table("missing_patterns", profiling.missing_patterns(frame))
+    out.table("missing_correlation", profiling.missing_correlation(frame))
     if profiling.numeric_columns(frame):
         out.csv("summary_readable", profiling.plain_decimals(out.table("summary", profiling.describe(frame))))
     return {"rows": frame.count(), "columns": len(frame.columns)}

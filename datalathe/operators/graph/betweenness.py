@@ -1,5 +1,6 @@
 """Betweenness centrality of vertices and edges, estimated from a uniform sample of sources."""
 
+import logging
 from collections.abc import Iterator
 from functools import reduce
 
@@ -11,6 +12,8 @@ from datalathe.operators.graph.messages import Adjacency, adjacency_of
 from datalathe.operators.graph.structure import Graph
 from datalathe.runtime import checkpoint, checkpoint_measuring, session_settings
 
+logger = logging.getLogger(__name__)
+
 _SEARCH_KEY = ["source_no", "vertex"]
 
 
@@ -59,6 +62,7 @@ def _levels(adjacency: Adjacency, starts: DataFrame) -> list[DataFrame]:
         level, size = checkpoint_measuring(reached, rows=F.count("*"))
         if not size["rows"]:
             return levels
+        logger.info("the searches reached %d vertices at distance %d", size["rows"], len(levels))
         levels.append(level)
 
 

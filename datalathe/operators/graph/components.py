@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor 2020)."""
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from datalathe.operators.joins import Lookup, lookup_join
 from datalathe.operators.ordering import top_per_group
 from datalathe.runtime import scratch_table
 
+logger = logging.getLogger(__name__)
+
 HOPS_PER_CONTRACTION = 6
 
 
@@ -26,6 +29,7 @@ def connected_components(graph: Graph) -> DataFrame:
     for seed in count():
         labels, remaining = _contract(remaining, seed)
         contractions.append(labels)
+        logger.info("contraction %d grouped %d vertices", len(contractions), labels.row_count)
         if remaining.edges.isEmpty():
             break
 

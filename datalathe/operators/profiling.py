@@ -1,17 +1,18 @@
 """Exploratory profiles of any table, driven by its schema. A value is missing if it is null or NaN."""
 
 from collections.abc import Callable, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from datalathe.functions.columns import ColumnOrName, as_column
+from datalathe.functions.columns import ColumnOrName, array_literal, as_column
 from datalathe.functions.numeric import equal_width_bin, is_finite
 from datalathe.operators.binning import spans
 from datalathe.operators.ordering import top_per_group, with_running_totals
-from datalathe.operators.quantiles import QUARTILES, named_quantiles, stack_numbers, value_distribution
-from datalathe.runtime import literal_table, task_count
+from datalathe.operators.quantiles import QUARTILES, named_quantiles, quantile, stack_numbers, value_distribution
+from datalathe.runtime import checkpoint_measuring, literal_table, task_count
 
 BOX_LEVELS = {"p05": 0.05, **QUARTILES, "p95": 0.95}
 FENCE_FACTOR = 1.5
@@ -105,6 +106,24 @@ def missing_patterns(frame: DataFrame) -> DataFrame:
     return value_counts(frame, F.concat_ws(",", *names).alias("missing_columns"))
 
 
+def missing_correlation(frame: DataFrame) -> DataFrame:
+    """For each two columns that are missing in some rows but not all: ``both_missing``, and the gaps' ``correlation``.
+
+    Rows are reduced to their patterns of gaps first, so the number of column pairs doesn't multiply the table.
+    """
+    names = sorted(frame.columns)
+    patterns = frame.groupBy(F.array(*(is_missing(frame, name).cast("int") for name in names)).alias("gaps")).count()
+    pairs = patterns.select("*", F.posexplode("gaps").alias("a", "in_a")).selectExpr("*", "posexplode(gaps) (b, in_b)")
+    rows_with = {"n": "1D", "n_a": "in_a", "n_b": "in_b", "both_missing": "in_a * in_b"}
+    sums = (F.expr(f"sum(count * {factor}) AS {name}") for name, factor in rows_with.items())
+    counts = pairs.where("a < b").groupBy("a", "b").agg(*sums)
+    return counts.where("least(n_a, n_b) > 0 AND greatest(n_a, n_b) < n").select(
+        *(array_literal(names, "string")[F.col(end)].alias(f"column_{end}") for end in "ab"),
+        "both_missing",
+        F.expr("(n * both_missing - double(n_a) * n_b) / sqrt((n - n_a) * n_a * (n - n_b) * n_b) AS correlation"),
+    )
+
+
 def missing_spectrum(frame: DataFrame, along: str, bins: int = 20) -> DataFrame:
     """Where values go missing: per ``bin`` of the numeric column ``along``, each other column's ``missing_share``."""
     (span,) = spans(frame, along)
@@ -197,6 +216,23 @@ def distribution_shape(frame: DataFrame, value: ColumnOrName) -> DataFrame:
     )
 
 
+def normal_quantiles(frame: DataFrame, value: ColumnOrName, steps: int = 20) -> DataFrame:
+    """The points of a normal quantile plot: at each ``level``, the exact ``observed`` quantile of the finite values.
+
+    ``expected`` is that of the normal distribution with the same mean and sample deviation.
+    """
+    finite = frame.select(F.when(is_finite(value), as_column(value)).alias("value"))
+    values, fitted = checkpoint_measuring(finite, mean=F.avg("value"), deviation=F.stddev_samp("value"))
+    mean, deviation = (F.lit(fitted[name]).cast("double") for name in ("mean", "deviation"))
+
+    def point(level: float) -> Column:
+        expected = mean + deviation * NormalDist().inv_cdf(level)
+        return F.struct(F.lit(level).alias("level"), quantile(level).alias("observed"), expected.alias("expected"))
+
+    points = F.array(*(point(step / steps) for step in range(1, steps)))
+    return value_distribution(values, "value").agg(points.alias("points")).select(F.inline("points"))
+
+
 def compare_groups(frame: DataFrame, value: str, by: str, bins: int = 10) -> DataFrame:
     """Box values of a numeric column for each non-null category, and ``bin_counts`` over bins common to all."""
     rows = frame.where(as_column(by).isNotNull())

@@ -1,5 +1,6 @@
 """The sentiment of texts, by a word lexicon and by a trained classifier."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,6 +19,8 @@ from datalathe.operators.evaluation import classification_quality
 from datalathe.operators.joins import lookup_join
 from datalathe.runtime import cached, literal_table, map_concurrently
 
+logger = logging.getLogger(__name__)
+
 # The constant by which a sum of valences is squashed into -1..1 (Hutto and Gilbert 2014).
 COMPOUND_DAMPING = 15
 MAX_VOCABULARY = 1 << 18
@@ -95,6 +98,8 @@ def train_classifier(
         real = reduce(DataFrame.union, scored).where("phase != 'prior'")
         probabilities = real.withColumn("probability", vector_to_array("probability")[1])
         trials = sorted(classification_quality(probabilities, "label", ["smoothing", "phase"]).collect())
+    for trial in trials:
+        logger.info("smoothing %s on %s: %d examples, accuracy %.4f, log loss %.4f", *trial)
     losses = {trial.smoothing: trial.log_loss for trial in trials if trial.phase == "held_out"}
     best = models[min(losses, key=losses.get, default=smoothings[0])]
     return Tuning(TextClassifier(PipelineModel([*preparation.stages, best])), trials)

@@ -1,5 +1,7 @@
 """Classical hypothesis tests, each computed from a table of value counts."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,16 @@ def independence_test(frame: DataFrame, row: str, column: str) -> DataFrame:
     return cells.withColumn("test", cells.agg(statistics).scalar()).select(*cells.columns, "test.*")
 
 
+def chi_squared_p_value(statistic: float, dof: int) -> float:
+    """The chance of a chi-squared or G statistic at least this large if the columns are independent."""
+    if statistic <= 0 or dof < 1:
+        return 1.0
+    half = statistic / 2
+    powers = (step + dof % 2 / 2 for step in range(dof // 2))
+    series = sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+    return min(1.0, series + (math.erfc(math.sqrt(half)) if dof % 2 else 0.0))
+
+
 def two_sample_counts(frame: DataFrame, value: ColumnOrName, is_b: Column, *by: str) -> DataFrame:
     """For each distinct finite ``value``, how often it occurs in sample A (``a``) and in sample B (``b``)."""
     grouped = frame.where(is_finite(value) & is_b.isNotNull()).groupBy(

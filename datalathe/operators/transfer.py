@@ -47,15 +47,18 @@ def with_network_features(images: DataFrame, network_path: str, shape: Sequence[
     return images.withColumn("features", features("pixels")).drop("pixels")
 
 
-def classify_by_features(images: DataFrame, training_split: str = "train", ridge: float = 1e-3) -> DataFrame:
+def classify_by_features(
+    images: DataFrame, training_split: str = "train", ridge: float = 1e-3, layer_path: str | None = None
+) -> DataFrame:
     """Fit a softmax layer from ``features`` to ``class_index`` on one split, and classify the images of all splits.
 
-    ``features`` is replaced by ``predicted_index`` and its ``confidence``.
+    ``features`` is replaced by ``predicted_index`` and its ``confidence``. Given ``layer_path``, the layer is saved.
     """
-    # Many small files make many small partitions, each of which would cost a task in every iteration.
     embedded = checkpoint(images.hint("rebalance"))
     training = training_rows(embedded.where(F.col("split_name") == training_split), "class_index")
     layer = LogisticRegression(regParam=ridge, tol=1e-4).fit(training)
+    if layer_path:
+        layer.save(layer_path)
     return layer.transform(embedded.withColumn("features", array_to_vector("features"))).select(
         *(name for name in images.columns if name != "features"),
         F.col("prediction").cast("int").alias("predicted_index"),

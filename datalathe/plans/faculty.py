@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.html import Element
 from datalathe.functions.text import earliest_year, trimmed_or_null
-from datalathe.operators.profiling import value_counts
+from datalathe.operators.profiling import normal_quantiles, value_counts
 from datalathe.operators.scraping import scrape_latest
 from datalathe.operators.significance import normality_test
 from datalathe.runtime import checkpoint
@@ -69,6 +69,11 @@ def faculty_age_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_normality(faculty_graduation_years(spark, data_dir))
 
 
+def faculty_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members' age quantiles beside those of a normal distribution, which shows where the two part."""
+    return normal_quantiles(faculty_graduation_years(spark, data_dir), "age")
+
+
 def _cards(page: Element) -> list[tuple]:
     def link(card: Element, label: str) -> str | None:
         return next((a.attributes.get("href") for a in card.find_all("a") if a.text.lower().startswith(label)), None)

@@ -117,6 +117,11 @@ def property_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_patterns(_roll(spark, data_dir))
 
 
+def property_missing_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly a gap in one column goes with a gap in another, which points to gaps with a common cause."""
+    return profiling.missing_correlation(_roll(spark, data_dir))
+
+
 def property_missing_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's missing share in 20 ranges of folio numbers, which shows gaps that one part of the roll has."""
     return profiling.missing_spectrum(_roll(spark, data_dir), along="folio_id")

@@ -69,6 +69,16 @@ SELECT concat_ws(',', {", ".join(f"if({_MISSING[name]}, '{name}', NULL)" for nam
 FROM property_tax GROUP BY 1
 """
 
+PROPERTY_MISSING_CORRELATION = f"""
+WITH gaps AS MATERIALIZED (
+    SELECT row_no, unnest({list(_MISSING)}) AS name, unnest([{", ".join(_MISSING.values())}])::INT AS gap
+    FROM (SELECT *, row_number() OVER () AS row_no FROM property_tax))
+SELECT a.name AS column_a, b.name AS column_b, sum(a.gap * b.gap)::BIGINT AS both_missing,
+       corr(a.gap, b.gap) AS correlation
+FROM gaps AS a JOIN gaps AS b ON a.row_no = b.row_no AND a.name < b.name
+GROUP BY 1, 2 HAVING min(a.gap) < max(a.gap) AND min(b.gap) < max(b.gap)
+"""
+
 PROPERTY_MISSING_SPECTRUM = f"""
 SELECT if(folio_id = low, 1, ceil(20 * (folio_id - low) / (high - low)))::INT AS bin, count(*) AS row_count,
        unnest({[*_NUMBERS, *_TEXTS]}) AS column_name,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.numeric import all_finite
 from datalathe.operators.binning import with_quantile_bins
+from datalathe.operators.concordance import kendall_correlations
 from datalathe.operators.correlation import correlations
 from datalathe.operators.ordering import in_leading_share, uniform_sample, with_position
 from datalathe.operators.profiling import compare_groups
@@ -59,5 +60,10 @@ def subject_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(_subjects(spark, data_dir), list(combinations(MEASURES, 2)), row_sets)
 
 
+def subject_kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall's tau of all numeric pairs, the correlation that outliers and the many zero earnings distort least."""
+    return kendall_correlations(_subjects(spark, data_dir), list(combinations(MEASURES, 2)))
+
+
 def _subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "study_subjects")

@@ -1,37 +1,61 @@
-"""Labelled image collections that are stored as ``split/class/file``."""
+"""Labelled image collections that are stored as ``split/class/file``.
+
+Every reader returns one row per file with its ``image_name``, ``split_name``, ``class_name`` and ``class_index``. The
+name is the file's without its extension. Classes are numbered alphabetically from 0 over all splits.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datalathe.functions.images import intensities, normalize_channels
+from datalathe.functions.images import centre_crop, intensities, normalize_channels
 from datalathe.operators.encoding import label_index
 from datalathe.operators.joins import lookup_join
 from datalathe.runtime import task_count
 
 
 def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file: ``image_name``, ``split_name``, ``class_name``, ``class_index`` and the bytes as ``content``.
+    """The files with their undecoded bytes as ``content``."""
+    files = _files(spark, root, "binaryFile")
+    return _labelled(files, "content", listing=files)
+
+
+def read_normalized_images(spark: SparkSession, root: str) -> DataFrame:
+    """Files of raw red, green and blue bytes, as normalised ``pixels``."""
+    pixels = normalize_channels(intensities("content"))
+    return read_image_folder(spark, root).withColumn("pixels", pixels).drop("content")
+
 
-    The name is the file's without its extension. Classes are numbered alphabetically from 0 over all splits.
+def read_photos(spark: SparkSession, root: str, side: int) -> DataFrame:
+    """JPEG, PNG, GIF or BMP files of any size, as the normalised ``pixels`` of their middle ``side`` by ``side`` square.
+
+    A file that can't be decoded fails the job, which names it.
     """
+    # The image source reports its paths with URL escapes, in which a plus is not a blank.
+    path = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
+    undecodable = F.raise_error(F.concat(F.lit("not a photo: "), path))
+    image = F.when(F.col("image.height") > 0, F.col("image")).otherwise(undecodable)
+    decoded = _files(spark, root, "image").select(path.alias("path"), image.alias("image"))
+    photos = _labelled(decoded, "image", listing=_files(spark, root, "binaryFile"))
+    return photos.withColumn("pixels", normalize_channels(centre_crop("image", side))).drop("image")
+
+
+def _files(spark: SparkSession, root: str, source: str) -> DataFrame:
     # Spark plans a task for every few dozen files however small they are, and starting it costs more than reading them.
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).coalesce(task_count(spark))
+    return spark.read.format(source).option("recursiveFileLookup", True).load(root).coalesce(task_count(spark))
 
-    def path_part(place: int) -> Column:
-        return F.split_part(F.col("path"), F.lit("/"), F.lit(place))
 
+def _labelled(files: DataFrame, content: str, listing: DataFrame) -> DataFrame:
+    """The files' labels and their column ``content``. Classes come from ``listing``, which need not open any file."""
     images = files.select(
-        F.regexp_replace(path_part(-1), r"\.[^.]*$", "").alias("image_name"),
-        path_part(-3).alias("split_name"),
-        path_part(-2).alias("class_name"),
-        "content",
+        F.regexp_replace(_path_part(-1), r"\.[^.]*$", "").alias("image_name"),
+        _path_part(-3).alias("split_name"),
+        _path_part(-2).alias("class_name"),
+        content,
     )
-    classes = label_index(images, "class_name").select("class_name", F.col("index").cast("int").alias("class_index"))
-    labelled = lookup_join(images, classes, ["class_name"])
-    return labelled.select("image_name", "split_name", "class_name", "class_index", "content")
+    classes = label_index(listing.select(_path_part(-2).alias("class_name")), "class_name")
+    labelled = lookup_join(images, classes.selectExpr("class_name", "int(index) AS class_index"), ["class_name"])
+    return labelled.select("image_name", "split_name", "class_name", "class_index", content)
 
 
-def read_normalized_images(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`read_image_folder` for files of raw red, green and blue bytes, as normalised ``pixels``."""
-    pixels = normalize_channels(intensities("content"))
-    return read_image_folder(spark, root).withColumn("pixels", pixels).drop("content")
+def _path_part(place: int) -> Column:
+    return F.split_part(F.col("path"), F.lit("/"), F.lit(place))

@@ -4,6 +4,7 @@
 ledger uses the written table as that state instead.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+logger = logging.getLogger(__name__)
+
 SECONDS_PER_DAY = 86_400
 # Copies of a row share their time, so the table is partitioned by days since 1970 in UTC.
 DAY = "epoch_day"
@@ -69,7 +72,12 @@ def start(
     stream: DataFrame, process: Callable[[DataFrame, int], None], progress_path: str, interval: str | None
 ) -> StreamingQuery:
     """Run ``process`` on each batch, every ``interval``, or without one until the present input is used up."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_path)
+
+    def process_and_log(batch: DataFrame, batch_id: int) -> None:
+        process(batch, batch_id)
+        logger.info("finished batch %d of %s", batch_id, progress_path)
+
+    writer = stream.writeStream.foreachBatch(process_and_log).option("checkpointLocation", progress_path)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 

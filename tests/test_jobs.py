@@ -149,7 +149,7 @@ def test_stream_jobs_can_be_run_again(run, small_tables):
 def test_search_log_job_counts_the_lines_left_out(run, text_file):
     lines = [json.dumps({"is_instructor": True, "search_ui": ui, "search_count": 1}) for ui in "ABb"]
     report, _ = run("analyse-search-log", log=text_file("log.json", "\n".join([*lines, "{"])), replicates=99)
-    assert report["lines_left_out"] == 2
+    assert report["lines_left_out"] == 2 and report["independence"] == {"chi_squared": 0, "dof": 0, "p_value": 1}
 
 
 def test_study_jobs(run, as_csv, small_tables):

@@ -1,12 +1,16 @@
+import struct
+
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from datalathe.functions.images import denormalize_channels
 from datalathe.operators.graph.structure import with_end_properties
 from datalathe.runtime import session_settings
 from datalathe.sources.delimited import read_csv, write_csv
 from datalathe.sources.fixed_width import Field, parse_fixed_width, read_layout
 from datalathe.sources.graphs import graphml_properties, read_edge_list, read_graphml
-from datalathe.sources.images import read_image_folder
+from datalathe.sources.images import read_image_folder, read_photos
 from datalathe.sources.json_files import read_json_lines, read_json_pairs
 from datalathe.sources.lines import read_lines
 from datalathe.sources.tables import read_numeric_records, read_records
@@ -100,3 +104,33 @@ def test_images_are_labelled_by_their_folders(spark, tmp_path):
         (tmp_path / name).write_bytes(b"xyz")
     expected = [("a.1", "train", "wasps", 1), ("b", "train", "red ants", 0), ("c", "val", "wasps", 1)]
     assert_rows(read_image_folder(spark, str(tmp_path)).drop("content"), expected)
+
+
+def write_bitmap(path, pixels: np.ndarray) -> None:
+    """A BMP file from bytes by row, column and red, green and blue. The width must be a multiple of four."""
+    height, width, _ = pixels.shape
+    header = struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + pixels.size, 54, 40, width, height, 1, 24)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(header + pixels[::-1, :, ::-1].astype(np.uint8).tobytes())
+
+
+def test_photos_are_decoded_cropped_and_scaled(spark, tmp_path):
+    banner = np.zeros((16, 48, 3))
+    banner[:, 12:36] = (255, 51, 0)
+    write_bitmap(tmp_path / "train" / "red ants+" / "banner.bmp", banner)
+    write_bitmap(tmp_path / "val" / "wasps" / "stripes.bmp", np.indices((64, 64, 3))[1] % 2 * 255)
+    write_bitmap(tmp_path / "val" / "wasps" / "dusk.bmp", np.indices((64, 64, 3))[0] * 4)
+    photos = read_photos(spark, str(tmp_path), side=4).withColumn("pixels", denormalize_channels("pixels"))
+    banner, dusk, stripes = sorted(photos.collect())
+    assert banner[:4] == ("banner", "train", "red ants+", 0) and stripes[:4] == ("stripes", "val", "wasps", 1)
+    assert banner.pixels == pytest.approx([1.0, 0.2, 0.0] * 16)
+    assert stripes.pixels == pytest.approx([0.5] * 48, abs=0.01)
+    assert dusk.pixels == pytest.approx(np.repeat([10.5, 24.5, 38.5, 52.5], 12) * 4 / 255, abs=0.01)
+
+
+def test_a_file_that_is_no_photo_is_named(spark, tmp_path):
+    # The broken photo is made up for the test.
+    (tmp_path / "train" / "wasps").mkdir(parents=True)
+    (tmp_path / "train" / "wasps" / "broken.jpg").write_bytes(b"not an image")
+    with pytest.raises(PySparkException, match="not a photo: .*broken.jpg"):
+        read_photos(spark, str(tmp_path), side=4).collect()

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from datalathe.operators import profiling, resampling
+from datalathe.operators import concordance, profiling, resampling
 from datalathe.operators.resampling import hypergeometric, median_intervals, permutation_test
-from datalathe.operators.significance import normality_test, two_sample_tests
-from datalathe.plans import property_roll, search_experiment, subject_profiles
+from datalathe.operators.significance import chi_squared_p_value, normality_test, two_sample_tests
+from datalathe.plans import faculty, property_roll, search_experiment, subject_profiles
 from datalathe.sources.tables import load_table
 from tests.helpers import assert_rows, read_pandas
 
@@ -138,3 +138,53 @@ def test_scatter_sample_has_a_thousand_unchanged_measured_rows(spark, medium_tab
     measured = read_pandas(medium_tables, "study_subjects")[["person_id", "height", "weight"]].dropna()
     sample = set(map(tuple, subject_profiles.subject_scatter_sample(spark, medium_tables).collect()))
     assert len(sample) == 1000 and sample <= set(measured.itertuples(index=False, name=None))
+
+
+def pairwise_kendall(x, y) -> tuple[int, float | None]:
+    """The complete rows and their tau-b, by comparing every row with every other."""
+    points = np.array([x, y], dtype=float)
+    points = points[:, ~np.isnan(points).any(axis=0)]
+    dx, dy = ((axis[:, None] > axis).astype(float) - (axis[:, None] < axis) for axis in points)
+    untied = math.sqrt((dx * dx).sum() * (dy * dy).sum())
+    return points.shape[1], float((dx * dy).sum() / untied) if untied else None
+
+
+@pytest.mark.parametrize("points_per_strip", [10_000, 1])
+def test_kendall_equals_a_comparison_of_all_rows(table, as_if_large, monkeypatch, points_per_strip):
+    monkeypatch.setattr(concordance, "POINTS_PER_STRIP", points_per_strip)
+    rng = np.random.default_rng(0)
+    smooth = rng.normal(size=900)
+    columns = {
+        "smooth": [None, math.nan, math.inf, -0.0, 0.0, *smooth[5:].tolist()],
+        "often_zero": np.maximum(rng.normal(size=900) - smooth, 0).tolist(),
+        "coarse": (smooth + rng.normal(size=900)).round().tolist(),
+        "constant": [1.0] * 900,
+        "absent": [None] * 900,
+    }
+    pairs = list(combinations(columns, 2))
+    frame = table(zip(*columns.values()), ", ".join(f"{name} DOUBLE" for name in columns))
+    expected = [(a, b, *pairwise_kendall(columns[a], columns[b])) for a, b in pairs]
+    assert_rows(concordance.kendall_correlations(frame, pairs), expected)
+
+
+def test_kendall_matrix_of_the_subjects(spark, small_tables):
+    people = read_pandas(small_tables, "study_subjects")
+    expected = [(a, b, *pairwise_kendall(people[a], people[b])) for a, b in combinations(subject_profiles.MEASURES, 2)]
+    assert_rows(subject_profiles.subject_kendall_matrix(spark, small_tables), expected)
+
+
+def test_age_quantiles_stand_beside_the_normal_ones(spark, small_tables):
+    ages = [row.age for row in faculty.faculty_graduation_years(spark, small_tables).collect() if row.age]
+    normal, levels = NormalDist.from_samples(ages), [step / 20 for step in range(1, 20)]
+    expected = [(level, float(np.quantile(ages, level)), normal.inv_cdf(level)) for level in levels]
+    assert_rows(faculty.faculty_age_quantiles(spark, small_tables), expected)
+
+
+def test_a_single_finite_value_has_no_normal_quantiles(table):
+    values = table(zip([3.0, None, math.nan, math.inf]), "x DOUBLE")
+    assert_rows(profiling.normal_quantiles(values, "x", steps=2), [(0.5, 3.0, None)])
+
+
+@pytest.mark.parametrize(("critical_value", "dof"), [(3.841, 1), (5.991, 2), (11.070, 5), (124.342, 100)])
+def test_chi_squared_p_values_agree_with_the_printed_tables(critical_value, dof):
+    assert chi_squared_p_value(critical_value, dof) == pytest.approx(0.05, abs=1e-4)

@@ -173,3 +173,14 @@ def test_neighbours_when_a_third_of_the_vectors_are_equal(table, monkeypatch):
 def test_few_vectors_are_all_each_others_neighbours(table, count):
     rows = all_nearest_neighbors(table([(n, [1.0, float(n)]) for n in range(count)], VECTORS)).collect()
     assert len(rows) == count * (count - 1)
+
+
+def test_words_are_ranked_by_the_phrases_that_they_occur_in(spark, tables_folder):
+    reviews = [("Fine film", 1), ("fine!", 1), ("dull film", 0), ("dull", 0), (None, 1), ("", 0), ("fine", None)]
+    phrases = [
+        {"phrase_id": number, "split_name": "train", "phrase": phrase, "sentiment": sentiment}
+        for number, (phrase, sentiment) in enumerate(reviews)
+    ]
+    known = [{"word": word, "token_id": number} for number, word in enumerate(["dull", "fine", "unseen"], 4)]
+    ranked = texts.word_sentiment_ranking(spark, tables_folder(review_phrases=phrases, vocabulary=known))
+    assert_rows(ranked, [("fine", 0.75, True, 1), ("unseen", 0.5, False, 2), ("dull", 0.25, False, 3)])
