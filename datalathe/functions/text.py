@@ -29,10 +29,11 @@ def words_and_marks(text: ColumnOrName) -> Column:
 
 def token_shape(token: ColumnOrName) -> Column:
     """The token with X for capitals, x for other letters and d for digits, and runs cut to four: 'Xxxxx', 'dd'."""
-    shape = as_column(token)
+    shape = token = as_column(token)
     for pattern, symbol in ((r"[\p{L}&&\P{Lu}]", "x"), (r"\p{Lu}", "X"), (r"\p{N}", "d"), (r"(.)\1{4,}+", "$1$1$1$1")):
         shape = F.regexp_replace(shape, pattern, symbol)
-    return shape
+    # Most tokens are plain lower-case words, which need no replacing.
+    return F.when(token.rlike(r"^[a-z]++\z"), F.left(F.lit("xxxx"), F.length(token))).otherwise(shape)
 
 
 def is_alphabetic(token: ColumnOrName) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from datalathe.functions.columns import ColumnOrName, array_literal, as_column
 
 BLOCK_CELLS = 1 << 20
+# Spark interprets lambdas over arrays. Up to this many changed positions, compiled slices are faster.
+_SPLICED_POSITIONS = 4
 
 
 def is_complete(vector: ColumnOrName, dimensions: int) -> Column:
@@ -30,8 +32,17 @@ def has_direction(vector: ColumnOrName, dimensions: int) -> Column:
 
 def shift_and_scale(vector: ColumnOrName, shifts: Sequence[float], scales: Sequence[float]) -> Column:
     """``(value - shift) / scale`` at every position."""
+    vector = as_column(vector)
+    changed = [place for place, change in enumerate(zip(shifts, scales)) if change != (0, 1)]
+    if len(changed) <= _SPLICED_POSITIONS:
+        pieces, start = [], 0
+        for place in changed:
+            scaled = (vector[place] - shifts[place]) / scales[place]
+            pieces += [F.slice(vector, start + 1, place - start), F.array(scaled)]
+            start = place + 1
+        return F.concat(*pieces, F.slice(vector, start + 1, len(shifts) - start))
     shift, scale = array_literal(shifts, "double"), array_literal(scales, "double")
-    return F.transform(as_column(vector), lambda value, position: (value - shift[position]) / scale[position])
+    return F.transform(vector, lambda value, position: (value - shift[position]) / scale[position])
 
 
 def indicator_vector(position: Column, width: int, element_type: str = "double") -> Column:

@@ -1,6 +1,5 @@
 """Jobs that build features on related tables, and predict from them."""
 
-import json
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import SparkSession
 from datalathe.jobs.output import Output, Report, report_rows
 from datalathe.operators.entity_sets import EntitySet, Relationship
 from datalathe.plans import shoppers
+from datalathe.sources.json_files import read_json_value
 from datalathe.sources.tables import read_table, table_path
 
 
@@ -16,7 +16,7 @@ def validate_tables(spark: SparkSession, out: Output, *, data_dir: str, declarat
 
     ``declaration`` is a JSON file with a list of objects that have parent, parent_key, child and child_key.
     """
-    links = [Relationship(**link) for link in json.loads(spark.read.text(declaration, wholetext=True).first().value)]
+    links = [Relationship(**link) for link in read_json_value(spark, declaration)]
     names = {name for link in links for name in (link.parent, link.child)}
     entities = EntitySet({name: spark.read.parquet(table_path(data_dir, name)) for name in names}, links)
     return {"relationships": report_rows(out.table("validation", entities.validate()))}

@@ -1,14 +1,17 @@
 """Jobs that train and explain classifiers on a table with its id first, its 0/1 label last and numbers between."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.ml.classification import GBTClassificationModel, MultilayerPerceptronClassificationModel
 from pyspark.sql import SparkSession
 
 from datalathe.jobs.output import Output, Report, report_rows
+from datalathe.operators.encoding import RangeScaler
 from datalathe.operators.evaluation import classification_quality, epoch_metrics
 from datalathe.plans.forest_cover import labelled_cells
 from datalathe.runtime import literal_table
+from datalathe.sources.json_files import read_json_value
 from datalathe.sources.tables import read_numeric_records, read_records
 
 MODEL_TYPES = {"boosted": GBTClassificationModel, "neural": MultilayerPerceptronClassificationModel}
@@ -24,6 +27,7 @@ def train_models(spark: SparkSession, out: Output, *, table: str) -> Report:
     out.table("coefficients", cells.coefficients(transparent))
     out.table("contributions", cells.contributions(transparent))
     black_boxes = cells.fit_black_boxes()
+    out.json("models/inputs", {"features": cells.feature_names, "ranges": asdict(cells.scaler)})
     for name, model in black_boxes.items():
         model.save(out.path(f"models/{name}"))
     predictions = out.table("predictions", cells.test_predictions(black_boxes))
@@ -31,11 +35,14 @@ def train_models(spark: SparkSession, out: Output, *, table: str) -> Report:
 
 
 def explain_models(spark: SparkSession, out: Output, *, table: str, models: str, curves: Sequence[str] = ()) -> Report:
-    """Explain the models that train-models saved for the same table, globally and for every test row.
+    """Explain the models that train-models saved, globally and for every test row of a table with their features.
 
     ``curves`` names the features whose partial dependence is drawn; the default is the first ten.
     """
-    cells = labelled_cells(read_numeric_records(spark, table)).checkpointed()
+    rows, inputs = read_numeric_records(spark, table), read_json_value(spark, f"{models}/inputs.json")
+    if rows.columns[1:-1] != inputs["features"]:
+        raise ValueError(f"the models take the features {inputs['features']}, but the table has {rows.columns[1:-1]}")
+    cells = labelled_cells(rows, RangeScaler(**inputs["ranges"])).checkpointed()
     black_boxes = {name: model_type.load(f"{models}/{name}") for name, model_type in MODEL_TYPES.items()}
     importance = out.table("importance", cells.permutation_importance(black_boxes))
     out.table("partial_dependence", cells.partial_dependence(black_boxes, curves or cells.feature_names[:10]))

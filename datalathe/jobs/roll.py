@@ -11,7 +11,6 @@ from datalathe.sources.fixed_width import parse_fixed_width, read_layout
 from datalathe.sources.lines import read_lines
 from datalathe.sources.tables import SCHEMAS, is_parquet, read_records, read_table
 
-MAP_AGGREGATES = {"mean": F.avg, "min": F.min, "max": F.max, "sum": F.sum, "count": F.count}
 SERIES_YEARS = (1990, 2018)
 HISTOGRAM_YEARS = (1990, 2020)
 
@@ -82,13 +81,11 @@ def geocode_sales(
     bins: int = geocoding.MAP_BINS,
     aggregate: str = "mean",
 ) -> Report:
-    """Locate sold properties from a CSV file, and map one town's prices by mean, min, max, sum or count."""
-    if aggregate not in MAP_AGGREGATES:
-        raise ValueError(f"unknown aggregate {aggregate!r}; choose from {sorted(MAP_AGGREGATES)}")
+    """Locate sold properties from a CSV file, and map one town's prices by mean, median, min, max, sum or count."""
     located = geocoding.geocoded_sales(read_records(spark, sales, schema), spark.read.parquet(locations))
     located = out.table("sales", located)
     points = out.table("town_points", geocoding.town_points(located, town))
-    _write_map(out, "town_map", geocoding.sale_price_matrix(points, bins, MAP_AGGREGATES[aggregate]), "prices", bins)
+    _write_map(out, "town_map", geocoding.sale_price_matrix(points, bins, aggregate), "prices", bins)
     return report_row(located.agg(F.count("*").alias("sales"), F.count_if("matched").alias("matched")))
 
 

@@ -53,9 +53,9 @@ class AnomalyModel:
         """Cluster the parsed rows by k-means. There are fewer than ``k`` clusters if there are fewer distinct rows."""
         if parsed.isEmpty():
             return cls(vectorizer, [[0.0] * vectorizer.one_hot.width], [0])
-        with cached(parsed.select(vectorizer.vector().alias("vector"))) as vectors:
-            centres = [centre.tolist() for centre in _kmeans(vectors, k, seed).clusterCenters()]
-            counts = dict(vectors.groupBy(nearest_centre("vector", centres)).count().collect())
+        vectors = parsed.select(vectorizer.vector().alias("vector"))
+        centres = [centre.tolist() for centre in _kmeans(vectors, k, seed).clusterCenters()]
+        counts = dict(vectors.groupBy(nearest_centre("vector", centres)).count().collect())
         return cls(vectorizer, centres, [counts.get(cluster, 0) for cluster in range(len(centres))])
 
     @property
@@ -118,7 +118,8 @@ def nearest_centre(vector: str, centres: Sequence[Sequence[float]]) -> Column:
     @F.arrow_udf("int")
     def nearest(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
-        distances = [np.square(matrix - centre).sum(axis=1) for centre in np.array(centres)]
+        offsets = (matrix - centre for centre in np.array(centres))
+        distances = [np.einsum("ij,ij->i", offset, offset) for offset in offsets]
         return pa.array(np.argmin(distances, axis=0), pa.int32())
 
     return nearest(vector)

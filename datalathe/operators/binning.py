@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.columns import ColumnOrName, as_column
 from datalathe.functions.numeric import all_finite, equal_width_bin, is_finite, ratio_or_zero
-from datalathe.operators.quantiles import stack_numbers, value_distribution
+from datalathe.operators.quantiles import quantiles, stack_numbers, value_distribution
 
 # Squared distances to two hexagon centres that differ by less than this are a tie.
 _TIE = 1e-12
@@ -79,16 +79,18 @@ class Grid:
 
     def cells(self, points: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per occupied cell: ``<x>_bin``, ``<y>_bin`` and the aggregates."""
-        x_bin = self.x_span.bin(self.x, self.bins).alias(f"{self.x}_bin")
-        y_bin = self.y_span.bin(self.y, self.bins).alias(f"{self.y}_bin")
-        return points.where(all_finite([self.x, self.y])).groupBy(x_bin, y_bin).agg(*aggregates)
+        return self._with_bins(points).groupBy(*self._bin_names).agg(*aggregates)
+
+    def medians(self, points: DataFrame, value: str, name: str) -> DataFrame:
+        """:meth:`cells` with the exact median of ``value`` as ``name``, however many points a cell holds."""
+        return quantiles(self._with_bins(points), value, {name: 0.5}, self._bin_names).drop("n")
 
     def matrix(self, cells: DataFrame, value: str) -> DataFrame:
         """The cells as they are drawn: ``row_no`` 1 is the highest y bin, and ``value`` lists the x bins upward.
 
         Empty rows and cells are included as nulls. A grid over no points has no rows.
         """
-        x_bin, y_bin = f"{self.x}_bin", f"{self.y}_bin"
+        x_bin, y_bin = self._bin_names
         row_count = 0 if self.y_span.low is None else self.bins
         rows = cells.sparkSession.range(1, row_count + 1, numPartitions=1).select(F.col("id").cast("int").alias(y_bin))
         filled = cells.groupBy(y_bin).agg(F.map_from_entries(F.collect_list(F.struct(x_bin, value))).alias("by_x"))
@@ -96,6 +98,14 @@ class Grid:
         row_no = self.bins + 1 - F.col(y_bin)
         return rows.join(filled, y_bin, "left").select(row_no.alias("row_no"), y_bin, values.alias(value))
 
+    @property
+    def _bin_names(self) -> list[str]:
+        return [f"{self.x}_bin", f"{self.y}_bin"]
+
+    def _with_bins(self, points: DataFrame) -> DataFrame:
+        bins = self.x_span.bin(self.x, self.bins), self.y_span.bin(self.y, self.bins)
+        return points.where(all_finite([self.x, self.y])).withColumns(dict(zip(self._bin_names, bins)))
+
 
 def hexbin(frame: DataFrame, x: ColumnOrName, y: ColumnOrName, grid_size: int) -> DataFrame:
     """Count rows in hexagonal cells, ``grid_size`` across, which look regular on a square plot.

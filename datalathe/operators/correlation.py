@@ -10,7 +10,7 @@ from datalathe.functions.columns import ColumnOrName, array_literal, as_column
 from datalathe.operators.joins import lookup_join
 from datalathe.operators.ordering import with_running_totals
 from datalathe.operators.quantiles import mean_rank
-from datalathe.runtime import checkpoint, literal_table
+from datalathe.runtime import checkpoint, literal_table, task_count
 
 
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
@@ -70,5 +70,6 @@ def _ranked_cells(rows: DataFrame, slot_count: int) -> DataFrame:
     )
     own_ranks = F.array(*(F.when(used, F.col(name)) for name, used in counts.items()))
     cell = F.struct("column_no", F.struct("value", own_ranks.alias("ranks")))
-    ranked = lookup_join(cells, ranks, ["column_no", "value"], "inner")
-    return ranked.groupBy("row_id").agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
+    ranked = lookup_join(cells, ranks, ["column_no", "value"], "inner").select("row_id", cell.alias("cell"))
+    by_row = ranked.repartition(task_count(rows.sparkSession), "row_id").groupBy("row_id")
+    return by_row.agg(F.map_from_entries(F.collect_list("cell")).alias("cells"))

@@ -108,7 +108,8 @@ class Standardizer:
         positions = range(width) if positions is None else positions
         if not set(positions) <= set(range(width)):
             raise ValueError(f"positions must lie from 0 to {width - 1}, got {positions}")
-        cells = frame.select(F.posexplode(as_column(vector))).where(F.col("pos").isin(list(positions)))
+        needed = F.slice(as_column(vector), 1, max(positions, default=-1) + 1)
+        cells = frame.select(F.posexplode(needed)).where(F.col("pos").isin(list(positions)))
         moments = cells.groupBy("pos").agg(F.avg("col"), F.stddev_samp("col"), F.min("col"), F.max("col"))
         shifts, scales = [0.0] * width, [1.0] * width
         for position, mean, deviation, low, high in moments.collect():

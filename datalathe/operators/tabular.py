@@ -20,6 +20,8 @@ from datalathe.runtime import checkpoint, literal_table, map_concurrently, sprea
 
 # Relative to the objective, a change this small ends a regularised fit.
 RIDGE_TOLERANCE = 1e-6
+# A fit makes dozens of passes. With fewer rows than this, starting a task for each pass costs more than its work.
+ROWS_PER_TASK = 6000
 
 
 @dataclass(frozen=True)
@@ -34,14 +36,20 @@ class LabelledTable:
 
     @classmethod
     def split_and_scale(
-        cls, frame: DataFrame, key: str, label: str, features: Sequence[str], test_share: float = 0.2
+        cls,
+        frame: DataFrame,
+        key: str,
+        label: str,
+        features: Sequence[str],
+        test_share: float = 0.2,
+        scaler: RangeScaler | None = None,
     ) -> "LabelledTable":
-        """Split by a hash of the key, and scale the features to the range that they have in the training rows."""
+        """Split by a hash of the key, and scale the features by ``scaler`` or else by the training rows' ranges."""
         require_columns(frame, [key, label, *features])
         values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
         is_test = in_hash_share(key, test_share)
+        scaler = scaler or RangeScaler.fit(frame.where(~is_test), values)
         raw = spread(frame).select(key, is_test.alias("is_test"), values.alias("features"), label)
-        scaler = RangeScaler.fit(raw.where("NOT is_test"), "features")
         return cls(raw.withColumn("features", scaler.apply("features")), key, label, list(features), scaler)
 
     def checkpointed(self) -> "LabelledTable":
@@ -49,8 +57,8 @@ class LabelledTable:
 
         Rows are placed by their keys, so that what a fit samples depends neither on file order nor on the test rows.
         """
-        placed = self.rows.repartition(task_count(self.rows.sparkSession), self.key).sortWithinPartitions(self.key)
-        return replace(self, rows=checkpoint(placed))
+        tasks = min(task_count(self.rows.sparkSession), max(2, self.training.count() // ROWS_PER_TASK))
+        return replace(self, rows=checkpoint(self.rows.repartition(tasks, self.key).sortWithinPartitions(self.key)))
 
     @property
     def training(self) -> DataFrame:

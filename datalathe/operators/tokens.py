@@ -18,13 +18,15 @@ BEGIN, PADDING, END, UNKNOWN = 0, 1, 2, 3
 UNKNOWN_WORD = "<unk>"
 RANDOM_VECTOR_RANGE = 0.25
 
+# Each pattern is given as its first character and the rest. The costly look at what precedes it then happens only
+# where the first character matches.
 ENTITY_PATTERNS = {
-    "MONEY": r"\$[0-9]+(?:[.,][0-9]+)*(?: million| billion)?",
-    "DATE": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "MONEY": (r"\$", r"[0-9]+(?:[.,][0-9]+)*(?: million| billion)?"),
+    "DATE": (r"[0-9]", r"[0-9]{3}-[0-9]{2}-[0-9]{2}"),
 }
-_CAPITALISED = r"\p{Lu}\p{L}*+"
+_CAPITALISED = (r"\p{Lu}", r"\p{L}*+")
 # Java looks behind by whole code points only if the pattern holds one beyond the basic plane, here a Deseret letter.
-_NO_WORD_BEFORE = f"(?<![{WORD_CHARACTERS}\U00010400])"
+_NO_WORD_BEFORE_FIRST = f"(?<![{WORD_CHARACTERS}\U00010400].)"
 _NO_WORD_AFTER = f"(?![{WORD_CHARACTERS}])"
 
 
@@ -54,8 +56,9 @@ def entity_spans(texts: DataFrame, key: str, text: str, vocabulary: DataFrame) -
     running lengths of the matches and of the gaps between them.
     """
 
-    def matches(kind: str | None, pattern: str) -> Column:
-        whole = F.lit(_NO_WORD_BEFORE + pattern + _NO_WORD_AFTER)
+    def matches(kind: str | None, pattern: tuple[str, str]) -> Column:
+        first, rest = pattern
+        whole = F.lit(first + _NO_WORD_BEFORE_FIRST + rest + _NO_WORD_AFTER)
         pieces = F.arrays_zip(F.regexp_extract_all(text, whole, 0).alias("entity"), F.split(text, whole).alias("gap"))
         return F.struct(F.lit(kind).cast("string").alias("kind"), pieces.alias("pieces"))
 

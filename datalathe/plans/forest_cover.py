@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from datalathe.operators.encoding import RangeScaler
 from datalathe.operators.tabular import LabelledTable
 from datalathe.sources.tables import COVER_MEASURES, load_table
 
 
-def labelled_cells(cells: DataFrame) -> LabelledTable:
+def labelled_cells(cells: DataFrame, scaler: RangeScaler | None = None) -> LabelledTable:
     """An 80/20 split of a table that has its key first, its label last and its features in between."""
     key, *features, label = cells.columns
-    return LabelledTable.split_and_scale(cells, key, label, features)
+    return LabelledTable.split_and_scale(cells, key, label, features, scaler=scaler)
 
 
 def cover_split_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """From the fixed-width postal code file to located properties and price maps."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.functions.text import without_blanks
@@ -53,6 +51,7 @@ POSTAL_LAYOUT = consecutive_layout(POSTAL_WIDTHS, numbers={"lat", "lon"})
 MAIN_TOWN = "Port Averly"
 NORTHERN_CUTOFF = 48.5
 MAP_BINS = 30
+MAP_AGGREGATES = ("mean", "median", "min", "max", "sum", "count")
 LATITUDE_LEVELS = {"min_lat": 0.0, "p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99, "max_lat": 1.0}
 
 
@@ -81,10 +80,14 @@ def town_points(sales: DataFrame, town: str = MAIN_TOWN) -> DataFrame:
     return sales.where(F.col("csd_name") == town).select("lon", "lat", "conveyance_price").dropna()
 
 
-def sale_price_matrix(points: DataFrame, bins: int = MAP_BINS, aggregate: Callable[[str], Column] = F.avg) -> DataFrame:
-    """A map of the aggregated sale ``prices``, with north in the first row and west in the first column."""
+def sale_price_matrix(points: DataFrame, bins: int = MAP_BINS, aggregate: str = "mean") -> DataFrame:
+    """A map of sale ``prices`` by one of the ``MAP_AGGREGATES``, with north in the first row and west on the left."""
+    if aggregate not in MAP_AGGREGATES:
+        raise ValueError(f"unknown aggregate {aggregate!r}; choose from {MAP_AGGREGATES}")
     grid = Grid.over(points, "lon", "lat", bins)
-    return grid.matrix(grid.cells(points, aggregate("conveyance_price").alias("prices")), "prices")
+    if aggregate == "median":
+        return grid.matrix(grid.medians(points, "conveyance_price", "prices"), "prices")
+    return grid.matrix(grid.cells(points, F.expr(f"{aggregate}(conveyance_price) AS prices")), "prices")
 
 
 def prices_by_location(roll: DataFrame, locations: DataFrame) -> DataFrame:

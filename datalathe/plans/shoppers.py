@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datalathe.functions.columns import as_column, quoted
+from datalathe.functions.columns import array_literal, as_column, quoted
 from datalathe.operators.encoding import TopValueIndicators
 from datalathe.operators.entity_sets import EntitySet, Relationship
 from datalathe.operators.recommendation import recommend_new_items
@@ -118,14 +118,16 @@ def shopper_feature_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
     """55 generated features per shopper in long form: direct ones, and six summaries of eight order features."""
     features = generated_features()
     short_names = {item: name for name, item in (SHOPPER_FEATURES | ORDER_FEATURES).items()}
-
-    def row(item: Feature) -> str:
-        primitive, base = ("direct", item) if item in short_names else (item.primitive, item.base)
-        return f"'{primitive}', '{short_names[base]}', double({quoted(item.name)})"
-
-    rows = ", ".join(map(row, features.values()))
-    stacked = f"stack({len(features)}, {rows}) AS (primitive, base_feature, feature_value)"
-    return shopper_features(_order_lines(spark, data_dir), features).selectExpr("user_id", stacked)
+    primitives = ["direct" if item in short_names else item.primitive for item in features.values()]
+    bases = [short_names.get(item) or short_names[item.base] for item in features.values()]
+    values = F.posexplode(F.array(*map(as_column, features)).cast("array<double>")).alias("place", "feature_value")
+    cells = shopper_features(_order_lines(spark, data_dir), features).select("user_id", values)
+    return cells.select(
+        "user_id",
+        array_literal(primitives, "string")[F.col("place")].alias("primitive"),
+        array_literal(bases, "string")[F.col("place")].alias("base_feature"),
+        "feature_value",
+    )
 
 
 def shopper_baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:

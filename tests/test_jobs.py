@@ -213,6 +213,9 @@ def test_saved_models_are_explained(run, as_csv, text_file):
     assert [row["model"] for row in report["test_quality"]] == ["boosted", "neural"]
     report, _ = run("explain-models", table=cells, models=folder / "models")
     assert report["most_important"][0]["feature"] == "elevation"
+    reordered = as_csv("forest_cover", columns="cell_id slope elevation road_distance cover_type")
+    with pytest.raises(ValueError, match="the models take the features"):
+        run("explain-models", table=reordered, models=folder / "models")
 
     log = text_file("log.csv", "run,epoch,phase,batch,loss,correct\nr,1,val,0,0.7,false\nr,2,val,0,0.2,true\n")
     assert run("summarise-runs", log=log)[0] == {"best_epochs": [{"run_name": "r", "epoch": 2, "accuracy": 1.0}]}

@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from datalathe.operators import similarity
+from datalathe.operators import joins, similarity
 from datalathe.operators.graph import messages
 from datalathe.operators.graph.messages import adjacency_of
 from datalathe.operators.graph.pagerank import pagerank
 from datalathe.operators.graph.structure import Graph
-from datalathe.operators.joins import lookup_join, tiled_join
-from datalathe.plans import geocoding, property_roll
+from datalathe.operators.joins import frequent_keys, lookup_join, tiled_join
+from datalathe.plans import geocoding, property_roll, shoppers
 from datalathe.runtime import session_settings
 from tests.helpers import assert_rows
 
@@ -53,6 +53,25 @@ def test_a_key_with_a_third_of_the_rows_is_not_joined_in_one_task(spark, many_pa
     assert largest_share(lookup_join(rows, spark.range(30_000).selectExpr("id AS k", "id"), ["k"])) < 0.05
 
 
+def test_a_sample_finds_the_hot_keys_and_no_others(spark):
+    rows = spark.range(900_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id % 10 END AS k")
+    assert_rows(frequent_keys(rows, ["k"], more_than=100_000).select("k"), [(-1,), (None,)])
+
+
+def test_a_hot_keys_row_is_not_broadcast_if_it_is_too_wide(spark, as_if_large, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "HOT_BYTES", 1000)
+    wide = spark.range(2).selectExpr("id AS k", "repeat('x', 2000) AS text")
+    joined = lookup_join(spark.range(50).selectExpr("0L AS k"), wide, ["k"], "inner")
+    assert "Broadcast" not in plan_of(joined) and joined.count() == 50
+
+
+def test_all_levels_of_shopper_features_share_one_shuffle(spark, small_tables, as_if_large, plan_of):
+    features = shoppers.shopper_baseline_features(spark, small_tables)
+    features.collect()
+    final_plan = plan_of(features).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"\bExchange\b", final_plan)) == 1
+
+
 def test_the_pairs_of_a_crowded_key_are_not_made_in_one_task(spark, many_partitions):
     left, right = (spark.range(600).selectExpr("id DIV 600 AS k", f"id AS {name}") for name in "ab")
     assert largest_share(tiled_join(left, right, ["k"], ("a", "b"), tile_rows=30)) < 0.1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from datalathe.operators import concordance, profiling, resampling
 from datalathe.operators.resampling import hypergeometric, median_intervals, permutation_test
 from datalathe.operators.significance import chi_squared_p_value, normality_test, two_sample_tests
-from datalathe.plans import faculty, property_roll, search_experiment, subject_profiles
+from datalathe.plans import faculty, geocoding, property_roll, search_experiment, subject_profiles
 from datalathe.sources.tables import load_table
 from tests.helpers import assert_rows, read_pandas
 
@@ -188,3 +188,11 @@ def test_a_single_finite_value_has_no_normal_quantiles(table):
 @pytest.mark.parametrize(("critical_value", "dof"), [(3.841, 1), (5.991, 2), (11.070, 5), (124.342, 100)])
 def test_chi_squared_p_values_agree_with_the_printed_tables(critical_value, dof):
     assert chi_squared_p_value(critical_value, dof) == pytest.approx(0.05, abs=1e-4)
+
+
+def test_a_map_of_medians_ignores_an_extreme_price(table, as_if_large):
+    sales = [(0.0, 0.0, 1), (0.1, 0.1, 3), (0.2, 0.0, 10**12), (1.0, 1.0, 4), (0.9, 0.8, 7), (None, 0.0, 5)]
+    points = table(sales, "lon DOUBLE, lat DOUBLE, conveyance_price BIGINT")
+    assert_rows(geocoding.sale_price_matrix(points, 2, "median"), [(1, 2, [None, 5.5]), (2, 1, [3.0, None])])
+    with pytest.raises(ValueError, match="unknown aggregate"):
+        geocoding.sale_price_matrix(points, 2, "typical")
