@@ -54,6 +54,7 @@ JOBS = [
     models.explain_models,
     models.summarise_runs,
     language.annotate_phrases,
+    language.prepare_sequences,
     language.train_sentiment,
     language.score_sentiment,
     language.find_topics,

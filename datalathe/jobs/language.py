@@ -31,6 +31,23 @@ def annotate_phrases(spark: SparkSession, out: Output, *, phrases: str, vocabula
     return report_row(texts.lexicon_accuracy(rows, words))
 
 
+def prepare_sequences(
+    spark: SparkSession,
+    out: Output,
+    *,
+    phrases: str,
+    vocabulary: str,
+    max_length: int = texts.MAX_SEQUENCE_LENGTH,
+    batch_size: int = texts.BATCH_SIZE,
+    dimensions: int = embeddings.WORD_DIMENSIONS,
+) -> Report:
+    """Write what a sequence model starts from: padded batches of token ids, and its embedding matrix."""
+    rows, words = read_table(spark, phrases, "review_phrases"), read_table(spark, vocabulary, "vocabulary")
+    sequences = out.table("sequences", texts.padded_sequences(rows, words, max_length, batch_size))
+    matrix = out.table("embedding_matrix", tokens.embedding_matrix(words, dimensions))
+    return {"sequences": sequences.count(), "embeddings": dict(sorted(matrix.groupBy("origin").count().collect()))}
+
+
 def train_sentiment(spark: SparkSession, out: Output, *, phrases: str) -> Report:
     """Train a sentiment classifier, log every setting's loss and accuracy, and save the best with its tokenizer."""
     best, trials = texts.tune_sentiment(read_table(spark, phrases, "review_phrases"))

@@ -83,7 +83,7 @@ def _count_within(points: DataFrame, strip: list[str], x: str) -> DataFrame:
 
 
 def _discordant_weight(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
-    """The summed weight products of all discordant pairs. Each counts at the highest bit in which its y ranks differ."""
+    """The summed weight products of discordant pairs. Each counts at the highest bit in which its y ranks differ."""
     order = np.lexsort((y, x))
     ranks, total = np.unique(y, return_inverse=True)[1], 0.0
     for bit in reversed(range(int(ranks.max()).bit_length())):

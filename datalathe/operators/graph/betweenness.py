@@ -28,8 +28,8 @@ def betweenness(graph: Graph, sources: int = 256, seed: int = 0) -> DataFrame:
     """
     if graph.by:
         raise ValueError("betweenness takes one graph at a time")
+    starts = sample_sources(graph, sources, seed).where("source_no IS NOT NULL")
     with adjacency_of(graph, rows_per_vertex=sources // 4 + 1) as adjacency:
-        starts = sample_sources(adjacency, sources, seed).where("source_no IS NOT NULL")
         if everywhere := adjacency.broadcast():
             # With the lists at hand, each search can stay in its own partition and no level needs a shuffle.
             with session_settings(starts.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):

@@ -1,31 +1,52 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor 2020)."""
+"""Connected components by repeated contraction.
+
+Every task merges the vertices that its own share of the edges connects, much as a partial aggregate would. Groups that
+have a vertex in common become neighbours in a smaller graph, which is treated alike. Each group is named after its
+first vertex in a random order, so the graph shrinks by a constant factor however the edges are divided (Bögeholz, Brand
+and Todor 2020), and even a long chain needs only logarithmically many contractions. Where neighbours have similar ids,
+two or three are enough.
+"""
 
 import logging
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.operators.graph.messages import adjacency_of
+from datalathe.functions.hashing import random_order
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import Lookup, lookup_join
 from datalathe.operators.ordering import top_per_group
-from datalathe.runtime import scratch_table
+from datalathe.runtime import checkpoint, scratch_table
 
 logger = logging.getLogger(__name__)
 
-HOPS_PER_CONTRACTION = 6
+# A task merges this many Arrow batches at a time: two million arcs, at Spark's default batch size.
+BATCHES_PER_MERGE = 200
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Every ``vertex`` with its ``component``, named by its lowest vertex, ``component_size`` and ``in_largest``.
 
-    Each vertex joins the first vertex, in a random order, within a few hops, and the groups become the vertices of a
-    smaller graph. That graph shrinks by a constant factor each time, so even a long chain needs only logarithmically
-    many contractions. Among equally large components the one with the lowest name counts as the largest.
+    Among equally large components the one with the lowest name counts as the largest.
     """
-    keys, component_key = graph.vertex_key, [*graph.by, "label"]
-    contractions, remaining = [], graph
+    labels, component_key = component_labels(graph), [*graph.by, "label"]
+    components = labels.groupBy(*component_key).agg(
+        F.min("vertex").alias("component"), F.count("*").alias("component_size")
+    )
+    largest = top_per_group(components, graph.by, [F.desc("component_size"), "component"], 1)
+    marked = components.join(largest.select(*component_key, "rank"), component_key, "left")
+    return lookup_join(labels, marked, component_key).select(
+        *graph.vertex_key, "component", "component_size", F.col("rank").isNotNull().alias("in_largest")
+    )
+
+
+def component_labels(graph: Graph) -> DataFrame:
+    """Every ``vertex`` with a ``label``: some vertex of its component, the same for all of them."""
+    keys, contractions, remaining = graph.vertex_key, [], graph
     for seed in count():
         labels, remaining = _contract(remaining, seed)
         contractions.append(labels)
@@ -38,25 +59,57 @@ def connected_components(graph: Graph) -> DataFrame:
         followed = final.renamed({"vertex": "label", "label": "next_label"}).attach_to(labels.table)
         # A group without edges to others was complete. Its label is one of its vertices, so it can't recur elsewhere.
         final = Lookup(followed.select(*keys, F.coalesce("next_label", "label").alias("label")), keys)
+    return final.table
 
-    components = final.table.groupBy(*component_key).agg(
-        F.min("vertex").alias("component"), F.count("*").alias("component_size")
-    )
-    largest = top_per_group(components, graph.by, [F.desc("component_size"), "component"], 1)
-    marked = components.join(largest.select(*component_key, "rank"), component_key, "left")
-    return lookup_join(final.table, marked, component_key).select(
-        *keys, "component", "component_size", F.col("rank").isNotNull().alias("in_largest")
+
+def _contract(graph: Graph, seed: int) -> tuple[Lookup, Graph]:
+    """The ``label`` of one group of each vertex, and the graph of the groups."""
+    by, keys = list(graph.by), graph.vertex_key
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(filter(len, batches), BATCHES_PER_MERGE):
+            yield from _local_groups(pa.Table.from_batches(some), by).to_batches()
+
+    # Ranges keep a vertex's arcs together, yet let those of a hub span several tasks.
+    arcs = graph.arcs().repartitionByRange(*keys, "neighbor").sortWithinPartitions(*keys)
+    drawn = arcs.withColumns({f"{end}_draw": random_order(end, seed=seed) for end in ("vertex", "neighbor")})
+    memberships = checkpoint(drawn.mapInArrow(merge, arcs.withColumnRenamed("neighbor", "group").schema))
+    labels = Lookup(memberships.groupBy(*keys).agg(F.min("group").alias("label")), keys)
+    overlaps = Graph.simplify(labels.attach_to(memberships), by, src="label", dst="group")
+    return labels, Graph(scratch_table(overlaps.edges), graph.by)
+
+
+def _local_groups(arcs: pa.Table, by: Sequence[str]) -> pa.Table:
+    """Each ``vertex`` at an end of the arcs, with the ``group`` to which these arcs alone connect it."""
+    keys = [*by, "vertex"]
+    ends = pa.concat_tables(
+        pa.table(arcs.select([*by, end, f"{end}_draw"]).columns, [*keys, "draw"]) for end in ("vertex", "neighbor")
     )
+    numbers = _dense_numbers(ends.select(keys))
+    some_row = np.zeros(numbers.max() + 1, dtype=np.int64)
+    some_row[numbers] = np.arange(len(ends))
+    by_draw = np.argsort(ends["draw"].to_numpy()[some_row])
+    vertices = ends.select(keys).take(some_row[by_draw])
+    roots = _lowest_reachable(len(vertices), *np.split(np.argsort(by_draw)[numbers], 2))
+    return vertices.append_column("group", vertices["vertex"].take(roots))
 
 
-def _contract(graph: Graph, seed: int) -> tuple[Lookup, Graph]:
-    """The ``label`` of each vertex's group, and the graph of the groups."""
-    keys = graph.vertex_key
-    with adjacency_of(graph) as adjacency:
-        state = adjacency.vertices.select(*keys, F.col("vertex").alias("label"))
-        for _ in range(HOPS_PER_CONTRACTION):
-            state = adjacency.gather(state, f"min_by(label, xxhash64({seed}, label)) AS label")
-        labels, edges = Lookup(state, keys), adjacency.graph.edges
-    for end, label in (("low_vertex", "src"), ("high_vertex", "dst")):
-        edges = labels.renamed({"vertex": end, "label": label}).attach_to(edges, "inner")
-    return labels, Graph(scratch_table(Graph.simplify(edges, graph.by).edges), graph.by)
+def _dense_numbers(table: pa.Table) -> np.ndarray:
+    """A number for each row, from 0 without gaps, that equal rows share."""
+    numbers = np.zeros(len(table), dtype=np.int64)
+    for column in table.columns:
+        combined = numbers * len(table) + column.combine_chunks().dictionary_encode().indices.to_numpy()
+        numbers = pa.array(combined).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return numbers
+
+
+def _lowest_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the lowest that the edges from ``one`` to ``other`` connect it to."""
+    roots = np.arange(size)
+    while len(one):
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        is_open = roots[one] != roots[other]
+        one, other = roots[one[is_open]], roots[other[is_open]]
+    return roots

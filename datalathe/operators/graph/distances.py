@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.hashing import random_order
+from datalathe.operators.graph.components import component_labels
 from datalathe.operators.graph.messages import Adjacency, adjacency_of, kept, own, until_quiet
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import lookup_join
@@ -17,16 +18,15 @@ WORD_BITS = 64
 _DEPTH_BITS = 23
 
 
-def sample_sources(adjacency: Adjacency, count: int, seed: int) -> DataFrame:
+def sample_sources(graph: Graph, count: int, seed: int) -> DataFrame:
     """Every ``vertex``, up to ``count`` of each component drawn uniformly and given a ``source_no`` from 0.
 
     ``weight`` is the number of the component's vertices that each of its sources stands for.
     """
-    graph = adjacency.graph
-    vertices = _rooted_components(adjacency, adjacency.vertices, [F.desc("degree")])
-    weights = vertices.groupBy("component").agg(F.greatest(F.count("*") / count, F.lit(1.0)).alias("weight"))
+    vertices, component = component_labels(graph).withColumnRenamed("label", "component"), [*graph.by, "component"]
+    weights = vertices.groupBy(*component).agg(F.greatest(F.count("*") / count, F.lit(1.0)).alias("weight"))
     numbered = _numbered_sources(vertices, graph, [random_order("vertex", seed=seed + 1)], count)
-    return checkpoint(lookup_join(numbered, weights, ["component"]).select(*graph.vertex_key, "source_no", "weight"))
+    return checkpoint(lookup_join(numbered, weights, component).select(*graph.vertex_key, "source_no", "weight"))
 
 
 def distance_histogram(graph: Graph, source_words: int = 15, seed: int = 0) -> DataFrame:
@@ -40,8 +40,8 @@ def distance_histogram(graph: Graph, source_words: int = 15, seed: int = 0) -> D
     reached = " + ".join(f"bit_count({mask})" for mask in masks)
     merges = [*kept("weight", "reached"), *(f"bit_or({mask}) AS {mask}" for mask in masks)]
     rows = []
+    sources = sample_sources(graph, WORD_BITS * source_words, seed)
     with adjacency_of(graph) as adjacency:
-        sources = sample_sources(adjacency, WORD_BITS * source_words, seed)
         state = sources.selectExpr("*", *(f"{_source_bit(word)} AS {mask}" for word, mask in enumerate(masks)))
         state = state.selectExpr("*", f"{reached} AS gain", f"{reached} AS reached")
         while True:
@@ -111,7 +111,7 @@ def _rooted_components(adjacency: Adjacency, vertices: DataFrame, preference: Se
 
 def _numbered_sources(vertices: DataFrame, graph: Graph, order: Sequence[Column], count: int) -> DataFrame:
     """Add ``source_no``, from 0 for the first ``count`` vertices of each component and null for the others."""
-    first = top_per_group(vertices, ["component"], [*order, "vertex"], count)
+    first = top_per_group(vertices, [*graph.by, "component"], [*order, "vertex"], count)
     return vertices.join(first.selectExpr(*graph.vertex_key, "rank - 1 AS source_no"), graph.vertex_key, "left")
 
 

@@ -26,7 +26,7 @@ def read_normalized_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_photos(spark: SparkSession, root: str, side: int) -> DataFrame:
-    """JPEG, PNG, GIF or BMP files of any size, as the normalised ``pixels`` of their middle ``side`` by ``side`` square.
+    """JPEG, PNG, GIF or BMP files of any size, as the normalised ``pixels`` of a middle square with that ``side``.
 
     A file that can't be decoded fails the job, which names it.
     """

@@ -4,13 +4,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from datalathe.operators.graph import messages
+from datalathe.operators.graph import components, messages
 from datalathe.operators.graph.betweenness import betweenness
 from datalathe.operators.graph.components import connected_components
 from datalathe.operators.graph.distances import diameter_bounds, distance_histogram
 from datalathe.operators.graph.pagerank import pagerank
 from datalathe.operators.graph.structure import Graph, index_adjacency_lists
 from datalathe.plans import networks
+from datalathe.runtime import session_settings
 from tests.helpers import assert_rows, read_pandas
 
 # A hub with a tail, a square with two shortest paths across it, a repeated edge, a self loop and a detached pair.
@@ -102,6 +103,20 @@ def test_components_of_a_long_shuffled_chain(graph, any_size):
     assert_rows(connected_components(graph([*zip(chain, chain[1:]), *KITE])), expected)
 
 
+def test_components_merged_from_few_arcs_at_a_time_keep_networks_apart(spark, table, monkeypatch):
+    monkeypatch.setattr(components, "BATCHES_PER_MERGE", 2)
+    rng, rows, expected = random.Random(1), [], []
+    for network in "ab":
+        edges = [(f"v{rng.randrange(80)}", f"v{rng.randrange(80)}") for _ in range(50)]
+        edges += [("hub", f"v{leaf}") for leaf in range(60, 100)]
+        rows += [(network, *edge) for edge in edges]
+        reached = {vertex: search(neighbors_of(edges), vertex)[0] for vertex in neighbors_of(edges)}
+        expected += [(network, vertex, min(found), len(found), "hub" in found) for vertex, found in reached.items()]
+    graph = Graph.simplify(table(rows, "network STRING, src STRING, dst STRING"), by=["network"])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert_rows(connected_components(graph), expected)
+
+
 def test_small_components_have_exact_betweenness(graph, any_size):
     exact = exact_betweenness(neighbors_of(KITE))
     expected = [("vertex" if a == b else "edge", a, b, share) for (a, b), share in exact.items()]

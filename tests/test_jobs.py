@@ -238,6 +238,15 @@ def test_language_jobs(run, text_file, small_tables):
     assert len(run("find-topics", documents=f"{small_tables}/documents.parquet", topics=2)[0]["topics"]) == 2
 
 
+def test_sequence_job_keeps_to_the_models_sizes(run, small_tables):
+    inputs = {"phrases": f"{small_tables}/review_phrases.parquet", "vocabulary": f"{small_tables}/vocabulary.parquet"}
+    report, folder = run("prepare-sequences", **inputs, max_length=8, batch_size=16)
+    sequences = result(folder, "sequences")
+    assert report["sequences"] == len(read_pandas(small_tables, "review_phrases")) and report["embeddings"]["zero"] == 1
+    assert sequences.token_ids.map(len).max() == 8 and sequences.groupby(["split_name", "batch_no"]).size().max() == 16
+    assert set(sequences.token_ids.explode()) <= set(result(folder, "embedding_matrix").token_id)
+
+
 def test_image_jobs(run, table, text_file, tmp_path):
     for name in ("train/moths/1.rgb", "train/beetles/2.rgb", "val/moths/3.rgb"):
         text_file(f"photos/{name}", b"abc")
