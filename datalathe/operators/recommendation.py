@@ -6,7 +6,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +14,12 @@ from datalathe.functions.vectors import best_per_row, row_blocks, to_matrix
 from datalathe.operators.encoding import label_index
 from datalathe.operators.joins import Lookup
 from datalathe.operators.ordering import top_per_group
-from datalathe.runtime import checkpoint, task_count
+from datalathe.runtime import checkpoint, map_concurrently, scratch_table, task_count
 
 # Item factors are broadcast in shelves of at most this many items.
 ITEMS_PER_SHELF = 250_000
+# ALS brings the factors of all users of an item together in one task, so this bounds what the most popular item costs.
+USERS_PER_COHORT = 5_000_000
 ROWS_PER_ALS_BLOCK = 20_000
 
 
@@ -33,37 +35,51 @@ def recommend_new_items(
 ) -> DataFrame:
     """For every user, the ``count`` best items that they have not had, as ``pick_no``, the item and its ``score``.
 
-    Interactions count once per user and item, which also bounds what a very active user contributes. Users are scored
-    against one shelf of items at a time with their own items masked, so nobody's whole history is needed in one row.
+    Interactions count once per user and item, which also bounds what a very active user contributes. Beyond
+    ``USERS_PER_COHORT``, the users are dealt in turn into cohorts, each of which gets a model of its own.
     """
     pairs = checkpoint(interactions.select(user, item).dropna().distinct())
     users = Lookup(label_index(pairs, user).withColumnRenamed("index", "user_no"), [user])
     items = Lookup(label_index(pairs, item).withColumnRenamed("index", "item_no"), [item])
     if not items.row_count:
         return pairs.select(user, F.lit(0).alias("pick_no"), item, F.lit(0.0).alias("score"))
-    numbered = checkpoint(items.attach_to(users.attach_to(pairs)).selectExpr("int(user_no)", "int(item_no)"))
-
-    tasks = task_count(pairs.sparkSession)
-    blocks = min(tasks, max(4, (users.row_count + items.row_count) // ROWS_PER_ALS_BLOCK))
-    als = ALS(rank=rank, maxIter=iterations, regParam=0.1, implicitPrefs=True, alpha=confidence, seed=seed)
-    model = als.setNumBlocks(blocks).fit(numbered.selectExpr("user_no AS user", "item_no AS item", "1 AS rating"))
-
-    shelves = []
-    for shelf in range(math.ceil(items.row_count / ITEMS_PER_SHELF)):
-        first, last = shelf * ITEMS_PER_SHELF, (shelf + 1) * ITEMS_PER_SHELF - 1
-        owned = numbered.where(F.col("item_no").between(first, last)).groupBy("user_no")
-        tastes = model.userFactors.withColumnRenamed("id", "user_no").join(
-            owned.agg(F.collect_list("item_no").alias("owned")), "user_no", "left"
-        )
-        factors = model.itemFactors.where(F.col("id").between(first, last)).toArrow().sort_by("id")
-        shelves.append(_best_of_shelf(tastes.repartition(tasks), to_matrix(factors["features"]), first, count))
+    cohorts = math.ceil(users.row_count / USERS_PER_COHORT)
+    places = f"int(user_no % {cohorts}) AS cohort", f"int(user_no DIV {cohorts}) AS member", "int(item_no)"
+    numbered = scratch_table(items.attach_to(users.attach_to(pairs)).selectExpr(*places), partition_by="cohort")
+    factor_rows = users.row_count // cohorts + items.row_count
+    blocks = min(task_count(pairs.sparkSession), max(4, factor_rows // ROWS_PER_ALS_BLOCK))
+
+    def picks_of(cohort: int) -> DataFrame:
+        own = numbered.where(F.col("cohort") == cohort)
+        als = ALS(rank=rank, maxIter=iterations, regParam=0.1, implicitPrefs=True, alpha=confidence, seed=seed)
+        model = als.setNumBlocks(blocks).fit(own.selectExpr("member AS user", "item_no AS item", "1 AS rating"))
+        candidates = reduce(DataFrame.union, _best_of_shelves(model, own, items.row_count, count))
+        # Items are numbered in name order, so the number breaks ties as the name would.
+        best = top_per_group(candidates, ["member"], [F.desc("score"), "item_no"], count, "pick_no")
+        return checkpoint(best.withColumn("user_no", F.col("member").cast("bigint") * cohorts + cohort))
 
-    # Items are numbered in name order, so the number breaks ties as the name would.
-    picks = top_per_group(reduce(DataFrame.union, shelves), ["user_no"], [F.desc("score"), "item_no"], count, "pick_no")
-    named = items.keyed_by(["item_no"]).attach_to(checkpoint(picks)).join(users.table, "user_no")
+    picks = reduce(DataFrame.union, map_concurrently(pairs.sparkSession, picks_of, range(cohorts)))
+    named = items.keyed_by(["item_no"]).attach_to(picks).join(users.table, "user_no")
     return named.select(user, "pick_no", item, "score")
 
 
+def _best_of_shelves(model: ALSModel, interactions: DataFrame, item_count: int, count: int) -> Iterator[DataFrame]:
+    """Each member's best new items on one shelf after another, so that nobody's whole history is needed in one row.
+
+    An item that the model has not seen scores 0.
+    """
+    for first in range(0, item_count, ITEMS_PER_SHELF):
+        last = min(first + ITEMS_PER_SHELF, item_count) - 1
+        owned = interactions.where(F.col("item_no").between(first, last)).groupBy("member")
+        tastes = model.userFactors.withColumnRenamed("id", "member").join(
+            owned.agg(F.collect_list("item_no").alias("owned")), "member", "left"
+        )
+        factors = np.zeros((last - first + 1, model.rank))
+        if seen := model.itemFactors.where(F.col("id").between(first, last)).toArrow():
+            factors[seen["id"].to_numpy() - first] = to_matrix(seen["features"])
+        yield _best_of_shelf(tastes.repartition(task_count(tastes.sparkSession)), factors, first, count)
+
+
 def _best_of_shelf(tastes: DataFrame, factors: np.ndarray, first_item: int, count: int) -> DataFrame:
     shelf = tastes.sparkSession.sparkContext.broadcast(factors.astype(np.float32))
 
@@ -75,7 +91,7 @@ def _best_of_shelf(tastes: DataFrame, factors: np.ndarray, first_item: int, coun
             scores[owners, owned.flatten().to_numpy() - first_item] = -np.inf
             rows, items = best_per_row(scores, count)
             picked = scores[rows, items].astype(np.float64)
-            picks = {"user_no": block["user_no"].take(rows), "item_no": items + first_item, "score": picked}
+            picks = {"member": block["member"].take(rows), "item_no": items + first_item, "score": picked}
             yield pa.record_batch(picks).filter(np.isfinite(picked))
 
-    return tastes.mapInArrow(best, "user_no INT, item_no BIGINT, score DOUBLE")
+    return tastes.mapInArrow(best, "member INT, item_no BIGINT, score DOUBLE")

@@ -73,14 +73,15 @@ def checkpoint_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
     return saved, {name: measures.get(place) for place, name in enumerate(aggregates)}
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
+def scratch_table(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Cut lineage with a Parquet table in the shared folder.
 
     Unlike a checkpoint, which inherits the size estimate of its plan, a table tells the optimizer its true size.
     Loops that join a result with itself need that, because the estimate is squared at every such join.
+    A filter on the column ``partition_by`` reads only its own part of the table.
     """
     path = scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

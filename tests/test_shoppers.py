@@ -110,7 +110,9 @@ def test_banana_forecast_beats_the_baseline_on_held_out_folds(spark, medium_tabl
     assert result.mean_auc.unique() == pytest.approx([np.mean(areas)]) and np.mean(areas) > 0.7
 
 
-def test_recommendations_are_new_and_complete_across_shelves(table, monkeypatch, as_if_large):
+@pytest.mark.parametrize("users_per_cohort", [1000, 2])
+def test_recommendations_are_new_and_complete_across_shelves(table, monkeypatch, as_if_large, users_per_cohort):
+    monkeypatch.setattr(recommendation, "USERS_PER_COHORT", users_per_cohort)
     monkeypatch.setattr(recommendation, "ITEMS_PER_SHELF", 2)
     bought = [(user, item) for user, items in {1: "abcde", 2: "aa", 3: "bce"}.items() for item in items]
     bought += [(4, None), (None, "z")]
@@ -133,3 +135,12 @@ def test_recommendations_are_bought_more_often_than_the_most_popular_products(sp
     bought_later = set(zip(future.user_id, future.product_name))
     assert len(picks) == len(baseline) and not picks & set(zip(history.user_id, history.product_name))
     assert len(picks & bought_later) > 1.2 * len(baseline & bought_later)
+
+
+def test_every_cohort_recommends_by_its_users_own_taste(table, monkeypatch):
+    monkeypatch.setattr(recommendation, "USERS_PER_COHORT", 20)
+    # Each user has four of the five items of one kind.
+    kinds = {user: "tea" if user < 30 else "coffee" for user in range(60)}
+    rows = [(user, f"{kind} {number}") for user, kind in kinds.items() for number in range(5) if number != user % 5]
+    picks = recommend_new_items(table(rows, "user INT, item STRING"), "user", "item", count=1, rank=2)
+    assert_rows(picks.select("user", "item"), [(user, f"{kind} {user % 5}") for user, kind in kinds.items()])
