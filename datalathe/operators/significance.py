@@ -101,10 +101,11 @@ def normality_test(frame: DataFrame, value: ColumnOrName) -> DataFrame:
     finite = frame.select(F.when(is_finite(value), as_column(value)).alias("value"))
     values, fitted = checkpoint_measuring(finite, mean=F.avg("value"), deviation=F.stddev_samp("value"))
     mean, deviation = (F.lit(fitted[name]).cast("double") for name in ("mean", "deviation"))
-    normal = normal_cdf(F.try_divide(F.col("value") - mean, deviation))
+    steps = value_distribution(values, "value").withColumn("z", F.try_divide(F.col("value") - mean, deviation))
+    normal = normal_cdf("z")
     below, through = F.expr("n_before / n_total"), F.expr("(n_before + n) / n_total")
     gap = F.when(F.col("n") < F.col("n_total"), F.greatest(normal - below, through - normal))
-    summary = value_distribution(values, "value").agg(
+    summary = steps.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
         mean.alias("mean_value"),
         deviation.alias("std_value"),

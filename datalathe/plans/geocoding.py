@@ -57,7 +57,8 @@ LATITUDE_LEVELS = {"min_lat": 0.0, "p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0
 
 def code_locations(lines: DataFrame) -> DataFrame:
     """One row per postal code: its line count, its mean position and the first town that the file gives it."""
-    records = parse_fixed_width(lines, POSTAL_LAYOUT).where("postal_code IS NOT NULL")
+    fields = [field for field in POSTAL_LAYOUT if field.name in ("postal_code", "csd_name", "lat", "lon")]
+    records = parse_fixed_width(lines, fields).where("postal_code IS NOT NULL")
     return records.groupBy("postal_code").agg(
         F.count("*").alias("line_count"),
         F.avg("lat").alias("lat"),

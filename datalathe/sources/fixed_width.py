@@ -46,16 +46,19 @@ def read_layout(spark: SparkSession, path: str) -> list[Field]:
 def parse_fixed_width(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """Cut the non-empty Latin-1 lines into typed fields, keeping ``line_no``.
 
-    Fields are trimmed, and null if empty or beyond the end of a short line. The result is one projection, so fields
-    that a query doesn't use are never cut.
+    Fields are trimmed, and null if empty or beyond the end of a short line. Every field of ``layout`` is cut, so
+    leave out those that aren't needed.
     """
 
-    def value(field: Field) -> Column:
-        # Latin-1 has one byte per character, so fields are cut as bytes; those of an ASCII line need no decoding.
-        raw = f"substring(record_bytes, {field.position}, {field.size})"
-        text = F.expr(f"if(is_ascii, string({raw}), decode({raw}, 'ISO-8859-1'))")
-        return (parse_decimal(F.trim(text)) if field.is_number else trimmed_or_null(text)).alias(field.name)
+    def cut(field: Field) -> Column:
+        # Latin-1 has one byte per character. Cutting bytes needs no walk along the line, as cutting decoded text would.
+        raw = F.substring("record_bytes", field.position, field.size)
+        return F.trim(F.decode(raw, "ISO-8859-1")).alias(field.name)
 
-    is_ascii = F.expr("octet_length(decode(record_bytes, 'ISO-8859-1')) = length(record_bytes)")
-    filled = lines.where("length(record_bytes) > 0").withColumn("is_ascii", is_ascii)
-    return filled.select("line_no", *map(value, layout))
+    def typed(field: Field) -> Column:
+        text = F.col("texts")[field.name]
+        return (parse_decimal(text) if field.is_number else F.nullif(text, F.lit(""))).alias(field.name)
+
+    # The struct keeps the two steps in separate generated methods. As one, they are too large for the JVM to compile.
+    texts = lines.where("length(record_bytes) > 0").select(F.struct("line_no", *map(cut, layout)).alias("texts"))
+    return texts.select("texts.line_no", *map(typed, layout))

@@ -11,6 +11,7 @@ from datalathe.operators.graph.messages import adjacency_of
 from datalathe.operators.graph.pagerank import pagerank
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import frequent_keys, lookup_join, tiled_join
+from datalathe.operators.ordering import with_position
 from datalathe.plans import geocoding, property_roll, shoppers
 from datalathe.runtime import session_settings
 from tests.helpers import assert_rows
@@ -105,3 +106,13 @@ def test_a_result_needs_nothing_that_executors_keep(spark, table):
     ranks = pagerank(Graph.simplify(table([(1, 2), (2, 3), (3, 1)], "src INT, dst INT")))
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
     assert_rows(ranks, [(vertex, 2, 1 / 3) for vertex in (1, 2, 3)])
+
+
+def test_positions_and_joins_outlast_the_loss_of_all_shuffle_files(spark, many_partitions):
+    rows = spark.range(3000).selectExpr("id", "id % 3 AS k")
+    numbered = with_position(rows, ["id"], by=["k"]).select("id", "position")
+    expected = [(number, number // 3) for number in range(3000)]
+    assert_rows(numbered, expected)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(numbered, expected)
