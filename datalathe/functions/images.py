@@ -1,4 +1,4 @@
-"""Column expressions for flattened images and for boxes given as ``[x, y, width, height]``."""
+"""Expressions and helpers for flattened images, and for boxes given as ``[x, y, width, height]``."""
 
 from collections.abc import Sequence
 
@@ -38,24 +38,15 @@ def intensities(content: ColumnOrName) -> Column:
     return decode(as_column(content))
 
 
-def centre_crop(image: ColumnOrName, side: int) -> Column:
-    """The middle square of a photo from Spark's image source, scaled to ``side`` pixels.
+def centre_crop(height: int, width: int, data: bytes, side: int) -> np.ndarray:
+    """The middle square of one photo from Spark's image source, scaled to ``side`` pixels.
 
     The result holds red, green and blue from 0 to 1, row by row. Grey is repeated in all three, and alpha is ignored.
     """
-
-    def crop(height: int, width: int, data: bytes) -> np.ndarray:
-        stored = np.frombuffer(data, np.uint8).reshape(height, width, -1)
-        channels = stored.transpose(2, 0, 1)[[2, 1, 0] if stored.shape[2] > 1 else [0, 0, 0]]
-        rows, columns = (_scaling_weights(length, CROP_SHARE * min(height, width), side) for length in (height, width))
-        return (rows @ channels @ columns.T).transpose(1, 2, 0).ravel() / 255
-
-    @F.arrow_udf("array<double>")
-    def crops(heights: pa.Array, widths: pa.Array, data: pa.Array) -> pa.Array:
-        photos = zip(heights.to_pylist(), widths.to_pylist(), (photo.as_buffer() for photo in data))
-        return pa.array([crop(*photo) for photo in photos], pa.list_(pa.float64()))
-
-    return crops(*(as_column(image)[field] for field in ("height", "width", "data")))
+    stored = np.frombuffer(data, np.uint8).reshape(height, width, -1)
+    channels = stored.transpose(2, 0, 1)[[2, 1, 0] if stored.shape[2] > 1 else [0, 0, 0]]
+    rows, columns = (_scaling_weights(length, CROP_SHARE * min(height, width), side) for length in (height, width))
+    return (rows @ channels @ columns.T).transpose(1, 2, 0).ravel() / 255
 
 
 def normalize_channels(

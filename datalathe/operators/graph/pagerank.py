@@ -35,7 +35,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-7) -> Da
         final = until_quiet(start, step, active=f"abs(rank - earlier) > {tolerance!r}D * rank")
     ranks = adjacency.vertices.join(final.hint("merge"), graph.vertex_key)
     if graph.by:
-        sized = lookup_join(ranks, ranks.groupBy(*graph.by).count(), graph.by)
+        sized = lookup_join(ranks, adjacency.vertices.groupBy(*graph.by).count(), graph.by)
     else:
         sized = ranks.withColumn("count", F.lit(adjacency.vertex_count))
     return sized.select(*graph.vertex_key, "degree", (F.col("rank") / F.col("count")).alias("pagerank"))

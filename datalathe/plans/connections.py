@@ -27,7 +27,7 @@ SERVER_WINDOWS = SlidingWindows("server_name", "ts", "sent", length_seconds=600,
 
 def valid_connections(log: DataFrame, layout: VectorLayout = LAYOUT) -> DataFrame:
     """Each connection with a valid vector, once, parsed into ``categories`` and ``numbers`` and checkpointed."""
-    return checkpoint(layout.parse(spread(log.select("conn_id", "features").distinct(), source=log), "features"))
+    return checkpoint(layout.parse(spread(log.select("conn_id", "features")).distinct(), "features"))
 
 
 def fit_detector(

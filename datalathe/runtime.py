@@ -116,15 +116,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(frame: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a small input, ahead of costly work on its rows. Large inputs pass untouched.
+def spread(frame: DataFrame) -> DataFrame:
+    """Give every core a share of a small file scan, ahead of costly work on its rows. Large scans pass untouched.
 
-    Rows are shared out by their first column, which should be an id. ``frame`` is a scan, or else ``source`` is the
-    scan that it came from. The number of splits alone doesn't tell the size, since a file with one row group leaves
-    all but one of them empty.
+    Rows are shared out by their first column, which should be an id. The number of splits alone doesn't tell the size,
+    since a file with one row group leaves all but one of them empty.
     """
-    cores, scan = frame.sparkSession.sparkContext.defaultParallelism, frame if source is None else source
-    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() < 2 * cores
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_small = len(frame.inputFiles()) < cores and frame.rdd.getNumPartitions() < 2 * cores
     return frame.repartition(cores, frame[0]) if is_small else frame
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.functions.numeric import parse_decimal
-from datalathe.functions.text import trimmed_or_null
 from datalathe.runtime import collect_bounded
 from datalathe.sources.delimited import header_names, read_csv
 

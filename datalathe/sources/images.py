@@ -4,10 +4,15 @@ Every reader returns one row per file with its ``image_name``, ``split_name``, `
 name is the file's without its extension. Classes are numbered alphabetically from 0 over all splits.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.functions.images import centre_crop, intensities, normalize_channels
+from datalathe.functions.vectors import from_matrix, row_blocks
 from datalathe.operators.encoding import label_index
 from datalathe.operators.joins import lookup_join
 from datalathe.runtime import task_count
@@ -30,13 +35,24 @@ def read_photos(spark: SparkSession, root: str, side: int) -> DataFrame:
 
     A file that can't be decoded fails the job, which names it.
     """
+
+    def crop(photo: dict) -> np.ndarray:
+        if photo["height"] < 1:
+            raise ValueError(f"not a photo: {photo['origin']}")
+        return centre_crop(photo["height"], photo["width"], photo["data"], side)
+
+    def crop_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Small photos grow when they are scaled, so a batch is passed on in pieces.
+        for block in (batch[rows] for batch in batches for rows in row_blocks(len(batch), 3 * side * side)):
+            pixels = np.stack([crop(photo) for photo in block.to_pylist()])
+            yield pa.record_batch({"origin": block["origin"], "pixels": from_matrix(pixels)})
+
+    photos = _files(spark, root, "image").select("image.*")
+    cropped = photos.mapInArrow(crop_batches, "origin STRING, pixels ARRAY<DOUBLE>")
     # The image source reports its paths with URL escapes, in which a plus is not a blank.
-    path = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
-    undecodable = F.raise_error(F.concat(F.lit("not a photo: "), path))
-    image = F.when(F.col("image.height") > 0, F.col("image")).otherwise(undecodable)
-    decoded = _files(spark, root, "image").select(path.alias("path"), image.alias("image"))
-    photos = _labelled(decoded, "image", listing=_files(spark, root, "binaryFile"))
-    return photos.withColumn("pixels", normalize_channels(centre_crop("image", side))).drop("image")
+    path = F.url_decode(F.replace("origin", F.lit("+"), F.lit("%2B")))
+    normalized = cropped.select(path.alias("path"), normalize_channels("pixels").alias("pixels"))
+    return _labelled(normalized, "pixels", listing=_files(spark, root, "binaryFile"))
 
 
 def _files(spark: SparkSession, root: str, source: str) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from datalathe.cli import main
+from datalathe.jobs import JOBS
+from datalathe.jobs.queries import available_queries
 from datalathe.plans import faculty, geocoding, listings
 from datalathe.sources.delimited import read_csv, write_csv
 from datalathe.sources.tables import load_table
@@ -260,3 +262,9 @@ def test_image_jobs(run, table, text_file, tmp_path):
     assert run("regress-boxes", images=tmp_path / "images", side=4)[0]["mean_iou"] > 0.9
     report, _ = run("evaluate-detections", boxes=tmp_path / "boxes", detections=tmp_path / "found")
     assert report == {"mean_average_precision": 0.5}
+
+
+def test_the_guide_names_every_job_and_query():
+    guide = "".join((Path(__file__).parents[1] / name).read_text() for name in ("README.md", "docs/queries.md"))
+    names = [*available_queries(), *(job.__name__.replace("_", "-") for job in JOBS)]
+    assert [name for name in names if name not in guide] == []
