@@ -4,8 +4,7 @@ The explainers score thousands of variants of every row. Doing that in numpy, ne
 shuffling those variants as Spark rows.
 """
 
-import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,11 +14,13 @@ from pyspark.ml.classification import (
     GBTClassifier,
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from datalathe.operators.linear import training_rows
+from datalathe.runtime import scratch_path
 
 # From a matrix with one row per example to each example's probability of label 1.
 Predictor = Callable[[np.ndarray], np.ndarray]
@@ -27,8 +28,6 @@ BlackBox = GBTClassificationModel | MultilayerPerceptronClassificationModel
 # A leaf's value, or the feature and threshold of a split with the trees for "at most" and "above".
 Tree = float | tuple[int, float, "Tree", "Tree"]
 
-_TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 
 def fit_boosted_trees(training: DataFrame, label: str, trees: int = 12, depth: int = 4, seed: int = 0) -> BlackBox:
     """Gradient-boosted trees on the array column ``features``."""
@@ -50,11 +49,28 @@ def with_probability(rows: DataFrame, model: BlackBox) -> DataFrame:
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 
+def read_trees(spark: SparkSession, model: GBTClassificationModel | RandomForestClassificationModel) -> list[Tree]:
+    """An ensemble's trees, from the node table of its saved form. A forest's leaves hold their share of label 1."""
+    folder = scratch_path(spark, "trees")
+    model.save(folder)
+    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{folder}/data").collect()}
+
+    def subtree(tree: int, number: int) -> Tree:
+        node = nodes[tree, number]
+        if node.leftChild >= 0:
+            branches = subtree(tree, node.leftChild), subtree(tree, node.rightChild)
+            return node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], *branches
+        if isinstance(model, GBTClassificationModel):
+            return node.prediction
+        return node.impurityStats[1] / sum(node.impurityStats)
+
+    return [subtree(tree, 0) for tree in range(len(model.treeWeights))]
+
+
 def as_predictor(model: BlackBox) -> Predictor:
     """The model as a function that tasks can call on a matrix."""
     if isinstance(model, GBTClassificationModel):
-        lines = _TREE_LINE.finditer(model.toDebugString)
-        return _BoostedTrees([(weight, _read_tree(lines)) for weight in model.treeWeights])
+        return _BoostedTrees(list(zip(model.treeWeights, read_trees(SparkSession.active(), model))))
     weights, layers = model.weights.toArray(), []
     for inputs, outputs in pairwise(model.getLayers()):
         matrix, bias, weights = np.split(weights, [inputs * outputs, (inputs + 1) * outputs])
@@ -91,8 +107,3 @@ class _Perceptron:
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margin, -700)))
-
-
-def _read_tree(lines: Iterator[re.Match]) -> Tree:
-    feature, threshold, leaf = next(lines).groups()
-    return float(leaf) if leaf else (int(feature), float(threshold), _read_tree(lines), _read_tree(lines))

@@ -26,6 +26,8 @@ logger = logging.getLogger(__name__)
 
 # A task merges this many Arrow batches at a time: two million arcs, at Spark's default batch size.
 BATCHES_PER_MERGE = 200
+# A task with few edges finds little to merge, so a small graph is not spread more thinly than this.
+MIN_EDGES_PER_TASK = 250_000
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -44,14 +46,17 @@ def connected_components(graph: Graph) -> DataFrame:
     )
 
 
-def component_labels(graph: Graph) -> DataFrame:
-    """Every ``vertex`` with a ``label``: some vertex of its component, the same for all of them."""
+def component_labels(graph: Graph, edge_count: int | None = None) -> DataFrame:
+    """Every ``vertex`` with a ``label``: some vertex of its component, the same for all of them.
+
+    Giving the ``edge_count``, if it is known, saves contractions on a graph that is small for its cluster.
+    """
     keys, contractions, remaining = graph.vertex_key, [], graph
     for seed in count():
-        labels, remaining = _contract(remaining, seed)
+        labels, remaining = _contract(remaining, edge_count, seed)
         contractions.append(labels)
         logger.info("contraction %d grouped %d vertices", len(contractions), labels.row_count)
-        if remaining.edges.isEmpty():
+        if not (edge_count := remaining.edges.count()):
             break
 
     final = contractions.pop()
@@ -62,7 +67,7 @@ def component_labels(graph: Graph) -> DataFrame:
     return final.table
 
 
-def _contract(graph: Graph, seed: int) -> tuple[Lookup, Graph]:
+def _contract(graph: Graph, edge_count: int | None, seed: int) -> tuple[Lookup, Graph]:
     """The ``label`` of one group of each vertex, and the graph of the groups."""
     by, keys = list(graph.by), graph.vertex_key
 
@@ -71,7 +76,10 @@ def _contract(graph: Graph, seed: int) -> tuple[Lookup, Graph]:
             yield from _local_groups(pa.Table.from_batches(some), by).to_batches()
 
     # Ranges keep a vertex's arcs together, yet let those of a hub span several tasks.
-    arcs = graph.arcs().repartitionByRange(*keys, "neighbor").sortWithinPartitions(*keys)
+    arcs = graph.arcs().repartitionByRange(*keys, "neighbor")
+    if edge_count is not None:
+        arcs = arcs.coalesce(edge_count // MIN_EDGES_PER_TASK + 1)
+    arcs = arcs.sortWithinPartitions(*keys)
     drawn = arcs.withColumns({f"{end}_draw": random_order(end, seed=seed) for end in ("vertex", "neighbor")})
     memberships = checkpoint(drawn.mapInArrow(merge, arcs.withColumnRenamed("neighbor", "group").schema))
     labels = Lookup(memberships.groupBy(*keys).agg(F.min("group").alias("label")), keys)

@@ -4,6 +4,7 @@ Anything that cuts lineage goes to the shared folder named by ``spark.checkpoint
 costs only the tasks that it was running.
 """
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -12,7 +13,7 @@ from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -142,8 +143,23 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str | Stru
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast an object of bounded size together with its code, which a plain broadcast expects to be installed."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark work, such as the fits of a parameter grid, side by side."""
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+class _WithCode:
+    """Unpickles as the value that it wraps."""
+
+    def __init__(self, value: Any):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
