@@ -1,7 +1,5 @@
 """The array helpers agree with plain Python on arbitrary input."""
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings

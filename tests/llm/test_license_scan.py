@@ -18,8 +18,8 @@ def test_matches_equal_those_of_all_pairs(documents, percent):
     rows = plain.in_order(scan_licenses(docs, templates, threshold=percent / 100))
     for row, own in zip(rows, blocks, strict=True):
         pairs = [(b, t, set(block.split()), words) for b, block in enumerate(own) for t, words in enumerate(wanted)]
-        expected = [(b, t, f"t{t}", len(x & y) / len(y)) for b, t, x, y in pairs if 100 * len(x & y) >= percent * len(y)]
-        assert list(map(tuple, row.matches)) == expected
+        scored = [(b, t, f"t{t}", len(block & words) / len(words)) for b, t, block, words in pairs]
+        assert list(map(tuple, row.matches)) == [match for match in scored if match[-1] >= percent / 100]
     assert sum(len(row.matches) for row in rows) > 50
 
 
