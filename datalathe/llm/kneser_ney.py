@@ -9,6 +9,7 @@ N-grams travel as sorted, delta-coded and compressed runs, at about three bytes
 vocabulary with its unigram counts is broadcast, and its size is bounded by the share that a word needs to be in it.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -39,6 +40,8 @@ _EDGE, _RARE, _FIRST_WORD = range(3)
 _BATCH_BYTES = 1 << 21
 _RUN = "model STRING, shard INT, order INT, size INT, keys ARRAY<BINARY>, values ARRAY<BINARY>"
 _REQUEST = 4
+# Losses are added up as whole multiples of this, so that no result depends on the order of the partial sums.
+_LOSS_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -133,17 +136,18 @@ class NgramModels:
                 last = trigrams % lexicon.size
                 lower = orders[0].interpolate(trigrams // lexicon.size**2 * lexicon.size + last, lexicon.unigrams[last])
                 losses = np.log1p(lexicon.rare_types) * (last == _RARE) - np.log(orders[1].interpolate(trigrams, lower))
-                # Multiples of 2**-20 add up exactly, so a result doesn't depend on the order of the partial sums.
-                losses = np.ldexp(np.rint(np.ldexp(losses, 20)), -20)
-                yield {"key": run["owners"], "loss": np.bincount(owners, losses), "n": np.bincount(owners)}
+                sums = np.bincount(owners, np.rint(losses / _LOSS_UNIT)).astype(np.int64)
+                yield {"batch": [run["batch"]], "owners": [run["owners"]], "losses": [sums], "n": [np.bincount(owners)]}
 
-        schema = f"{_RUN}, owners ARRAY<LONG>"
-        requests = map_batches(texts, lambda batch: _requests(batch, lexicons.value), schema, _BATCH_BYTES)
-        requests = requests.withColumn("copy", F.pmod(F.hash("owners"), copies))
+        origin = "batch LONG, owners ARRAY<LONG>"
+        requests = map_batches(texts, lambda batch: _requests(batch, lexicons.value), f"{_RUN}, {origin}", _BATCH_BYTES)
+        requests = requests.withColumn("copy", F.pmod(F.hash("batch"), copies))
         shards = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         joined = shards.unionByName(requests, allowMissingColumns=True)
-        sums = stream_groups(joined, ["model", "shard", "copy"], score, "key LONG, loss DOUBLE, n LONG", ["order"])
-        return sums.groupBy("key").agg((F.sum("loss") / F.sum("n")).alias("log_perplexity"))
+        answer = f"{origin}, losses ARRAY<LONG>, n ARRAY<LONG>"
+        answers = stream_groups(joined, ["model", "shard", "copy"], score, answer, order_by=["order"])
+        means = stream_groups(answers, ["batch"], _mean_losses, "key LONG, log_perplexity DOUBLE")
+        return means.distinct()
 
     def _copies(self, texts: DataFrame) -> Column:
         """How many tasks share each shard of a row's ``model``, given how much text that model has to score."""
@@ -229,8 +233,11 @@ def _counted(batch: pa.RecordBatch, lexicons: dict[str, Lexicon]) -> Columns:
 
 
 def _requests(batch: pa.RecordBatch, lexicons: dict[str, Lexicon]) -> Columns:
-    """A batch's trigrams as one run per shard. Their values point into the run's ``owners``, which are row keys."""
-    runs, owner_keys = [], []
+    """A batch's trigrams as one run per shard. Their values point into the run's ``owners``, which are row keys.
+
+    The lowest key names the ``batch``, to which the shards' answers return.
+    """
+    runs, batches, owner_keys = [], [], []
     for name, lexicon, rows in _by_model(batch, lexicons):
         row_keys, firsts = np.unique(rows["key"].to_numpy(), return_index=True)
         keys, owners = lexicon.trigrams(Texts.of(rows["text"].take(firsts)))
@@ -239,8 +246,18 @@ def _requests(batch: pa.RecordBatch, lexicons: dict[str, Lexicon]) -> Columns:
         for shard, part in lexicon.by_shard(keys):
             is_present = np.bincount(owners[part], minlength=len(row_keys)) > 0
             runs.append(_pack_run(name, shard, _REQUEST, keys[part], (np.cumsum(is_present) - 1)[owners[part]]))
+            batches.append(row_keys[0])
             owner_keys.append(row_keys[is_present])
-    return _columns(runs) | {"owners": owner_keys}
+    return _columns(runs) | {"batch": batches, "owners": owner_keys}
+
+
+def _mean_losses(batch: tuple, answers: Iterator[dict]) -> Iterator[Columns]:
+    """Add up what all shards answered for the texts of one batch."""
+    losses, tokens = Counter(), Counter()
+    for answer in answers:
+        losses.update(dict(zip(answer["owners"], answer["losses"])))
+        tokens.update(dict(zip(answer["owners"], answer["n"])))
+    yield {"key": list(losses), "log_perplexity": [loss / tokens[key] * _LOSS_UNIT for key, loss in losses.items()]}
 
 
 def _continuations(run: dict, lexicon: Lexicon) -> Iterator[tuple]:
