@@ -21,11 +21,15 @@ _COMPARED_AT_ONCE = 1 << 22
 
 @dataclass(frozen=True)
 class Parse:
-    """The phrases of some texts, as spans of their bytes. ``bounds`` tells which phrases belong to which text."""
+    """The phrases of some texts, as spans of their bytes. ``bounds`` tells which phrases belong to which text.
+
+    A phrase ``is_whole`` if it has a trigger at both ends. Only then are its bytes a phrase wherever they occur.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    is_whole: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts, hashes: RollingHash, spacing: int = TRIGGER_SPACING) -> "Parse":
@@ -35,11 +39,13 @@ class Parse:
         opens[: len(windows)] = windows < (1 << 64) // spacing
         overhang = np.minimum(lengths, TRIGGER_BYTES - 1)
         opens[ranges(texts.bounds[1:] - overhang, overhang)] = False
+        is_trigger = opens.copy()
         opens[texts.bounds[:-1][lengths > 0]] = True
         starts = np.flatnonzero(opens)
         bounds, ends = np.searchsorted(starts, texts.bounds), np.roll(starts, -1) + TRIGGER_BYTES
-        ends[bounds[1:][lengths > 0] - 1] = texts.bounds[1:][lengths > 0]
-        return cls(starts, ends, bounds)
+        lasts, is_whole = bounds[1:][lengths > 0] - 1, is_trigger[starts]
+        ends[lasts], is_whole[lasts] = texts.bounds[1:][lengths > 0], False
+        return cls(starts, ends, bounds, is_whole)
 
 
 def sorted_suffixes(texts: Texts, depth: int) -> np.ndarray:

@@ -73,11 +73,13 @@ def _open_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     phrases = map_batches(texts, _phrases, "phrase LONG, key LONG, span LONG")
     dictionary = phrases.groupBy("phrase").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("key", "span")))
     unique = dictionary.where("n = 1").groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    stretches = F.zip_with(
-        F.array_prepend("spans", -1 << 32),
-        F.array_append("spans", F.lit(_BEYOND_ANY_TEXT).cast("long")),
-        lambda before, after: F.shiftleft(_start(before) + 1, 32) + _end(after) - 1,
-    )
+
+    def between(before: Column, after: Column) -> Column:
+        """The windows that start after one phrase's start, and up to the next one's without reaching its end."""
+        return F.shiftleft(_start(before) + 1, 32) + F.least(_end(after) - 1, _start(after) + min_bytes)
+
+    beyond = _BEYOND_ANY_TEXT << 32 | _BEYOND_ANY_TEXT
+    stretches = F.zip_with(F.array_prepend("spans", -1 << 32), F.array_append("spans", beyond), between)
     long_enough = F.filter(stretches, lambda span: _end(span) - _start(span) >= min_bytes)
     return unique.select("key", long_enough.alias("stretches"))
 
@@ -138,7 +140,7 @@ def _phrases(batch: pa.RecordBatch) -> Columns:
     texts = Texts.of(batch["text"])
     hashes = RollingHash(texts.data)
     parse = Parse.of(texts, hashes)
-    counted = np.flatnonzero(parse.ends - parse.starts >= _COUNTED_PHRASE_BYTES)
+    counted = np.flatnonzero(parse.is_whole & (parse.ends - parse.starts >= _COUNTED_PHRASE_BYTES))
     starts, ends, owners = parse.starts[counted], parse.ends[counted], owners_of(parse.bounds)[counted]
     origins = texts.bounds[owners]
     return {
