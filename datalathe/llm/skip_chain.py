@@ -25,6 +25,9 @@ TOLERANCE = 0.01
 PENALTY = 0.01
 STEP_SIZE = 0.6
 
+# A word that comes three times at one short distance is part of looping debris. Such mentions are no independent
+# evidence, and edges between them would let a belief feed on itself. They get a feature instead.
+_LONGEST_LOOP = 24
 _REACH = max(map(abs, CONTEXT))
 _ROUNDS_PER_CHECK = 3
 _OUTSIDE_TEXT, _SIGN, _LOWER, _TITLE, _UPPER, _INITIAL, _MIXED, _UPPER_CODE, _DIGITS = range(9)
@@ -53,14 +56,19 @@ class TokenGraph:
         pair_at = shape_at * _SHAPES + np.roll(shape_at, -1)
         features = [values.take(places + offset) for values in (word_at, pair_at) for offset in CONTEXT]
 
-        is_linked = ~np.isin(shapes, [_SIGN, _LOWER]) & (lengths >= 3) & (places_in(folded, unlinked) < 0)
         stems = pc.utf8_rtrim(folded, "s").dictionary_encode().indices.to_numpy()
-        linked = np.flatnonzero(is_linked[tokens.ids])
-        keys = owners[linked] * len(stems) + stems[tokens.ids[linked]]
+        marked = np.flatnonzero(~np.isin(shapes, [_SIGN, _LOWER])[tokens.ids])
+        keys = owners[marked] * len(stems) + stems[tokens.ids[marked]]
         order = sort_order(keys)
-        linked, is_edge = linked[order], np.diff(keys[order]) == 0
-        is_edge &= np.diff(linked) > 1
-        return cls(np.array(features), tokens.bounds, linked[:-1][is_edge], linked[1:][is_edge])
+        is_similar = np.diff(keys[order]) == 0
+        earlier, later = marked[order[:-1][is_similar]], marked[order[1:][is_similar]]
+
+        gaps, loops = later - earlier, np.zeros(len(owners), np.int32)
+        middles = np.flatnonzero((later[:-1] == earlier[1:]) & (gaps[:-1] == gaps[1:]) & (gaps[1:] <= _LONGEST_LOOP))
+        loops[earlier[middles]] = loops[later[middles]] = loops[later[middles + 1]] = 1
+        is_linked = (lengths >= 3) & (places_in(folded, unlinked) < 0)
+        is_edge = is_linked[tokens.ids[later]] & (gaps > 1) & (loops[earlier] + loops[later] < 2)
+        return cls(np.array([*features, loops]), tokens.bounds, earlier[is_edge], later[is_edge])
 
 
 # A graph with the true label of each token.
@@ -87,7 +95,7 @@ class SkipChainField:
     @classmethod
     def fit(cls, batches: Sequence[Annotated], words: int, labels: int, epochs: int) -> "SkipChainField":
         """Maximise the penalised likelihood of the tokens' labels by AdaGrad, one step per batch."""
-        shapes = (2 * len(CONTEXT), max(words + 1, _SHAPES**2), labels), (labels, labels), (labels, labels)
+        shapes = (2 * len(CONTEXT) + 1, max(words + 1, _SHAPES**2), labels), (labels, labels), (labels, labels)
         weights = [np.zeros(shape, np.float32) for shape in shapes]
         field, squares = cls(*weights), [np.ones(shape) for shape in shapes]
         for graph, truth in list(batches) * epochs:

@@ -37,12 +37,12 @@ FUNCTION_WORDS = """
     nicht de la le les et des en un du que pour au el los y por con para se
     """.split()
 # Ways in which debris separates its words.
-DEBRIS = ["!! ", " | ", "### ", "*** ", "%%% ", "$$$ ", "&&& ", " ", ". ", ", "]
+DEBRIS = ["!! ", " | ", "### ", "*** ", "%%% ", "$$$ ", "&&& ", " ", " ", " ", " ", ". ", ", "]
 
 Piece = tuple[str, str | None]
 
 
-def starter_annotations(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
+def starter_annotations(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` with the ``spans`` of its names, addresses, telephone numbers and identifiers."""
     composer = _Composer(seed)
     schema = "text STRING, spans ARRAY<STRUCT<kind STRING, start LONG, end LONG>>"
@@ -88,7 +88,7 @@ class _Composer(random.Random):
         return " ".join(word() + "," * (self.random() < 0.08 and place < count - 1) for place in range(count))
 
     def _debris(self) -> str:
-        case, separator = self.choice([str.upper, str.title, str.lower]), self.choice(DEBRIS)
+        case, separator = self.choice([str.upper, str.title, str.title, str.lower]), self.choice(DEBRIS)
         words = [self._filler(1) for _ in range(self.choice([1, 2, 12]))]
         return separator.join(case(self.choice(words)) for _ in range(20))
 
