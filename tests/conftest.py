@@ -20,7 +20,7 @@ def spark():
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -30,13 +30,26 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder of the sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_tables(sample_folder) -> str:
+    return str(sample_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_folder) -> str:
+    return str(sample_folder / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables(sample_folder) -> str:
+    """For models that need a few thousand training rows."""
+    return str(sample_folder / "sf0.1")
 
 
 @pytest.fixture
