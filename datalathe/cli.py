@@ -4,39 +4,46 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
 from datalathe.jobs import JOBS
 from datalathe.jobs.output import Output
-from datalathe.runtime import build_session
+from datalathe.runtime import build_session, session_settings
+from datalathe.sources.delimited import MULTILINE_SETTING
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="datalathe", description="Run a data preparation or analysis job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=description.splitlines()[0])
         command.description = description
         command.set_defaults(job=job)
         command.add_argument("--output", required=True, help="the folder for the results")
+        command.add_argument(
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            help="whether delimited input has line breaks inside quotes; if so, each file is read by one task",
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job and print its report as JSON. Progress is logged to standard error."""
-    options = vars(build_parser().parse_args(arguments))
-    job, folder = options.pop("job"), options.pop("output")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, folder, multiline = options.pop("job"), options.pop("output"), options.pop("multiline")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("datalathe").setLevel(logging.INFO)
     spark = build_session(f"datalathe {job.__name__}")
-    print(json.dumps(job(spark, Output(spark, folder), **options), indent=2, default=str))
+    with session_settings(spark, {} if multiline is None else {MULTILINE_SETTING: str(multiline)}):
+        print(json.dumps(job(spark, Output(spark, folder), **options), indent=2, default=str))
 
 
 def _option(parameter: inspect.Parameter) -> dict:

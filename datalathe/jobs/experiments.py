@@ -52,7 +52,7 @@ def match_subjects(
     Ties go to the lowest id. With ``by_file_order`` subjects are identified by their row number instead, so that ties
     go to the first in the file; the table row_numbers leads back to the ids.
     """
-    frame = read_numeric_records(spark, subjects, id_type)
+    frame = read_numeric_records(spark, subjects, id_type, [treatment, outcome, *covariates])
     if by_file_order:
         frame = with_file_order(frame, "row_no")
         out.table("row_numbers", frame.select(frame[0], frame[1]))
@@ -76,7 +76,7 @@ def model_treatment_effect(
     common_causes: Sequence[str] = COVARIATES,
 ) -> Report:
     """Estimate the effect over everyone given its common causes, and write each subject's counterfactual outcome."""
-    frame = read_numeric_records(spark, subjects, id_type)
+    frame = read_numeric_records(spark, subjects, id_type, [treatment, outcome, *common_causes])
     study = Study.declare(frame, frame.columns[0], treatment, outcome, common_causes)
     counterfactuals = out.table("counterfactuals", study.modelled_effects())
     return {"two_regressions": report_row(effect_summary(counterfactuals)), **report_row(adjusted_effects(study))}

@@ -5,8 +5,11 @@ breaks and read the empty text as null. With the options here a table reads back
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
+from datalathe.functions.columns import quoted
+
+MULTILINE_SETTING = "spark.datalathe.csv.multiline"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -18,18 +21,28 @@ _UNUSED_NULL_MARKER = "\0null\0"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType, separator: str = ",", multiline: bool | None = None
+    spark: SparkSession, path: str, schema: str | StructType, separator: str = ",", multiline: bool = False
 ) -> DataFrame:
-    """Read delimited files whose columns are those of ``schema``, in that order. A malformed record fails the job.
+    """Read delimited files that have the columns of ``schema``. A malformed record fails the job.
+
+    A header with exactly the declared names may have them in any order. Any other is matched by position, and refused
+    if it has a declared name in another place.
 
-    ``multiline`` allows line breaks inside quoted fields, and is on by default if the schema has text columns. Such
-    files can't be split, so each is read by one task; turn it off for large files known to have no such breaks.
+    ``multiline`` allows line breaks inside quoted fields. Such files can't be split, so each is read by one task. The
+    setting ``spark.datalathe.csv.multiline`` overrides it.
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if multiline is None:
-        multiline = any(isinstance(field.dataType, StringType) for field in struct)
-    reader = spark.read.schema(struct).options(**_DIALECT)
-    return reader.csv(path, sep=separator, multiLine=multiline, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
+    multiline = spark.conf.get(MULTILINE_SETTING, str(multiline)).lower() == "true"
+    declared = [name.lower() for name in struct.names]
+    found = [name.lower() for name in header_names(spark, path, separator)]
+    stored = struct
+    if sorted(found) == sorted(declared):
+        stored = StructType([struct[declared.index(name)] for name in found])
+    elif any(name in declared and declared.index(name) != place for place, name in enumerate(found)):
+        raise ValueError(f"the header of {path} has {found}, but {declared} are declared")
+    reader = spark.read.schema(stored).options(**_DIALECT)
+    records = reader.csv(path, sep=separator, multiLine=multiline, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
+    return records.select(*map(quoted, struct.names))
 
 
 def header_names(spark: SparkSession, path: str, separator: str = ",") -> list[str]:

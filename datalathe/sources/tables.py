@@ -1,5 +1,7 @@
 """The schemas of the tables that the ready-made analyses read, and how to load them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from datalathe.functions.columns import quoted
@@ -23,12 +25,16 @@ COVER_FEATURES = [*COVER_MEASURES, *(f"wilderness_{n}" for n in range(1, 5)), *(
 # TIMESTAMP reads the same values as instants, which event-time windows need.
 SCHEMAS = {
     "connection_log": "conn_id BIGINT, ts TIMESTAMP, server_name STRING, features STRING",
+    "corpus_sentences": """
+        sentence_id BIGINT, split_name STRING, sentence STRING,
+        annotation ARRAY<STRUCT<token STRING, lemma STRING, pos STRING, dependency STRING>>""",
     "customer": "c_custkey BIGINT",
-    "documents": "doc_id BIGINT, text STRING",
+    "documents": "doc_id BIGINT, text STRING, source STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE",
     "faculty_pages": "page_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, html STRING",
     "forest_cover": ", ".join(["cell_id BIGINT", *(f"{name} INT" for name in COVER_FEATURES), "cover_type INT"]),
+    "labels": "doc_id BIGINT, toxic INT",
     "lineitem": "l_orderkey BIGINT, l_partkey BIGINT",
     "network_edges": "src BIGINT, dst BIGINT, network STRING",
     "order_products": """
@@ -36,6 +42,9 @@ SCHEMAS = {
         aisle_id BIGINT, department STRING, reordered INT""",
     "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_orderdate TIMESTAMP_NTZ",
     "part": "p_partkey BIGINT, p_brand STRING",
+    "photo_network": """
+        layer_no BIGINT, shape ARRAY<INT>, weights ARRAY<FLOAT>, biases ARRAY<FLOAT>, class_names ARRAY<STRING>""",
+    "photos": "photo_id BIGINT, split_name STRING, class_name STRING, content BINARY",
     "postal_lines": "line_no BIGINT, record_bytes BINARY",
     "product_listings": """
         listing_id BIGINT, shop STRING, title STRING, manufacturer STRING, description STRING, category STRING,
@@ -53,6 +62,8 @@ SCHEMAS = {
     "vocabulary": """
         word STRING, token_id BIGINT, embedding ARRAY<FLOAT>, valence DOUBLE, is_stop BOOLEAN, entity_type STRING""",
 }
+# The tables whose texts hold line breaks. As delimited files they can't be split among tasks, and all others can.
+MULTILINE_TABLES = {"documents", "faculty_pages", "property_tax"}
 
 
 def is_parquet(path: str) -> bool:
@@ -65,27 +76,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_records(spark: SparkSession, path: str, schema: str = "", separator: str = ",") -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, schema: str = "", separator: str = ",", multiline: bool = False
+) -> DataFrame:
     """Records from Parquet, which can do without a schema, or from delimited text with a header, which can't."""
     if is_parquet(path):
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if not schema:
         raise ValueError(f"declare the schema of {path}")
-    return read_csv(spark, path, schema, separator)
+    return read_csv(spark, path, schema, separator, multiline)
 
 
-def read_numeric_records(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
-    """Records from Parquet, or from a CSV file whose first column is an id and whose others are all numbers."""
+def read_numeric_records(
+    spark: SparkSession, path: str, id_type: str = "bigint", numbers: Collection[str] | None = None
+) -> DataFrame:
+    """Records from Parquet, or from CSV with an id first. Of the rest, all or the named ``numbers`` are not text."""
     if is_parquet(path):
         return spark.read.parquet(path)
-    key, *numbers = map(quoted, header_names(spark, path))
-    schema = ", ".join([f"{key} {id_type}", *(f"{name} DOUBLE" for name in numbers)])
-    return read_csv(spark, path, schema, multiline=False)
+    key, *others = header_names(spark, path)
+    types = (f"{quoted(name)} {'DOUBLE' if numbers is None or name in numbers else 'STRING'}" for name in others)
+    return read_csv(spark, path, ", ".join([f"{quoted(key)} {id_type}", *types]))
 
 
 def read_table(spark: SparkSession, path: str, name: str, separator: str = ",") -> DataFrame:
     """The table ``name`` from Parquet, or from delimited text with a header."""
-    return read_records(spark, path, SCHEMAS[name], separator)
+    return read_records(spark, path, SCHEMAS[name], separator, multiline=name in MULTILINE_TABLES)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
