@@ -8,12 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import ColumnOrName, array_literal, as_column
+from datalathe.functions.png import decode_png
 
 # The red, green and blue statistics of ImageNet, to which pretrained vision networks expect inputs to be normalised.
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
 # Such networks see the middle 224 pixels of a photo whose shorter edge was scaled to 256.
-CROP_SHARE = 224 / 256
+RESIZED_SIDE, CROPPED_SIDE = 256, 224
 
 
 def intersection_over_union(one: ColumnOrName, other: ColumnOrName) -> Column:
@@ -38,15 +39,25 @@ def intensities(content: ColumnOrName) -> Column:
     return decode(as_column(content))
 
 
-def centre_crop(height: int, width: int, data: bytes, side: int) -> np.ndarray:
-    """The middle square of one photo from Spark's image source, scaled to ``side`` pixels.
+def photo_pixels(content: bytes | dict | None) -> np.ndarray | None:
+    """A PNG file or a row of Spark's image source as bytes by row, column and red, green and blue; None if broken."""
+    if not isinstance(content, dict):
+        return decode_png(content or b"")
+    if content["height"] < 1:
+        return None
+    stored = np.frombuffer(content["data"], np.uint8).reshape(content["height"], content["width"], -1)
+    return stored[:, :, [2, 1, 0] if stored.shape[2] > 1 else [0, 0, 0]]
 
-    The result holds red, green and blue from 0 to 1, row by row. Grey is repeated in all three, and alpha is ignored.
+
+def network_input(pixels: np.ndarray, block_side: int) -> np.ndarray:
+    """A photo resized bilinearly, cropped to its middle, normalised, and averaged over square blocks.
+
+    All but the normalisation is one matrix per axis, so the resized picture is never made.
     """
-    stored = np.frombuffer(data, np.uint8).reshape(height, width, -1)
-    channels = stored.transpose(2, 0, 1)[[2, 1, 0] if stored.shape[2] > 1 else [0, 0, 0]]
-    rows, columns = (_scaling_weights(length, CROP_SHARE * min(height, width), side) for length in (height, width))
-    return (rows @ channels @ columns.T).transpose(1, 2, 0).ravel() / 255
+    shorter = min(pixels.shape[:2])
+    rows, columns = (_axis_weights(size, size * RESIZED_SIDE // shorter, block_side) for size in pixels.shape[:2])
+    blocks = (rows @ pixels.transpose(2, 0, 1) @ columns.T).transpose(1, 2, 0)
+    return (blocks / 255 - CHANNEL_MEANS) / CHANNEL_DEVIATIONS
 
 
 def normalize_channels(
@@ -69,12 +80,9 @@ def denormalize_channels(
     return F.transform(as_column(pixels), restored)
 
 
-def _scaling_weights(length: int, span: float, side: int) -> np.ndarray:
-    """How much each of ``length`` pixels gives to each of ``side`` pixels that cover their middle ``span``.
-
-    The interpolation is linear, and widens when shrinking so that fine patterns are averaged and not skipped.
-    """
-    step = span / side
-    centres = (length - span) / 2 + (np.arange(side) + 0.5) * step
-    weights = np.maximum(1 - np.abs(np.arange(length) + 0.5 - centres[:, None]) / max(step, 1), 0)
-    return weights / weights.sum(axis=1, keepdims=True)
+def _axis_weights(length: int, resized: int, block_side: int) -> np.ndarray:
+    """How much each of ``length`` pixels gives to each block. Pixel centres lie at halves, and edges are repeated."""
+    kept = (resized - CROPPED_SIDE) // 2 + np.arange(CROPPED_SIDE)
+    centres = np.clip((kept + 0.5) * length / resized - 0.5, 0, length - 1)
+    weights = np.maximum(1 - np.abs(np.arange(length) - centres[:, None]), 0)
+    return weights.reshape(-1, block_side, length).mean(axis=1)

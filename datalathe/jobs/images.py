@@ -1,15 +1,14 @@
 """Jobs on images. A folder holds them in files named ``split/class/image``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.jobs.output import Output, Report, report_row, report_rows
 from datalathe.operators.detection import HIT_OVERLAP, detection_metrics, learn_boxes, prepare_images
 from datalathe.operators.evaluation import accuracy
-from datalathe.operators.transfer import classify_by_features, with_network_features
+from datalathe.operators.transfer import Network, classify_by_features, recognise
 from datalathe.sources.images import read_normalized_images, read_photos
+from datalathe.sources.tables import read_table
 
 
 def normalize_images(spark: SparkSession, out: Output, *, folder: str) -> Report:
@@ -23,16 +22,17 @@ def normalize_images(spark: SparkSession, out: Output, *, folder: str) -> Report
     }
 
 
-def classify_images(
-    spark: SparkSession, out: Output, *, folder: str, network: str, side: int = 224, shape: Sequence[int] = ()
-) -> Report:
-    """Classify photos by a pretrained ONNX ``network`` and a new last layer, which is saved too.
+def label_photos(spark: SparkSession, out: Output, *, folder: str, network: str) -> Report:
+    """Label every photo below a folder with the likeliest class of a ``network``, a Parquet table of its layers."""
+    labelled = recognise(read_photos(spark, folder), Network.from_table(read_table(spark, network, "photo_network")))
+    counts = out.table("labels", labelled.drop("features", "class_index")).groupBy("label").count()
+    return {"labels": report_rows(counts.orderBy(F.desc("count"), "label"))}
+
 
-    Photos are cropped and scaled to the ``side`` that the network takes. Given a ``shape`` (height, width, channels),
-    the files are instead taken for raw bytes of that shape.
-    """
-    images = read_normalized_images(spark, folder) if shape else read_photos(spark, folder, side)
-    embedded = with_network_features(images, network, shape or (side, side, 3))
+def classify_images(spark: SparkSession, out: Output, *, folder: str, network: str) -> Report:
+    """Classify photos by the features of a pretrained ``network`` and a new last layer, which is saved too."""
+    pretrained = Network.from_table(read_table(spark, network, "photo_network"))
+    embedded = recognise(read_photos(spark, folder), pretrained).drop("label", "probability")
     classified = out.table("classes", classify_by_features(embedded, layer_path=out.path("last_layer")))
     scores = classified.groupBy("split_name").agg(accuracy("class_index", "predicted_index").alias("accuracy"))
     return {"splits": report_rows(scores.orderBy("split_name"))}

@@ -1,50 +1,87 @@
-"""Transfer learning: a pretrained network as a fixed feature extractor, and a newly fitted last layer."""
+"""Running a pretrained convolutional network over photos, as it is or with a newly fitted last layer."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.functions.vectors import from_matrix, row_blocks, to_matrix
+from datalathe.functions.images import network_input, photo_pixels
+from datalathe.functions.vectors import from_matrix
 from datalathe.operators.linear import training_rows
-from datalathe.runtime import checkpoint
+from datalathe.runtime import broadcast_model, checkpoint
 
-MAX_NETWORK_BYTES = 1 << 30
+MAX_WEIGHTS = 20_000_000
+PHOTOS_AT_ONCE = 128
+_RECOGNISED = "width INT, height INT, features ARRAY<DOUBLE>, label STRING, probability DOUBLE"
 
 
-def with_network_features(images: DataFrame, network_path: str, shape: Sequence[int]) -> DataFrame:
-    """Replace ``pixels`` by the ``features`` that an ONNX network computes from them. Needs ``onnxruntime``.
+@dataclass(frozen=True)
+class Network:
+    """Block averages, rectified convolutions without padding, a mean over all positions, and one score per class.
 
-    ``pixels`` is a flattened image of the ``shape`` height, width and channels. A network with a four-dimensional input
-    gets batches with the channels first; any other gets the flat rows.
+    Each layer has its weights by output, input, row and column, its biases and its stride.
     """
-    spark = images.sparkSession
-    network = spark.read.format("binaryFile").load(network_path).where(F.col("length") <= MAX_NETWORK_BYTES).first()
-    if network is None:
-        raise ValueError(f"{network_path} holds no network of at most {MAX_NETWORK_BYTES:,} bytes")
-    weights = spark.sparkContext.broadcast(bytes(network.content))
-
-    @F.arrow_udf("array<float>")
-    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(weights.value, options, providers=["CPUExecutionProvider"])
-        (entry,) = session.get_inputs()
-        for pixels in batches:
-            inputs = to_matrix(pixels).astype(np.float32)
-            if len(entry.shape) == 4:
-                inputs = inputs.reshape(-1, *shape).transpose(0, 3, 1, 2)
-            blocks = (inputs[rows] for rows in row_blocks(len(inputs), inputs[0].size))
-            outputs = [session.run(None, {entry.name: block})[0] for block in blocks]
-            yield from_matrix(np.concatenate(outputs).reshape(len(inputs), -1).astype(np.float32))
-
-    return images.withColumn("features", features("pixels")).drop("pixels")
+
+    layers: list[tuple[np.ndarray, np.ndarray, int]]
+    class_names: list[str]
+    block_side: int
+
+    @classmethod
+    def from_table(cls, layers: DataFrame, block_side: int = 8) -> "Network":
+        """From rows of layer_no, shape (outputs, inputs, kernel side, stride), weights, biases and class_names."""
+        if not 0 < (layers.agg(F.sum(F.size("weights"))).first()[0] or 0) <= MAX_WEIGHTS:
+            raise ValueError(f"a network needs from 1 to {MAX_WEIGHTS:,} weights")
+        rows = sorted(layers.collect(), key=lambda row: row.layer_no)
+        arrays = [(np.reshape(row.weights, [*row.shape[:3], -1]), np.array(row.biases), row.shape[3]) for row in rows]
+        return cls(arrays, rows[-1].class_names, block_side)
+
+    def run(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For pictures by row, column and channel: what the last layer takes in, and its class probabilities."""
+        *convolutions, (output, output_biases, _) = self.layers
+        for weights, biases, stride in convolutions:
+            patches = sliding_window_view(inputs, weights.shape[2:], axis=(1, 2))[:, ::stride, ::stride]
+            inputs = np.maximum(np.tensordot(patches, weights, axes=([3, 4, 5], [1, 2, 3])) + biases, 0)
+        features = inputs.mean(axis=(1, 2))
+        scores = features @ output.reshape(len(output), -1).T + output_biases
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return features, odds / odds.sum(axis=1, keepdims=True)
+
+
+def recognise(photos: DataFrame, network: Network) -> DataFrame:
+    """Replace ``content`` by the photo's size, its ``features``, and its likeliest ``label`` with its ``probability``.
+
+    ``content`` is a PNG file or a row of Spark's image source. If it holds no complete picture, all these are null.
+    """
+    shared = broadcast_model(photos.sparkSession, network)
+
+    def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
+        places, sizes, inputs = [], [], []
+        for content in batch["content"]:
+            pixels = photo_pixels(content.as_py())
+            places.append(None if pixels is None else len(places))
+            pixels = np.zeros((1, 1, 3)) if pixels is None else pixels
+            sizes.append(pixels.shape[:2])
+            inputs.append(network_input(pixels, shared.value.block_side))
+        (features, chances), (heights, widths) = shared.value.run(np.array(inputs)), np.array(sizes, np.int32).T
+        labels = pa.array(shared.value.class_names).take(chances.argmax(axis=1))
+        results = [widths, heights, from_matrix(features), labels, chances.max(axis=1)]
+        described = batch.drop_columns("content")
+        for name, values in zip(["width", "height", "features", "label", "probability"], results):
+            described = described.append_column(name, pa.array(values).take(pa.array(places, pa.int64())))
+        return described
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), PHOTOS_AT_ONCE):
+                yield describe(batch[first : first + PHOTOS_AT_ONCE])
+
+    return photos.mapInArrow(run, f"{photos.drop('content').schema.toNullable().toDDL()}, {_RECOGNISED}")
 
 
 def classify_by_features(
@@ -52,15 +89,18 @@ def classify_by_features(
 ) -> DataFrame:
     """Fit a softmax layer from ``features`` to ``class_index`` on one split, and classify the images of all splits.
 
-    ``features`` is replaced by ``predicted_index`` and its ``confidence``. Given ``layer_path``, the layer is saved.
+    ``features`` is replaced by ``predicted_index`` and its ``confidence``, which are null for an image without features
+    and when there is nothing to train on. Given ``layer_path``, the layer is saved.
     """
-    embedded = checkpoint(images.hint("rebalance"))
-    training = training_rows(embedded.where(F.col("split_name") == training_split), "class_index")
-    layer = LogisticRegression(regParam=ridge, tol=1e-4).fit(training)
+    embedded, others = checkpoint(images.hint("rebalance")), images.drop("features").columns
+    unclassified = [*others, F.expr("int(NULL) AS predicted_index"), F.expr("double(NULL) AS confidence")]
+    usable = embedded.where("features IS NOT NULL")
+    training = usable.where((F.col("split_name") == training_split) & F.col("class_index").isNotNull())
+    if training.isEmpty():
+        return embedded.select(*unclassified)
+    layer = LogisticRegression(regParam=ridge, tol=1e-4).fit(training_rows(training, "class_index"))
     if layer_path:
         layer.save(layer_path)
-    return layer.transform(embedded.withColumn("features", array_to_vector("features"))).select(
-        *(name for name in images.columns if name != "features"),
-        F.col("prediction").cast("int").alias("predicted_index"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
+    scored = layer.transform(usable.withColumn("features", array_to_vector("features")))
+    classified = scored.select(*others, F.col("prediction").cast("int"), F.array_max(vector_to_array("probability")))
+    return embedded.where("features IS NULL").select(*unclassified).union(classified)

@@ -4,15 +4,10 @@ Every reader returns one row per file with its ``image_name``, ``split_name``, `
 name is the file's without its extension. Classes are numbered alphabetically from 0 over all splits.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datalathe.functions.images import centre_crop, intensities, normalize_channels
-from datalathe.functions.vectors import from_matrix, row_blocks
+from datalathe.functions.images import intensities, normalize_channels
 from datalathe.operators.encoding import label_index
 from datalathe.operators.joins import lookup_join
 from datalathe.runtime import task_count
@@ -21,7 +16,7 @@ from datalathe.runtime import task_count
 def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files with their undecoded bytes as ``content``."""
     files = _files(spark, root, "binaryFile")
-    return _labelled(files, "content", listing=files)
+    return _labelled(files, listing=files)
 
 
 def read_normalized_images(spark: SparkSession, root: str) -> DataFrame:
@@ -30,29 +25,12 @@ def read_normalized_images(spark: SparkSession, root: str) -> DataFrame:
     return read_image_folder(spark, root).withColumn("pixels", pixels).drop("content")
 
 
-def read_photos(spark: SparkSession, root: str, side: int) -> DataFrame:
-    """JPEG, PNG, GIF or BMP files of any size, as the normalised ``pixels`` of a middle square with that ``side``.
-
-    A file that can't be decoded fails the job, which names it.
-    """
-
-    def crop(photo: dict) -> np.ndarray:
-        if photo["height"] < 1:
-            raise ValueError(f"not a photo: {photo['origin']}")
-        return centre_crop(photo["height"], photo["width"], photo["data"], side)
-
-    def crop_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Small photos grow when they are scaled, so a batch is passed on in pieces.
-        for block in (batch[rows] for batch in batches for rows in row_blocks(len(batch), 3 * side * side)):
-            pixels = np.stack([crop(photo) for photo in block.to_pylist()])
-            yield pa.record_batch({"origin": block["origin"], "pixels": from_matrix(pixels)})
-
-    photos = _files(spark, root, "image").select("image.*")
-    cropped = photos.mapInArrow(crop_batches, "origin STRING, pixels ARRAY<DOUBLE>")
+def read_photos(spark: SparkSession, root: str) -> DataFrame:
+    """JPEG, PNG, GIF or BMP files of any size, decoded by Spark's image source into ``content``."""
     # The image source reports its paths with URL escapes, in which a plus is not a blank.
-    path = F.url_decode(F.replace("origin", F.lit("+"), F.lit("%2B")))
-    normalized = cropped.select(path.alias("path"), normalize_channels("pixels").alias("pixels"))
-    return _labelled(normalized, "pixels", listing=_files(spark, root, "binaryFile"))
+    path = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
+    photos = _files(spark, root, "image").select(path.alias("path"), F.col("image").alias("content"))
+    return _labelled(photos, listing=_files(spark, root, "binaryFile"))
 
 
 def _files(spark: SparkSession, root: str, source: str) -> DataFrame:
@@ -60,17 +38,17 @@ def _files(spark: SparkSession, root: str, source: str) -> DataFrame:
     return spark.read.format(source).option("recursiveFileLookup", True).load(root).coalesce(task_count(spark))
 
 
-def _labelled(files: DataFrame, content: str, listing: DataFrame) -> DataFrame:
+def _labelled(files: DataFrame, listing: DataFrame) -> DataFrame:
     """The files' labels and their column ``content``. Classes come from ``listing``, which need not open any file."""
     images = files.select(
         F.regexp_replace(_path_part(-1), r"\.[^.]*$", "").alias("image_name"),
         _path_part(-3).alias("split_name"),
         _path_part(-2).alias("class_name"),
-        content,
+        "content",
     )
     classes = label_index(listing.select(_path_part(-2).alias("class_name")), "class_name")
     labelled = lookup_join(images, classes.selectExpr("class_name", "int(index) AS class_index"), ["class_name"])
-    return labelled.select("image_name", "split_name", "class_name", "class_index", content)
+    return labelled.select("image_name", "split_name", "class_name", "class_index", "content")
 
 
 def _path_part(place: int) -> Column:

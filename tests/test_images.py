@@ -1,9 +1,16 @@
+import struct
+import zlib
+
 import numpy as np
 import pytest
 
+from datalathe.functions.images import CHANNEL_DEVIATIONS, CHANNEL_MEANS, photo_pixels
+from datalathe.functions.png import decode_png
 from datalathe.operators.detection import detection_metrics, learn_boxes, prepare_images
 from datalathe.operators.transfer import classify_by_features
-from tests.helpers import assert_rows
+from datalathe.plans import photos
+from datalathe.sources.images import read_photos
+from tests.helpers import assert_rows, read_pandas
 
 IMAGES = "image_id INT, pixels ARRAY<DOUBLE>, box ARRAY<DOUBLE>"
 BOXES = "image_id INT, class_id INT, box_id INT, box ARRAY<DOUBLE>"
@@ -54,3 +61,61 @@ def test_last_layer_learns_from_the_training_split_only(table):
     classified = classify_by_features(images).collect()
     assert [row.predicted_index for row in sorted(classified)] == [0, 1, 2] + [2] * 9
     assert all(row.confidence == pytest.approx(1, abs=0.05) for row in classified)
+
+
+def test_a_crowded_image_is_compared_in_tiles(table):
+    boxes = [(1, 0, number, [3.0 * number, 0.0, 2.0, 2.0]) for number in range(1100)]
+    found = [(*box[:3], 0.5, box[3]) for box in boxes]
+    assert_rows(detection_metrics(table(boxes, BOXES), table(found, DETECTIONS)), [(0, *[1100] * 3, *[1.0] * 4)])
+
+
+def test_png_files_decode_as_in_sparks_image_source(spark, tmp_path):
+    files = {}
+    for colour, channels in {0: 1, 2: 3, 6: 4}.items():
+        lines = np.random.default_rng(colour).integers(0, 256, (20, 1 + 7 * channels), np.uint8)
+        lines[:, 0] = np.arange(20) % 5
+        header = b"IHDR" + struct.pack(">IIBBBBB", 7, 20, 8, colour, 0, 0, 0)
+        chunks = header, b"IDAT" + zlib.compress(lines.tobytes()), b"IEND"
+        framed = ((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
+        files[str(colour)] = b"\x89PNG\r\n\x1a\n" + b"".join(framed)
+        (tmp_path / f"{colour}.png").write_bytes(files[str(colour)])
+    for row in read_photos(spark, str(tmp_path)).collect():
+        file = files.pop(row.image_name)
+        assert (decode_png(file) == photo_pixels(row.content.asDict())).all() and decode_png(file[:-1]) is None
+    assert not files
+
+
+def plain_scores(pixels: np.ndarray, layers) -> np.ndarray:
+    """The network's class scores, one step and one output position at a time."""
+    shorter = min(pixels.shape[:2])
+    for axis, size in enumerate(pixels.shape[:2]):
+        resized = size * 256 // shorter
+        centres = ((np.arange(resized) + 0.5) * size / resized - 0.5)[(resized - 224) // 2 :][:224]
+        pixels = np.apply_along_axis(lambda line: np.interp(centres, np.arange(size), line), axis, pixels)
+    values = ((pixels / 255 - CHANNEL_MEANS) / CHANNEL_DEVIATIONS).reshape(28, 8, 28, 8, 3).mean(axis=(1, 3))
+    for layer in layers[:-1]:
+        outputs, _, side, stride = layer["shape"]
+        starts = range(0, len(values) - side + 1, stride)
+        patches = [[values[y : y + side, x : x + side].transpose(2, 0, 1).ravel() for x in starts] for y in starts]
+        values = np.maximum(patches @ layer["weights"].reshape(outputs, -1).T + layer["biases"], 0)
+    return layers[-1]["weights"].reshape(-1, values.shape[2]) @ values.mean(axis=(0, 1)) + layers[-1]["biases"]
+
+
+def test_photos_get_the_pretrained_networks_label(spark, small_tables):
+    layers = read_pandas(small_tables, "photo_network").sort_values("layer_no").to_dict("records")
+    expected = []
+    for photo in read_pandas(small_tables, "photos").itertuples():
+        if (pixels := photo_pixels(photo.content)) is None:
+            expected.append((photo.photo_id, None, None, None, None))
+        else:
+            odds = np.exp(plain_scores(pixels, layers))
+            label = layers[-1]["class_names"][odds.argmax()]
+            expected.append((photo.photo_id, pixels.shape[1], len(pixels), label, odds.max() / odds.sum()))
+    assert_rows(photos.pretrained_photo_labels(spark, small_tables), expected)
+
+
+def test_held_out_photos_are_classified(spark, medium_tables):
+    rows = photos.pretrained_image_classification(spark, medium_tables).toPandas()
+    held_out = rows[rows.split_name == "val"].dropna()
+    assert len(rows) == len(read_pandas(medium_tables, "photos")) and 0 < rows.predicted.isna().mean() < 0.1
+    assert (held_out.predicted == held_out.class_name).mean() > 0.8

@@ -4,16 +4,16 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from datalathe.functions.images import denormalize_channels
+from datalathe.functions.images import photo_pixels
 from datalathe.operators.graph.structure import with_end_properties
 from datalathe.runtime import session_settings
-from datalathe.sources.delimited import read_csv, write_csv
+from datalathe.sources.delimited import MULTILINE_SETTING, read_csv, write_csv
 from datalathe.sources.fixed_width import Field, parse_fixed_width, read_layout
 from datalathe.sources.graphs import graphml_properties, read_edge_list, read_graphml
 from datalathe.sources.images import read_image_folder, read_photos
 from datalathe.sources.json_files import read_json_lines, read_json_pairs
 from datalathe.sources.lines import read_lines
-from datalathe.sources.tables import read_numeric_records, read_records
+from datalathe.sources.tables import read_numeric_records, read_records, read_table
 from tests.helpers import assert_rows
 
 
@@ -24,7 +24,7 @@ def test_delimited_text_reads_back_unchanged(spark, table, tmp_path, separator):
     rows = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)]
     schema = "first STRING, n INT, last STRING"
     write_csv(table(rows, schema), str(tmp_path / "t"), separator)
-    assert_rows(read_csv(spark, str(tmp_path / "t"), schema, separator), rows)
+    assert_rows(read_csv(spark, str(tmp_path / "t"), schema, separator, multiline=True), rows)
 
 
 def test_windows_line_ends_and_a_byte_order_mark_are_not_data(spark, tmp_path):
@@ -32,6 +32,24 @@ def test_windows_line_ends_and_a_byte_order_mark_are_not_data(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "t.csv"), "id INT, name STRING"), [(1, "a, b"), (2, "c")])
 
 
+def test_a_large_order_file_is_read_by_many_tasks_unless_it_is_declared_multiline(spark, small_tables, tmp_path):
+    lines, path = read_table(spark, f"{small_tables}/order_products.parquet", "order_products"), str(tmp_path / "t")
+    write_csv(lines.coalesce(1), path)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        split = read_table(spark, path, "order_products")
+        assert split.rdd.getNumPartitions() > 5
+        assert_rows(split, lines.collect())
+        with session_settings(spark, {MULTILINE_SETTING: "true"}):
+            assert read_table(spark, path, "order_products").rdd.getNumPartitions() == 1
+
+
+def test_a_reordered_header_is_matched_by_name_or_refused(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("B,a\n1,2\n")
+    assert read_csv(spark, str(tmp_path / "t.csv"), "a INT, b INT").collect() == [(2, 1)]
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, str(tmp_path / "t.csv"), "a INT, c INT")
+
+
 def test_a_malformed_record_fails_the_job(spark, tmp_path):
     (tmp_path / "t.csv").write_text("id\nseven\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
@@ -70,9 +88,11 @@ def test_json_lines_keep_only_values_of_the_declared_type(spark, tmp_path):
     assert_rows(read_json_lines(spark, str(tmp_path / "log.json"), "n BIGINT, x DOUBLE"), expected)
 
 
-def test_json_pairs(spark, tmp_path):
-    (tmp_path / "pairs.json").write_text("[[1, 2],\n [4, 3]]")
-    assert_rows(read_json_pairs(spark, str(tmp_path / "pairs.json")), [(1, 2), (4, 3)])
+@pytest.mark.parametrize("content", ["[[1, 2],\n [4, 3]]", "[1, 2]\n[4,3]\n"])
+def test_json_pairs_may_be_cut_anywhere(spark, tmp_path, content):
+    (tmp_path / "pairs.json").write_text(content)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3"}):
+        assert_rows(read_json_pairs(spark, str(tmp_path / "pairs.json")), [(1, 2), (4, 3)])
 
 
 def test_edge_lists_skip_comments_and_refuse_anything_else(spark, tmp_path):
@@ -114,23 +134,11 @@ def write_bitmap(path, pixels: np.ndarray) -> None:
     path.write_bytes(header + pixels[::-1, :, ::-1].astype(np.uint8).tobytes())
 
 
-def test_photos_are_decoded_cropped_and_scaled(spark, tmp_path):
-    banner = np.zeros((16, 48, 3))
-    banner[:, 12:36] = (255, 51, 0)
-    write_bitmap(tmp_path / "train" / "red ants+" / "banner.bmp", banner)
-    write_bitmap(tmp_path / "val" / "wasps" / "stripes.bmp", np.indices((64, 64, 3))[1] % 2 * 255)
-    write_bitmap(tmp_path / "val" / "wasps" / "dusk.bmp", np.indices((64, 64, 3))[0] * 4)
-    photos = read_photos(spark, str(tmp_path), side=4).withColumn("pixels", denormalize_channels("pixels"))
-    banner, dusk, stripes = sorted(photos.collect())
-    assert banner[:4] == ("banner", "train", "red ants+", 0) and stripes[:4] == ("stripes", "val", "wasps", 1)
-    assert banner.pixels == pytest.approx([1.0, 0.2, 0.0] * 16)
-    assert stripes.pixels == pytest.approx([0.5] * 48, abs=0.01)
-    assert dusk.pixels == pytest.approx(np.repeat([10.5, 24.5, 38.5, 52.5], 12) * 4 / 255, abs=0.01)
-
-
-def test_a_file_that_is_no_photo_is_named(spark, tmp_path):
+def test_photos_in_folders_are_decoded_unless_broken(spark, tmp_path):
+    pixels = np.random.default_rng(0).integers(0, 256, (3, 4, 3))
+    write_bitmap(tmp_path / "train" / "red ants+" / "ant.bmp", pixels)
     # The broken photo is made up for the test.
-    (tmp_path / "train" / "wasps").mkdir(parents=True)
-    (tmp_path / "train" / "wasps" / "broken.jpg").write_bytes(b"not an image")
-    with pytest.raises(PySparkException, match="not a photo: .*broken.jpg"):
-        read_photos(spark, str(tmp_path), side=4).collect()
+    (tmp_path / "train" / "red ants+" / "broken.jpg").write_bytes(b"not an image")
+    ant, broken = sorted(read_photos(spark, str(tmp_path)).collect())
+    assert ant[:4] == ("ant", "train", "red ants+", 0) and (photo_pixels(ant.content.asDict()) == pixels).all()
+    assert photo_pixels(broken.content.asDict()) is None
