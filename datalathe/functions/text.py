@@ -11,9 +11,9 @@ WORD_CHARACTERS = r"\p{L}\p{N}_"
 WORD = f"[{WORD_CHARACTERS}]+"
 
 
-def words(text: ColumnOrName) -> Column:
+def words(text: ColumnOrName, pattern: str = WORD) -> Column:
     """The lower-cased words of ``text`` in order, repeats kept. Null text has none."""
-    found = F.regexp_extract_all(F.coalesce(as_column(text), F.lit("")), F.lit(WORD), 0)
+    found = F.regexp_extract_all(F.coalesce(as_column(text), F.lit("")), F.lit(pattern), 0)
     return F.transform(found, lambda word: F.lower(word))
 
 

@@ -3,34 +3,38 @@
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from datalathe.jobs.output import Output, Report, report_row, report_rows
 from datalathe.operators import tokens
-from datalathe.operators.annotation import Annotator
+from datalathe.operators.annotation import annotated_tokens
+from datalathe.operators.evaluation import accuracy, decision_quality
 from datalathe.operators.neighbors import all_nearest_neighbors
-from datalathe.operators.sentiment import TextClassifier, lexicon_scores
+from datalathe.operators.sentiment import lexicon_scores
+from datalathe.operators.text_models import TextClassifier
 from datalathe.operators.topics import discover_topics
 from datalathe.plans import embeddings, texts
 from datalathe.sources.tables import read_records, read_table
 
-TREEBANK = "phrase_id BIGINT, token_no INT, token STRING, lemma STRING, pos STRING, dependency STRING"
 
-
-def annotate_phrases(spark: SparkSession, out: Output, *, phrases: str, vocabulary: str, treebank: str = "") -> Report:
-    """Write the phrases' tokens, entities and lexicon sentiment, and report the lexicon's accuracy on the 'dev' split.
-
-    Given a ``treebank`` (phrase_id, token_no, token, lemma, pos, dependency), also annotate the grammar of every token.
-    """
+def annotate_phrases(spark: SparkSession, out: Output, *, phrases: str, vocabulary: str) -> Report:
+    """Write the phrases' tokens, entities and lexicon sentiment, and report the lexicon's accuracy on 'dev'."""
     rows, words = read_table(spark, phrases, "review_phrases"), read_table(spark, vocabulary, "vocabulary")
-    attributes = out.table("tokens", tokens.token_attributes(rows, "phrase_id", "phrase", words))
+    out.table("tokens", tokens.token_attributes(rows, "phrase_id", "phrase", words))
     out.table("entities", tokens.entity_spans(rows, "phrase_id", "phrase", words))
     out.table("sentiment", lexicon_scores(rows, ["phrase_id"], "phrase", words))
-    if treebank:
-        annotator = Annotator.fit(read_records(spark, treebank, TREEBANK), "phrase_id")
-        out.table("grammar", annotator.annotate(attributes, "phrase_id"))
     return report_row(texts.lexicon_accuracy(rows, words))
 
 
+def annotate_grammar(spark: SparkSession, out: Output, *, sentences: str) -> Report:
+    """Learn from a Parquet corpus's annotated 'train' sentences, annotate all, and report the accuracy on 'dev'."""
+    corpus, labels = read_table(spark, sentences, "corpus_sentences"), ["lemma", "pos", "dependency"]
+    truth = annotated_tokens(corpus.where("split_name = 'dev'"), "sentence_id")
+    truth = truth.select("sentence_id", "token_no", F.struct(*labels).alias("truth"))
+    compared = out.table("tokens", texts.annotate_sentences(corpus)).join(truth, ["sentence_id", "token_no"])
+    return report_row(compared.agg(*(accuracy(name, F.col("truth")[name]).alias(name) for name in labels)))
+
+
 def prepare_sequences(
     spark: SparkSession,
     out: Output,
@@ -60,13 +64,29 @@ def train_sentiment(spark: SparkSession, out: Output, *, phrases: str) -> Report
 def score_sentiment(spark: SparkSession, out: Output, *, phrases: str, model: str) -> Report:
     """Rank phrases (phrase_id, phrase) by a saved classifier's probability that they are positive."""
     rows = read_records(spark, phrases, "phrase_id BIGINT, phrase STRING")
-    ranked = out.table("ranking", texts.rank_by_positivity(rows, TextClassifier.load(model)))
+    ranked = out.table("ranking", texts.rank_by_positivity(rows, TextClassifier.load(spark, model)))
     return report_row(ranked.selectExpr("count(*) AS phrases", "count_if(is_positive) AS positive"))
 
 
-def find_topics(spark: SparkSession, out: Output, *, documents: str, topics: int = 10) -> Report:
-    """Write each document's mix of topics, and each topic's word probabilities."""
-    found = discover_topics(read_table(spark, documents, "documents"), "doc_id", "text", topics)
+def screen_toxicity(spark: SparkSession, out: Output, *, documents: str, labels: str) -> Report:
+    """Score all documents for toxicity, and compare the model on held-out ones with giving the commoner label."""
+    inputs = read_table(spark, documents, "documents"), read_table(spark, labels, "labels")
+    screened = out.table("documents", texts.screen_documents(*inputs))
+    test, training = screened.where("split_name = 'test'"), screened.where("split_name = 'train'")
+    commoner = F.lit(int((training.agg(F.avg("toxic")).first()[0] or 0) > 0.5))
+    shares = screened.groupBy("source").agg(F.count("*").alias("documents"), F.avg("predicted").alias("toxic_share"))
+    return {
+        "model": report_row(decision_quality(test, "toxic", "predicted")),
+        "commoner_label": report_row(decision_quality(test, "toxic", commoner)),
+        "most_toxic_sources": report_rows(out.table("sources", shares).orderBy(F.desc("toxic_share")).limit(100)),
+    }
+
+
+def find_topics(
+    spark: SparkSession, out: Output, *, documents: str, topics: int = 10, min_share: float = 0.005
+) -> Report:
+    """Write each document's mix of topics, and each topic's probabilities of the words in ``min_share`` of them."""
+    found = discover_topics(read_table(spark, documents, "documents"), "doc_id", "text", topics, min_share)
     out.table("topic_words", found.word_probabilities)
     mixes = out.table("documents", found.documents)
     return {"topics": report_rows(mixes.groupBy("main_topic", "top_words").count().orderBy("main_topic"))}

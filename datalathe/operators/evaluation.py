@@ -30,6 +30,16 @@ def classification_quality(scored: DataFrame, label: str, by: Sequence[str] = ()
     )
 
 
+def decision_quality(rows: DataFrame, label: str, predicted: ColumnOrName) -> DataFrame:
+    """One row with the ``precision`` and ``recall`` for label 1, and the ``accuracy``; null where undefined."""
+    hits = F.sum(F.col(label) * as_column(predicted))
+    return rows.agg(
+        F.try_divide(hits, F.sum(as_column(predicted))).alias("precision"),
+        F.try_divide(hits, F.sum(label)).alias("recall"),
+        accuracy(label, predicted).alias("accuracy"),
+    )
+
+
 def roc_area(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, ``auc``, in each group; null if the group lacks either label."""
     counts = two_sample_counts(scored, score, F.col(label).cast("boolean"), *by)

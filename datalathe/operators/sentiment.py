@@ -1,29 +1,16 @@
-"""The sentiment of texts, by a word lexicon and by a trained classifier."""
+"""The sentiment of texts by a word lexicon."""
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.numeric import is_finite
-from datalathe.functions.text import WORD, words
-from datalathe.operators.evaluation import classification_quality
+from datalathe.functions.text import words
 from datalathe.operators.joins import lookup_join
-from datalathe.runtime import cached, literal_table, map_concurrently
-
-logger = logging.getLogger(__name__)
 
 # The constant by which a sum of valences is squashed into -1..1 (Hutto and Gilbert 2014).
 COMPOUND_DAMPING = 15
-MAX_VOCABULARY = 1 << 18
 
 
 def lexicon_scores(texts: DataFrame, keys: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
@@ -39,67 +26,3 @@ def lexicon_scores(texts: DataFrame, keys: Sequence[str], text: str, lexicon: Da
     )
     compound = f"total / sqrt(total * total + {COMPOUND_DAMPING}) AS compound"
     return totals.selectExpr(*keys, "rated_tokens", compound, "int(total > 0) AS predicted")
-
-
-@dataclass(frozen=True)
-class TextClassifier:
-    """Tokenizer, vocabulary and a naive Bayes model over word presence, saved and restored as one."""
-
-    stages: PipelineModel
-
-    def score(self, texts: DataFrame, text: str) -> DataFrame:
-        """Add the ``probability`` of label 1. A null text is scored as empty, and unseen words are ignored."""
-        scored = self.stages.transform(texts.withColumn("_text", F.coalesce(text, F.lit(""))))
-        return scored.select(*texts.columns, vector_to_array("probability")[1].alias("probability"))
-
-    def save(self, path: str) -> None:
-        """Write the classifier to a new folder."""
-        self.stages.save(path)
-
-    @classmethod
-    def load(cls, path: str) -> "TextClassifier":
-        """Restore a saved classifier."""
-        return cls(PipelineModel.load(path))
-
-
-class Tuning(NamedTuple):
-    """The best classifier, and the accuracy and log loss of every smoothing on the training and held-out texts."""
-
-    best: TextClassifier
-    trials: list[Row]
-
-
-def train_classifier(
-    training: DataFrame, held_out: DataFrame, text: str, label: str, smoothings: Sequence[float] = (1.0, 10.0)
-) -> Tuning:
-    """Fit one model per smoothing on ``training``, and keep the one with the lowest log loss on ``held_out``.
-
-    Naive Bayes needs a single pass, and on short reviews it is as accurate as slower models (Wang and Manning 2012).
-    Without held-out rows the first smoothing is kept.
-    """
-    spark = training.sparkSession
-
-    def labelled(rows: DataFrame, phase: str) -> DataFrame:
-        return rows.select(F.coalesce(text, F.lit("")), label, F.lit(phase)).toDF("_text", "label", "phase")
-
-    # One neutral example of each label smooths the prior, and keeps both classes in a model that sees only one.
-    neutral = literal_table(spark, [("_", 0, "prior"), ("_", 1, "prior")], "_text STRING, label INT, phase STRING")
-    examples = labelled(training, "train").union(neutral.coalesce(1))
-    tokenizer = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD, gaps=False)
-    counter = CountVectorizer(inputCol="_words", outputCol="_counts", binary=True, vocabSize=MAX_VOCABULARY)
-    preparation = Pipeline(stages=[tokenizer, counter]).fit(examples)
-
-    everything = preparation.transform(examples.union(labelled(held_out, "held_out")))
-    with cached(everything.select("phase", "label", "_counts")) as vectors:
-        fitted_on = vectors.where("phase != 'held_out'")
-        estimators = (NaiveBayes(featuresCol="_counts", smoothing=smoothing) for smoothing in smoothings)
-        models = dict(zip(smoothings, map_concurrently(spark, lambda estimator: estimator.fit(fitted_on), estimators)))
-        scored = (model.transform(vectors).withColumn("smoothing", F.lit(value)) for value, model in models.items())
-        real = reduce(DataFrame.union, scored).where("phase != 'prior'")
-        probabilities = real.withColumn("probability", vector_to_array("probability")[1])
-        trials = sorted(classification_quality(probabilities, "label", ["smoothing", "phase"]).collect())
-    for trial in trials:
-        logger.info("smoothing %s on %s: %d examples, accuracy %.4f, log loss %.4f", *trial)
-    losses = {trial.smoothing: trial.log_loss for trial in trials if trial.phase == "held_out"}
-    best = models[min(losses, key=losses.get, default=smoothings[0])]
-    return Tuning(TextClassifier(PipelineModel([*preparation.stages, best])), trials)
