@@ -1,9 +1,11 @@
 """Jobs on saved web pages."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from datalathe.jobs.output import Output, Report, report_row
 from datalathe.plans import faculty
+from datalathe.runtime import literal_table
 from datalathe.sources.tables import read_table
 
 
@@ -16,3 +18,10 @@ def scrape_faculty(spark: SparkSession, out: Output, *, pages: str, crawl_year:
     out.csv("graduation_years", graduates.select("name", "gradyear"))
     ages = report_row(faculty.age_normality(graduates))
     return {"members": members.count(), "profiles": graduates.count(), "ages": ages}
+
+
+def look_up_member(spark: SparkSession, out: Output, *, pages: str, name: str, site: str) -> Report:
+    """Find one person in the directories of one ``site``, the part of their address before '/people/'."""
+    own = read_table(spark, pages, "faculty_pages").where(F.col("url").startswith(site))
+    wanted = literal_table(spark, [(site, name)], "site STRING, name STRING")
+    return report_row(out.table("member", faculty.look_up_members(wanted, own)))

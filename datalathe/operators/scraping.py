@@ -16,8 +16,8 @@ from datalathe.runtime import spread
 def scrape_latest(pages: DataFrame, extract: Callable[[Element], Any], data_type: str) -> DataFrame:
     """One row per ``url`` with the ``content`` that ``extract`` finds in its latest successful fetch.
 
-    ``pages`` has ``page_id``, ``url``, ``fetched_at`` and ``html``; ties go to the highest ``page_id``. Pages are
-    parsed where they are read, so that only the small extracts are shuffled to pick the latest.
+    ``pages`` has a unique ``page_id``, ``url``, ``fetched_at`` and ``html``; ties go to the highest ``page_id``. The
+    latest fetches are picked from the narrow columns, and only they are parsed.
     """
     content_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(content_type)
@@ -26,5 +26,6 @@ def scrape_latest(pages: DataFrame, extract: Callable[[Element], Any], data_type
     def content(htmls: pa.Array) -> pa.Array:
         return pa.array([extract(parse_html(html.as_py())) for html in htmls], arrow_type)
 
-    parsed = spread(pages.where("html IS NOT NULL")).withColumn("content", content("html"))
-    return parsed.groupBy("url").agg(F.max_by("content", F.struct("fetched_at", "page_id")).alias("content"))
+    fetched = pages.where("html IS NOT NULL")
+    latest = fetched.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
+    return spread(fetched).join(latest, "page_id", "left_semi").select("url", content("html").alias("content"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.html import Element
 from datalathe.functions.text import earliest_year, trimmed_or_null
+from datalathe.operators.joins import lookup_join
 from datalathe.operators.profiling import normal_quantiles, value_counts
 from datalathe.operators.scraping import scrape_latest
 from datalathe.operators.significance import normality_test
@@ -43,6 +44,19 @@ def graduation_years(pages: DataFrame, crawl_year: int = CRAWL_YEAR) -> DataFram
     return graduates.withColumn("age", crawl_year + AGE_AT_FIRST_DEGREE - F.col("gradyear"))
 
 
+def look_up_members(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each wanted ``site`` and ``name``, the ``hits`` in that site's directories and the first's rank and area.
+
+    Names are compared, and returned, in lower case, without a leading 'dr. ' and with 'last, first' turned around.
+    """
+    untitled = F.regexp_replace(F.lower("name"), r"^dr\. ", "")
+    asked = wanted.withColumn("name", F.regexp_replace(untitled, "^(.*?), (.*)$", "$2 $1"))
+    cards = directory_members(pages).groupBy(_site(), F.lower("name").alias("name"))
+    members = cards.agg(F.count("*").alias("hits"), F.min(F.struct("url", "card_no", "rank", "area")).alias("first"))
+    found = lookup_join(asked, members, ["site", "name"]).fillna({"hits": 0})
+    return found.select(*wanted.columns, "hits", "first.rank", "first.area")
+
+
 def age_normality(graduates: DataFrame) -> DataFrame:
     """The Kolmogorov-Smirnov test of the estimated ages against a normal distribution."""
     return normality_test(graduates, "age").withColumnsRenamed({"mean_value": "mean_age", "std_value": "std_age"})
@@ -53,6 +67,13 @@ def faculty_directory_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory_members(load_table(spark, data_dir, "faculty_pages"))
 
 
+def faculty_member_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person of each profile page, looked up by name in the directory of the same department."""
+    pages = load_table(spark, data_dir, "faculty_pages")
+    people = checkpoint(graduation_years(pages).select("url", _site(), "name"))
+    return look_up_members(people.where("name IS NOT NULL"), pages)
+
+
 def faculty_rank_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members hold each rank, ignoring case, and their share; members without a rank form a row too."""
     ranks = checkpoint(faculty_directory_extract(spark, data_dir).select(F.lower("rank").alias("rank")))
@@ -89,6 +110,10 @@ def _profile(page: Element) -> tuple[str, str]:
     return page.first_text("h1"), "\n".join(degrees)
 
 
+def _site() -> Column:
+    return F.substring_index("url", "/people/", 1).alias("site")
+
+
 def _absolute(href: Column) -> Column:
     origin = F.regexp_extract("url", "^[^/]*//[^/?#]*", 0)
     return F.when(href.startswith("/"), F.concat(origin, href)).when(href != "", href)

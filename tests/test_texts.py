@@ -3,12 +3,13 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from datalathe.operators import neighbors
 from datalathe.operators.annotation import Annotator
 from datalathe.operators.neighbors import all_nearest_neighbors
-from datalathe.operators.sentiment import TextClassifier, train_classifier
+from datalathe.operators.text_models import TextClassifier, WordCounts, tune_naive_bayes
 from datalathe.operators.tokens import decode_sequences, embedding_matrix, entity_spans, tokenize
 from datalathe.operators.topics import discover_topics
 from datalathe.plans import embeddings, faculty, texts
@@ -87,15 +88,48 @@ def test_embedding_matrix_fills_every_gap_repeatably(table):
     assert sorted(embedding_matrix(vocabulary.repartition(3), 3).collect()) == matrix
 
 
-def test_annotator_uses_words_then_their_looks_and_the_neighbouring_tags(table):
-    sentence = "The/the/DET/det dogs/dog/NOUN/nsubj chased/chase/VERB/root the/the/DET/det cats/cat/NOUN/obj"
-    rows = [(1, number, *token.split("/")) for number, token in enumerate(sentence.split())]
-    treebank = table(rows, "id INT, token_no INT, token STRING, lemma STRING, pos STRING, dependency STRING")
-    annotator = Annotator.fit(treebank, "id")
-    tokens = tokenize(table([(2, "the cats jumped the dogs"), (3, "?")], "id INT, text STRING"), "id", "text")
-    annotated = ["/".join(row[2:]) for row in sorted(annotator.annotate(tokens, "id").collect())]
-    expected = "the/the/DET/det cats/cat/NOUN/nsubj jumped/jumped/VERB/root the/the/DET/det dogs/dog/NOUN/obj ?/?/X/dep"
-    assert annotated == expected.split()
+def test_annotator_carries_endings_and_word_order_over_to_unseen_words(table):
+    def sentence(subject: str, verb: str, thing: str) -> list[tuple]:
+        nouns = [(f"{noun}s", noun, "NOUN", role) for noun, role in ((subject, "nsubj"), (thing, "obj"))]
+        return [nouns[0], (f"{verb}ed", verb, "VERB", "root"), ("the", "the", "DET", "det"), nouns[1]]
+
+    rows = enumerate([sentence("dog", "lick", "cat"), sentence("cat", "want", "bird")] * 3 + [None])
+    entry = "STRUCT<token STRING, lemma STRING, pos STRING, dependency STRING>"
+    annotator = Annotator.fit(table(rows, f"id INT, annotation ARRAY<{entry}>"), "id")
+    tokens = tokenize(table([(1, "frogs jumped the logs"), (2, None)], "id INT, text STRING"), "id", "text")
+    assert [row[2:] for row in sorted(annotator.annotate(tokens, "id").collect())] == sentence("frog", "jump", "log")
+
+
+def test_annotations_agree_with_the_held_out_treebank(spark, medium_tables):
+    rows = texts.phrase_linguistic_annotation(spark, medium_tables).toPandas()
+    assert set((rows.dependency == "root").groupby(rows.sentence_id).sum()) == {1}
+    held_out = read_pandas(medium_tables, "corpus_sentences").query("split_name == 'dev'").dropna()
+    entries = zip(held_out.sentence_id, held_out.annotation)
+    truth = pd.DataFrame({"sentence_id": key, "token_no": n} | e for key, own in entries for n, e in enumerate(own))
+    both = truth.merge(rows, on=["sentence_id", "token_no", "token"])
+    shares = [(both[f"{name}_x"] == both[f"{name}_y"]).mean() for name in ("lemma", "pos", "dependency")]
+    assert len(both) == len(truth) and min(shares) > 0.8, shares
+
+
+def test_toxic_documents_are_recognised_among_held_out_ones(spark, large_tables):
+    rows = texts.toxic_document_screening(spark, large_tables).toPandas()
+    assert len(rows) == len(read_pandas(large_tables, "documents")) and rows.probability.between(0, 1).all()
+    assert list(rows.split_name == "unlabelled") == list(rows.toxic.isna())
+    test = rows[rows.split_name == "test"]
+    assert test[test.predicted == 1].toxic.mean() > 0.8 and test[test.toxic == 1].predicted.mean() > 0.6
+
+
+def test_screening_needs_both_labels(table):
+    documents = table([(n, "some text", "web") for n in range(4)], "doc_id LONG, text STRING, source STRING")
+    rows = texts.screen_documents(documents, table([(0, 1), (1, 1), (2, 7)], "doc_id LONG, toxic INT"))
+    expected = [(1, "train", None, None)] * 2 + [(None, "unlabelled", None, None)] * 2
+    assert_rows(rows.select("toxic", "split_name", "probability", "predicted"), expected)
+
+
+def test_every_word_of_a_huge_vocabulary_is_learned(spark, as_if_large):
+    training = spark.range(300_000).selectExpr("id", "concat('w', id) AS text", "int(id % 2) AS y")
+    scored = WordCounts(training, "text", "y").naive_bayes().score(training, ["id", "y"], "text")
+    assert_rows(scored.groupBy("y", "probability").count(), [(0, 1 / 3, 150_000), (1, 2 / 3, 150_000)])
 
 
 def test_sentiment_model_is_accurate_on_held_out_phrases(spark, medium_tables):
@@ -107,17 +141,18 @@ def test_sentiment_model_is_accurate_on_held_out_phrases(spark, medium_tables):
 
 def test_restored_sentiment_model_scores_alike(spark, small_tables):
     phrases = load_table(spark, small_tables, "review_phrases")
-    before = texts.tune_sentiment(phrases).best.score(phrases.where("split_name = 'test'"), "phrase")
+    before = texts.tune_sentiment(phrases).best.score(phrases.where("split_name = 'test'"), ["phrase_id"], "phrase")
     ranked = texts.sentiment_batch_scoring(spark, small_tables).orderBy("positivity_rank").collect()
     assert_rows(before.select("phrase_id", "probability"), [(row.phrase_id, row.probability) for row in ranked])
     assert ranked == sorted(ranked, key=lambda row: (-row.probability, row.phrase_id))
     assert [row.positivity_rank for row in ranked] == list(range(1, len(ranked) + 1))
 
 
-def test_sentiment_model_survives_one_class_null_texts_and_unseen_words(table, tmp_path):
-    training = table([("Great", 1), (None, 1)], "text STRING, y INT")
-    train_classifier(training, training.limit(0), "text", "y").best.save(str(tmp_path / "model"))
-    scored = TextClassifier.load(str(tmp_path / "model")).score(table(zip([None, "", "unseen"]), "text STRING"), "text")
+def test_sentiment_model_survives_one_class_null_texts_and_unseen_words(spark, table, tmp_path):
+    training = table([(1, "Great", 1), (2, None, 1)], "id INT, text STRING, y INT")
+    tune_naive_bayes(training, training.limit(0), "id", "text", "y").best.save(str(tmp_path / "model"))
+    new = table(enumerate([None, "", "unseen"]), "id INT, text STRING")
+    scored = TextClassifier.load(spark, str(tmp_path / "model")).score(new, ["id"], "text")
     (probability,) = {row.probability for row in scored.collect()}
     assert 0.5 < probability < 1
 
@@ -137,9 +172,9 @@ def test_topics_explain_the_words_better_than_their_overall_frequencies(spark, s
 
 
 def test_a_text_of_ignored_words_gets_equal_shares_and_one_without_words_no_row(table):
-    documents = table([(1, "a a b b"), (2, "rare"), (3, "!?"), (4, None)], "id INT, text STRING")
-    rows = sorted(discover_topics(documents, "id", "text", topics=2, vocabulary_size=2).documents.collect())
-    assert [row.id for row in rows] == [1, 2] and (rows[1].topic_shares, rows[1].main_topic) == ([0.5, 0.5], 0)
+    documents = table([(1, "a a b b"), (2, "rare"), (3, "!?"), (4, None), (5, "b a")], "id INT, text STRING")
+    rows = sorted(discover_topics(documents, "id", "text", topics=2, min_share=0.5).documents.collect())
+    assert [row.id for row in rows] == [1, 2, 5] and (rows[1].topic_shares, rows[1].main_topic) == ([0.5, 0.5], 0)
 
 
 def neighbor_recall(rows, ids: np.ndarray, vectors: np.ndarray) -> float:
@@ -184,3 +219,22 @@ def test_words_are_ranked_by_the_phrases_that_they_occur_in(spark, tables_folder
     known = [{"word": word, "token_id": number} for number, word in enumerate(["dull", "fine", "unseen"], 4)]
     ranked = texts.word_sentiment_ranking(spark, tables_folder(review_phrases=phrases, vocabulary=known))
     assert_rows(ranked, [("fine", 0.75, True, 1), ("unseen", 0.5, False, 2), ("dull", 0.25, False, 3)])
+
+
+def test_profiles_are_looked_up_in_their_own_sites_directory(spark, tables_folder):
+    def cards(*headings: str) -> str:
+        return "".join(f"<div class='person'><h4>{text}</h4><p class='area'>Logic</p></div>" for text in headings)
+
+    sites = {
+        "a/people/faculty.html": cards("Ann Lé, Lecturer", "ANN LÉ, Professor", "Bo Yu"),
+        "b/people/faculty.html": cards("Cy Orr, Professor"),
+        "a/people/faculty/1.html": "<h1>Dr. Lé, Ann</h1>",
+        "a/people/faculty/2.html": "<h1>BO&nbsp;YU</h1>",
+        "a/people/faculty/3.html": "<h1>Cy Orr</h1>",
+        "a/people/faculty/4.html": "<h1> </h1>",
+    }
+    day = datetime(2021, 1, 1)
+    fetches = [dict(page_id=number, url=url, fetched_at=day, html=sites[url]) for number, url in enumerate(sites)]
+    found = faculty.faculty_member_lookup(spark, tables_folder(faculty_pages=fetches)).drop("url")
+    expected = [("ann lé", 2, "Lecturer", "Logic"), ("bo yu", 1, None, "Logic"), ("cy orr", 0, None, None)]
+    assert_rows(found, [("a", *row) for row in expected])
