@@ -76,8 +76,9 @@ def row_blocks(rows: int, cells_per_row: int) -> Iterator[slice]:
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 
-def best_per_row(scores: np.ndarray, count: int, slack: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of each row's ``count`` highest scores, and of those within ``slack`` of the last."""
+def best_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of each row's ``count`` highest scores. Ties go to the first columns."""
     place = max(0, scores.shape[1] - count)
     cutoff = np.partition(scores, place, axis=1)[:, place, None]
-    return np.nonzero(scores >= cutoff - slack)
+    above, tied = scores > cutoff, scores == cutoff
+    return np.nonzero(above | tied & (tied.cumsum(axis=1) <= count - above.sum(axis=1, keepdims=True)))

@@ -44,7 +44,7 @@ def forecast_buyers(
     """Forecast from a CSV file of order lines who buys a product in the four weeks from ``cutoff``."""
     forecast = shoppers.forecast_purchases(read_table(spark, order_lines, "order_products"), product, cutoff)
     matrix = out.table("feature_matrix", forecast.matrix)
-    out.json("feature_definitions", [feature.name for feature in forecast.definitions])
+    out.json("feature_definitions", forecast.definitions)
     out.table("predictions", forecast.validation.predictions)
     return {
         "label_counts": dict(sorted(matrix.groupBy("label").count().collect())),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.columns import ColumnOrName, array_literal, as_column, select_once
 from datalathe.functions.vectors import indicator_vector, is_complete, shift_and_scale
 from datalathe.operators.ordering import with_position
-from datalathe.runtime import collect_bounded
+from datalathe.runtime import collect_bounded, map_concurrently
 
 MAX_INDICATORS = 100_000
 
@@ -129,12 +129,12 @@ class RangeScaler:
     maximums: Sequence[float]
 
     @classmethod
-    def fit(cls, frame: DataFrame, vector: ColumnOrName) -> "RangeScaler":
-        """Measure the range of every position."""
+    def fit(cls, frame: DataFrame, vector: ColumnOrName, width: int) -> "RangeScaler":
+        """Measure the range of each of the ``width`` positions. Without rows, nothing is scaled."""
         cells = frame.select(F.posexplode(as_column(vector).cast("array<double>")))
         ranges = sorted(cells.groupBy("pos").agg(F.min("col"), F.max("col")).collect())
         if not ranges:
-            raise ValueError("there are no rows to fit the ranges on")
+            return cls([0.0] * width, [1.0] * width)
         return cls([low for _, low, _ in ranges], [high for _, _, high in ranges])
 
     @property
@@ -161,16 +161,30 @@ class TopValueIndicators:
         counts = frame.select(as_column(column).alias("value")).dropna().groupBy("value").count()
         return cls(column, [row.value for row in counts.orderBy(F.desc("count"), "value").take(slots)], slots)
 
+    @classmethod
+    def fit_all(cls, frame: DataFrame, columns: Sequence[str]) -> list["TopValueIndicators"]:
+        """One encoder per column, fitted side by side."""
+        return map_concurrently(frame.sparkSession, lambda column: cls.fit(frame, column), columns)
+
     @property
     def names(self) -> list[str | None]:
         """What each indicator says; None for the slots that no value fills."""
         unused = [None] * (self.slots - len(self.values))
         return [*(f"{self.column} = {value}" for value in self.values), *unused, f"{self.column} is unknown"]
 
-    def encode(self) -> Column:
-        """The 0/1 indicators, of which exactly one is set."""
+    def slot(self) -> Column:
+        """The place of the row's value among the ``values``, from 1, or 0 if it is unknown."""
         place = F.array_position(F.lit(list(self.values)), as_column(self.column)) if self.values else F.lit(0)
-        return indicator_vector(F.when(place > 0, place).otherwise(self.slots + 1), self.slots + 1, "int")
+        return F.coalesce(place, F.lit(0)).cast("int")
+
+    def encode(self) -> Column:
+        """The 0/1 indicators as an array, of which exactly one is set."""
+        return indicator_vector(F.when(self.slot() > 0, self.slot()).otherwise(self.slots + 1), self.slots + 1, "int")
+
+    def columns(self) -> list[Column]:
+        """The indicators of the ``values`` and of 'is unknown', each as a named column."""
+        tests = [*map(as_column(self.column).eqNullSafe, self.values), self.slot() == 0]
+        return [test.cast("int").alias(name) for test, name in zip(tests, filter(None, self.names))]
 
 
 def label_index(frame: DataFrame, column: str) -> DataFrame:

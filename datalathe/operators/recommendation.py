@@ -1,97 +1,117 @@
-"""Recommendations by collaborative filtering of implicit feedback (Hu, Koren and Volinsky 2008)."""
+"""Recommendations from a low-rank model of who bought what (Cremonesi, Koren and Turrin 2010).
 
-import math
-from collections.abc import Iterator
-from functools import reduce
+The items' factors are the leading singular vectors of the purchase matrix, found by subspace iteration. Both halves of
+a step are sums over purchases, so an item that everyone buys, or a user who buys everything, is pre-aggregated in every
+task. There is one model at any size, and only a small matrix of inner products reaches the application.
+
+To pick the best, items are put on shelves in order of their vectors' length. Every user searches the first shelf, and
+then only those whose longest vector could still beat the user's picks (Teflioudi, Gemulla and Mykytiuk 2015).
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from datalathe.functions.columns import array_literal
+from datalathe.functions.hashing import random_uniform
 from datalathe.functions.vectors import best_per_row, row_blocks, to_matrix
-from datalathe.operators.encoding import label_index
-from datalathe.operators.joins import Lookup
-from datalathe.operators.ordering import top_per_group
-from datalathe.runtime import checkpoint, map_concurrently, scratch_table, task_count
+from datalathe.operators.joins import Lookup, apply_to_tiles, lookup_join, tile
+from datalathe.operators.ordering import top_per_group, with_position
+from datalathe.runtime import checkpoint, scratch_table, task_count
 
-# Item factors are broadcast in shelves of at most this many items.
-ITEMS_PER_SHELF = 250_000
-# ALS brings the factors of all users of an item together in one task, so this bounds what the most popular item costs.
-USERS_PER_COHORT = 5_000_000
-ROWS_PER_ALS_BLOCK = 20_000
+ITEMS_PER_SHELF = 2048
+ROWS_PER_TILE = 4096
+# An item's purchases are weighed by this power of their number, so that the bestsellers don't take up every factor.
+POPULARITY_POWER = -0.25
+SCORE_DECIMALS = 9
+_LENGTH = "sqrt(aggregate(vector, 0D, (total, value) -> total + value * value))"
 
 
 def recommend_new_items(
-    interactions: DataFrame,
-    user: str,
-    item: str,
-    count: int = 10,
-    rank: int = 16,
-    confidence: float = 5.0,
-    iterations: int = 6,
-    seed: int = 0,
+    interactions: DataFrame, user: str, item: str, count: int = 10, rank: int = 16, iterations: int = 4, seed: int = 0
 ) -> DataFrame:
     """For every user, the ``count`` best items that they have not had, as ``pick_no``, the item and its ``score``.
 
-    Interactions count once per user and item, which also bounds what a very active user contributes. Beyond
-    ``USERS_PER_COHORT``, the users are dealt in turn into cohorts, each of which gets a model of its own.
+    Interactions count once per user and item, and every user weighs the same. Ties go to the first item by name.
     """
-    pairs = checkpoint(interactions.select(user, item).dropna().distinct())
-    users = Lookup(label_index(pairs, user).withColumnRenamed("index", "user_no"), [user])
-    items = Lookup(label_index(pairs, item).withColumnRenamed("index", "item_no"), [item])
+    pairs = checkpoint(interactions.select(user, item).dropna().distinct().toDF("user", "item"))
+    described = with_position(pairs.groupBy("item").count(), ["item"])
+    weighed = described.selectExpr("item", "position AS item_no", f"pow(count, {POPULARITY_POWER}) AS weight")
+    items = Lookup(weighed, ["item"])
     if not items.row_count:
-        return pairs.select(user, F.lit(0).alias("pick_no"), item, F.lit(0.0).alias("score"))
-    cohorts = math.ceil(users.row_count / USERS_PER_COHORT)
-    places = f"int(user_no % {cohorts}) AS cohort", f"int(user_no DIV {cohorts}) AS member", "int(item_no)"
-    numbered = scratch_table(items.attach_to(users.attach_to(pairs)).selectExpr(*places), partition_by="cohort")
-    factor_rows = users.row_count // cohorts + items.row_count
-    blocks = min(task_count(pairs.sparkSession), max(4, factor_rows // ROWS_PER_ALS_BLOCK))
-
-    def picks_of(cohort: int) -> DataFrame:
-        own = numbered.where(F.col("cohort") == cohort)
-        als = ALS(rank=rank, maxIter=iterations, regParam=0.1, implicitPrefs=True, alpha=confidence, seed=seed)
-        model = als.setNumBlocks(blocks).fit(own.selectExpr("member AS user", "item_no AS item", "1 AS rating"))
-        candidates = reduce(DataFrame.union, _best_of_shelves(model, own, items.row_count, count))
-        # Items are numbered in name order, so the number breaks ties as the name would.
-        best = top_per_group(candidates, ["member"], [F.desc("score"), "item_no"], count, "pick_no")
-        return checkpoint(best.withColumn("user_no", F.col("member").cast("bigint") * cohorts + cohort))
-
-    picks = reduce(DataFrame.union, map_concurrently(pairs.sparkSession, picks_of, range(cohorts)))
-    named = items.keyed_by(["item_no"]).attach_to(picks).join(users.table, "user_no")
-    return named.select(user, "pick_no", item, "score")
-
-
-def _best_of_shelves(model: ALSModel, interactions: DataFrame, item_count: int, count: int) -> Iterator[DataFrame]:
-    """Each member's best new items on one shelf after another, so that nobody's whole history is needed in one row.
-
-    An item that the model has not seen scores 0.
-    """
-    for first in range(0, item_count, ITEMS_PER_SHELF):
-        last = min(first + ITEMS_PER_SHELF, item_count) - 1
-        owned = interactions.where(F.col("item_no").between(first, last)).groupBy("member")
-        tastes = model.userFactors.withColumnRenamed("id", "member").join(
-            owned.agg(F.collect_list("item_no").alias("owned")), "member", "left"
-        )
-        factors = np.zeros((last - first + 1, model.rank))
-        if seen := model.itemFactors.where(F.col("id").between(first, last)).toArrow():
-            factors[seen["id"].to_numpy() - first] = to_matrix(seen["features"])
-        yield _best_of_shelf(tastes.repartition(task_count(tastes.sparkSession)), factors, first, count)
-
-
-def _best_of_shelf(tastes: DataFrame, factors: np.ndarray, first_item: int, count: int) -> DataFrame:
-    shelf = tastes.sparkSession.sparkContext.broadcast(factors.astype(np.float32))
-
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[rows] for batch in batches for rows in row_blocks(len(batch), len(shelf.value))):
-            scores = to_matrix(block["features"]).astype(np.float32) @ shelf.value.T
-            owned = block["owned"]
-            owners = np.repeat(np.arange(len(block)), owned.value_lengths().fill_null(0))
-            scores[owners, owned.flatten().to_numpy() - first_item] = -np.inf
-            rows, items = best_per_row(scores, count)
-            picked = scores[rows, items].astype(np.float64)
-            picks = {"member": block["member"].take(rows), "item_no": items + first_item, "score": picked}
-            yield pa.record_batch(picks).filter(np.isfinite(picked))
-
-    return tastes.mapInArrow(best, "member INT, item_no BIGINT, score DOUBLE")
+        return pairs.selectExpr("user", "0", "item", "0D").toDF(user, "pick_no", item, "score")
+    purchases = scratch_table(items.attach_to(pairs).drop("item"))
+
+    def spread(vectors: DataFrame, source: str, target: list[str], aggregate: str) -> DataFrame:
+        parts = ", ".join(f"{aggregate}(weight * vector[{place}])" for place in range(rank))
+        weighed = lookup_join(purchases, vectors.select(source, "vector"), [source])
+        return weighed.groupBy(*target).agg(F.expr(f"array({parts}) AS vector"))
+
+    draws = F.transform(F.sequence(F.lit(1), F.lit(rank)), lambda place: random_uniform("item", place, seed=seed) - 0.5)
+    factors = items.table.withColumn("vector", draws)
+    for _ in range(iterations):
+        tastes = spread(factors, "item_no", ["user"], "avg")
+        factors = _orthonormal(checkpoint(spread(tastes, "user", ["item_no", "weight"], "sum")), rank)
+    tastes = checkpoint(spread(factors, "item_no", ["user"], "avg"))
+    appeals = factors.selectExpr("item_no", "transform(vector, value -> value / weight) AS vector")
+    picks = items.keyed_by(["item_no"]).attach_to(_best_new_items(tastes, appeals, purchases, count))
+    return picks.select("user", "pick_no", "item", "score").toDF(user, "pick_no", item, "score")
+
+
+def _orthonormal(factors: DataFrame, rank: int) -> DataFrame:
+    """The factors, mixed so that they are orthonormal over the items. Directions that they don't span become zero."""
+    products = F.array(*(F.sum(F.col("col") * F.col("vector")[place]) for place in range(rank)))
+    rows = factors.select("vector", F.posexplode("vector")).groupBy("pos").agg(products).collect()
+    sizes, directions = np.linalg.eigh([row for _, row in sorted(rows)])
+    spanned = sizes > 1e-12 * sizes.max()
+    mixing = directions[:, spanned] / np.sqrt(sizes[spanned]) @ directions[:, spanned].T
+
+    def mixed(shares: Column) -> Column:
+        return F.aggregate(F.zip_with(shares, "vector", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+    return factors.withColumn("vector", F.transform(array_literal(mixing.tolist(), "array<double>"), mixed))
+
+
+def _best_new_items(tastes: DataFrame, appeals: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """Each user's exact ``count`` highest inner products with items that they have not bought."""
+    ordered = with_position(appeals.selectExpr("*", f"{_LENGTH} AS length"), [F.desc("length"), "item_no"])
+    stock = ordered.selectExpr("item_no", "vector", "length", f"int(position DIV {ITEMS_PER_SHELF}) AS shelf")
+    longest = [length for _, length in sorted(stock.groupBy("shelf").max("length").collect())]
+    shelved = lookup_join(purchases, stock.select("item_no", "shelf"), ["item_no"])
+    owned = checkpoint(shelved.groupBy("user", "shelf").agg(F.collect_list("item_no").alias("owned")))
+    schema = tastes.selectExpr("user", "bigint(NULL) AS item_no", "double(NULL) AS score").schema
+
+    def search(visits: DataFrame) -> DataFrame:
+        visits = checkpoint(visits.join(owned, ["user", "shelf"], "left"))
+        goods = stock.selectExpr("shelf", "item_no", "vector AS appeal")
+        tiles = tile(visits, goods, ["shelf"], ("user", "item_no"), ROWS_PER_TILE, task_count(visits.sparkSession))
+        return apply_to_tiles(tiles, lambda users, items: _search_tile(users, items, count), schema)
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return top_per_group(candidates, ["user"], [F.desc("score"), "item_no"], count, "pick_no")
+
+    first = checkpoint(best(search(tastes.withColumn("shelf", F.lit(0)))))
+    asking = tastes.join(first.where(F.col("pick_no") == count).select("user", "score"), "user", "left")
+    needed = F.coalesce(F.try_divide(F.col("score") - 10.0**-SCORE_DECIMALS, F.expr(_LENGTH)), F.lit(-1.0))
+    promising = F.filter(array_literal(longest, "double"), lambda length: length >= F.col("needed"))
+    visits = asking.withColumn("needed", needed).select("user", "vector", F.posexplode(promising))
+    return best(first.drop("pick_no").union(search(visits.where("pos > 0").selectExpr("user", "vector", "pos shelf"))))
+
+
+def _search_tile(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    found = [pa.table({"user": users["user"][:0], "item_no": items["item_no"][:0], "score": np.zeros(0)})]
+    if not len(items):
+        return found[0]
+    items = items.sort_by("item_no")
+    numbers, appeals = items["item_no"].to_numpy(), to_matrix(items["appeal"])
+    for block in (users[rows] for rows in row_blocks(len(users), len(items))):
+        scores = np.round(to_matrix(block["vector"]) @ appeals.T, SCORE_DECIMALS)
+        owned = block["owned"].combine_chunks()
+        owners, bought = owned.value_parent_indices().to_numpy(), owned.flatten().to_numpy()
+        is_here = np.isin(bought, numbers)
+        scores[owners[is_here], np.searchsorted(numbers, bought[is_here])] = -np.inf
+        rows, columns = best_per_row(scores, count)
+        picks = {"user": block["user"].take(rows), "item_no": numbers[columns], "score": scores[rows, columns]}
+        found.append(pa.table(picks).filter(np.isfinite(picks["score"])))
+    return pa.concat_tables(found)

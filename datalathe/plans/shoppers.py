@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import array_literal, as_column, quoted
@@ -59,13 +59,18 @@ BASELINE_FEATURES = {
     "median_minute": Aggregate("median", "orders", ORDER_FEATURES["minute"]),
     "top_day": Aggregate("mode", "orders", ORDER_FEATURES["day"]),
 }
+FORECAST_MODES = (
+    LINE_MODES
+    | {f"order_{name}": Aggregate("mode", "orders", mode) for name, mode in LINE_MODES.items()}
+    | {"order_day": BASELINE_FEATURES["top_day"]}
+)
 
 
 class Forecast(NamedTuple):
     """The labelled feature ``matrix``, the ``definitions`` of its features, and the forest's ``validation``."""
 
     matrix: DataFrame
-    definitions: list[Feature]
+    definitions: list[str]
     validation: CrossValidation
 
 
@@ -85,7 +90,7 @@ def generated_features(*extra_seeds: Feature) -> dict[str, Feature]:
 def mode_indicators(order_lines: DataFrame) -> tuple[DataFrame, list[TopValueIndicators]]:
     """Each shopper's usual product, aisle and department as indicators, and the encoders that name the indicators."""
     modes = checkpoint(shopper_features(order_lines, LINE_MODES))
-    encoders = [TopValueIndicators.fit(modes, column) for column in LINE_MODES]
+    encoders = TopValueIndicators.fit_all(modes, list(LINE_MODES))
     rows = (
         F.struct(
             F.lit(encoder.column).alias("feature"),
@@ -98,15 +103,19 @@ def mode_indicators(order_lines: DataFrame) -> tuple[DataFrame, list[TopValueInd
 
 
 def forecast_purchases(order_lines: DataFrame, product: str = FORECAST_PRODUCT, cutoff: date = CUTOFF) -> Forecast:
-    """Predict from the lines before ``cutoff`` who buys the product in the four weeks that follow."""
-    history = order_lines.where(_before(cutoff))
-    future = order_lines.where(~_before(cutoff) & _before(cutoff + timedelta(days=FORECAST_DAYS)))
-    buyers = future.where(F.col("product_name") == product).select("user_id", F.lit(1).alias("label")).distinct()
+    """Predict from the lines before ``cutoff`` who buys the product in the four weeks that follow.
+
+    The candidates are stacked aggregates, and indicators of the shoppers' modes and modes of modes.
+    """
     is_product = Equals(Attribute("product_name"), product)
     features = generated_features(Aggregate("total", "lines", is_product), Aggregate("mean", "lines", is_product))
-    labelled = shopper_features(history, features).join(buyers, "user_id", "left")
-    matrix = checkpoint(labelled.withColumn("label", F.coalesce("label", F.lit(0))))
-    return Forecast(matrix, list(features.values()), cross_validate_forest(matrix, "user_id", "label", list(features)))
+    modes = {mode.name: mode for mode in FORECAST_MODES.values()}
+    labelled = _labelled(order_lines, features | modes, product, cutoff)
+    encoders = TopValueIndicators.fit_all(labelled, list(modes))
+    indicators = [column for encoder in encoders for column in encoder.columns()]
+    matrix = labelled.select("user_id", *map(quoted, features), *indicators, "label")
+    candidates = matrix.columns[1:-1]
+    return Forecast(matrix, candidates, cross_validate_forest(matrix, "user_id", "label", candidates))
 
 
 def recommend_products(order_lines: DataFrame, cutoff: date = CUTOFF, count: int = 10) -> DataFrame:
@@ -147,11 +156,37 @@ def banana_purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.predictions.withColumn("mean_auc", F.lit(validation.mean_auc).cast("double"))
 
 
+def banana_mode_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each 'equals this value' and 'is unknown' indicator of the shoppers' modes, its link with buying bananas."""
+    shoppers = _labelled(_order_lines(spark, data_dir), FORECAST_MODES, FORECAST_PRODUCT, CUTOFF)
+    encoders = TopValueIndicators.fit_all(shoppers, list(FORECAST_MODES))
+    cells = (F.struct(F.lit(own.column), own.slot(), own.column) for own in encoders)
+    slots = F.array(*(cell.cast("STRUCT<feature STRING, slot INT, value STRING>") for cell in cells))
+    counts = shoppers.select("label", F.inline(slots)).groupBy("feature", "slot").agg(
+        F.expr("max(if(slot > 0, value, NULL)) AS mode_value"),
+        F.count("*").alias("shoppers"),
+        F.sum("label").alias("buyers"),
+    )
+    all_slots = Window.partitionBy("feature")
+    everyone, buyers = (F.sum(name).over(all_slots).cast("double") for name in ("shoppers", "buyers"))
+    variances = F.col("shoppers") * (everyone - F.col("shoppers")) * buyers * (everyone - buyers)
+    covariance = everyone * F.col("buyers") - F.col("shoppers") * buyers
+    return counts.withColumn("correlation", F.try_divide(covariance, F.sqrt(variances)))
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each shopper that they have not bought yet, by collaborative filtering."""
     return recommend_products(_order_lines(spark, data_dir))
 
 
+def _labelled(order_lines: DataFrame, features: Mapping[str, Feature], product: str, cutoff: date) -> DataFrame:
+    """Each shopper's features from the lines before ``cutoff``, and as ``label`` whether they buy the product after."""
+    future = order_lines.where(~_before(cutoff) & _before(cutoff + timedelta(days=FORECAST_DAYS)))
+    buyers = future.where(F.col("product_name") == product).select("user_id", F.lit(1).alias("label")).distinct()
+    labelled = shopper_features(order_lines.where(_before(cutoff)), features).join(buyers, "user_id", "left")
+    return checkpoint(labelled.withColumn("label", F.coalesce("label", F.lit(0))))
+
+
 def _before(day: date) -> Column:
     return F.col("order_time") < F.lit(day.isoformat()).cast("timestamp_ntz")
 

@@ -110,14 +110,12 @@ def test_banana_forecast_beats_the_baseline_on_held_out_folds(spark, medium_tabl
     assert result.mean_auc.unique() == pytest.approx([np.mean(areas)]) and np.mean(areas) > 0.7
 
 
-@pytest.mark.parametrize("users_per_cohort", [1000, 2])
-def test_recommendations_are_new_and_complete_across_shelves(table, monkeypatch, as_if_large, users_per_cohort):
-    monkeypatch.setattr(recommendation, "USERS_PER_COHORT", users_per_cohort)
+def test_recommendations_are_new_and_complete_across_shelves(table, monkeypatch):
     monkeypatch.setattr(recommendation, "ITEMS_PER_SHELF", 2)
     bought = [(user, item) for user, items in {1: "abcde", 2: "aa", 3: "bce"}.items() for item in items]
     bought += [(4, None), (None, "z")]
     picks = defaultdict(list)
-    for row in sorted(recommend_new_items(table(bought, "u INT, i STRING"), "u", "i", count=3).collect()):
+    for row in sorted(recommend_new_items(table(bought, "u INT, i STRING"), "u", "i", count=3, iterations=1).collect()):
         picks[row.u].append(row)
     assert picks.keys() == {2, 3} and {row.i for row in picks[3]} == {"a", "d"}
     assert [row.pick_no for row in picks[2]] == [1, 2, 3] and {row.i for row in picks[2]} < set("bcde")
@@ -137,10 +135,36 @@ def test_recommendations_are_bought_more_often_than_the_most_popular_products(sp
     assert len(picks & bought_later) > 1.2 * len(baseline & bought_later)
 
 
-def test_every_cohort_recommends_by_its_users_own_taste(table, monkeypatch):
-    monkeypatch.setattr(recommendation, "USERS_PER_COHORT", 20)
-    # Each user has four of the five items of one kind.
-    kinds = {user: "tea" if user < 30 else "coffee" for user in range(60)}
+def test_picks_follow_each_users_taste_and_depend_on_no_size_constant(table, monkeypatch, request):
+    # Each user has four of the five items of one kind, and everyone has water.
+    kinds = {user: "tea" if user < 30 else "coffee" for user in range(70)}
     rows = [(user, f"{kind} {number}") for user, kind in kinds.items() for number in range(5) if number != user % 5]
-    picks = recommend_new_items(table(rows, "user INT, item STRING"), "user", "item", count=1, rank=2)
-    assert_rows(picks.select("user", "item"), [(user, f"{kind} {user % 5}") for user, kind in kinds.items()])
+    bought = table(rows + [(user, "water") for user in kinds], "user INT, item STRING")
+    picks = recommend_new_items(bought, "user", "item", count=2, rank=2).collect()
+    favourites = {user: f"{kind} {user % 5}" for user, kind in kinds.items()}
+    assert {row.user: row.item for row in picks if row.pick_no == 1} == favourites
+
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(recommendation, "ITEMS_PER_SHELF", 4)
+    monkeypatch.setattr(recommendation, "ROWS_PER_TILE", 3)
+    assert_rows(recommend_new_items(bought, "user", "item", count=2, rank=2), picks)
+
+
+def test_mode_indicators_are_measured_against_buying_bananas(spark, small_tables):
+    def mode(values):
+        return next(iter(values.mode()), None)
+
+    lines = read_pandas(small_tables, "order_products").dropna(subset="user_id").drop_duplicates("order_product_id")
+    history = lines[lines.order_time < "2023-03-01"]
+    orders = history.groupby(["user_id", "order_id"])
+    by_order = orders[shoppers.CATEGORIES].agg(mode).assign(day=orders.order_time.min().dt.day).add_prefix("order_")
+    modes = history.groupby("user_id")[shoppers.CATEGORIES].agg(mode).join(by_order.groupby("user_id").agg(mode))
+    buys, expected = modes.index.isin(lines.drop(history.index).query("product_name == 'Banana'").user_id), []
+    for feature, values in modes.items():
+        top = list(values.value_counts().sort_index().sort_values(ascending=False, kind="stable").index[:10])
+        slots = [(None, ~values.isin(top)), *((str(value).removesuffix(".0"), values == value) for value in top)]
+        for slot, (text, inside) in enumerate(slots):
+            if inside.any():
+                counts = int(inside.sum()), int(buys[inside].sum())
+                expected.append((feature, slot, text, *counts, np.corrcoef(inside, buys)[0, 1]))
+    assert_rows(shoppers.banana_mode_indicators(spark, small_tables), expected)
