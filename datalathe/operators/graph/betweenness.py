@@ -3,18 +3,24 @@
 import logging
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.operators.graph.distances import sample_sources
-from datalathe.operators.graph.messages import Adjacency, adjacency_of
+from datalathe.operators.graph.messages import STEPS_PER_CHECKPOINT, Adjacency, adjacency_of
 from datalathe.operators.graph.structure import Graph
-from datalathe.runtime import checkpoint, checkpoint_measuring, session_settings
+from datalathe.operators.joins import Lookup
+from datalathe.runtime import broadcast_model, checkpoint, checkpoint_measuring, task_count
 
 logger = logging.getLogger(__name__)
 
 _SEARCH_KEY = ["source_no", "vertex"]
+_ENDS = ["low_vertex", "high_vertex"]
 
 
 def betweenness(graph: Graph, sources: int = 256, seed: int = 0) -> DataFrame:
@@ -22,32 +28,63 @@ def betweenness(graph: Graph, sources: int = 256, seed: int = 0) -> DataFrame:
 
     The rows have ``kind`` 'vertex' or 'edge', the ends ``vertex_a`` and ``vertex_b``, and ``betweenness``.
 
-    This is Brandes's (2001) algorithm, run level by level for up to ``sources`` vertices of every component at once;
-    smaller components are exact. A path credits its parts in proportion to their distance from the source, which is
-    unbiased and keeps the neighbours of a source from being overrated (Geisberger, Sanders and Schultes 2008).
+    This is Brandes's (2001) algorithm from up to ``sources`` vertices of every component; smaller components are exact.
+    A path credits its parts in proportion to their distance from the source, which is unbiased and keeps the neighbours
+    of a source from being overrated (Geisberger, Sanders and Schultes 2008). If the edges are few enough to broadcast,
+    the tasks share out the sources. Otherwise they share out the vertices, and all searches advance by joins.
     """
     if graph.by:
         raise ValueError("betweenness takes one graph at a time")
-    starts = sample_sources(graph, sources, seed).where("source_no IS NOT NULL")
-    with adjacency_of(graph, rows_per_vertex=sources // 4 + 1) as adjacency:
-        if everywhere := adjacency.broadcast():
-            # With the lists at hand, each search can stay in its own partition and no level needs a shuffle.
-            with session_settings(starts.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-                flows = list(_flows(everywhere, _levels(everywhere, starts.repartition("source_no"))))
-        else:
-            flows = list(_flows(adjacency, _levels(adjacency, starts)))
-
-    parts = [
-        adjacency.vertices.selectExpr("vertex AS vertex_a", "vertex AS vertex_b", "0D AS credit"),
-        adjacency.graph.edges.selectExpr("low_vertex", "high_vertex", "0D"),
-    ]
-    if flows:
-        to_vertex = "vertex, vertex, level * flow"
-        to_edge = "least(vertex, sender), greatest(vertex, sender), (level + 0.5D) * flow"
-        parts.append(reduce(DataFrame.union, flows).selectExpr(f"stack(2, {to_vertex}, {to_edge})"))
-    share = F.sum("credit") / max(1.0, adjacency.vertex_count * (adjacency.vertex_count - 1) / 2)
-    totals = reduce(DataFrame.union, parts).groupBy("vertex_a", "vertex_b").agg(share.alias("betweenness"))
-    return totals.selectExpr("if(vertex_a = vertex_b, 'vertex', 'edge') AS kind", "*")
+    edges = Lookup(graph.edges.select(*_ENDS), _ENDS)
+    vertices = sample_sources(Graph(edges.table), sources, seed)
+    starts, size = vertices.where("source_no IS NOT NULL"), vertices.count()
+    credits = vertices.selectExpr("vertex AS vertex_a", "vertex AS vertex_b", "0D AS credit")
+    credits = credits.union(edges.table.selectExpr(*_ENDS, "0D"))
+    if edges.fits_broadcast:
+        shared, tasks = broadcast_model(starts.sparkSession, edges.table.toArrow()), task_count(starts.sparkSession)
+        shares = starts.withColumn("task", F.col("source_no") % tasks).repartition(4 * tasks, "task").groupBy("task")
+        credits = _summed(shares.applyInArrow(lambda own: _search(shared.value, own), credits.schema))
+    else:
+        with adjacency_of(Graph(edges.table), rows_per_vertex=sources // 4 + 1) as adjacency:
+            to_vertex = "vertex, vertex, level * flow"
+            to_edge = "least(vertex, sender), greatest(vertex, sender), (level + 0.5D) * flow"
+            for flows in batched(_flows(adjacency, _levels(adjacency, starts)), STEPS_PER_CHECKPOINT):
+                earned = reduce(DataFrame.union, flows).selectExpr(f"stack(2, {to_vertex}, {to_edge})")
+                credits = checkpoint(_summed(credits.union(earned)))
+    share = (F.col("credit") / max(1.0, size * (size - 1) / 2)).alias("betweenness")
+    return credits.select(F.expr("if(vertex_a = vertex_b, 'vertex', 'edge') AS kind"), "vertex_a", "vertex_b", share)
+
+
+def _summed(credits: DataFrame) -> DataFrame:
+    return credits.groupBy("vertex_a", "vertex_b").agg(F.sum("credit").alias("credit"))
+
+
+def _search(edges: pa.Table, starts: pa.Table) -> pa.Table:
+    """The credits from some sources. Those with one ``source_no`` lie in different components and run together."""
+    ends = pa.concat_arrays([edges[end].combine_chunks() for end in _ENDS]).dictionary_encode()
+    names, tails = ends.dictionary, ends.indices.to_numpy()
+    heads, by_tail, degrees = np.roll(tails, len(edges)), np.argsort(tails), np.bincount(tails)
+    list_ends, credits = np.cumsum(degrees), np.zeros(len(names) + len(edges))
+    for number in starts["source_no"].unique():
+        own = starts.filter(pc.field("source_no") == number)
+        frontier, levels = pc.index_in(own["vertex"], names).to_numpy(), []
+        paths, weights, worths = np.zeros((3, len(names)))
+        paths[frontier], weights[frontier] = 1, own["weight"].to_numpy()
+        while len(frontier):
+            counts = degrees[frontier]
+            arcs = by_tail[np.arange(counts.sum()) + np.repeat(list_ends[frontier] - np.cumsum(counts), counts)]
+            arcs = arcs[paths[heads[arcs]] == 0]
+            np.add.at(paths, heads[arcs], paths[tails[arcs]])
+            weights[heads[arcs]], frontier = weights[tails[arcs]], np.unique(heads[arcs])
+            levels.append((arcs, frontier))
+        for level, (arcs, reached) in reversed(list(enumerate(levels))):
+            worths[reached] += weights[reached] / ((level + 1) * paths[reached])
+            flows = paths[tails[arcs]] * worths[heads[arcs]]
+            np.add.at(worths, tails[arcs], worths[heads[arcs]])
+            np.add.at(credits, tails[arcs], level * flows)
+            credits[len(names) + arcs % len(edges)] += (level + 0.5) * flows
+    one, other = (pa.chunked_array([names, *edges[end].chunks]) for end in _ENDS)
+    return pa.table({"vertex_a": one, "vertex_b": other, "credit": credits})
 
 
 def _levels(adjacency: Adjacency, starts: DataFrame) -> list[DataFrame]:

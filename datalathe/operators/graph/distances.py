@@ -1,5 +1,6 @@
 """Shortest-path distances by breadth-first searches that run from many sources at once, one bit for each."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from datalathe.operators.graph.messages import Adjacency, adjacency_of, kept, ow
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import lookup_join
 from datalathe.operators.ordering import top_per_group, with_position
-from datalathe.runtime import checkpoint, checkpoint_measuring, literal_table
+from datalathe.runtime import checkpoint, checkpoint_measuring, literal_table, scratch_table
 
 WORD_BITS = 64
 # A root's number and the distance to it share one integer, so that a plain minimum picks the best root and path.
@@ -56,21 +57,24 @@ def distance_histogram(graph: Graph, source_words: int = 15, seed: int = 0) -> D
     return histogram.withColumn("log_pairs", F.log10("pairs"))
 
 
-def diameter_bounds(graph: Graph, tightness: float = 0.75, sweeps: int = 3) -> DataFrame:
+def diameter_bounds(graph: Graph, tightness: float = 0.75, roots: int = 3) -> DataFrame:
     """Per graph, proven bounds on the longest shortest path, and two vertices that are ``lower_bound`` apart.
 
     Each component is searched from a root, and then swept from the 64 vertices deepest below it. The longest path
     found is the lower bound. Any other path joins two vertices that were never sources, and is no longer than the way
-    through the root (Crescenzi et al. 2013). Until the lower bound is ``tightness`` times the upper one, the root moves
-    to the most central vertex found, for at most ``sweeps`` sweeps. The upper bound never exceeds twice the lower.
+    through the root (Crescenzi et al. 2013). Sweeps go on until the lower bound is ``tightness`` times the upper one.
+    Before each of the first ``roots`` sweeps, the root moves to the most central vertex found. After that it stays, and
+    every sweep takes the deepest vertices that are left, so the upper bound must fall in the end.
     """
     keys = graph.vertex_key
     with adjacency_of(graph) as adjacency:
         known = adjacency.vertices.selectExpr("*", "0 AS farthest", "false AS was_source")
         bounds = None
-        for _ in range(sweeps):
-            rooted = _rooted_components(adjacency, known, [F.asc("farthest"), F.desc("degree")]).join(known, keys)
-            if bounds is not None:
+        for sweep in itertools.count():
+            if sweep < roots:
+                depths = _rooted_components(adjacency, known, [F.asc("farthest"), F.desc("degree")])
+            rooted = depths.join(known, keys)
+            if 0 < sweep < roots:
                 bounds, is_tight = _tighten(graph, [bounds], rooted, tightness)
                 if is_tight:
                     break
@@ -85,7 +89,7 @@ def diameter_bounds(graph: Graph, tightness: float = 0.75, sweeps: int = 3) -> D
             bounds, is_tight = _tighten(graph, evidence, swept, tightness)
             if is_tight:
                 break
-            known = checkpoint(swept.select(*known.columns))
+            known = scratch_table(swept.select(*known.columns))
     return bounds.selectExpr(
         *graph.by,
         "path.length AS lower_bound",

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.hashing import random_bucket
 from datalathe.operators.graph.structure import Graph
-from datalathe.operators.joins import Lookup, broadcast_limit
+from datalathe.operators.joins import Lookup
 from datalathe.runtime import cached, checkpoint, checkpoint_measuring, session_settings
 
 logger = logging.getLogger(__name__)
@@ -20,7 +20,6 @@ NEIGHBORS_PER_SHARD = 20_000
 STEPS_PER_CHECKPOINT = 5
 # A step uses every core once each gets the smaller number of arcs, and more tasks once they would get the larger.
 ARCS_PER_TASK = (20_000, 4_000_000)
-_LIST_ROW_BYTES = 96
 
 _LOOP_SETTINGS = {
     # Adaptive execution forgets a checkpoint's partitioning and plans again after every stage. The steps don't need
@@ -48,7 +47,6 @@ class Adjacency:
     lists: DataFrame
     hubs: DataFrame | None
     vertex_count: int
-    arc_count: int
 
     def send(self, state: DataFrame, active: str = "true") -> DataFrame:
         """Copy each row of ``state`` to its own vertex and, if it is ``active``, to every neighbour.
@@ -69,11 +67,6 @@ class Adjacency:
         """One step: :meth:`send` the state, and reduce what each vertex receives by the SQL ``aggregates``."""
         return self.send(state, active).groupBy(*self.graph.vertex_key).agg(*map(F.expr, aggregates))
 
-    def broadcast(self) -> "Adjacency | None":
-        """The same lists for a map-side join, or None if they are too large for that."""
-        fits = 8 * self.arc_count + _LIST_ROW_BYTES * self.vertex_count <= broadcast_limit(self.lists.sparkSession)
-        return replace(self, lists=F.broadcast(self.lists)) if fits else None
-
 
 def own(column: str) -> str:
     """A SQL aggregate for :meth:`Adjacency.gather`: the value that the vertex itself had."""
@@ -101,7 +94,7 @@ def adjacency_of(graph: Graph, rows_per_vertex: int = 1) -> Iterator[Adjacency]:
     with session_settings(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         lists, hubs = _neighbor_lists(graph, vertices, has_hubs=size["degree"] > NEIGHBORS_PER_SHARD)
         with cached(checkpoint(lists)) as lists:
-            yield Adjacency(graph, vertices, lists, hubs, size["vertices"], size["arcs"])
+            yield Adjacency(graph, vertices, lists, hubs, size["vertices"])
 
 
 def until_quiet(state: DataFrame, step: Callable[[DataFrame], DataFrame], active: str = "active") -> DataFrame:

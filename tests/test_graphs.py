@@ -165,6 +165,12 @@ def test_diameter_bounds_tighten_when_the_biggest_hub_is_remote(graph):
     assert row.lower_bound == 10 <= row.upper_bound <= 14
 
 
+def test_diameter_sweeps_go_on_until_the_bound_is_proven(graph):
+    # On an 18 by 18 board, 289 squares lie two rook's moves from any root, and all must be swept: five sweeps.
+    moves = [(a, b) for a in range(324) for b in range(a) if a // 18 == b // 18 or a % 18 == b % 18]
+    assert diameter_bounds(graph(moves)).first()[:2] == (2, 2)
+
+
 def test_influencers_are_ranked_within_the_largest_component_without_egos(spark, medium_tables):
     neighbors = sample_network(medium_tables, "friends")
     first = solved_pagerank(neighbors)
