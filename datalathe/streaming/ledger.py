@@ -5,21 +5,25 @@ ledger uses the written table as that state instead.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from datalathe.runtime import literal_table
+
 logger = logging.getLogger(__name__)
 
 SECONDS_PER_DAY = 86_400
 # Copies of a row share their time, so the table is partitioned by days since 1970 in UTC.
 DAY = "epoch_day"
-# A backlog that covers more days than this is matched against whole days.
-MAX_TIME_FILTERS = 31
+# A batch is matched against the recorded rows of the slots it touches, or of whole days if these are too scattered.
+SLOT_SECONDS = 300
+MAX_TIME_FILTERS = 64
 
 
 @dataclass(frozen=True)
@@ -32,32 +36,54 @@ class Ledger:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """All recorded rows."""
-        return self._with_days(spark, schema).drop(DAY)
-
-    def create(self, spark: SparkSession) -> None:
-        """Make the table's folder, if it doesn't exist yet."""
-        nothing = spark.range(0, numPartitions=1).withColumn(DAY, F.lit(0))
-        nothing.write.mode("append").partitionBy(DAY).parquet(self.path)
-
-    def around(self, batch: DataFrame, margin_seconds: int = 0) -> DataFrame:
-        """The recorded rows near the batch's times. Other days, and files outside those times, are not read."""
-        second = F.unix_seconds(self.time)
-        spans = batch.groupBy(_day(second)).agg(F.min(second) - margin_seconds, F.max(second) + margin_seconds + 1)
-        days, is_near = set(), F.lit(False)
-        for _, first, end in spans.collect():
-            days.update(range(first // SECONDS_PER_DAY, end // SECONDS_PER_DAY + 1))
-            is_near |= F.col(self.time).between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(end)))
-        recorded = self._with_days(batch.sparkSession, batch.schema).where(F.col(DAY).isin(sorted(days))).drop(DAY)
-        return recorded.where(is_near) if len(days) <= MAX_TIME_FILTERS else recorded
-
-    def record(self, batch: DataFrame) -> None:
-        """Append the batch's rows, which must have distinct keys, unless they are there. Replaying is harmless."""
-        unseen = batch.join(self.around(batch).select(self.key), self.key, "left_anti")
-        by_day = unseen.withColumn(DAY, _day(F.unix_seconds(self.time))).hint("rebalance", DAY)
-        by_day.write.mode("append").partitionBy(DAY).parquet(self.path)
-
-    def _with_days(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return spark.read.schema(StructType([*schema, StructField(DAY, IntegerType())])).parquet(self.path)
+        return read_days(spark, self.path, schema).drop(DAY)
+
+    def record(self, batch: DataFrame) -> list[range]:
+        """Append the batch's rows, which must have distinct keys, unless they are there. Replaying is harmless.
+
+        Returns the stretches of time, in seconds since 1970, in which the batch has rows.
+        """
+        touched = batch.select(F.floor(F.unix_seconds(self.time) / SLOT_SECONDS)).distinct()
+        slots = {slot for (slot,) in touched.collect()}
+        firsts, lasts = (sorted(slot for slot in slots if slot + side not in slots) for side in (-1, 1))
+        stretches = [range(first * SLOT_SECONDS, (last + 1) * SLOT_SECONDS) for first, last in zip(firsts, lasts)]
+        known = self.during(batch.sparkSession, batch.schema, stretches).select(self.key)
+        unseen = batch.join(known, self.key, "left_anti").withColumn(DAY, day_of(self.time))
+        unseen.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(self.path)
+        return stretches
+
+    def during(self, spark: SparkSession, schema: StructType, stretches: list[range]) -> DataFrame:
+        """At least the recorded rows of these stretches. Other days are not listed, and other times' files not read."""
+        recorded = read_days(spark, self.path, schema, days_of(stretches)).drop(DAY)
+        if len(stretches) > MAX_TIME_FILTERS:
+            return recorded
+        is_within = F.lit(False)
+        for stretch in stretches:
+            first, end = (F.timestamp_seconds(F.lit(second)) for second in (stretch.start, stretch.stop))
+            is_within |= (F.col(self.time) >= first) & (F.col(self.time) < end)
+        return recorded.where(is_within)
+
+
+def day_of(time: str) -> Column:
+    """The day, counted from 1970 in UTC, of a timestamp column."""
+    return F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int")
+
+
+def days_of(stretches: list[range]) -> set[int]:
+    """The days that stretches of seconds touch."""
+    return {day for own in stretches for day in range(own[0] // SECONDS_PER_DAY, own[-1] // SECONDS_PER_DAY + 1)}
+
+
+def read_days(spark: SparkSession, path: str, schema: StructType, days: Collection[int] | None = None) -> DataFrame:
+    """Some or all day folders of a table, with the column ``epoch_day``. Folders that don't exist hold no rows."""
+    with_day = StructType([*schema, StructField(DAY, IntegerType())])
+    folders = path if days is None else f"{path}/{DAY}={{{','.join(map(str, days))}}}"
+    try:
+        return spark.read.schema(with_day).option("basePath", path).parquet(folders)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return literal_table(spark, [], with_day)
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
@@ -79,7 +105,3 @@ def start(
 
     writer = stream.writeStream.foreachBatch(process_and_log).option("checkpointLocation", progress_path)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
-
-
-def _day(seconds: Column) -> Column:
-    return F.floor(seconds / SECONDS_PER_DAY).cast("int")

@@ -34,7 +34,6 @@ class ScoringStream:
             with cached(self._score(batch, model).drop("vector")) as scored:
                 self._ledger.record(scored)
 
-        self._ledger.create(spark)
         return start(self.stream, process, f"{self.folder}/progress", interval)
 
     def serve_and_refresh(self, interval: str | None = None) -> StreamingQuery:
@@ -49,11 +48,10 @@ class ScoringStream:
         def process(batch: DataFrame, batch_id: int) -> None:
             model = self.refreshed_model(version=batch_id) if batch_id else initial
             with cached(self._score(batch, model)) as scored:
-                self._ledger.record(scored)
-                added = self._ledger.around(scored).where(F.col("model_version") == batch_id)
+                recorded = self._ledger.during(spark, scored.schema, self._ledger.record(scored))
+                added = recorded.where(F.col("model_version") == batch_id)
                 model.absorb(added).save(spark, f"{self.folder}/refreshed")
 
-        self._ledger.create(spark)
         return start(self.stream, process, f"{self.folder}/progress", interval)
 
     def refreshed_model(self, version: int | None = None) -> AnomalyModel:

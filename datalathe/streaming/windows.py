@@ -1,14 +1,16 @@
 """Sliding time-window features, with the same result on a batch and on a stream."""
 
+import math
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from datalathe.operators.ordering import top_per_group
-from datalathe.runtime import cached, literal_table
-from datalathe.streaming.ledger import Ledger, start
+from datalathe.runtime import cached
+from datalathe.streaming.ledger import DAY, Ledger, day_of, days_of, read_days, start
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,23 @@ class SlidingWindows:
         )
         return summary.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
 
+    def merge(self, one: DataFrame, other: DataFrame) -> DataFrame:
+        """The features of two disjoint sets of rows together, from those of each (Chan, Golub and LeVeque 1979).
+
+        ``value`` must not be null in any of the rows.
+        """
+        mean, std, low, high = (f"{name}_{self.value}" for name in ("mean", "std", "min", "max"))
+        n, total = F.col("row_count").cast("double"), F.sum("row_count")
+        within = F.coalesce(F.sum(F.col(std) ** 2 * (n - 1)), F.lit(0.0))
+        between = (F.max(mean) - F.min(mean)) ** 2 * F.min(n) * F.max(n) / total
+        return one.unionByName(other).groupBy(self.group, "window_start").agg(
+            total.alias("row_count"),
+            (F.sum(F.col(mean) * n) / total).alias(mean),
+            F.sqrt(F.try_divide(within + between, total - 1)).alias(std),
+            F.min(low).alias(low),
+            F.max(high).alias(high),
+        )
+
     def closed_features(self, stream: DataFrame, key: str, lateness: str) -> DataFrame:
         """A stream that emits each window once, in append mode. Rows later than ``lateness`` may be ignored."""
         return self.features(stream.withWatermark(self.time, lateness).dropDuplicates([key, self.time]))
@@ -40,8 +59,9 @@ class SlidingWindows:
 class WindowTable:
     """Keeps a table of window features in ``folder`` up to date, however late rows arrive.
 
-    Each batch is recorded in a ledger, the windows that it touches are recomputed from there, and their new versions
-    are appended. Replaying a batch writes the same versions again, so a restart neither loses nor doubles a row.
+    Each batch is recorded in a ledger. Its new rows are summarised and merged into the latest version of the days that
+    they touch, which gives these days a new version. So the work of a batch doesn't grow with the history. Replaying a
+    batch writes the same version again, and a restart neither loses nor doubles a row.
     """
 
     stream: DataFrame
@@ -51,29 +71,28 @@ class WindowTable:
 
     def maintain(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        spark = self.stream.sparkSession
         ledger = Ledger(f"{self.folder}/rows", self.key, self.windows.time)
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch.distinct()) as rows:
-                ledger.record(rows)
-                recomputed = self.windows.features(ledger.around(rows, self.windows.length_seconds))
-                self._append(recomputed.join(self.windows.features(rows), self._window_key, "left_semi"), batch_id)
+            version = F.lit(batch_id).cast("bigint")
+            with cached(batch.distinct().withColumn("batch_id", version)) as rows:
+                stretches = ledger.record(rows)
+            added = ledger.during(batch.sparkSession, rows.schema, stretches).where(F.col("batch_id") == version)
+            days = days_of([range(own.start - self.windows.length_seconds, own.stop) for own in stretches])
+            merged = self.windows.merge(self.windows.features(added), self._latest(days, before=batch_id))
+            by_day = merged.withColumns({DAY: day_of("window_start"), "batch_id": version})
+            by_day.write.mode("append").partitionBy(DAY, "batch_id").parquet(f"{self.folder}/windows")
 
-        ledger.create(spark)
-        self._append(literal_table(spark, [], self.windows.features(self.stream).schema), batch_id=-1)
         return start(self.stream, process, f"{self.folder}/progress", interval)
 
     def current(self) -> DataFrame:
-        """The latest version of every window."""
-        schema = self.windows.features(self.stream).withColumn("batch_id", F.lit(0).cast("bigint")).schema
-        versions = self.stream.sparkSession.read.schema(schema).parquet(f"{self.folder}/windows")
-        return top_per_group(versions, self._window_key, [F.desc("batch_id")], 1).drop("batch_id", "rank")
+        """The features of every window. Only the latest version of each day is read."""
+        return self._latest(None, before=math.inf)
 
-    @property
-    def _window_key(self) -> list[str]:
-        return [self.windows.group, "window_start"]
-
-    def _append(self, windows: DataFrame, batch_id: int) -> None:
-        versions = windows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        versions.write.mode("append").parquet(f"{self.folder}/windows")
+    def _latest(self, days: Collection[int] | None, before: float) -> DataFrame:
+        schema = self.windows.features(self.stream).withColumn("batch_id", F.lit(0).cast("bigint")).schema
+        stored = read_days(self.stream.sparkSession, f"{self.folder}/windows", schema, days)
+        folders = (re.search(rf"/{DAY}=(-?\d+)/batch_id=(\d+)/[^/]*$", file) for file in stored.inputFiles())
+        latest = dict(sorted((int(found[1]), int(found[2])) for found in folders if int(found[2]) < before))
+        is_latest = F.concat_ws("/", DAY, "batch_id").isin([f"{day}/{version}" for day, version in latest.items()])
+        return stored.where(is_latest).drop(DAY, "batch_id").dropDuplicates([self.windows.group, "window_start"])

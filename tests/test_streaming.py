@@ -1,4 +1,5 @@
 from datetime import UTC, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -88,6 +89,26 @@ def test_windows_absorb_late_rows_and_replays_in_any_time_zone(spark, log, out,
     assert_rows(current, expected)
 
 
+def test_a_batch_reads_nothing_of_the_days_that_it_does_not_touch(spark, log, out):
+    windows = connections.server_window_table(connections.log_stream(spark, log([])), out.folder)
+    for day in range(1, 5):
+        log([arrival(day, day, 12, 0, 10), arrival(100 + day, 1, 12, 1, day * day)])
+        windows.maintain().awaitTermination()
+    # The files of the days in between are damaged on purpose, so that reading any of them would fail.
+    between = {file: file.read_bytes() for file in Path(out.folder).glob("*/epoch_day=1939[01]/**/*.parquet")}
+    for file in between:
+        file.write_bytes(b"damaged")
+    log([arrival(5, 4, 12, 0, 30), arrival(105, 1, 12, 1, 25), arrival(1, 1, 12, 0, 10)])
+    windows.maintain().awaitTermination()
+    for file, content in between.items():
+        file.write_bytes(content)
+
+    days = [[10, 1, 4, 9, 16, 25], [10], [10], [10, 30]]
+    expected = [(len(sent), np.mean(sent), np.std(sent, ddof=1) if sent[1:] else None) for sent in days]
+    assert len(between) >= 4
+    assert_rows(windows.current().select("row_count", "mean_sent", "std_sent"), expected * 2)
+
+
 def test_a_watermark_emits_each_closed_window_once(spark, log, out):
     sent = connections.server_window_table(connections.log_stream(spark, log(FIRST)), out.folder).stream
     writer = connections.SERVER_WINDOWS.closed_features(sent, "conn_id", lateness="6 hours").writeStream
