@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.images import intersection_over_union
 from datalathe.functions.vectors import from_matrix, row_blocks, to_matrix
+from datalathe.operators.joins import tiled_join
 from datalathe.operators.ordering import in_leading_share, with_position, with_running_totals
 
 HIT_OVERLAP = 0.5
@@ -107,7 +108,9 @@ def detection_metrics(boxes: DataFrame, detections: DataFrame, hit_overlap: floa
     """
     place = ["image_id", "class_id"]
     by_confidence = [F.desc("confidence"), "detection_id"]
-    compared = detections.join(boxes.withColumnRenamed("box", "true_box"), place, "left")
+    compared = tiled_join(detections, boxes.withColumnRenamed("box", "true_box"), place, ("detection_id", "box_id"))
+    # Each detection is also compared with no box at all, so that one in an image without any is kept.
+    compared = compared.unionByName(detections, allowMissingColumns=True)
     best = F.max(F.struct(intersection_over_union("box", "true_box").alias("iou"), "box_id"))
     assigned = compared.groupBy(*place, "detection_id", "confidence").agg(best.alias("best"))
     is_close = F.col("best.iou") >= hit_overlap

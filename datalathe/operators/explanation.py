@@ -115,6 +115,7 @@ def local_surrogates(
     key: str,
     predict: Predictor,
     deviations: np.ndarray,
+    shares: np.ndarray | None = None,
     samples: int = 400,
     repeats: int = 4,
     seed: int = 0,
@@ -124,19 +125,27 @@ def local_surrogates(
     ``weights`` is the mean over ``repeats`` fits of each feature's effect per standard deviation, and ``weight_spread``
     its deviation between them. ``local_fit`` is the mean weighted R². ``stability`` is the mean Jaccard similarity of
     the fits' five strongest features. All rows share a repeat's noise, so its regression is solved only once.
+
+    ``shares`` holds the share of ones of each 0/1 feature, and NaN for the others. In the copies such a feature is
+    drawn with that frequency, so that the model is asked only about values that exist.
     """
     if repeats < 2:
         raise ValueError("measuring stability takes at least two repeats")
     width = len(deviations)
-    noise = np.random.default_rng(seed).normal(size=(repeats, samples, width)) * (deviations > 0)
-    closeness = np.exp(-np.square(noise).sum(axis=2) / (2 * KERNEL_WIDTH**2 * width))
+    rng, shares = np.random.default_rng(seed), np.full(width, np.nan) if shares is None else shares
+    is_flag, noise = ~np.isnan(shares), rng.normal(size=(repeats, samples, width))
+    flags = rng.random(noise.shape) < shares
+    noise = np.where(is_flag, (flags - shares) / np.where(deviations > 0, deviations, 1), noise) * (deviations > 0)
+    # A rare flag may never change within a repeat, which then says nothing about it.
+    noise *= np.ptp(noise, axis=1, keepdims=True) > 0
+    closeness = np.exp(-np.square(noise * ~is_flag).sum(axis=2) / (2 * KERNEL_WIDTH**2 * width))
     designs = np.concatenate([np.ones((repeats, samples, 1)), noise], axis=2)
     roots = np.sqrt(closeness)
     solvers = np.linalg.pinv(designs * roots[:, :, None]) * roots[:, None, :]
 
     def fit(features: np.ndarray, repeat: int) -> tuple[np.ndarray, np.ndarray]:
-        shifts = noise[repeat] * deviations
-        copies = (features[block, None, :] + shifts for block in row_blocks(len(features), shifts.size))
+        shifts = np.where(is_flag, flags[repeat], noise[repeat] * deviations)
+        copies = (features[block, None, :] * ~is_flag + shifts for block in row_blocks(len(features), shifts.size))
         answers = np.concatenate([predict(block.reshape(-1, width)) for block in copies]).reshape(-1, samples)
         solution = answers @ solvers[repeat].T
         residual = np.square(answers - solution @ designs[repeat].T) @ closeness[repeat]

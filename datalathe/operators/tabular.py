@@ -48,7 +48,7 @@ class LabelledTable:
         require_columns(frame, [key, label, *features])
         values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
         is_test = in_hash_share(key, test_share)
-        scaler = scaler or RangeScaler.fit(frame.where(~is_test), values)
+        scaler = scaler or RangeScaler.fit(frame.where(~is_test), values, len(features))
         raw = spread(frame).select(key, is_test.alias("is_test"), values.alias("features"), label)
         return cls(raw.withColumn("features", scaler.apply("features")), key, label, list(features), scaler)
 
@@ -57,7 +57,9 @@ class LabelledTable:
 
         Rows are placed by their keys, so that what a fit samples depends neither on file order nor on the test rows.
         """
-        tasks = min(task_count(self.rows.sparkSession), max(2, self.training.count() // ROWS_PER_TASK))
+        if not (row_count := self.training.count()):
+            raise ValueError("there are no training rows to fit a model on")
+        tasks = min(task_count(self.rows.sparkSession), max(2, row_count // ROWS_PER_TASK))
         return replace(self, rows=checkpoint(self.rows.repartition(tasks, self.key).sortWithinPartitions(self.key)))
 
     @property
@@ -163,8 +165,9 @@ class LabelledTable:
     def local_surrogates(self, model: BlackBox) -> DataFrame:
         """Every test row's local linear explanation, its strongest feature, and its stability over repeats."""
         cells = self.training.select(F.posexplode("features"))
-        deviations = np.array([value for _, value in sorted(cells.groupBy("pos").agg(F.stddev_pop("col")).collect())])
-        explained = explanation.local_surrogates(self.test, self.key, as_predictor(model), deviations)
+        moments = cells.groupBy("pos").agg(F.stddev_pop("col"), F.when(F.every(F.col("col").isin(0, 1)), F.avg("col")))
+        _, deviations, shares = np.array(sorted(moments.collect()), dtype=float).T
+        explained = explanation.local_surrogates(self.test, self.key, as_predictor(model), deviations, shares)
         sizes = F.transform("weights", lambda weight: F.abs(weight))
         strongest = explained.withColumn("feature_no", (F.array_position(sizes, F.array_max(sizes)) - 1).cast("int"))
         return strongest.select(*explained.columns, self._feature_name().alias("top_feature"))

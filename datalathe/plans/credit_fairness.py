@@ -45,16 +45,20 @@ def audit(subjects: DataFrame) -> DataFrame:
 
 
 def compare_models(subjects: DataFrame, attribute: str = "sex") -> DataFrame:
-    """Accuracy and parity on the unweighted test rows of logistic models trained without and with the weights."""
+    """Accuracy and parity on the unweighted test rows of logistic models trained without and with the weights.
+
+    Without training rows, both measures are null.
+    """
     training, test = (
         rows.where(all_finite(MODEL_FEATURES)).withColumn("features", F.array(*MODEL_FEATURES).cast("array<double>"))
         for rows in decisions(subjects, attribute)
     )
-    training = reweighed(training)
+    training, can_fit = reweighed(training), not training.isEmpty()
 
     def evaluate(model: str) -> DataFrame:
-        fitted = fit_logistic(training, LABEL, weight="instance_weight" if model == "reweighed" else None)
-        return test.withColumn("predicted", predicted_class(fitted.probability())).agg(
+        weight = "instance_weight" if model == "reweighed" else None
+        probability = fit_logistic(training, LABEL, weight=weight).probability() if can_fit else F.lit(None)
+        return test.withColumn("predicted", predicted_class(probability)).agg(
             F.lit(model).alias("model"),
             F.count("*").alias("test_rows"),
             accuracy(LABEL, "predicted").alias("accuracy"),

@@ -18,6 +18,7 @@ from datalathe.operators.similarity import (
 from datalathe.runtime import checkpoint, literal_table, task_count
 from datalathe.sources.tables import load_table
 
+ID_BITS_PER_PIECE = 20
 MATCH_COLUMNS = ("title", "manufacturer")
 COMPARED_TEXTS = ("title", "manufacturer", "description")
 PAIR_FEATURES = [*(f"{text}_jaccard" for text in COMPARED_TEXTS), "title_edit", "price_ratio"]
@@ -123,15 +124,19 @@ def listing_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.trim(F.lower("title"))
     wanted, offered = (shop.withColumn("name", name).where("name != ''") for shop in _shops(spark, data_dir))
     names = Lookup(wanted.select("name").distinct(), ["name"])
-    hits = (
-        names.attach_to(offered, "left_semi")
-        .groupBy("name")
-        .agg(F.sort_array(F.collect_list("listing_id")).alias("ids"), _most_reviewed("rating", "price").alias("top"))
+    # The hits of a common name are sorted in pieces of consecutive ids, which its one row then only has to join up.
+    pieces = names.attach_to(offered, "left_semi").groupBy("name", F.shiftright("listing_id", ID_BITS_PER_PIECE))
+    pieces = pieces.agg(
+        F.sort_array(F.collect_list("listing_id")).alias("ids"),
+        _most_reviewed("listing_id", "review_count", "rating", "price").alias("top"),
     )
-    ids = F.coalesce("ids", F.array().cast("array<bigint>"))
-    return names.table.join(hits, "name", "left").select(
-        "name", F.size(ids).cast("bigint").alias("hits"), ids.alias("listing_ids"), "top.*"
+    hits = pieces.select("name", "ids", "top.*").groupBy("name").agg(
+        F.sum(F.size("ids")).alias("hits"),
+        F.flatten(F.sort_array(F.collect_list("ids"))).alias("ids"),
+        _most_reviewed("rating", "price").alias("top"),
     )
+    ids = F.coalesce("ids", F.array().cast("array<bigint>")).alias("listing_ids")
+    return names.table.join(hits, "name", "left").fillna({"hits": 0}).select("name", "hits", ids, "top.*")
 
 
 def _most_reviewed(*columns: str) -> Column:

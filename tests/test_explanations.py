@@ -110,6 +110,15 @@ def test_local_surrogates_recover_a_linear_model(table):
     assert (row.local_fit, row.stability) == pytest.approx((1, 1))
 
 
+def test_local_surrogates_ask_only_about_flags_that_exist(table):
+    def predict(rows: np.ndarray) -> np.ndarray:
+        return np.where(np.isin(rows[:, 1], [0, 1]), rows @ [0.4, 0.3], np.nan)
+
+    rows = table([(1, [0.2, 1.0])], "id INT, features ARRAY<DOUBLE>")
+    explained = explanation.local_surrogates(rows, "id", predict, np.array([0.5, 0.4]), np.array([np.nan, 0.2]))
+    assert explained.first().weights == pytest.approx([0.2, 0.12])
+
+
 def test_local_surrogates_of_the_network_point_at_elevation(cells, models):
     rows = cells.local_surrogates(models["neural"]).toPandas()
     assert len(rows) == cells.test.count() and (rows.top_feature == "elevation").mean() > 0.9
