@@ -28,7 +28,9 @@ JOBS = [
     roll.build_locations,
     roll.geocode_sales,
     roll.map_prices,
+    roll.estimate_prices,
     pages.scrape_faculty,
+    pages.look_up_member,
     matching.match_catalogs,
     matching.find_similar_listings,
     matching.dedupe_listings,
@@ -54,13 +56,16 @@ JOBS = [
     models.explain_models,
     models.summarise_runs,
     language.annotate_phrases,
+    language.annotate_grammar,
     language.prepare_sequences,
     language.train_sentiment,
     language.score_sentiment,
+    language.screen_toxicity,
     language.find_topics,
     language.explore_words,
     language.link_neighbors,
     images.normalize_images,
+    images.label_photos,
     images.classify_images,
     images.regress_boxes,
     images.evaluate_detections,

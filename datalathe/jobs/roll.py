@@ -1,12 +1,17 @@
 """Jobs on the property roll and the postal code file."""
 
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.jobs.output import Output, Report, report_row
 from datalathe.operators import profiling
 from datalathe.operators.binning import histogram
-from datalathe.plans import geocoding, property_roll
+from datalathe.operators.pair_views import pair_views
+from datalathe.plans import geocoding, property_roll, valuation
+from datalathe.runtime import spread
 from datalathe.sources.fixed_width import parse_fixed_width, read_layout
 from datalathe.sources.lines import read_lines
 from datalathe.sources.tables import SCHEMAS, is_parquet, read_records, read_table
@@ -21,13 +26,16 @@ def load_roll(spark: SparkSession, out: Output, *, roll: str, separator: str = "
     return {"rows": out.table("roll", property_roll.priced_roll(raw)).count(), "columns": len(raw.columns)}
 
 
-def profile_table(spark: SparkSession, out: Output, *, table: str, schema: str = "", separator: str = ",") -> Report:
-    """Profile any table: an overview of every column, missing-value patterns and summary statistics.
+def profile_table(
+    spark: SparkSession, out: Output, *, table: str, schema: str = "", separator: str = ",", ids: Sequence[str] = ()
+) -> Report:
+    """Profile any table: an overview of every column, missing values, summary statistics and all pair views.
 
-    Delimited text needs its ``schema`` in DDL form.
+    Delimited text needs its ``schema`` in DDL form. The columns ``ids`` are left out of the pairs.
     """
     frame = read_records(spark, table, schema, separator)
     out.table("overview", profiling.full_report(frame))
+    out.table("pairs", pair_views(spread(frame).drop(*ids)))
     out.table("missing_patterns", profiling.missing_patterns(frame))
     out.table("missing_correlation", profiling.missing_correlation(frame))
     if profiling.numeric_columns(frame):
@@ -82,8 +90,8 @@ def geocode_sales(
     aggregate: str = "mean",
 ) -> Report:
     """Locate sold properties from a CSV file, and map one town's prices by mean, median, min, max, sum or count."""
-    located = geocoding.geocoded_sales(read_records(spark, sales, schema), spark.read.parquet(locations))
-    located = out.table("sales", located)
+    sold = read_records(spark, sales, schema, multiline=schema == SCHEMAS["property_tax"])
+    located = out.table("sales", geocoding.geocoded_sales(sold, spark.read.parquet(locations)))
     points = out.table("town_points", geocoding.town_points(located, town))
     _write_map(out, "town_map", geocoding.sale_price_matrix(points, bins, aggregate), "prices", bins)
     return report_row(located.agg(F.count("*").alias("sales"), F.count_if("matched").alias("matched")))
@@ -106,6 +114,20 @@ def map_prices(
     return {"latitudes": report_row(geocoding.latitude_spread(properties, places))}
 
 
+def estimate_prices(
+    spark: SparkSession, out: Output, *, roll: str, locations: str, separator: str = ";", model: str = ""
+) -> Report:
+    """Estimate every property's price by a saved ``model``; or fit one, save it and report its error on test sales."""
+    properties, places = read_table(spark, roll, "property_tax", separator), spark.read.parquet(locations)
+    if model:
+        estimated = PipelineModel.load(model).transform(valuation.located(properties, places))
+        return {"properties": out.table("estimates", estimated.select("folio_id", "estimate")).count()}
+    estimates, fitted = valuation.value_properties(properties, places)
+    if fitted:
+        fitted.save(out.path("model"))
+    return report_row(valuation.held_out_errors(out.table("estimates", estimates)))
+
+
 def _postal_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "postal_lines") if is_parquet(path) else read_lines(spark, path)
 

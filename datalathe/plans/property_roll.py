@@ -1,16 +1,17 @@
 """The property assessment roll: loading it, profiling it and studying its prices."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from datalathe.functions.text import without_blanks
 from datalathe.operators import profiling
 from datalathe.operators.binning import hexbin, histogram, with_quantile_bins
-from datalathe.operators.correlation import correlations
+from datalathe.operators.correlation import pearson
 from datalathe.operators.ordering import top_per_group
+from datalathe.operators.pair_views import pair_views
 from datalathe.operators.quantiles import QUARTILES, quantiles
 from datalathe.operators.resampling import median_intervals
-from datalathe.runtime import literal_table
+from datalathe.runtime import literal_table, spread
 from datalathe.sources.tables import load_table
 
 MILLION = 1e6
@@ -65,8 +66,20 @@ def yearly_quartiles(houses: DataFrame) -> DataFrame:
 
 def quartile_trends(quartiles_by_year: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of the construction year with each quartile; every year weighs the same."""
-    return correlations(quartiles_by_year, [("year_built", name) for name in QUARTILES]).selectExpr(
-        "int(substring(column_b, 2)) AS percentile_level", "n AS year_count", "pearson", "spearman"
+    levels = ", ".join(f"{name[1:]}, {name}" for name in QUARTILES)
+    series = quartiles_by_year.selectExpr("year_built", f"stack(3, {levels}) AS (percentile_level, price)")
+
+    def mean_rank(name: str) -> Column:
+        # There is one row per year and level, so a plain window is small.
+        order = Window.partitionBy("percentile_level").orderBy(name)
+        return (F.rank().over(order) + F.count("*").over(order)) / 2
+
+    ranked = series.withColumns({"year_rank": mean_rank("year_built"), "price_rank": mean_rank("price")})
+    every_level = literal_table(series.sparkSession, [(int(name[1:]),) for name in QUARTILES], "percentile_level INT")
+    return ranked.unionByName(every_level, allowMissingColumns=True).groupBy("percentile_level").agg(
+        F.count("year_built").alias("year_count"),
+        pearson("year_built", "price").alias("pearson"),
+        pearson("year_rank", "price_rank").alias("spearman"),
     )
 
 
@@ -106,6 +119,11 @@ def property_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.overview(_roll(spark, data_dir).drop("folio_id")).drop("bin_low", "bin_high")
 
 
+def property_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every two columns relate: joint counts, quartiles of one within each slot of the other, and correlations."""
+    return pair_views(spread(_roll(spark, data_dir)).drop("folio_id"))
+
+
 def property_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each column is missing, and how dropping those rows would move the mean price."""
     impact = profiling.missing_values(_roll(spark, data_dir), assessed_price())

@@ -71,7 +71,8 @@ def test_roll_jobs(run, as_csv, small_tables):
     _, folder = run("price-study", roll=as_csv("property_tax"))
     assert len(result(folder, "correlations")) == 3
 
-    _, folder = run("profile-table", table=f"{small_tables}/property_tax.parquet")
+    _, folder = run("profile-table", table=f"{small_tables}/property_tax.parquet", ids=list(roll.columns[:-2]))
+    assert set(result(folder, "pairs").column_a) == {"lot_area", "conveyance_price"}
     overview = result(folder, "overview").groupby("column_name")
     assert overview.distinct_values.first().to_dict() == roll.nunique().to_dict()
     assert set(overview.frequency.sum()) == {len(roll)}
@@ -94,12 +95,22 @@ def test_mapping_jobs(spark, run, as_csv, text_file, small_tables):
     (matrix,) = map(pd.read_csv, folder.glob("price_map.csv/*.csv"))
     assert matrix.shape == (30, 32) and report["latitudes"]["min_lat"] < report["latitudes"]["max_lat"]
 
+    inputs = {"roll": f"{small_tables}/property_tax.parquet", "locations": locations}
+    report, folder = run("estimate-prices", **inputs)
+    run("estimate-prices", **inputs, model=folder / "model", output=folder / "again")
+    assert report["n"] > 0
+    assert sorted(result(folder / "again", "estimates").estimate) == sorted(result(folder, "estimates").estimate)
+
 
 def test_scraped_members_read_back_from_csv(spark, run, small_tables):
     members = faculty.faculty_directory_extract(spark, small_tables)
     _, folder = run("scrape-faculty", pages=f"{small_tables}/faculty_pages.parquet")
     assert_rows(read_csv(spark, str(folder / "members.csv"), members.schema), members.collect())
 
+    wanted = members.dropna().first()
+    place = {"name": wanted.name.upper(), "site": wanted.url.split("/people/")[0]}
+    assert run("look-up-member", pages=f"{small_tables}/faculty_pages.parquet", **place)[0]["rank"] == wanted.rank
+
 
 def test_catalogs_with_different_columns_are_matched_and_scored(run, text_file):
     report, folder = run(
@@ -155,8 +166,8 @@ def test_search_log_job_counts_the_lines_left_out(run, text_file):
 
 
 def test_study_jobs(run, as_csv, small_tables):
-    subjects = as_csv("study_subjects", columns="person_id treat age educ black hispan married nodegree re74 re75 re78")
-    report, folder = run("match-subjects", subjects=subjects)
+    subjects = as_csv("study_subjects")
+    report, folder = run("match-subjects", subjects=subjects, by_file_order=[])
     matches = result(folder, "nearest_matches").dropna()
     assert len(matches) == report["nearest_matches"]["matched"] > report["exact_matches"]["matched"]
     assert (matches.counterfactual - matches.outcome).mean() == pytest.approx(report["nearest_matches"]["ate"])
@@ -193,6 +204,7 @@ def test_feature_jobs(run, as_csv, text_file, small_tables):
     report, folder = run("forecast-buyers", order_lines=lines, cutoff="2023-02-15")
     matrix = result(folder, "feature_matrix")
     assert sum(report["label_counts"].values()) == len(matrix) and set(report["usefulness_by_fold"][0]) < set(matrix)
+    assert len(matrix.filter(like=" is unknown").columns) == 7
     assert run("recommend", order_lines=lines, cutoff="2023-02-15", count=2)[0] == {"recommendations": 2 * len(matrix)}
 
 
@@ -225,9 +237,10 @@ def test_saved_models_are_explained(run, as_csv, text_file):
 
 def test_language_jobs(run, text_file, small_tables):
     phrases, vocabulary = f"{small_tables}/review_phrases.parquet", f"{small_tables}/vocabulary.parquet"
-    treebank = text_file("treebank.csv", "phrase_id,token_no,token,lemma,pos,dependency\n1,0,!,!,PUNCT,punct\n")
-    report, folder = run("annotate-phrases", phrases=phrases, vocabulary=vocabulary, treebank=treebank)
-    assert 0 < report["lexicon_accuracy"] <= 1 and set(result(folder, "grammar").pos) == {"PUNCT", "X"}
+    assert 0 < run("annotate-phrases", phrases=phrases, vocabulary=vocabulary)[0]["lexicon_accuracy"] <= 1
+    assert run("annotate-grammar", sentences=f"{small_tables}/corpus_sentences.parquet")[0]["pos"] > 0.6
+    report, _ = run("screen-toxicity", **{name: f"{small_tables}/{name}.parquet" for name in ("documents", "labels")})
+    assert report["model"]["accuracy"] >= report["commoner_label"]["accuracy"] and report["most_toxic_sources"]
 
     report, folder = run("train-sentiment", phrases=phrases)
     assert len(report["trials"]) == 4
@@ -264,6 +277,16 @@ def test_image_jobs(run, table, text_file, tmp_path):
     assert report == {"mean_average_precision": 0.5}
 
 
+def test_photo_jobs(run, text_file, tmp_path, small_tables):
+    known = read_pandas(small_tables, "photos").dropna()
+    for photo in known.itertuples():
+        text_file(f"photos/{photo.split_name}/{photo.class_name}/{photo.photo_id}.png", photo.content or b"?")
+    inputs = {"folder": tmp_path / "photos", "network": f"{small_tables}/photo_network.parquet"}
+    assert sum(row["count"] for row in run("label-photos", **inputs)[0]["labels"]) == len(known)
+    report, folder = run("classify-images", **inputs)
+    assert report["splits"][0]["accuracy"] > 0.9 and (folder / "last_layer").exists()
+
+
 def test_the_guide_names_every_job_and_query():
     guide = "".join((Path(__file__).parents[1] / name).read_text() for name in ("README.md", "docs/queries.md"))
     names = [*available_queries(), *(job.__name__.replace("_", "-") for job in JOBS)]
