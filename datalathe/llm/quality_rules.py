@@ -25,6 +25,7 @@ CHARACTER_CLASSES = ["blank", "letter", "capital", "digit", "punctuation", "symb
 SYMBOLS = "#*$%&|<>"
 COMMON_WORDS = 16
 MAX_LANGUAGES = 2000
+COUNTED_BYTES = 1 << 22
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
@@ -65,7 +66,7 @@ def fit_references(docs: DataFrame) -> dict[str, Reference]:
     the documents, and is hardly moved by a minority of debris.
     """
     rows = docs.select(valid_text(), optional_text(docs, "lang")).where("lang IS NOT NULL")
-    parts = map_batches(rows, _reference_parts, "lang STRING, part STRING, item STRING, amount DOUBLE", 1 << 22)
+    parts = map_batches(rows, _reference_parts, "lang STRING, part STRING, item STRING, amount DOUBLE", COUNTED_BYTES)
     sums = parts.groupBy("lang", "part", "item").agg(F.sum("amount").alias("amount"))
     leading = top_per_group(sums, ["lang", "part"], [F.desc("amount"), "item"], COMMON_WORDS)
     most_entries = MAX_LANGUAGES * (COMMON_WORDS + len(CHARACTER_CLASSES) + 1)
@@ -178,7 +179,7 @@ class _Profile:
 def _reference_parts(batch: pa.RecordBatch) -> Columns:
     """What one batch adds to its languages' sums: of each word, of all words, and of the roots of the class shares."""
     profile = _Profile(Texts.of(batch["text"]))
-    languages = pc.if_else(profile.base_failed, None, batch["lang"])
+    languages = batch["lang"].take(pa.array(np.arange(len(batch)), mask=profile.base_failed))
     counts = profile.words.count_by(languages)
     counts = counts.filter(pc.less_equal(pc.utf8_length(counts["word"]), _LONGEST_COMMON_WORD))
     words = {

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from datalathe.llm import quality_rules
 from datalathe.llm.quality_rules import apply_quality_rules, fit_references, jensen_shannon_distance
 from tests.llm import plain
 
@@ -32,7 +33,8 @@ def test_counts_equal_the_plain_ones(documents):
     assert all(row.kept != row.base_failed and row.word_distance is None for row in rows)
 
 
-def test_debris_is_far_from_its_language_unless_it_is_too_short_to_tell(table):
+def test_debris_is_far_from_its_language_unless_it_is_too_short_to_tell(table, monkeypatch):
+    monkeypatch.setattr(quality_rules, "COUNTED_BYTES", 4000)
     corpus = [(n, prose(n, 200), "en") for n in range(30)]
     corpus += [(n, prose(n, 200, "der die und"), "de") for n in range(30)]
     references = fit_references(table([*corpus, (0, "spam " * 9000, "en")], SCHEMA))
