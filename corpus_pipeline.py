@@ -58,8 +58,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` and ``n_tokens``, none for null; ``round_trips`` says that they decode to its text."""
-    encoded = encode_texts(docs, Tokenizer.load(spark), round_trip=True, keep=["doc_id", "text", "lang", "source"])
-    round_trips = F.col("decoded_text") == F.coalesce("text", F.lit(""))
+    signed = docs.select(*DOCUMENT_COLUMNS, F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    encoded = encode_texts(signed, Tokenizer.load(spark), round_trip=True, keep=["doc_id", "lang", "source", "digest"])
+    round_trips = F.sha2("decoded_text", 256) == F.col("digest")
     return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", round_trips.alias("round_trips"))
 
 

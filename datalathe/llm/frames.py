@@ -19,6 +19,8 @@ from datalathe.operators.joins import Lookup
 from datalathe.runtime import session_settings
 
 BATCH_BYTES = 1 << 20
+# Spark hands Python 64 MB at a time by default, and a task holds several copies of that outside the JVM's heap.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 KEPT = "_kept"
 Columns = Mapping[str, Any]
 
@@ -82,6 +84,7 @@ def map_batches(
             for first, last in pairwise([*np.flatnonzero(opens_run(starts // batch_bytes)), len(batch)]):
                 yield from pa.Table.from_pydict(work(batch[first:last]), arrow_schema).to_batches()
 
+    _bound_transfers(rows.sparkSession)
     return rows.mapInArrow(run, struct)
 
 
@@ -113,9 +116,16 @@ def stream_groups(
             for columns in work(key, group):
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
+    _bound_transfers(rows.sparkSession)
     return rows.repartition(*by).sortWithinPartitions(*by, *order_by).mapInArrow(run, schema)
 
 
+def _bound_transfers(spark: SparkSession) -> None:
+    """Unless the session has its own limit, set one. It has to stay, as it is read only when a query runs."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, str(TRANSFER_BYTES))
+
+
 def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
     """The size of each row's ``text``. Rows without one are taken to be equally large."""
     if "text" in batch.column_names:
