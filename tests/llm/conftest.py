@@ -1,5 +1,7 @@
 """Fixtures for the corpus operators: small made-up corpora, and the starter models."""
 
+import os
+
 import pytest
 
 from datalathe.llm.byte_pairs import Tokenizer
@@ -27,4 +29,6 @@ def forest(spark):
 
 @pytest.fixture(scope="session")
 def tokenizer(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR must name the folder of the rank files")
     return Tokenizer.load(spark)
