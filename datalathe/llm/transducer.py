@@ -26,7 +26,6 @@ MAX_TRANSITIONS = 600_000
 _END = 256
 _FEW_PIECES = 32
 _SLOT_BITS = 21
-_SLOT_MULTIPLIER = 0x2545F4914F6CDD1D
 _NO_MERGE = 1 << 62
 # The well-formed UTF-8 sequences of the Unicode standard: the range of first bytes, and the ranges that must follow it.
 _TAIL = range(0x80, 0xC0)
@@ -116,31 +115,38 @@ class Transducer:
 
     def _restart(self) -> None:
         self._states, self._undecided = {b"": 0}, [b""]
-        self._transitions: dict[int, int] = {}
-        self._targets, self._outputs, self._output_bounds = array("q"), array("i"), array("q", [0])
-        self._recent = np.full((1 << _SLOT_BITS, 2), -1, np.int64)
-        self._path = lru_cache(1 << 16)(self._vocabulary.merge)
+        # A hash table of transitions, chained through ``_next``. Transition 0 is a stand-in that ends every chain.
+        self._slots, self._keys, self._next = array("i", [0]) * (1 << _SLOT_BITS), array("q", [-1]), array("i", [0])
+        self._targets, self._outputs, self._output_bounds = array("q", [0]), array("i"), array("i", [0, 0])
+        self._path = lru_cache(1 << 14)(self._vocabulary.merge)
 
     def _follow(self, keys: np.ndarray) -> np.ndarray:
-        """The transitions for many keys, most of them from a direct-mapped table of recent ones."""
-        slots = (keys * _SLOT_MULTIPLIER >> 40) & ((1 << _SLOT_BITS) - 1)
-        held_keys, transitions = self._recent.take(slots, axis=0).T
-        missed = np.flatnonzero(held_keys != keys)
-        transitions[missed] = [self._transition(key) for key in keys[missed].tolist()]
-        self._recent[slots[missed]] = np.column_stack([keys[missed], transitions[missed]])
+        """The transitions for many keys. The chains are walked side by side, and what is missing is built."""
+        transitions = np.asarray(self._slots)[_slot(keys)]
+        unmatched = np.flatnonzero(np.asarray(self._keys)[transitions] != keys)
+        while len(unmatched):
+            transitions[unmatched] = following = np.asarray(self._next)[transitions[unmatched]]
+            unmatched = unmatched[(following > 0) & (np.asarray(self._keys)[following] != keys[unmatched])]
+        missing = np.flatnonzero(transitions == 0)
+        transitions[missing] = [self._transition(key) for key in keys[missing].tolist()]
         return transitions
 
     def _transition(self, key: int) -> int:
-        if key not in self._transitions:
+        transition = first = self._slots[_slot(key)]
+        while transition and self._keys[transition] != key:
+            transition = self._next[transition]
+        if not transition:
             tokens, rest = self._determinise(self._undecided[key >> 9], key & 511)
             if rest not in self._states:
                 self._states[rest] = len(self._undecided)
                 self._undecided.append(rest)
-            self._transitions[key] = len(self._targets)
+            transition = self._slots[_slot(key)] = len(self._keys)
+            self._keys.append(key)
+            self._next.append(first)
             self._targets.append(self._states[rest])
             self._outputs.extend(map(self._vocabulary.ranks.__getitem__, tokens))
             self._output_bounds.append(len(self._outputs))
-        return self._transitions[key]
+        return transition
 
     def _determinise(self, undecided: bytes, symbol: int) -> tuple[list[bytes], bytes]:
         """The tokens on which all live paths agree after one more symbol, and the bytes that follow them."""
@@ -179,6 +185,10 @@ class StreamDecoder:
         return held.decode(errors="replace")
 
 
+def _slot(keys: np.ndarray | int) -> np.ndarray | int:
+    return (keys * 0x2545F4914F6CDD1D >> 40) & ((1 << _SLOT_BITS) - 1)
+
+
 def _unfinished_bytes(data: bytes) -> int:
     """Run the UTF-8 automaton, whose state is the ranges it expects. Any first byte resets it, so three suffice."""
     expected, held = (), 0
