@@ -10,14 +10,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from datalathe.functions.html import Element, parse_html
+from datalathe.operators.ordering import top_per_group
 from datalathe.runtime import spread
 
 
 def scrape_latest(pages: DataFrame, extract: Callable[[Element], Any], data_type: str) -> DataFrame:
     """One row per ``url`` with the ``content`` that ``extract`` finds in its latest successful fetch.
 
-    ``pages`` has a unique ``page_id``, ``url``, ``fetched_at`` and ``html``; ties go to the highest ``page_id``. The
-    latest fetches are picked from the narrow columns, and only they are parsed.
+    ``pages`` has ``page_id``, ``url``, ``fetched_at`` and ``html``; ties go to the highest ``page_id``. Parsing costs
+    far more than shuffling, so superseded fetches are dropped first, and each task passes on only its latest of a url.
     """
     content_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(content_type)
@@ -26,6 +27,6 @@ def scrape_latest(pages: DataFrame, extract: Callable[[Element], Any], data_type
     def content(htmls: pa.Array) -> pa.Array:
         return pa.array([extract(parse_html(html.as_py())) for html in htmls], arrow_type)
 
-    fetched = pages.where("html IS NOT NULL")
-    latest = fetched.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
-    return spread(fetched).join(latest, "page_id", "left_semi").select("url", content("html").alias("content"))
+    fetched = spread(pages.where("html IS NOT NULL").select("url", "fetched_at", "page_id", "html"))
+    latest = top_per_group(fetched, ["url"], [F.desc("fetched_at"), F.desc("page_id")], 1)
+    return latest.select("url", content("html").alias("content"))
