@@ -204,6 +204,18 @@ def test_neighbours_when_a_third_of_the_vectors_are_equal(table, monkeypatch):
     assert sorted(all_nearest_neighbors(frame.repartition(3)).collect()) == sorted(rows)
 
 
+def test_the_share_of_pairs_compared_falls_as_a_table_with_structure_grows(table, caplog):
+    rng, shares = np.random.default_rng(0), []
+    vectors = (rng.normal(size=(4000, 8)) @ rng.normal(size=(8, 64))).astype(np.float32).astype(float)
+    caplog.set_level("INFO", neighbors.logger.name)
+    for size in (400, 4000):
+        rows = all_nearest_neighbors(table(enumerate(vectors[:size].tolist()), VECTORS)).collect()
+        assert neighbor_recall(rows, np.arange(size), vectors[:size]) > 0.85
+        searched, cells = [record.args for record in caplog.records if record.name == neighbors.logger.name][-1]
+        shares.append(searched / cells)
+    assert shares[1] < shares[0] / 2
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_vectors_are_all_each_others_neighbours(table, count):
     rows = all_nearest_neighbors(table([(n, [1.0, float(n)]) for n in range(count)], VECTORS)).collect()
