@@ -78,6 +78,17 @@ def as_predictor(model: BlackBox) -> Predictor:
     return _Perceptron(layers)
 
 
+def used_features(predict: Predictor) -> np.ndarray | None:
+    """The numbers of the features on which boosted trees split; None for any other predictor."""
+
+    def splits(tree: Tree) -> set[int]:
+        return set() if isinstance(tree, float) else {tree[0]} | splits(tree[2]) | splits(tree[3])
+
+    if not isinstance(predict, _BoostedTrees):
+        return None
+    return np.array(sorted(set().union(*(splits(tree) for _, tree in predict.trees))), dtype=int)
+
+
 @dataclass(frozen=True)
 class _BoostedTrees:
     trees: list[tuple[float, Tree]]

@@ -80,15 +80,18 @@ def draw_background(training: DataFrame, key: str, predict: Predictor, size: int
     return candidates[np.argsort(predict(candidates), kind="stable")[places]]
 
 
-def shapley_values(rows: DataFrame, key: str, predict: Predictor, background: np.ndarray, seed: int = 0) -> DataFrame:
+def shapley_values(
+    rows: DataFrame, key: str, predict: Predictor, background: np.ndarray, used: np.ndarray | None = None, seed: int = 0
+) -> DataFrame:
     """Each row's ``probability``, the background's mean as ``base_value``, and one ``shapley`` value per feature.
 
     From every background row, features are switched to the row's own in a random order and in its reverse, and each is
     credited with the change that it causes (Štrumbelj and Kononenko 2014). The values are estimates, but they add up
-    exactly to the probability minus the base value, and an unused feature gets exactly 0.
+    exactly to the probability minus the base value, and an unused feature gets exactly 0. If the numbers of the
+    features ``used`` by the model are known, the others are skipped.
     """
     rng = np.random.default_rng(seed)
-    orders = [rng.permutation(background.shape[1]) for _ in background]
+    orders = [rng.permutation(background.shape[1] if used is None else used) for _ in background]
     walks = [(start, way) for start, order in zip(background, orders) for way in (order, order[::-1])]
 
     def explain(features: np.ndarray) -> dict:

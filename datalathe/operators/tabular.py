@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from datalathe.functions.columns import array_literal, quoted, require_columns
 from datalathe.functions.hashing import in_hash_share
 from datalathe.operators import explanation
-from datalathe.operators.classifiers import BlackBox, as_predictor, fit_boosted_trees, fit_perceptron, with_probability
+from datalathe.operators.classifiers import (
+    BlackBox,
+    as_predictor,
+    fit_boosted_trees,
+    fit_perceptron,
+    used_features,
+    with_probability,
+)
 from datalathe.operators.encoding import RangeScaler
 from datalathe.operators.evaluation import accuracy, predicted_class
 from datalathe.operators.linear import LinearModel, fit_logistic
@@ -160,7 +167,7 @@ class LabelledTable:
         """Every test row's probability, divided among the features against a background of training rows."""
         predict = as_predictor(model)
         background = explanation.draw_background(self.training, self.key, predict)
-        return explanation.shapley_values(self.test, self.key, predict, background)
+        return explanation.shapley_values(self.test, self.key, predict, background, used_features(predict))
 
     def local_surrogates(self, model: BlackBox) -> DataFrame:
         """Every test row's local linear explanation, its strongest feature, and its stability over repeats."""
