@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from datalathe.sources.tables import load_table
 TEST_SHARE = 0.2
 # The sides, in degrees, of the map cells that each get a price level of their own.
 CELL_DEGREES = (0.5, 0.1, 0.02)
-HASHED_FEATURES = 1 << 16
+MAIN_TYPES = ("STRATA", "LAND")
 RIDGE = 0.02
 # Whatever the inputs, the logarithm of an estimate stays this close to that of the typical price.
 MAX_LOG_RATIO = 12
@@ -74,13 +74,17 @@ def _price_pipeline(typical_price: float) -> Pipeline:
     categories = [kind, "zoning_district", "year_built DIV 10", "big_improvement_year DIV 10"]
     categories += [f"{kind}, isnull({area})" for area in (floor, lot)]
     categories += [f"floor(lat / {side}), floor(lon / {side})" for side in CELL_DEGREES]
-    inputs = [f"nvl({floor} - 5, 0)", f"nvl({lot} - 6, 0)", *(f"concat_ws(' ', {parts})" for parts in categories)]
-    names = [f"input_{number}" for number in range(len(inputs))]
-    derived = ", ".join(f"{value} AS {name}" for value, name in zip(inputs, names))
+    terms = ", ".join(f"concat_ws(' ', {number}, {parts})" for number, parts in enumerate(categories))
+    # Areas are measured against a typical house, and count differently for each type of property.
+    areas, types = (f"{floor} - 5", f"{lot} - 6"), ["true", *(f"{kind} = '{name}'" for name in MAIN_TYPES)]
+    sizes = ", ".join(f"nvl(if({is_of_type}, {area}, NULL), 0)" for area in areas for is_of_type in types)
+    size_names = [f"size_{number}" for number in range(len(areas) * len(types))]
+    derived = f"array({terms}) AS terms, stack(1, {sizes}) AS ({', '.join(size_names)})"
     price = f"{typical_price!r}D * exp(least(greatest(prediction, -{MAX_LOG_RATIO}), {MAX_LOG_RATIO}))"
     stages = [
         SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        FeatureHasher(inputCols=names, outputCol="features", numFeatures=HASHED_FEATURES),
+        CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=(1 << 31) - 1),
+        VectorAssembler(inputCols=[*size_names, "indicators"], outputCol="features"),
         LinearRegression(loss="huber", regParam=RIDGE, maxIter=60),
         SQLTransformer(statement=f"SELECT *, {price} AS estimate FROM __THIS__"),
     ]
