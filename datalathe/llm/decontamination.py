@@ -1,18 +1,20 @@
 """Finding and removing passages of benchmark items in a training corpus, with one FM-index per shard of the corpus.
 
 A task indexes the words of one shard at a time, searches all windows of the benchmark backwards through that index,
-locates their occurrences and merges them into spans. The corpus is never shuffled. The benchmark is measured, and
-broadcast in blocks of bounded size, each of which takes one pass over the corpus.
+locates their occurrences and merges them into spans. The benchmark is measured, and broadcast in blocks of bounded
+size, each of which takes one pass over the corpus. Earlier passes store only their hits, which the last pass looks up
+and merges with its own. So the corpus is never copied, and it is shuffled only if those hits are too many to broadcast.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.hashing import random_bucket
@@ -20,7 +22,8 @@ from datalathe.llm.arrays import bounds_of, merge_spans, nested, number_rows, ow
 from datalathe.llm.fm_index import FmIndex
 from datalathe.llm.frames import KEPT, Columns, annotate, packed, raw_text, unpacked
 from datalathe.llm.texts import ALPHANUMERIC, Texts, Words, places_in, span_lists
-from datalathe.runtime import broadcast_model, scratch_table
+from datalathe.operators.joins import lookup_join
+from datalathe.runtime import broadcast_model, checkpoint_measuring, scratch_table
 
 SHARD_BYTES = 1 << 21
 BENCHMARK_BLOCK_BYTES = 8 << 20
@@ -41,15 +44,19 @@ def decontaminate(
     id marks words but is not listed. With an empty benchmark every document is clean.
     """
     items = benchmark.select(F.col("item_id").cast("string"), raw_text()).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0]
-    blocks = math.ceil((size or 1) / BENCHMARK_BLOCK_BYTES)
-    nothing = F.array().cast(_SPANS).alias("spans"), F.array().cast("ARRAY<STRING>").alias("item_ids")
-    rows = docs.select(packed(keep), raw_text(), *nothing)
-    for number in range(blocks):
-        block = items.where(random_bucket("item_id", "text", buckets=blocks) == number).toArrow()
-        rows = _search_block(rows, _Benchmark(block, window_words), is_last=number == blocks - 1)
+    item_bytes = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
+    items, size = checkpoint_measuring(items, bytes=F.sum(item_bytes))
+    blocks = math.ceil((size["bytes"] or 1) / BENCHMARK_BLOCK_BYTES)
+
+    def block(number: int) -> Broadcast:
+        own = items.where(random_bucket("item_id", "text", buckets=blocks) == number)
+        return broadcast_model(docs.sparkSession, _Benchmark(own.toArrow(), window_words))
+
+    rows = docs.select(packed(keep), raw_text())
+    earlier = [_stored_hits(rows, block(number)) for number in range(1, blocks)]
+    found = _search(_with_hits(rows, earlier), block(0), KEPT, cut=True)
     contaminated, clean = (F.col("n_hit") > 0).alias("contaminated"), F.col("text").cast("string").alias("clean_text")
-    return unpacked(rows.select(KEPT, "n_words", "n_hit", "spans", "item_ids", contaminated, clean))
+    return unpacked(found.select(KEPT, "n_words", "n_hit", "spans", "item_ids", contaminated, clean))
 
 
 @dataclass(frozen=True)
@@ -79,7 +86,7 @@ class _Benchmark:
         return _Windows(words.vocabulary, distinct, (distinct >= 0).sum(axis=1), items, bounds_of(np.bincount(windows)))
 
     def search(self, shard: pa.RecordBatch, cut: bool) -> Columns:
-        """Add this block's occurrences to the ``spans`` of a shard, and optionally cut all spans out of its texts."""
+        """Add this block's occurrences to the ``spans`` of a shard. With ``cut``, return its texts less all spans."""
         texts, windows = Texts.of(shard["text"]), self._windows
         words = _words(texts)
         patterns = np.append(places_in(windows.vocabulary, words.vocabulary), -1)[windows.rows]
@@ -89,12 +96,13 @@ class _Benchmark:
         known_starts, known_ends = (origins + edges.to_numpy() for edges in shard["spans"].flatten().flatten())
         lasts = firsts + windows.lengths[found]
         starts, ends = merge_spans(np.append(known_starts, firsts), np.append(known_ends, lasts))
+        rest = texts.without(words.starts[starts], words.ends[ends - 1]).to_arrow() if cut else pa.nulls(len(shard))
         return {
             "n_words": np.diff(words.bounds),
             "n_hit": sums_within(ends - starts, np.searchsorted(starts, words.bounds)),
             "spans": span_lists(starts, ends, words.bounds),
             "new_items": self._item_lists(np.searchsorted(words.bounds, firsts, side="right") - 1, found, len(shard)),
-            "text": (texts.without(words.starts[starts], words.ends[ends - 1]) if cut else texts).to_arrow(),
+            "text": rest,
         }
 
     def _item_lists(self, texts: np.ndarray, found: np.ndarray, text_count: int) -> pa.ListArray:
@@ -106,13 +114,34 @@ class _Benchmark:
         return nested(ids, np.searchsorted(texts, np.arange(text_count + 1)))
 
 
-def _search_block(rows: DataFrame, benchmark: _Benchmark, is_last: bool) -> DataFrame:
-    """One pass over the corpus. Texts stay whole until the last, so that every block is searched in the input."""
-    shared = broadcast_model(rows.sparkSession, benchmark)
+def _search(rows: DataFrame, block: Broadcast, passing: str, cut: bool) -> DataFrame:
+    """One pass over the corpus, which adds a block's hits to the ``spans`` and ``item_ids`` known so far."""
     schema = f"n_words LONG, n_hit LONG, spans {_SPANS}, new_items ARRAY<STRING>, text BINARY"
-    found = annotate(rows, lambda shard: shared.value.search(shard, is_last), schema, [KEPT, "item_ids"], SHARD_BYTES)
-    found = found.withColumn("item_ids", F.sort_array(F.array_union("item_ids", F.array_compact("new_items"))))
-    return found if is_last else scratch_table(found.select(*rows.columns))
+    found = annotate(rows, lambda shard: block.value.search(shard, cut), schema, [passing, "item_ids"], SHARD_BYTES)
+    return found.withColumn("item_ids", F.sort_array(F.array_union("item_ids", F.array_compact("new_items"))))
+
+
+def _stored_hits(rows: DataFrame, block: Broadcast) -> DataFrame:
+    """The ``spans`` and ``item_ids`` of one block, for the ``digest`` of each distinct text that it hits."""
+    found = _search(_with_hits(rows.select("text", _digest()), []), block, "digest", cut=False)
+    hits = scratch_table(found.where("n_hit > 0").select("digest", "spans", "item_ids").distinct())
+    block.unpersist()
+    return hits
+
+
+def _with_hits(rows: DataFrame, hits: Sequence[DataFrame]) -> DataFrame:
+    """Add each text's ``spans`` and ``item_ids`` from any number of stored passes. They may overlap and repeat."""
+    nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("ARRAY<STRING>")}
+    if not hits:
+        return rows.withColumns(nothing)
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
+    by_text = reduce(DataFrame.union, hits).groupBy("digest").agg(*gathered)
+    joined = lookup_join(rows.select("*", _digest()), by_text, ["digest"]).drop("digest")
+    return joined.withColumns({name: F.coalesce(name, empty) for name, empty in nothing.items()})
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
 
 
 def _words(texts: Texts) -> Words:

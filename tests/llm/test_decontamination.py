@@ -9,6 +9,7 @@ from datalathe.llm import decontamination
 from datalathe.llm.arrays import bounds_of
 from datalathe.llm.decontamination import decontaminate
 from datalathe.llm.fm_index import FmIndex
+from datalathe.runtime import scratch_table
 from tests.llm import plain
 
 ITEMS = "item_id LONG, text STRING"
@@ -47,6 +48,23 @@ def test_hits_equal_those_of_a_plain_search_in_any_number_of_blocks(documents, t
     assert all(len(plain.words_of(row.clean_text, plain.ALPHANUMERIC)) == row.n_words - row.n_hit for row in rows)
 
 
+def test_a_benchmark_in_blocks_stores_hits_and_no_texts(documents, table, as_if_large, monkeypatch):
+    stored = []
+
+    def recorded(frame):
+        stored.append(scratch_table(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "scratch_table", recorded)
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 300)
+    items = [(number, plain.prose(number, 12)) for number in range(12)]
+    texts = [" ".join(text for _, text in items)] * 10 + [plain.prose(seed, 30) for seed in range(50, 70)] + [None]
+    rows = plain.in_order(decontaminate(documents(texts), table(items, ITEMS)))
+    assert [(row.n_words, row.n_hit, row.item_ids) for row in rows] == plain.contamination(texts, items)
+    assert [row.clean_text.strip() for row in rows] == [""] * 10 + texts[10:-1] + [""]
+    assert len(stored) > 1 and all("text" not in hits.columns and hits.count() <= 1 for hits in stored)
+
+
 def test_overlapping_occurrences_are_cut_out_as_one_span(documents, table):
     items = table([(1, "b c d e"), (2, "d e f")], ITEMS)
     dirty, clean = plain.in_order(decontaminate(documents(["Ä (b, c d. E f) g", "b c"]), items, window_words=3))
