@@ -27,11 +27,20 @@ MAX_TEMPLATE_WORDS = 200_000
 
 
 class Template(NamedTuple):
-    """One sentence of a notice. A match earns the ``label`` only if it has all the ``key_words``."""
+    """One sentence of a notice.
+
+    A matching block earns the ``label`` only if it has all the ``key_words``, and those of ``key_phrase`` in a row.
+    """
 
     label: str
     text: str
     key_words: str = ""
+    key_phrase: str = ""
+
+    @property
+    def required(self) -> set[str]:
+        """The key words, and the words of the key phrase."""
+        return set(_words(f"{self.key_words} {self.key_phrase}"))
 
 
 # Phrases that name a license outright, and the standard sentences of common notices.
@@ -44,7 +53,7 @@ _GNU_GRANT = (
 TEMPLATES = [
     Template("agpl-3", _GNU_GRANT.format("Affero ", 3), "gnu affero 3"),
     Template("agpl-3", "Licensed under the GNU Affero General Public License, version 3", "gnu affero 3"),
-    Template("all-rights-reserved", "All rights reserved"),
+    Template("all-rights-reserved", "All rights reserved", key_phrase="all rights"),
     Template("apache-2", "Licensed under the Apache License, Version 2.0", "apache 2"),
     Template("apache-2", "SPDX-License-Identifier: Apache-2.0", "apache 2"),
     Template(
@@ -53,16 +62,33 @@ TEMPLATES = [
         " the following conditions are met",
     ),
     Template("bsd", "Released under the BSD License", "bsd"),
-    Template("cc-by", "Licensed under CC BY 4.0", "cc by"),
+    Template("cc-by", "Licensed under CC BY 4.0", key_phrase="cc by"),
     Template("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License", "attribution"),
-    Template("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    Template("cc-by-nc", "Licensed under CC BY-NC 4.0", key_phrase="cc by nc"),
     Template(
         "cc-by-nc",
         "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
         "attribution noncommercial",
     ),
-    Template("cc-by-nd", "Licensed under CC BY-ND 4.0", "cc by nd"),
-    Template("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
+    Template("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0", key_phrase="cc by nc nd"),
+    Template(
+        "cc-by-nc-nd",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "attribution noncommercial noderivatives",
+    ),
+    Template("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0", key_phrase="cc by nc sa"),
+    Template(
+        "cc-by-nc-sa",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "attribution noncommercial sharealike",
+    ),
+    Template("cc-by-nd", "Licensed under CC BY-ND 4.0", key_phrase="cc by nd"),
+    Template(
+        "cc-by-nd",
+        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "attribution noderivatives",
+    ),
+    Template("cc-by-sa", "Licensed under CC BY-SA 4.0", key_phrase="cc by sa"),
     Template(
         "cc-by-sa",
         "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
@@ -108,20 +134,21 @@ def scan_licenses(
     Words are runs of ASCII letters and digits and of any characters beyond ASCII, in lower case. A place is a phrase's
     first ``word``, from 0, and its ``label``. A match is a ``block`` and a ``template``, both from 0, whose
     ``containment`` reaches ``threshold``. The sorted ``labels`` are those of all places, and of the matches that have
-    their key words, unless one in the same block has those and more. ``score`` is the best containment among the
-    latter, or 0. A null text is empty, with no places, matches or labels.
+    their key words and phrase, unless one in the same block has those and more. ``score`` is the best containment among
+    the latter, or 0. A null text is empty, with no places, matches or labels.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], got {threshold}")
     word_sets = [set(_words(template.text)) for template in templates]
     if sum(map(len, word_sets)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS:,} words; scan for them in several runs")
-    if not all(words and words >= set(_words(own.key_words)) for own, words in zip(templates, word_sets)):
+    if not all(words and words >= own.required for own, words in zip(templates, word_sets)):
         raise ValueError("every template needs words, its key words among them")
 
     vocabulary = sorted(set().union(*word_sets))
-    reduced = scratch_table(_reduced(docs.select(packed(keep), valid_text()), vocabulary, phrases))
-    blocks = reduced.select("row", F.posexplode("blocks").alias("block", "words"))
+    key_phrases = sorted({_spaced(template.key_phrase) for template in templates if _words(template.key_phrase)})
+    reduced = scratch_table(_reduced(docs.select(packed(keep), valid_text()), vocabulary, phrases, key_phrases))
+    blocks = reduced.select("row", F.posexplode("blocks").alias("block", "own")).select("row", "block", "own.*")
     found = _containment_join(blocks, templates, threshold)
     by_block = found.groupBy("row", "block").agg(F.collect_list(F.struct(found.drop("row").columns)).alias("matches"))
     by_block = by_block.withColumn("earned", _most_specific())
@@ -141,13 +168,14 @@ def scan_licenses(
     )
 
 
-def _reduced(rows: DataFrame, vocabulary: list[str], phrases: Mapping[str, str]) -> DataFrame:
-    """The one pass over the texts: the places of phrases, and of every block the words that any template has."""
+def _reduced(rows: DataFrame, vocabulary: list[str], phrases: Mapping[str, str], key_phrases: list[str]) -> DataFrame:
+    """The one pass over the texts: the places of phrases, and of every block what it shares with any template."""
     # The Kelvin sign is the only other character that lower() turns into a plain ASCII letter.
     lowered = F.lower(F.replace("text", F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}")))
     sentences = F.transform(F.split(lowered, BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
     rows = select_once(rows, KEPT, sentences.alias("sentences"))
     blocks = F.transform("sentences", lambda own: F.array_distinct(F.filter(own, lambda word: word.isin(vocabulary))))
+    blocks = F.zip_with("sentences", blocks, lambda sentence, known: _block(sentence, known, key_phrases))
     rows = select_once(rows, KEPT, F.flatten("sentences").alias("words"), blocks.alias("blocks"))
     places = [F.array().cast("ARRAY<STRUCT<word LONG, label STRING>>")]
     places += [_places(_words(phrase), label) for phrase, label in phrases.items()]
@@ -160,6 +188,15 @@ def _reduced(rows: DataFrame, vocabulary: list[str], phrases: Mapping[str, str])
     )
 
 
+def _block(sentence: Column, known: Column, key_phrases: list[str]) -> Column:
+    """A sentence's ``known`` words, and the key phrases in it. It is searched only if it has a phrase's longest word."""
+    telling = sorted({max(phrase.split(), key=len) for phrase in key_phrases})
+    spaced = F.concat(F.lit(" "), F.array_join(sentence, " "), F.lit(" "))
+    present = F.filter(array_literal(key_phrases, "string"), lambda phrase: F.contains(spaced, phrase))
+    searched = F.when(F.exists(known, lambda word: word.isin(telling)), present).otherwise(F.array())
+    return F.struct(known.alias("words"), searched.alias("key_phrases"))
+
+
 def _places(phrase: list[str], label: str) -> Column:
     """Every position in ``words`` at which the phrase begins."""
 
@@ -172,7 +209,7 @@ def _places(phrase: list[str], label: str) -> Column:
 
 
 def _containment_join(blocks: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
-    """Each pair of a block (row, block, words) and a template that reaches the threshold, exactly once."""
+    """Each pair of a block (row, block, words, key_phrases) and a template that reaches the threshold, exactly once."""
     word_sets = [set(_words(template.text)) for template in templates]
     counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     # A rank is minus the place among the most common, so rare words sort first and common ones are looked up soonest.
@@ -182,21 +219,24 @@ def _containment_join(blocks: DataFrame, templates: Sequence[Template], threshol
     prefixes = []
     for number, (template, words) in enumerate(zip(templates, word_sets)):
         ranks, needed = sorted(map(rank.get, words)), max(math.ceil(threshold * len(words) - 1e-9), 1)
-        keys = sorted({rank[word] for word in _words(template.key_words)})
+        keys = sorted(map(rank.get, template.required))
         entry = {"template": number, "label": template.label, "wanted": ranks, "needed": needed, "keys": keys}
+        entry["key_phrase"] = _spaced(template.key_phrase)
         prefixes += [entry | {"token": token} for token in ranks[: len(ranks) - needed + 1]]
-    entry_type = "struct<template int, label string, wanted array<long>, needed int, keys array<long>, token long>"
+    entry_type = """struct<
+        template int, label string, wanted array<long>, needed int, keys array<long>, key_phrase string, token long>"""
     index = blocks.sparkSession.range(1).select(F.inline(array_literal(prefixes, entry_type)))
 
     fewest, listed = min((entry["needed"] for entry in prefixes), default=1), array_literal(common_first, "string")
     ranks = F.sort_array(F.transform("words", lambda word: -F.array_position(listed, word)))
-    ranked = select_once(blocks.where(F.size("words") >= fewest), "row", "block", ranks.alias("ranks"))
+    ranked = select_once(blocks.where(F.size("words") >= fewest), "row", "block", "key_phrases", ranks.alias("ranks"))
     prefix = F.slice("ranks", 1, F.size("ranks") - fewest + 1)
     probes = ranked.select("*", F.posexplode(prefix).alias("position", "token"))
     is_long_enough = F.size("ranks") >= F.col("needed")
     meets_early_enough = F.size("ranks") - F.col("position") >= F.col("needed")
     candidates = probes.join(F.broadcast(index), "token").where(is_long_enough & meets_early_enough)
     shared = F.array_intersect("ranks", "wanted")
+    has_phrase = (F.trim("key_phrase") == "") | F.array_contains("key_phrases", F.col("key_phrase"))
     return candidates.where((F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("token"))).select(
         "row",
         "block",
@@ -204,7 +244,7 @@ def _containment_join(blocks: DataFrame, templates: Sequence[Template], threshol
         "label",
         (F.size(shared) / F.size("wanted")).alias("containment"),
         "keys",
-        (F.size(F.array_except("keys", "ranks")) == 0).alias("has_keys"),
+        ((F.size(F.array_except("keys", "ranks")) == 0) & has_phrase).alias("has_keys"),
     )
 
 
@@ -219,5 +259,10 @@ def _most_specific() -> Column:
     return F.filter("matches", lambda own: own.has_keys & ~F.exists("matches", lambda other: outranks(other, own)))
 
 
+def _spaced(phrase: str) -> str:
+    """The words with a blank on either side of each, so that a search for them finds no parts of longer words."""
+    return f" {' '.join(_words(phrase))} "
+
+
 def _words(text: str) -> list[str]:
     return re.findall(WORD, text.lower())

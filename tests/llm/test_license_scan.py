@@ -41,6 +41,12 @@ def test_notices_get_their_most_specific_label(documents):
         "Released under the BSD License": ["bsd"],
         "This source file is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
         "All seats are reserved. Know your rights.": [],
+        "All seats are reserved for holders of rights.": [],
+        "Avec sa photo, licensed under CC BY 4.0": ["cc-by"],
+        "Licensed under CC BY 4.0 for sa, cc by sara": ["cc-by"],
+        "Licensed by the port, under 4.0 cc of fuel": [],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc", "cc-by-nc-sa"],
+        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": ["cc-by-nd"],
     }
     rows = plain.in_order(scan_licenses(documents(list(cases))))
     assert [row.labels for row in rows] == list(cases.values())
