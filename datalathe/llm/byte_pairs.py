@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 32 << 20
 DECODED_AT_ONCE = 4096
+# The letters and digits that Unicode added after version 16. tiktoken splits by that version, and takes them for signs.
+RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    """.split()
+_RECENT = "[{}]".format("".join("-".join(chr(int(end, 16)) for end in run.split("-")) for run in RECENT_CODE_POINTS))
 
 
 class Tokenizer:
@@ -56,7 +66,8 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+        has_recent = pc.match_substring_regex(texts, _RECENT).to_pylist()
+        split = pa.array(map(self._split, texts.to_pylist(), has_recent), pa.list_(pa.string()), size=len(texts))
         pieces = split.flatten().cast(pa.binary()).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         whole = np.array([self.vocabulary.ranks.get(piece, -1) for piece in distinct], np.int32)
@@ -74,6 +85,12 @@ class Tokenizer:
             texts.append("".join(decoder.feed(chunk.tolist()) for chunk in chunks) + decoder.finish())
         return texts
 
+    def _split(self, text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return self._pattern.findall(text)
+        as_signs = regex.sub(_RECENT, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(as_signs)]
+
 
 def encode_texts(
     docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False, keep: Sequence[str] = ("doc_id",)

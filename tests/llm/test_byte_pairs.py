@@ -6,6 +6,7 @@ import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from datalathe.llm import transducer
@@ -33,6 +34,14 @@ def test_tokens_equal_the_librarys_for_all_scripts_and_long_runs(tokenizer):
     assert encoded.to_pylist() == library_ids(tokenizer.vocabulary, texts)
 
 
+def test_letters_of_every_unicode_version_are_split_as_by_the_library(tokenizer):
+    letters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    texts = [" ".join(f"{letter}'s" for letter in letters[first : first + 20]) for first in range(0, len(letters), 20)]
+    encoded = Tokenizer(tokenizer.vocabulary).encode(pa.array(texts)).to_pylist()
+    expected = library_ids(tokenizer.vocabulary, texts)
+    assert [text for text, ids, own in zip(texts, expected, encoded, strict=True) if ids != own] == []
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_any_merges_are_followed_even_when_the_machine_starts_afresh(seed, monkeypatch):
     monkeypatch.setattr(transducer, "MAX_TRANSITIONS", 50)
