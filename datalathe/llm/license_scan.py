@@ -113,7 +113,8 @@ TEMPLATES = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files, to deal in the Software without restriction",
     ),
-    Template("mit", "Released under the MIT License", "mit"),
+    Template("mit", "Released under the MIT License", key_phrase="mit license"),
+    Template("mit", "Released under the MIT Licence", key_phrase="mit licence"),
     Template("mit", "SPDX-License-Identifier: MIT", "mit"),
     Template(
         "mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"
@@ -189,7 +190,7 @@ def _reduced(rows: DataFrame, vocabulary: list[str], phrases: Mapping[str, str],
 
 
 def _block(sentence: Column, known: Column, key_phrases: list[str]) -> Column:
-    """A sentence's ``known`` words, and the key phrases in it. It is searched only if it has a phrase's longest word."""
+    """A sentence's ``known`` words, and the key phrases in it. It is searched only if it has one's longest word."""
     telling = sorted({max(phrase.split(), key=len) for phrase in key_phrases})
     spaced = F.concat(F.lit(" "), F.array_join(sentence, " "), F.lit(" "))
     present = F.filter(array_literal(key_phrases, "string"), lambda phrase: F.contains(spaced, phrase))

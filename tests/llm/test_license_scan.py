@@ -42,6 +42,8 @@ def test_notices_get_their_most_specific_label(documents):
         "This source file is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
         "All seats are reserved. Know your rights.": [],
         "All seats are reserved for holders of rights.": [],
+        "Fotos mit Text, licensed under the Apache License, Version 2.0": ["apache-2"],
+        "Released under the MIT Licence": ["mit"],
         "Avec sa photo, licensed under CC BY 4.0": ["cc-by"],
         "Licensed under CC BY 4.0 for sa, cc by sara": ["cc-by"],
         "Licensed by the port, under 4.0 cc of fuel": [],
