@@ -2,11 +2,18 @@
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of Parquet tables. All but the last return the
 columns of ``documents``; other columns of ``docs`` are dropped, whatever their names. No rows give no rows.
+
+    spark-submit corpus_pipeline.py prepare-corpus --data-dir hdfs:///tables --output hdfs:///results/corpus
 """
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datalathe.cli import main
+from datalathe.jobs.output import Output, Report, report_rows
 from datalathe.llm.byte_pairs import Tokenizer, encode_texts
 from datalathe.llm.decontamination import decontaminate
 from datalathe.llm.language_id import fit_text_model, identify_languages
@@ -14,9 +21,12 @@ from datalathe.llm.near_duplicates import drop_near_duplicates
 from datalathe.llm.queries import read_corpus_table
 from datalathe.llm.secret_scan import fit_secret_forest, scan_secrets
 from datalathe.llm.starter_findings import starter_findings
-from datalathe.runtime import scratch_table, spread
+from datalathe.runtime import literal_table, scratch_table, spread
+
+logger = logging.getLogger("datalathe.corpus_pipeline")
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+JOURNAL_SCHEMA = "stage STRING, input STRING, table STRING, documents LONG"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +89,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def prepare_corpus(spark: SparkSession, out: Output, *, data_dir: str) -> Report:
+    """Take ``documents`` through all stages, keep each stage's table, and report how many documents it holds.
+
+    A journal in the output folder lists the finished stages, so a run that was cut off goes on after the last of them
+    when it is started again. What the interrupted stage had written is left in place and never read. The tables in
+    ``data_dir`` must not change in between, and an output folder that belongs to another ``data_dir`` is refused.
+    """
+    journal = out.path("journal.parquet")
+
+    def record(*entries: tuple) -> dict[str, Report]:
+        literal_table(spark, entries, JOURNAL_SCHEMA).write.parquet(journal, mode="append")
+        return {entry["stage"]: entry for entry in report_rows(spark.read.schema(JOURNAL_SCHEMA).parquet(journal))}
+
+    finished, source = record(), data_dir.rstrip("/")
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    for name, stage in STAGES:
+        if name not in finished:
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            written = out.table(attempt, stage(spark, docs, data_dir))
+            finished = record((name, source, f"{attempt}.parquet", written.count()))
+        if finished[name]["input"] != source:
+            raise ValueError(f"{out.folder} holds the results of {finished[name]['input']}, not of {source}")
+        logger.info("%s leaves %d documents", name, finished[name]["documents"])
+        source = finished[name]["table"]
+        docs = spark.read.parquet(out.path(source))
+    return {"tokens": out.path(source), "stages": [finished[name] for name, _ in STAGES]}
+
+
+if __name__ == "__main__":
+    main(jobs=[prepare_corpus])
