@@ -54,3 +54,34 @@ def test_each_stage_alone_copes_with_awkward_rows_and_columns(spark, table, fold
         assert result.dtypes == table([], SCHEMAS["documents"]).dtypes
         changed = [(row.text, row.n_chars) for row in rows if (row.doc_id, row.text) not in TEXTS]
         assert changed == [(REDACTED, len(REDACTED))] * (stage is corpus_pipeline.redact_secrets)
+
+
+def test_an_interrupted_job_goes_on_after_its_last_finished_stage(spark, folder, out, monkeypatch):
+    data_dir, started = folder(ROWS[:6]), []
+
+    def stage(name: str, condition: str) -> tuple:
+        def apply(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    first, failing = stage("first", "doc_id > 1"), stage("second", "assert_true(doc_id < 5) IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.prepare_corpus(spark, out, data_dir=data_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id < 5")])
+    report = corpus_pipeline.prepare_corpus(spark, out, data_dir=data_dir)
+    assert [(entry["stage"], entry["documents"]) for entry in report["stages"]] == [("first", 4), ("second", 3)]
+    assert sorted(row.doc_id for row in spark.read.parquet(report["tokens"]).collect()) == [2, 3, 4]
+    assert corpus_pipeline.prepare_corpus(spark, out, data_dir=f"{data_dir}/") == report
+    assert started == ["first", "second", "second"]
+
+
+def test_a_job_refuses_the_output_folder_of_other_tables(spark, table, folder, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
+    assert corpus_pipeline.prepare_corpus(spark, out, data_dir=folder([]))["stages"][0]["documents"] == 0
+    table(ROWS[:1], SCHEMAS["documents"]).write.parquet(str(tmp_path / "other" / "documents.parquet"))
+    with pytest.raises(ValueError, match="holds the results of"):
+        corpus_pipeline.prepare_corpus(spark, out, data_dir=str(tmp_path / "other"))
