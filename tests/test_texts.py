@@ -191,7 +191,7 @@ def neighbor_recall(rows, ids: np.ndarray, vectors: np.ndarray) -> float:
 def test_most_neighbours_of_the_sample_embeddings_are_true_ones(spark, medium_tables):
     stored = read_pandas(medium_tables, "embeddings").sort_values("vec_id")
     rows = embeddings.embedding_neighbors_for_all(spark, medium_tables).collect()
-    assert neighbor_recall(rows, stored.vec_id.to_numpy(), np.stack(stored.embedding).astype(float)) > 0.85
+    assert neighbor_recall(rows, stored.vec_id.to_numpy(), np.stack(stored.embedding).astype(float)) >= 0.9
 
 
 def test_neighbours_when_a_third_of_the_vectors_are_equal(table, monkeypatch):
@@ -200,7 +200,7 @@ def test_neighbours_when_a_third_of_the_vectors_are_equal(table, monkeypatch):
     vectors[::3] = vectors[0]
     frame = table(enumerate(vectors.tolist()), VECTORS)
     rows = all_nearest_neighbors(frame).collect()
-    assert neighbor_recall(rows, np.arange(300), vectors) > 0.85
+    assert neighbor_recall(rows, np.arange(300), vectors) >= 0.9
     assert sorted(all_nearest_neighbors(frame.repartition(3)).collect()) == sorted(rows)
 
 
@@ -210,12 +210,25 @@ def test_the_share_of_pairs_compared_falls_as_a_table_with_structure_grows(table
     caplog.set_level("INFO", neighbors.logger.name)
     for size in (400, 4000):
         rows = all_nearest_neighbors(table(enumerate(vectors[:size].tolist()), VECTORS)).collect()
-        assert neighbor_recall(rows, np.arange(size), vectors[:size]) > 0.85
-        searched, cells = [record.args for record in caplog.records if record.name == neighbors.logger.name][-1]
+        assert neighbor_recall(rows, np.arange(size), vectors[:size]) >= 0.9
+        searched, cells, _ = [record.args for record in caplog.records if record.name == neighbors.logger.name][-1]
         shares.append(searched / cells)
     assert shares[1] < shares[0] / 2
 
 
+@pytest.mark.parametrize("tile_size", [250_000, 600])
+def test_cells_that_outgrow_their_number_are_searched_in_part(table, caplog, monkeypatch, tile_size):
+    for name, value in {"MAX_CELLS": 16, "VECTORS_PER_PART": 8, "VECTORS_PER_TILE": tile_size}.items():
+        monkeypatch.setattr(neighbors, name, value)
+    rng = np.random.default_rng(1)
+    vectors = (rng.normal(size=(4000, 8)) @ rng.normal(size=(8, 64))).astype(np.float32).astype(float)
+    caplog.set_level("INFO", neighbors.logger.name)
+    rows = all_nearest_neighbors(table(enumerate(vectors.tolist()), VECTORS)).collect()
+    assert neighbor_recall(rows, np.arange(4000), vectors) >= 0.9
+    searched, cells, depth = [record.args for record in caplog.records if record.name == neighbors.logger.name][-1]
+    assert searched / cells * depth < 0.2
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_vectors_are_all_each_others_neighbours(table, count):
     rows = all_nearest_neighbors(table([(n, [1.0, float(n)]) for n in range(count)], VECTORS)).collect()
