@@ -16,13 +16,14 @@ from datalathe.functions.hashing import random_order
 from datalathe.functions.numeric import PROBABILITY_CLIP
 from datalathe.functions.vectors import from_matrix, row_blocks, to_matrix
 from datalathe.operators.classifiers import Predictor
-from datalathe.operators.ordering import uniform_sample, with_position
+from datalathe.operators.ordering import uniform_sample
 from datalathe.runtime import task_count
 
 BACKGROUND_CANDIDATES = 4096
 # The width of the local surrogates' kernel, in standard deviations per feature (Ribeiro, Singh and Guestrin 2016).
 KERNEL_WIDTH = 0.75
 COMPARED_FEATURES = 5
+MIN_CYCLE_ROWS = 500
 
 
 def permutation_importance(
@@ -30,24 +31,23 @@ def permutation_importance(
 ) -> DataFrame:
     """Per ``model`` and ``feature_no``: the mean log loss before and after shuffling the feature, and its increase.
 
-    The shuffle is a true permutation of all rows. They are put in a random cycle, and each takes the value of the next.
+    The shuffle is a true permutation of all rows. They are dealt at random into one cycle per task, and each takes the
+    value of the row before it.
     """
-    cycle = with_position(rows.select(key, label, "features"), [random_order(key, seed=seed), key])
-    donors = cycle.selectExpr("(position + 1) % row_total AS position", "features AS donated")
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            features, donated = to_matrix(batch["features"]), to_matrix(batch["donated"])
-            is_positive = batch[label].to_numpy() == 1
+        for batch, donated in _with_previous_features(batches):
+            features, is_positive = to_matrix(batch["features"]), batch[label].to_numpy() == 1
             for model, predict in predictors.items():
                 variants = _with_column_replaced(predict, features, enumerate(donated.T))
                 shuffled = np.array([_summed_log_loss(is_positive, probabilities) for probabilities in variants])
                 base = _summed_log_loss(is_positive, predict(np.asfortranarray(features)))
                 yield pa.record_batch({"model": [model], "n": [len(batch)], "base": [base], "extra": [shuffled - base]})
 
-    tasks = task_count(rows.sparkSession)
-    paired = cycle.repartition(tasks, "position").join(donors, "position").select(label, "features", "donated")
-    sums = paired.mapInArrow(losses, "model STRING, n BIGINT, base DOUBLE, extra ARRAY<DOUBLE>")
+    tasks = min(task_count(rows.sparkSession), max(1, rows.count() // MIN_CYCLE_ROWS))
+    order = random_order(key, seed=seed)
+    cycles = rows.repartition(tasks, order).sortWithinPartitions(order, key).select(label, "features")
+    sums = cycles.mapInArrow(losses, "model STRING, n BIGINT, base DOUBLE, extra ARRAY<DOUBLE>")
     return (
         sums.select("model", "n", "base", F.posexplode("extra").alias("feature_no", "extra"))
         .groupBy("model", "feature_no")
@@ -180,6 +180,20 @@ def _explain_rows(rows: DataFrame, key: str, explain: Callable[[np.ndarray], dic
     return rows.select(key, "features").mapInArrow(explain_batches, f"{rows.select(key).schema.toDDL()}, {schema}")
 
 
+def _with_previous_features(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows with the features of the rows before them. The first row comes last, when the cycle closes."""
+    first = previous = None
+    for batch in filter(len, batches):
+        if first is None:
+            first, previous, batch = batch[:1], to_matrix(batch[:1]["features"]), batch[1:]
+        if len(batch):
+            chain = np.vstack([previous, to_matrix(batch["features"])])
+            previous = chain[-1:]
+            yield batch, chain[:-1]
+    if first is not None:
+        yield first, previous
+
+
 def _with_column_replaced(predict: Predictor, features: np.ndarray, replacements) -> Iterator[np.ndarray]:
     """The predictions under each pair of a column number and its new value or values, one pair at a time."""
     variant = np.array(features, order="F")

@@ -4,6 +4,7 @@ import pytest
 from datalathe.operators import explanation
 from datalathe.operators.classifiers import as_predictor
 from datalathe.plans import forest_cover
+from datalathe.runtime import session_settings
 from datalathe.sources.tables import COVER_FEATURES, load_table
 from tests.helpers import exact_logistic, logistic
 
@@ -67,6 +68,16 @@ def test_shuffling_keeps_every_value_exactly_once(table):
     assert result.importance == pytest.approx(0, abs=1e-12)
 
 
+def test_values_move_once_each_across_batches_and_cycles(spark, table, monkeypatch):
+    monkeypatch.setattr(explanation, "MIN_CYCLE_ROWS", 20)
+    cells = [(number, 1, [(number + 1) / 120] * 2) for number in range(100)]
+    models = {"echo": lambda rows: rows[:, 0], "moved": lambda rows: np.where(rows[:, 0] == rows[:, 1], 0.5, 0.25)}
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        rows = table(cells, "id INT, y INT, features ARRAY<DOUBLE>")
+        found = explanation.permutation_importance(rows, "id", "y", models).where("feature_no = 0").collect()
+    assert {row.model: row.importance for row in found} == pytest.approx({"echo": 0, "moved": np.log(2)}, abs=1e-12)
+
+
 def test_partial_dependence_equals_scoring_altered_rows(cells, models):
     curve = cells.partial_dependence(models, ["elevation", "slope"]).where("model = 'neural' AND feature = 'slope'")
     curve = curve.orderBy("grid_no").toPandas()
