@@ -18,13 +18,15 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from datalathe.operators.linear import training_rows
 from datalathe.runtime import scratch_path
 
 # From a matrix with one row per example to each example's probability of label 1.
 Predictor = Callable[[np.ndarray], np.ndarray]
-BlackBox = GBTClassificationModel | MultilayerPerceptronClassificationModel
+# None is the model fitted on no rows, which gives every example the probability one half.
+BlackBox = GBTClassificationModel | MultilayerPerceptronClassificationModel | None
 # A leaf's value, or the feature and threshold of a split with the trees for "at most" and "above".
 Tree = float | tuple[int, float, "Tree", "Tree"]
 
@@ -32,7 +34,7 @@ Tree = float | tuple[int, float, "Tree", "Tree"]
 def fit_boosted_trees(training: DataFrame, label: str, trees: int = 12, depth: int = 4, seed: int = 0) -> BlackBox:
     """Gradient-boosted trees on the array column ``features``."""
     estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.25, minInstancesPerNode=10, seed=seed)
-    return estimator.setCheckpointInterval(25).fit(training_rows(training, label))
+    return None if training.isEmpty() else estimator.setCheckpointInterval(25).fit(training_rows(training, label))
 
 
 def fit_perceptron(
@@ -40,11 +42,13 @@ def fit_perceptron(
 ) -> BlackBox:
     """A multi-layer perceptron on the array column ``features``, which has ``width`` values."""
     estimator = MultilayerPerceptronClassifier(layers=[width, *hidden, 2], maxIter=iterations, seed=seed)
-    return estimator.fit(training_rows(training, label))
+    return None if training.isEmpty() else estimator.fit(training_rows(training, label))
 
 
 def with_probability(rows: DataFrame, model: BlackBox) -> DataFrame:
     """Add the model's ``probability`` of label 1."""
+    if model is None:
+        return rows.withColumn("probability", F.lit(0.5))
     scored = model.transform(rows.withColumn("_vector", array_to_vector("features")), {model.featuresCol: "_vector"})
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
@@ -69,6 +73,8 @@ def read_trees(spark: SparkSession, model: GBTClassificationModel | RandomForest
 
 def as_predictor(model: BlackBox) -> Predictor:
     """The model as a function that tasks can call on a matrix."""
+    if model is None:
+        return _BoostedTrees([])
     if isinstance(model, GBTClassificationModel):
         return _BoostedTrees(list(zip(model.treeWeights, read_trees(SparkSession.active(), model))))
     weights, layers = model.weights.toArray(), []

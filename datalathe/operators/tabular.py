@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +34,10 @@ ROWS_PER_TASK = 6000
 
 @dataclass(frozen=True)
 class LabelledTable:
-    """Rows with a unique ``key``, ``is_test``, the scaled array ``features`` and a 0/1 ``label``."""
+    """Rows with a unique ``key``, ``is_test``, the scaled array ``features`` and a 0/1 ``label``.
+
+    Without training rows, every model answers one half and no feature has an effect. Measures over no rows are null.
+    """
 
     rows: DataFrame
     key: str
@@ -64,9 +68,7 @@ class LabelledTable:
 
         Rows are placed by their keys, so that what a fit samples depends neither on file order nor on the test rows.
         """
-        if not (row_count := self.training.count()):
-            raise ValueError("there are no training rows to fit a model on")
-        tasks = min(task_count(self.rows.sparkSession), max(2, row_count // ROWS_PER_TASK))
+        tasks = min(task_count(self.rows.sparkSession), max(2, self.training.count() // ROWS_PER_TASK))
         return replace(self, rows=checkpoint(self.rows.repartition(tasks, self.key).sortWithinPartitions(self.key)))
 
     @property
@@ -81,7 +83,7 @@ class LabelledTable:
 
     def fit_transparent(self) -> LinearModel:
         """Logistic regression on the training rows that minimises the summed log loss plus half the squared weights."""
-        return _fit_ridge(self.training, self.label)
+        return self._fit_ridge(self.training, self.label)
 
     def fit_black_boxes(self) -> dict[str, BlackBox]:
         """Gradient-boosted trees ('boosted') and a multi-layer perceptron ('neural'), fitted side by side."""
@@ -126,6 +128,9 @@ class LabelledTable:
     def permutation_importance(self, models: Mapping[str, BlackBox]) -> DataFrame:
         """How much each model's test log loss grows when each feature is shuffled, with the feature's rank."""
         losses = explanation.permutation_importance(self.test, self.key, self.label, _predictors(models))
+        pairs = product(models, range(len(self.feature_names)))
+        asked = literal_table(self.rows.sparkSession, pairs, "model STRING, feature_no INT")
+        losses = asked.join(F.broadcast(losses), asked.columns, "left")
         named = losses.select("model", self._feature_name(), "base_loss", "shuffled_loss", "importance")
         ranking = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")
         return named.withColumn("importance_rank", F.row_number().over(ranking))
@@ -143,17 +148,19 @@ class LabelledTable:
                 original = self.scaler.minimums[place] + value * self.scaler.ranges[place]
                 grid.append((len(settings), self.feature_names[place], step, original))
                 settings.append((place, value))
-        schema = "setting_no INT, feature STRING, grid_no INT, grid_value DOUBLE"
-        names = literal_table(self.rows.sparkSession, grid, schema)
-        means = explanation.partial_dependence(self.test, settings, _predictors(models))
-        return means.join(names, "setting_no").select("model", "feature", "grid_no", "grid_value", "mean_probability")
+        grid = grid or [(None, name, step, None) for name, step in product(features, range(steps))]
+        schema = "model STRING, setting_no INT, feature STRING, grid_no INT, grid_value DOUBLE"
+        asked = literal_table(self.rows.sparkSession, [(model, *point) for model in models for point in grid], schema)
+        rows = self.test if settings else self.test.limit(0)
+        means = explanation.partial_dependence(rows, settings, _predictors(models))
+        return asked.join(F.broadcast(means), ["model", "setting_no"], "left").drop("setting_no")
 
     def global_surrogates(self, models: Mapping[str, BlackBox]) -> DataFrame:
         """The coefficients of a logistic regression that imitates each model, and its ``fidelity`` on the test rows."""
 
         def imitate(name: str) -> list[tuple]:
             answers = with_probability(self.rows, models[name]).withColumn("answer", predicted_class())
-            surrogate = _fit_ridge(checkpoint(answers.where("NOT is_test")), "answer")
+            surrogate = self._fit_ridge(checkpoint(answers.where("NOT is_test")), "answer")
             agreement = accuracy("answer", predicted_class(surrogate.probability()))
             (fidelity,) = answers.where("is_test").agg(agreement).first()
             terms = [*zip(self.feature_names, surrogate.coefficients), ("intercept", surrogate.intercept)]
@@ -165,15 +172,17 @@ class LabelledTable:
 
     def shapley_values(self, model: BlackBox) -> DataFrame:
         """Every test row's probability, divided among the features against a background of training rows."""
-        predict = as_predictor(model)
-        background = explanation.draw_background(self.training, self.key, predict)
+        predict, background = as_predictor(model), np.zeros((1, len(self.feature_names)))
+        if not self.training.isEmpty():
+            background = explanation.draw_background(self.training, self.key, predict)
         return explanation.shapley_values(self.test, self.key, predict, background, used_features(predict))
 
     def local_surrogates(self, model: BlackBox) -> DataFrame:
         """Every test row's local linear explanation, its strongest feature, and its stability over repeats."""
         cells = self.training.select(F.posexplode("features"))
         moments = cells.groupBy("pos").agg(F.stddev_pop("col"), F.when(F.every(F.col("col").isin(0, 1)), F.avg("col")))
-        _, deviations, shares = np.array(sorted(moments.collect()), dtype=float).T
+        constant = [(place, 0.0, None) for place in range(len(self.feature_names))]
+        _, deviations, shares = np.array(sorted(moments.collect()) or constant, dtype=float).T
         explained = explanation.local_surrogates(self.test, self.key, as_predictor(model), deviations, shares)
         sizes = F.transform("weights", lambda weight: F.abs(weight))
         strongest = explained.withColumn("feature_no", (F.array_position(sizes, F.array_max(sizes)) - 1).cast("int"))
@@ -182,9 +191,10 @@ class LabelledTable:
     def _feature_name(self) -> Column:
         return array_literal(self.feature_names, "string")[F.col("feature_no")].alias("feature")
 
-
-def _fit_ridge(training: DataFrame, label: str) -> LinearModel:
-    return fit_logistic(training, label, ridge=1 / training.count(), tolerance=RIDGE_TOLERANCE)
+    def _fit_ridge(self, training: DataFrame, label: str) -> LinearModel:
+        if not (row_count := training.count()):
+            return LinearModel([0.0] * len(self.feature_names), 0.0)
+        return fit_logistic(training, label, ridge=1 / row_count, tolerance=RIDGE_TOLERANCE)
 
 
 def _predictors(models: Mapping[str, BlackBox]) -> dict:

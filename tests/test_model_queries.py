@@ -3,6 +3,7 @@
 import pytest
 
 from datalathe.jobs.queries import available_queries
+from datalathe.sources.tables import COVER_FEATURES
 
 # For each query: its key, and its other columns.
 COLUMNS = {
@@ -35,6 +36,17 @@ COLUMNS = {
     "phrase_entity_spans": ("phrase_id bigint, start_char int", "end_char int, entity string, entity_type string"),
     "vocabulary_embedding_matrix": ("token_id bigint", "word string, origin string, embedding array<float>"),
 }
+# For each query: its rows for an empty table and for one test cell alone, and what then holds in every row.
+UNTRAINED = {
+    "cover_black_box_models": (0, 2, "probability = 0.5 AND predicted = 0"),
+    "cover_global_surrogate": (110, 110, "coefficient = 0 AND fidelity = 1"),
+    "cover_local_surrogates": (0, 1, "probability = 0.5 AND forall(weights, weight -> weight = 0)"),
+    "cover_logistic_coefficients": (55, 55, "coefficient = 0"),
+    "cover_partial_dependence": (400, 400, "grid_value IS NULL AND mean_probability IS NULL"),
+    "cover_permutation_importance": (108, 108, "importance = 0"),
+    "cover_prediction_contributions": (0, 54, "contribution = 0 AND probability = 0.5"),
+    "cover_shapley_values": (0, 1, "base_value = 0.5 AND forall(shapley, credit -> credit = 0)"),
+}
 
 
 @pytest.mark.parametrize("name", COLUMNS)
@@ -44,3 +56,12 @@ def test_columns_and_key(spark, small_tables, name):
     assert sorted(" ".join(column) for column in result.dtypes) == sorted(f"{key}, {others}".split(", "))
     keys = [tuple(row[column.split()[0]] for column in key.split(", ")) for row in result.collect()]
     assert 0 < len(keys) == len(set(keys))
+
+
+@pytest.mark.parametrize("name", UNTRAINED)
+def test_without_training_rows_no_feature_has_an_effect(spark, tables_folder, name):
+    query, (when_empty, when_alone, condition) = available_queries()[name], UNTRAINED[name]
+    assert len(query(spark, tables_folder(forest_cover=[])).collect()) == when_empty
+    test_cell = dict.fromkeys(COVER_FEATURES, 1) | {"cell_id": 6, "cover_type": 1}
+    result = query(spark, tables_folder(forest_cover=[test_cell]))
+    assert [holds for (holds,) in result.selectExpr(condition).collect()] == [True] * when_alone
