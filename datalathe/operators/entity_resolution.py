@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.numeric import sigmoid
 from datalathe.operators.encoding import Standardizer
 from datalathe.operators.evaluation import with_match_scores
-from datalathe.operators.joins import tiled_join
+from datalathe.operators.joins import Lookup, tiled_join
 from datalathe.operators.linear import LinearModel
 from datalathe.runtime import checkpoint, literal_table
 
@@ -21,10 +21,8 @@ NEWTON_STEPS = 25
 
 def with_records(pairs: DataFrame, records: DataFrame, id_column: str) -> DataFrame:
     """Add the two records of each pair as the structs ``record1`` and ``record2``."""
-    for end in ("1", "2"):
-        side = records.select(F.col(id_column).alias(f"id{end}"), F.struct("*").alias(f"record{end}"))
-        pairs = pairs.join(side, f"id{end}").select(*pairs.columns, f"record{end}")
-    return pairs
+    by_id = Lookup(records.select(F.col(id_column).alias("id"), F.struct("*").alias("record")), ["id"])
+    return by_id.attach_to_pairs(pairs).select(*pairs.columns, "record1", "record2")
 
 
 @dataclass(frozen=True)

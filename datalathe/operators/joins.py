@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from datalathe.functions.columns import as_column
 from datalathe.functions.hashing import random_bucket
-from datalathe.runtime import checkpoint_measuring, task_count
+from datalathe.runtime import checkpoint, checkpoint_measuring, task_count
 
 BROADCAST_SETTING = "spark.datalathe.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -69,11 +69,22 @@ class Lookup:
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` joined with the table; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'."""
+        return self._join(rows, how, keys=rows)
+
+    def attach_to_pairs(self, pairs: DataFrame) -> DataFrame:
+        """An inner join at both ends of ``pairs``. The table's columns, its keys too, take the suffixes 1 and 2."""
+        joined = pairs = pairs if self.fits_broadcast else checkpoint(pairs)
+        for end in "12":
+            joined = self.renamed({name: name + end for name in self.table.columns})._join(joined, "inner", keys=pairs)
+        return joined
+
+    def _join(self, rows: DataFrame, how: str, keys: DataFrame) -> DataFrame:
+        """Hot keys are sought in ``keys``, which has the keys of ``rows`` and may be cheaper to read."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
         # As a struct, a null key is counted and routed like any other.
         key = F.struct(*self.on)
-        frequent = frequent_keys(rows, self.on, HOT_ROWS).orderBy(F.desc("count"), *self.on)
+        frequent = frequent_keys(keys, self.on, HOT_ROWS).orderBy(F.desc("count"), *self.on)
         hottest = frequent.limit(min(HOT_KEYS, self._hot_rows_that_fit)).select(key.alias("_hot"))
         hot_keys, found = checkpoint_measuring(hottest, keys=F.count("*"))
         shuffled = self.table.hint("merge")

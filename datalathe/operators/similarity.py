@@ -235,9 +235,8 @@ def _crowded_signatures(entries: DataFrame, length: int) -> Lookup:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    first = sets.selectExpr("set_id AS set1", "tokens AS tokens1", "copies AS copies1")
-    second = sets.selectExpr("set_id AS set2", "tokens AS tokens2", "copies AS copies2")
-    both = candidates.join(first, "set1").join(second, "set2").withColumn("record_pairs", F.expr("copies1 * copies2"))
+    by_id = Lookup(sets.select(F.col("set_id").alias("set"), "tokens", "copies"), ["set"])
+    both = by_id.attach_to_pairs(candidates).withColumn("record_pairs", F.expr("copies1 * copies2"))
     measured = both.select("tokens1", "tokens2", jaccard("tokens1", "tokens2").alias("jaccard"), "record_pairs")
     return measured.where(F.col("jaccard") >= threshold)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from datalathe.operators import joins, similarity
+from datalathe.operators.entity_resolution import with_records
 from datalathe.operators.graph import messages
 from datalathe.operators.graph.messages import adjacency_of
 from datalathe.operators.graph.pagerank import pagerank
@@ -54,6 +55,15 @@ def test_a_key_with_a_third_of_the_rows_is_not_joined_in_one_task(spark, many_pa
     assert largest_share(lookup_join(rows, spark.range(30_000).selectExpr("id AS k", "id"), ["k"])) < 0.05
 
 
+def test_a_record_with_a_third_of_all_partners_is_not_joined_in_one_task(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 1000)
+    pairs = spark.range(0, 30_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS id1", "if(id % 3 = 1, 1, id) AS id2")
+    joined = with_records(pairs, spark.range(30_000).selectExpr("id", "-id AS value"), "id")
+    right = joined.where("record1.value = -id1 AND record2.value = -id2")
+    sizes = [size for _, size in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 3000
+
+
 def test_a_sample_finds_the_hot_keys_and_no_others(spark):
     rows = spark.range(900_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id % 10 END AS k")
     assert_rows(frequent_keys(rows, ["k"], more_than=100_000).select("k"), [(-1,), (None,)])
