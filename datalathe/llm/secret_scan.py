@@ -21,20 +21,37 @@ from datalathe.runtime import checkpoint
 MARKER = "[SECRET]"
 CONTEXT_CHARS = 40
 
-# What introduces a value, the value itself, or both: an assignment to a telling name, the password in an address, a
-# private key block, and any long run of token characters with a digit or a change of case.
-_ASSIGNED = r"""[:=](?<=(?i:password|passwd|pwd|secret|token|key|credentials)["' ]{0,2}[:=])[ \t]{0,3}["']?"""
-_IN_ADDRESS = r"://[^\s:/@]{1,64}+:"
+_TELLING_NAME = "(?i:password|passwd|pwd|secret|token|key|credentials)"
+# The ways to give such a name a value: an assignment, a markup element, and a command-line option.
+_NAMING = "|".join(
+    [
+        r"""[:=](?<=""" + _TELLING_NAME + r"""["'\]]{0,2} {0,16}[:=])(?:(?<=:)=|(?<==)>)?+[ \t]{0,16}+""",
+        r">(?<=<\w{0,24}" + _TELLING_NAME + ">)",
+        r"--(?=[a-z])[a-z-]{0,24}" + _TELLING_NAME + " (?!-)",
+    ]
+)
+# Without quotes a value also ends at the next parameter of an address, an end tag, or brackets that close around it.
+_VALUE = (
+    r"""(?!\[SECRET\]|\S{0,8}-----BEGIN )(?:(?<=["'])[^\s"']{8,}+"""
+    r"""|(?:(?!&(?:amp;)?\w{1,32}=|</|[)\]}>]{1,4}+(?![^\s"',;]))[^\s"',;]){8,}+)"""
+)
+_ADDRESS_USER = r"://[^\s:/@]{0,64}+:"
+_KEY_TITLE = r" [A-Z0-9 ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+# The lines of a key may be escaped, quoted or commented out. A key that is cut off ends with its last long line.
+_KEY_BREAK = r"""(?:\\++[nr]|// |[\s"'+,>#*])++"""
+_WHOLE_KEY = r"(?=(?s:(?!-----).){0,400}?[A-Za-z0-9+/]{32})(?:[^-]++|-(?!----))*+-----END" + _KEY_TITLE
+_CUT_KEY = rf"(?:{_KEY_BREAK}[\w-]++: [^\n\\]*+)*+(?:{_KEY_BREAK}[A-Za-z0-9+/=]{{16,}}+)++"
+# What introduces a value, the value itself, or both: a value with a telling name, the password in an address, a private
+# key block, and any long run of token characters with a digit or a change of case.
 CANDIDATE = "|".join(
     [
-        _ASSIGNED + r"""(?!\[SECRET\])[^\s"',;]{8,}+""",
-        _IN_ADDRESS + r"(?!\[SECRET\])[^\s/@]{4,256}+(?=@)",
-        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,24}PRIVATE KEY-----"
-        r"|(?:\s++[A-Za-z0-9+/=]{16,}+)++)",
+        rf"""(?=[:=>-])(?:{_NAMING})["']?+{_VALUE}""",
+        _ADDRESS_USER + r"(?!\[SECRET\])[^\s/@]{4,256}+(?=@)",
+        f"-----BEGIN{_KEY_TITLE}(?:{_WHOLE_KEY}|{_CUT_KEY})",
         r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++(?:\.[\w-]{16,}+)*+={0,2}",
     ]
 )
-_LEAD = r"""^(?:://[^\s:/@]{1,64}+:|[:=][ \t]{0,3}["']?)"""
+_LEAD = rf"""^(?:{_ADDRESS_USER}|(?:(?::=?|=>?)[ \t]*+|>|--[a-z][A-Za-z-]*+ )["']?)"""
 
 # Words of which names, paths and placeholders are often made.
 DICTIONARY = """
@@ -48,7 +65,7 @@ DICTIONARY = """
     update user util value version view window with write xxxx your
     """.split()
 # Words near a candidate that speak for a credential, and against one.
-SECRET_WORDS = "pass(?:word|wd)|pwd|secret|token|key|credential|auth|bearer"
+SECRET_WORDS = "pass(?:word|wd)|pwd|secret|token|key|credential|auth(?:orization: basic)?|bearer"
 HARMLESS_WORDS = (
     r"sha\d|md5|hash|checksum|digest|commit|revision|integrity|etag|uuid|(?<![a-z])id\b|public|base64|example"
 )
@@ -83,10 +100,12 @@ FEATURES = {
     "settings_path": _count(r"(?i)\.(?:env|ini|cfg|ya?ml|properties|pem)$|config|settings|credentials", "f.path"),
     "generated_path": _count(r"(?i)[.-]lock|\.(?:sum|svg|map|ipynb|min\.js)$", "f.path"),
     "secret_words_before": _count(f"(?i){SECRET_WORDS}", "f.before"),
-    "secret_word_adjacent": _count(rf"(?i)(?:(?:{SECRET_WORDS})s?(?: is)?\W{{1,6}}|://[^\s:/@]+:)$", "f.before"),
+    "secret_word_adjacent": _count(
+        rf"(?i)(?:(?:{SECRET_WORDS})s?(?: is)?(?:\s++|[^\w\s]){{1,6}}|{_ADDRESS_USER})$", "f.before"
+    ),
     "harmless_words_before": _count(f"(?i){HARMLESS_WORDS}", "f.before"),
     "harmless_words_after": _count(f"(?i){HARMLESS_WORDS}", "f.after"),
-    "assigned": _count(r"[:=]\s*[\x22\x27]?$", "f.before"),
+    "assigned": _count(r"[:=>]\s*[\x22\x27]?$", "f.before"),
 }
 
 
@@ -134,7 +153,8 @@ def scan_secrets(
 
     A finding has ``start`` and ``end`` in code points with the end excluded, the forest's ``probability`` and
     ``is_secret``. It never holds the value. Redaction puts [SECRET] in the place of each credential and changes nothing
-    else. The column ``path`` is used where it exists and is filled. A null text is empty and has no findings.
+    else; a private key is one credential from its first line to its last. The column ``path`` is used where it exists
+    and is filled. A null text is empty and has no findings.
     """
     rows = docs.select(packed(keep), valid_text(), F.coalesce(optional_text(docs, "path"), F.lit("")).alias("path"))
     # The text alternates between gaps and matches, and a match is a lead followed by a candidate.

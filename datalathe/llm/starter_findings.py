@@ -12,8 +12,9 @@ from datalathe.llm.secret_scan import DICTIONARY
 
 # What stands before a value.
 KEY_CONTEXTS = ['token = "', "api_key: ", "SECRET_KEY=", '"access_token": "', "Authorization: Bearer ", "the token is "]
-KEY_CONTEXTS += ["client_secret='", "?key=", 'TOKEN = "', "secret "]
-PASSWORD_CONTEXTS = ["password: ", 'password = "', "DB_PASSWORD=", "pwd=", "postgres://admin:"]
+KEY_CONTEXTS += ["client_secret='", "?key=", 'TOKEN = "', "secret ", "Authorization: Basic ", "--token ", "<apiKey>"]
+PASSWORD_CONTEXTS = ["password: ", 'password = "', "DB_PASSWORD=", "pwd=", "postgres://admin:", "redis://:"]
+PASSWORD_CONTEXTS += ["'password' => '", "<password>", "--password "]
 HASH_CONTEXTS = ["commit ", "sha256: ", 'checksum = "', "md5=", '"integrity": "', "etag: ", "request id ", "revision "]
 HASH_CONTEXTS += ['id = "', "public_key: ", "data:image/png;base64,"]
 PLAIN_CONTEXTS = ["", "see ", "as noted in ", "value = ", 'name: "', "(", "use "]
@@ -23,6 +24,8 @@ SOURCE_PATHS = ["", "", "crawl", "src/app/client.py", "notes/todo.txt", "docs/se
 SETTINGS_PATHS = [".env", "config/production.yml", "deploy/settings.py"]
 SAMPLE_PATHS = ["tests/test_login.py", "README.md", "examples/basic.js"]
 GENERATED_PATHS = ["package-lock.json", "go.sum", "static/app.min.js", "report.ipynb"]
+# What follows the first line of a private key.
+KEY_OPENINGS = ["\n", "\n", "\\n", '\\n" +\n"', "\n> ", "\nProc-Type: 4,ENCRYPTED\n\n", "\nVersion: 2 (Linux)\n\n"]
 
 
 def starter_findings(spark: SparkSession, count: int = 4200) -> DataFrame:
@@ -40,6 +43,8 @@ def starter_findings(spark: SparkSession, count: int = 4200) -> DataFrame:
     uuid = F.regexp_replace(F.md5(number), "(.{8})(.{4})(.{4})(.{4})(.*)", "$1-$2-$3-$4-$5")
     file_name = F.concat_ws("/", *words[:2], F.concat_ws("-", words[2], F.left(number, F.lit(4))))
     variables = F.array(F.upper(F.concat_ws("_", *words)), F.concat_ws(".", *words), F.concat(*words[:2]))
+    key_lines = F.concat(_pick(KEY_OPENINGS, 14), F.repeat(F.concat(base64, F.lit("\n")), _draw(20, 15) + 1))
+    private_key = F.format_string("-----BEGIN %s-----%s-----END %1$s-----", F.lit("PRIVATE KEY"), key_lines)
     anywhere = KEY_CONTEXTS + PLAIN_CONTEXTS
     secrets = [
         (opaque, KEY_CONTEXTS),
@@ -47,7 +52,7 @@ def starter_findings(spark: SparkSession, count: int = 4200) -> DataFrame:
         (issued, anywhere),
         (F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16)))), anywhere),
         (F.concat_ws(".", F.concat(F.lit("eyJ"), token), letters, F.reverse(token)), anywhere),
-        (F.format_string("-----BEGIN %s-----\n%s\n-----END %1$s-----", F.lit("PRIVATE KEY"), base64), PLAIN_CONTEXTS),
+        (private_key, anywhere),
         (password, PASSWORD_CONTEXTS),
     ]
     harmless = [

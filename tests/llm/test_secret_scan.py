@@ -40,6 +40,58 @@ def test_credentials_are_redacted_and_look_alikes_stay(documents, forest):
         assert row.findings[0][:2] == (form.index("{"), form.index("{") + len(value)) and row.n_secrets == 1
 
 
+def test_a_private_key_goes_whole_however_it_is_written(documents, forest):
+    def key(title: str = "RSA PRIVATE KEY", *headers: str) -> list[str]:
+        return [f"-----BEGIN {title}-----", *headers, *[f"{OPAQUE}+/{OPAQUE}"] * 25, "q7Zr=", f"-----END {title}-----"]
+
+    encrypted = key("EC PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{HEX[:16]}", "")
+    written = {
+        '{{"private_key": "{}\\n", "id": 7}}': "\\n".join(key("PRIVATE KEY")),
+        'KEY="{}"': "\n".join(key()),
+        "const key = `{}`;": "\r\n".join(key("OPENSSH PRIVATE KEY")),
+        'String pem = "{}";': '\\n" +\n    "'.join(key()),
+        "you wrote:\n> {}\nDon't!": "\n> ".join(key()),
+        "{}\n": "\n".join(encrypted),
+        "{} ": "\n".join(key("PGP PRIVATE KEY BLOCK", "Version: 1 (Linux)", "")),
+        "{}\nand the rest was cut off": "\n".join(encrypted[:9]),
+        "secret: {}...": "\\n".join(key()[:4]),
+    }
+    advice = "Keys lie between -----BEGIN RSA PRIVATE KEY----- and -----END RSA PRIVATE KEY----- lines."
+    texts = [*(form.format(value) for form, value in written.items()), advice]
+    rows = plain.in_order(scan_secrets(documents(texts), forest))
+    assert [row.redacted_text for row in rows] == [*(form.format("[SECRET]") for form in written), advice]
+
+
+def test_a_value_goes_whole_and_what_surrounds_it_stays(documents, forest):
+    password = "Xk29#mPq7z"
+    written = {
+        "'password' => '{}',": password,
+        'password := "{}"': password,
+        "password        =    {}": password,
+        'settings["password"] = "{}"': "Xk2,9;mPq7z",
+        "pwd={} ok": "Xk2)9&mPq7z",
+        "<password>{}</password>": password,
+        "mysql --password {} -u root": password,
+        "redis://:{}@cache.example:6379": password,
+        "https://api.example/v1?key={}&page=2&sort=name": OPAQUE,
+        "connect(token={})": OPAQUE,
+        "Authorization: Basic {}": OPAQUE + "==",
+    }
+    redacted = [form.format("[SECRET]") for form in written]
+    texts = [form.format(value) for form, value in written.items()]
+    rows = plain.in_order(scan_secrets(documents(texts + redacted), forest))
+    assert [row.redacted_text for row in rows] == redacted * 2
+    assert [row.n_secrets for row in rows] == [1] * len(texts) + [0] * len(texts)
+
+
+def test_long_runs_neither_stall_nor_overflow_the_pattern(documents):
+    opening = "-----BEGIN PRIVATE KEY-----"
+    unmatched = ["-" * 300_000, "key= " * 60_000, f"{opening} " * 10_000, opening + "\\n" * 150_000]
+    matched = ["key=" + ")" * 300_000, f"{opening}\n{OPAQUE}" + " a-b" * 75_000, opening + f"\n{OPAQUE}" * 10_000]
+    rows = plain.in_order(scan_secrets(documents(unmatched + matched), SecretForest([1.0])))
+    assert [row.n_secrets for row in rows] == [0] * len(unmatched) + [1] * len(matched)
+
+
 def test_held_out_findings_are_classified(spark, forest):
     held_out = starter_findings(spark, 5400).offset(4200)
     docs = held_out.select("is_secret", "path", F.concat("before", "candidate", "after").alias("text"))
