@@ -11,7 +11,7 @@ from datalathe.jobs.output import Output, Report, report_row, report_rows
 from datalathe.llm.byte_pairs import Tokenizer, decode_tokens, encode_texts
 from datalathe.llm.decontamination import decontaminate
 from datalathe.llm.language_id import fit_text_model, identify_languages
-from datalathe.llm.license_scan import scan_licenses
+from datalathe.llm.license_scan import TEMPLATES, scan_licenses, templates_in
 from datalathe.llm.near_duplicates import near_duplicate_groups
 from datalathe.llm.perplexity import grade_by_perplexity
 from datalathe.llm.personal_data import find_personal_data, fit_tagger
@@ -69,9 +69,12 @@ def redact_secrets(spark: SparkSession, out: Output, *, documents: str, findings
     return _written(out, scanned, candidates="sum(size(findings))", secrets="sum(n_secrets)")
 
 
-def find_licenses(spark: SparkSession, out: Output, *, documents: str, threshold: float = 0.8) -> Report:
-    """Label documents with the licenses whose notices they hold."""
-    scanned = out.table("documents", scan_licenses(spark.read.parquet(documents), threshold=threshold))
+def find_licenses(
+    spark: SparkSession, out: Output, *, documents: str, templates: str = "", threshold: float = 0.8
+) -> Report:
+    """Label documents with the licenses whose notices they hold: common ones, and any ``templates`` (label, text)."""
+    notices = TEMPLATES + (templates_in(spark.read.parquet(templates)) if templates else [])
+    scanned = out.table("documents", scan_licenses(spark.read.parquet(documents), notices, threshold=threshold))
     return {"labels": report_rows(scanned.selectExpr("explode(labels) AS label").groupBy("label").count())}
 
 

@@ -16,13 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.functions.columns import array_literal, select_once
-from datalathe.llm.frames import KEPT, packed, unpacked, valid_text
-from datalathe.runtime import scratch_table
+from datalathe.functions.columns import array_literal, require_columns, select_once
+from datalathe.llm.frames import KEPT, optional_text, packed, unpacked, valid_text
+from datalathe.runtime import collect_bounded, scratch_table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A block ends after a sentence or at a blank line. A stop before a digit, as in "v. 2.0", ends nothing.
 BLOCK_END = r"[.!?]\s++(?![0-9])|\n[ \t\r]*+\n"
+MAX_TEMPLATES = 20_000
 MAX_TEMPLATE_WORDS = 200_000
 
 
@@ -50,12 +51,32 @@ _GNU_GRANT = (
     " Public License as published by the Free Software Foundation, either version {} of the License, or any later"
     " version"
 )
+# The labels of common SPDX identifiers, with which source files declare their license in one line.
+SPDX_LABELS = {
+    "AGPL-3.0": "agpl-3",
+    "Apache-2.0": "apache-2",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "BSL-1.0": "boost",
+    "CC-BY-4.0": "cc-by",
+    "CC-BY-SA-4.0": "cc-by-sa",
+    "CC0-1.0": "cc0",
+    "EPL-2.0": "epl-2",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl-2",
+    "LGPL-3.0": "lgpl-3",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2",
+    "Unlicense": "unlicense",
+}
 TEMPLATES = [
     Template("agpl-3", _GNU_GRANT.format("Affero ", 3), "gnu affero 3"),
     Template("agpl-3", "Licensed under the GNU Affero General Public License, version 3", "gnu affero 3"),
     Template("all-rights-reserved", "All rights reserved", key_phrase="all rights"),
     Template("apache-2", "Licensed under the Apache License, Version 2.0", "apache 2"),
-    Template("apache-2", "SPDX-License-Identifier: Apache-2.0", "apache 2"),
+    Template("boost", "Distributed under the Boost Software License, Version 1.0", "boost"),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
@@ -97,8 +118,10 @@ TEMPLATES = [
     Template("cc0", "Dedicated to the public domain under CC0 1.0", "cc0"),
     Template("gpl-2", _GNU_GRANT.format("", 2), "gnu 2"),
     Template("gpl-2", "Licensed under the GNU General Public License, version 2", "gnu 2"),
+    Template("gpl-2", "under the GPLv2", "gplv2"),
     Template("gpl-3", _GNU_GRANT.format("", 3), "gnu 3"),
     Template("gpl-3", "Licensed under the GNU General Public License, version 3", "gnu 3"),
+    Template("gpl-3", "under the GPLv3", "gplv3"),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
@@ -115,14 +138,28 @@ TEMPLATES = [
     ),
     Template("mit", "Released under the MIT License", key_phrase="mit license"),
     Template("mit", "Released under the MIT Licence", key_phrase="mit licence"),
-    Template("mit", "SPDX-License-Identifier: MIT", "mit"),
     Template(
         "mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"
     ),
     Template("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
+    *(
+        Template(label, f"SPDX-License-Identifier: {name}", f"spdx {name}", key_phrase=name if "-" in name else "")
+        for name, label in SPDX_LABELS.items()
+    ),
 ]
 
 
+def templates_in(table: DataFrame) -> list[Template]:
+    """The templates of a small table with ``label`` and ``text``, and perhaps ``key_words`` and ``key_phrase``.
+
+    They come sorted. Repeated rows count once, and rows without a label or a text are ignored.
+    """
+    require_columns(table, ["label", "text"])
+    rows = table.select(*(optional_text(table, name) for name in Template._fields))
+    rows = rows.dropna(subset=["label", "text"]).fillna("").distinct()
+    return sorted(Template(*row) for row in collect_bounded(rows, MAX_TEMPLATES, "license templates"))
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,

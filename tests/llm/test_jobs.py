@@ -45,6 +45,12 @@ def test_commands_report_on_two_copies_of_a_text(run, corpus, command):
     assert run(command, *(f"{option}={corpus}" for option in ["--documents", *inputs]))[total] == expected
 
 
+def test_own_license_templates_join_the_common_ones(run, corpus, table, tmp_path):
+    table([("own", "released under license")], "label STRING, text STRING").write.parquet(str(tmp_path / "notices"))
+    report = run("find-licenses", f"--documents={corpus}", f"--templates={tmp_path}/notices")
+    assert {row["label"]: row["count"] for row in report["labels"]} == {"mit": 2, "own": 2}
+
+
 def test_encoded_documents_are_decoded_again(run, corpus, tmp_path, tokenizer):
     assert 0 < run("encode", f"--documents={corpus}")["tokens"] < 2 * len(TEXT)
     assert run("decode", f"--documents={tmp_path}/encode/documents.parquet")["characters"] == 2 * len(TEXT)

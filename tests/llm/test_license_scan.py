@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from datalathe.llm.license_scan import PHRASES, Template, scan_licenses
+from datalathe.llm.license_scan import PHRASES, SPDX_LABELS, Template, scan_licenses, templates_in
 from tests.llm import plain
 
 
@@ -55,6 +55,27 @@ def test_notices_get_their_most_specific_label(documents):
     assert rows[0].score == 1 and 0.8 <= rows[4].score < 1 and rows[5].score == 0
 
 
+def test_short_declarations_of_source_files_get_their_labels(documents):
+    cases = {f"// SPDX-License-Identifier: {name}\nint x = 3;": [label] for name, label in SPDX_LABELS.items()}
+    cases |= {
+        "/* SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause) */": ["bsd", "gpl-2"],
+        "# SPDX-License-Identifier: MIT OR Apache-2.0": ["apache-2", "mit"],
+        "# SPDX-License-Identifier: LicenseRef-Own-2.0": [],
+        "Released under the GPLv3.": ["gpl-3"],
+        "Distributed under the Boost Software License, Version 1.0.": ["boost"],
+    }
+    assert [row.labels for row in plain.in_order(scan_licenses(documents(list(cases))))] == list(cases.values())
+
+
+def test_templates_are_read_from_a_table(table):
+    rows = [("own", "For staff use only", "staff")] * 2
+    rows += [("bare", "No copies", None), (None, "x", ""), ("x", None, "")]
+    expected = [Template("bare", "No copies"), Template("own", "For staff use only", "staff")]
+    assert templates_in(table(rows, "label STRING, text STRING, key_words STRING")) == expected
+    with pytest.raises(ValueError, match="unknown columns"):
+        templates_in(table([], "name STRING, text STRING"))
+
+
 def test_a_template_without_words_is_refused(documents):
     with pytest.raises(ValueError, match="needs words"):
         scan_licenses(documents(["text"]), [Template("none", "...")])
