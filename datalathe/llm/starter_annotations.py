@@ -16,17 +16,21 @@ CUES = {
     "name": [
         *("Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "my name is {}", "signed by {}", "Name: {}"),
         *("contact {}", "written by {}", "Herr {}", "Frau {}", "Monsieur {}", "Madame {}", "señor {}", "me llamo {}"),
+        *("Dear Mr. {},", "Dear Mrs. {},", "Dear Ms. {},", "Dear Dr. {},"),
     ],
     "address": ["lives at {}", "Address: {}", "ship to {}", "Adresse: {}", "habite au {}", "vive en {}", "{}"],
     "telephone": ["call {}", "Phone: {}", "Tel. {}", "mobile {}", "Telefon {}", "téléphone {}", "teléfono {}"],
-    "identifier": ["passport {}", "passport number {}", "SSN: {}", "account no. {}", "DNI {}", "Ausweis {}"],
+    "identifier": [
+        *("passport {}", "passport number {}", "SSN: {}", "DNI {}", "Ausweis {}"),
+        *("account no. {}", "IBAN {}", "IBAN: {}"),
+    ],
 }
 # Forms of values: W is a capitalised word, L a capital letter and # a digit.
 FORMS = {
     "name": ["W", "W W", "W W", "W L. W", "W W-W"],
     "address": ["## W Street", "### W Road", "#### W W Avenue", "# W Drive", "W Straße ##", "## rue W", "calle W ##"],
     "telephone": ["(###) ###-####", "###-###-####", "###-####", "#### ######", "## ## ## ## ##", "### ### ###"],
-    "identifier": ["###-##-####", "L########", "########L", "#########"],
+    "identifier": ["###-##-####", "L########", "########L", "#########", "LL## #### #### #### #### ##"],
 }
 # Things that look alike and are not personal.
 HARMLESS_CUES = ["in {}", "the {}", "from {}", "near {}", "page {}", "version {}", "order {}", "under the {}", "{}"]

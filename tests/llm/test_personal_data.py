@@ -57,6 +57,12 @@ def test_a_mention_in_context_labels_distant_ones_through_skip_edges(tagger):
     assert tagged(unlinked, opening + later) == [("name", "Quillfeather")]
 
 
+def test_a_title_is_no_name_and_bank_accounts_are_identifiers(tagger):
+    assert tagged(tagger, "Dear Mr. Okafor, thanks. Okafor said yes.") == [("name", "Okafor")] * 2
+    for account in ["XX12345678901234567890", "XX12 3456 7890 1234 5678 90"]:
+        assert tagged(tagger, f"Please pay to IBAN {account} by Monday.") == [("identifier", account)]
+
+
 def test_held_out_spans_are_found(spark, tagger):
     rows = starter_annotations(spark, 400, seed=1).collect()
     expected = {(number, *span) for number, row in enumerate(rows) for span in row.spans}
