@@ -1,12 +1,14 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman 1998) whose counts are sharded over the cluster.
 
-A trigram (first, middle, last) is one number that sorts by middle word, then first, then last, and shards are ranges
-of those numbers with about equal traffic. So a frequent middle word spans many shards, while a context never spans two.
+A context (first, middle) is one number that sorts by middle word, then first, and shards are ranges of those numbers
+with about equal traffic. So a frequent middle word spans many shards, while a context never spans two. A trigram's key
+counts from the start of its shard, so it fits 64 bits even where the cube of the vocabulary's size does not.
 Each shard also gets the bigram continuation counts of its middle words, at most one per vocabulary word each. It can
 then give the whole interpolated probability of any trigram in its range, and scoring is a single join by shard.
 
-N-grams travel as sorted, delta-coded and compressed runs, at about three bytes per token. No n-gram is pruned. Only the
-vocabulary with its unigram counts is broadcast, and its size is bounded by the share that a word needs to be in it.
+N-grams travel as sorted, delta-coded and compressed runs, at about three bytes per token. No n-gram is pruned, and
+every word seen twice has its own id. The most frequent words are listed in a broadcast, as far as its limit allows. The
+unlisted ones stay in a table, and reach the texts that hold them by a join.
 """
 
 from collections import Counter
@@ -25,13 +27,12 @@ from pyspark.sql import functions as F
 from datalathe.llm.arrays import bounds_of, opens_run, owners_of, sort_order
 from datalathe.llm.frames import Columns, map_batches, releasing_shuffles, stream_groups
 from datalathe.llm.texts import Texts, Words, places_in
-from datalathe.operators.joins import lookup_join
-from datalathe.runtime import broadcast_model, scratch_table
+from datalathe.operators.joins import Lookup, broadcast_limit, lookup_join
+from datalathe.operators.ordering import with_position
+from datalathe.runtime import broadcast_model, literal_table, scratch_table
 
 TOKENS_PER_SHARD = 1 << 20
 SCORED_BYTES_PER_TASK = 64 << 20
-MAX_VOCABULARY = 2_000_000
-LONGEST_WORD = 64
 # The discounts of counts 1, 2 and more, where too few n-grams exist to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -40,83 +41,135 @@ _EDGE, _RARE, _FIRST_WORD = range(3)
 _BATCH_BYTES = 1 << 21
 _RUN = "model STRING, shard INT, order INT, size INT, keys ARRAY<BINARY>, values ARRAY<BINARY>"
 _REQUEST = 4
+_LARGEST_KEY = (1 << 63) - 1
+# What a listed word takes beside its spelling.
+_WORD_BYTES = 24
 # Losses are added up as whole multiples of this, so that no result depends on the order of the partial sums.
 _LOSS_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """One model's vocabulary and small statistics. ``counts`` and ``unigrams`` are by id, ``discounts`` by order."""
+    """One model's listed ``words``, with their ``continuations`` by id, and small statistics.
+
+    Words get their ids in order of falling frequency, so the frequencies of all ids, listed or not, are few runs:
+    ``widths[i]`` ids in a row were seen ``counts[i]`` times each. ``discounts`` are by order, and ``floor`` is what
+    the unigrams' discounts free for each id.
+    """
 
     words: pa.Array
     counts: np.ndarray
+    widths: np.ndarray
     rare_types: int
     tokens_per_shard: int
-    unigrams: np.ndarray | None = None
+    continuations: np.ndarray | None = None
     discounts: dict[int, np.ndarray] | None = None
+    bigram_types: int = 0
+    floor: float = 0.0
 
-    @property
+    @cached_property
     def size(self) -> int:
         """The number of ids."""
-        return len(self.counts)
+        return int(self.widths.sum())
+
+    @property
+    def first_unlisted(self) -> int:
+        """The id after those of the listed words."""
+        return _FIRST_WORD + len(self.words)
 
     @cached_property
     def edges(self) -> np.ndarray:
-        """The first trigram of each shard and the end of the last, placed as if words followed each other at random."""
-        before = bounds_of(self.counts)
-        marks = np.arange(0, before[-1], self.tokens_per_shard)
-        middles = np.searchsorted(before, marks, side="right") - 1
-        within = (marks - before[middles]) / self.counts[middles]
-        firsts = np.searchsorted(before, within * before[-1], side="right") - 1
-        return np.append(np.unique((middles * self.size + firsts) * self.size), self.size**3)
-
-    def trigrams(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The trigram that predicts each token and each text's end, with the number of its text."""
-        tokens = Words.tokens(texts)
-        ids = (places_in(tokens.spellings, self.words, _RARE - _FIRST_WORD) + _FIRST_WORD)[tokens.ids]
-        last = np.insert(ids, tokens.bounds[1:], _EDGE)
+        """The first context of each shard and the end of the last, placed as if words followed each other at random."""
+        before, first_ids = bounds_of(self.counts * self.widths), bounds_of(self.widths)
+
+        def locate(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            run = np.searchsorted(before, marks, side="right") - 1
+            passed, within = np.divmod(marks - before[run], self.counts[run])
+            return first_ids[run] + passed, within / self.counts[run]
+
+        middles, within = locate(np.arange(0, before[-1], self.tokens_per_shard))
+        balanced = middles * self.size + locate((within * before[-1]).astype(np.int64))[0]
+        # No shard may span more contexts than its keys can count.
+        widest = np.array(range(0, self.size**2, _LARGEST_KEY // self.size), np.int64)
+        return np.append(np.union1d(balanced, widest), np.int64(self.size**2))
+
+    def trigrams(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The context and the id of each token and each text's end, with the number of its row."""
+        tokens = Words.tokens(Texts.of(rows["text"]))
+        ids = places_in(tokens.spellings, self.words, _RARE - _FIRST_WORD) + _FIRST_WORD
+        if "unlisted" in rows.column_names:
+            entries = rows["unlisted"].flatten()
+            places = places_in(tokens.spellings, entries.field("word"))
+            ids[places >= 0] = entries.field("id").to_numpy()[places[places >= 0]]
+        last = np.insert(ids[tokens.ids], tokens.bounds[1:], _EDGE)
         middle = np.roll(last, 1)
         first = np.where(middle == _EDGE, _EDGE, np.roll(last, 2))
-        return (middle * self.size + first) * self.size + last, owners_of(tokens.bounds + np.arange(len(texts) + 1))
+        return middle * self.size + first, last, owners_of(tokens.bounds + np.arange(len(rows) + 1))
+
+    def shards_of(self, contexts: np.ndarray) -> np.ndarray:
+        """The shard of each context."""
+        return np.searchsorted(self.edges, contexts, side="right") - 1
+
+    def by_shard(self, contexts: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The shards that hold any of these trigrams, each with the places of its own and their keys."""
+        for shard, places in _places_by_value(self.shards_of(contexts)):
+            yield shard, places, (contexts[places] - self.edges[shard]) * self.size + last[places]
 
-    def by_shard(self, trigrams: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The shards that hold any of these sorted trigrams, each with its slice of them."""
-        shards = np.searchsorted(self.edges, trigrams, side="right") - 1
-        for first, last in pairwise([*np.flatnonzero(opens_run(shards)), len(shards)]):
-            yield int(shards[first]), slice(first, last)
+    def bigrams(self, shard: int, trigrams: np.ndarray) -> np.ndarray:
+        """The last two words of some of a shard's trigrams, as one number."""
+        contexts, last = np.divmod(trigrams, self.size)
+        return (contexts + self.edges[shard]) // self.size * self.size + last
+
+    def unigrams(self, continuations: np.ndarray) -> np.ndarray:
+        """The probabilities, without a context, of words that were seen after so many different ones."""
+        taken = np.append(0, self.discounts[1])[np.minimum(continuations, 3)]
+        return (continuations - taken) / self.bigram_types + self.floor
 
 
 @dataclass(frozen=True)
 class NgramModels:
-    """Any number of models by name: their broadcast lexicons, and a table of their shards' counts."""
+    """Any number of models by name: their broadcast lexicons, their shards' counts, and their unlisted words if any."""
 
     lexicons: Broadcast
     shards: DataFrame
+    unlisted: Lookup | None
 
     @classmethod
-    def fit(cls, texts: DataFrame, min_word_share: float = 1e-5) -> "NgramModels":
+    def fit(cls, texts: DataFrame) -> "NgramModels":
         """Train one model per value of the non-null column ``model`` on all its rows' ``text``.
 
-        Tokens are words with their case, single signs and line feeds. Those seen once, or below ``min_word_share`` of a
-        model's tokens, count as one token, whose probability is divided among them and one never seen.
+        Tokens are words with their case, single signs and line feeds. Those seen once count as one token, whose
+        probability is divided among them and one never seen.
         """
         spark = texts.sparkSession
         with releasing_shuffles(spark):
-            plain = broadcast_model(spark, _lexicons(texts, min_word_share))
+            listed, unlisted = _vocabularies(texts)
+            plain = broadcast_model(spark, listed)
+            if unlisted:
+                texts = _with_unlisted(texts.withColumn("key", F.xxhash64("text")), plain, unlisted)
             trigrams = _merged(map_batches(texts, lambda batch: _counted(batch, plain.value), _RUN, _BATCH_BYTES))
-            bigrams = _merged(_map_runs(trigrams, plain, _continuations))
-            unigrams = _merged(_map_runs(bigrams, plain, _continuations))
-        tallies = trigrams.union(bigrams).union(unigrams).groupBy("model", "order")
-        tallies = tallies.agg(*(F.sum(F.col("tally")[count]) for count in range(1, 5))).collect()
-        discounts = {(name, order): _discounts(np.array(tally)) for name, order, *tally in tallies}
-
-        lexicons = {}
-        for run in unigrams.collect():
-            lexicon, own = plain.value[run.model], {order: discounts[run.model, order] for order in (1, 2, 3)}
-            lowest = _Order([run.asDict()], lexicon.size, own[1]).interpolate(np.arange(lexicon.size), 1 / lexicon.size)
-            lexicons[run.model] = replace(lexicon, unigrams=lowest, discounts=own)
+            bigrams = _merged(_map_runs(trigrams, plain, _bigram_continuations))
+            unigrams = _merged(_map_runs(bigrams, plain, _unigram_continuations))
+        sums = trigrams.union(bigrams).union(unigrams).groupBy("model", "order")
+        sums = sums.agg(F.sum("size"), *(F.sum(F.col("tally")[count]) for count in range(1, 5))).collect()
+        types = {(name, order): size for name, order, size, *_ in sums}
+        tallies = {(name, order): np.array(tally) for name, order, _, *tally in sums}
+
+        by_id, lexicons = _continuations_by_id(unigrams, plain), {}
+        collected = by_id.where("is_listed").toArrow()
+        for name, lexicon in listed.items():
+            own, counts = collected.filter(pc.field("model") == name), np.zeros(lexicon.first_unlisted, np.int64)
+            counts[own["id"].to_numpy()] = own["continuations"].to_numpy()
+            discounts = {order: _discounts(tallies[name, order]) for order in (1, 2, 3)}
+            (once, twice), total = tallies[name, 1][:2], types[name, 2]
+            floor = discounts[1] @ [once, twice, types[name, 1] - once - twice] / total / lexicon.size
+            lexicons[name] = replace(
+                lexicon, continuations=counts, discounts=discounts, bigram_types=total, floor=floor
+            )
+        if unlisted:
+            unlisted = Lookup(unlisted.table.join(by_id.drop("is_listed").hint("merge"), ["model", "id"]), unlisted.on)
         shards = trigrams.drop("tally").union(_map_runs(bigrams, plain, _for_shards_of_middle_words))
-        return cls(broadcast_model(spark, lexicons), shards)
+        return cls(broadcast_model(spark, lexicons), shards, unlisted)
 
     def log_perplexities(self, texts: DataFrame) -> DataFrame:
         """For each ``key``, the ``log_perplexity`` of its ``text`` under its ``model``, if that model exists.
@@ -124,6 +177,8 @@ class NgramModels:
         That is the mean negative natural logarithm of the probabilities of its tokens and of its end.
         """
         lexicons, copies = self.lexicons, self._copies(texts)
+        if self.unlisted:
+            texts = _with_unlisted(texts, lexicons, self.unlisted)
 
         def score(group: tuple, runs: Iterator[dict]) -> Iterator[Columns]:
             lexicon, counts, orders = lexicons.value[group[0]], {2: [], 3: []}, None
@@ -134,13 +189,16 @@ class NgramModels:
                 orders = orders or [_Order(counts[order], lexicon.size, lexicon.discounts[order]) for order in (2, 3)]
                 trigrams, owners = _unpack_run(run)
                 last = trigrams % lexicon.size
-                lower = orders[0].interpolate(trigrams // lexicon.size**2 * lexicon.size + last, lexicon.unigrams[last])
+                continuations = lexicon.continuations.take(last, mode="clip")
+                continuations[last >= lexicon.first_unlisted] = run["continuations"]
+                lower = orders[0].interpolate(lexicon.bigrams(run["shard"], trigrams), lexicon.unigrams(continuations))
                 losses = np.log1p(lexicon.rare_types) * (last == _RARE) - np.log(orders[1].interpolate(trigrams, lower))
                 sums = np.bincount(owners, np.rint(losses / _LOSS_UNIT)).astype(np.int64)
                 yield {"batch": [run["batch"]], "owners": [run["owners"]], "losses": [sums], "n": [np.bincount(owners)]}
 
         origin = "batch LONG, owners ARRAY<LONG>"
-        requests = map_batches(texts, lambda batch: _requests(batch, lexicons.value), f"{_RUN}, {origin}", _BATCH_BYTES)
+        request = f"{_RUN}, {origin}, continuations ARRAY<LONG>"
+        requests = map_batches(texts, lambda batch: _requests(batch, lexicons.value), request, _BATCH_BYTES)
         requests = requests.withColumn("copy", F.pmod(F.hash("batch"), copies))
         shards = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         joined = shards.unionByName(requests, allowMissingColumns=True)
@@ -182,29 +240,68 @@ class _Order:
         return self._kept[own] * (self._keys[own] == keys) + weights * lower
 
 
-def _lexicons(texts: DataFrame, min_word_share: float) -> dict[str, Lexicon]:
+def _vocabularies(texts: DataFrame) -> tuple[dict[str, Lexicon], Lookup | None]:
+    """Each model's lexicon, and the ``id`` of each ``word`` seen twice for which the lexicons have no room."""
+
     def count(batch: pa.RecordBatch) -> Columns:
         return dict(zip(["model", "word", "n"], Words.tokens(Texts.of(batch["text"])).count_by(batch["model"]).columns))
 
     words = map_batches(texts, count, "model STRING, word STRING, n LONG", _BATCH_BYTES)
     ends = texts.selectExpr("model", "CAST(NULL AS STRING) AS word", "1L AS n")
     counts = scratch_table(words.union(ends).groupBy("model", "word").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("model").agg(F.sum("n").alias("tokens"), F.count("word").alias("types"))
-    fewest = F.greatest(F.col("tokens") * min_word_share, F.lit(2))
-    is_known = (F.col("n") >= fewest) & (F.length("word") <= LONGEST_WORD)
-    known = lookup_join(counts, totals, ["model"]).where(F.col("word").isNull() | is_known)
-    table = known.limit(MAX_VOCABULARY + 1).toArrow()
-    if len(table) > MAX_VOCABULARY:
-        raise ValueError(f"the vocabularies hold more than {MAX_VOCABULARY:,} words; raise min_word_share")
-
-    lexicons = {}
-    for name in table["model"].unique().to_pylist():
-        own = table.filter(pc.field("model") == name).sort_by([("n", "descending"), ("word", "ascending")])
-        listed, end = own.drop_null(), own.filter(pc.field("word").is_null()).to_pylist()[0]
-        counts = listed["n"].to_numpy()
-        counts = np.append([end["n"], end["tokens"] - end["n"] - counts.sum()], counts)
-        lexicons[name] = Lexicon(listed["word"].combine_chunks(), counts, end["types"] - len(listed), TOKENS_PER_SHARD)
-    return lexicons
+    # A model has few different frequencies: at most the square root of twice its tokens.
+    spectrum = counts.groupBy("model", F.col("word").isNull().alias("is_end"), "n")
+    spectrum = spectrum.agg(F.count("*").alias("width"), F.sum(F.octet_length("word") + _WORD_BYTES).alias("bytes"))
+    spectrum = sorted(spectrum.collect(), key=lambda row: -row.n)
+    rare_types = Counter({row.model: row.width for row in spectrum if not row.is_end and row.n == 1})
+    repeated = [row for row in spectrum if not row.is_end and row.n > 1]
+    fitting = np.searchsorted(np.cumsum([row.bytes for row in repeated]), broadcast_limit(texts.sparkSession), "right")
+    is_listed = F.col("n") > (repeated[fitting].n if fitting < len(repeated) else 1)
+    known = counts.where("word IS NOT NULL AND n > 1")
+    table, lexicons = known.where(is_listed).toArrow(), {}
+    for name, text_count in ((row.model, row.n) for row in spectrum if row.is_end):
+        listed = table.filter(pc.field("model") == name).sort_by([("n", "descending"), ("word", "ascending")])
+        runs = [(text_count, 1), (rare_types[name], 1), *((row.n, row.width) for row in repeated if row.model == name)]
+        lexicons[name] = Lexicon(listed["word"].combine_chunks(), *np.array(runs).T, rare_types[name], TOKENS_PER_SHARD)
+    if fitting == len(repeated):
+        return lexicons, None
+
+    first_ids = [(name, lexicon.first_unlisted) for name, lexicon in lexicons.items()]
+    first_ids = F.broadcast(literal_table(texts.sparkSession, first_ids, "model STRING, first_id LONG"))
+    numbered = with_position(known.where(~is_listed), [F.desc("n"), "word"], ["model"]).join(first_ids, "model")
+    return lexicons, Lookup(numbered.selectExpr("model", "word", "first_id + position AS id"), ["model", "word"])
+
+
+def _with_unlisted(texts: DataFrame, lexicons: Broadcast, unlisted: Lookup) -> DataFrame:
+    """Add ``unlisted``, that table's entries for the words of all texts with the row's ``model`` and ``key``."""
+
+    def missing(batch: pa.RecordBatch) -> Columns:
+        parts = {"model": [], "key": [], "word": []}
+        for name, lexicon, rows in _by_model(batch, lexicons.value):
+            held = Words.tokens(Texts.of(rows["text"])).count_by(rows["key"])
+            held = held.filter(pc.invert(pc.is_in(held["word"], lexicon.words)))
+            parts["model"].append(pa.repeat(name, len(held)))
+            parts["key"] += held["label"].chunks
+            parts["word"] += held["word"].chunks
+        return {column: pa.concat_arrays(chunks) if chunks else [] for column, chunks in parts.items()}
+
+    keyed = texts.select("model", "key", "text")
+    wanted = map_batches(keyed, missing, "model STRING, key LONG, word STRING", _BATCH_BYTES)
+    found = unlisted.attach_to(wanted, "inner")
+    entries = F.collect_set(F.struct(*unlisted.table.drop("model").columns)).alias("unlisted")
+    return lookup_join(keyed, found.groupBy("model", "key").agg(entries), ["model", "key"])
+
+
+def _continuations_by_id(unigrams: DataFrame, lexicons: Broadcast) -> DataFrame:
+    """The runs of unigrams as one row per ``model`` and ``id``, with ``continuations`` and ``is_listed``."""
+
+    def unpack(group: tuple, runs: Iterator[dict]) -> Iterator[Columns]:
+        for ids, counts in map(_unpack_run, runs):
+            is_listed = ids < lexicons.value[group[0]].first_unlisted
+            yield {"model": pa.repeat(group[0], len(ids)), "id": ids, "continuations": counts, "is_listed": is_listed}
+
+    schema = "model STRING, id LONG, continuations LONG, is_listed BOOLEAN"
+    return stream_groups(unigrams, ["model", "shard"], unpack, schema)
 
 
 def _discounts(tally: np.ndarray) -> np.ndarray:
@@ -227,28 +324,41 @@ def _counted(batch: pa.RecordBatch, lexicons: dict[str, Lexicon]) -> Columns:
     """A batch's distinct trigrams with their counts, as one run per shard."""
     runs = []
     for name, lexicon, rows in _by_model(batch, lexicons):
-        keys, counts = np.unique(lexicon.trigrams(Texts.of(rows["text"]))[0], return_counts=True)
-        runs += [_pack_run(name, shard, 3, keys[part], counts[part]) for shard, part in lexicon.by_shard(keys)]
+        for shard, _, keys in lexicon.by_shard(*lexicon.trigrams(rows)[:2]):
+            runs.append(_pack_run(name, shard, 3, *np.unique(keys, return_counts=True)))
     return _columns(runs)
 
 
 def _requests(batch: pa.RecordBatch, lexicons: dict[str, Lexicon]) -> Columns:
     """A batch's trigrams as one run per shard. Their values point into the run's ``owners``, which are row keys.
 
-    The lowest key names the ``batch``, to which the shards' answers return.
+    The lowest key names the ``batch``, to which the shards' answers return. A run brings along the ``continuations`` of
+    the unlisted words that it predicts.
     """
-    runs, batches, owner_keys = [], [], []
+    runs, batches, owner_keys, continuations = [], [], [], []
     for name, lexicon, rows in _by_model(batch, lexicons):
         row_keys, firsts = np.unique(rows["key"].to_numpy(), return_index=True)
-        keys, owners = lexicon.trigrams(Texts.of(rows["text"].take(firsts)))
-        order = sort_order(keys)
-        keys, owners = keys[order], owners[order]
-        for shard, part in lexicon.by_shard(keys):
-            is_present = np.bincount(owners[part], minlength=len(row_keys)) > 0
-            runs.append(_pack_run(name, shard, _REQUEST, keys[part], (np.cumsum(is_present) - 1)[owners[part]]))
+        contexts, last, owners = lexicon.trigrams(rows.take(firsts))
+        unlisted_ids, unlisted_counts = _unlisted_continuations(rows)
+        for shard, places, keys in lexicon.by_shard(contexts, last):
+            order = sort_order(keys)
+            asking, predicted = owners[places[order]], last[places[order]]
+            is_present = np.bincount(asking, minlength=len(row_keys)) > 0
+            runs.append(_pack_run(name, shard, _REQUEST, keys[order], (np.cumsum(is_present) - 1)[asking]))
             batches.append(row_keys[0])
             owner_keys.append(row_keys[is_present])
-    return _columns(runs) | {"batch": batches, "owners": owner_keys}
+            predicted = predicted[predicted >= lexicon.first_unlisted]
+            continuations.append(unlisted_counts[np.searchsorted(unlisted_ids, predicted)])
+    return _columns(runs) | {"batch": batches, "owners": owner_keys, "continuations": continuations}
+
+
+def _unlisted_continuations(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids of the rows' unlisted words, and their continuation counts."""
+    if "unlisted" not in rows.column_names:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    entries = rows["unlisted"].flatten()
+    ids, firsts = np.unique(entries.field("id").to_numpy(), return_index=True)
+    return ids, entries.field("continuations").to_numpy()[firsts]
 
 
 def _mean_losses(batch: tuple, answers: Iterator[dict]) -> Iterator[Columns]:
@@ -260,20 +370,33 @@ def _mean_losses(batch: tuple, answers: Iterator[dict]) -> Iterator[Columns]:
     yield {"key": list(losses), "log_perplexity": [loss / tokens[key] * _LOSS_UNIT for key, loss in losses.items()]}
 
 
-def _continuations(run: dict, lexicon: Lexicon) -> Iterator[tuple]:
-    """The runs of the next lower order, which count the different words seen before each shorter n-gram."""
-    keys, size = _unpack_run(run)[0], lexicon.size
-    keys, counts = np.unique(keys // size**2 * size + keys % size, return_counts=True)
-    for shard, part in lexicon.by_shard(keys // size * size**2):
-        yield _pack_run(run["model"], shard, run["order"] - 1, keys[part], counts[part])
+def _bigram_continuations(run: dict, lexicon: Lexicon) -> Iterator[tuple]:
+    """From a run of trigrams, runs that count the different words seen before each bigram."""
+    keys, counts = np.unique(lexicon.bigrams(run["shard"], _unpack_run(run)[0]), return_counts=True)
+    for shard, places in _places_by_value(lexicon.shards_of(keys - keys % lexicon.size)):
+        yield _pack_run(run["model"], shard, 2, keys[places], counts[places])
+
+
+def _unigram_continuations(run: dict, lexicon: Lexicon) -> Iterator[tuple]:
+    """From a run of bigrams, runs that count the different words seen before each word, sharded by ranges of ids."""
+    ids, counts = np.unique(_unpack_run(run)[0] % lexicon.size, return_counts=True)
+    for shard, places in _places_by_value(ids // lexicon.tokens_per_shard):
+        yield _pack_run(run["model"], shard, 1, ids[places], counts[places])
+
+
+def _places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each different value, with the places where it stands in ascending order."""
+    order = sort_order(values)
+    for first, last in pairwise([*np.flatnonzero(opens_run(values[order])), len(order)]):
+        yield int(values[order[first]]), order[first:last]
 
 
 def _for_shards_of_middle_words(run: dict, lexicon: Lexicon) -> Iterator[tuple]:
     """Copies of a run of bigrams, for every shard that holds trigrams ending in them."""
     (keys, counts), size, edges = _unpack_run(run), lexicon.size, lexicon.edges
     middles = keys // size
-    for shard in range(run["shard"], np.searchsorted(edges, (middles[-1] + 1) * size**2)):
-        part = slice(*np.searchsorted(middles, [edges[shard] // size**2, (edges[shard + 1] - 1) // size**2 + 1]))
+    for shard in range(run["shard"], np.searchsorted(edges, (middles[-1] + 1) * size)):
+        part = slice(*np.searchsorted(middles, [edges[shard] // size, (edges[shard + 1] - 1) // size + 1]))
         yield _pack_run(run["model"], shard, 2, keys[part], counts[part])
 
 

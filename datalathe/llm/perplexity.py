@@ -16,7 +16,6 @@ def grade_by_perplexity(
     docs: DataFrame,
     trusted: DataFrame,
     kept_share: float = 0.9,
-    min_word_share: float = 1e-5,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Each document's ``perplexity``, the ``limit`` for its ``lang``, its ``bucket``, and whether it is ``kept``.
@@ -36,7 +35,7 @@ def grade_by_perplexity(
         return F.concat(F.col("lang"), F.lit("/"), number.cast("string"))
 
     training = trusted.select(valid_text(), optional_text(trusted, "lang")).where(F.col("lang").isNotNull() & has_words)
-    models = NgramModels.fit(training.select("text", model(half).alias("model")), min_word_share)
+    models = NgramModels.fit(training.select("text", model(half).alias("model")))
     scoring = F.when(model(1 - half).isin(list(models.lexicons.value)), model(1 - half)).otherwise(model(half))
 
     with releasing_shuffles(docs.sparkSession):

@@ -8,6 +8,8 @@ import pytest
 from datalathe.llm import kneser_ney
 from datalathe.llm.kneser_ney import NgramModels
 from datalathe.llm.perplexity import grade_by_perplexity
+from datalathe.operators.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
+from datalathe.runtime import session_settings
 from tests.llm import plain
 
 
@@ -42,6 +44,31 @@ def test_many_small_shards_give_the_plain_models_perplexities(table, as_if_large
     assert dict(models.log_perplexities(texts).collect()) == pytest.approx(expected, abs=1e-5)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_BROADCAST_BYTES, 20_000])
+def test_every_word_seen_twice_keeps_its_counts_among_many_tokens(spark, table, broadcast_bytes):
+    long_word = "long" * 30
+    training = [sentence(seed, 1000, 50_000) for seed in range(450)] + [f"w1 seldom {long_word} w8"] * 2
+    cases = [training[-1], "w1 never heard w8", training[0][:300], *(sentence(seed, 20, 50_000) for seed in (500, 501))]
+    texts = table([(key, "all", text) for key, text in enumerate(cases)], "key LONG, model STRING, text STRING")
+    with session_settings(spark, {BROADCAST_SETTING: str(broadcast_bytes)}):
+        models = NgramModels.fit(table([("all", text) for text in training], "model STRING, text STRING"))
+        scores = dict(models.log_perplexities(texts).collect())
+    textbook, lexicon = plain.KneserNey(training), models.lexicons.value["all"]
+    assert scores == pytest.approx(dict(enumerate(map(textbook.log_perplexity, cases))), abs=1e-5)
+    assert lexicon.size == len(textbook.vocabulary) and lexicon.words.nbytes <= broadcast_bytes
+
+
+def test_trigrams_stay_apart_among_ten_million_words():
+    size = 10_000_000
+    lexicon = kneser_ney.Lexicon([], np.array([9, 0, 5_000_000, 2]), np.array([1, 1, 1, size - 3]), 0, 1 << 20)
+    first, middle, last = np.append(np.random.default_rng(0).integers(size, size=(3, 5000)), [[0, size - 1]] * 3, 1)
+    found = []
+    for shard, places, keys in lexicon.by_shard(middle * size + first, last):
+        assert (lexicon.bigrams(shard, keys) == (middle * size + last)[places]).all()
+        found += [int(lexicon.edges[shard]) * size + key for key in keys.tolist()]
+    assert sorted(found) == sorted((int(b) * size + int(a)) * size + int(c) for a, b, c in zip(first, middle, last))
+
+
 def test_scrambled_texts_fall_beyond_their_languages_quantile(table):
     def scrambled(text: str) -> str:
         return " ".join(random.Random(0).sample(text.split(), len(text.split())))
