@@ -30,11 +30,18 @@ _NAMING = "|".join(
         r"--(?=[a-z])[a-z-]{0,24}" + _TELLING_NAME + " (?!-)",
     ]
 )
+# What follows a name without being its value: the rest of a comparison, or the next name after an empty assignment.
+_NO_VALUE = (
+    r"""=++(?![^\s"',;])|(?<=[ \t])"""
+    rf"""(?:(?:\w{{0,32}}_)?{_TELLING_NAME}[:=](?![^\s"'])|--[a-z-]{{0,24}}{_TELLING_NAME} )"""
+)
 # Without quotes a value also ends at the next parameter of an address, an end tag, or brackets that close around it.
 _VALUE = (
-    r"""(?!\[SECRET\]|\S{0,8}-----BEGIN )(?:(?<=["'])[^\s"']{8,}+"""
-    r"""|(?:(?!&(?:amp;)?\w{1,32}=|</|[)\]}>]{1,4}+(?![^\s"',;]))[^\s"',;]){8,}+)"""
+    r"""(?!\[SECRET\]|\S{0,8}-----BEGIN )(?:(?<=["'])[^\s"']++"""
+    rf"|(?!{_NO_VALUE})"
+    r"""(?:(?!&(?:amp;)?\w{1,32}=|</|[)\]}>]{1,4}+(?![^\s"',;]))[^\s"',;])++)"""
 )
+_NAMED_VALUE = rf"""(?=[:=>-])(?:{_NAMING})["']?+{_VALUE}"""
 _ADDRESS_USER = r"://[^\s:/@]{0,64}+:"
 _KEY_TITLE = r" [A-Z0-9 ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
 # The lines of a key may be escaped, quoted or commented out. A key that is cut off ends with its last long line.
@@ -42,13 +49,15 @@ _KEY_BREAK = r"""(?:\\++[nr]|// |[\s"'+,>#*])++"""
 _WHOLE_KEY = r"(?=(?s:(?!-----).){0,400}?[A-Za-z0-9+/]{32})(?:[^-]++|-(?!----))*+-----END" + _KEY_TITLE
 _CUT_KEY = rf"(?:{_KEY_BREAK}[\w-]++: [^\n\\]*+)*+(?:{_KEY_BREAK}[A-Za-z0-9+/=]{{16,}}+)++"
 # What introduces a value, the value itself, or both: a value with a telling name, the password in an address, a private
-# key block, and any long run of token characters with a digit or a change of case.
+# key block, and any long run of token characters with a digit or a change of case. Such a run takes its padding along,
+# but not the sign of an assignment.
 CANDIDATE = "|".join(
     [
-        rf"""(?=[:=>-])(?:{_NAMING})["']?+{_VALUE}""",
-        _ADDRESS_USER + r"(?!\[SECRET\])[^\s/@]{4,256}+(?=@)",
+        _NAMED_VALUE,
+        _ADDRESS_USER + r"(?!\[SECRET\])[^\s/@]++(?=@)",
         f"-----BEGIN{_KEY_TITLE}(?:{_WHOLE_KEY}|{_CUT_KEY})",
-        r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++(?:\.[\w-]{16,}+)*+={0,2}",
+        r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++(?:\.[\w-]{16,}+)*+"
+        rf"(?:(?!{_NAMED_VALUE})={{1,2}})?",
     ]
 )
 _LEAD = rf"""^(?:{_ADDRESS_USER}|(?:(?::=?|=>?)[ \t]*+|>|--[a-z][A-Za-z-]*+ )["']?)"""
@@ -160,7 +169,8 @@ def scan_secrets(
     # The text alternates between gaps and matches, and a match is a lead followed by a candidate.
     rows = select_once(rows, KEPT, "text", "path", F.split("text", CANDIDATE).alias("gaps"))
     matches = F.when(F.size("gaps") > 1, F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).otherwise(F.array())
-    rows = select_once(rows, KEPT, "gaps", F.transform(matches, _candidate).alias("candidates"))
+    rows = select_once(rows, KEPT, "path", "gaps", matches.alias("matches"))
+    rows = select_once(rows, KEPT, "gaps", F.transform("matches", _candidate).alias("candidates"))
     chances = f"transform(transform(candidates, f -> {_feature_array()}), x -> {forest.as_sql('x')})"
     steps = F.expr("transform(candidates, (f, place) -> bigint(length(concat(gaps[place], f.lead, f.candidate))))")
     ends = _running_sums(steps).alias("ends")
@@ -194,12 +204,13 @@ def _feature_array() -> str:
 
 
 def _candidate(match: Column, place: Column) -> Column:
-    """A match with its surroundings on the same line, as far as the neighbouring matches."""
+    """A match with its surroundings on the same line. They include the match before it, which may be its name."""
     lead, reach = F.regexp_extract(match, _LEAD, 0), F.lit(CONTEXT_CHARS)
+    earlier = F.concat_ws("", F.get("gaps", place - 1), F.get("matches", place - 1), F.col("gaps")[place], lead)
     return F.struct(
         lead.alias("lead"),
         F.substr(match, F.length(lead) + 1).alias("candidate"),
-        F.substring_index(F.right(F.concat(F.col("gaps")[place], lead), reach), "\n", -1).alias("before"),
+        F.substring_index(F.right(earlier, reach), "\n", -1).alias("before"),
         F.substring_index(F.left(F.col("gaps")[place + 1], reach), "\n", 1).alias("after"),
         F.col("path"),
     )

@@ -24,6 +24,11 @@ SOURCE_PATHS = ["", "", "crawl", "src/app/client.py", "notes/todo.txt", "docs/se
 SETTINGS_PATHS = [".env", "config/production.yml", "deploy/settings.py"]
 SAMPLE_PATHS = ["tests/test_login.py", "README.md", "examples/basic.js"]
 GENERATED_PATHS = ["package-lock.json", "go.sum", "static/app.min.js", "report.ipynb"]
+# What weak passwords begin with, and short values that code and prose put after a telling name.
+PASSWORD_STEMS = ["tiger", "Summer", "abc", "qwerty", "dragon", "Max", "love", "monkey", "Berlin", "pa55"]
+SHORT_VALUES = ["true", "false", "None", "null", "nil", "str", "String", "int", "0", "1", "42", "-1", "256", "x", "k"]
+SHORT_VALUES += ["$PASS", "$1", "%s", "{}", "{0}", "?", "***", "...", ")", "[", "|", "<key>", "row[0]", "lambda", "len"]
+SHORT_VALUES += ["the", "a", "it", "we", "This", "keep", "never", "yes", "no", "TODO", "Bearer", "Basic", "self.pw"]
 # What follows the first line of a private key.
 KEY_OPENINGS = ["\n", "\n", "\\n", '\\n" +\n"', "\n> ", "\nProc-Type: 4,ENCRYPTED\n\n", "\nVersion: 2 (Linux)\n\n"]
 
@@ -40,12 +45,16 @@ def starter_findings(spark: SparkSession, count: int = 4200) -> DataFrame:
     issued = F.concat(_pick(["ghp_", "sk_live_", "sk-", "xoxb-", "AIza", "glpat-", "hf_"], 8), token)
     placeholders = ["${DB_PASSWORD}", "<your-token>", "x" * 24, "changeme", "os.environ[", "********", "getToken()"]
     password = F.concat(F.left(letters, _draw(8, 9) + 6), _pick(["", "!", "#", "_"], 10), F.right(number, F.lit(2)))
+    weak = F.concat(_pick(PASSWORD_STEMS, 16), F.right(number, _draw(2, 17) + 1))
+    short_password = F.get(F.array(weak, F.right(password, _draw(4, 18) + 4)), _draw(2, 19))
+    short_value = F.when(_draw(4, 24) == 0, words[0]).otherwise(_pick(SHORT_VALUES, 25))
     uuid = F.regexp_replace(F.md5(number), "(.{8})(.{4})(.{4})(.{4})(.*)", "$1-$2-$3-$4-$5")
     file_name = F.concat_ws("/", *words[:2], F.concat_ws("-", words[2], F.left(number, F.lit(4))))
     variables = F.array(F.upper(F.concat_ws("_", *words)), F.concat_ws(".", *words), F.concat(*words[:2]))
     key_lines = F.concat(_pick(KEY_OPENINGS, 14), F.repeat(F.concat(base64, F.lit("\n")), _draw(20, 15) + 1))
     private_key = F.format_string("-----BEGIN %s-----%s-----END %1$s-----", F.lit("PRIVATE KEY"), key_lines)
     anywhere = KEY_CONTEXTS + PLAIN_CONTEXTS
+    named = [context for context in PASSWORD_CONTEXTS if "://" not in context]
     secrets = [
         (opaque, KEY_CONTEXTS),
         (either_case, KEY_CONTEXTS),
@@ -54,6 +63,7 @@ def starter_findings(spark: SparkSession, count: int = 4200) -> DataFrame:
         (F.concat_ws(".", F.concat(F.lit("eyJ"), token), letters, F.reverse(token)), anywhere),
         (private_key, anywhere),
         (password, PASSWORD_CONTEXTS),
+        (short_password, named),
     ]
     harmless = [
         (opaque, HASH_CONTEXTS, GENERATED_PATHS),
@@ -64,6 +74,7 @@ def starter_findings(spark: SparkSession, count: int = 4200) -> DataFrame:
         (file_name, PLAIN_CONTEXTS, SETTINGS_PATHS),
         (F.get(variables, _draw(3, 12)), KEY_CONTEXTS + PASSWORD_CONTEXTS, SAMPLE_PATHS),
         (_pick(placeholders, 13), KEY_CONTEXTS + PASSWORD_CONTEXTS, SAMPLE_PATHS + SETTINGS_PATHS),
+        (short_value, KEY_CONTEXTS + named, SETTINGS_PATHS),
     ]
     kinds = [_finding(value, contexts, SETTINGS_PATHS, True) for value, contexts in secrets]
     kinds += [_finding(value, contexts, paths, False) for value, contexts, paths in harmless]

@@ -84,6 +84,30 @@ def test_a_value_goes_whole_and_what_surrounds_it_stays(documents, forest):
     assert [row.n_secrets for row in rows] == [1] * len(texts) + [0] * len(texts)
 
 
+def test_short_values_and_values_of_long_names_are_redacted(documents, forest):
+    # These credentials are made up for the test.
+    written = {
+        'password = "{}"': "hunter2",
+        "pwd={} ok": "x7Kq2",
+        "mysql://root:{}@db.example/shop": "k9Z",
+        "OAUTH2_CLIENT_SECRET={}": "Xk29fjq7m3",
+        '"databaseAdminPassword": "{}"': "hunter2",
+        "token: Bearer {}": HEX,
+        'key= token="{}"': "Xk29fjq7m3",
+    }
+    harmless = ["password = None", "sorted(rows, key=abs)", "if token == other:", "the key: be kind", 'password = ""']
+    texts = [form.format(value) for form, value in written.items()]
+    rows = plain.in_order(scan_secrets(documents(texts + harmless), forest))
+    assert [row.redacted_text for row in rows] == [*(form.format("[SECRET]") for form in written), *harmless]
+
+
+def test_a_value_of_any_length_reaches_the_forest(documents):
+    forms = ["key={}", "password: '{}'", "<token>{}</token>", "--pwd {} -v", "redis://:{}@cache.example"]
+    texts = [form.format("z" * length) for length in (1, 7, 300) for form in forms]
+    rows = plain.in_order(scan_secrets(documents(texts), SecretForest([1.0])))
+    assert [row.redacted_text for row in rows] == [form.format("[SECRET]") for form in forms] * 3
+
+
 def test_long_runs_neither_stall_nor_overflow_the_pattern(documents):
     opening = "-----BEGIN PRIVATE KEY-----"
     unmatched = ["-" * 300_000, "key= " * 60_000, f"{opening} " * 10_000, opening + "\\n" * 150_000]
