@@ -5,17 +5,13 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.operators.graph.distances import sample_sources
 from datalathe.operators.graph.messages import STEPS_PER_CHECKPOINT, Adjacency, adjacency_of
 from datalathe.operators.graph.structure import Graph
-from datalathe.operators.joins import Lookup
-from datalathe.runtime import broadcast_model, checkpoint, checkpoint_measuring, task_count
+from datalathe.runtime import checkpoint, checkpoint_measuring
 
 logger = logging.getLogger(__name__)
 
@@ -30,27 +26,22 @@ def betweenness(graph: Graph, sources: int = 256, seed: int = 0) -> DataFrame:
 
     This is Brandes's (2001) algorithm from up to ``sources`` vertices of every component; smaller components are exact.
     A path credits its parts in proportion to their distance from the source, which is unbiased and keeps the neighbours
-    of a source from being overrated (Geisberger, Sanders and Schultes 2008). If the edges are few enough to broadcast,
-    the tasks share out the sources. Otherwise they share out the vertices, and all searches advance by joins.
+    of a source from being overrated (Geisberger, Sanders and Schultes 2008). The tasks share out the vertices, and all
+    searches advance together by joins.
     """
     if graph.by:
         raise ValueError("betweenness takes one graph at a time")
-    edges = Lookup(graph.edges.select(*_ENDS), _ENDS)
-    vertices = sample_sources(Graph(edges.table), sources, seed)
+    graph = Graph(checkpoint(graph.edges.select(*_ENDS)))
+    vertices = sample_sources(graph, sources, seed)
     starts, size = vertices.where("source_no IS NOT NULL"), vertices.count()
     credits = vertices.selectExpr("vertex AS vertex_a", "vertex AS vertex_b", "0D AS credit")
-    credits = credits.union(edges.table.selectExpr(*_ENDS, "0D"))
-    if edges.fits_broadcast:
-        shared, tasks = broadcast_model(starts.sparkSession, edges.table.toArrow()), task_count(starts.sparkSession)
-        shares = starts.withColumn("task", F.col("source_no") % tasks).repartition(4 * tasks, "task").groupBy("task")
-        credits = _summed(shares.applyInArrow(lambda own: _search(shared.value, own), credits.schema))
-    else:
-        with adjacency_of(Graph(edges.table), rows_per_vertex=sources // 4 + 1) as adjacency:
-            to_vertex = "vertex, vertex, level * flow"
-            to_edge = "least(vertex, sender), greatest(vertex, sender), (level + 0.5D) * flow"
-            for flows in batched(_flows(adjacency, _levels(adjacency, starts)), STEPS_PER_CHECKPOINT):
-                earned = reduce(DataFrame.union, flows).selectExpr(f"stack(2, {to_vertex}, {to_edge})")
-                credits = checkpoint(_summed(credits.union(earned)))
+    credits = credits.union(graph.edges.selectExpr(*_ENDS, "0D"))
+    with adjacency_of(graph, rows_per_vertex=sources // 4 + 1) as adjacency:
+        to_vertex = "vertex, vertex, level * flow"
+        to_edge = "least(vertex, sender), greatest(vertex, sender), (level + 0.5D) * flow"
+        for flows in batched(_flows(adjacency, _levels(adjacency, starts)), STEPS_PER_CHECKPOINT):
+            earned = reduce(DataFrame.union, flows).selectExpr(f"stack(2, {to_vertex}, {to_edge})")
+            credits = checkpoint(_summed(credits.union(earned)))
     share = (F.col("credit") / max(1.0, size * (size - 1) / 2)).alias("betweenness")
     return credits.select(F.expr("if(vertex_a = vertex_b, 'vertex', 'edge') AS kind"), "vertex_a", "vertex_b", share)
 
@@ -59,44 +50,28 @@ def _summed(credits: DataFrame) -> DataFrame:
     return credits.groupBy("vertex_a", "vertex_b").agg(F.sum("credit").alias("credit"))
 
 
-def _search(edges: pa.Table, starts: pa.Table) -> pa.Table:
-    """The credits from some sources. Those with one ``source_no`` lie in different components and run together."""
-    ends = pa.concat_arrays([edges[end].combine_chunks() for end in _ENDS]).dictionary_encode()
-    names, tails = ends.dictionary, ends.indices.to_numpy()
-    heads, by_tail, degrees = np.roll(tails, len(edges)), np.argsort(tails), np.bincount(tails)
-    list_ends, credits = np.cumsum(degrees), np.zeros(len(names) + len(edges))
-    for number in starts["source_no"].unique():
-        own = starts.filter(pc.field("source_no") == number)
-        frontier, levels = pc.index_in(own["vertex"], names).to_numpy(), []
-        paths, weights, worths = np.zeros((3, len(names)))
-        paths[frontier], weights[frontier] = 1, own["weight"].to_numpy()
-        while len(frontier):
-            counts = degrees[frontier]
-            arcs = by_tail[np.arange(counts.sum()) + np.repeat(list_ends[frontier] - np.cumsum(counts), counts)]
-            arcs = arcs[paths[heads[arcs]] == 0]
-            np.add.at(paths, heads[arcs], paths[tails[arcs]])
-            weights[heads[arcs]], frontier = weights[tails[arcs]], np.unique(heads[arcs])
-            levels.append((arcs, frontier))
-        for level, (arcs, reached) in reversed(list(enumerate(levels))):
-            worths[reached] += weights[reached] / ((level + 1) * paths[reached])
-            flows = paths[tails[arcs]] * worths[heads[arcs]]
-            np.add.at(worths, tails[arcs], worths[heads[arcs]])
-            np.add.at(credits, tails[arcs], level * flows)
-            credits[len(names) + arcs % len(edges)] += (level + 0.5) * flows
-    one, other = (pa.chunked_array([names, *edges[end].chunks]) for end in _ENDS)
-    return pa.table({"vertex_a": one, "vertex_b": other, "credit": credits})
+def _by_vertex(searches: DataFrame) -> DataFrame:
+    """One row per vertex. Its sources all lie in its component, so they have one ``weight``."""
+    listed = F.collect_list(F.struct("source_no", "paths")).alias("searches")
+    return searches.repartition("vertex").groupBy("vertex").agg(F.max("weight").alias("weight"), listed)
+
+
+def _by_search(level: DataFrame, *columns: str) -> DataFrame:
+    """One row per vertex and source, the form in which messages to a hub are combined or spread over tasks."""
+    return level.selectExpr("vertex", "weight", "inline(searches)", *columns)
 
 
 def _levels(adjacency: Adjacency, starts: DataFrame) -> list[DataFrame]:
-    """For each distance, the vertices that lie so far from each source, with their numbers of shortest ``paths``."""
-    levels = [checkpoint(starts.selectExpr(*_SEARCH_KEY, "weight", "1D AS paths"))]
+    """For each distance, a row per vertex with the ``searches`` that reach it there and their numbers of ``paths``."""
+    levels = [checkpoint(_by_vertex(starts.selectExpr(*_SEARCH_KEY, "weight", "1D AS paths")))]
+    merges = [F.expr(merge) for merge in ("max(weight) AS weight", "sum(paths) AS paths", "any(visited) AS visited")]
     while True:
-        reached = adjacency.send(levels[-1]).where("sender != vertex")
-        reached = reached.groupBy(*_SEARCH_KEY).agg(F.expr("max(weight) AS weight"), F.expr("sum(paths) AS paths"))
+        reached = _by_search(adjacency.send(levels[-1]), "sender = vertex AS visited")
         # In an undirected graph a search can run back only into its last two levels.
-        for visited in levels[-2:]:
-            reached = reached.join(visited.hint("shuffle_hash"), _SEARCH_KEY, "left_anti")
-        level, size = checkpoint_measuring(reached, rows=F.count("*"))
+        if len(levels) > 1:
+            reached = reached.union(_by_search(levels[-2], "true AS visited"))
+        reached = reached.groupBy(*_SEARCH_KEY).agg(*merges).where("NOT visited")
+        level, size = checkpoint_measuring(_by_vertex(reached), rows=F.count("*"))
         if not size["rows"]:
             return levels
         logger.info("the searches reached %d vertices at distance %d", size["rows"], len(levels))
@@ -110,11 +85,11 @@ def _flows(adjacency: Adjacency, levels: list[DataFrame]) -> Iterator[DataFrame]
     """
     below = None
     for number in reversed(range(1, len(levels))):
-        worths = levels[number].selectExpr(*_SEARCH_KEY, f"weight / ({number} * paths) AS worth")
+        worths = _by_search(levels[number]).selectExpr(*_SEARCH_KEY, f"weight / ({number} * paths) AS worth")
         if below is not None:
             onward = worths.union(below.select(*worths.columns))
             worths = onward.groupBy(*_SEARCH_KEY).agg(F.expr("sum(worth) AS worth"))
         arriving = adjacency.send(worths).where("sender != vertex")
-        met = arriving.join(levels[number - 1].hint("shuffle_hash"), _SEARCH_KEY)
+        met = arriving.join(_by_search(levels[number - 1]).hint("shuffle_hash"), _SEARCH_KEY)
         below = checkpoint(met.select(*_SEARCH_KEY, "sender", "worth", "paths"))
         yield below.selectExpr("vertex", "sender", f"{number - 1} AS level", "paths * worth AS flow")

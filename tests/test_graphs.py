@@ -123,6 +123,13 @@ def test_small_components_have_exact_betweenness(graph, any_size):
     assert_rows(betweenness(graph(KITE)), expected)
 
 
+def test_betweenness_of_a_small_graph_advances_by_joins_with_one_row_per_vertex(graph, caplog):
+    with caplog.at_level("INFO", betweenness.__module__):
+        betweenness(graph([(vertex, (vertex + 1) % 5) for vertex in range(5)]))
+    rows_and_distances = [record.args for record in caplog.records if record.name == betweenness.__module__]
+    assert rows_and_distances == [(5, 1), (5, 2)]
+
+
 def test_sampled_betweenness_is_close(spark, medium_tables):
     neighbors = sample_network(medium_tables, "power")
     exact = exact_betweenness(neighbors)
