@@ -232,4 +232,5 @@ def _links(meetings: DataFrame, candidates: DataFrame, matcher: _Matcher) -> Dat
 
 
 def _components(links: DataFrame) -> Lookup:
-    return Lookup(component_labels(Graph(links), links.count()).withColumnRenamed("vertex", "key"), ["key"])
+    labels = component_labels(Graph(links), partitions=task_count(links.sparkSession))
+    return Lookup(labels.withColumnRenamed("vertex", "key"), ["key"])

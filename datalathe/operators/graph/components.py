@@ -46,14 +46,14 @@ def connected_components(graph: Graph) -> DataFrame:
     )
 
 
-def component_labels(graph: Graph, edge_count: int | None = None) -> DataFrame:
+def component_labels(graph: Graph, partitions: int | None = None) -> DataFrame:
     """Every ``vertex`` with a ``label``: some vertex of its component, the same for all of them.
 
-    Giving the ``edge_count``, if it is known, saves contractions on a graph that is small for its cluster.
+    The first contraction runs in ``partitions`` tasks however few the edges are; by default Spark chooses the number.
     """
-    keys, contractions, remaining = graph.vertex_key, [], graph
+    keys, contractions, remaining, edge_count = graph.vertex_key, [], graph, None
     for seed in count():
-        labels, remaining = _contract(remaining, edge_count, seed)
+        labels, remaining = _contract(remaining, None if contractions else partitions, edge_count, seed)
         contractions.append(labels)
         logger.info("contraction %d grouped %d vertices", len(contractions), labels.row_count)
         if not (edge_count := remaining.edges.count()):
@@ -67,7 +67,7 @@ def component_labels(graph: Graph, edge_count: int | None = None) -> DataFrame:
     return final.table
 
 
-def _contract(graph: Graph, edge_count: int | None, seed: int) -> tuple[Lookup, Graph]:
+def _contract(graph: Graph, partitions: int | None, edge_count: int | None, seed: int) -> tuple[Lookup, Graph]:
     """The ``label`` of one group of each vertex, and the graph of the groups."""
     by, keys = list(graph.by), graph.vertex_key
 
@@ -76,7 +76,8 @@ def _contract(graph: Graph, edge_count: int | None, seed: int) -> tuple[Lookup,
             yield from _local_groups(pa.Table.from_batches(some), by).to_batches()
 
     # Ranges keep a vertex's arcs together, yet let those of a hub span several tasks.
-    arcs = graph.arcs().repartitionByRange(*keys, "neighbor")
+    arcs, ends = graph.arcs(), [*keys, "neighbor"]
+    arcs = arcs.repartitionByRange(partitions, *ends) if partitions else arcs.repartitionByRange(*ends)
     if edge_count is not None:
         arcs = arcs.coalesce(edge_count // MIN_EDGES_PER_TASK + 1)
     arcs = arcs.sortWithinPartitions(*keys)

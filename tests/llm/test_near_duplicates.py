@@ -8,6 +8,8 @@ import pytest
 from datalathe.llm import hyperminhash, near_duplicates
 from datalathe.llm.hyperminhash import BORROWED, Sketcher
 from datalathe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from datalathe.operators.graph import components
+from datalathe.runtime import task_count
 from tests.llm import plain
 
 
@@ -82,3 +84,17 @@ def test_one_row_of_each_group_stays_whatever_the_ids(table):
     kept = drop_near_duplicates(table([*rows, (8, None), (9, None)], "doc_id LONG, text STRING")).collect()
     expected = [(3, one + " more"), (5, two), (5, three), (None, "x"), (8, None), (9, None)]
     assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+
+
+def test_few_links_are_first_contracted_in_several_tasks(spark, table, monkeypatch):
+    saved, checkpoint = [], components.checkpoint
+
+    def recording(frame):
+        saved.append(checkpoint(frame))
+        return saved[-1]
+
+    monkeypatch.setattr(components, "checkpoint", recording)
+    links = table([(key, key + 1) for key in range(200)], "low_vertex LONG, high_vertex LONG")
+    labels = dict(near_duplicates._components(links).table.collect())
+    assert sorted(labels) == list(range(201)) and len(set(labels.values())) == 1
+    assert saved[0].selectExpr("spark_partition_id()").distinct().count() == task_count(spark)
