@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each takes a DataFrame of documents with a ``text`` column and works on whole texts. These rules hold for all of them:
+They work on whole texts. The mix, the filter audit and the prefix trie describe their own results; all others take a
+DataFrame of documents with a ``text`` column, and keep these rules:
 
 - There is one result row per input row, repeated rows included, so an empty table gives an empty result.
 - A null text counts as empty.

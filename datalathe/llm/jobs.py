@@ -1,20 +1,24 @@
 """The corpus operators as commands of ``python -m datalathe.llm``.
 
-Each reads a Parquet table of documents with ``doc_id`` and ``text``, writes its full result, and reports a few totals.
+Each reads a Parquet table, mostly of documents (doc_id, text), writes its full result, and reports a few totals.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from datalathe.jobs.output import Output, Report, report_row, report_rows
 from datalathe.llm.byte_pairs import Tokenizer, decode_tokens, encode_texts
 from datalathe.llm.decontamination import decontaminate
+from datalathe.llm.filter_audit import audit_filters, standard_rules
 from datalathe.llm.language_id import fit_text_model, identify_languages
 from datalathe.llm.license_scan import TEMPLATES, scan_licenses, templates_in
+from datalathe.llm.mixing import mix_sources
 from datalathe.llm.near_duplicates import near_duplicate_groups
 from datalathe.llm.perplexity import grade_by_perplexity
 from datalathe.llm.personal_data import find_personal_data, fit_tagger
+from datalathe.llm.prefix_trie import build_prefix_trie
 from datalathe.llm.quality_rules import apply_quality_rules, fit_references
 from datalathe.llm.repeated_passages import remove_repeated_passages
 from datalathe.llm.secret_scan import fit_secret_forest, scan_secrets
@@ -98,6 +102,54 @@ def decode(spark: SparkSession, out: Output, *, documents: str, ranks: str = "")
     return _written(out, decoded, characters="sum(length(text))")
 
 
+def mix(
+    spark: SparkSession,
+    out: Output,
+    *,
+    documents: str,
+    weights: str,
+    budget_share: float = 1.0,
+    max_epochs: int = 4,
+    block_length: int = 2048,
+    blocks_per_shard: int = 8192,
+    column: str = "text",
+    seed: int = 0,
+) -> Report:
+    """Write shards of token blocks in which the sources have their ``weights`` (source, weight), a folder for each."""
+    inputs = spark.read.parquet(documents), spark.read.parquet(weights)
+    mixed = mix_sources(*inputs, budget_share, max_epochs, block_length, blocks_per_shard, column, seed)
+    shards, folder = mixed.shards(), out.path("shards.parquet")
+    shards.write.partitionBy("shard").parquet(folder)
+    out.table("sources", mixed.sources.table.select("origin.source", "weight", "source_size", "target"))
+    totals = "count(DISTINCT shard) AS shards", "count(*) AS blocks", "sum(n_tokens) AS tokens"
+    return report_row(spark.read.schema(shards.schema).parquet(folder).selectExpr(*totals))
+
+
+def compare_filters(
+    spark: SparkSession, out: Output, *, documents: str, rules: Sequence[str] = (), labels: str = "", part: str = "lang"
+) -> Report:
+    """Show what the filters remove in every order, and how many good and toxic ``labels`` each step costs.
+
+    The filters are exact deduplication, and the standard rules or your ``rules``, each as name=SQL condition.
+    """
+    own = {name: F.expr(condition) for name, _, condition in (rule.partition("=") for rule in rules)}
+    audit = audit_filters(spark.read.parquet(documents), own or standard_rules(), part=part)
+    out.table("failures", audit.failures())
+    watched = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    steps = out.table("steps", audit.steps(spark.read.parquet(labels), watched) if labels else audit.steps())
+    given = steps.where(F.col("filter_order") == F.lit(list(audit.names))).groupBy("step", "filter")
+    totals = given.agg(*(F.sum(name).alias(name) for name in ("removed", "unique_fails", "kept")))
+    return {"given_order": report_rows(totals.orderBy("step"))}
+
+
+def share_prefixes(spark: SparkSession, out: Output, *, conversations: str) -> Report:
+    """Write the trie of conversations (conv_id, turn, role, text), and report what sharing prefixes saves."""
+    trie = build_prefix_trie(spark.read.parquet(conversations))
+    out.table("endings", trie.endings)
+    root = out.table("nodes", trie.nodes).where("depth = 0")
+    return {"root": report_row(root.select("n_convs", "n_children", "n_leaves", "saved_tokens"))}
+
+
 JOBS = [
     tell_languages,
     judge_quality,
@@ -110,6 +162,9 @@ JOBS = [
     find_licenses,
     encode,
     decode,
+    mix,
+    compare_filters,
+    share_prefixes,
 ]
 
 

@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, applied to a folder of Parquet tables.
 
-Each query returns one compact row per document, with digests in the place of long texts, for audits and comparisons.
+Most queries return one compact row per document, with digests in the place of long texts, for audits and comparisons.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from datalathe.llm.byte_pairs import Tokenizer, encode_texts
 from datalathe.llm.decontamination import decontaminate
+from datalathe.llm.filter_audit import audit_filters, standard_rules
 from datalathe.llm.language_id import fit_text_model, identify_languages, page_evidence
 from datalathe.llm.license_scan import scan_licenses
+from datalathe.llm.mixing import mix_sources
 from datalathe.llm.near_duplicates import near_duplicate_groups
 from datalathe.llm.perplexity import grade_by_perplexity
 from datalathe.llm.personal_data import PATTERNS, find_personal_data, fit_tagger
@@ -19,13 +21,14 @@ from datalathe.llm.secret_scan import fit_secret_forest, scan_secrets
 from datalathe.llm.starter_annotations import starter_annotations
 from datalathe.llm.starter_findings import starter_findings
 from datalathe.operators.joins import lookup_join
+from datalathe.operators.ordering import with_position
 from datalathe.runtime import spread
 from datalathe.sources.tables import table_path
 
 SCHEMAS = {
     "benchmark": "item_id BIGINT, text STRING",
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT",
+    "labels": "doc_id BIGINT, quality INT, toxic INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
@@ -144,6 +147,28 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words are in a mix of 150% of the corpus, in which none stands more than twice.
+
+    The sources, in order of their names and the null one last, weigh 3, 1, 2, 3, 1, 2 and so on.
+    """
+    docs = _documents(spark, data_dir)
+    sources = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    weights = sources.selectExpr("source", "array(3, 1, 2)[int(position % 3)] AS weight")
+    return mix_sources(docs, weights, budget_share=1.5, max_epochs=2).usage()
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes at each step of all 120 orders, by language, with the good and toxic losses.
+
+    A to D are the standard rules on length, repetition, capitals and symbols, and E is exact deduplication.
+    """
+    audit = audit_filters(_documents(spark, data_dir), dict(zip("ABCD", standard_rules().values())), "E")
+    watched = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    steps = audit.steps(read_corpus_table(spark, data_dir, "labels"), watched)
+    return steps.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
 

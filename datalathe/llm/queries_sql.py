@@ -43,3 +43,32 @@ hits AS (
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
     sha256(coalesce(listed, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
 FROM worded LEFT JOIN hits USING (doc_id)"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE
+texts AS (SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS text FROM documents),
+judged AS (
+    SELECT doc_id, part, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(text, '[A-Z]')) > 3 * length(text), 'C', ''),
+        if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')) AS failed
+    FROM texts),
+kinds AS (
+    SELECT part, failed, count(*) AS n, count(*) FILTER (quality = 1) AS good, count(*) FILTER (toxic = 1) AS toxic
+    FROM judged LEFT JOIN labels USING (doc_id) GROUP BY ALL),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)),
+met AS (
+    SELECT *, instr(filter_order, letter) AS step, contains(failed, letter) AS fails, coalesce(list_min(
+        [instr(filter_order, own) FOR own IN string_split(failed, '') IF own != '']), 6) AS removed_at
+    FROM kinds, orders, letters WHERE length(filter_order) = 5),
+steps AS (
+    SELECT part, filter_order, step, letter,
+        sum(if(removed_at > step, n, 0)) AS kept, sum(if(removed_at = step, n, 0)) AS removed,
+        sum(if(fails AND removed_at < step, n, 0)) AS redundant, sum(if(failed = letter, n, 0)) AS unique_fails,
+        sum(if(removed_at = step, good, 0)) AS good_lost, sum(if(removed_at = step, toxic, 0)) AS toxic_lost
+    FROM met GROUP BY ALL)
+SELECT * EXCLUDE letter, sum(removed) OVER (PARTITION BY part, letter) AS shapley FROM steps"""

@@ -54,3 +54,21 @@ def test_own_license_templates_join_the_common_ones(run, corpus, table, tmp_path
 def test_encoded_documents_are_decoded_again(run, corpus, tmp_path, tokenizer):
     assert 0 < run("encode", f"--documents={corpus}")["tokens"] < 2 * len(TEXT)
     assert run("decode", f"--documents={tmp_path}/encode/documents.parquet")["characters"] == 2 * len(TEXT)
+
+
+def test_the_mix_is_written_as_a_folder_per_shard(run, corpus, table, tmp_path):
+    table([(None, 1.0)], "source STRING, weight DOUBLE").write.parquet(str(tmp_path / "weights"))
+    options = [f"--documents={corpus}", f"--weights={tmp_path}/weights", "--block-length=10", "--blocks-per-shard=5"]
+    assert run("mix", *options) == {"shards": 3, "blocks": 14, "tokens": 138}
+    assert len(list(tmp_path.glob("mix/shards.parquet/shard=*/*.parquet"))) == 3
+
+
+def test_own_rules_are_compared_with_deduplication(run, corpus):
+    steps = run("compare-filters", f"--documents={corpus}", "--rules", "first=doc_id = 0")["given_order"]
+    assert [(step["filter"], step["removed"], step["kept"]) for step in steps] == [("first", 1, 1), ("duplicate", 1, 0)]
+
+
+def test_a_shared_first_turn_is_saved_once(run, spark, corpus, tmp_path):
+    turns = spark.read.parquet(corpus).selectExpr("doc_id AS conv_id", "0 AS turn", "'user' AS role", "text")
+    turns.write.parquet(str(tmp_path / "turns"))
+    assert run("share-prefixes", f"--conversations={tmp_path}/turns")["root"]["saved_tokens"] == 69

@@ -28,7 +28,7 @@ def kept_shares(rows: list, data_dir: str) -> list[float]:
     return [sum(own) / len(own) for own in verdicts]
 
 
-@pytest.mark.parametrize("name", ["near_duplicates", "contamination"])
+@pytest.mark.parametrize("name", ["near_duplicates", "contamination", "filter_interactions"])
 def test_queries_match_their_statements(spark, medium_tables, name):
     assert_matches_sql(getattr(queries, name)(spark, medium_tables), getattr(queries_sql, name.upper()), medium_tables)
 
