@@ -70,6 +70,18 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
+def to_units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """:func:`to_matrix` with rows of length 1."""
+    return unit_rows(to_matrix(vectors))
+
+
+def rows_by_key(rows: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
+    """The row numbers that stand beside each key, in their given order."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(rows[order], starts[1:])))
+
+
 def row_blocks(rows: int, cells_per_row: int) -> Iterator[slice]:
     """Slices of ``rows`` that keep a task's working matrices to a few megabytes."""
     step = max(1, BLOCK_CELLS // max(1, cells_per_row))

@@ -1,13 +1,13 @@
 """Where a job puts its results."""
 
-import json
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from datalathe.runtime import collect_bounded, literal_table
+from datalathe.runtime import collect_bounded
 from datalathe.sources.delimited import write_csv
+from datalathe.sources.json_files import write_json_value
 
 MAX_REPORT_ROWS = 10_000
 Report = dict[str, Any]
@@ -36,8 +36,7 @@ class Output:
 
     def json(self, name: str, value: Any) -> None:
         """Write a small value as ``<name>.json``."""
-        line = literal_table(self.spark, [(json.dumps(value, default=str),)], "value STRING")
-        line.coalesce(1).write.text(self.path(f"{name}.json"))
+        write_json_value(self.spark, value, self.path(f"{name}.json"))
 
 
 def report_rows(frame: DataFrame) -> list[Report]:

@@ -27,7 +27,7 @@ SCHEMAS = {
     "connection_log": "conn_id BIGINT, ts TIMESTAMP, server_name STRING, features STRING",
     "corpus_sentences": """
         sentence_id BIGINT, split_name STRING, sentence STRING,
-        annotation ARRAY<STRUCT<token STRING, lemma STRING, pos STRING, dependency STRING>>""",
+        annotation ARRAY<STRUCT<token STRING, lemma STRING, pos STRING, head_no INT, dependency STRING>>""",
     "customer": "c_custkey BIGINT",
     "documents": "doc_id BIGINT, text STRING, source STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
@@ -41,6 +41,7 @@ SCHEMAS = {
         order_product_id BIGINT, order_id BIGINT, user_id BIGINT, order_time TIMESTAMP_NTZ, product_name STRING,
         aisle_id BIGINT, department STRING, reordered INT""",
     "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_orderdate TIMESTAMP_NTZ",
+    "pages": "page_id BIGINT, url STRING, html STRING",
     "part": "p_partkey BIGINT, p_brand STRING",
     "photo_network": """
         layer_no BIGINT, shape ARRAY<INT>, weights ARRAY<FLOAT>, biases ARRAY<FLOAT>, class_names ARRAY<STRING>""",
@@ -63,7 +64,7 @@ SCHEMAS = {
         word STRING, token_id BIGINT, embedding ARRAY<FLOAT>, valence DOUBLE, is_stop BOOLEAN, entity_type STRING""",
 }
 # The tables whose texts hold line breaks. As delimited files they can't be split among tasks, and all others can.
-MULTILINE_TABLES = {"documents", "faculty_pages", "property_tax"}
+MULTILINE_TABLES = {"documents", "faculty_pages", "pages", "property_tax"}
 
 
 def is_parquet(path: str) -> bool:
