@@ -40,3 +40,15 @@ SELECT phrase_id, token_no, token,
        regexp_full_match(token, '\pL+') AS is_alpha, coalesce(is_stop, false) AS is_stop
 FROM classed LEFT JOIN vocabulary ON word = lower(token)
 """
+
+DOCUMENT_TERM_WEIGHTS = r"""
+WITH terms AS (SELECT doc_id, lower(unnest(regexp_extract_all(text, '[\p{L}\p{N}_]+'))) AS term FROM documents),
+counted AS (
+    SELECT doc_id, term, count(*) AS occurrences, count(*) OVER (PARTITION BY term) AS document_count
+    FROM terms GROUP BY doc_id, term),
+weighed AS (
+    SELECT *, occurrences * (1 + ln((1 + (SELECT count(DISTINCT doc_id) FROM terms)) / (1 + document_count))) AS raw
+    FROM counted)
+SELECT * EXCLUDE raw, raw / sqrt(sum(raw * raw) OVER (PARTITION BY doc_id)) AS weight,
+    row_number() OVER (PARTITION BY doc_id ORDER BY raw DESC, term) AS term_rank
+FROM weighed"""
