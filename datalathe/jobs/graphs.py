@@ -2,8 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-from datalathe.jobs.output import Output, Report, report_row
+from datalathe.jobs.output import Output, Report, report_row, report_rows
 from datalathe.operators.graph.betweenness import betweenness
+from datalathe.operators.graph.bridges import bridges
 from datalathe.operators.graph.components import connected_components
 from datalathe.operators.graph.distances import diameter_bounds, distance_histogram
 from datalathe.operators.graph.pagerank import pagerank
@@ -31,6 +32,14 @@ def measure_paths(spark: SparkSession, out: Output, *, edges: str, sources: int
     return {"diameter": report_row(diameter_bounds(graph))}
 
 
+def find_bridges(spark: SparkSession, out: Output, *, edges: str) -> Report:
+    """Mark the edges whose loss splits a graph, and report the ten that would cut off the most vertices."""
+    marked = out.table("edges", bridges(_graph(spark, edges)))
+    worst = marked.where("is_bridge").orderBy(marked.cut_off.desc(), "low_vertex", "high_vertex").limit(10)
+    totals = report_row(marked.selectExpr("count(*) AS edges", "count_if(is_bridge) AS bridges"))
+    return totals | {"most_critical": report_rows(worst.select("low_vertex", "high_vertex", "cut_off"))}
+
+
 def rank_influencers(
     spark: SparkSession,
     out: Output,

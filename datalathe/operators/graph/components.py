@@ -67,6 +67,33 @@ def component_labels(graph: Graph, partitions: int | None = None) -> DataFrame:
     return final.table
 
 
+def arcs_in_ranges(graph: Graph, partitions: int | None, edge_count: int | None, seed: int) -> DataFrame:
+    """The arcs shared out for one contraction, with a random draw for either end.
+
+    Ranges keep a vertex's arcs together, yet let those of a hub span several tasks. A graph whose ``edge_count`` is
+    given takes no more tasks than it can fill.
+    """
+    arcs, ends = graph.arcs(), [*graph.vertex_key, "neighbor"]
+    arcs = arcs.repartitionByRange(partitions, *ends) if partitions else arcs.repartitionByRange(*ends)
+    if edge_count is not None:
+        arcs = arcs.coalesce(edge_count // MIN_EDGES_PER_TASK + 1)
+    arcs = arcs.sortWithinPartitions(*graph.vertex_key)
+    return arcs.withColumns({f"{end}_draw": random_order(end, seed=seed) for end in ("vertex", "neighbor")})
+
+
+def numbered_locally(arcs: pa.Table, by: Sequence[str]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The vertices of some of those arcs in the order of their draws, and the places of each arc's ends among them."""
+    keys = [*by, "vertex"]
+    ends = pa.concat_tables(
+        pa.table(arcs.select([*by, end, f"{end}_draw"]).columns, [*keys, "draw"]) for end in ("vertex", "neighbor")
+    )
+    numbers = _dense_numbers(ends.select(keys))
+    some_row = np.zeros(numbers.max() + 1, dtype=np.int64)
+    some_row[numbers] = np.arange(len(ends))
+    by_draw = np.argsort(ends["draw"].to_numpy()[some_row])
+    return ends.select(keys).take(some_row[by_draw]), *np.split(np.argsort(by_draw)[numbers], 2)
+
+
 def _contract(graph: Graph, partitions: int | None, edge_count: int | None, seed: int) -> tuple[Lookup, Graph]:
     """The ``label`` of one group of each vertex, and the graph of the groups."""
     by, keys = list(graph.by), graph.vertex_key
@@ -75,14 +102,8 @@ def _contract(graph: Graph, partitions: int | None, edge_count: int | None, seed
         for some in batched(filter(len, batches), BATCHES_PER_MERGE):
             yield from _local_groups(pa.Table.from_batches(some), by).to_batches()
 
-    # Ranges keep a vertex's arcs together, yet let those of a hub span several tasks.
-    arcs, ends = graph.arcs(), [*keys, "neighbor"]
-    arcs = arcs.repartitionByRange(partitions, *ends) if partitions else arcs.repartitionByRange(*ends)
-    if edge_count is not None:
-        arcs = arcs.coalesce(edge_count // MIN_EDGES_PER_TASK + 1)
-    arcs = arcs.sortWithinPartitions(*keys)
-    drawn = arcs.withColumns({f"{end}_draw": random_order(end, seed=seed) for end in ("vertex", "neighbor")})
-    memberships = checkpoint(drawn.mapInArrow(merge, arcs.withColumnRenamed("neighbor", "group").schema))
+    arcs = arcs_in_ranges(graph, partitions, edge_count, seed)
+    memberships = checkpoint(arcs.mapInArrow(merge, arcs.selectExpr(*keys, "neighbor AS group").schema))
     labels = Lookup(memberships.groupBy(*keys).agg(F.min("group").alias("label")), keys)
     overlaps = Graph.simplify(labels.attach_to(memberships), by, src="label", dst="group")
     return labels, Graph(scratch_table(overlaps.edges), graph.by)
@@ -90,17 +111,8 @@ def _contract(graph: Graph, partitions: int | None, edge_count: int | None, seed
 
 def _local_groups(arcs: pa.Table, by: Sequence[str]) -> pa.Table:
     """Each ``vertex`` at an end of the arcs, with the ``group`` to which these arcs alone connect it."""
-    keys = [*by, "vertex"]
-    ends = pa.concat_tables(
-        pa.table(arcs.select([*by, end, f"{end}_draw"]).columns, [*keys, "draw"]) for end in ("vertex", "neighbor")
-    )
-    numbers = _dense_numbers(ends.select(keys))
-    some_row = np.zeros(numbers.max() + 1, dtype=np.int64)
-    some_row[numbers] = np.arange(len(ends))
-    by_draw = np.argsort(ends["draw"].to_numpy()[some_row])
-    vertices = ends.select(keys).take(some_row[by_draw])
-    roots = _lowest_reachable(len(vertices), *np.split(np.argsort(by_draw)[numbers], 2))
-    return vertices.append_column("group", vertices["vertex"].take(roots))
+    vertices, one, other = numbered_locally(arcs, by)
+    return vertices.append_column("group", vertices["vertex"].take(_lowest_reachable(len(vertices), one, other)))
 
 
 def _dense_numbers(table: pa.Table) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.operators.graph.betweenness import betweenness
+from datalathe.operators.graph.bridges import bridges
 from datalathe.operators.graph.components import connected_components
 from datalathe.operators.graph.distances import diameter_bounds, distance_histogram
 from datalathe.operators.graph.pagerank import pagerank
@@ -68,6 +69,11 @@ def network_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
     return diameter_bounds(_all_networks(spark, data_dir))
 
 
+def network_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each edge's loss splits its network, how many vertices that cuts off, and the parts that it joins."""
+    return bridges(_all_networks(spark, data_dir))
+
+
 def power_grid_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations with more than ten power lines."""
     return hubs(_network(spark, data_dir, "power"))
