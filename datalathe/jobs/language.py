@@ -1,18 +1,22 @@
 """Jobs on texts and embeddings."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.jobs.output import Output, Report, report_row, report_rows
 from datalathe.operators import tokens
 from datalathe.operators.annotation import annotated_tokens
 from datalathe.operators.evaluation import accuracy, decision_quality
-from datalathe.operators.neighbors import all_nearest_neighbors
+from datalathe.operators.neighbor_graph import neighbor_graph
 from datalathe.operators.sentiment import lexicon_scores
+from datalathe.operators.term_weights import TermWeighting
 from datalathe.operators.text_models import TextClassifier
-from datalathe.operators.topics import discover_topics
+from datalathe.operators.text_vectors import mean_word_vectors
+from datalathe.operators.topics import discover_topics, factor_topics, heaviest_terms
+from datalathe.operators.vector_index import VectorIndex
 from datalathe.plans import embeddings, texts
 from datalathe.sources.tables import read_records, read_table
 
@@ -29,12 +33,19 @@ def annotate_phrases(spark: SparkSession, out: Output, *, phrases: str, vocabula
 def annotate_grammar(spark: SparkSession, out: Output, *, sentences: str) -> Report:
     """Learn from a Parquet corpus's annotated 'train' sentences, annotate all, and report the accuracy on 'dev'."""
     corpus, labels = read_table(spark, sentences, "corpus_sentences"), ["lemma", "pos", "dependency"]
-    truth = annotated_tokens(corpus.where("split_name = 'dev'"), "sentence_id")
+    truth = annotated_tokens(texts.treebank_split(corpus, "dev"), "sentence_id")
     truth = truth.select("sentence_id", "token_no", F.struct(*labels).alias("truth"))
     compared = out.table("tokens", texts.annotate_sentences(corpus)).join(truth, ["sentence_id", "token_no"])
     return report_row(compared.agg(*(accuracy(name, F.col("truth")[name]).alias(name) for name in labels)))
 
 
+def extract_phrases(spark: SparkSession, out: Output, *, sentences: str) -> Report:
+    """Learn a parser from a Parquet corpus's 'train' sentences, write all phrases, and report their F1 on 'dev'."""
+    corpus = read_table(spark, sentences, "corpus_sentences")
+    phrases = out.table("phrases", texts.parse_sentences(corpus))
+    return {"held_out": report_rows(texts.phrase_quality(phrases, corpus).orderBy("phrase_type"))}
+
+
 def prepare_sequences(
     spark: SparkSession,
     out: Output,
@@ -92,6 +103,25 @@ def find_topics(
     return {"topics": report_rows(mixes.groupBy("main_topic", "top_words").count().orderBy("main_topic"))}
 
 
+def weigh_terms(spark: SparkSession, out: Output, *, documents: str, counts: str = "") -> Report:
+    """Write the documents' TF-IDF weights, by their own term counts or by the ``counts`` that an earlier run wrote."""
+    rows = read_table(spark, documents, "documents")
+    weighting = TermWeighting.load(spark, counts) if counts else TermWeighting.fit(rows, "text")
+    weighting.save(out.path("counts.parquet"))
+    weights = out.table("weights", weighting.weigh(rows, "doc_id", "text"))
+    return report_row(weights.selectExpr("count_if(term_rank = 1) AS documents", "count(*) AS weights"))
+
+
+def factorise_topics(spark: SparkSession, out: Output, *, documents: str, topics: int = 10) -> Report:
+    """Write every document's and term's weight in each topic, and report the topics' heaviest terms and the loss."""
+    factors = factor_topics(read_table(spark, documents, "documents"), "doc_id", "text", topics)
+    out.table("documents", factors.rows.toDF("doc_id", "topic_weights"))
+    out.table("terms", factors.columns.toDF("term", "topic_weights"))
+    heaviest = report_rows(out.table("heaviest_terms", heaviest_terms(factors)).orderBy("rank"))
+    listed = [[row["term"] for row in heaviest if row["topic"] == topic] for topic in range(topics)]
+    return {"topics": listed, "losses": factors.losses, "converged": factors.converged}
+
+
 def explore_words(
     spark: SparkSession,
     out: Output,
@@ -121,4 +151,35 @@ def link_neighbors(
 ) -> Report:
     """Find near neighbours for every row (vec_id, embedding) of a Parquet table, at about the given recall."""
     usable = embeddings.usable_vectors(read_table(spark, vectors, "embeddings"), "vec_id", dimensions)
-    return {"links": out.table("neighbors", all_nearest_neighbors(usable, count, recall)).count()}
+    links, rounds = neighbor_graph(usable, count, recall)
+    return {"links": out.table("neighbors", links).count(), "rounds": [own._asdict() for own in rounds]}
+
+
+def build_index(
+    spark: SparkSession,
+    out: Output,
+    *,
+    items: str,
+    vocabulary: str = "",
+    dimensions: int = embeddings.WORD_DIMENSIONS,
+    count: int = embeddings.NEIGHBORS,
+    recall: float = embeddings.SEARCH_RECALL,
+) -> Report:
+    """Store an index of vectors (vec_id, embedding), or of phrases (phrase_id, phrase) if a ``vocabulary`` is given."""
+    index = VectorIndex.build(_vectors(spark, items, vocabulary, dimensions), out.path("index"), count, recall)
+    return asdict(index.settings)
+
+
+def search_index(spark: SparkSession, out: Output, *, index: str, items: str, vocabulary: str = "") -> Report:
+    """Look up vectors or phrases in an index that build-index stored, and measure the recall on a sample of them."""
+    opened = VectorIndex.load(spark, index)
+    queries = out.table("queries", _vectors(spark, items, vocabulary, len(opened.hash.origin)))
+    links = out.table("neighbors", opened.search(queries)).count()
+    return {"links": links, "recall": opened.measure_recall(queries) if links else None}
+
+
+def _vectors(spark: SparkSession, items: str, vocabulary: str, dimensions: int) -> DataFrame:
+    if not vocabulary:
+        return embeddings.usable_vectors(read_table(spark, items, "embeddings"), "vec_id", dimensions)
+    phrases = read_records(spark, items, "phrase_id BIGINT, phrase STRING")
+    return mean_word_vectors(phrases, "phrase_id", "phrase", read_table(spark, vocabulary, "vocabulary"), dimensions)

@@ -6,18 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from datalathe.operators import neighbors
 from datalathe.operators.annotation import Annotator
-from datalathe.operators.neighbors import all_nearest_neighbors
 from datalathe.operators.text_models import TextClassifier, WordCounts, tune_naive_bayes
 from datalathe.operators.tokens import decode_sequences, embedding_matrix, entity_spans, tokenize
 from datalathe.operators.topics import discover_topics
-from datalathe.plans import embeddings, faculty, texts
+from datalathe.plans import faculty, texts
 from datalathe.sources.tables import load_table
 from tests.helpers import assert_rows, read_pandas
 
-VECTORS = "id BIGINT, vector ARRAY<FLOAT>"
-
 
 def page(page_id: int, path: str, day: int, html: str | None) -> dict:
     """A fetch of a page that is made up for the test."""
@@ -177,64 +173,6 @@ def test_a_text_of_ignored_words_gets_equal_shares_and_one_without_words_no_row(
     assert [row.id for row in rows] == [1, 2, 5] and (rows[1].topic_shares, rows[1].main_topic) == ([0.5, 0.5], 0)
 
 
-def neighbor_recall(rows, ids: np.ndarray, vectors: np.ndarray) -> float:
-    """Check that the rows are ten ordered neighbours each with exact cosines; return the share of true neighbours."""
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines = np.where(np.eye(len(ids)), -np.inf, units @ units.T)
-    assert sorted(rows) == sorted(rows, key=lambda row: (row[0], -row.similarity, row.neighbor_id))
-    assert Counter(first for first, _ in {(row[0], row.neighbor_id) for row in rows}) == dict.fromkeys(ids.tolist(), 10)
-    own, other = (np.searchsorted(ids, [row[place] for row in rows]) for place in (0, 2))
-    assert [row.similarity for row in rows] == pytest.approx(cosines[own, other])
-    return np.mean(cosines[own, other] >= np.sort(cosines)[own, -10] - 1e-9)
-
-
-def test_most_neighbours_of_the_sample_embeddings_are_true_ones(spark, medium_tables):
-    stored = read_pandas(medium_tables, "embeddings").sort_values("vec_id")
-    rows = embeddings.embedding_neighbors_for_all(spark, medium_tables).collect()
-    assert neighbor_recall(rows, stored.vec_id.to_numpy(), np.stack(stored.embedding).astype(float)) >= 0.9
-
-
-def test_neighbours_when_a_third_of_the_vectors_are_equal(table, monkeypatch):
-    monkeypatch.setattr(neighbors, "VECTORS_PER_TILE", 60)
-    vectors = np.random.default_rng(0).normal(size=(300, 8)).astype(np.float32).astype(float)
-    vectors[::3] = vectors[0]
-    frame = table(enumerate(vectors.tolist()), VECTORS)
-    rows = all_nearest_neighbors(frame).collect()
-    assert neighbor_recall(rows, np.arange(300), vectors) >= 0.9
-    assert sorted(all_nearest_neighbors(frame.repartition(3)).collect()) == sorted(rows)
-
-
-def test_the_share_of_pairs_compared_falls_as_a_table_with_structure_grows(table, caplog):
-    rng, shares = np.random.default_rng(0), []
-    vectors = (rng.normal(size=(4000, 8)) @ rng.normal(size=(8, 64))).astype(np.float32).astype(float)
-    caplog.set_level("INFO", neighbors.logger.name)
-    for size in (400, 4000):
-        rows = all_nearest_neighbors(table(enumerate(vectors[:size].tolist()), VECTORS)).collect()
-        assert neighbor_recall(rows, np.arange(size), vectors[:size]) >= 0.9
-        searched, cells, _ = [record.args for record in caplog.records if record.name == neighbors.logger.name][-1]
-        shares.append(searched / cells)
-    assert shares[1] < shares[0] / 2
-
-
-@pytest.mark.parametrize("tile_size", [250_000, 600])
-def test_cells_that_outgrow_their_number_are_searched_in_part(table, caplog, monkeypatch, tile_size):
-    for name, value in {"MAX_CELLS": 16, "VECTORS_PER_PART": 8, "VECTORS_PER_TILE": tile_size}.items():
-        monkeypatch.setattr(neighbors, name, value)
-    rng = np.random.default_rng(1)
-    vectors = (rng.normal(size=(4000, 8)) @ rng.normal(size=(8, 64))).astype(np.float32).astype(float)
-    caplog.set_level("INFO", neighbors.logger.name)
-    rows = all_nearest_neighbors(table(enumerate(vectors.tolist()), VECTORS)).collect()
-    assert neighbor_recall(rows, np.arange(4000), vectors) >= 0.9
-    searched, cells, depth = [record.args for record in caplog.records if record.name == neighbors.logger.name][-1]
-    assert searched / cells * depth < 0.2
-
-
-@pytest.mark.parametrize("count", [0, 1, 3])
-def test_few_vectors_are_all_each_others_neighbours(table, count):
-    rows = all_nearest_neighbors(table([(n, [1.0, float(n)]) for n in range(count)], VECTORS)).collect()
-    assert len(rows) == count * (count - 1)
-
-
 def test_words_are_ranked_by_the_phrases_that_they_occur_in(spark, tables_folder):
     reviews = [("Fine film", 1), ("fine!", 1), ("dull film", 0), ("dull", 0), (None, 1), ("", 0), ("fine", None)]
     phrases = [
