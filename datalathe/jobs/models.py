@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 from datalathe.jobs.output import Output, Report, report_rows
 from datalathe.operators.encoding import RangeScaler
+from datalathe.operators.ensembles import BaggedEnsemble, fit_ensemble
 from datalathe.operators.evaluation import classification_quality, epoch_metrics
-from datalathe.plans.forest_cover import labelled_cells
+from datalathe.operators.tabular import LabelledTable
+from datalathe.plans.forest_cover import ensemble_predictions, labelled_cells
 from datalathe.runtime import literal_table
 from datalathe.sources.json_files import read_json_value
 from datalathe.sources.tables import read_numeric_records, read_records
@@ -39,10 +41,7 @@ def explain_models(spark: SparkSession, out: Output, *, table: str, models: str,
 
     ``curves`` names the features whose partial dependence is drawn; the default is the first ten.
     """
-    rows, inputs = read_numeric_records(spark, table), read_json_value(spark, f"{models}/inputs.json")
-    if rows.columns[1:-1] != inputs["features"]:
-        raise ValueError(f"the models take the features {inputs['features']}, but the table has {rows.columns[1:-1]}")
-    cells = labelled_cells(rows, RangeScaler(**inputs["ranges"])).checkpointed()
+    cells = _scaled_as_in_training(spark, table, models).checkpointed()
     black_boxes = {name: model_type.load(f"{models}/{name}") for name, model_type in MODEL_TYPES.items()}
     importance = out.table("importance", cells.permutation_importance(black_boxes))
     out.table("partial_dependence", cells.partial_dependence(black_boxes, curves or cells.feature_names[:10]))
@@ -53,8 +52,33 @@ def explain_models(spark: SparkSession, out: Output, *, table: str, models: str,
     return {"most_important": report_rows(top_five.select("model", "feature", "importance"))}
 
 
+def train_ensemble(spark: SparkSession, out: Output, *, table: str, folds: int = 3, bags: int = 5) -> Report:
+    """Tune, bag and stack three kinds of classifier, save them as one model, and report every setting's loss."""
+    cells = labelled_cells(read_numeric_records(spark, table)).checkpointed()
+    model, trials, out_of_bag = fit_ensemble(cells.training, cells.key, cells.label, folds=folds, bags=bags)
+    out.json("models/inputs", {"features": cells.feature_names, "ranges": asdict(cells.scaler)})
+    model.save(spark, out.path("models"))
+    out.table("out_of_bag", out_of_bag)
+    predictions = out.table("predictions", ensemble_predictions(cells, model))
+    quality = classification_quality(predictions, cells.label, ["model", "test_recall", "test_f1"]).orderBy("model")
+    return {"trials": [trial._asdict() for trial in trials], "test_quality": report_rows(quality)}
+
+
+def apply_ensemble(spark: SparkSession, out: Output, *, table: str, models: str) -> Report:
+    """Score every row of a table, whose labels may be null, with the model that train-ensemble saved."""
+    rows = _scaled_as_in_training(spark, table, models).rows.drop("is_test")
+    return {"predictions": out.table("predictions", BaggedEnsemble.load(spark, models).score(rows)).count()}
+
+
 def summarise_runs(spark: SparkSession, out: Output, *, log: str) -> Report:
     """Summarise a training log (run_name, epoch, phase, batch, loss, correct), and report each run's best epoch."""
     epochs = out.table("epochs", epoch_metrics(read_records(spark, log, TRAINING_LOG)))
     best = epochs.where("is_best").select("run_name", "epoch", "accuracy")
     return {"best_epochs": report_rows(best.orderBy("run_name"))}
+
+
+def _scaled_as_in_training(spark: SparkSession, table: str, models: str) -> LabelledTable:
+    rows, inputs = read_numeric_records(spark, table), read_json_value(spark, f"{models}/inputs.json")
+    if rows.columns[1:-1] != inputs["features"]:
+        raise ValueError(f"the models take the features {inputs['features']}, but the table has {rows.columns[1:-1]}")
+    return labelled_cells(rows, RangeScaler(**inputs["ranges"]))

@@ -40,6 +40,15 @@ def decision_quality(rows: DataFrame, label: str, predicted: ColumnOrName) -> Da
     )
 
 
+def recall_and_f1(rows: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``recall`` and ``f1`` for label 1 in each group; 0 where undefined."""
+    hits = F.sum(F.col(label) * F.col(predicted))
+    return rows.groupBy(*by).agg(
+        ratio_or_zero(hits, F.sum(label)).alias("recall"),
+        ratio_or_zero(2 * hits, F.sum(label) + F.sum(predicted)).alias("f1"),
+    )
+
+
 def roc_area(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, ``auc``, in each group; null if the group lacks either label."""
     counts = two_sample_counts(scored, score, F.col(label).cast("boolean"), *by)

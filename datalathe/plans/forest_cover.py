@@ -1,9 +1,13 @@
 """Models of forest cover from map features, and explanations of what they have learned."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from datalathe.operators.encoding import RangeScaler
+from datalathe.operators.ensembles import BaggedEnsemble, fit_ensemble
+from datalathe.operators.evaluation import predicted_class, recall_and_f1
 from datalathe.operators.tabular import LabelledTable
+from datalathe.runtime import checkpoint
 from datalathe.sources.tables import COVER_MEASURES, load_table
 
 
@@ -13,6 +17,14 @@ def labelled_cells(cells: DataFrame, scaler: RangeScaler | None = None) -> Label
     return LabelledTable.split_and_scale(cells, key, label, features, scaler=scaler)
 
 
+def ensemble_predictions(cells: LabelledTable, ensemble: BaggedEnsemble) -> DataFrame:
+    """The predictions of each member and of the ensemble for every test row, with that model's recall and F1."""
+    scored = ensemble.score(cells.test).select("model", cells.key, cells.label, "probability")
+    scored = checkpoint(scored.withColumn("predicted", predicted_class()))
+    quality = recall_and_f1(scored, cells.label, "predicted", ["model"]).toDF("model", "test_recall", "test_f1")
+    return scored.join(F.broadcast(quality), "model")
+
+
 def cover_split_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell's side of a repeatable 80/20 split, with its features scaled by the training rows alone."""
     return labelled_cells(load_table(spark, data_dir, "forest_cover")).rows
@@ -36,6 +48,12 @@ def cover_black_box_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.test_predictions(cells.fit_black_boxes())
 
 
+def cover_bagged_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test predictions of a tuned and bagged logistic model, tree and naive Bayes model, and of their stack."""
+    cells = _cells(spark, data_dir)
+    return ensemble_predictions(cells, fit_ensemble(cells.training, cells.key, cells.label).model)
+
+
 def cover_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much shuffling each one hurts each black-box model."""
     cells = _cells(spark, data_dir)
