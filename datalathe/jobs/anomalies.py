@@ -1,15 +1,19 @@
 """Jobs on the connection log. A CSV log has a header and the columns id and features."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from datalathe.jobs.output import Output, Report, report_rows
 from datalathe.operators.anomalies import Vectorizer, parameter_sweep
 from datalathe.operators.encoding import VectorLayout
+from datalathe.operators.lookback import WindowModel, choose_window
 from datalathe.plans import connections
 from datalathe.plans.connections import CLUSTERS, LAYOUT, SCALED_POSITIONS, THRESHOLD
-from datalathe.sources.tables import read_records
+from datalathe.sources.json_files import read_json_value
+from datalathe.sources.tables import read_records, read_table
 
 
 def encode_connections(
@@ -94,5 +98,24 @@ def track_server_windows(spark: SparkSession, out: Output, *, log: str, interval
     return {"windows": table.current().count()}
 
 
+def compare_windows(
+    spark: SparkSession, out: Output, *, log: str, cutoff: date, minutes: Sequence[int] = connections.WINDOW_MINUTES
+) -> Report:
+    """Find the window length that best predicts a server's failures from the ``cutoff`` day on, and save its model."""
+    panes = connections.server_minutes(read_table(spark, log, "connection_log"))
+    predictions, areas, best = choose_window(panes, "server_name", minutes, datetime.combine(cutoff, time(), UTC))
+    out.table("predictions", predictions)
+    if best:
+        out.json("model", asdict(best))
+    return {"auc_by_minutes": areas, "best_minutes": best and best.minutes}
+
+
+def predict_failures(spark: SparkSession, out: Output, *, log: str, model: str) -> Report:
+    """Score every minute of every server of a log with the model that compare-windows saved."""
+    panes = connections.server_minutes(read_table(spark, log, "connection_log"))
+    restored = WindowModel.from_dict(read_json_value(spark, model))
+    return {"minutes": out.table("predictions", restored.score(panes, "server_name")).count()}
+
+
 def _log(spark: SparkSession, path: str) -> DataFrame:
     return read_records(spark, path, "conn_id BIGINT, features STRING")

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.operators.anomalies import AnomalyModel, Vectorizer, parameter_sweep, size_scores
 from datalathe.operators.encoding import OneHot, Standardizer, VectorLayout
+from datalathe.operators.lookback import choose_window, minute_panes
 from datalathe.runtime import checkpoint, literal_table, scratch_path, spread
 from datalathe.sources.tables import SCHEMAS, load_table, table_path
 from datalathe.streaming.ledger import SECONDS_PER_DAY, read_stream
@@ -17,12 +19,15 @@ from datalathe.streaming.windows import SlidingWindows, WindowTable
 # Protocol and status flag, then 38 numbers, of which the second is the bytes sent.
 LAYOUT = VectorLayout(width=40, categorical=(0, 1))
 BYTES_SENT = 1
+NORMAL_STATUS = "SF"
 SCALED_POSITIONS = (6,)
 CLUSTERS = 8
 THRESHOLD = 0.97
 SWEPT_CLUSTERS = (2, 4, 8, 16)
 SWEPT_THRESHOLDS = (0.9, 0.97, 0.99)
 SERVER_WINDOWS = SlidingWindows("server_name", "ts", "sent", length_seconds=600, slide_seconds=300)
+WINDOW_MINUTES = (1, 5, 15, 60, 240)
+VALIDATION_START = datetime(2023, 2, 3, tzinfo=UTC)
 
 
 def valid_connections(log: DataFrame, layout: VectorLayout = LAYOUT) -> DataFrame:
@@ -54,6 +59,13 @@ def server_window_table(log: DataFrame, folder: str) -> WindowTable:
     return WindowTable(sent, "conn_id", SERVER_WINDOWS, folder)
 
 
+def server_minutes(log: DataFrame) -> DataFrame:
+    """Each server's valid connections per minute, and how many of them failed, by having any but the normal status."""
+    parsed = LAYOUT.parse(spread(log).where("server_name IS NOT NULL"), "features")
+    outcomes = parsed.select("conn_id", "ts", "server_name", (F.col("categories")[1] != NORMAL_STATUS).alias("failed"))
+    return minute_panes(outcomes.distinct(), "server_name", "ts", "failed")
+
+
 def model_drift(spark: SparkSession, before: AnomalyModel, after: AnomalyModel) -> DataFrame:
     """Per cluster, how its size, score and centre changed between two versions of a model."""
     columns = (
@@ -115,6 +127,12 @@ def connection_stream_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current().withColumnRenamed("row_count", "connections")
 
 
+def connection_window_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each of five window lengths predicts a server's failures in the next minute, on the log's last day."""
+    panes = server_minutes(load_table(spark, data_dir, "connection_log"))
+    return choose_window(panes, "server_name", WINDOW_MINUTES, VALIDATION_START).predictions
+
+
 def anomaly_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the detector on the log's first 24 hours, let it absorb the rest as a stream, and show how it moved."""
     log, folder = load_table(spark, data_dir, "connection_log"), scratch_path(spark, "refresh")
