@@ -9,6 +9,8 @@ HIDDEN_TAGS = {"script", "style"}
 LIST_TAGS = {"ul", "ol", "menu"}
 # Start tags that end an open paragraph.
 BLOCK_TAGS = {"div", "p", "li", "table", "section", "article", "h1", "h2", "h3", "h4", "h5", "h6", *LIST_TAGS}
+# Tags that don't interrupt a block of text.
+INLINE_TAGS = set("a abbr b br cite code em font i img mark q s small span strong sub sup time u wbr".split())
 
 
 @dataclass
@@ -35,6 +37,23 @@ class Element:
         """The text of the first such element, or the empty text."""
         return next((element.text for element in self.find_all(tag, css_class)), "")
 
+    def text_blocks(self) -> Iterator[tuple[str, str]]:
+        """Each stretch of text that only inline elements interrupt, with the tag of the block that holds it."""
+        pending, pieces, holder = [(self, self.tag)], [], self.tag
+        while pending:
+            node, tag = pending.pop()
+            if isinstance(node, str):
+                pieces.append(node)
+                holder = tag
+            elif node and node.tag in INLINE_TAGS | HIDDEN_TAGS:
+                pending += [(child, tag) for child in node.children[::-1] + [" "] * (node.tag == "br")]
+            else:
+                if text := " ".join("".join(pieces).split()):
+                    yield holder, text
+                pieces.clear()
+                # None stands for the end of the block.
+                pending += [(child, node.tag) for child in [None, *node.children[::-1]]] if node else []
+
     def _descendants(self) -> Iterator["Element | str"]:
         pending = self.children[::-1]
         while pending:

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.jobs.output import Output, Report, report_row
+from datalathe.operators.scraping import with_page_parts
 from datalathe.plans import faculty
 from datalathe.runtime import literal_table
 from datalathe.sources.tables import read_table
@@ -25,3 +26,9 @@ def look_up_member(spark: SparkSession, out: Output, *, pages: str, name: str, s
     own = read_table(spark, pages, "faculty_pages").where(F.col("url").startswith(site))
     wanted = literal_table(spark, [(site, name)], "site STRING, name STRING")
     return report_row(out.table("member", faculty.look_up_members(wanted, own)))
+
+
+def split_pages(spark: SparkSession, out: Output, *, pages: str) -> Report:
+    """Write every block of visible text and every link of a table of pages (page_id, url, html)."""
+    parts = out.table("parts", with_page_parts(read_table(spark, pages, "pages")))
+    return report_row(parts.selectExpr("count_if(kind = 'text') AS text_blocks", "count_if(kind = 'link') AS links"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.columns import ColumnOrName, as_column
 from datalathe.functions.numeric import all_finite, equal_width_bin, is_finite, ratio_or_zero
+from datalathe.operators.aggregates import Aggregate
 from datalathe.operators.quantiles import quantiles, stack_numbers, value_distribution
 
 # Squared distances to two hexagon centres that differ by less than this are a tie.
@@ -85,6 +86,10 @@ class Grid:
         """:meth:`cells` with the exact median of ``value`` as ``name``, however many points a cell holds."""
         return quantiles(self._with_bins(points), value, {name: 0.5}, self._bin_names).drop("n")
 
+    def aggregate(self, points: DataFrame, value: str, aggregate: Aggregate, name: str) -> DataFrame:
+        """:meth:`cells` with an aggregate of ``value`` that the caller defines, as ``name``."""
+        return aggregate.per_group(self._with_bins(points), self._bin_names, value, name)
+
     def matrix(self, cells: DataFrame, value: str) -> DataFrame:
         """The cells as they are drawn: ``row_no`` 1 is the highest y bin, and ``value`` lists the x bins upward.
 

@@ -1,13 +1,15 @@
 """Extracting records from a table of fetched web pages."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
+from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from datalathe.functions.html import Element, parse_html
 from datalathe.operators.ordering import top_per_group
@@ -30,3 +32,40 @@ def scrape_latest(pages: DataFrame, extract: Callable[[Element], Any], data_type
     fetched = spread(pages.where("html IS NOT NULL").select("url", "fetched_at", "page_id", "html"))
     latest = top_per_group(fetched, ["url"], [F.desc("fetched_at"), F.desc("page_id")], 1)
     return latest.select("url", content("html").alias("content"))
+
+
+def page_parts() -> UserDefinedTableFunction:
+    """A table function of (url, html) that gives a page's blocks of visible text and its links, in Arrow batches.
+
+    A row has the ``kind`` 'text' or 'link', its ``part_no`` from 0 among those of that kind, its ``tag``, its ``text``
+    and, for a link, the absolute ``target``. Null html gives no rows. Once it is registered, it serves in SQL too::
+
+        spark.udtf.register("page_parts", page_parts())
+        spark.sql("SELECT page_id, target FROM pages, LATERAL page_parts(url, html) WHERE kind = 'link'")
+    """
+    schema = "kind STRING, part_no INT, tag STRING, text STRING, target STRING"
+    return F.udtf(_PageParts, returnType=schema, useArrow=True).asDeterministic()
+
+
+def with_page_parts(pages: DataFrame) -> DataFrame:
+    """Each page, less its ``html``, beside each of its :func:`page_parts`. A page without any has no row."""
+    return pages.lateralJoin(page_parts()(F.col("url").outer(), F.col("html").outer())).drop("html")
+
+
+class _PageParts:
+    def eval(self, url: str | None, html: str | None) -> Iterator[tuple]:
+        page = parse_html(html or "")
+        for number, (tag, text) in enumerate(page.text_blocks()):
+            yield "text", number, tag, text, None
+        base = _absolute(url or "", next((own.attributes.get("href") for own in page.find_all("base")), None) or "")
+        links = (link for link in page.find_all("a") if link.attributes.get("href") is not None)
+        for number, link in enumerate(links):
+            yield "link", number, link.tag, link.text, _absolute(base, link.attributes["href"])
+
+
+def _absolute(base: str, reference: str) -> str:
+    """An address that can't be resolved stays as it is written."""
+    try:
+        return urljoin(base, reference.strip())
+    except ValueError:
+        return reference

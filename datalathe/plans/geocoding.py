@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.functions.text import without_blanks
+from datalathe.operators.aggregates import Aggregate, amount_summary
 from datalathe.operators.binning import Grid
 from datalathe.operators.joins import lookup_join
 from datalathe.operators.quantiles import quantiles
@@ -81,11 +82,13 @@ def town_points(sales: DataFrame, town: str = MAIN_TOWN) -> DataFrame:
     return sales.where(F.col("csd_name") == town).select("lon", "lat", "conveyance_price").dropna()
 
 
-def sale_price_matrix(points: DataFrame, bins: int = MAP_BINS, aggregate: str = "mean") -> DataFrame:
-    """A map of sale ``prices`` by one of the ``MAP_AGGREGATES``, with north in the first row and west on the left."""
-    if aggregate not in MAP_AGGREGATES:
+def sale_price_matrix(points: DataFrame, bins: int = MAP_BINS, aggregate: str | Aggregate = "mean") -> DataFrame:
+    """A map of sale ``prices`` by your own or one of the ``MAP_AGGREGATES``, with north on top and west on the left."""
+    if isinstance(aggregate, str) and aggregate not in MAP_AGGREGATES:
         raise ValueError(f"unknown aggregate {aggregate!r}; choose from {MAP_AGGREGATES}")
     grid = Grid.over(points, "lon", "lat", bins)
+    if isinstance(aggregate, Aggregate):
+        return grid.matrix(grid.aggregate(points, "conveyance_price", aggregate, "prices"), "prices")
     if aggregate == "median":
         return grid.matrix(grid.medians(points, "conveyance_price", "prices"), "prices")
     return grid.matrix(grid.cells(points, F.expr(f"{aggregate}(conveyance_price) AS prices")), "prices")
@@ -156,3 +159,14 @@ def property_price_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     located = prices_by_location(load_table(spark, data_dir, "property_tax"), postal_code_locations(spark, data_dir))
     _, cells = price_map(located)
     return cells
+
+
+def property_price_inequality_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price map's cells with a mean that extreme prices don't move, and the Gini coefficient of their prices."""
+    code, price = without_blanks("property_postal_code").alias("postal_code"), assessed_price().alias("price")
+    prices = spread(load_table(spark, data_dir, "property_tax")).select(code, price)
+    locations = postal_code_locations(spark, data_dir).select("postal_code", "lat", "lon")
+    points = lookup_join(prices, locations.where(F.col("lat") <= NORTHERN_CUTOFF), ["postal_code"], "inner")
+    points = checkpoint(points.drop("postal_code"))
+    cells = Grid.over(points, "lon", "lat", MAP_BINS).aggregate(points, "price", amount_summary(), "prices")
+    return cells.selectExpr("lon_bin", "lat_bin", "prices.n AS priced", "prices.trimmed_mean", "prices.gini")
