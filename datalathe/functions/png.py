@@ -5,32 +5,46 @@ import zlib
 
 import numpy as np
 
-MAX_PIXELS = 1 << 26
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # The channels of each colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE = 3
 _NONE, _LEFT, _UP, _AVERAGE, _PAETH = range(5)
+# The first row, first column, row step and column step of each pass, without and with interlacing.
+_PASSES = {
+    0: [(0, 0, 1, 1)],
+    1: [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
+}
 
 
 def decode_png(content: bytes) -> np.ndarray | None:
-    """The bytes by row, column and red, green and blue of a complete PNG file with 8-bit channels and no interlacing.
+    """The bytes by row, column and red, green and blue of a PNG file of any size and kind; None if it is broken.
 
-    Grey is repeated in all three, and alpha is dropped. Anything else gives None.
+    Grey is repeated in all three, alpha is dropped, and 16-bit channels keep their high byte. Decoding takes a few
+    times the picture's size in memory, and fails loudly where that isn't there.
     """
     try:
         chunks = _chunks(content)
-        width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-        if depth != 8 or interlaced or not 0 < width * height <= MAX_PIXELS:
+        width, height, depth, colour, _, _, interlacing = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+        channels, inflater, pending, passes = _CHANNELS[colour], zlib.decompressobj(), chunks[b"IDAT"], []
+        if depth not in (1, 2, 4, 8, 16) or not 0 < min(width, height) <= max(width, height) < 1 << 31:
             return None
-        channels = _CHANNELS[colour]
-        data = zlib.decompressobj().decompress(chunks[b"IDAT"], height * (width * channels + 1))
-        pixels = _unfiltered(np.frombuffer(data, np.uint8).reshape(height, width * channels + 1), channels)
+        for top, left, down, across in _PASSES[interlacing]:
+            if (rows := len(range(top, height, down))) and (columns := len(range(left, width, across))):
+                line_bytes = 1 + -(-columns * channels * depth // 8)
+                data, pending = inflater.decompress(pending, rows * line_bytes), inflater.unconsumed_tail
+                lines = _unfiltered(np.frombuffer(data, np.uint8).reshape(rows, line_bytes), -(-channels * depth // 8))
+                samples = _samples(lines, depth)[:, : columns * channels].reshape(rows, columns, channels)
+                passes.append((np.s_[top::down, left::across], samples))
+        pixels = np.empty((height, width, channels), np.uint8)
+        for places, samples in passes:
+            pixels[places] = samples
         if colour == _PALETTE:
             return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[:, :, 0]]
-    except (LookupError, ValueError, struct.error, zlib.error):
+    except (LookupError, OverflowError, ValueError, struct.error, zlib.error):
         return None
-    return pixels[:, :, [0, 1, 2] if channels > 2 else [0, 0, 0]]
+    pixels *= 255 // ((1 << min(depth, 8)) - 1)
+    return pixels[:, :, :3] if channels > 2 else np.broadcast_to(pixels[:, :, :1], (height, width, 3))
 
 
 def _chunks(content: bytes) -> dict[bytes, bytearray]:
@@ -45,20 +59,34 @@ def _chunks(content: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _unfiltered(lines: np.ndarray, channels: int) -> np.ndarray:
+def _samples(lines: np.ndarray, depth: int) -> np.ndarray:
+    if depth >= 8:
+        return lines[:, :: depth // 8]
+    shifts = np.arange(8 - depth, -1, -depth).astype(np.uint8)
+    return (lines[:, :, None] >> shifts & (1 << depth) - 1).reshape(len(lines), -1)
+
+
+def _unfiltered(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
     """Undo the prediction from the left and from above that the first byte of each line names."""
-    rows = np.zeros((len(lines) + 1, lines.shape[1] - 1), np.uint8)
-    for above, row, kind, line in zip(rows, rows[1:], lines[:, 0].tolist(), lines[:, 1:]):
-        if kind in (_NONE, _UP):
-            row[:] = line + above * (kind == _UP)
-        elif kind == _LEFT:
-            row[:] = line.reshape(-1, channels).cumsum(axis=0, dtype=np.uint8).ravel()
-        elif kind in (_AVERAGE, _PAETH):
-            done, upper = [0] * channels, [0] * channels + above.tolist()
-            for change, left, up, corner in zip(line.tolist(), done, upper[channels:], upper):
-                nearest = min(left, up, corner, key=lambda value: abs(left + up - corner - value))
-                done.append((change + (nearest if kind == _PAETH else (left + up) // 2)) % 256)
-            row[:] = done[channels:]
-        else:
-            raise ValueError("unknown filter")
-    return rows[1:].reshape(len(lines), -1, channels)
+    kinds, height, width = lines[:, 0], len(lines), (lines.shape[1] - 1) // pixel_bytes
+    grid = np.zeros((height + 1, width + 1, pixel_bytes), np.uint8)
+    grid[1:, 1:] = lines[:, 1:].reshape(height, width, pixel_bytes)
+    if kinds.max() > _PAETH:
+        raise ValueError("unknown filter")
+    if kinds.max() < _AVERAGE:
+        for above, row, kind in zip(grid, grid[1:], kinds.tolist()):
+            row[:] = row.cumsum(axis=0, dtype=np.uint8) if kind == _LEFT else row + above * (kind == _UP)
+        return grid[1:, 1:].reshape(height, -1)
+    # The pixels of one diagonal depend only on earlier diagonals, and lie at equal steps in the flat grid.
+    flat = grid.reshape(-1, pixel_bytes)
+    for diagonal in range(height + width - 1):
+        first, end = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        own, left, up, corner = (
+            flat[diagonal + (first + 1) * width + 2 - back :: width][: end - first]
+            for back in (0, 1, width + 1, width + 2)
+        )
+        rise, run = up.astype(np.int16) - corner, left.astype(np.int16) - corner
+        to_left, to_up, to_corner = abs(rise), abs(run), abs(rise + run)
+        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+        own += kinds[first:end, None].choose([np.uint8(0), left, up, (left & up) + ((left ^ up) >> 1), nearest])
+    return grid[1:, 1:].reshape(height, -1)

@@ -69,15 +69,19 @@ def test_a_crowded_image_is_compared_in_tiles(table):
     assert_rows(detection_metrics(table(boxes, BOXES), table(found, DETECTIONS)), [(0, *[1100] * 3, *[1.0] * 4)])
 
 
+def png_file(width: int, height: int, depth: int, colour: int, data: bytes, interlaced: bool = False) -> bytes:
+    header = b"IHDR" + struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlaced)
+    chunks = header, b"IDAT" + zlib.compress(data, 1), b"IEND"
+    framed = ((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
+    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
+
+
 def test_png_files_decode_as_in_sparks_image_source(spark, tmp_path):
     files = {}
     for colour, channels in {0: 1, 2: 3, 6: 4}.items():
         lines = np.random.default_rng(colour).integers(0, 256, (20, 1 + 7 * channels), np.uint8)
         lines[:, 0] = np.arange(20) % 5
-        header = b"IHDR" + struct.pack(">IIBBBBB", 7, 20, 8, colour, 0, 0, 0)
-        chunks = header, b"IDAT" + zlib.compress(lines.tobytes()), b"IEND"
-        framed = ((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
-        files[str(colour)] = b"\x89PNG\r\n\x1a\n" + b"".join(framed)
+        files[str(colour)] = png_file(7, 20, 8, colour, lines.tobytes())
         (tmp_path / f"{colour}.png").write_bytes(files[str(colour)])
     for row in read_photos(spark, str(tmp_path)).collect():
         file = files.pop(row.image_name)
@@ -85,6 +89,26 @@ def test_png_files_decode_as_in_sparks_image_source(spark, tmp_path):
     assert not files
 
 
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize("depth", [1, 2, 4, 8, 16])
+def test_png_files_of_every_depth_with_and_without_interlacing(depth, interlaced):
+    grey, data = np.random.default_rng(depth).integers(1 << depth, size=(11, 3)), b""
+    # The pass of each pixel in a tile of eight by eight.
+    tile = ["16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777"]
+    for passes in "1234567" if interlaced else ["1234567"]:
+        for y, row in enumerate(grey):
+            if bits := "".join(f"{value:0{depth}b}" for x, value in enumerate(row) if tile[y % 8][x % 8] in passes):
+                data += b"\0" + np.packbits(list(map(int, bits))).tobytes()
+    expected = grey >> 8 if depth == 16 else grey * 255 // ((1 << depth) - 1)
+    assert (decode_png(png_file(3, 11, depth, 0, data, interlaced)) == expected[:, :, None]).all()
+    assert decode_png(png_file(3, 11, depth, 0, data[:-1], interlaced)) is None
+
+
+def test_a_huge_png_file_is_decoded_and_one_that_only_claims_to_be_is_broken():
+    assert decode_png(png_file(8200, 8200, 8, 0, bytes(8200 * 8201))).shape == (8200, 8200, 3)
+    assert decode_png(png_file(10**9, 10**9, 8, 6, bytes(100))) is None
+
+
 def plain_scores(pixels: np.ndarray, layers) -> np.ndarray:
     """The network's class scores, one step and one output position at a time."""
     shorter = min(pixels.shape[:2])
