@@ -31,6 +31,7 @@ JOBS = [
     roll.estimate_prices,
     pages.scrape_faculty,
     pages.look_up_member,
+    pages.split_pages,
     matching.match_catalogs,
     matching.find_similar_listings,
     matching.dedupe_listings,
@@ -39,6 +40,8 @@ JOBS = [
     anomalies.tune_detector,
     anomalies.serve_detector,
     anomalies.track_server_windows,
+    anomalies.compare_windows,
+    anomalies.predict_failures,
     experiments.analyse_search_log,
     experiments.match_subjects,
     experiments.model_treatment_effect,
@@ -49,21 +52,29 @@ JOBS = [
     features.recommend,
     graphs.analyse_network,
     graphs.measure_paths,
+    graphs.find_bridges,
     graphs.rank_influencers,
     graphs.index_graph,
     graphs.load_graphml,
     models.train_models,
     models.explain_models,
+    models.train_ensemble,
+    models.apply_ensemble,
     models.summarise_runs,
     language.annotate_phrases,
     language.annotate_grammar,
+    language.extract_phrases,
     language.prepare_sequences,
     language.train_sentiment,
     language.score_sentiment,
     language.screen_toxicity,
     language.find_topics,
+    language.weigh_terms,
+    language.factorise_topics,
     language.explore_words,
     language.link_neighbors,
+    language.build_index,
+    language.search_index,
     images.normalize_images,
     images.label_photos,
     images.classify_images,
