@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.columns import array_literal, as_column
 from datalathe.functions.hashing import random_bucket
-from datalathe.llm.frames import optional_text, raw_text, releasing_shuffles
+from datalathe.llm.frames import optional_text, releasing_shuffles
 from datalathe.operators.joins import lookup_join
 from datalathe.runtime import scratch_table
 
@@ -102,10 +102,10 @@ def audit_filters(
     own_part = F.coalesce(optional_text(docs, part), F.lit("")).alias("part")
     document = as_column("doc_id"), text_hash().alias("hash"), own_part
     bits = (F.coalesce(rule, F.lit(False)).cast("int") * (1 << bit) for bit, rule in enumerate(rules.values()))
-    size = F.octet_length(raw_text()).alias("size")
+    size = F.octet_length(_text()).alias("size")
     judged = scratch_table(docs.select(*document, sum(bits, F.lit(0)).alias("failed"), size))
 
-    duplicates = _with_earlier_copy(docs.select(*document, raw_text()), judged)
+    duplicates = _with_earlier_copy(docs.select(*document, _text()), judged)
     marks = judged.select(*_DOCUMENT, "failed", F.lit(1).alias("rows"))
     marks = marks.union(duplicates.select(*_DOCUMENT, F.lit(1 << len(rules)), F.lit(0)))
     combined = marks.groupBy(*_DOCUMENT).agg(F.bit_or("failed").alias("failed"), F.sum("rows").alias("rows"))
@@ -117,7 +117,7 @@ def standard_rules(
     min_words: int = 200, min_distinct_percent: int = 50, max_capitals_percent: int = 3, symbols: str = "[#$%&*|]"
 ) -> dict[str, Column]:
     """Four common rules on ``text``: too few words, too few different ones, too many capitals, any of the symbols."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = _text()
     words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
     n_words, n_distinct = F.size(words).cast("long"), F.size(F.array_distinct(words)).cast("long")
     n_capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("long")
@@ -131,7 +131,11 @@ def standard_rules(
 
 def text_hash() -> Column:
     """The hash by which equal texts find each other. A collision costs only a comparison."""
-    return F.xxhash64(raw_text())
+    return F.xxhash64(_text())
+
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
 def _with_earlier_copy(texts: DataFrame, judged: DataFrame) -> DataFrame:
