@@ -75,14 +75,28 @@ def map_batches(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str | StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Give ``work`` whole rows of about ``batch_bytes`` at a time. It returns columns of any one length."""
+    return map_stream(rows, lambda batches: map(work, batches), schema, batch_bytes)
+
+
+def map_stream(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str | StructType,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Like :func:`map_batches`, but ``work`` gets all batches of a task in turn, and may gather several."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts = bounds_of(_row_bytes(batch))[:-1]
             for first, last in pairwise([*np.flatnonzero(opens_run(starts // batch_bytes)), len(batch)]):
-                yield from pa.Table.from_pydict(work(batch[first:last]), arrow_schema).to_batches()
+                yield batch[first:last]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(cut(batches)):
+            yield from pa.Table.from_pydict(columns, arrow_schema).to_batches()
 
     _bound_transfers(rows.sparkSession)
     return rows.mapInArrow(run, struct)
@@ -106,18 +120,20 @@ def stream_groups(
     work: Callable[[tuple, Iterator[dict]], Iterable[Columns]],
     schema: str,
     order_by: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Give ``work`` each group's key and its rows one by one, so that no group has to fit in memory."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (batch[place : place + 1].to_pylist()[0] for batch in batches for place in range(len(batch)))
+        stream = (row for batch in batches for row in batch.to_pylist())
         for key, group in groupby(stream, lambda row: tuple(row[name] for name in by)):
             for columns in work(key, group):
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     _bound_transfers(rows.sparkSession)
-    return rows.repartition(*by).sortWithinPartitions(*by, *order_by).mapInArrow(run, schema)
+    dealt = rows.repartition(partitions, *by) if partitions else rows.repartition(*by)
+    return dealt.sortWithinPartitions(*by, *order_by).mapInArrow(run, schema)
 
 
 def _bound_transfers(spark: SparkSession) -> None:

@@ -6,32 +6,40 @@ counts from the start of its shard, so it fits 64 bits even where the cube of th
 Each shard also gets the bigram continuation counts of its middle words, at most one per vocabulary word each. It can
 then give the whole interpolated probability of any trigram in its range, and scoring is a single join by shard.
 
-N-grams travel as sorted, delta-coded and compressed runs, at about three bytes per token. No n-gram is pruned, and
-every word seen twice has its own id. The most frequent words are listed in a broadcast, as far as its limit allows. The
-unlisted ones stay in a table, and reach the texts that hold them by a join.
+N-grams travel as sorted, delta-coded and compressed runs, at a few bytes per token. No n-gram is pruned, and every word
+seen twice has its own id. The most frequent words are listed in a broadcast, as far as its limit allows. The unlisted
+ones stay in a table, and reach the texts that hold them by a join.
+
+The models score in waves, so that only one wave's requests are on disk at a time. A task asks for a million tokens at
+once, and the shards of a large model are larger, so that a request stays a long run.
 """
 
+import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.llm.arrays import bounds_of, opens_run, owners_of, sort_order
-from datalathe.llm.frames import Columns, map_batches, releasing_shuffles, stream_groups
+from datalathe.llm.arrays import RollingHash, bounds_of, opens_run, owners_of, sort_order
+from datalathe.llm.frames import Columns, map_batches, map_stream, releasing_shuffles, stream_groups
 from datalathe.llm.texts import Texts, Words, places_in
 from datalathe.operators.joins import Lookup, broadcast_limit, lookup_join
 from datalathe.operators.ordering import with_position
-from datalathe.runtime import broadcast_model, literal_table, scratch_table
+from datalathe.runtime import broadcast_model, literal_table, scratch_table, task_count
 
 TOKENS_PER_SHARD = 1 << 20
+# Beyond this many shards, a model's shards grow instead, up to so many times their size.
+SHARDS_BEFORE_GROWTH, MAX_SHARD_GROWTH = 256, 8
+TOKENS_PER_REQUEST = 1 << 20
+WAVES = 3
 SCORED_BYTES_PER_TASK = 64 << 20
 # The discounts of counts 1, 2 and more, where too few n-grams exist to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -41,6 +49,9 @@ _EDGE, _RARE, _FIRST_WORD = range(3)
 _BATCH_BYTES = 1 << 21
 _RUN = "model STRING, shard INT, order INT, size INT, keys ARRAY<BINARY>, values ARRAY<BINARY>"
 _REQUEST = 4
+_REQUEST_RUN = f"{_RUN}, batch LONG, continuations ARRAY<LONG>, text_keys ARRAY<LONG>"
+# Shorter runs gain less from compression than its headers take.
+_LEAST_COMPRESSED = 400
 _LARGEST_KEY = (1 << 63) - 1
 # What a listed word takes beside its spelling.
 _WORD_BYTES = 24
@@ -93,18 +104,37 @@ class Lexicon:
         widest = np.array(range(0, self.size**2, _LARGEST_KEY // self.size), np.int64)
         return np.append(np.union1d(balanced, widest), np.int64(self.size**2))
 
-    def trigrams(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The context and the id of each token and each text's end, with the number of its row."""
+    def token_ids(self, rows: pa.RecordBatch) -> np.ndarray:
+        """The ids of the rows' tokens, with that of the end after each text."""
         tokens = Words.tokens(Texts.of(rows["text"]))
-        ids = places_in(tokens.spellings, self.words, _RARE - _FIRST_WORD) + _FIRST_WORD
+        ids = self._listed_ids(tokens.spellings)
         if "unlisted" in rows.column_names:
             entries = rows["unlisted"].flatten()
             places = places_in(tokens.spellings, entries.field("word"))
             ids[places >= 0] = entries.field("id").to_numpy()[places[places >= 0]]
-        last = np.insert(ids[tokens.ids], tokens.bounds[1:], _EDGE)
-        middle = np.roll(last, 1)
-        first = np.where(middle == _EDGE, _EDGE, np.roll(last, 2))
-        return middle * self.size + first, last, owners_of(tokens.bounds + np.arange(len(rows) + 1))
+        return np.insert(ids[tokens.ids], tokens.bounds[1:], _EDGE)
+
+    def contexts(self, ids: np.ndarray) -> np.ndarray:
+        """The context of each of the :meth:`token_ids`."""
+        middle = np.roll(ids, 1)
+        return middle * self.size + np.where(middle == _EDGE, _EDGE, np.roll(ids, 2))
+
+    @cached_property
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """The listed words' hashes in order, and their places. Each worker makes this index once."""
+        hashes = _hashes(self.words)
+        return np.sort(hashes), np.argsort(hashes).astype(np.int32)
+
+    def _listed_ids(self, spellings: pa.Array) -> np.ndarray:
+        (known, places), hashes, ids = self._by_hash, _hashes(spellings), np.full(len(spellings), _RARE)
+        if len(known):
+            spots = np.searchsorted(known, hashes).clip(max=len(known) - 1)
+            found = np.flatnonzero(known[spots] == hashes)
+            ids[found] = places[spots[found]] + _FIRST_WORD
+            differs = pc.not_equal(self.words.take(ids[found] - _FIRST_WORD), spellings.take(found))
+            if len(collided := found[differs.to_numpy(zero_copy_only=False)]):
+                ids[collided] = places_in(spellings.take(collided), self.words, _RARE - _FIRST_WORD) + _FIRST_WORD
+        return ids
 
     def shards_of(self, contexts: np.ndarray) -> np.ndarray:
         """The shard of each context."""
@@ -176,46 +206,43 @@ class NgramModels:
 
         That is the mean negative natural logarithm of the probabilities of its tokens and of its end.
         """
-        lexicons, copies = self.lexicons, self._copies(texts)
+        lexicons = self.lexicons.value
+        sizes = texts.where(F.col("model").isin(list(lexicons))).groupBy("model").agg(F.sum(F.octet_length("text")))
+        waves = [{} for _ in range(WAVES)]
+        for name, size in sorted(sizes.collect(), key=lambda row: (-row[1], row[0])):
+            min(waves, key=lambda wave: sum(wave.values()))[name] = size
+        with releasing_shuffles(texts.sparkSession):
+            scores = [scratch_table(self._scores(texts, wave)) for wave in list(filter(None, waves)) or [{}]]
+        return reduce(DataFrame.union, scores).distinct()
+
+    def _scores(self, texts: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        """:meth:`log_perplexities` under some of the models, each of which has to score so many bytes."""
+        lexicons, in_wave = self.lexicons, F.col("model").isin(list(sizes))
+        # A shard with much to score is copied to several tasks.
+        copies, groups, tasks = F.lit(1), 0, task_count(texts.sparkSession)
+        for name, size in sizes.items():
+            shard_count = len(lexicons.value[name].edges) - 1
+            own_copies = 1 + size // (shard_count * SCORED_BYTES_PER_TASK)
+            copies = F.when(F.col("model") == name, own_copies).otherwise(copies) if own_copies > 1 else copies
+            groups += own_copies * shard_count
+        texts = texts.where(in_wave)
         if self.unlisted:
             texts = _with_unlisted(texts, lexicons, self.unlisted)
 
-        def score(group: tuple, runs: Iterator[dict]) -> Iterator[Columns]:
-            lexicon, counts, orders = lexicons.value[group[0]], {2: [], 3: []}, None
-            for run in runs:
-                if run["order"] != _REQUEST:
-                    counts[run["order"]].append(run)
-                    continue
-                orders = orders or [_Order(counts[order], lexicon.size, lexicon.discounts[order]) for order in (2, 3)]
-                trigrams, owners = _unpack_run(run)
-                last = trigrams % lexicon.size
-                continuations = lexicon.continuations.take(last, mode="clip")
-                continuations[last >= lexicon.first_unlisted] = run["continuations"]
-                lower = orders[0].interpolate(lexicon.bigrams(run["shard"], trigrams), lexicon.unigrams(continuations))
-                losses = np.log1p(lexicon.rare_types) * (last == _RARE) - np.log(orders[1].interpolate(trigrams, lower))
-                sums = np.bincount(owners, np.rint(losses / _LOSS_UNIT)).astype(np.int64)
-                yield {"batch": [run["batch"]], "owners": [run["owners"]], "losses": [sums], "n": [np.bincount(owners)]}
-
-        origin = "batch LONG, owners ARRAY<LONG>"
-        request = f"{_RUN}, {origin}, continuations ARRAY<LONG>"
-        requests = map_batches(texts, lambda batch: _requests(batch, lexicons.value), request, _BATCH_BYTES)
-        requests = requests.withColumn("copy", F.pmod(F.hash("batch"), copies))
-        shards = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        joined = shards.unionByName(requests, allowMissingColumns=True)
-        answer = f"{origin}, losses ARRAY<LONG>, n ARRAY<LONG>"
-        answers = stream_groups(joined, ["model", "shard", "copy"], score, answer, order_by=["order"])
-        means = stream_groups(answers, ["batch"], _mean_losses, "key LONG, log_perplexity DOUBLE")
-        return means.distinct()
-
-    def _copies(self, texts: DataFrame) -> Column:
-        """How many tasks share each shard of a row's ``model``, given how much text that model has to score."""
-        lexicons = self.lexicons.value
-        sizes = texts.where(F.col("model").isin(list(lexicons))).groupBy("model").agg(F.sum(F.octet_length("text")))
-        copies = F.when(F.lit(False), 1)
-        for name, size in sizes.collect():
-            per_shard = size // (len(lexicons[name].edges) - 1)
-            copies = copies.when(F.col("model") == name, 1 + per_shard // SCORED_BYTES_PER_TASK)
-        return copies.otherwise(1)
+        # In a fixed order, a task that is run again forms the same batches.
+        ordered = texts.sortWithinPartitions("model", "key")
+        requests = map_stream(ordered, lambda batches: _requests(batches, lexicons.value), _REQUEST_RUN, _BATCH_BYTES)
+        requests = requests.withColumn("copy", F.pmod("batch", F.when(F.col("shard") < 0, tasks).otherwise(copies)))
+        shards = self.shards.where(in_wave).withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        answers = stream_groups(
+            shards.unionByName(requests, allowMissingColumns=True),
+            ["model", "shard", "copy"],
+            lambda group, runs: _answers(runs, lexicons.value[group[0]]),
+            _REQUEST_RUN,
+            order_by=["order"],
+            partitions=max(tasks, groups),
+        )
+        return stream_groups(answers, ["batch"], _mean_losses, "key LONG, log_perplexity DOUBLE", order_by=["shard"])
 
 
 class _Order:
@@ -262,7 +289,9 @@ def _vocabularies(texts: DataFrame) -> tuple[dict[str, Lexicon], Lookup | None]:
     for name, text_count in ((row.model, row.n) for row in spectrum if row.is_end):
         listed = table.filter(pc.field("model") == name).sort_by([("n", "descending"), ("word", "ascending")])
         runs = [(text_count, 1), (rare_types[name], 1), *((row.n, row.width) for row in repeated if row.model == name)]
-        lexicons[name] = Lexicon(listed["word"].combine_chunks(), *np.array(runs).T, rare_types[name], TOKENS_PER_SHARD)
+        (counts, widths), words = np.array(runs).T, listed["word"].combine_chunks()
+        growth = int(np.clip(counts @ widths // (SHARDS_BEFORE_GROWTH * TOKENS_PER_SHARD), 1, MAX_SHARD_GROWTH))
+        lexicons[name] = Lexicon(words, counts, widths, rare_types[name], growth * TOKENS_PER_SHARD)
     if fitting == len(repeated):
         return lexicons, None
 
@@ -324,50 +353,94 @@ def _counted(batch: pa.RecordBatch, lexicons: dict[str, Lexicon]) -> Columns:
     """A batch's distinct trigrams with their counts, as one run per shard."""
     runs = []
     for name, lexicon, rows in _by_model(batch, lexicons):
-        for shard, _, keys in lexicon.by_shard(*lexicon.trigrams(rows)[:2]):
+        ids = lexicon.token_ids(rows)
+        for shard, _, keys in lexicon.by_shard(lexicon.contexts(ids), ids):
             runs.append(_pack_run(name, shard, 3, *np.unique(keys, return_counts=True)))
     return _columns(runs)
 
 
-def _requests(batch: pa.RecordBatch, lexicons: dict[str, Lexicon]) -> Columns:
-    """A batch's trigrams as one run per shard. Their values point into the run's ``owners``, which are row keys.
-
-    The lowest key names the ``batch``, to which the shards' answers return. A run brings along the ``continuations`` of
-    the unlisted words that it predicts.
+def _requests(batches: Iterator[pa.RecordBatch], lexicons: dict[str, Lexicon]) -> Iterator[Columns]:
+    """The requests of texts that come in order of their models."""
+    parts = (part for batch in batches for part in _by_model(batch, lexicons))
+    for name, own in groupby(parts, lambda part: part[0]):
+        held = []
+        for _, lexicon, rows in own:
+            rows = rows.filter(opens_run(rows["key"].to_numpy()))
+            held.append((rows["key"].to_numpy(), lexicon.token_ids(rows), *_unlisted_continuations(rows)))
+            if sum(len(ids) for _, ids, _, _ in held) >= TOKENS_PER_REQUEST:
+                yield request_runs(name, lexicon, *map(np.concatenate, zip(*held)))
+                held = []
+        if held:
+            yield request_runs(name, lexicons[name], *map(np.concatenate, zip(*held)))
+
+
+def request_runs(
+    model: str, lexicon: Lexicon, text_keys: np.ndarray, ids: np.ndarray, unlisted: np.ndarray, counts: np.ndarray
+) -> Columns:
+    """The trigrams of one ``batch`` of texts as one run per shard, with the number of its text beside each.
+
+    A run brings along the ``continuations`` of the unlisted words that it predicts. The texts' keys and lengths travel
+    only once, in a run for shard -1, and meet the shards' answers later.
     """
-    runs, batches, owner_keys, continuations = [], [], [], []
-    for name, lexicon, rows in _by_model(batch, lexicons):
-        row_keys, firsts = np.unique(rows["key"].to_numpy(), return_index=True)
-        contexts, last, owners = lexicon.trigrams(rows.take(firsts))
-        unlisted_ids, unlisted_counts = _unlisted_continuations(rows)
-        for shard, places, keys in lexicon.by_shard(contexts, last):
-            order = sort_order(keys)
-            asking, predicted = owners[places[order]], last[places[order]]
-            is_present = np.bincount(asking, minlength=len(row_keys)) > 0
-            runs.append(_pack_run(name, shard, _REQUEST, keys[order], (np.cumsum(is_present) - 1)[asking]))
-            batches.append(row_keys[0])
-            owner_keys.append(row_keys[is_present])
-            predicted = predicted[predicted >= lexicon.first_unlisted]
-            continuations.append(unlisted_counts[np.searchsorted(unlisted_ids, predicted)])
-    return _columns(runs) | {"batch": batches, "owners": owner_keys, "continuations": continuations}
+    batch = int.from_bytes(hashlib.sha256(model.encode() + text_keys.tobytes()).digest()[:8], signed=True)
+    bounds, by_id = np.append(0, np.flatnonzero(ids == _EDGE) + 1), np.argsort(unlisted)
+    runs, continuations = [_pack_run(model, -1, _REQUEST, np.arange(len(text_keys)), np.diff(bounds))], [None]
+    owners = owners_of(bounds)
+    for shard, places, keys in lexicon.by_shard(lexicon.contexts(ids), ids):
+        order = sort_order(keys)
+        runs.append(_pack_run(model, shard, _REQUEST, keys[order], owners[places[order]]))
+        predicted = ids[places[order]]
+        predicted = predicted[predicted >= lexicon.first_unlisted]
+        continuations.append(counts[by_id[np.searchsorted(unlisted, predicted, sorter=by_id)]])
+    listed_keys = [text_keys] + [None] * (len(runs) - 1)
+    return _columns(runs) | {"batch": [batch] * len(runs), "continuations": continuations, "text_keys": listed_keys}
 
 
 def _unlisted_continuations(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted ids of the rows' unlisted words, and their continuation counts."""
+    """The ids of the rows' unlisted words, and their continuation counts."""
     if "unlisted" not in rows.column_names:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     entries = rows["unlisted"].flatten()
-    ids, firsts = np.unique(entries.field("id").to_numpy(), return_index=True)
-    return ids, entries.field("continuations").to_numpy()[firsts]
+    return entries.field("id").to_numpy(), entries.field("continuations").to_numpy()
+
+
+def _answers(runs: Iterator[dict], lexicon: Lexicon) -> Iterator[Columns]:
+    """For each request to one shard, whose counts come first, a run of the summed losses by the number of the text."""
+    counts, orders = {2: [], 3: []}, None
+    for run in runs:
+        if run["order"] != _REQUEST:
+            counts[run["order"]].append(run)
+            continue
+        answer = {name: [value] for name, value in run.items()} | {"continuations": [None]}
+        if run["shard"] >= 0:
+            orders = orders or [_Order(counts[order], lexicon.size, lexicon.discounts[order]) for order in (2, 3)]
+            asked, owners = _unpack_run(run)
+            is_new, last = opens_run(asked), asked % lexicon.size
+            continuations = lexicon.continuations.take(last, mode="clip")
+            continuations[last >= lexicon.first_unlisted] = run["continuations"]
+            trigrams, lower = asked[is_new], lexicon.unigrams(continuations[is_new])
+            lower = orders[0].interpolate(lexicon.bigrams(run["shard"], trigrams), lower)
+            losses = -np.log(orders[1].interpolate(trigrams, lower))[np.cumsum(is_new) - 1]
+            losses[last == _RARE] += np.log1p(lexicon.rare_types)
+            sums = np.bincount(owners, np.rint(losses / _LOSS_UNIT)).astype(np.int64)
+            answer |= _columns([_pack_run(run["model"], run["shard"], _REQUEST, np.flatnonzero(sums), sums[sums != 0])])
+        yield answer
 
 
 def _mean_losses(batch: tuple, answers: Iterator[dict]) -> Iterator[Columns]:
-    """Add up what all shards answered for the texts of one batch."""
-    losses, tokens = Counter(), Counter()
+    """Add up what all shards answered for the texts of one batch. Its keys and lengths come first."""
+    keys = tokens = losses = None
     for answer in answers:
-        losses.update(dict(zip(answer["owners"], answer["losses"])))
-        tokens.update(dict(zip(answer["owners"], answer["n"])))
-    yield {"key": list(losses), "log_perplexity": [loss / tokens[key] * _LOSS_UNIT for key, loss in losses.items()]}
+        if keys is None:
+            keys, (tokens, losses) = answer["text_keys"], np.zeros((2, answer["size"]), np.int64)
+        owners, values = _unpack_run(answer)
+        (tokens if answer["shard"] < 0 else losses)[owners] += values
+    yield {"key": keys, "log_perplexity": losses / tokens * _LOSS_UNIT}
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    spelled = Texts.of(words)
+    return RollingHash(spelled.data).between(spelled.bounds[:-1], spelled.bounds[1:])
 
 
 def _bigram_continuations(run: dict, lexicon: Lexicon) -> Iterator[tuple]:
@@ -440,17 +513,21 @@ def _pack_run(model: str, shard: int, order: int, keys: np.ndarray, values: np.n
     """Sorted keys with a number each. Every byte of the numbers is compressed apart, as each has its own statistics."""
 
     def planes(numbers: np.ndarray) -> list[bytes]:
-        shifts = range(0, int(numbers.max(initial=0)).bit_length(), 8)
-        return [pa.compress((numbers >> shift).astype(np.uint8), "zstd", asbytes=True) for shift in shifts]
+        width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
+        digits = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
+        if len(numbers) < _LEAST_COMPRESSED:
+            return [digits.tobytes()]
+        return [pa.compress(plane.copy(), "zstd", asbytes=True) for plane in digits]
 
     return model, shard, order, len(keys), planes(np.diff(keys, prepend=0)), planes(values)
 
 
 def _unpack_run(run: dict) -> tuple[np.ndarray, np.ndarray]:
     def numbers(planes: list[bytes]) -> np.ndarray:
-        digits = np.zeros((run["size"], 8), np.uint8)
-        for place, plane in enumerate(planes):
-            digits[:, place] = np.frombuffer(pa.decompress(plane, run["size"], "zstd"), np.uint8)
+        size = run["size"]
+        data = b"".join(planes if size < _LEAST_COMPRESSED else (pa.decompress(own, size, "zstd") for own in planes))
+        digits, width = np.zeros((size, 8), np.uint8), len(data) // max(size, 1)
+        digits[:, :width] = np.frombuffer(data, np.uint8).reshape(width, size).T
         return digits.view("<i8").ravel()
 
     return np.cumsum(numbers(run["keys"])), numbers(run["values"])

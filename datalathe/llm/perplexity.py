@@ -17,11 +17,13 @@ def grade_by_perplexity(
     trusted: DataFrame,
     kept_share: float = 0.9,
     keep: Sequence[str] = ("doc_id",),
+    low_share: float = 0.0,
 ) -> DataFrame:
     """Each document's ``perplexity``, the ``limit`` for its ``lang``, its ``bucket``, and whether it is ``kept``.
 
     The limit is the exact ``kept_share`` quantile over all the language's documents, and those at or below it are kept,
-    so ties stay together. The buckets 'head', 'middle' and 'tail' are the language's thirds.
+    so ties stay together. Text that loops is suspiciously easy to predict, so those below the ``low_share`` quantile,
+    the ``floor``, go too. The buckets 'head', 'middle' and 'tail' are the language's thirds.
 
     ``trusted`` (text, lang) may overlap ``docs``. Its texts are halved by their hash, each half trains a model, and a
     document is scored by the half that can't hold it. Only if that half is empty does the other serve.
@@ -43,10 +45,10 @@ def grade_by_perplexity(
         scores = models.log_perplexities(rows.where(has_words).select("key", "text", scoring.alias("model")))
         scored = lookup_join(rows.select(KEPT, "key", "lang", has_words.alias("has_words")), scores, ["key"])
         scored = scratch_table(scored.withColumn("perplexity", F.exp("log_perplexity")))
-        levels = {"head": 1 / 3, "middle": 2 / 3, "limit": kept_share}
+        levels = {"head": 1 / 3, "middle": 2 / 3, "limit": kept_share, "floor": low_share}
         graded = lookup_join(scored, quantiles(scored, "perplexity", levels, ["lang"]), ["lang"])
 
     value = F.col("perplexity")
     bucket = F.when(value <= F.col("head"), "head").when(value <= F.col("middle"), "middle").when(value > 0, "tail")
-    kept = F.coalesce(value <= F.col("limit"), F.col("has_words"))
-    return unpacked(graded.select(KEPT, "perplexity", "limit", bucket.alias("bucket"), kept.alias("kept")))
+    kept = F.coalesce(value.between(F.col("floor"), F.col("limit")), F.col("has_words"))
+    return unpacked(graded.select(KEPT, "perplexity", "limit", bucket.alias("bucket"), kept.alias("kept"), "floor"))

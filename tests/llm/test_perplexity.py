@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from datalathe.llm import kneser_ney
@@ -89,3 +90,31 @@ def test_scrambled_texts_fall_beyond_their_languages_quantile(table):
         assert all(row.limit == pytest.approx(limit) and row.kept == (row.perplexity <= limit) for row in own)
     seen, unseen = (np.mean([np.log(row.perplexity) for row in part]) for part in (graded[:80], graded[80:160]))
     assert seen == pytest.approx(unseen, abs=0.1)
+
+
+def test_tied_texts_stay_together_at_either_quantile(table):
+    texts = ["w1 w8 w11"] + ["w1 w8 w2 w3"] * 8 + ["w9 w7 w5 new words"]
+    docs = table([(number, text, "en") for number, text in enumerate(texts)], "doc_id LONG, text STRING, lang STRING")
+    trusted = table([("w1 w8 w11", "en")] * 9, "text STRING, lang STRING")
+    graded = plain.in_order(grade_by_perplexity(docs, trusted, kept_share=0.6, low_share=0.4))
+    assert [row.kept for row in graded] == [False] + [True] * 8 + [False]
+
+
+def test_request_bytes_per_token_stay_level_from_ten_to_ten_thousand_shards():
+    size, tokens, costs = 200_000, kneser_ney.TOKENS_PER_REQUEST, []
+    counts = 10**9 // np.arange(1, size + 1)
+    counts[0] = counts.sum() // 600
+    ids = np.append(np.random.default_rng(0).choice(size, tokens, p=counts / counts.sum()), 0)
+    for shards in (10, 300, 10_000):
+        words = range(size - 2)
+        lexicon = kneser_ney.Lexicon(words, counts, np.ones(size, int), 0, counts.sum() // shards + 1)
+        runs = kneser_ney.request_runs("all", lexicon, np.arange((ids == 0).sum()), ids, ids[:0], ids[:0])
+        assert len(runs["shard"]) > 0.8 * shards
+        costs.append(pa.table(runs).nbytes / tokens)
+    assert max(costs) < 8 and max(costs) < 2 * min(costs)
+
+
+def test_words_whose_hashes_collide_keep_their_own_ids():
+    words = ["".join("ab"[(place.bit_count() + flip) % 2] for place in range(1024)) for flip in (0, 1)]
+    lexicon = kneser_ney.Lexicon(pa.array(words), np.array([1, 0, 2]), np.array([1, 1, 2]), 0, 100)
+    assert lexicon.token_ids(pa.record_batch({"text": [" ".join([*words, "new"])]})).tolist() == [2, 3, 1, 0]

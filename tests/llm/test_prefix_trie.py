@@ -53,8 +53,9 @@ def test_a_bush_a_hot_conversation_and_a_deep_comb(spark, table, as_if_large, mo
 
 def test_awkward_turns(table):
     long_text = plain.prose(0, 200_000)
-    rows = [(1, 5, "user", long_text), (1, None, None, None), (2, 0, "", ""), (2, 1, "user", long_text), (4, 0, "ab", "")]
-    rows += [(3, 0, "a", "b"), (3, 0, "a", "b"), (5, 0, "a:", "b"), (6, 0, "a", ":b"), (None, 0, "x", "y")]
+    rows = [(1, 5, "user", long_text), (1, None, None, None), (2, 0, "", ""), (2, 1, "user", long_text)]
+    rows += [(3, 0, "a", "b"), (3, 0, "a", "b"), (4, 0, "ab", "")]
+    rows += [(5, 0, "a:", "b"), (6, 0, "a", ":b"), (None, 0, "x", "y")]
     turns = table(rows, TURN).select("*", *(F.lit(0).alias(name) for name in ["path", "words", "said", "a.b"]))
     opening = [("", ""), ("user", long_text)]
     expected = {1: opening, 2: opening, 3: [("a", "b")] * 2, 4: [("ab", "")], 5: [("a:", "b")], 6: [("a", ":b")]}
