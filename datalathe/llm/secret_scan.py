@@ -21,7 +21,13 @@ from datalathe.runtime import checkpoint
 MARKER = "[SECRET]"
 CONTEXT_CHARS = 40
 
-_TELLING_NAME = "(?i:password|passwd|pwd|secret|token|key|credentials)"
+# Many ordinary words end in these two, so they must begin a word or a hump, or follow one of the usual qualifiers.
+_SHORT_NAME = (
+    "(?=(?i:key|pass))"
+    "(?:(?<![A-Za-z])|(?-i:(?<=[a-z])(?=[A-Z]))|(?<=(?i:access|admin|api|app|auth|db|master|private|secret)))"
+    "(?i:key|pass)"
+)
+_TELLING_NAME = f"(?:(?i:password|passphrase|passwd|pwd|secret|token|credentials)|{_SHORT_NAME})"
 # The ways to give such a name a value: an assignment, a markup element, and a command-line option.
 _NAMING = "|".join(
     [
@@ -35,9 +41,11 @@ _NO_VALUE = (
     r"""=++(?![^\s"',;])|(?<=[ \t])"""
     rf"""(?:(?:\w{{0,32}}_)?{_TELLING_NAME}[:=](?![^\s"'])|--[a-z-]{{0,24}}{_TELLING_NAME} )"""
 )
+# Within quotes a value runs over blanks to the closing one, unless that would swallow a long token of its own.
+_QUOTED = "|".join(rf"(?<={mark})[^\s{mark}]++(?: ++[^\s{mark}:=]{{1,15}}+)++(?={mark})" for mark in "\"'")
 # Without quotes a value also ends at the next parameter of an address, an end tag, or brackets that close around it.
 _VALUE = (
-    r"""(?!\[SECRET\]|\S{0,8}-----BEGIN )(?:(?<=["'])[^\s"']++"""
+    rf"""(?!\[SECRET\]|\S{{0,8}}-----BEGIN )(?:{_QUOTED}|(?<=["'])[^\s"']++"""
     rf"|(?!{_NO_VALUE})"
     r"""(?:(?!&(?:amp;)?\w{1,32}=|</|[)\]}>]{1,4}+(?![^\s"',;]))[^\s"',;])++)"""
 )
@@ -74,7 +82,7 @@ DICTIONARY = """
     update user util value version view window with write xxxx your
     """.split()
 # Words near a candidate that speak for a credential, and against one.
-SECRET_WORDS = "pass(?:word|wd)|pwd|secret|token|key|credential|auth(?:orization: basic)?|bearer"
+SECRET_WORDS = f"pass(?:word|phrase|wd)|pwd|secret|token|{_SHORT_NAME}|credential|auth(?:orization: basic)?|bearer"
 HARMLESS_WORDS = (
     r"sha\d|md5|hash|checksum|digest|commit|revision|integrity|etag|uuid|(?<![a-z])id\b|public|base64|example"
 )
@@ -103,6 +111,7 @@ FEATURES = {
         f"1 - length(regexp_replace(lower(f.candidate), '{'|'.join(sorted(DICTIONARY, key=len, reverse=True))}', ''))"
         " / greatest(length(f.candidate), 1)"
     ),
+    "plain_words": _count(r"(?<!\S)[A-Za-z]?[a-z]++[,.!?]?(?!\S)") + " / (1 + regexp_count(f.candidate, ' +'))",
     "issuer_prefix": _count(f"^(?:{ISSUER_PREFIXES})"),
     "reference": _count(r"^[$<{%]|[(\[]"),
     "sample_path": _count(r"(?i)(?:^|/)(?:tests?|examples?|samples?|docs?|fixtures)/|\.(?:md|rst)$", "f.path"),
@@ -114,6 +123,10 @@ FEATURES = {
     ),
     "harmless_words_before": _count(f"(?i){HARMLESS_WORDS}", "f.before"),
     "harmless_words_after": _count(f"(?i){HARMLESS_WORDS}", "f.after"),
+    "ordinary_word_adjacent": _count(r"(?<![\w?&\x22\x27.-])(?:[Kk]ey|[Ss]ecret|[Pp]ass)\W{1,3}$", "f.before"),
+    "inside_tag": _count(r"<[A-Za-z][^<>]*+$", "f.before"),
+    "prose_after": _count(r"^ [a-z]++(?: [a-z]|[,.]|$)", "f.after"),
+    "quantity": _count(r"^[0-9]{1,4}+(?:[.,/:-][0-9]++)?+(?:[a-z]*+|%)[.!?]?$"),
     "assigned": _count(r"[:=>]\s*[\x22\x27]?$", "f.before"),
 }
 

@@ -14,12 +14,16 @@ from datalathe.llm.secret_scan import DICTIONARY
 KEY_CONTEXTS = ['token = "', "api_key: ", "SECRET_KEY=", '"access_token": "', "Authorization: Bearer ", "the token is "]
 KEY_CONTEXTS += ["client_secret='", "?key=", 'TOKEN = "', "secret ", "Authorization: Basic ", "--token ", "<apiKey>"]
 PASSWORD_CONTEXTS = ["password: ", 'password = "', "DB_PASSWORD=", "pwd=", "postgres://admin:", "redis://:"]
-PASSWORD_CONTEXTS += ["'password' => '", "<password>", "--password "]
+PASSWORD_CONTEXTS += ["'password' => '", "<password>", "--password ", "DB_PASS="]
+QUOTED_CONTEXTS = ['password = "', "passphrase: '", 'SECRET="', '"password": "']
+# A telling word in its everyday meaning, or as an attribute in markup.
+PROSE_CONTEXTS = ["The secret: ", "the key: ", "Key: ", "a season pass: ", "first pass: "]
+MARKUP_CONTEXTS = ['<li key="', "<Row class='a' key='", '<entry key="', "<td key="]
 HASH_CONTEXTS = ["commit ", "sha256: ", 'checksum = "', "md5=", '"integrity": "', "etag: ", "request id ", "revision "]
 HASH_CONTEXTS += ['id = "', "public_key: ", "data:image/png;base64,"]
 PLAIN_CONTEXTS = ["", "see ", "as noted in ", "value = ", 'name: "', "(", "use "]
 LEADING = ["", "", "  ", "export ", "and then we set the ", "self.", "the key point of this is, ", "for example, "]
-TRAILING = ["", '"', '",', " and so on", '" # rotate monthly', ".", " (id of the build)"]
+TRAILING = ["", '"', '",', " and so on", '" # rotate monthly', ".", " (id of the build)", ">", " of it."]
 SOURCE_PATHS = ["", "", "crawl", "src/app/client.py", "notes/todo.txt", "docs/setup.md"]
 SETTINGS_PATHS = [".env", "config/production.yml", "deploy/settings.py"]
 SAMPLE_PATHS = ["tests/test_login.py", "README.md", "examples/basic.js"]
@@ -29,11 +33,12 @@ PASSWORD_STEMS = ["tiger", "Summer", "abc", "qwerty", "dragon", "Max", "love", "
 SHORT_VALUES = ["true", "false", "None", "null", "nil", "str", "String", "int", "0", "1", "42", "-1", "256", "x", "k"]
 SHORT_VALUES += ["$PASS", "$1", "%s", "{}", "{0}", "?", "***", "...", ")", "[", "|", "<key>", "row[0]", "lambda", "len"]
 SHORT_VALUES += ["the", "a", "it", "we", "This", "keep", "never", "yes", "no", "TODO", "Bearer", "Basic", "self.pw"]
+UNITS = ["g", "kg", "ml", "th", "am", "km", "%", "x", "min", "million", ".5", "/7", "s"]
 # What follows the first line of a private key.
 KEY_OPENINGS = ["\n", "\n", "\\n", '\\n" +\n"', "\n> ", "\nProc-Type: 4,ENCRYPTED\n\n", "\nVersion: 2 (Linux)\n\n"]
 
 
-def starter_findings(spark: SparkSession, count: int = 4200) -> DataFrame:
+def starter_findings(spark: SparkSession, count: int = 5250) -> DataFrame:
     """``count`` rows of candidate, before, after, path and ``is_secret``, spread evenly over the common kinds."""
     hexadecimal = F.left(F.sha2(F.col("id").cast("string"), 512), _pick([32, 40, 40, 64], 1, "int"))
     base64 = F.translate(F.base64(F.unhex(F.sha2(F.concat(F.lit("b"), "id"), 512))), "\r\n=", "")
@@ -48,6 +53,10 @@ def starter_findings(spark: SparkSession, count: int = 4200) -> DataFrame:
     weak = F.concat(_pick(PASSWORD_STEMS, 16), F.right(number, _draw(2, 17) + 1))
     short_password = F.get(F.array(weak, F.right(password, _draw(4, 18) + 4)), _draw(2, 19))
     short_value = F.when(_draw(4, 24) == 0, words[0]).otherwise(_pick(SHORT_VALUES, 25))
+    two_parts = F.concat_ws(" ", password, F.substring(letters, 20, _draw(6, 26) + 3))
+    quantity = F.concat(F.left(number, _draw(3, 27) + 1), _pick(UNITS, 28))
+    stem = _pick(["row", "tab", "item", "col", "k", "opt", "node", "user"], 29)
+    numbered = F.concat(stem, _pick(["", "", "-", "_"], 30), F.left(number, _draw(4, 31) + 1))
     uuid = F.regexp_replace(F.md5(number), "(.{8})(.{4})(.{4})(.{4})(.*)", "$1-$2-$3-$4-$5")
     file_name = F.concat_ws("/", *words[:2], F.concat_ws("-", words[2], F.left(number, F.lit(4))))
     variables = F.array(F.upper(F.concat_ws("_", *words)), F.concat_ws(".", *words), F.concat(*words[:2]))
@@ -63,7 +72,8 @@ def starter_findings(spark: SparkSession, count: int = 4200) -> DataFrame:
         (F.concat_ws(".", F.concat(F.lit("eyJ"), token), letters, F.reverse(token)), anywhere),
         (private_key, anywhere),
         (password, PASSWORD_CONTEXTS),
-        (short_password, named),
+        (short_password, [*named, "SECRET_KEY=", "client_secret='", "secret: "]),
+        (two_parts, QUOTED_CONTEXTS),
     ]
     harmless = [
         (opaque, HASH_CONTEXTS, GENERATED_PATHS),
@@ -75,6 +85,9 @@ def starter_findings(spark: SparkSession, count: int = 4200) -> DataFrame:
         (F.get(variables, _draw(3, 12)), KEY_CONTEXTS + PASSWORD_CONTEXTS, SAMPLE_PATHS),
         (_pick(placeholders, 13), KEY_CONTEXTS + PASSWORD_CONTEXTS, SAMPLE_PATHS + SETTINGS_PATHS),
         (short_value, KEY_CONTEXTS + named, SETTINGS_PATHS),
+        (F.concat_ws(" ", F.initcap(words[0]), *words[1:]), [*QUOTED_CONTEXTS, 'key: "'], SAMPLE_PATHS),
+        (quantity, PROSE_CONTEXTS, []),
+        (numbered, MARKUP_CONTEXTS, []),
     ]
     kinds = [_finding(value, contexts, SETTINGS_PATHS, True) for value, contexts in secrets]
     kinds += [_finding(value, contexts, paths, False) for value, contexts, paths in harmless]

@@ -2,10 +2,13 @@
 
 import hashlib
 
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from datalathe.llm.secret_scan import SecretForest, fit_secret_forest, scan_secrets
 from datalathe.llm.starter_findings import starter_findings
+from datalathe.operators.classifiers import read_trees
 from tests.llm import plain
 
 HEX = hashlib.sha1(b"made up").hexdigest()
@@ -144,3 +147,26 @@ def test_a_scan_is_one_stage_without_python(spark, small_tables, forest, capsys)
     scan_secrets(spark.read.parquet(f"{small_tables}/documents.parquet"), forest).explain()
     plan = capsys.readouterr().out
     assert "FileScan" in plan and not any(node in plan for node in ("Python", "Arrow", "Pandas", "UDF", "Exchange"))
+
+
+def test_names_are_whole_words_and_quoted_values_run_to_their_end(documents, forest):
+    written = {
+        "DB_PASS={}": "Xk29fjq7m3",
+        "smtpPass: {}": "Xk29fjq7m3",
+        "apikey={}": "Xk29fjq7m3",
+        'password = "{}" # old': "Xk29fjq7 m3Zp81",
+        'key: "use {} to log in"': "ghp_" + OPAQUE,
+    }
+    harmless = ["Turkey: 85million people", "The secret: 30g of butter.", '<li key="row12">', "compass: N45E"]
+    harmless += ['password = "Enter your password"', "a day pass: 12km from here"]
+    texts = [form.format(value) for form, value in written.items()]
+    rows = plain.in_order(scan_secrets(documents(texts + harmless), forest))
+    assert [row.redacted_text for row in rows] == [*(form.format("[SECRET]") for form in written), *harmless]
+
+
+def test_the_forest_as_sql_gives_the_fitted_models_probabilities(spark):
+    rows = spark.range(300).selectExpr("array(sin(id), cos(3 * id), id % 7) AS x", "double(sin(id) > id % 3 / 3) label")
+    rows = rows.withColumn("features", array_to_vector("x"))
+    model = RandomForestClassifier(numTrees=5, maxDepth=4, seed=0).fit(rows)
+    compiled = F.expr(SecretForest(read_trees(spark, model)).as_sql("x"))
+    assert model.transform(rows).agg(F.max(F.abs(vector_to_array("probability")[1] - compiled))).first()[0] < 1e-12
