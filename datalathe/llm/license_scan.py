@@ -71,6 +71,15 @@ SPDX_LABELS = {
     "MPL-2.0": "mpl-2",
     "Unlicense": "unlicense",
 }
+# The spelled-out names of the Creative Commons licenses.
+_COMMONS_NAMES = {
+    "cc-by": "Attribution",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-sa": "Attribution-ShareAlike",
+}
 TEMPLATES = [
     Template("agpl-3", _GNU_GRANT.format("Affero ", 3), "gnu affero 3"),
     Template("agpl-3", "Licensed under the GNU Affero General Public License, version 3", "gnu affero 3"),
@@ -129,6 +138,8 @@ TEMPLATES = [
         "fee",
     ),
     Template("lgpl-2", _GNU_GRANT.format("Lesser ", 2.1), "gnu lesser 2"),
+    Template("lgpl-2", "Licensed under the GNU Lesser General Public License, version 2.1", "gnu lesser 2"),
+    Template("lgpl-2", "Licensed under the GNU Library General Public License, version 2", key_phrase="gnu library"),
     Template("lgpl-3", _GNU_GRANT.format("Lesser ", 3), "gnu lesser 3"),
     Template("lgpl-3", "Licensed under the GNU Lesser General Public License, version 3", "gnu lesser 3"),
     Template(
@@ -142,6 +153,7 @@ TEMPLATES = [
         "mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"
     ),
     Template("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
+    *(Template(label, f"under the Creative Commons {name} License", name) for label, name in _COMMONS_NAMES.items()),
     *(
         Template(label, f"SPDX-License-Identifier: {name}", f"spdx {name}", key_phrase=name if "-" in name else "")
         for name, label in SPDX_LABELS.items()

@@ -79,3 +79,14 @@ def test_templates_are_read_from_a_table(table):
 def test_a_template_without_words_is_refused(documents):
     with pytest.raises(ValueError, match="needs words"):
         scan_licenses(documents(["text"]), [Template("none", "...")])
+
+
+def test_related_licenses_are_told_apart(documents):
+    gnu = {"gpl-2": ("", 2), "gpl-3": ("", 3), "lgpl-2": ("Lesser ", 2.1), "lgpl-3": ("Lesser ", 3)}
+    notice = "Licensed under the GNU {}General Public License, version {}."
+    notices = {label: notice.format(*parts) for label, parts in (gnu | {"agpl-3": ("Affero ", 3)}).items()}
+    terms = {"": "", "-sa": "-ShareAlike", "-nc": "-NonCommercial", "-nc-sa": "-NonCommercial-ShareAlike"}
+    for code, name in terms.items():
+        notices[f"cc-by{code}"] = f"Text is available under the Creative Commons Attribution{name} License."
+    rows = plain.in_order(scan_licenses(documents(notices.values())))
+    assert [row.labels for row in rows] == [[label] for label in notices]
