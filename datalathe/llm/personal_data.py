@@ -66,8 +66,15 @@ class Tagger:
 
     def tag(self, texts: Texts, min_probability: float) -> Iterator[tuple[int, tuple]]:
         """Each run of tokens with the same likely kind, as the number of its text and a span."""
+        return self.tag_and_check(texts, min_probability)[0]
+
+    def tag_and_check(self, texts: Texts, min_probability: float) -> tuple[Iterator[tuple[int, tuple]], np.ndarray]:
+        """:meth:`tag`, and for each text whether its beliefs settled."""
         tokens = Words.tokens(texts)
-        marginals = self.field.marginals(TokenGraph.of(tokens, self.known_words, self.common_words))
+        marginals, settled = self.field.infer(TokenGraph.of(tokens, self.known_words, self.common_words))
+        return self._runs(texts, tokens, marginals, min_probability), settled
+
+    def _runs(self, texts: Texts, tokens: Words, marginals: np.ndarray, min_probability: float) -> Iterator[tuple]:
         places = np.flatnonzero(marginals[1:].max(axis=0, initial=-1) >= min_probability)
         if not len(places):
             return
@@ -105,23 +112,26 @@ def find_personal_data(
     whether it was found ``by_pattern``. Patterns give e-mail addresses, IPv4 addresses with parts up to 255, card
     numbers of 14 to 19 digits that pass the Luhn check, and international phone numbers of 10 to 15 digits; their spans
     may overlap across kinds. The tagger adds spans that overlap none of these. Spans are ordered by start, and then by
-    kind as named here. A null text is empty and has none.
+    kind as named here. A null text is empty and has none. ``converged`` is false where the tagger's beliefs never
+    settled, so that its spans there rest on the last round's.
     """
     shared = broadcast_model(docs.sparkSession, tagger)
 
     def find(batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].to_pylist()
         spans, covers = [list(pattern_spans(text)) for text in texts], {}
-        for owner, span in shared.value.tag(Texts.of(batch["text"]), min_probability):
+        tagged, settled = shared.value.tag_and_check(Texts.of(batch["text"]), min_probability)
+        for owner, span in tagged:
             if owner not in covers:
                 covers[owner] = _cover(spans[owner], len(texts[owner]))
             if not covers[owner][span[1] : span[2]].any():
                 spans[owner].append(span)
         for found in spans:
             found.sort(key=lambda span: span[1])
-        return {"spans": spans, "masked_text": list(map(_masked, texts, spans))}
+        return {"spans": spans, "masked_text": list(map(_masked, texts, spans)), "converged": settled}
 
-    return unpacked(annotate(docs.select(packed(keep), valid_text()), find, f"spans ARRAY<{SPAN}>, masked_text STRING"))
+    schema = f"spans ARRAY<{SPAN}>, masked_text STRING, converged BOOLEAN"
+    return unpacked(annotate(docs.select(packed(keep), valid_text()), find, schema))
 
 
 def pattern_spans(text: str) -> Iterator[tuple]:

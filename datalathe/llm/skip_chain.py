@@ -20,7 +20,8 @@ from datalathe.llm.texts import Words, places_in
 
 # The offsets at which a token sees its neighbours' words and shapes.
 CONTEXT = (-3, -2, -1, 0, 1, 2)
-MAX_ROUNDS = 60
+# Beliefs that still swing after the plain rounds get damped messages, up to the limit.
+PLAIN_ROUNDS, MAX_ROUNDS = 30, 600
 TOLERANCE = 0.01
 PENALTY = 0.01
 STEP_SIZE = 0.6
@@ -106,16 +107,22 @@ class SkipChainField:
         return field
 
     def marginals(self, graph: TokenGraph) -> np.ndarray:
-        """The probability of each label for each token. A document passes messages until its beliefs have settled."""
+        """The probability of each label for each token."""
+        return self.infer(graph)[0]
+
+    def infer(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
+        """The :meth:`marginals`, and for each document whether they settled within ``MAX_ROUNDS`` of messages."""
         potentials, lengths = self._potentials(graph), np.diff(graph.bounds)
         lengths, earlier, later = lengths[lengths > 0], graph.earlier, graph.later
         messages, result, active = _silence(potentials, earlier), np.empty_like(potentials), np.arange(graph.bounds[-1])
-        for _ in range(0, MAX_ROUNDS, _ROUNDS_PER_CHECK):
+        for done in range(0, MAX_ROUNDS, _ROUNDS_PER_CHECK):
             if not len(active):
                 break
             firsts, recent = np.cumsum(lengths) - lengths, []
             for remaining in reversed(range(_ROUNDS_PER_CHECK)):
-                messages = self._pass(potentials, firsts, earlier, later, messages)
+                said = self._pass(potentials, firsts, earlier, later, messages)
+                damped = ((old + new) / 2 for old, new in zip(messages, said))
+                messages = said if done < PLAIN_ROUNDS else _Messages(*damped)
                 if remaining < 2:
                     recent.append(_normalised(_beliefs(potentials, earlier, later, messages)))
             result[:, active] = recent[1]
@@ -126,7 +133,7 @@ class SkipChainField:
             staying = tokens, tokens, edges, edges
             messages = _Messages(*(part.take(places, axis=1) for part, places in zip(messages, staying)))
             potentials, lengths, active = potentials.take(tokens, axis=1), lengths[is_open], active[tokens]
-        return result
+        return result, np.diff(np.searchsorted(active, graph.bounds)) == 0
 
     def _potentials(self, graph: TokenGraph) -> np.ndarray:
         scores = np.zeros((graph.features.shape[1], len(self.chain)), np.float32)

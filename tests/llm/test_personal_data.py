@@ -86,3 +86,10 @@ def test_a_tagger_learns_kinds_of_ones_own_and_nothing_from_nothing(table):
     own = fit_tagger(table([*rows, (None, None), ("x", [(None, 0, 1)])], EXAMPLES))
     assert tagged(own, "the badge Zq77y is here", "the table Zq78y is here") == [("badge", "Zq77y")]
     assert tagged(fit_tagger(table([], EXAMPLES)), "Mr. Nobody") == []
+
+
+def test_a_text_whose_beliefs_have_not_settled_is_flagged(tagger, monkeypatch):
+    texts = Texts.of(pa.array(["", "Mrs. Qorva wrote, and Qorva left."]))
+    assert tagger.tag_and_check(texts, 0.6)[1].tolist() == [True, True]
+    monkeypatch.setattr(skip_chain, "TOLERANCE", -1)
+    assert tagger.tag_and_check(texts, 0.6)[1].tolist() == [True, False]
