@@ -118,6 +118,9 @@ class _Matcher:
         for text in np.flatnonzero(np.diff(bounds)):
             own = np.sort(hashes[bounds[text] : bounds[text + 1]])
             sizes[text], registers[text] = np.count_nonzero(opens_run(own)), self.sketcher.registers(own)
+            # Different hashes prove different shingles, but equal ones don't prove equal shingles.
+            if sizes[text] < len(own):
+                sizes[text] = number_rows(shingles[bounds[text] : bounds[text + 1]]).max() + 1
         return sizes, registers
 
 

@@ -98,3 +98,8 @@ def test_few_links_are_first_contracted_in_several_tasks(spark, table, monkeypat
     labels = dict(near_duplicates._components(links).table.collect())
     assert sorted(labels) == list(range(201)) and len(set(labels.values())) == 1
     assert saved[0].selectExpr("spark_partition_id()").distinct().count() == task_count(spark)
+
+
+def test_shingles_whose_hashes_collide_are_counted_apart(documents):
+    one, other = ("".join("ab"[(place.bit_count() + flip) % 2] for place in range(1024)) for flip in (0, 1))
+    assert near_duplicate_groups(documents([f"{one} c d e f {other} c d e f"])).first().n_shingles == 6
