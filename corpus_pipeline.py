@@ -8,6 +8,8 @@ columns of ``documents``; other columns of ``docs`` are dropped, whatever their
 
 import logging
 import uuid
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,21 +31,26 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 JOURNAL_SCHEMA = "stage STRING, input STRING, table STRING, documents LONG"
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, labelled: DataFrame | None = None, wanted: Sequence[str] = ()
+) -> DataFrame:
     """Drop the documents whose language can't be told with confidence, null and letterless texts among them.
 
-    The languages are those that ``lang`` names anywhere in ``docs``, and ``source`` serves as the host. A null ``lang``
-    is filled in. Repeated rows stay or go together.
+    The languages are learned from ``labelled`` (text, lang), by default from ``docs`` themselves, and only the
+    ``wanted`` ones stay, by default all. Without any label nothing can be told, and every text with letters stays, as
+    'und'. ``source`` serves as the host, and a null ``lang`` is filled in. Repeated rows stay or go together, and a
+    very long text is judged whole.
     """
+    model = fit_text_model(docs if labelled is None else labelled)
     addressed = docs.select(*DOCUMENT_COLUMNS, F.col("source").alias("url"))
-    kept = identify_languages(addressed, fit_text_model(docs), keep=DOCUMENT_COLUMNS).where("kept")
+    kept = identify_languages(addressed, model, wanted or None, keep=DOCUMENT_COLUMNS).where("kept")
     return kept.withColumn("lang", F.coalesce("lang", "language")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest ``doc_id`` of each group of near duplicates, by five-word shingles at a similarity of 0.8.
 
-    One of repeated rows stays. Null and blank texts belong to no group, and stay.
+    One of repeated rows stays. Null and blank texts belong to no group, and stay. Very long texts are compared whole.
     """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), threshold=0.8, shingle_words=5)
 
@@ -51,14 +58,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each document that holds ten consecutive words of an item of ``benchmark``, or a shorter item whole.
 
-    The whole document goes, since what surrounds a test question often gives its answer away. Null texts stay.
+    The whole document goes, since what surrounds a test question often gives its answer away. Null texts stay, and
+    very long ones are searched whole.
     """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return decontaminate(docs, benchmark, keep=DOCUMENT_COLUMNS).where("NOT contaminated").select(*DOCUMENT_COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in the place of every credential, and update ``n_chars``. Other texts and nulls are unchanged."""
+    """Put a marker in the place of every credential, and update ``n_chars``. Other texts and nulls are unchanged.
+
+    A very long text is scanned whole.
+    """
     located = docs.select(*DOCUMENT_COLUMNS, F.col("source").alias("path"))
     scanned = scan_secrets(located, fit_secret_forest(starter_findings(spark)), keep=DOCUMENT_COLUMNS)
     redacted = F.when(F.col("n_secrets") > 0, F.col("redacted_text"))
@@ -67,7 +78,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids`` and ``n_tokens``, none for null; ``round_trips`` says that they decode to its text."""
+    """Each row's ``token_ids`` and ``n_tokens``, none for null; ``round_trips`` says that they decode to its text.
+
+    A very long text gives one long list of ids.
+    """
     signed = docs.select(*DOCUMENT_COLUMNS, F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
     encoded = encode_texts(signed, Tokenizer.load(spark), round_trip=True, keep=["doc_id", "lang", "source", "digest"])
     round_trips = F.sha2("decoded_text", 256) == F.col("digest")
@@ -91,12 +105,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def prepare_corpus(spark: SparkSession, out: Output, *, data_dir: str) -> Report:
+def prepare_corpus(
+    spark: SparkSession, out: Output, *, data_dir: str, labelled: str = "", wanted: Sequence[str] = ()
+) -> Report:
     """Take ``documents`` through all stages, keep each stage's table, and report how many documents it holds.
 
+    A raw crawl has no ``lang``. Give it a Parquet table of ``labelled`` texts (text, lang), and the ``wanted`` codes.
+
     A journal in the output folder lists the finished stages, so a run that was cut off goes on after the last of them
-    when it is started again. What the interrupted stage had written is left in place and never read. The tables in
-    ``data_dir`` must not change in between, and an output folder that belongs to another ``data_dir`` is refused.
+    when it is started again. What the interrupted stage had written is left in place and never read. The tables and
+    options must not change in between, and an output folder that belongs to another ``data_dir`` is refused.
     """
     journal = out.path("journal.parquet")
 
@@ -107,6 +125,8 @@ def prepare_corpus(spark: SparkSession, out: Output, *, data_dir: str) -> Report
     finished, source = record(), data_dir.rstrip("/")
     docs = spread(read_corpus_table(spark, data_dir, "documents"))
     for name, stage in STAGES:
+        if stage is keep_known_languages:
+            stage = partial(stage, labelled=spark.read.parquet(labelled) if labelled else None, wanted=wanted)
         if name not in finished:
             attempt = f"{name}-{uuid.uuid4().hex}"
             written = out.table(attempt, stage(spark, docs, data_dir))
