@@ -1,5 +1,8 @@
 """Text decides where it can, and markup, suffix and host where it cannot. The addresses are made up."""
 
+import math
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +85,23 @@ def test_held_out_documents_get_their_language(spark, medium_tables):
     trained = fit_text_model(docs.where(~is_held_out))
     rows = identify_languages(docs.where(is_held_out), trained, keep=["lang"]).collect()
     assert sum(row.kept and row.language == row.lang for row in rows) > 0.98 * len(rows)
+
+
+def test_likelihoods_equal_those_of_plain_trigram_counts(table):
+    def trigrams(text: str) -> list[str]:
+        padded = f" {text} "
+        return [padded[place : place + 3] for place, letter in enumerate(text) if letter != " "]
+
+    samples, text = {"aa": "the cat sat on the mat", "bb": "el gato se sentó"}, "the gato sat"
+    model, ratios = fit_text_model(table(samples.items(), "lang STRING, text STRING")), []
+    for counts in (Counter(trigrams(sample)) for sample in samples.values()):
+        escape = len(counts) / (len(counts) + counts.total())
+        shares = (counts[trigram] / counts.total() for trigram in trigrams(text))
+        ratios.append(math.prod((1 - escape) * share * 2**16 + escape for share in shares) ** (1 / 3))
+    (row,) = identify_languages(table([(1, text)], "doc_id LONG, text STRING"), model).collect()
+    assert (row.language, row.confidence) == ("aa", pytest.approx(ratios[0] / (sum(ratios) + 1), rel=1e-5))
+
+
+def test_equal_posteriors_go_to_the_first_language(table, documents):
+    model = fit_text_model(table([("zz", "same words"), ("aa", "same words")], "lang STRING, text STRING"))
+    assert identify_languages(documents(["same words"]), model).first().language == "aa"

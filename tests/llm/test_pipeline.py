@@ -85,3 +85,13 @@ def test_a_job_refuses_the_output_folder_of_other_tables(spark, table, folder, o
     table(ROWS[:1], SCHEMAS["documents"]).write.parquet(str(tmp_path / "other" / "documents.parquet"))
     with pytest.raises(ValueError, match="holds the results of"):
         corpus_pipeline.prepare_corpus(spark, out, data_dir=str(tmp_path / "other"))
+
+
+def test_a_crawl_without_languages_is_filtered_by_a_labelled_table(spark, table, folder, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    samples = [("the weather is rather nice there " * 20, "en"), ("das wetter ist dort sehr schön " * 20, "de")]
+    table(samples, "text STRING, lang STRING").write.parquet(str(tmp_path / "known"))
+    texts = ["there the weather is nice", "dort ist das wetter schön", "qzx vvkq jjxz qqkz xzqj"]
+    data_dir = folder([(number, text, None, None, len(text)) for number, text in enumerate(texts)])
+    report = corpus_pipeline.prepare_corpus(spark, out, data_dir=data_dir, labelled=f"{tmp_path}/known", wanted=["en"])
+    assert [(row.doc_id, row.lang) for row in spark.read.parquet(report["tokens"]).collect()] == [(0, "en")]
