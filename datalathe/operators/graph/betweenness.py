@@ -1,4 +1,4 @@
-"""Betweenness centrality of vertices and edges, estimated from a uniform sample of sources."""
+"""Betweenness centrality of vertices and edges: exact on a graph's trees, and sampled on what remains."""
 
 import logging
 from collections.abc import Iterator
@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.operators.graph.distances import sample_sources
-from datalathe.operators.graph.messages import STEPS_PER_CHECKPOINT, Adjacency, adjacency_of
+from datalathe.operators.graph.messages import Adjacency, adjacency_of, kept, own, until_quiet
 from datalathe.operators.graph.structure import Graph
+from datalathe.operators.joins import Lookup
 from datalathe.runtime import checkpoint, checkpoint_measuring
 
 logger = logging.getLogger(__name__)
 
-_SEARCH_KEY = ["source_no", "vertex"]
+LEVELS_PER_SUM = 32
 _ENDS = ["low_vertex", "high_vertex"]
 
 
@@ -24,72 +25,120 @@ def betweenness(graph: Graph, sources: int = 256, seed: int = 0) -> DataFrame:
 
     The rows have ``kind`` 'vertex' or 'edge', the ends ``vertex_a`` and ``vertex_b``, and ``betweenness``.
 
-    This is Brandes's (2001) algorithm from up to ``sources`` vertices of every component; smaller components are exact.
-    A path credits its parts in proportion to their distance from the source, which is unbiased and keeps the neighbours
-    of a source from being overrated (Geisberger, Sanders and Schultes 2008). The tasks share out the vertices, and all
-    searches advance together by joins.
+    Trees are peeled off first: their values follow from their sizes, and each leaves its ``mass`` at the vertex from
+    which it hung (Baglioni, Geraci, Pellegrini and Lastres 2012). The core is searched by Brandes's (2001) algorithm
+    for up to ``sources`` vertices of every component; smaller components are exact. A path credits its parts in
+    proportion to their distance from the source, which is unbiased and keeps the neighbours of a source from being
+    overrated (Geisberger, Sanders and Schultes 2008). All searches advance together, in one message per edge and level.
     """
     if graph.by:
         raise ValueError("betweenness takes one graph at a time")
     graph = Graph(checkpoint(graph.edges.select(*_ENDS)))
-    vertices = sample_sources(graph, sources, seed)
-    starts, size = vertices.where("source_no IS NOT NULL"), vertices.count()
-    credits = vertices.selectExpr("vertex AS vertex_a", "vertex AS vertex_b", "0D AS credit")
-    credits = credits.union(graph.edges.selectExpr(*_ENDS, "0D"))
-    with adjacency_of(graph, rows_per_vertex=sources // 4 + 1) as adjacency:
-        to_vertex = "vertex, vertex, level * flow"
-        to_edge = "least(vertex, sender), greatest(vertex, sender), (level + 0.5D) * flow"
-        for flows in batched(_flows(adjacency, _levels(adjacency, starts)), STEPS_PER_CHECKPOINT):
-            earned = reduce(DataFrame.union, flows).selectExpr(f"stack(2, {to_vertex}, {to_edge})")
-            credits = checkpoint(_summed(credits.union(earned)))
-    share = (F.col("credit") / max(1.0, size * (size - 1) / 2)).alias("betweenness")
+    vertices = Lookup(_peeled(graph, sample_sources(graph, sources, seed)), ["vertex"])
+    edges = vertices.attach_to_pairs(graph.edges.toDF("vertex1", "vertex2"))
+    leaf = "if(least(peeled1, peeled2) = peeled1, mass1, if(peeled2 IS NULL, 0, mass2))"
+    edges = checkpoint(edges.selectExpr("vertex1", "vertex2", f"{leaf} * (component_size1 - {leaf}) AS credit"))
+    among_branches = "((mass - 1) * (mass - 1) - squares) / 2 + (mass - 1) * (component_size - mass) AS credit"
+    credits = vertices.table.selectExpr("vertex AS vertex_a", "vertex AS vertex_b", among_branches).union(edges)
+
+    core = Graph(edges.where("credit = 0").drop("credit").toDF(*_ENDS))
+    with adjacency_of(core, rows_per_vertex=sources // 16 + 1) as adjacency:
+        masses = checkpoint(vertices.table.where("degree > 1").repartition("vertex"))
+        for levels in batched(_with_worths(adjacency, _levels(adjacency, masses), masses), LEVELS_PER_SUM):
+            earned = _credits(adjacency, *(reduce(DataFrame.union, side) for side in zip(*levels)))
+            by_ends = credits.union(earned).groupBy("vertex_a", "vertex_b")
+            credits = checkpoint(by_ends.agg(F.sum("credit").alias("credit")))
+    share = (F.col("credit") / max(1.0, vertices.row_count * (vertices.row_count - 1) / 2)).alias("betweenness")
     return credits.select(F.expr("if(vertex_a = vertex_b, 'vertex', 'edge') AS kind"), "vertex_a", "vertex_b", share)
 
 
-def _summed(credits: DataFrame) -> DataFrame:
-    return credits.groupBy("vertex_a", "vertex_b").agg(F.sum("credit").alias("credit"))
+def _peeled(graph: Graph, sampled: DataFrame) -> DataFrame:
+    """Every vertex after leaves were removed until none was left, with the step at which it was ``peeled`` itself.
+
+    It has the ``mass`` and the ``sources`` of its tree, the ``squares`` of its branches' masses, and its last
+    ``degree``.
+    """
+
+    def from_leaves(value: str) -> str:
+        return f"if({own('degree')} > 1, sum(if(sender = vertex, 0, {value})), 0)"
+
+    merges = [
+        *kept("weight", "component_size"),
+        f"{own('step')} + 1 AS step",
+        f"if({own('degree')} = 1, {own('step')}, {own('peeled')}) AS peeled",
+        f"if({own('degree')} = 1, 0, {own('degree')} - {from_leaves('1')}) AS degree",
+        f"{own('mass')} + {from_leaves('mass')} AS mass",
+        f"{own('squares')} + {from_leaves('mass * mass')} AS squares",
+        "flatten(collect_list(if(size(sources) > 0, sources, NULL))) AS sources",
+    ]
+    fresh = "array_compact(array(source_no)) AS sources", "0 AS step", "int(NULL) AS peeled", "1D AS mass", "0D squares"
+    with adjacency_of(graph) as adjacency:
+        state = sampled.join(adjacency.vertices, "vertex").selectExpr("*", *fresh)
+        return until_quiet(state, lambda state: adjacency.gather(state, *merges, active="degree = 1"), "degree = 1")
+
+
+def _sent(adjacency: Adjacency, state: DataFrame) -> DataFrame:
+    return adjacency.send(state).where("sender != vertex")
 
 
-def _by_vertex(searches: DataFrame) -> DataFrame:
-    """One row per vertex. Its sources all lie in its component, so they have one ``weight``."""
-    listed = F.collect_list(F.struct("source_no", "paths")).alias("searches")
-    return searches.repartition("vertex").groupBy("vertex").agg(F.max("weight").alias("weight"), listed)
+def _delivered(adjacency: Adjacency, messages: DataFrame) -> DataFrame:
+    """Messages travel whole. Only where there are hubs are they added up per search before they are shuffled."""
+    return messages if adjacency.hubs is not None else messages.repartition("vertex")
 
 
-def _by_search(level: DataFrame, *columns: str) -> DataFrame:
-    """One row per vertex and source, the form in which messages to a hub are combined or spread over tasks."""
-    return level.selectExpr("vertex", "weight", "inline(searches)", *columns)
+def _by_vertex(searches: DataFrame, value: str) -> DataFrame:
+    """One row per vertex, with a map from each ``source_no`` to its ``value``."""
+    return searches.groupBy("vertex").agg(F.expr(f"map_from_entries(collect_list((source_no, {value}))) AS {value}"))
 
 
-def _levels(adjacency: Adjacency, starts: DataFrame) -> list[DataFrame]:
-    """For each distance, a row per vertex with the ``searches`` that reach it there and their numbers of ``paths``."""
-    levels = [checkpoint(_by_vertex(starts.selectExpr(*_SEARCH_KEY, "weight", "1D AS paths")))]
-    merges = [F.expr(merge) for merge in ("max(weight) AS weight", "sum(paths) AS paths", "any(visited) AS visited")]
+def _levels(adjacency: Adjacency, masses: DataFrame) -> list[DataFrame]:
+    """For each distance, a row per vertex with the numbers of shortest ``paths`` of the searches that arrive there."""
+    starts = masses.selectExpr("vertex", "explode(sources) AS source_no", "1D AS paths")
+    levels = [checkpoint(_by_vertex(starts, "paths"))]
     while True:
-        reached = _by_search(adjacency.send(levels[-1]), "sender = vertex AS visited")
+        messages = adjacency.send(levels[-1]).selectExpr("vertex", "paths", "sender = vertex AS visited")
         # In an undirected graph a search can run back only into its last two levels.
         if len(levels) > 1:
-            reached = reached.union(_by_search(levels[-2], "true AS visited"))
-        reached = reached.groupBy(*_SEARCH_KEY).agg(*merges).where("NOT visited")
-        level, size = checkpoint_measuring(_by_vertex(reached), rows=F.count("*"))
+            messages = messages.union(levels[-2].withColumn("visited", F.lit(True)))
+        reached = _delivered(adjacency, messages).selectExpr("vertex", "visited", "explode(paths) AS (source_no, n)")
+        reached = reached.groupBy("vertex", "source_no").agg(F.expr("sum(n) AS paths"), F.expr("any(visited) visited"))
+        level, size = checkpoint_measuring(_by_vertex(reached.where("NOT visited"), "paths"), rows=F.count("*"))
         if not size["rows"]:
             return levels
         logger.info("the searches reached %d vertices at distance %d", size["rows"], len(levels))
         levels.append(level)
 
 
-def _flows(adjacency: Adjacency, levels: list[DataFrame]) -> Iterator[DataFrame]:
-    """From the deepest level up, the ``flow`` from each ``vertex`` at a ``level`` to each ``sender`` just below it.
+def _with_worths(
+    adjacency: Adjacency, levels: list[DataFrame], masses: DataFrame
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """From the deepest level up: its ``worths``, and the ``paths`` of the one above, both under the latter's number.
 
-    The flow sums, over all targets, the share of shortest paths that take the edge, divided by the path's length.
+    A worth is what one shortest path to the vertex earns: over all targets, its share of their paths by their length.
     """
-    below = None
+    onward = levels[0].selectExpr("vertex", "paths AS worth").limit(0)
     for number in reversed(range(1, len(levels))):
-        worths = _by_search(levels[number]).selectExpr(*_SEARCH_KEY, f"weight / ({number} * paths) AS worth")
-        if below is not None:
-            onward = worths.union(below.select(*worths.columns))
-            worths = onward.groupBy(*_SEARCH_KEY).agg(F.expr("sum(worth) AS worth"))
-        arriving = adjacency.send(worths).where("sender != vertex")
-        met = arriving.join(_by_search(levels[number - 1]).hint("shuffle_hash"), _SEARCH_KEY)
-        below = checkpoint(met.select(*_SEARCH_KEY, "sender", "worth", "paths"))
-        yield below.selectExpr("vertex", "sender", f"{number - 1} AS level", "paths * worth AS flow")
+        earned = f"mass * weight / ({number} * count) + nvl(try_element_at(worth, source_no), 0)"
+        weighed = levels[number].join(masses.hint("shuffle_hash"), "vertex").join(onward, "vertex", "left")
+        worths = weighed.selectExpr("vertex", f"transform_values(paths, (source_no, count) -> {earned}) AS worths")
+        both = [side.withColumn("level", F.lit(number - 1)) for side in (checkpoint(worths), levels[number - 1])]
+        yield both
+        passed = _passed(adjacency, *(side.drop("level") for side in both))
+        onward = _by_vertex(passed.groupBy("vertex", "source_no").agg(F.expr("sum(worth) AS worth")), "worth")
+
+
+def _passed(adjacency: Adjacency, worths: DataFrame, above: DataFrame) -> DataFrame:
+    """Each ``worth`` that a ``sender`` passes to a ``vertex`` just above it in a search, with its ``flow``."""
+    arriving, keys = _sent(adjacency, worths), above.drop("paths").columns
+    if adjacency.hubs is None:
+        met = arriving.join(above.hint("shuffle_hash"), keys)
+    else:
+        met = Lookup(above, keys).attach_to(arriving, "inner")
+    searches = met.selectExpr(*keys, "sender", "paths", "explode(worths) AS (source_no, worth)")
+    return searches.withColumn("flow", F.expr("worth * try_element_at(paths, source_no)")).where("flow IS NOT NULL")
+
+
+def _credits(adjacency: Adjacency, worths: DataFrame, above: DataFrame) -> DataFrame:
+    flows = _passed(adjacency, worths, above).groupBy("vertex", "level", "sender").agg(F.expr("sum(flow) AS flow"))
+    to_edge = "least(vertex, sender), greatest(vertex, sender), (level + 0.5D) * flow"
+    return flows.selectExpr(f"stack(2, vertex, vertex, level * flow, {to_edge})")

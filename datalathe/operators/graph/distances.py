@@ -22,12 +22,14 @@ _DEPTH_BITS = 23
 def sample_sources(graph: Graph, count: int, seed: int) -> DataFrame:
     """Every ``vertex``, up to ``count`` of each component drawn uniformly and given a ``source_no`` from 0.
 
-    ``weight`` is the number of the component's vertices that each of its sources stands for.
+    ``weight`` is how many of the ``component_size`` vertices each of its sources stands for.
     """
     vertices, component = component_labels(graph).withColumnRenamed("label", "component"), [*graph.by, "component"]
-    weights = vertices.groupBy(*component).agg(F.greatest(F.count("*") / count, F.lit(1.0)).alias("weight"))
+    sizes = vertices.groupBy(*component).agg(F.count("*").alias("component_size"))
+    weights = sizes.withColumn("weight", F.greatest(F.col("component_size") / count, F.lit(1.0)))
     numbered = _numbered_sources(vertices, graph, [random_order("vertex", seed=seed + 1)], count)
-    return checkpoint(lookup_join(numbered, weights, component).select(*graph.vertex_key, "source_no", "weight"))
+    weighed = lookup_join(numbered, weights, component)
+    return checkpoint(weighed.select(*graph.vertex_key, "source_no", "weight", "component_size"))
 
 
 def distance_histogram(graph: Graph, source_words: int = 15, seed: int = 0) -> DataFrame:
