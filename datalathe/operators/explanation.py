@@ -4,6 +4,7 @@
 batch of rows, and shuffle nothing but partial sums.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from itertools import combinations
 
@@ -17,13 +18,13 @@ from datalathe.functions.numeric import PROBABILITY_CLIP
 from datalathe.functions.vectors import from_matrix, row_blocks, to_matrix
 from datalathe.operators.classifiers import Predictor
 from datalathe.operators.ordering import uniform_sample
-from datalathe.runtime import task_count
 
 BACKGROUND_CANDIDATES = 4096
 # The width of the local surrogates' kernel, in standard deviations per feature (Ribeiro, Singh and Guestrin 2016).
 KERNEL_WIDTH = 0.75
 COMPARED_FEATURES = 5
-MIN_CYCLE_ROWS = 500
+# A cycle has this many times as many rows as there are cycles, so both grow with the table.
+CYCLE_ROWS_PER_CYCLE = 90
 
 
 def permutation_importance(
@@ -31,8 +32,8 @@ def permutation_importance(
 ) -> DataFrame:
     """Per ``model`` and ``feature_no``: the mean log loss before and after shuffling the feature, and its increase.
 
-    The shuffle is a true permutation of all rows. They are dealt at random into one cycle per task, and each takes the
-    value of the row before it.
+    The shuffle is a true permutation of all rows. They are dealt at random into cycles, a task for each, and each row
+    takes the value of the one before it. The permutation depends on the keys and the seed alone.
     """
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,9 +45,9 @@ def permutation_importance(
                 base = _summed_log_loss(is_positive, predict(np.asfortranarray(features)))
                 yield pa.record_batch({"model": [model], "n": [len(batch)], "base": [base], "extra": [shuffled - base]})
 
-    tasks = min(task_count(rows.sparkSession), max(1, rows.count() // MIN_CYCLE_ROWS))
-    order = random_order(key, seed=seed)
-    cycles = rows.repartition(tasks, order).sortWithinPartitions(order, key).select(label, "features")
+    tasks, order = max(1, math.isqrt(rows.count() // CYCLE_ROWS_PER_CYCLE)), random_order(key, seed=seed)
+    dealt = rows.repartitionById(tasks, F.pmod(order, F.lit(tasks)).cast("int"))
+    cycles = dealt.sortWithinPartitions(order, key).select(label, "features")
     sums = cycles.mapInArrow(losses, "model STRING, n BIGINT, base DOUBLE, extra ARRAY<DOUBLE>")
     return (
         sums.select("model", "n", "base", F.posexplode("extra").alias("feature_no", "extra"))

@@ -69,7 +69,7 @@ def test_shuffling_keeps_every_value_exactly_once(table):
 
 
 def test_values_move_once_each_across_batches_and_cycles(spark, table, monkeypatch):
-    monkeypatch.setattr(explanation, "MIN_CYCLE_ROWS", 20)
+    monkeypatch.setattr(explanation, "CYCLE_ROWS_PER_CYCLE", 6)
     cells = [(number, 1, [(number + 1) / 120] * 2) for number in range(100)]
     models = {"echo": lambda rows: rows[:, 0], "moved": lambda rows: np.where(rows[:, 0] == rows[:, 1], 0.5, 0.25)}
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
@@ -134,3 +134,12 @@ def test_local_surrogates_of_the_network_point_at_elevation(cells, models):
     rows = cells.local_surrogates(models["neural"]).toPandas()
     assert len(rows) == cells.test.count() and (rows.top_feature == "elevation").mean() > 0.9
     assert rows.local_fit.median() > 0.7 and 0.5 < rows.stability.mean() <= 1
+
+
+def test_the_permutation_does_not_depend_on_the_sessions_partitions(spark, table):
+    rows = table([(n, n % 2, [0.1 + 0.8 * (n % 2)]) for n in range(3000)], "id INT, y INT, features ARRAY<DOUBLE>")
+    found = []
+    for partitions in ("2", "16"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            found.append(explanation.permutation_importance(rows, "id", "y", {"echo": lambda own: own[:, 0]}).first())
+    assert found[0].importance == pytest.approx(found[1].importance, abs=1e-12) and found[0].importance > 0.9
