@@ -22,6 +22,8 @@ from datalathe.runtime import broadcast_model
 # The dependency roles whose spans are each type of phrase. A 'VP' runs from a verb to the end of its span.
 PHRASE_ROLES = {"NP": ["nsubj", "obj"], "PP": ["obl", "nmod"], "S": ["root", "advcl", "parataxis"]}
 PHRASE_TYPES = [*PHRASE_ROLES, "VP"]
+# Rarer clues and actions stem mostly from wrong annotations, and would make the model many times as large.
+MIN_CLUES, MIN_ACTION_SHARE = 6, 0.001
 # A token's label has a bit for each type of phrase, and one for punctuation, which widens no span.
 _VERB_BIT, _PUNCTUATION_BIT = len(PHRASE_ROLES), len(PHRASE_TYPES)
 # An action is a move plus this many times a label.
@@ -61,7 +63,8 @@ class PhraseParser:
         label = sum(F.when(mark, 1 << bit).otherwise(0) for bit, mark in enumerate(marks))
         known = tokens.withColumn("label", label).fillna({"head_no": -1}).drop("pos")
         sentences = _sentences(with_tags(tagger, known, key), key, "head_no", "label").select("entries")
-        chooser = Labeller.fit(sentences.mapInArrow(_right_steps, "clues ARRAY<STRING>, action STRING"), "action")
+        steps = sentences.mapInArrow(_right_steps, "clues ARRAY<STRING>, action STRING")
+        chooser = Labeller.fit(steps, "action", MIN_CLUES, MIN_ACTION_SHARE)
 
         clues, weights = chooser.weights()
         clues = np.array(clues, np.int64)
