@@ -249,7 +249,7 @@ def test_language_jobs(run, text_file, small_tables):
 
     report, _ = run("explore-words", vocabulary=vocabulary, seeds="king", positive=["woman", "king"], negative="man")
     assert {row["question"]: row["word"] for row in report["best"]} == {"king": "queen", "woman+king-man": "queen"}
-    assert run("link-neighbors", vectors=f"{small_tables}/embeddings.parquet", count=2)[0] == {"links": 1000}
+    assert run("link-neighbors", vectors=f"{small_tables}/embeddings.parquet", count=2)[0]["links"] == 1000
     assert len(run("find-topics", documents=f"{small_tables}/documents.parquet", topics=2)[0]["topics"]) == 2
 
 
@@ -287,6 +287,47 @@ def test_photo_jobs(run, text_file, tmp_path, small_tables):
     assert report["splits"][0]["accuracy"] > 0.9 and (folder / "last_layer").exists()
 
 
+def test_terms_are_weighed_and_factorised(run, as_csv):
+    documents = as_csv("documents", where="doc_id < 30")
+    report, folder = run("weigh-terms", documents=documents)
+    assert report == {"documents": 30, "weights": len(result(folder, "weights"))}
+    report, _ = run("factorise-topics", documents=documents, topics=2)
+    assert [len(terms) for terms in report["topics"]] == [10, 10] and report["converged"]
+
+
+def test_a_stored_index_answers_later_phrases(run, as_csv, small_tables):
+    old, new = (as_csv("review_phrases", where=f"phrase_id % 2 = {side}", columns="phrase_id phrase") for side in "01")
+    vocabulary = f"{small_tables}/vocabulary.parquet"
+    _, folder = run("build-index", items=old, vocabulary=vocabulary, count=3)
+    report, folder = run("search-index", index=folder / "index", items=new, vocabulary=vocabulary)
+    assert report["links"] == 3 * len(result(folder, "queries")) and report["recall"] >= 0.9
+
+
+def test_the_chosen_window_is_saved_and_applied(run, small_tables):
+    log = f"{small_tables}/connection_log.parquet"
+    report, folder = run("compare-windows", log=log, cutoff="2023-02-03", minutes=[30, 600])
+    _, applied = run("predict-failures", log=log, model=folder / "model.json")
+    chosen = result(folder, "predictions").query("is_best")
+    assert set(chosen.window_minutes) == {report["best_minutes"]}
+    assert len(chosen.merge(result(applied, "predictions"))) == len(chosen)
+
+
+def test_a_saved_ensemble_repeats_its_predictions(run, as_csv):
+    table = as_csv("forest_cover", columns="cell_id elevation slope cover_type")
+    report, folder = run("train-ensemble", table=table, folds=2, bags=1)
+    assert len(report["trials"]) == 9 and sum(trial["chosen"] for trial in report["trials"]) == 3
+    _, applied = run("apply-ensemble", table=table, models=folder / "models")
+    tested = result(folder, "predictions")
+    assert len(tested.merge(result(applied, "predictions"))) == len(tested) > 0
+
+
+def test_bridges_and_page_parts(run, small_tables, tmp_path):
+    (tmp_path / "edges.txt").write_text("1 2\n2 3\n3 1\n3 4\n4 5\n")
+    report, _ = run("find-bridges", edges=tmp_path / "edges.txt")
+    assert report["bridges"] == 2 and report["most_critical"][0] == {"low_vertex": 3, "high_vertex": 4, "cut_off": 2}
+    assert min(run("split-pages", pages=f"{small_tables}/pages.parquet")[0].values()) > 0
+
+
 def test_the_guide_names_every_job_and_query():
     guide = "".join((Path(__file__).parents[1] / name).read_text() for name in ("README.md", "docs/queries.md"))
     names = [*available_queries(), *(job.__name__.replace("_", "-") for job in JOBS)]
