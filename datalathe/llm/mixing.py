@@ -228,13 +228,9 @@ def _drawn_slots(sources: Lookup, blocks_per_shard: int, seed: int) -> DataFrame
     met = slots.withColumn("run", F.expr(f"ticket div {width}")).join(drawing.select("*", runs), "run")
     won = met.where("ticket - quota_before BETWEEN 0 AND quota - 1")
     won = scratch_table(won.select("shard", "slot", "origin", "quota"))
+    numbered = with_position(won, ["shard", "slot"], ["origin"]).withColumnRenamed("position", "draw")
 
-    counts = won.groupBy("origin", "shard").agg(F.count("*").alias("drawn"))
-    counts = scratch_table(with_running_totals(counts, ["shard"], ["drawn"], ["origin"]))
-    draw = F.expr("drawn_before + row_number() OVER (PARTITION BY origin, shard ORDER BY slot) - 1")
-    numbered = won.join(counts, ["origin", "shard"]).withColumn("draw", draw)
-
-    totals = drawing.join(counts.groupBy("origin").agg(F.sum("drawn").alias("drawn")), "origin", "left")
+    totals = drawing.join(won.groupBy("origin").agg(F.count("*").alias("drawn")), "origin", "left")
     short = totals.fillna({"drawn": 0}).where("drawn < quota")
     owed = short.selectExpr("origin", "explode(sequence(drawn, quota - 1)) AS draw", "drawn", "quota")
     owed = with_position(owed, [F.expr("(draw - drawn + 0.5D) / (quota - drawn)"), "origin"])
