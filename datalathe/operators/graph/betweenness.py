@@ -1,22 +1,37 @@
-"""Betweenness centrality of vertices and edges: exact on a graph's trees, and sampled on what remains."""
+"""Betweenness centrality of vertices and edges, estimated from a uniform sample of sources.
 
-import logging
-from collections.abc import Iterator
-from functools import reduce
-from itertools import batched
+The arcs are dealt into tiles once. A level of all searches is then a single join of the tiles with one message per
+arc, which lists the sources that pass along it, and several levels run in one job. The arcs of a hub lie in many tiles,
+so what is sent to it is added up by Spark and handed to all of them.
+"""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from datalathe.functions.hashing import random_bucket
+from datalathe.functions.vectors import from_matrix
+from datalathe.operators.graph import messages
 from datalathe.operators.graph.distances import sample_sources
-from datalathe.operators.graph.messages import Adjacency, adjacency_of, kept, own, until_quiet
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import Lookup
-from datalathe.runtime import checkpoint, checkpoint_measuring
+from datalathe.runtime import cached, checkpoint, checkpoint_measuring
 
 logger = logging.getLogger(__name__)
 
-LEVELS_PER_SUM = 32
+LEVELS_PER_JOB = 7
+# The tiles use every core once each has the smaller number of arcs times sources, and never have more than the larger.
+CELLS_PER_TILE = (750_000, 8_000_000)
+# A row's ``level`` is the distance at which its sources reach its vertex, or else tells what kind of row it is.
+_MESSAGE, _MESSAGE_TO_HUB, _CREDIT = -1, -2, -3
+_ROW = ["tile", "level", "vertex", "sender", "weight", "sources", "values"]
 _ENDS = ["low_vertex", "high_vertex"]
 
 
@@ -25,120 +40,161 @@ def betweenness(graph: Graph, sources: int = 256, seed: int = 0) -> DataFrame:
 
     The rows have ``kind`` 'vertex' or 'edge', the ends ``vertex_a`` and ``vertex_b``, and ``betweenness``.
 
-    Trees are peeled off first: their values follow from their sizes, and each leaves its ``mass`` at the vertex from
-    which it hung (Baglioni, Geraci, Pellegrini and Lastres 2012). The core is searched by Brandes's (2001) algorithm
-    for up to ``sources`` vertices of every component; smaller components are exact. A path credits its parts in
-    proportion to their distance from the source, which is unbiased and keeps the neighbours of a source from being
-    overrated (Geisberger, Sanders and Schultes 2008). All searches advance together, in one message per edge and level.
+    This is Brandes's (2001) algorithm from up to ``sources`` vertices of every component; smaller components are exact.
+    A path credits its parts in proportion to their distance from the source, which is unbiased and keeps the neighbours
+    of a source from being overrated (Geisberger, Sanders and Schultes 2008).
     """
     if graph.by:
         raise ValueError("betweenness takes one graph at a time")
-    graph = Graph(checkpoint(graph.edges.select(*_ENDS)))
-    vertices = Lookup(_peeled(graph, sample_sources(graph, sources, seed)), ["vertex"])
-    edges = vertices.attach_to_pairs(graph.edges.toDF("vertex1", "vertex2"))
-    leaf = "if(least(peeled1, peeled2) = peeled1, mass1, if(peeled2 IS NULL, 0, mass2))"
-    edges = checkpoint(edges.selectExpr("vertex1", "vertex2", f"{leaf} * (component_size1 - {leaf}) AS credit"))
-    among_branches = "((mass - 1) * (mass - 1) - squares) / 2 + (mass - 1) * (component_size - mass) AS credit"
-    credits = vertices.table.selectExpr("vertex AS vertex_a", "vertex AS vertex_b", among_branches).union(edges)
-
-    core = Graph(edges.where("credit = 0").drop("credit").toDF(*_ENDS))
-    with adjacency_of(core, rows_per_vertex=sources // 16 + 1) as adjacency:
-        masses = checkpoint(vertices.table.where("degree > 1").repartition("vertex"))
-        for levels in batched(_with_worths(adjacency, _levels(adjacency, masses), masses), LEVELS_PER_SUM):
-            earned = _credits(adjacency, *(reduce(DataFrame.union, side) for side in zip(*levels)))
-            by_ends = credits.union(earned).groupBy("vertex_a", "vertex_b")
-            credits = checkpoint(by_ends.agg(F.sum("credit").alias("credit")))
-    share = (F.col("credit") / max(1.0, vertices.row_count * (vertices.row_count - 1) / 2)).alias("betweenness")
-    return credits.select(F.expr("if(vertex_a = vertex_b, 'vertex', 'edge') AS kind"), "vertex_a", "vertex_b", share)
-
-
-def _peeled(graph: Graph, sampled: DataFrame) -> DataFrame:
-    """Every vertex after leaves were removed until none was left, with the step at which it was ``peeled`` itself.
-
-    It has the ``mass`` and the ``sources`` of its tree, the ``squares`` of its branches' masses, and its last
-    ``degree``.
-    """
-
-    def from_leaves(value: str) -> str:
-        return f"if({own('degree')} > 1, sum(if(sender = vertex, 0, {value})), 0)"
-
-    merges = [
-        *kept("weight", "component_size"),
-        f"{own('step')} + 1 AS step",
-        f"if({own('degree')} = 1, {own('step')}, {own('peeled')}) AS peeled",
-        f"if({own('degree')} = 1, 0, {own('degree')} - {from_leaves('1')}) AS degree",
-        f"{own('mass')} + {from_leaves('mass')} AS mass",
-        f"{own('squares')} + {from_leaves('mass * mass')} AS squares",
-        "flatten(collect_list(if(size(sources) > 0, sources, NULL))) AS sources",
-    ]
-    fresh = "array_compact(array(source_no)) AS sources", "0 AS step", "int(NULL) AS peeled", "1D AS mass", "0D squares"
-    with adjacency_of(graph) as adjacency:
-        state = sampled.join(adjacency.vertices, "vertex").selectExpr("*", *fresh)
-        return until_quiet(state, lambda state: adjacency.gather(state, *merges, active="degree = 1"), "degree = 1")
-
-
-def _sent(adjacency: Adjacency, state: DataFrame) -> DataFrame:
-    return adjacency.send(state).where("sender != vertex")
-
-
-def _delivered(adjacency: Adjacency, messages: DataFrame) -> DataFrame:
-    """Messages travel whole. Only where there are hubs are they added up per search before they are shuffled."""
-    return messages if adjacency.hubs is not None else messages.repartition("vertex")
-
-
-def _by_vertex(searches: DataFrame, value: str) -> DataFrame:
-    """One row per vertex, with a map from each ``source_no`` to its ``value``."""
-    return searches.groupBy("vertex").agg(F.expr(f"map_from_entries(collect_list((source_no, {value}))) AS {value}"))
-
-
-def _levels(adjacency: Adjacency, masses: DataFrame) -> list[DataFrame]:
-    """For each distance, a row per vertex with the numbers of shortest ``paths`` of the searches that arrive there."""
-    starts = masses.selectExpr("vertex", "explode(sources) AS source_no", "1D AS paths")
-    levels = [checkpoint(_by_vertex(starts, "paths"))]
-    while True:
-        messages = adjacency.send(levels[-1]).selectExpr("vertex", "paths", "sender = vertex AS visited")
-        # In an undirected graph a search can run back only into its last two levels.
-        if len(levels) > 1:
-            messages = messages.union(levels[-2].withColumn("visited", F.lit(True)))
-        reached = _delivered(adjacency, messages).selectExpr("vertex", "visited", "explode(paths) AS (source_no, n)")
-        reached = reached.groupBy("vertex", "source_no").agg(F.expr("sum(n) AS paths"), F.expr("any(visited) visited"))
-        level, size = checkpoint_measuring(_by_vertex(reached.where("NOT visited"), "paths"), rows=F.count("*"))
-        if not size["rows"]:
-            return levels
-        logger.info("the searches reached %d vertices at distance %d", size["rows"], len(levels))
-        levels.append(level)
-
-
-def _with_worths(
-    adjacency: Adjacency, levels: list[DataFrame], masses: DataFrame
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """From the deepest level up: its ``worths``, and the ``paths`` of the one above, both under the latter's number.
-
-    A worth is what one shortest path to the vertex earns: over all targets, its share of their paths by their length.
-    """
-    onward = levels[0].selectExpr("vertex", "paths AS worth").limit(0)
-    for number in reversed(range(1, len(levels))):
-        earned = f"mass * weight / ({number} * count) + nvl(try_element_at(worth, source_no), 0)"
-        weighed = levels[number].join(masses.hint("shuffle_hash"), "vertex").join(onward, "vertex", "left")
-        worths = weighed.selectExpr("vertex", f"transform_values(paths, (source_no, count) -> {earned}) AS worths")
-        both = [side.withColumn("level", F.lit(number - 1)) for side in (checkpoint(worths), levels[number - 1])]
-        yield both
-        passed = _passed(adjacency, *(side.drop("level") for side in both))
-        onward = _by_vertex(passed.groupBy("vertex", "source_no").agg(F.expr("sum(worth) AS worth")), "worth")
-
-
-def _passed(adjacency: Adjacency, worths: DataFrame, above: DataFrame) -> DataFrame:
-    """Each ``worth`` that a ``sender`` passes to a ``vertex`` just above it in a search, with its ``flow``."""
-    arriving, keys = _sent(adjacency, worths), above.drop("paths").columns
-    if adjacency.hubs is None:
-        met = arriving.join(above.hint("shuffle_hash"), keys)
-    else:
-        met = Lookup(above, keys).attach_to(arriving, "inner")
-    searches = met.selectExpr(*keys, "sender", "paths", "explode(worths) AS (source_no, worth)")
-    return searches.withColumn("flow", F.expr("worth * try_element_at(paths, source_no)")).where("flow IS NOT NULL")
-
-
-def _credits(adjacency: Adjacency, worths: DataFrame, above: DataFrame) -> DataFrame:
-    flows = _passed(adjacency, worths, above).groupBy("vertex", "level", "sender").agg(F.expr("sum(flow) AS flow"))
-    to_edge = "least(vertex, sender), greatest(vertex, sender), (level + 0.5D) * flow"
-    return flows.selectExpr(f"stack(2, vertex, vertex, level * flow, {to_edge})")
+    edges, measured = checkpoint_measuring(graph.edges.select(*_ENDS), arcs=2 * F.count("*"))
+    to_fill_cores, to_fit_memory = (measured["arcs"] * sources // cells for cells in CELLS_PER_TILE)
+    tile_count = max(2, min(to_fill_cores, edges.sparkSession.sparkContext.defaultParallelism), to_fit_memory)
+    vertices, (arcs, has_hubs) = sample_sources(Graph(edges), sources, seed), _tiled_arcs(Graph(edges), tile_count)
+
+    credits = vertices.selectExpr("vertex AS vertex_a", "vertex AS vertex_b", "0D AS credit")
+    credits = credits.union(edges.selectExpr(*_ENDS, "0D"))
+    with cached(arcs) as arcs:
+        searches = _Searches(arcs, tile_count, has_hubs, sources)
+        starts = vertices.where("source_no IS NOT NULL").selectExpr("vertex", "weight", "source_no", "1D AS value")
+        for earned in searches.run_back(searches.run_out(starts)):
+            to_edge = "least(vertex, sender), greatest(vertex, sender), values[1]"
+            credits = credits.union(earned.selectExpr(f"stack(2, vertex, vertex, values[0], {to_edge})"))
+    size = vertices.count()
+    share = (F.sum("credit") / max(1.0, size * (size - 1) / 2)).alias("betweenness")
+    kind = F.expr("if(vertex_a = vertex_b, 'vertex', 'edge') AS kind")
+    return credits.groupBy("vertex_a", "vertex_b").agg(share).select(kind, "*")
+
+
+def _tiled_arcs(graph: Graph, tile_count: int) -> tuple[DataFrame, bool]:
+    """Each arc in its ``tile``, with the ``target`` tile that holds it the other way round; and whether hubs exist."""
+    shards = F.ceil(F.col("degree") / messages.NEIGHBORS_PER_SHARD).alias("shards")
+    hubs, arcs = Lookup(graph.degrees().select("vertex", shards).where("shards > 1"), ["vertex"]), graph.arcs()
+    for end in ("vertex", "neighbor"):
+        arcs = hubs.renamed({"vertex": end, "shards": f"{end}_shards"}).attach_to(arcs).fillna({f"{end}_shards": 1})
+
+    def tile(own: str, other: str) -> Column:
+        return random_bucket(own, random_bucket(other, buckets=F.col(f"{own}_shards")), buckets=tile_count).cast("int")
+
+    tiles = tile("vertex", "neighbor").alias("tile"), tile("neighbor", "vertex").alias("target")
+    kind = F.when(F.col("neighbor_shards") > 1, _MESSAGE_TO_HUB).otherwise(_MESSAGE).alias("kind")
+    return arcs.select(*tiles, kind, "vertex", "neighbor").repartitionById(tile_count, "tile"), hubs.row_count > 0
+
+
+@dataclass(frozen=True)
+class _Searches:
+    """The searches from ``width`` sources per component, over tiled ``arcs``."""
+
+    arcs: DataFrame
+    tile_count: int
+    has_hubs: bool
+    width: int
+
+    def run_out(self, starts: DataFrame) -> list[tuple[list[int], DataFrame]]:
+        """For each job its levels, and a row per vertex and level with the numbers of shortest paths as ``values``."""
+        rows, jobs = self._to_all_tiles(starts), []
+        for first in count(0, LEVELS_PER_JOB):
+            numbers = range(first, first + LEVELS_PER_JOB)
+            for number in numbers:
+                rows = self._step(rows, _Tile.reach, number)
+            rows, sizes = checkpoint_measuring(rows, **{str(n): F.count_if(F.col("level") == n) for n in numbers})
+            filled = [number for number in numbers if sizes[str(number)]]
+            for number in filter(None, filled):
+                logger.info("the searches reached %d vertices at distance %d", sizes[str(number)], number)
+            jobs += [(filled, rows.where(F.col("level") >= first))] if filled else []
+            if len(filled) < LEVELS_PER_JOB:
+                return jobs
+            # In an undirected graph a search can run back only into its last two levels.
+            rows = rows.where(~F.col("level").between(0, numbers[-1] - 2))
+
+    def run_back(self, jobs: list[tuple[list[int], DataFrame]]) -> list[DataFrame]:
+        """Tables of what each ``vertex``, and its edge to each ``sender``, earns at each level, as ``values``."""
+        earned, pending = [], None
+        for numbers, rows in reversed(jobs):
+            rows = rows if pending is None else rows.union(pending)
+            for number in reversed(numbers):
+                rows = self._step(rows, _Tile.earn, number)
+            rows, is_credit = checkpoint(rows), F.col("level") == _CREDIT
+            earned, pending = [*earned, rows.where(is_credit)], rows.where(~is_credit)
+        return earned
+
+    def _step(self, rows: DataFrame, work: Callable[["_Tile", int], list[pa.Table]], number: int) -> DataFrame:
+        width = self.width
+
+        def step(arcs: pa.Table, own: pa.Table) -> pa.Table:
+            parts = work(_Tile(arcs, own, width), number) if len(own) else [own]
+            return pa.concat_tables(part.cast(own.schema) for part in parts)
+
+        tiles = self.arcs.selectExpr(*(f"{name} AS {name}" for name in self.arcs.columns)).groupBy("tile")
+        met = tiles.cogroup(rows.repartitionById(self.tile_count, "tile").groupBy("tile"))
+        rows = met.applyInArrow(step, rows.schema.toNullable())
+        if not self.has_hubs:
+            return rows
+        rows = checkpoint(rows)
+        entries = "inline(arrays_zip(sources, values)) AS (source_no, value)"
+        return rows.union(self._to_all_tiles(rows.where(F.col("level") == _MESSAGE_TO_HUB).selectExpr("*", entries)))
+
+    def _to_all_tiles(self, entries: DataFrame) -> DataFrame:
+        """The ``value`` of each vertex and source added up, as one message to every tile that holds the vertex."""
+        summed = entries.groupBy("vertex", "weight", "source_no").agg(F.sum("value").alias("value"))
+        listed = summed.groupBy("vertex", "weight").agg(F.collect_list(F.struct("source_no", "value")).alias("own"))
+        copied = listed.join(self.arcs.select("tile", "vertex").distinct(), "vertex")
+        content = "weight", "cast(own.source_no AS ARRAY<INT>)", "own.value"
+        return copied.selectExpr("tile", str(_MESSAGE), "vertex", "nullif(vertex, vertex)", *content).toDF(*_ROW)
+
+
+class _Tile:
+    """One tile's arcs and rows. A cell is one of its vertices together with one source."""
+
+    def __init__(self, arcs: pa.Table, rows: pa.Table, width: int):
+        self._arcs, self._rows, self._width, self._levels = arcs, rows, width, rows["level"].to_numpy()
+        senders, sources = arcs["vertex"].combine_chunks().dictionary_encode(), rows["sources"].combine_chunks()
+        self._vertices, self._senders = senders.dictionary, senders.indices.to_numpy()
+        places = pc.index_in(rows["vertex"], self._vertices).to_numpy().astype(np.int64)
+        self._row_numbers = sources.value_parent_indices().to_numpy()
+        self._cells = places[self._row_numbers] * width + sources.flatten().to_numpy()
+        self._values, self._weights = pc.list_flatten(rows["values"]).to_numpy(), np.zeros(len(self._vertices))
+        self._weights[places] = rows["weight"].to_numpy()
+
+    def reach(self, number: int) -> list[pa.Table]:
+        """Settle the searches that arrive for the first time as this level, and send their numbers of paths on."""
+        paths = self._summed(self._levels == _MESSAGE)
+        paths[self._cells[self._levels[self._row_numbers] >= 0]] = 0
+        cells = np.flatnonzero(paths)
+        lists, own = self._by_vertex(cells, paths[cells]), np.unique(cells // self._width)
+        labels = pa.repeat(self._arcs["tile"][0], len(own)), np.full(len(own), number)
+        level = pa.table([*labels, self._vertices.take(own), pa.nulls(len(own)), *lists.take(own).columns], _ROW)
+        return [self._rows.filter(self._levels >= 0), level, self._sent(lists)]
+
+    def earn(self, number: int) -> list[pa.Table]:
+        """Credit the edges from this level to the next, and send this level's worths back.
+
+        A worth is what one shortest path to a vertex earns: over all targets, its share of their paths by their length.
+        """
+        paths, rows = self._summed(self._levels == number), self._rows
+        flows = np.bincount(self._row_numbers, paths[self._cells] * self._values, len(rows))
+        has_flow = (flows > 0) & (self._levels != _CREDIT) & rows["sender"].is_valid().to_numpy()
+        earned = np.outer(flows[has_flow], [number, number + 0.5])
+        tile, _, *ends, _, _ = rows.filter(has_flow).columns
+        lists = from_matrix(np.zeros(earned.shape, np.int32)), from_matrix(earned)
+        credits = pa.table([tile, np.full(len(earned), _CREDIT), *ends, *lists], _ROW)
+
+        cells = np.flatnonzero(paths * number)
+        worths = self._weights[cells // self._width] / (number * paths[cells])
+        worths += self._summed(self._levels == _MESSAGE)[cells]
+        stays = (self._levels == _CREDIT) | (self._levels >= 0) & (self._levels < number)
+        return [rows.filter(stays), credits, self._sent(self._by_vertex(cells, worths))]
+
+    def _summed(self, is_chosen: np.ndarray) -> np.ndarray:
+        chosen = is_chosen[self._row_numbers]
+        return np.bincount(self._cells[chosen], self._values[chosen], len(self._vertices) * self._width)
+
+    def _by_vertex(self, cells: np.ndarray, values: np.ndarray) -> pa.Table:
+        bounds = np.searchsorted(cells, np.arange(len(self._vertices) + 1) * self._width)
+        lists = (pa.ListArray.from_arrays(bounds, own) for own in ((cells % self._width).astype(np.int32), values))
+        return pa.table([self._weights, *lists], _ROW[-3:])
+
+    def _sent(self, lists: pa.Table) -> pa.Table:
+        """A message along every arc whose vertex has any source."""
+        is_used = pc.list_value_length(lists["sources"]).to_numpy()[self._senders] > 0
+        addresses = self._arcs.filter(is_used).select(["target", "kind", "neighbor", "vertex"])
+        return pa.table([*addresses.columns, *lists.take(self._senders[is_used]).columns], _ROW)

@@ -130,6 +130,12 @@ def test_betweenness_of_a_small_graph_advances_by_joins_with_one_row_per_vertex(
     assert rows_and_distances == [(5, 1), (5, 2)]
 
 
+def test_betweenness_of_named_vertices_over_more_levels_than_one_job_takes(table):
+    edges = [(f"v{n:02}", f"v{(n + 1) % 16:02}") for n in range(16)] + [("v00", "w")]
+    found = betweenness(Graph.simplify(table(edges, "src STRING, dst STRING")))
+    assert_rows(found.drop("kind"), [(*ends, share) for ends, share in exact_betweenness(neighbors_of(edges)).items()])
+
+
 def test_sampled_betweenness_is_close(spark, medium_tables):
     neighbors = sample_network(medium_tables, "power")
     exact = exact_betweenness(neighbors)
