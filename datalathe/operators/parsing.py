@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from datalathe.functions.vectors import from_matrix
 from datalathe.operators.annotation import CLAUSE_TAGS, MODIFIER_TAGS, Labeller, fit_tagger, treebank_tokens, with_tags
-from datalathe.runtime import broadcast_model
+from datalathe.runtime import broadcast_model, task_count
 
 # The dependency roles whose spans are each type of phrase. A 'VP' runs from a verb to the end of its span.
 PHRASE_ROLES = {"NP": ["nsubj", "obj"], "PP": ["obl", "nmod"], "S": ["root", "advcl", "parataxis"]}
@@ -62,6 +62,7 @@ class PhraseParser:
         marks = [*(role.isin(roles) for roles in PHRASE_ROLES.values()), F.col("pos") == "VERB", role == "punct"]
         label = sum(F.when(mark, 1 << bit).otherwise(0) for bit, mark in enumerate(marks))
         known = tokens.withColumn("label", label).fillna({"head_no": -1}).drop("pos")
+        known = known.repartition(task_count(known.sparkSession), key)
         sentences = _sentences(with_tags(tagger, known, key), key, "head_no", "label").select("entries")
         steps = sentences.mapInArrow(_right_steps, "clues ARRAY<STRING>, action STRING")
         chooser = Labeller.fit(steps, "action", MIN_CLUES, MIN_ACTION_SHARE)

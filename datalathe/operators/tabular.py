@@ -1,5 +1,6 @@
 """A labelled table, split and scaled once, with the models and explanations that are fitted on it."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -24,12 +25,14 @@ from datalathe.operators.encoding import RangeScaler
 from datalathe.operators.evaluation import accuracy, predicted_class
 from datalathe.operators.linear import LinearModel, fit_logistic
 from datalathe.operators.quantiles import quantiles
-from datalathe.runtime import checkpoint, literal_table, map_concurrently, spread, task_count
+from datalathe.runtime import checkpoint, literal_table, map_concurrently, spread
 
 # Relative to the objective, a change this small ends a regularised fit.
 RIDGE_TOLERANCE = 1e-6
 # A fit makes dozens of passes. With fewer rows than this, starting a task for each pass costs more than its work.
 ROWS_PER_TASK = 6000
+# Beyond this many tasks, their number and their size grow alike.
+SMALL_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -66,9 +69,11 @@ class LabelledTable:
     def checkpointed(self) -> "LabelledTable":
         """The same table, prepared once for the several fits that will read it.
 
-        Rows are placed by their keys, so that what a fit samples depends neither on file order nor on the test rows.
+        Rows are placed by their keys, so that what a fit samples depends neither on file order nor on the test rows,
+        nor on the session's settings.
         """
-        tasks = min(task_count(self.rows.sparkSession), max(2, self.training.count() // ROWS_PER_TASK))
+        affordable = self.training.count() // ROWS_PER_TASK
+        tasks = max(2, min(affordable, math.isqrt(SMALL_TASKS * affordable)))
         return replace(self, rows=checkpoint(self.rows.repartition(tasks, self.key).sortWithinPartitions(self.key)))
 
     @property
