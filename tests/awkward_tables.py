@@ -31,6 +31,10 @@ def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
 
 
 AWKWARD_TABLES = {
+    "documents": [
+        {"doc_id": number, "text": text}
+        for number, text in enumerate([None, "", "?!", "Été été ete", "a_1 b", "a_1 b", "b ｚ 𐐨 z", "b " * 5000])
+    ],
     "property_tax": rows(
         "folio_id legal_type property_postal_code current_land_value current_improvement_value year_built floor_area "
         "conveyance_price street_name",
