@@ -16,12 +16,12 @@ from datalathe.functions.columns import array_literal, as_column
 from datalathe.functions.hashing import random_bucket
 from datalathe.llm.frames import optional_text, releasing_shuffles
 from datalathe.operators.joins import lookup_join
-from datalathe.runtime import scratch_table
+from datalathe.runtime import scratch_table, task_count
 
 # All orders of more filters are too many to list: eight have 322,560 steps.
 MAX_FILTERS = 7
-# The copies of one text meet it in shares of about this size.
-BYTES_PER_SALT = 1 << 16
+# The copies of one text meet it in shares of at least this size, and in at most so many shares per task.
+BYTES_PER_SALT, SALTS_PER_TASK = 1 << 16, 4
 _ROW_BYTES = 64
 _DOCUMENT = ["doc_id", "hash", "part"]
 
@@ -144,12 +144,15 @@ def _with_earlier_copy(texts: DataFrame, judged: DataFrame) -> DataFrame:
     Only texts whose hash occurs twice are compared, and each only with its first copy, so no pairs within a group are
     formed. A large group is salted, and its first copy goes to every salt.
     """
-    salts = F.ceil(F.sum(F.col("size") + _ROW_BYTES) / BYTES_PER_SALT)
-    groups = judged.groupBy("hash").agg(F.count("*").alias("rows"), F.least(salts, F.count("*")).alias("salts"))
+    most_salts = F.lit(SALTS_PER_TASK * task_count(texts.sparkSession))
+    salts = F.least(F.ceil(F.sum(F.col("size") + _ROW_BYTES) / BYTES_PER_SALT), F.count("*"), most_salts)
+    groups = judged.groupBy("hash").agg(F.count("*").alias("rows"), salts.alias("salts"))
     with releasing_shuffles(texts.sparkSession):
         suspects = scratch_table(lookup_join(texts, groups.where("rows > 1").drop("rows"), ["hash"], "inner"))
     firsts = suspects.groupBy("hash", "salts", "text").agg(F.min("doc_id").alias("doc_id"))
     earlier = firsts.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).alias("earlier")
-    later = suspects.withColumn("salt", random_bucket("doc_id", buckets=F.col("salts"))).alias("later")
+    # A row's place in its stored file spreads even rows that share an id.
+    salt = random_bucket("doc_id", F.col("_metadata.row_index"), buckets=F.col("salts"))
+    later = suspects.withColumn("salt", salt).alias("later")
     is_equal = " AND ".join(f"earlier.{name} = later.{name}" for name in ("hash", "salt", "text"))
     return later.join(earlier, F.expr(f"{is_equal} AND earlier.doc_id < later.doc_id"), "left_semi")
