@@ -30,11 +30,13 @@ def label_photos(spark: SparkSession, out: Output, *, folder: str, network: str)
 
 
 def classify_images(spark: SparkSession, out: Output, *, folder: str, network: str) -> Report:
-    """Classify photos by the features of a pretrained ``network`` and a new last layer, which is saved too."""
+    """Classify photos by the features of a pretrained ``network`` and a new last layer, saved with its classes."""
     pretrained = Network.from_table(read_table(spark, network, "photo_network"))
     embedded = recognise(read_photos(spark, folder), pretrained).drop("label", "probability")
     classified = out.table("classes", classify_by_features(embedded, layer_path=out.path("last_layer")))
-    scores = classified.groupBy("split_name").agg(accuracy("class_index", "predicted_index").alias("accuracy"))
+    out.table("class_names", classified.select("class_index", "class_name").distinct())
+    measures = accuracy("class_index", "predicted_index").alias("accuracy"), F.avg("loss").alias("loss")
+    scores = classified.groupBy("split_name").agg(*measures)
     return {"splits": report_rows(scores.orderBy("split_name"))}
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.images import network_input, photo_pixels
+from datalathe.functions.numeric import log_loss
 from datalathe.functions.vectors import from_matrix
 from datalathe.operators.linear import training_rows
 from datalathe.runtime import broadcast_model, checkpoint
@@ -89,18 +90,22 @@ def classify_by_features(
 ) -> DataFrame:
     """Fit a softmax layer from ``features`` to ``class_index`` on one split, and classify the images of all splits.
 
-    ``features`` is replaced by ``predicted_index`` and its ``confidence``, which are null for an image without features
-    and when there is nothing to train on. Given ``layer_path``, the layer is saved.
+    ``features`` is replaced by ``predicted_index``, its ``confidence`` and, where the class is known, the log ``loss``.
+    They are null for an image without features, and unless training has two classes. Given ``layer_path``, the layer is
+    saved.
     """
     embedded, others = checkpoint(images.hint("rebalance")), images.drop("features").columns
-    unclassified = [*others, F.expr("int(NULL) AS predicted_index"), F.expr("double(NULL) AS confidence")]
+    unknown = "int(NULL) AS predicted_index", "double(NULL) AS confidence", "double(NULL) AS loss"
+    unclassified = [*others, *map(F.expr, unknown)]
     usable = embedded.where("features IS NOT NULL")
     training = usable.where((F.col("split_name") == training_split) & F.col("class_index").isNotNull())
-    if training.isEmpty():
+    if training.select("class_index").distinct().count() < 2:
         return embedded.select(*unclassified)
     layer = LogisticRegression(regParam=ridge, tol=1e-4).fit(training_rows(training, "class_index"))
     if layer_path:
         layer.save(layer_path)
     scored = layer.transform(usable.withColumn("features", array_to_vector("features")))
-    classified = scored.select(*others, F.col("prediction").cast("int"), F.array_max(vector_to_array("probability")))
+    chances, truth = vector_to_array("probability"), F.col("class_index")
+    loss = F.when(truth.isNotNull(), log_loss(F.lit(1), F.get(chances, truth)))
+    classified = scored.select(*others, F.col("prediction").cast("int"), F.array_max(chances), loss)
     return embedded.where("features IS NULL").select(*unclassified).union(classified)

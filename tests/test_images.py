@@ -61,6 +61,8 @@ def test_last_layer_learns_from_the_training_split_only(table):
     classified = classify_by_features(images).collect()
     assert [row.predicted_index for row in sorted(classified)] == [0, 1, 2] + [2] * 9
     assert all(row.confidence == pytest.approx(1, abs=0.05) for row in classified)
+    assert all(row.loss < 0.05 if row.split_name == "train" else row.loss > 3 for row in classified)
+    assert {row[2:] for row in classify_by_features(images.where("class_index = 0")).collect()} == {(None, None, None)}
 
 
 def test_a_crowded_image_is_compared_in_tiles(table):

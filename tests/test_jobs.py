@@ -285,6 +285,7 @@ def test_photo_jobs(run, text_file, tmp_path, small_tables):
     assert sum(row["count"] for row in run("label-photos", **inputs)[0]["labels"]) == len(known)
     report, folder = run("classify-images", **inputs)
     assert report["splits"][0]["accuracy"] > 0.9 and (folder / "last_layer").exists()
+    assert report["splits"][0]["loss"] < 0.5 and set(result(folder, "class_names").class_name) == {"beetles", "moths"}
 
 
 def test_terms_are_weighed_and_factorised(run, as_csv):
