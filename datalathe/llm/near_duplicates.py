@@ -4,33 +4,53 @@
 2. Texts whose registers agree in a band share a bucket. Each picks the best connected text in its buckets as its home,
    and the texts of one home are cut into blocks of bounded size.
 3. Every block is compared within itself and with its home. That settles a tight group of any size in linear time.
-4. Texts that share a bucket, but so far neither a block nor a group, meet in one tile per pair of blocks.
+4. Texts that share a bucket, but so far neither a block nor a group, meet in one tile per pair of blocks. Their stored
+   registers meet first, and a text is fetched only for the tiles in which it has a likely partner.
+5. Pages on one template fill a bucket without being linked, so that all its blocks would have to meet. Such a bucket is
+   split first, by an exact prefix filter on its texts' rarest shingles.
 
 A comparison takes the pairs that share a band, drops those whose collision-corrected estimate is too low, and checks
 the rest on the full shingle sets. It skips pairs that are connected already, so it returns a forest, never all pairs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from datalathe.llm import hyperminhash
 from datalathe.llm.arrays import mix, number_rows, opens_run, owners_of, ranges
-from datalathe.llm.frames import KEPT, Columns, annotate, packed, raw_text, releasing_shuffles, unpacked, with_key
+from datalathe.llm.frames import (
+    KEPT,
+    Columns,
+    annotate,
+    map_batches,
+    packed,
+    raw_text,
+    releasing_shuffles,
+    unpacked,
+    with_key,
+)
 from datalathe.llm.hyperminhash import REGISTER_BYTES, REGISTERS, Sketcher
 from datalathe.llm.texts import NOT_BLANK, Texts, Words
 from datalathe.operators.graph.components import component_labels
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import Lookup, lookup_join, tiled_join
-from datalathe.runtime import scratch_table, task_count
+from datalathe.runtime import checkpoint_measuring, scratch_table, task_count
 
-BLOCK_BYTES = 1 << 21
+# Within these sizes, blocks are cut so that every task gets several.
+MIN_BLOCK_BYTES, BLOCK_BYTES = 1 << 16, 1 << 21
+BLOCKS_PER_TASK = 2
+# A bucket is split if more of its blocks than this hold texts outside its leading group.
+CROWDED_BLOCKS = 8
 # A text weighs this much besides its bytes, which bounds the number of texts in a block.
 _TEXT_WEIGHT = 2048
+# Bounds on sizes are widened by this many shingles, so that rounding can't exclude a link at the threshold.
+_ROUNDING = 1e-3
+_MEETING = ["tile", "key", "side", "label"]
 
 
 def near_duplicate_groups(
@@ -87,33 +107,53 @@ class _Matcher:
         sizes, registers = self._sketches(words, *words.windows(self.shingle_words))
         return {"n_shingles": sizes, "registers": [row.tobytes() for row in registers]}
 
-    def link(self, tile: pa.Table) -> pa.Table:
-        """Links between rows of different ``side`` that, with the rows' ``label``, imply all other such links."""
-        keys, sides, labels = (tile[name].to_numpy().copy() for name in ("key", "side", "label"))
-        words = Words.of(Texts.of(tile["text"]).ascii_lower(), NOT_BLANK)
+    def shingles(self, batch: pa.RecordBatch) -> Columns:
+        """One row for every distinct shingle of every text, with its hash as ``bucket``."""
+        words = Words.of(Texts.of(batch["text"]).ascii_lower(), NOT_BLANK)
         shingles, bounds = words.windows(self.shingle_words)
-        sizes, registers = self._sketches(words, shingles, bounds)
-        bands = registers[:, : self.band_count * self.band_width].reshape(-1, self.band_width)
-        bands = number_rows(bands).reshape(len(keys), self.band_count)
-        sets, floor = _ShingleSets(shingles, bounds), hyperminhash.estimate_floor(self.threshold)
+        entries, firsts = np.unique(owners_of(bounds) << 32 | number_rows(shingles), return_index=True)
+        owners = {name: batch[name].take(entries >> 32) for name in ("key", "block", "label", "n_shingles")}
+        return owners | {"bucket": self._hashes(words, shingles[firsts]).view(np.int64)}
+
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The rows that have a likely partner in their tile, judged by the registers alone."""
+        is_needed = np.zeros(len(tile), bool)
+        for one, others in self._likely_pairs(tile, tile["label"].to_numpy()):
+            is_needed[one] = is_needed[others] = True
+        return tile.select(_MEETING).filter(is_needed)
 
+    def link(self, tile: pa.Table) -> pa.Table:
+        """Links between rows of different ``side`` that, with the rows' ``label``, imply all other such links."""
+        keys, labels = tile["key"].to_numpy(), tile["label"].to_numpy().copy()
+        sets = _ShingleSets(*Words.of(Texts.of(tile["text"]).ascii_lower(), NOT_BLANK).windows(self.shingle_words))
         links = []
-        for one in range(1, len(keys)):
-            others = np.flatnonzero((labels[:one] != labels[one]) & (sides[:one] != sides[one]))
-            others = others[(bands[others] == bands[one]).any(axis=1)]
-            if not len(others):
-                continue
-            estimates = hyperminhash.estimate_jaccard(registers[one], sizes[one], registers[others], sizes[others])
-            others = others[estimates >= floor]
+        for one, others in self._likely_pairs(tile, labels):
             for other in others[sets.jaccard(one, others) >= self.threshold]:
                 if labels[other] != labels[one]:
                     labels[labels == labels[other]] = labels[one]
                     links.append(sorted((keys[one], keys[other])))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["low_vertex", "high_vertex"])
 
-    def _sketches(self, words: Words, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _likely_pairs(self, tile: pa.Table, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row with the earlier ones that share a band and pass the estimate. ``labels`` may change meanwhile."""
+        sides, sizes = tile["side"].to_numpy(), tile["n_shingles"].to_numpy()
+        registers = Texts.of(tile["registers"]).data.view("<u2").reshape(-1, REGISTERS)
+        bands = registers[:, : self.band_count * self.band_width].reshape(-1, self.band_width)
+        bands, floor = number_rows(bands).reshape(len(tile), -1), hyperminhash.estimate_floor(self.threshold)
+        for one in range(1, len(tile)):
+            others = np.flatnonzero((labels[:one] != labels[one]) & (sides[:one] != sides[one]))
+            others = others[(bands[others] == bands[one]).any(axis=1)]
+            if len(others):
+                estimates = hyperminhash.estimate_jaccard(registers[one], sizes[one], registers[others], sizes[others])
+                if estimates.max() >= floor:
+                    yield one, others[estimates >= floor]
+
+    def _hashes(self, words: Words, shingles: np.ndarray) -> np.ndarray:
         word_hashes = np.append(words.vocabulary_hashes(), np.uint64(0))
-        hashes = mix(sum(mix(word_hashes + place)[shingles[:, place]] for place in range(self.shingle_words)))
+        return mix(sum(mix(word_hashes + place)[shingles[:, place]] for place in range(self.shingle_words)))
+
+    def _sketches(self, words: Words, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes = self._hashes(words, shingles)
         sizes, registers = np.zeros(len(bounds) - 1, np.int64), np.zeros((len(bounds) - 1, REGISTERS), "<u2")
         for text in np.flatnonzero(np.diff(bounds)):
             own = np.sort(hashes[bounds[text] : bounds[text + 1]])
@@ -152,7 +192,7 @@ def _grouped(docs: DataFrame, keep: Sequence[str], matcher: _Matcher) -> DataFra
         sketches = scratch_table(annotate(described, matcher.sketch, "n_shingles LONG, registers BINARY", passing))
         distinct = scratch_table(
             sketches.where("n_shingles > 0")
-            .groupBy("digest", "bytes", "registers")
+            .groupBy("digest", "bytes", "n_shingles", "registers")
             .agg(F.min(itself).alias("first"), F.count("*").alias("copies"))
             .withColumn("key", F.col("first.key"))
         )
@@ -168,12 +208,14 @@ def _link_labels(distinct: DataFrame, texts: DataFrame, matcher: _Matcher) -> Lo
     """A ``label`` for the ``key`` of every distinct text that has a link, the same throughout its group."""
     members = _bucket_members(distinct, matcher)
     placed = _blocks(members)
-    candidates = scratch_table(placed.attach_to(texts, "inner").dropDuplicates(["key"]))
+    sketches = placed.attach_to(distinct.select("key", "n_shingles", "registers"), "left_semi").hint("merge")
+    candidates = scratch_table(placed.attach_to(texts, "inner").dropDuplicates(["key"]).join(sketches, "key"))
 
     guests = placed.table.selectExpr("stack(2, key, home) AS key", "block AS tile").distinct()
     within = _links(guests.selectExpr("*", "key AS side", "key AS label"), candidates, matcher)
     labels = _components(within)
-    across = _links(_open_meetings(members, placed, labels), candidates, matcher)
+    parts = _split_crowded(_parts(_located(members, placed, labels)), candidates, matcher)
+    across = _links(_screened(_open_meetings(parts), candidates, matcher), candidates, matcher)
     return labels if across.isEmpty() else _components(within.union(across))
 
 
@@ -191,33 +233,86 @@ def _bucket_members(distinct: DataFrame, matcher: _Matcher) -> DataFrame:
 
 def _blocks(members: DataFrame) -> Lookup:
     """The ``home`` and the ``block`` of each ``key``."""
-    homes = members.groupBy("key", "bytes").agg(F.max("leader")["key"].alias("home"))
-    cuts = homes.groupBy("home").agg(F.ceil(F.sum(F.col("bytes") + _TEXT_WEIGHT) / BLOCK_BYTES).alias("blocks"))
+    homes, weight = members.groupBy("key", "bytes"), F.sum(F.col("bytes") + _TEXT_WEIGHT)
+    homes, total = checkpoint_measuring(homes.agg(F.max("leader")["key"].alias("home")), weight=weight)
+    share = (total["weight"] or 0) // (BLOCKS_PER_TASK * task_count(members.sparkSession))
+    cuts = homes.groupBy("home").agg(F.ceil(weight / min(max(share, MIN_BLOCK_BYTES), BLOCK_BYTES)).alias("blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("key"), "blocks"))
     return Lookup(lookup_join(homes, cuts, ["home"]).select("key", "home", block.alias("block")), ["key"])
 
 
-def _open_meetings(members: DataFrame, placed: Lookup, labels: Lookup) -> DataFrame:
-    """The texts to compare across blocks, by ``tile``.
-
-    A bucket's part in one block meets the other parts only if it holds a text outside the leader's group. A bucket
-    that is one group already thus costs nothing, and a few outsiders cost one pass over it.
-    """
+def _located(members: DataFrame, placed: Lookup, labels: Lookup) -> DataFrame:
+    """The members with their ``block``, their ``label`` so far and the bucket's ``leading`` one. Any two may meet."""
     located = placed.attach_to(members.select("bucket", "key", F.col("leader.key").alias("leader")))
     located = labels.renamed({"key": "leader", "label": "leading"}).attach_to(labels.attach_to(located))
-    label = F.coalesce("label", "key")
-    parts = scratch_table(
+    groups = F.coalesce("label", "key").alias("label"), F.coalesce("leading", "leader").alias("leading")
+    return located.select("bucket", "key", "block", *groups, F.expr("0L AS n_shingles"), F.expr("0D AS reach"))
+
+
+def _parts(located: DataFrame) -> DataFrame:
+    """The ``texts`` of each ``bucket`` within each ``block``, with what decides whom they have to meet."""
+    return scratch_table(
         located.groupBy("bucket", "block").agg(
-            F.collect_list(F.struct("key", F.col("block").alias("side"), label.alias("label"))).alias("texts"),
-            F.when(F.min(label) == F.max(label), F.min(label)).alias("only_label"),
-            F.bool_or(label != F.coalesce("leading", "leader")).alias("has_outsider"),
+            F.collect_list(F.struct("key", F.col("block").alias("side"), "label")).alias("texts"),
+            F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
+            F.bool_or(F.col("label") != F.col("leading")).alias("has_outsider"),
+            F.min("n_shingles").alias("smallest"),
+            F.max("reach").alias("reach"),
         )
     )
+
+
+def _split_crowded(parts: DataFrame, candidates: DataFrame, matcher: _Matcher) -> DataFrame:
+    """The ``parts``, with those of crowded buckets replaced by smaller buckets that hold all their links."""
+    open_blocks = parts.where("has_outsider").groupBy("bucket").count()
+    crowded = Lookup(open_blocks.where(F.col("count") > CROWDED_BLOCKS).select("bucket"), ["bucket"])
+    if not crowded.row_count:
+        return parts
+    inside = crowded.attach_to(parts, "left_semi").select(F.inline("texts")).select("key", "label").distinct()
+    split = _by_rare_shingles(lookup_join(candidates, inside, ["key"], "inner"), matcher)
+    return scratch_table(crowded.attach_to(parts, "left_anti")).unionByName(_parts(split))
+
+
+def _by_rare_shingles(texts: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Members of one ``bucket`` per shingle, such that linked texts share the bucket of their rarest common shingle.
+
+    From any of its shingles on, a text has only so many commoner ones left to share. That bounds the size of a partner
+    which it first meets there, its ``reach`` (Xiao, Wang, Lin and Yu 2008). Shingles whose hashes collide only seem
+    shared, which loses no link.
+    """
+    texts = texts.select("key", "block", "label", "n_shingles", "text")
+    schema = "key LONG, block LONG, label LONG, n_shingles LONG, bucket LONG"
+    shingles = scratch_table(map_batches(texts, matcher.shingles, schema))
+    shared = lookup_join(shingles, shingles.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
+    left, size = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "bucket")), F.col("n_shingles")
+    reaching = shared.withColumn("reach", left * (1 + 1 / matcher.threshold) - size + _ROUNDING).drop("count")
+    prefixes = scratch_table(reaching.where(F.col("reach") >= matcher.threshold * size))
+
+    groups = prefixes.groupBy("bucket", "label").agg(
+        F.count("*").alias("texts"), F.min(size).alias("smallest"), F.max("reach").alias("furthest")
+    )
+    buckets = groups.groupBy("bucket").agg(
+        F.count("*").alias("groups"),
+        F.max(F.struct("texts", "label"))["label"].alias("leading"),
+        F.min("smallest").alias("smallest"),
+        F.max("furthest").alias("furthest"),
+    )
+    located = lookup_join(prefixes, buckets.where("groups > 1 AND smallest <= furthest"), ["bucket"], "inner")
+    return located.where("smallest <= reach AND n_shingles <= furthest")
+
+
+def _open_meetings(parts: DataFrame) -> DataFrame:
+    """The texts to compare across blocks, by ``tile``.
+
+    A bucket's part in one block meets the other parts only if it holds a text outside the leading group. A bucket
+    that is one group already thus costs nothing, and a few outsiders cost one pass over it.
+    """
     others = parts.toDF("bucket", *(f"other_{name}" for name in parts.columns[1:]))
     pairs = tiled_join(parts.where("has_outsider"), others, ["bucket"], ("block", "other_block"), tile_rows=100)
     return (
         pairs.where("block < other_block OR NOT other_has_outsider")
         .where("coalesce(only_label != other_only_label, true)")
+        .where("smallest <= other_reach AND other_smallest <= reach")
         .groupBy(F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block")).alias("tile"))
         .agg(F.flatten(F.collect_list(F.concat("texts", "other_texts"))).alias("texts"))
         .select("tile", F.sort_array("texts").alias("texts"))
@@ -225,9 +320,17 @@ def _open_meetings(members: DataFrame, placed: Lookup, labels: Lookup) -> DataFr
     )
 
 
+def _screened(meetings: DataFrame, candidates: DataFrame, matcher: _Matcher) -> DataFrame:
+    """The ``meetings`` for which a text is worth fetching."""
+    sketches = meetings.join(candidates.select("key", "n_shingles", "registers"), "key")
+    tiles = sketches.repartition(task_count(meetings.sparkSession), "tile").groupBy("tile")
+    schema = ", ".join(f"{name} LONG" for name in _MEETING)
+    return scratch_table(tiles.applyInArrow(lambda tile: matcher.screen(tile), schema))
+
+
 def _links(meetings: DataFrame, candidates: DataFrame, matcher: _Matcher) -> DataFrame:
     """The confirmed links of all tiles. Each ``key`` takes part with a ``side`` and its ``label`` so far."""
-    texts = meetings.join(candidates.select("key", "text"), "key")
+    texts = meetings.join(candidates.select("key", "text", "n_shingles", "registers"), "key")
     tiles = texts.repartition(task_count(meetings.sparkSession), "tile")
     return scratch_table(
         tiles.groupBy("tile").applyInArrow(lambda tile: matcher.link(tile), "low_vertex LONG, high_vertex LONG")

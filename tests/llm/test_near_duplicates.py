@@ -1,6 +1,7 @@
 """Sketches estimate similarity, and groups equal those of comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -47,7 +48,9 @@ def test_a_threshold_that_the_registers_cannot_serve_is_refused():
         hyperminhash.band_width(0.01, 1e-9)
 
 
-def test_groups_equal_those_of_all_pairs_when_a_group_spans_many_blocks(documents, as_if_large, monkeypatch):
+@pytest.mark.parametrize("crowded", [2, 1000])
+def test_groups_equal_those_of_all_pairs_when_a_group_spans_many_blocks(documents, as_if_large, monkeypatch, crowded):
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", crowded)
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 30_000)
     base, chain = plain.prose(0, 120), [plain.prose(1, 150)]
     for step in range(12):
@@ -78,6 +81,39 @@ def test_a_tight_group_is_settled_without_comparing_its_blocks(documents, monkey
     assert sum(compared) < 450
 
 
+def test_pages_on_one_template_just_under_the_threshold_cost_linear_work(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", 2)
+    met, screened = [], near_duplicates._screened
+
+    def counting(meetings, *others):
+        met.append(meetings.count())
+        return screened(meetings, *others)
+
+    monkeypatch.setattr(near_duplicates, "_screened", counting)
+    for count in (100, 200):
+        # Any two pages have a similarity of 0.83, and every tenth has a twin that is linked with it alone.
+        pages = [plain.prose(0, 104) + "".join(f" p{page}w{word}" for word in range(10)) for page in range(count)]
+        texts = pages + [page + " more" for page in pages[::10]]
+        rows = plain.in_order(near_duplicate_groups(documents(texts), 0.85))
+        assert [(row.n_shingles, row.component_id) for row in rows] == plain.near_duplicates(texts, 85)
+        # The twins meet, and a few pages whose registers collide. Unsplit, every page would meet in a dozen tiles.
+        assert sum(row.kept for row in rows) == count and 0 < met[-1] <= count // 3
+
+
+def test_every_link_shares_a_bucket_of_a_rare_shingle_even_at_the_threshold(table):
+    draw, words = random.Random(0), [f"w{number}" for number in range(30)]
+    sets = [set(draw.sample(words[:14], draw.randint(7, 12)) + draw.sample(words, 1)) for _ in range(80)]
+    rows = [(key, key, key, len(own), " ".join(own)) for key, own in enumerate(sets)]
+    texts = table(rows, "key LONG, block LONG, label LONG, n_shingles LONG, text STRING")
+    located = near_duplicates._by_rare_shingles(texts, near_duplicates._Matcher(0.75, 1, 1))
+    meetings = near_duplicates._open_meetings(near_duplicates._parts(located))
+    met = {tuple(sorted(keys)) for _, keys in meetings.groupBy("tile").agg({"key": "collect_list"}).collect()}
+    similarity = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(range(80), 2)}
+    assert 0.75 in similarity.values() and {pair for pair, own in similarity.items() if own >= 0.75} <= met
+    assert len(met) < 0.7 * len(similarity)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(table):
     one, two, three = (plain.prose(seed, 80) for seed in range(3))
     rows = [(7, one), (7, one), (3, one + " more"), (None, one), (5, two), (5, two), (5, three), *[(None, "x")] * 2]
