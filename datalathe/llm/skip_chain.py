@@ -17,9 +17,12 @@ import pyarrow.compute as pc
 
 from datalathe.llm.arrays import owners_of, ranges, sort_order
 from datalathe.llm.texts import Words, places_in
+from datalathe.llm.word_classes import CLASS_COUNT, word_classes
 
 # The offsets at which a token sees its neighbours' words and shapes.
 CONTEXT = (-3, -2, -1, 0, 1, 2)
+# The offsets at which it sees the classes of two consecutive words.
+CLASS_CONTEXT = (-2, -1, 0, 1)
 # Beliefs that still swing after the plain rounds get damped messages, up to the limit.
 PLAIN_ROUNDS, MAX_ROUNDS = 30, 600
 TOLERANCE = 0.01
@@ -52,10 +55,13 @@ class TokenGraph:
         shapes, words = _shapes(tokens.spellings, lengths), places_in(folded, known) + 1
         owners = owners_of(tokens.bounds)
         places = np.arange(len(owners)) + _REACH * (owners + 1)
-        shape_at, word_at = np.zeros((2, len(owners) + _REACH * len(tokens.bounds)), np.int32)
+        shape_at, word_at, class_at = np.zeros((3, len(owners) + _REACH * len(tokens.bounds)), np.int32)
         shape_at[places], word_at[places] = shapes[tokens.ids], words[tokens.ids]
         pair_at = shape_at * _SHAPES + np.roll(shape_at, -1)
         features = [values.take(places + offset) for values in (word_at, pair_at) for offset in CONTEXT]
+        class_at[places] = word_classes(tokens.spellings)[tokens.ids]
+        classes_at = class_at * CLASS_COUNT + np.roll(class_at, -1)
+        features += [classes_at.take(places + offset) for offset in CLASS_CONTEXT]
 
         stems = pc.utf8_rtrim(folded, "s").dictionary_encode().indices.to_numpy()
         marked = np.flatnonzero(~np.isin(shapes, [_SIGN, _LOWER])[tokens.ids])
@@ -96,7 +102,8 @@ class SkipChainField:
     @classmethod
     def fit(cls, batches: Sequence[Annotated], words: int, labels: int, epochs: int) -> "SkipChainField":
         """Maximise the penalised likelihood of the tokens' labels by AdaGrad, one step per batch."""
-        shapes = (2 * len(CONTEXT) + 1, max(words + 1, _SHAPES**2), labels), (labels, labels), (labels, labels)
+        templates = 2 * len(CONTEXT) + len(CLASS_CONTEXT) + 1
+        shapes = (templates, max(words + 1, _SHAPES**2), labels), (labels, labels), (labels, labels)
         weights = [np.zeros(shape, np.float32) for shape in shapes]
         field, squares = cls(*weights), [np.ones(shape) for shape in shapes]
         for graph, truth in list(batches) * epochs:

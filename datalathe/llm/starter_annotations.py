@@ -1,7 +1,8 @@
 """Annotated texts for a first personal data tagger, for use until texts of one's own corpus have been annotated.
 
 They are composed from cue phrases in English, German, French and Spanish. All names and numbers are made up at random,
-so a tagger learns contexts and shapes from them, and that a later mention has the kind of an earlier one.
+so a tagger learns contexts and shapes from them, and that a later mention has the kind of an earlier one. Some names
+have no cue and some cues no name, so it also learns to weigh a cue against the class of the word that follows.
 """
 
 import random
@@ -9,6 +10,7 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
+from datalathe.llm.word_classes import FAMILY_ENDINGS, FAMILY_NAMES, GIVEN_NAMES, NOUN_ENDINGS, ORDINARY_NOUNS
 from datalathe.runtime import literal_table
 
 # Phrases that announce each kind of personal data, which stands in the place of {}.
@@ -25,13 +27,18 @@ CUES = {
         *("account no. {}", "IBAN {}", "IBAN: {}"),
     ],
 }
-# Forms of values: W is a capitalised word, L a capital letter and # a digit.
+# Forms of values: W is any capitalised word, @ a given name, & a family name, ~ a capitalised ordinary noun, L a
+# capital letter and # a digit.
 FORMS = {
-    "name": ["W", "W W", "W W", "W L. W", "W W-W"],
+    "name": ["W", "W W", "W W", "W L. W", "W W-W", "&", "W &", "@ &"],
     "address": ["## W Street", "### W Road", "#### W W Avenue", "# W Drive", "W Straße ##", "## rue W", "calle W ##"],
     "telephone": ["(###) ###-####", "###-###-####", "###-####", "#### ######", "## ## ## ## ##", "### ### ###"],
     "identifier": ["###-##-####", "L########", "########L", "#########", "LL## #### #### #### #### ##"],
 }
+# Phrases that may lead to a person as well as to a role or a body, and the forms that tell which it is.
+OPEN_CUES = ["Dear {},", "Hi {},", "Hello {},", "From: {}", "To: {}", "contact {}", "signed by {}", "written by {}"]
+OPEN_CUES += ["Name: {}", "regards, {}", "with {}", "by {}", "from {}", "{}", "{}", "{}"]
+TELLING_FORMS = {"name": ["@ &", "@ &", "@ W", "@ W", "@ L. &", "@"], None: ["~", "~", "~ ~", "W ~", "& ~", "@ ~"]}
 # Things that look alike and are not personal.
 HARMLESS_CUES = ["in {}", "the {}", "from {}", "near {}", "page {}", "version {}", "order {}", "under the {}", "{}"]
 HARMLESS_FORMS = ["W", "W", "W W", "W W W", "LLL", "LL LL-LL #.#", "####", "##", "#.#", "####-##-##", "###,###"]
@@ -69,8 +76,12 @@ class _Composer(random.Random):
     def _mentions(self) -> list[list[Piece]]:
         """One value after its cue, and up to three more mentions of it, or of one of its words, without a cue."""
         kind = self.choice([*CUES, "name", None, None, None, None])
-        value = "".join(map(self._fill, self.choice(FORMS.get(kind, HARMLESS_FORMS))))
-        before, after = self.choice(CUES.get(kind, HARMLESS_CUES)).split("{}")
+        forms, cues = FORMS.get(kind, HARMLESS_FORMS), CUES.get(kind, HARMLESS_CUES)
+        if self.random() < 0.25:
+            kind = self.choice(list(TELLING_FORMS))
+            forms, cues = TELLING_FORMS[kind], OPEN_CUES
+        value = "".join(map(self._fill, self.choice(forms)))
+        before, after = self.choice(cues).split("{}")
         words = [word for word in value.split() if word.isalpha()] if kind in ("name", None) else []
         again = [[(self.choice([value, *words]), kind)] for _ in range(self.choice([0, 0, 1, 1, 2, 3]))]
         return [[(before, None), (value, kind), (after, None)], *again]
@@ -108,4 +119,9 @@ class _Composer(random.Random):
     def _fill(self, sign: str) -> str:
         if sign == "W":
             return self._word().title()
+        if sign == "@":
+            return self.choice(GIVEN_NAMES).title()
+        if sign in "&~":
+            listed, endings = (FAMILY_NAMES, FAMILY_ENDINGS) if sign == "&" else (ORDINARY_NOUNS, NOUN_ENDINGS)
+            return (self.choice(listed) if self.random() < 0.7 else self._word() + self.choice(endings)).title()
         return self.choice({"L": string.ascii_uppercase, "#": string.digits}.get(sign, sign))

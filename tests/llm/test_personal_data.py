@@ -14,6 +14,7 @@ from datalathe.llm.skip_chain import SkipChainField, TokenGraph
 from datalathe.llm.starter_annotations import starter_annotations
 from datalathe.llm.texts import Texts
 from tests.llm import plain
+from tests.llm.labelled_sentences import LABELLED, unmarked
 
 EXAMPLES = "text STRING, spans ARRAY<STRUCT<kind STRING, start LONG, end LONG>>"
 
@@ -70,6 +71,23 @@ def test_held_out_spans_are_found(spark, tagger):
     assert len(found & expected) > 0.9 * len(found) and len(found & expected) > 0.85 * len(expected)
 
 
+def test_a_name_needs_no_cue_and_a_cue_makes_no_name(tagger):
+    found = tagged(tagger, "From: John Smith", "I spoke with Emma Wilson yesterday.")
+    assert found == [("name", "John Smith"), ("name", "Emma Wilson")]
+    assert tagged(tagger, "Dear Customer, welcome.", "Please contact Customer Support.") == []
+
+
+def test_sentences_that_no_generator_made_are_tagged_and_skip_edges_add_to_the_recall(tagger):
+    texts, spans = zip(*map(unmarked, LABELLED))
+    expected = {(number, *span) for number, own in enumerate(spans) for span in own}
+    unlinked = replace(tagger, field=replace(tagger.field, skip=np.zeros_like(tagger.field.skip)))
+    found, by_chain = (
+        {(owner, *span[:3]) for owner, span in own.tag(Texts.of(pa.array(texts)), 0.6)} for own in (tagger, unlinked)
+    )
+    assert len(found & expected) > 0.8 * len(found) and len(found & expected) > 0.7 * len(expected)
+    assert len(found & expected) > len(by_chain & expected)
+
+
 def test_spans_are_masked_and_plain_prose_is_left_alone(documents, tagger):
     letter = "😀 Dear Zoë Brandt, write to z.b@mail.example or call 555-867-5309 or +1 (555) 010-9999"
     letter += " about 12 Alder Street."
