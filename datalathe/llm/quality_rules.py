@@ -63,7 +63,7 @@ def fit_references(docs: DataFrame) -> dict[str, Reference]:
     """The reference of each ``lang``, from all its documents that pass the base rules.
 
     Class shares are averaged as square roots, which comes close to the histogram with the least mean divergence from
-    the documents, and is hardly moved by a minority of debris.
+    the documents, and is hardly moved by a minority of debris. Equally frequent words are taken in alphabetical order.
     """
     rows = docs.select(valid_text(), optional_text(docs, "lang")).where("lang IS NOT NULL")
     parts = map_batches(rows, _reference_parts, "lang STRING, part STRING, item STRING, amount DOUBLE", COUNTED_BYTES)

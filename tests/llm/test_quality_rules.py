@@ -1,6 +1,8 @@
 """The counts are exact, and the distances tell prose from debris. The debris is made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -52,3 +54,35 @@ def test_debris_is_far_from_its_language_unless_it_is_too_short_to_tell(table, m
     }
     judged = apply_quality_rules(table([(number, *case) for number, case in enumerate(cases)], SCHEMA), references)
     assert [row.kept for row in plain.in_order(judged)] == list(cases.values())
+
+
+def plain_distance(items: list, reference: dict) -> float:
+    own = {item: count / len(items) for item, count in Counter(items).items()}
+    shares = [(share, item) for side in (own, reference) for item, share in side.items() if share]
+    return math.sqrt(sum(p * math.log2(2 * p / (own.get(item, 0) + reference.get(item, 0))) for p, item in shares) / 2)
+
+
+def test_distances_and_verdicts_equal_the_plain_ones_and_tied_words_go_by_spelling(table, monkeypatch):
+    monkeypatch.setattr(quality_rules, "COMMON_WORDS", 7)
+    texts = [prose(seed, 12 + 9 * seed) + " tie ties tied tier tiers tiered" for seed in range(20)]
+    texts += [prose(50, 150).upper(), prose(51, 200, common="x1 x2 x3 x4"), prose(52, 90).replace(" ", "# "), "no."]
+    docs = table([(number, text, "en") for number, text in enumerate(texts)], SCHEMA)
+    rows = plain.in_order(apply_quality_rules(docs, fit_references(docs)))
+
+    def classes(text: str) -> list[str]:
+        return ["a" if sign.islower() else "A" if sign.isupper() else "0" if sign.isdigit() else sign for sign in text]
+
+    sound = [text for text in texts if not plain.quality_counts(text)[-1]]
+    roots = {kind: sum(math.sqrt(classes(text).count(kind) / len(text)) for text in sound) for kind in "aA0 #."}
+    class_shares = {kind: root**2 / sum(other**2 for other in roots.values()) for kind, root in roots.items()}
+    counts = Counter(" ".join(sound).lower().split())
+    word_shares = {word: counts[word] / counts.total() for word in "the of and tie tied tier tiered".split()}
+    word_shares[None] = 1 - sum(word_shares.values())
+    for row, text in zip(rows, texts, strict=True):
+        words = [word if word in word_shares else None for word in text.lower().split()]
+        by_class, by_word = plain_distance(classes(text), class_shares), plain_distance(words, word_shares)
+        assert (row.character_distance, row.word_distance) == pytest.approx((by_class, by_word))
+        is_near = len(text) < 100 or by_class**2 <= 0.16**2 + 6 / len(text)
+        is_near &= len(words) < 40 or by_word**2 <= 0.28**2 + 7 / len(words)
+        assert row.kept == (text in sound and is_near)
+    assert [row.kept for row in rows] == [True] * 20 + [False] * 4
