@@ -18,11 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from datalathe.llm import hyperminhash
-from datalathe.llm.arrays import mix, number_rows, opens_run, owners_of, ranges
+from datalathe.llm.arrays import mix, number_rows, opens_run, owners_of, ranges, sort_order
 from datalathe.llm.frames import (
     KEPT,
     Columns,
@@ -35,17 +35,19 @@ from datalathe.llm.frames import (
     with_key,
 )
 from datalathe.llm.hyperminhash import REGISTER_BYTES, REGISTERS, Sketcher
-from datalathe.llm.texts import NOT_BLANK, Texts, Words
+from datalathe.llm.texts import NOT_BLANK, Texts, Words, places_in
 from datalathe.operators.graph.components import component_labels
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import Lookup, lookup_join, tiled_join
-from datalathe.runtime import checkpoint_measuring, scratch_table, task_count
+from datalathe.runtime import broadcast_model, checkpoint_measuring, scratch_table, task_count
 
 # Within these sizes, blocks are cut so that every task gets several.
 MIN_BLOCK_BYTES, BLOCK_BYTES = 1 << 16, 1 << 21
 BLOCKS_PER_TASK = 2
 # A bucket is split if more of its blocks than this hold texts outside its leading group.
 CROWDED_BLOCKS = 8
+# The hashes of at most this many shingles are broadcast. The number changes only the work, never a result.
+BROADCAST_SHINGLES = 1 << 16
 # A text weighs this much besides its bytes, which bounds the number of texts in a block.
 _TEXT_WEIGHT = 2048
 # Bounds on sizes are widened by this many shingles, so that rounding can't exclude a link at the threshold.
@@ -107,13 +109,24 @@ class _Matcher:
         sizes, registers = self._sketches(words, *words.windows(self.shingle_words))
         return {"n_shingles": sizes, "registers": [row.tobytes() for row in registers]}
 
-    def shingles(self, batch: pa.RecordBatch) -> Columns:
-        """One row for every distinct shingle of every text, with its hash as ``bucket``."""
-        words = Words.of(Texts.of(batch["text"]).ascii_lower(), NOT_BLANK)
-        shingles, bounds = words.windows(self.shingle_words)
-        entries, firsts = np.unique(owners_of(bounds) << 32 | number_rows(shingles), return_index=True)
-        owners = {name: batch[name].take(entries >> 32) for name in ("key", "block", "label", "n_shingles")}
-        return owners | {"bucket": self._hashes(words, shingles[firsts]).view(np.int64)}
+    def shingle_counts(self, batch: pa.RecordBatch) -> Columns:
+        """How many of the batch's texts hold each shingle, with its hash as ``bucket``."""
+        return dict(zip(("bucket", "count"), np.unique(self._distinct_shingles(batch)[1], return_counts=True)))
+
+    def rarer_shingles(self, batch: pa.RecordBatch, commonest: pa.Array) -> Columns:
+        """A row for each distinct shingle of a text, less the ``skipped`` ones of ``commonest`` beyond its prefix."""
+        owners, hashes = self._distinct_shingles(batch)
+        ranks = places_in(pa.array(hashes), commonest, missing=len(commonest))
+        order, sizes = sort_order(owners * (len(commonest) + 1) + ranks), batch["n_shingles"].to_numpy()[owners]
+        left = np.arange(len(owners)) - np.searchsorted(owners, owners) + 1
+        is_skipped = (ranks[order] < len(commonest)) & (self.reach(left, sizes) < self.threshold * sizes)
+        skipped, owners = np.bincount(owners[is_skipped], minlength=len(batch)), owners[~is_skipped]
+        texts = {name: batch[name].take(owners) for name in ("key", "block", "label", "n_shingles")}
+        return texts | {"skipped": skipped[owners], "bucket": hashes[order[~is_skipped]]}
+
+    def reach(self, left: Column | np.ndarray, size: Column | np.ndarray) -> Column | np.ndarray:
+        """The largest set that can be linked with one of ``size`` shingles if they share at most ``left``."""
+        return left * (1 + 1 / self.threshold) - size + _ROUNDING
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The rows that have a likely partner in their tile, judged by the registers alone."""
@@ -148,6 +161,13 @@ class _Matcher:
                 if estimates.max() >= floor:
                     yield one, others[estimates >= floor]
 
+    def _distinct_shingles(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """For every distinct shingle of every text, the text's number and the shingle's hash."""
+        words = Words.of(Texts.of(batch["text"]).ascii_lower(), NOT_BLANK)
+        shingles, bounds = words.windows(self.shingle_words)
+        entries, firsts = np.unique(owners_of(bounds) << 32 | number_rows(shingles), return_index=True)
+        return entries >> 32, self._hashes(words, shingles[firsts]).view(np.int64)
+
     def _hashes(self, words: Words, shingles: np.ndarray) -> np.ndarray:
         word_hashes = np.append(words.vocabulary_hashes(), np.uint64(0))
         return mix(sum(mix(word_hashes + place)[shingles[:, place]] for place in range(self.shingle_words)))
@@ -279,13 +299,20 @@ def _by_rare_shingles(texts: DataFrame, matcher: _Matcher) -> DataFrame:
     From any of its shingles on, a text has only so many commoner ones left to share. That bounds the size of a partner
     which it first meets there, its ``reach`` (Xiao, Wang, Lin and Yu 2008). Shingles whose hashes collide only seem
     shared, which loses no link.
+
+    The shingles of a template are in every text but in hardly any prefix. They are counted per batch, and every task
+    knows the commonest, so they are left out before any shuffle. All others find their place in the order by a join.
     """
-    texts = texts.select("key", "block", "label", "n_shingles", "text")
-    schema = "key LONG, block LONG, label LONG, n_shingles LONG, bucket LONG"
-    shingles = scratch_table(map_batches(texts, matcher.shingles, schema))
-    shared = lookup_join(shingles, shingles.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
-    left, size = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "bucket")), F.col("n_shingles")
-    reaching = shared.withColumn("reach", left * (1 + 1 / matcher.threshold) - size + _ROUNDING).drop("count")
+    texts, common_first = texts.select("key", "block", "label", "n_shingles", "text"), [F.desc("count"), "bucket"]
+    counts = map_batches(texts.select("text"), matcher.shingle_counts, "bucket LONG, count LONG")
+    counts = Lookup(counts.groupBy("bucket").agg(F.sum("count").alias("count")).where("count > 1"), ["bucket"])
+    commonest = counts.table.orderBy(common_first).limit(BROADCAST_SHINGLES).toArrow()["bucket"].combine_chunks()
+    known = broadcast_model(texts.sparkSession, commonest)
+    schema = "key LONG, block LONG, label LONG, n_shingles LONG, skipped LONG, bucket LONG"
+    shingles = scratch_table(map_batches(texts, lambda batch: matcher.rarer_shingles(batch, known.value), schema))
+    left = F.col("skipped") + F.row_number().over(Window.partitionBy("key").orderBy(common_first))
+    shared, size = counts.attach_to(shingles, "inner"), F.col("n_shingles")
+    reaching = shared.withColumn("reach", matcher.reach(left, size)).drop("count", "skipped")
     prefixes = scratch_table(reaching.where(F.col("reach") >= matcher.threshold * size))
 
     groups = prefixes.groupBy("bucket", "label").agg(

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from datalathe.llm import hyperminhash, near_duplicates
@@ -101,7 +102,9 @@ def test_pages_on_one_template_just_under_the_threshold_cost_linear_work(documen
         assert sum(row.kept for row in rows) == count and 0 < met[-1] <= count // 3
 
 
-def test_every_link_shares_a_bucket_of_a_rare_shingle_even_at_the_threshold(table):
+@pytest.mark.parametrize("broadcast_shingles", [0, 5, 1000])
+def test_every_link_shares_a_bucket_of_a_rare_shingle_even_at_the_threshold(table, monkeypatch, broadcast_shingles):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_SHINGLES", broadcast_shingles)
     draw, words = random.Random(0), [f"w{number}" for number in range(30)]
     sets = [set(draw.sample(words[:14], draw.randint(7, 12)) + draw.sample(words, 1)) for _ in range(80)]
     rows = [(key, key, key, len(own), " ".join(own)) for key, own in enumerate(sets)]
@@ -114,6 +117,16 @@ def test_every_link_shares_a_bucket_of_a_rare_shingle_even_at_the_threshold(tabl
     assert len(met) < 0.7 * len(similarity)
 
 
+def test_the_shingles_of_a_template_leave_a_task_only_within_the_prefix():
+    matcher, template = near_duplicates._Matcher(0.8, 1, 1), " ".join(f"w{number}" for number in range(95))
+    texts = [template + "".join(f" p{page}w{word}" for word in range(5)) for page in range(3)]
+    pages = pa.record_batch(dict.fromkeys(["key", "block", "label"], [0, 1, 2]) | {"n_shingles": [100] * 3})
+    pages = pages.append_column("text", pa.array(texts))
+    counts = matcher.shingle_counts(pages)
+    sent = matcher.rarer_shingles(pages, pa.array(counts["bucket"][counts["count"] == 3]))
+    assert sent["key"].to_pylist() == sorted([0, 1, 2] * 21) and set(sent["skipped"]) == {79}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(table):
     one, two, three = (plain.prose(seed, 80) for seed in range(3))
     rows = [(7, one), (7, one), (3, one + " more"), (None, one), (5, two), (5, two), (5, three), *[(None, "x")] * 2]
