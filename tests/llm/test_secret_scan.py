@@ -1,12 +1,16 @@
 """The forest tells credentials from their look-alikes. Every credential here is made up for the test."""
 
 import hashlib
+import random
+import string
+from itertools import pairwise
 
+import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from datalathe.llm.secret_scan import SecretForest, fit_secret_forest, scan_secrets
+from datalathe.llm.secret_scan import DICTIONARY, FEATURES, SecretForest, fit_secret_forest, scan_secrets
 from datalathe.llm.starter_findings import starter_findings
 from datalathe.operators.classifiers import read_trees
 from tests.llm import plain
@@ -170,3 +174,28 @@ def test_the_forest_as_sql_gives_the_fitted_models_probabilities(spark):
     model = RandomForestClassifier(numTrees=5, maxDepth=4, seed=0).fit(rows)
     compiled = F.expr(SecretForest(read_trees(spark, model)).as_sql("x"))
     assert model.transform(rows).agg(F.max(F.abs(vector_to_array("probability")[1] - compiled))).first()[0] < 1e-12
+
+
+def test_the_features_of_a_candidate_equal_the_plain_ones(table):
+    draw, parts = random.Random(0), [*"aaBfZ0079_-/", "user", "Password", "test"]
+    candidates = ["".join(draw.choices(parts, k=length % 14)) for length in range(200)]
+
+    def features(candidate: str) -> dict[str, float]:
+        pairs, rest, covered = list(pairwise(candidate)), candidate.lower(), 0
+        while rest:
+            longest = max((len(word) for word in DICTIONARY if rest.startswith(word)), default=0)
+            rest, covered = rest[longest or 1 :], covered + longest
+        counts = {
+            "digit_share": sum(sign.isdigit() for sign in candidate),
+            "hex_share": sum(sign in string.hexdigits for sign in candidate),
+            "case_transitions": sum((a + b).isalpha() and a.isupper() != b.isupper() for a, b in pairs),
+            "digit_transitions": sum((a + b).isalnum() and a.isdigit() != b.isdigit() for a, b in pairs),
+            "sign_transitions": sum(a.isalnum() != b.isalnum() for a, b in pairs),
+            "repeats": sum(a == b for a, b in pairs),
+            "dictionary_coverage": covered if candidate else 1,
+        }
+        return {"length": len(candidate)} | {name: count / (len(candidate) or 1) for name, count in counts.items()}
+
+    findings = table([(candidate,) for candidate in candidates], "candidate STRING").selectExpr("struct(*) AS f")
+    for candidate, *values in findings.selectExpr("f.candidate", *(FEATURES[name] for name in features(""))).collect():
+        assert values == pytest.approx(list(features(candidate).values()))
