@@ -126,3 +126,17 @@ def test_new_phrases_find_their_closest_stored_ones(spark, medium_tables):
             sides[row.split_name == "train"][row.phrase_id] = total
     rows = embeddings.phrase_similarity_search(spark, medium_tables).collect()
     assert neighbor_recall(rows, sides[True], sides[False]) >= 0.93
+
+
+def test_many_queries_are_stored_once_and_not_once_per_shard(table, tmp_path, monkeypatch):
+    frame, tiled, tile = table(with_structure(600, 4).items(), VECTORS), [], vector_index.tile
+    index = VectorIndex.build(frame, str(tmp_path / "index"))
+    in_one_block = sorted(index.search(frame).collect())
+
+    def counting(queries, *others):
+        tiled.append(queries.count())
+        return tile(queries, *others)
+
+    monkeypatch.setattr(vector_index, "tile", counting)
+    monkeypatch.setattr(vector_index, "VALUES_PER_SHARD", 64 * 500)
+    assert sorted(index.search(frame).collect()) == in_one_block and tiled == [600]
