@@ -44,12 +44,16 @@ _TEMPLATES = [clue.strip().split("+") for clue in _CLUES.split("|")]
 
 @dataclass(frozen=True)
 class PhraseParser:
-    """A tagger, and the ``weights`` of the sorted ``clues`` for the ``actions``. The last row is the intercept."""
+    """A tagger, and the ``weights`` of the sorted ``clues`` for the ``actions``. The last row is the intercept.
+
+    With ``slots``, a clue is known by its remainder; see :class:`Labeller`.
+    """
 
     tagger: Labeller
     actions: np.ndarray
     clues: np.ndarray
     weights: np.ndarray
+    slots: int | None = None
 
     @classmethod
     def fit(cls, treebank: DataFrame, key: str, max_sentences: int = 200_000) -> "PhraseParser":
@@ -64,7 +68,7 @@ class PhraseParser:
         known = tokens.withColumn("label", label).fillna({"head_no": -1}).drop("pos")
         known = known.repartition(task_count(known.sparkSession), key)
         sentences = _sentences(with_tags(tagger, known, key), key, "head_no", "label").select("entries")
-        steps = sentences.mapInArrow(_right_steps, "clues ARRAY<STRING>, action STRING")
+        steps = sentences.mapInArrow(_right_steps, "clues ARRAY<BIGINT>, action STRING")
         chooser = Labeller.fit(steps, "action", MIN_CLUES, MIN_ACTION_SHARE)
 
         clues, weights = chooser.weights()
@@ -72,17 +76,17 @@ class PhraseParser:
         # Shifting and attaching downward must be possible even if they never were right.
         actions = np.array([*map(int, chooser.labels), _SHIFT, _TO_BELOW])
         weights = np.pad(weights[[*np.argsort(clues), -1]], [(0, 0), (0, 2)], constant_values=-1e6)
-        return cls(tagger, actions, np.sort(clues), weights.astype(np.float32))
+        return cls(tagger, actions, np.sort(clues), weights.astype(np.float32), chooser.slots)
 
     def parse(self, tokens: DataFrame, key: str) -> DataFrame:
         """From tokens (``key``, token_no, token), each phrase's type, ``first_token``, ``last_token`` and words."""
-        model = broadcast_model(tokens.sparkSession, (self.actions, self.clues, self.weights))
+        model = broadcast_model(tokens.sparkSession, (self.actions, self.clues, self.weights, self.slots))
 
         @F.arrow_udf("array<struct<bit bigint, first bigint, last bigint>>")
         def phrases(entries: pa.Array) -> pa.Array:
-            (actions, known, weights), stacks = model.value, _Stacks(entries)
+            (actions, known, weights, slots), stacks = model.value, _Stacks(entries)
             while stacks.active.size:
-                clues = stacks.clues()
+                clues = stacks.clues() % slots if slots else stacks.clues()
                 places = np.searchsorted(known, clues)
                 is_known = known.take(places, mode="clip") == clues if len(known) else places < 0
                 scores = (weights[places] * is_known[:, :, None]).sum(axis=1) + weights[-1]
@@ -145,7 +149,7 @@ def _right_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             steps.append((stacks.clues(), moves + _MOVES * labels[top] * (moves != _SHIFT)))
             stacks.apply(steps[-1][1])
         clues, actions = map(np.concatenate, zip(*steps))
-        yield pa.record_batch({"clues": from_matrix(clues).cast(pa.list_(pa.string())), "action": actions.astype(str)})
+        yield pa.record_batch({"clues": from_matrix(clues), "action": actions.astype(str)})
 
 
 class _Stacks:
