@@ -39,11 +39,13 @@ from datalathe.llm.texts import NOT_BLANK, Texts, Words, places_in
 from datalathe.operators.graph.components import component_labels
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import Lookup, lookup_join, tiled_join
-from datalathe.runtime import broadcast_model, checkpoint_measuring, scratch_table, task_count
+from datalathe.runtime import broadcast_model, checkpoint_measuring, scratch_table, task_count, tasks_for
 
 # Within these sizes, blocks are cut so that every task gets several.
 MIN_BLOCK_BYTES, BLOCK_BYTES = 1 << 16, 1 << 21
 BLOCKS_PER_TASK = 2
+# The tables that say where texts belong are narrow. Beyond one per core, each of their files covers this many texts.
+TEXTS_PER_FILE = 20_000
 # A bucket is split if more of its blocks than this hold texts outside its leading group.
 CROWDED_BLOCKS = 8
 # The hashes of at most this many shingles are broadcast. The number changes only the work, never a result.
@@ -210,24 +212,26 @@ def _grouped(docs: DataFrame, keep: Sequence[str], matcher: _Matcher) -> DataFra
         described = rows.withColumns({"digest": F.unhex(F.sha2("text", 256)), "bytes": F.octet_length("text")})
         passing = [KEPT, "doc_id", "key", "digest", "bytes"]
         sketches = scratch_table(annotate(described, matcher.sketch, "n_shingles LONG, registers BINARY", passing))
+        files = tasks_for(docs.sparkSession, sketches.count(), TEXTS_PER_FILE)
         distinct = scratch_table(
             sketches.where("n_shingles > 0")
             .groupBy("digest", "bytes", "n_shingles", "registers")
             .agg(F.min(itself).alias("first"), F.count("*").alias("copies"))
             .withColumn("key", F.col("first.key"))
+            .coalesce(files)
         )
-        labels = _link_labels(distinct, rows.select("key", "text"), matcher)
+        labels = _link_labels(distinct, rows.select("key", "text"), matcher, files)
         labelled = labels.attach_to(distinct).where("label IS NOT NULL OR copies > 1")
         labelled = labelled.select("digest", "first", F.coalesce("label", "key").alias("label"))
-        firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
-        groups = lookup_join(labelled.drop("first"), firsts, ["label"]).drop("label")
+        firsts = labelled.groupBy("label").agg(F.min("first").alias("first")).coalesce(files)
+        groups = lookup_join(labelled.drop("first"), firsts, ["label"]).drop("label").coalesce(files)
         return lookup_join(sketches, groups, ["digest"]).withColumn("first", F.coalesce("first", itself))
 
 
-def _link_labels(distinct: DataFrame, texts: DataFrame, matcher: _Matcher) -> Lookup:
+def _link_labels(distinct: DataFrame, texts: DataFrame, matcher: _Matcher, files: int) -> Lookup:
     """A ``label`` for the ``key`` of every distinct text that has a link, the same throughout its group."""
-    members = _bucket_members(distinct, matcher)
-    placed = _blocks(members)
+    members = _bucket_members(distinct, matcher, files)
+    placed = _blocks(members, files)
     sketches = placed.attach_to(distinct.select("key", "n_shingles", "registers"), "left_semi").hint("merge")
     candidates = scratch_table(placed.attach_to(texts, "inner").dropDuplicates(["key"]).join(sketches, "key"))
 
@@ -239,26 +243,28 @@ def _link_labels(distinct: DataFrame, texts: DataFrame, matcher: _Matcher) -> Lo
     return labels if across.isEmpty() else _components(within.union(across))
 
 
-def _bucket_members(distinct: DataFrame, matcher: _Matcher) -> DataFrame:
+def _bucket_members(distinct: DataFrame, matcher: _Matcher, files: int) -> DataFrame:
     """The ``key`` and ``bytes`` of the texts in each shared ``bucket``, with its best connected text as ``leader``."""
     width = matcher.band_width * REGISTER_BYTES
     bands = [F.xxhash64(F.lit(n), F.substring("registers", n * width + 1, width)) for n in range(matcher.band_count)]
     banded = distinct.select("key", "bytes", F.explode(F.array(*bands)).alias("bucket"))
-    shared = banded.groupBy("bucket").count().where("count > 1")
-    members = scratch_table(lookup_join(banded, shared, ["bucket"], "inner"))
-    ranked = lookup_join(members, members.groupBy("key").agg(F.sum("count").alias("neighbors")), ["key"])
+    shared = banded.groupBy("bucket").count().where("count > 1").coalesce(files)
+    members = scratch_table(lookup_join(banded, shared, ["bucket"], "inner").coalesce(files))
+    neighbors = members.groupBy("key").agg(F.sum("count").alias("neighbors"))
+    ranked = lookup_join(members, neighbors.coalesce(files), ["key"])
     leaders = ranked.groupBy("bucket").agg(F.max(F.struct("neighbors", "key")).alias("leader"))
-    return lookup_join(members.drop("count"), leaders, ["bucket"])
+    return lookup_join(members.drop("count"), leaders.coalesce(files), ["bucket"])
 
 
-def _blocks(members: DataFrame) -> Lookup:
+def _blocks(members: DataFrame, files: int) -> Lookup:
     """The ``home`` and the ``block`` of each ``key``."""
     homes, weight = members.groupBy("key", "bytes"), F.sum(F.col("bytes") + _TEXT_WEIGHT)
-    homes, total = checkpoint_measuring(homes.agg(F.max("leader")["key"].alias("home")), weight=weight)
+    homes, total = checkpoint_measuring(homes.agg(F.max("leader")["key"].alias("home")).coalesce(files), weight=weight)
     share = (total["weight"] or 0) // (BLOCKS_PER_TASK * task_count(members.sparkSession))
     cuts = homes.groupBy("home").agg(F.ceil(weight / min(max(share, MIN_BLOCK_BYTES), BLOCK_BYTES)).alias("blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("key"), "blocks"))
-    return Lookup(lookup_join(homes, cuts, ["home"]).select("key", "home", block.alias("block")), ["key"])
+    homes = lookup_join(homes, cuts.coalesce(files), ["home"])
+    return Lookup(homes.select("key", "home", block.alias("block")), ["key"])
 
 
 def _located(members: DataFrame, placed: Lookup, labels: Lookup) -> DataFrame:

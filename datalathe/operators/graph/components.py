@@ -20,7 +20,7 @@ from datalathe.functions.hashing import random_order
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import Lookup, lookup_join
 from datalathe.operators.ordering import top_per_group
-from datalathe.runtime import checkpoint, scratch_table
+from datalathe.runtime import checkpoint, scratch_table, tasks_for
 
 logger = logging.getLogger(__name__)
 
@@ -104,9 +104,11 @@ def _contract(graph: Graph, partitions: int | None, edge_count: int | None, seed
 
     arcs = arcs_in_ranges(graph, partitions, edge_count, seed)
     memberships = checkpoint(arcs.mapInArrow(merge, arcs.selectExpr(*keys, "neighbor AS group").schema))
-    labels = Lookup(memberships.groupBy(*keys).agg(F.min("group").alias("label")), keys)
+    tasks = tasks_for(arcs.sparkSession, memberships.count(), MIN_EDGES_PER_TASK)
+    memberships = memberships.coalesce(tasks)
+    labels = Lookup(memberships.groupBy(*keys).agg(F.min("group").alias("label")).coalesce(tasks), keys)
     overlaps = Graph.simplify(labels.attach_to(memberships), by, src="label", dst="group")
-    return labels, Graph(scratch_table(overlaps.edges), graph.by)
+    return labels, Graph(scratch_table(overlaps.edges.coalesce(tasks)), graph.by)
 
 
 def _local_groups(arcs: pa.Table, by: Sequence[str]) -> pa.Table:

@@ -11,7 +11,7 @@ from datalathe.llm import hyperminhash, near_duplicates
 from datalathe.llm.hyperminhash import BORROWED, Sketcher
 from datalathe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from datalathe.operators.graph import components
-from datalathe.runtime import task_count
+from datalathe.runtime import session_settings, task_count
 from tests.llm import plain
 
 
@@ -152,3 +152,19 @@ def test_few_links_are_first_contracted_in_several_tasks(spark, table, monkeypat
 def test_shingles_whose_hashes_collide_are_counted_apart(documents):
     one, other = ("".join("ab"[(place.bit_count() + flip) % 2] for place in range(1024)) for flip in (0, 1))
     assert near_duplicate_groups(documents([f"{one} c d e f {other} c d e f"])).first().n_shingles == 6
+
+
+def test_a_small_corpus_is_not_stored_in_one_file_per_shuffle_partition(spark, documents, monkeypatch):
+    files, scratch_table = [], near_duplicates.scratch_table
+
+    def recording(frame):
+        stored = scratch_table(frame)
+        files.extend([len(stored.inputFiles())] if {"copies", "count"} & set(frame.columns) else [])
+        return stored
+
+    monkeypatch.setattr(near_duplicates, "scratch_table", recording)
+    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        groups = near_duplicate_groups(documents([plain.prose(seed, 30) for seed in range(60)]))
+        assert groups.where("kept").count() == 60
+    assert len(files) == 2 and max(files) <= spark.sparkContext.defaultParallelism
