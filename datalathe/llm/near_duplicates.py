@@ -5,7 +5,8 @@
    and the texts of one home are cut into blocks of bounded size.
 3. Every block is compared within itself and with its home. That settles a tight group of any size in linear time.
 4. Texts that share a bucket, but so far neither a block nor a group, meet in one tile per pair of blocks. Their stored
-   registers meet first, and a text is fetched only for the tiles in which it has a likely partner.
+   registers meet first, and a text is fetched only for the tiles in which it has a likely partner. Before that, the
+   strays of a large home are gathered in blocks of their own, so that the blocks of its group never meet each other.
 5. Pages on one template fill a bucket without being linked, so that all its blocks would have to meet. Such a bucket is
    split first, by an exact prefix filter on its texts' rarest shingles.
 
@@ -238,7 +239,7 @@ def _link_labels(distinct: DataFrame, texts: DataFrame, matcher: _Matcher, files
     guests = placed.table.selectExpr("stack(2, key, home) AS key", "block AS tile").distinct()
     within = _links(guests.selectExpr("*", "key AS side", "key AS label"), candidates, matcher)
     labels = _components(within)
-    parts = _split_crowded(_parts(_located(members, placed, labels)), candidates, matcher)
+    parts = _split_crowded(_parts(_located(members, _regrouped(placed, labels, files))), candidates, matcher)
     across = _links(_screened(_open_meetings(parts), candidates, matcher), candidates, matcher)
     return labels if across.isEmpty() else _components(within.union(across))
 
@@ -257,29 +258,49 @@ def _bucket_members(distinct: DataFrame, matcher: _Matcher, files: int) -> DataF
 
 
 def _blocks(members: DataFrame, files: int) -> Lookup:
-    """The ``home`` and the ``block`` of each ``key``."""
+    """The ``bytes``, ``home`` and ``block`` of each ``key``, and whether that home ``is_cut`` into several blocks."""
     homes, weight = members.groupBy("key", "bytes"), F.sum(F.col("bytes") + _TEXT_WEIGHT)
     homes, total = checkpoint_measuring(homes.agg(F.max("leader")["key"].alias("home")).coalesce(files), weight=weight)
     share = (total["weight"] or 0) // (BLOCKS_PER_TASK * task_count(members.sparkSession))
     cuts = homes.groupBy("home").agg(F.ceil(weight / min(max(share, MIN_BLOCK_BYTES), BLOCK_BYTES)).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("key"), "blocks"))
-    homes = lookup_join(homes, cuts.coalesce(files), ["home"])
-    return Lookup(homes.select("key", "home", block.alias("block")), ["key"])
+    homes = lookup_join(homes, cuts.coalesce(files), ["home"]).withColumn("is_cut", F.col("blocks") > 1)
+    return Lookup(homes.select("key", "bytes", "home", "is_cut", _block_number().alias("block")), ["key"])
 
 
-def _located(members: DataFrame, placed: Lookup, labels: Lookup) -> DataFrame:
+def _block_number() -> Column:
+    """Names one of the ``blocks`` of a text's ``home``, drawn from its ``key``. It is never negative."""
+    return F.shiftrightunsigned(F.xxhash64("home", F.pmod(F.xxhash64("key"), "blocks")), 1)
+
+
+def _regrouped(placed: Lookup, labels: Lookup, files: int) -> Lookup:
+    """The ``label`` so far of each ``key``, and the ``block`` in which it meets other blocks.
+
+    A stray is a text outside the group of its home. One stray in each block of a home would make all of them meet, so
+    such a home is cut anew into full blocks, with its strays apart. Their blocks are the only ones that haven't been
+    compared within themselves, and are marked by negative numbers.
+    """
+    texts = labels.renamed({"key": "home", "label": "home_label"}).attach_to(labels.attach_to(placed.table))
+    label = F.coalesce("label", "key")
+    texts = texts.withColumns({"label": label, "stray": F.col("is_cut") & (label != F.coalesce("home_label", "home"))})
+    blocks = F.ceil(F.sum(F.col("bytes") + _TEXT_WEIGHT) / BLOCK_BYTES).alias("blocks")
+    texts = lookup_join(texts, texts.groupBy("home", "stray").agg(blocks).coalesce(files), ["home", "stray"])
+    block = F.when(F.col("stray"), F.bitwise_not(_block_number())).otherwise(_block_number())
+    return Lookup(texts.select("key", block.alias("block"), "label"), ["key"])
+
+
+def _located(members: DataFrame, texts: Lookup) -> DataFrame:
     """The members with their ``block``, their ``label`` so far and the bucket's ``leading`` one. Any two may meet."""
-    located = placed.attach_to(members.select("bucket", "key", F.col("leader.key").alias("leader")))
-    located = labels.renamed({"key": "leader", "label": "leading"}).attach_to(labels.attach_to(located))
-    groups = F.coalesce("label", "key").alias("label"), F.coalesce("leading", "leader").alias("leading")
-    return located.select("bucket", "key", "block", *groups, F.expr("0L AS n_shingles"), F.expr("0D AS reach"))
+    located = texts.attach_to(members.select("bucket", "key", F.col("leader.key").alias("leader")))
+    located = texts.renamed({"key": "leader", "block": "leader_block", "label": "leading"}).attach_to(located)
+    return located.selectExpr("bucket", "key", "block", "label", "`leading`", "0L AS n_shingles", "0D AS reach")
 
 
 def _parts(located: DataFrame) -> DataFrame:
     """The ``texts`` of each ``bucket`` within each ``block``, with what decides whom they have to meet."""
+    side = F.expr("if(block < 0, key, block) AS side")
     return scratch_table(
         located.groupBy("bucket", "block").agg(
-            F.collect_list(F.struct("key", F.col("block").alias("side"), "label")).alias("texts"),
+            F.collect_list(F.struct("key", side, "label")).alias("texts"),
             F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
             F.bool_or(F.col("label") != F.col("leading")).alias("has_outsider"),
             F.min("n_shingles").alias("smallest"),
@@ -294,8 +315,8 @@ def _split_crowded(parts: DataFrame, candidates: DataFrame, matcher: _Matcher) -
     crowded = Lookup(open_blocks.where(F.col("count") > CROWDED_BLOCKS).select("bucket"), ["bucket"])
     if not crowded.row_count:
         return parts
-    inside = crowded.attach_to(parts, "left_semi").select(F.inline("texts")).select("key", "label").distinct()
-    split = _by_rare_shingles(lookup_join(candidates, inside, ["key"], "inner"), matcher)
+    inside = crowded.attach_to(parts, "left_semi").select("block", F.inline("texts")).drop("side").distinct()
+    split = _by_rare_shingles(lookup_join(candidates.drop("block"), inside, ["key"], "inner"), matcher)
     return scratch_table(crowded.attach_to(parts, "left_anti")).unionByName(_parts(split))
 
 
@@ -338,12 +359,13 @@ def _open_meetings(parts: DataFrame) -> DataFrame:
     """The texts to compare across blocks, by ``tile``.
 
     A bucket's part in one block meets the other parts only if it holds a text outside the leading group. A bucket
-    that is one group already thus costs nothing, and a few outsiders cost one pass over it.
+    that is one group already thus costs nothing, and a few outsiders cost one pass over it. A block of strays also
+    meets itself.
     """
     others = parts.toDF("bucket", *(f"other_{name}" for name in parts.columns[1:]))
     pairs = tiled_join(parts.where("has_outsider"), others, ["bucket"], ("block", "other_block"), tile_rows=100)
     return (
-        pairs.where("block < other_block OR NOT other_has_outsider")
+        pairs.where("block < other_block OR NOT other_has_outsider OR block = other_block AND block < 0")
         .where("coalesce(only_label != other_only_label, true)")
         .where("smallest <= other_reach AND other_smallest <= reach")
         .groupBy(F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block")).alias("tile"))

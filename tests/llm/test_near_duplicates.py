@@ -168,3 +168,21 @@ def test_a_small_corpus_is_not_stored_in_one_file_per_shuffle_partition(spark, d
         groups = near_duplicate_groups(documents([plain.prose(seed, 30) for seed in range(60)]))
         assert groups.where("kept").count() == 60
     assert len(files) == 2 and max(files) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_few_strays_do_not_make_all_blocks_of_a_large_group_meet(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 80_000)
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", 1000)
+    met, screened = [], near_duplicates._screened
+
+    def counting(meetings, *others):
+        met.append(meetings.count())
+        return screened(meetings, *others)
+
+    monkeypatch.setattr(near_duplicates, "_screened", counting)
+    # Every twentieth page has so many words of its own that it shares buckets with the others, but no link.
+    own_words = [range(1 if page % 20 else 19) for page in range(400)]
+    pages = [plain.prose(0, 104) + "".join(f" p{page}w{word}" for word in own) for page, own in enumerate(own_words)]
+    rows = plain.in_order(near_duplicate_groups(documents(pages), 0.85))
+    assert [(row.n_shingles, row.component_id) for row in rows] == plain.near_duplicates(pages, 85)
+    assert sum(row.kept for row in rows) == 21 and met[0] < 2 * len(pages)
