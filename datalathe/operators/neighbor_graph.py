@@ -4,9 +4,13 @@ At first, vectors meet in a few of their nearest hash buckets. From then on each
 far, and all visitors of one host are compared (Dong, Charikar and Li 2011). A round copies each vector once per entry
 of its list, and compares it with about the square of that many others, whatever the size of the table. The visitors of
 a crowded host meet in random groups, which are drawn anew in every round.
+
+Vectors with little structure would need ever more rounds, and longer lists, as their number grows. Once the rounds have
+cost about as much as comparing all pairs, that is done instead: block by block, exactly, and without copying a vector.
 """
 
 import logging
+import math
 from itertools import count as count_from
 from typing import NamedTuple
 
@@ -16,11 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.hashing import random_bucket
+from datalathe.functions.parcels import to_parcel
 from datalathe.functions.vectors import row_blocks, rows_by_key, to_units
-from datalathe.operators.joins import lookup_join
-from datalathe.operators.neighbors import ProjectionHash, RecallCheck, distinct_vectors, ranked_neighbors
+from datalathe.operators.joins import apply_to_parcel_pairs, lookup_join
+from datalathe.operators.neighbors import (
+    ProjectionHash,
+    RecallCheck,
+    best_in_meetings,
+    distinct_vectors,
+    ranked_neighbors,
+)
 from datalathe.operators.ordering import top_per_group
-from datalathe.runtime import checkpoint_measuring, scratch_table, task_count
+from datalathe.runtime import checkpoint, checkpoint_measuring, scratch_table, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +43,10 @@ LEAST_PROGRESS = 0.25
 ENTRIES_PER_BUCKET_VISIT = 6
 GROUP_FACTOR = 4
 CANDIDATES_PER_TILE = 4_000_000
+# A visit takes about as long as this many comparisons in a matrix product. Every vector may make the least visits.
+COMPARISONS_PER_VISIT, LEAST_VISITS = 10_000, 64
+# When all pairs are compared: the numbers in the vectors of a block, and how many vectors are met at a time.
+VALUES_PER_BLOCK, VECTORS_PER_MEETING = 2_000_000, 512
 
 
 class Round(NamedTuple):
@@ -54,7 +69,8 @@ def neighbor_graph(vectors: DataFrame, count: int = 10, recall: float = 0.9, see
     """``count`` other vectors (id, vector) for each, or all others if there are fewer. Copies are searched once.
 
     The rounds go on until every list is full and a sample of vectors has found ``recall`` of its true neighbours, with
-    two standard errors to spare. Vectors that are spread evenly over many dimensions need longer lists for that.
+    two standard errors to spare. Vectors that are spread evenly over many dimensions need longer lists for that,
+    or get their true neighbours from a last round without visits.
     """
     vectors = vectors.select("id", "vector")
     points = scratch_table(distinct_vectors(vectors, count + 1))
@@ -74,6 +90,8 @@ def _descend(points: DataFrame, size: int, count: int, recall: float, seed: int)
     check, length, needs_seeds, rounds = RecallCheck.within(points, count, seed), LIST_FACTOR * count, True, []
     links = points.selectExpr("id", "id AS neighbor", "1D AS similarity", "0 AS rank").limit(0)
     for number in count_from(seed):
+        if rounds and sum(own.visits for own in rounds) + length > max(LEAST_VISITS, size / COMPARISONS_PER_VISIT):
+            return _compare_all(points, links, size, count), [*rounds, Round(count, 0.0, size - 1.0, 1.0)]
         visits = links.select("id", F.xxhash64("neighbor").alias("host")).union(points.select("id", F.xxhash64("id")))
         if needs_seeds:
             buckets = hashing.buckets(spark, "vector", -(-length // ENTRIES_PER_BUCKET_VISIT))
@@ -95,6 +113,28 @@ def _descend(points: DataFrame, size: int, count: int, recall: float, seed: int)
         length = int(length * LIST_GROWTH) if needs_seeds else length
 
 
+def _compare_all(points: DataFrame, links: DataFrame, size: int, count: int) -> DataFrame:
+    """Links that include each point's ``count`` nearest. Only those as good as its ``links`` so far leave a task."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    block_count = max(math.isqrt(2 * cores) + 1, size * len(points.first().vector) // VALUES_PER_BLOCK)
+    floors = links.where(F.col("rank") == count).selectExpr("id", "similarity AS floor")
+    dealt = points.join(floors, "id", "left").withColumn("block", random_bucket("id", buckets=block_count).cast("int"))
+    grouped = dealt.fillna({"floor": -2.0}).repartitionById(block_count, "block").groupBy("block")
+
+    def pack(block: pa.Table) -> pa.Table:
+        return pa.table({"parcel": [to_parcel(block.sort_by("id"))]})
+
+    def compare(own: pa.Table, others: pa.Table) -> pa.Table:
+        guests, strips = np.arange(len(own)), -(-len(others) // VECTORS_PER_MEETING)
+        meetings = ((guests, members) for members in np.array_split(np.arange(len(others)), strips))
+        asking, stored = to_units(own["vector"]), to_units(others["vector"])
+        rows, found, exact = best_in_meetings(asking, own["floor"].to_numpy(), stored, meetings, count + 1)
+        return pa.table({"id": own["id"].take(rows), "neighbor": others["id"].take(found), "similarity": exact})
+
+    blocks = checkpoint(grouped.applyInArrow(pack, "parcel BINARY"))
+    return apply_to_parcel_pairs(blocks, blocks, compare, links.drop("rank").schema).where("id != neighbor")
+
+
 def _compare_visitors(points: DataFrame, visits: DataFrame, length: int, seed: int) -> tuple[DataFrame, dict]:
     """What the points find among the other visitors of their hosts, above their ``floor``; and the work's measures."""
     groups = F.ceil(F.col("count") / (GROUP_FACTOR * length))

@@ -140,3 +140,9 @@ def test_many_queries_are_stored_once_and_not_once_per_shard(table, tmp_path, mo
     monkeypatch.setattr(vector_index, "tile", counting)
     monkeypatch.setattr(vector_index, "VALUES_PER_SHARD", 64 * 500)
     assert sorted(index.search(frame).collect()) == in_one_block and tiled == [600]
+
+
+def test_vectors_without_structure_get_their_true_neighbours_after_few_visits(table):
+    vectors = dict(enumerate(np.random.default_rng(5).normal(size=(3000, 64)).astype(np.float32).astype(float)))
+    links, rounds = neighbor_graph(table(vectors.items(), VECTORS))
+    assert sum(own.visits for own in rounds) <= 64 and neighbor_recall(links.collect(), vectors) == 1
