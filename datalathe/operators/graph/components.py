@@ -20,12 +20,13 @@ from datalathe.functions.hashing import random_order
 from datalathe.operators.graph.structure import Graph
 from datalathe.operators.joins import Lookup, lookup_join
 from datalathe.operators.ordering import top_per_group
+from datalathe.operators.parts import dense_numbers
 from datalathe.runtime import checkpoint, scratch_table, tasks_for
 
 logger = logging.getLogger(__name__)
 
-# A task merges this many Arrow batches at a time: two million arcs, at Spark's default batch size.
-BATCHES_PER_MERGE = 200
+# A task merges this many Arrow batches at a time: half a million arcs, at Spark's default batch size.
+BATCHES_PER_MERGE = 50
 # A task with few edges finds little to merge, so a small graph is not spread more thinly than this.
 MIN_EDGES_PER_TASK = 250_000
 
@@ -87,7 +88,7 @@ def numbered_locally(arcs: pa.Table, by: Sequence[str]) -> tuple[pa.Table, np.nd
     ends = pa.concat_tables(
         pa.table(arcs.select([*by, end, f"{end}_draw"]).columns, [*keys, "draw"]) for end in ("vertex", "neighbor")
     )
-    numbers = _dense_numbers(ends.select(keys))
+    numbers = dense_numbers(ends.select(keys))
     some_row = np.zeros(numbers.max() + 1, dtype=np.int64)
     some_row[numbers] = np.arange(len(ends))
     by_draw = np.argsort(ends["draw"].to_numpy()[some_row])
@@ -117,15 +118,6 @@ def _local_groups(arcs: pa.Table, by: Sequence[str]) -> pa.Table:
     return vertices.append_column("group", vertices["vertex"].take(_lowest_reachable(len(vertices), one, other)))
 
 
-def _dense_numbers(table: pa.Table) -> np.ndarray:
-    """A number for each row, from 0 without gaps, that equal rows share."""
-    numbers = np.zeros(len(table), dtype=np.int64)
-    for column in table.columns:
-        combined = numbers * len(table) + column.combine_chunks().dictionary_encode().indices.to_numpy()
-        numbers = pa.array(combined).dictionary_encode().indices.to_numpy().astype(np.int64)
-    return numbers
-
-
 def _lowest_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each number below ``size``, the lowest that the edges from ``one`` to ``other`` connect it to."""
     roots = np.arange(size)

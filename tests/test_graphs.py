@@ -1,7 +1,9 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from datalathe.operators.graph import components, messages
@@ -213,3 +215,13 @@ def test_adjacency_lists_are_numbered_in_name_order(table):
     indexed = index_adjacency_lists(table(rows, "who STRING, knows ARRAY<STRING>"), "who", "knows")
     assert_rows(indexed.names, [("Z", 0), ("shy", 1), ("solo", 2), ("u10", 3), ("u2", 4)])
     assert_rows(indexed.edges, [(0, 3, "Z", "u10"), (3, 4, "u10", "u2")])
+
+
+def test_the_largest_merge_of_a_task_takes_little_memory():
+    ends = np.random.default_rng(0).integers(1 << 20, size=(2, 10_000 * components.BATCHES_PER_MERGE))
+    arcs = pa.table([*ends, *ends], ["vertex", "neighbor", "vertex_draw", "neighbor_draw"])
+    tracemalloc.start()
+    components._local_groups(arcs, [])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 64 << 20
