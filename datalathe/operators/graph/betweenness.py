@@ -3,10 +3,13 @@
 The arcs are dealt into tiles once. A level of all searches is then a single join of the tiles with one message per
 arc, which lists the sources that pass along it, and several levels run in one job. The arcs of a hub lie in many tiles,
 so what is sent to it is added up by Spark and handed to all of them.
+
+Between tasks, the rows of one tile and level travel together as a compressed parcel. A step opens only the parcels that
+it needs, and passes the others on as they are.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -15,9 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from datalathe.functions.hashing import random_bucket
-from datalathe.functions.vectors import from_matrix
+from datalathe.functions.parcels import from_parcel, to_parcel
+from datalathe.functions.vectors import from_matrix, rows_by_key
 from datalathe.operators.graph import messages
 from datalathe.operators.graph.distances import sample_sources
 from datalathe.operators.graph.structure import Graph
@@ -32,6 +38,7 @@ CELLS_PER_TILE = (750_000, 8_000_000)
 # A row's ``level`` is the distance at which its sources reach its vertex, or else tells what kind of row it is.
 _MESSAGE, _MESSAGE_TO_HUB, _CREDIT = -1, -2, -3
 _ROW = ["tile", "level", "vertex", "sender", "weight", "sources", "values"]
+_PARCEL = "tile INT, level INT, size LONG, parcel BINARY"
 _ENDS = ["low_vertex", "high_vertex"]
 
 
@@ -95,8 +102,9 @@ class _Searches:
         for first in count(0, LEVELS_PER_JOB):
             numbers = range(first, first + LEVELS_PER_JOB)
             for number in numbers:
-                rows = self._step(rows, _Tile.reach, number)
-            rows, sizes = checkpoint_measuring(rows, **{str(n): F.count_if(F.col("level") == n) for n in numbers})
+                rows = self._step(rows, _Tile.reach, number, range(max(number - 2, 0), number))
+            measures = {str(number): F.sum(F.when(F.col("level") == number, F.col("size"))) for number in numbers}
+            rows, sizes = checkpoint_measuring(rows, **measures)
             filled = [number for number in numbers if sizes[str(number)]]
             for number in filter(None, filled):
                 logger.info("the searches reached %d vertices at distance %d", sizes[str(number)], number)
@@ -112,26 +120,35 @@ class _Searches:
         for numbers, rows in reversed(jobs):
             rows = rows if pending is None else rows.union(pending)
             for number in reversed(numbers):
-                rows = self._step(rows, _Tile.earn, number)
+                rows = self._step(rows, _Tile.earn, number, range(number, number + 1))
             rows, is_credit = checkpoint(rows), F.col("level") == _CREDIT
-            earned, pending = [*earned, rows.where(is_credit)], rows.where(~is_credit)
+            earned, pending = [*earned, self._opened(rows.where(is_credit))], rows.where(~is_credit)
         return earned
 
-    def _step(self, rows: DataFrame, work: Callable[["_Tile", int], list[pa.Table]], number: int) -> DataFrame:
+    def _step(
+        self, rows: DataFrame, work: Callable[["_Tile", int], list[pa.Table]], number: int, needed: range
+    ) -> DataFrame:
+        """Let every tile ``work`` on its messages and the ``needed`` levels. Credits and the nearer levels stay."""
         width = self.width
 
         def step(arcs: pa.Table, own: pa.Table) -> pa.Table:
-            parts = work(_Tile(arcs, own, width), number) if len(own) else [own]
+            levels = own["level"].to_numpy()
+            parts = [own.filter((levels == _CREDIT) | (levels >= 0) & (levels < number))]
+            if len(used := own["parcel"].filter(np.isin(levels, [_MESSAGE, _MESSAGE_TO_HUB, *needed]))):
+                opened = pa.concat_tables(map(from_parcel, used))
+                made = filter(len, work(_Tile(arcs, opened, width), number))
+                parts += [_parcels(part.cast(opened.schema)) for part in made]
             return pa.concat_tables(part.cast(own.schema) for part in parts)
 
         tiles = self.arcs.selectExpr(*(f"{name} AS {name}" for name in self.arcs.columns)).groupBy("tile")
         met = tiles.cogroup(rows.repartitionById(self.tile_count, "tile").groupBy("tile"))
-        rows = met.applyInArrow(step, rows.schema.toNullable())
+        rows = met.applyInArrow(step, _PARCEL)
         if not self.has_hubs:
             return rows
         rows = checkpoint(rows)
         entries = "inline(arrays_zip(sources, values)) AS (source_no, value)"
-        return rows.union(self._to_all_tiles(rows.where(F.col("level") == _MESSAGE_TO_HUB).selectExpr("*", entries)))
+        to_hubs = self._opened(rows.where(F.col("level") == _MESSAGE_TO_HUB))
+        return rows.union(self._to_all_tiles(to_hubs.selectExpr("*", entries)))
 
     def _to_all_tiles(self, entries: DataFrame) -> DataFrame:
         """The ``value`` of each vertex and source added up, as one message to every tile that holds the vertex."""
@@ -139,7 +156,39 @@ class _Searches:
         listed = summed.groupBy("vertex", "weight").agg(F.collect_list(F.struct("source_no", "value")).alias("own"))
         copied = listed.join(self.arcs.select("tile", "vertex").distinct(), "vertex")
         content = "weight", "cast(own.source_no AS ARRAY<INT>)", "own.value"
-        return copied.selectExpr("tile", str(_MESSAGE), "vertex", "nullif(vertex, vertex)", *content).toDF(*_ROW)
+        rows = copied.selectExpr("tile", str(_MESSAGE), "vertex", "nullif(vertex, vertex)", *content).toDF(*_ROW)
+        narrow = pa.field("sources", pa.list_(pa.from_numpy_dtype(np.min_scalar_type(self.width - 1))))
+        schema = to_arrow_schema(self._row_schema).set(_ROW.index("sources"), narrow)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield from _parcels(pa.table(batch).cast(schema)).to_batches()
+
+        return rows.mapInArrow(pack, _PARCEL)
+
+    def _opened(self, parcels: DataFrame) -> DataFrame:
+        """The rows in the ``parcels``."""
+        schema = to_arrow_schema(self._row_schema)
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
+                yield from from_parcel(parcel).cast(schema).to_batches()
+
+        return parcels.mapInArrow(unpack, self._row_schema)
+
+    @property
+    def _row_schema(self) -> StructType:
+        columns = "tile", "kind", "vertex", "neighbor", "0D", "array(int(NULL))", "array(double(NULL))"
+        return self.arcs.selectExpr(*columns).toDF(*_ROW).schema.toNullable()
+
+
+def _parcels(rows: pa.Table) -> pa.Table:
+    """One parcel for the rows of each ``tile`` and ``level``, with their number as ``size``."""
+    addresses = (rows["tile"].to_numpy().astype(np.int64) << 32) + rows["level"].to_numpy()
+    groups = list(rows_by_key(np.arange(len(rows)), addresses).values())
+    labels = rows.select(["tile", "level"]).take([own[0] for own in groups])
+    parcels = pa.array([to_parcel(rows.take(own), "zstd") for own in groups])
+    return labels.append_column("size", pa.array(map(len, groups), pa.int64())).append_column("parcel", parcels)
 
 
 class _Tile:
@@ -163,7 +212,7 @@ class _Tile:
         lists, own = self._by_vertex(cells, paths[cells]), np.unique(cells // self._width)
         labels = pa.repeat(self._arcs["tile"][0], len(own)), np.full(len(own), number)
         level = pa.table([*labels, self._vertices.take(own), pa.nulls(len(own)), *lists.take(own).columns], _ROW)
-        return [self._rows.filter(self._levels >= 0), level, self._sent(lists)]
+        return [level, self._sent(lists)]
 
     def earn(self, number: int) -> list[pa.Table]:
         """Credit the edges from this level to the next, and send this level's worths back.
@@ -172,7 +221,7 @@ class _Tile:
         """
         paths, rows = self._summed(self._levels == number), self._rows
         flows = np.bincount(self._row_numbers, paths[self._cells] * self._values, len(rows))
-        has_flow = (flows > 0) & (self._levels != _CREDIT) & rows["sender"].is_valid().to_numpy()
+        has_flow = (flows > 0) & rows["sender"].is_valid().to_numpy()
         earned = np.outer(flows[has_flow], [number, number + 0.5])
         tile, _, *ends, _, _ = rows.filter(has_flow).columns
         lists = from_matrix(np.zeros(earned.shape, np.int32)), from_matrix(earned)
@@ -181,8 +230,7 @@ class _Tile:
         cells = np.flatnonzero(paths * number)
         worths = self._weights[cells // self._width] / (number * paths[cells])
         worths += self._summed(self._levels == _MESSAGE)[cells]
-        stays = (self._levels == _CREDIT) | (self._levels >= 0) & (self._levels < number)
-        return [rows.filter(stays), credits, self._sent(self._by_vertex(cells, worths))]
+        return [credits, self._sent(self._by_vertex(cells, worths))]
 
     def _summed(self, is_chosen: np.ndarray) -> np.ndarray:
         chosen = is_chosen[self._row_numbers]

@@ -225,3 +225,23 @@ def test_the_largest_merge_of_a_task_takes_little_memory():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 64 << 20
+
+
+@pytest.fixture
+def checkpointed_rows(spark, monkeypatch):
+    """Lists the columns and the number of rows of every checkpoint."""
+    frames, sizes = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def counting(frame):
+        saved = checkpoint(frame)
+        sizes.append((saved.columns, saved.count()))
+        return saved
+
+    monkeypatch.setattr(frames, "checkpoint", counting)
+    return sizes
+
+
+def test_the_levels_of_the_searches_are_kept_as_one_row_per_tile(graph, checkpointed_rows):
+    betweenness(graph([(0, leaf) for leaf in range(1, 100)]))
+    assert max(size for columns, size in checkpointed_rows if "level" in columns) <= 6
