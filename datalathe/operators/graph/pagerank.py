@@ -2,14 +2,19 @@
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from datalathe.operators.graph.messages import adjacency_of, until_quiet
 from datalathe.operators.graph.structure import Graph
+from datalathe.operators.graph.tiles import Rule, tiles_of
 from datalathe.operators.joins import lookup_join
 
+# Digits that can't add up to this share of the tolerance are rounded off, since they would only fill the shuffles.
+ROUNDING_SHARE = 1e-3
+
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Every ``vertex`` with its ``degree`` and ``pagerank``, iterated until no rank moves by a relative ``tolerance``.
@@ -19,26 +24,31 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-7) -> Da
     """
     if not 0 <= damping < 1 or tolerance < 1e-12:
         raise ValueError("the damping must lie in [0, 1) and the tolerance must be at least 1e-12")
-    paces = _chebyshev_weights(damping)
+    bits = math.ceil(-math.log2(ROUNDING_SHARE * tolerance * (1 - damping)))
+
+    def rounded(values: np.ndarray) -> np.ndarray:
+        fractions, exponents = np.frexp(values)
+        return np.ldexp(np.round(fractions * 2.0**bits), exponents - bits)
+
+    def send(state: np.ndarray) -> np.ndarray:
+        _, degree, rank, _ = state
+        return rounded(rank / degree)
 
-    def step(state: DataFrame) -> DataFrame:
+    def update(state: np.ndarray, heard: np.ndarray, number: int) -> list[np.ndarray]:
         # The next rank is ``pace`` times a plain step, minus ``pace - 1`` times the rank before the present one.
-        pace = next(paces)
-        from_itself = f"{pace * (1 - damping)!r}D - {pace - 1!r}D * earlier"
-        from_neighbor = f"{pace * damping!r}D * rank / sender_degree"
-        rank = f"sum(if(sender = vertex, {from_itself}, {from_neighbor})) AS rank"
-        return adjacency.gather(state, rank, "sum(if(sender = vertex, rank, 0D)) AS earlier")
+        (_, degree, rank, earlier), pace = state, next(islice(_chebyshev_weights(damping), number - 1, None))
+        following = rounded(pace * (1 - damping + damping * heard) - (pace - 1) * earlier)
+        return [abs(following - rank) > tolerance * following, degree, following, rank]
 
-    with adjacency_of(graph) as adjacency:
+    with tiles_of(graph) as tiled:
         # Ranks are kept at a mean of 1, which makes the step independent of the vertex count.
-        start = adjacency.vertices.selectExpr(*graph.vertex_key, "1D AS rank", "1D AS earlier")
-        final = until_quiet(start, step, active=f"abs(rank - earlier) > {tolerance!r}D * rank")
-    ranks = adjacency.vertices.join(final.hint("merge"), graph.vertex_key)
+        start = tiled.vertices.selectExpr(*graph.vertex_key, "1 AS active", "degree", "1 AS rank", "1 AS earlier")
+        ranks = tiled.until_quiet(start, Rule(np.add, np.float64(0), send, update))
     if graph.by:
-        sized = lookup_join(ranks, adjacency.vertices.groupBy(*graph.by).count(), graph.by)
+        sized = lookup_join(ranks, tiled.vertices.groupBy(*graph.by).count(), graph.by)
     else:
-        sized = ranks.withColumn("count", F.lit(adjacency.vertex_count))
-    return sized.select(*graph.vertex_key, "degree", (F.col("rank") / F.col("count")).alias("pagerank"))
+        sized = ranks.withColumn("count", F.lit(tiled.vertex_count))
+    return sized.selectExpr(*graph.vertex_key, "bigint(degree) AS degree", "rank / count AS pagerank")
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from datalathe.operators.graph import components, messages
+from datalathe.operators.graph import components, messages, tiles
 from datalathe.operators.graph.betweenness import betweenness
 from datalathe.operators.graph.components import connected_components
 from datalathe.operators.graph.distances import diameter_bounds, distance_histogram
@@ -245,3 +245,18 @@ def checkpointed_rows(spark, monkeypatch):
 def test_the_levels_of_the_searches_are_kept_as_one_row_per_tile(graph, checkpointed_rows):
     betweenness(graph([(0, leaf) for leaf in range(1, 100)]))
     assert max(size for columns, size in checkpointed_rows if "level" in columns) <= 6
+
+
+def test_ranks_travel_as_one_row_per_pair_of_tiles(graph, checkpointed_rows):
+    edges = [(vertex, vertex * vertex % 101) for vertex in range(101)]
+    ranks = {row.vertex: row.pagerank for row in pagerank(graph(edges)).collect()}
+    assert ranks == pytest.approx(solved_pagerank(neighbors_of(edges)), rel=1e-6)
+    assert max(size for columns, size in checkpointed_rows if "active" in columns) <= 6
+
+
+def test_the_edges_of_a_hub_lie_in_all_tiles(graph, monkeypatch):
+    monkeypatch.setattr(messages, "NEIGHBORS_PER_SHARD", 50)
+    monkeypatch.setattr(messages, "ARCS_PER_TASK", (100, 500))
+    with tiles.tiles_of(graph([(0, leaf) for leaf in range(-1000, 1001)])) as tiled:
+        sizes = [len(row.holders) for row in tiled.layout.collect()]
+    assert max(sizes) < 0.2 * sum(sizes)
