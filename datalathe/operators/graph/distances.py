@@ -3,13 +3,15 @@
 import itertools
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.hashing import random_order
 from datalathe.operators.graph.components import component_labels
-from datalathe.operators.graph.messages import Adjacency, adjacency_of, kept, own, until_quiet
+from datalathe.operators.graph.messages import adjacency_of, kept
 from datalathe.operators.graph.structure import Graph
+from datalathe.operators.graph.tiles import Rule, TiledGraph, tiles_of
 from datalathe.operators.joins import lookup_join
 from datalathe.operators.ordering import top_per_group, with_position
 from datalathe.runtime import checkpoint, checkpoint_measuring, literal_table, scratch_table
@@ -17,6 +19,7 @@ from datalathe.runtime import checkpoint, checkpoint_measuring, literal_table, s
 WORD_BITS = 64
 # A root's number and the distance to it share one integer, so that a plain minimum picks the best root and path.
 _DEPTH_BITS = 23
+_NO_ROUTE = np.int64(np.iinfo(np.int64).max)
 
 
 def sample_sources(graph: Graph, count: int, seed: int) -> DataFrame:
@@ -67,12 +70,12 @@ def diameter_bounds(graph: Graph, tightness: float = 0.75, roots: int = 3) -> Da
     every sweep takes the deepest vertices that are left, so the upper bound must fall in the end.
     """
     keys = graph.vertex_key
-    with adjacency_of(graph) as adjacency:
-        known = adjacency.vertices.selectExpr("*", "0 AS farthest", "false AS was_source")
+    with tiles_of(graph) as tiled:
+        known = tiled.vertices.selectExpr("*", "0 AS farthest", "false AS was_source")
         bounds = None
         for sweep in itertools.count():
             if sweep < roots:
-                depths = _rooted_components(adjacency, known, [F.asc("farthest"), F.desc("degree")])
+                depths = _rooted_components(tiled, known, [F.asc("farthest"), F.desc("degree")])
             rooted = depths.join(known, keys)
             if 0 < sweep < roots:
                 bounds, is_tight = _tighten(graph, [bounds], rooted, tightness)
@@ -81,7 +84,7 @@ def diameter_bounds(graph: Graph, tightness: float = 0.75, roots: int = 3) -> Da
             order = [F.asc("was_source"), F.desc("depth"), F.desc("farthest"), random_order("vertex")]
             sources = checkpoint(_numbered_sources(rooted, graph, order, WORD_BITS))
             swept = (
-                sources.join(_sweep(adjacency, sources), keys)
+                sources.join(_sweep(tiled, sources), keys)
                 .withColumn("was_source", F.expr("was_source OR source_no IS NOT NULL"))
                 .withColumn("farthest", F.greatest("farthest", "last"))
             )
@@ -99,16 +102,20 @@ def diameter_bounds(graph: Graph, tightness: float = 0.75, roots: int = 3) -> Da
     )
 
 
-def _rooted_components(adjacency: Adjacency, vertices: DataFrame, preference: Sequence[Column]) -> DataFrame:
+def _rooted_components(tiled: TiledGraph, vertices: DataFrame, preference: Sequence[Column]) -> DataFrame:
     """Every ``vertex`` with a ``component`` number and its ``depth`` below the component's most preferred vertex."""
-    keys, best = adjacency.graph.vertex_key, "min(if(sender = vertex, route, route + 1))"
+    keys = tiled.graph.vertex_key
+
+    def send(state: np.ndarray) -> np.ndarray:
+        active, route = state
+        return np.where(active, route + 1, _NO_ROUTE)
 
-    def step(state: DataFrame) -> DataFrame:
-        return adjacency.gather(state, f"{best} < {own('route')} AS active", f"{best} AS route", active="active")
+    def update(state: np.ndarray, heard: np.ndarray, _: int) -> list[np.ndarray]:
+        return [heard < state[1], np.minimum(heard, state[1])]
 
     ranked = with_position(vertices, [*preference, random_order("vertex"), *keys])
-    start = ranked.selectExpr(*keys, f"shiftleft(position, {_DEPTH_BITS}) AS route", "true AS active")
-    return until_quiet(start, step).selectExpr(
+    start = ranked.selectExpr(*keys, "1 AS active", f"shiftleft(position, {_DEPTH_BITS}) AS route")
+    return tiled.until_quiet(start, Rule(np.minimum, _NO_ROUTE, send, update)).selectExpr(
         *keys, f"shiftright(route, {_DEPTH_BITS}) AS component", f"int(route % {1 << _DEPTH_BITS}) AS depth"
     )
 
@@ -123,24 +130,23 @@ def _source_bit(word: int) -> str:
     return f"if(source_no DIV {WORD_BITS} = {word}, shiftleft(1L, source_no % {WORD_BITS}), 0L)"
 
 
-def _sweep(adjacency: Adjacency, sources: DataFrame) -> DataFrame:
+def _sweep(tiled: TiledGraph, sources: DataFrame) -> DataFrame:
     """For each vertex, the distance at which the ``last`` sources reach it, and their bits as ``latecomers``."""
-    keys = adjacency.graph.vertex_key
-
-    def step(state: DataFrame) -> DataFrame:
-        aggregates = ["bit_or(seen) AS heard", *kept("seen", "latecomers", "last", "level")]
-        return adjacency.gather(state, *aggregates, active="active").selectExpr(
-            *keys,
-            "heard != seen AS active",
-            "if(heard = seen, latecomers, heard ^ seen) AS latecomers",
-            "if(heard = seen, last, level + 1) AS last",
-            "level + 1 AS level",
-            "heard AS seen",
-        )
+    keys = tiled.graph.vertex_key
+
+    def send(state: np.ndarray) -> np.ndarray:
+        active, _, latecomers, _ = state
+        return active * latecomers
+
+    def update(state: np.ndarray, heard: np.ndarray, level: int) -> list[np.ndarray]:
+        _, seen, latecomers, last = state
+        news = heard & ~seen
+        return [news != 0, seen | news, np.where(news, news, latecomers), np.where(news, level, last)]
 
     start = sources.selectExpr(*keys, f"{_source_bit(0)} AS seen")
-    start = start.selectExpr("*", "seen AS latecomers", "0 AS last", "0 AS level", "seen != 0 AS active")
-    return until_quiet(start, step).select(*keys, "last", "latecomers")
+    start = start.selectExpr(*keys, "int(seen != 0) AS active", "seen", "seen AS latecomers", "0 AS last")
+    final = tiled.until_quiet(start, Rule(np.bitwise_or, np.int64(0), send, update))
+    return final.selectExpr(*keys, "int(last) AS last", "latecomers")
 
 
 def _longest_paths(swept: DataFrame, graph: Graph) -> DataFrame:

@@ -260,3 +260,8 @@ def test_the_edges_of_a_hub_lie_in_all_tiles(graph, monkeypatch):
     with tiles.tiles_of(graph([(0, leaf) for leaf in range(-1000, 1001)])) as tiled:
         sizes = [len(row.holders) for row in tiled.layout.collect()]
     assert max(sizes) < 0.2 * sum(sizes)
+
+
+def test_the_diameters_searches_travel_as_one_row_per_pair_of_tiles(graph, checkpointed_rows):
+    assert diameter_bounds(graph([(0, leaf) for leaf in range(1, 100)])).first()[:2] == (2, 2)
+    assert max(size for columns, size in checkpointed_rows if "active" in columns) <= 6
