@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.hashing import random_bucket, random_uniform
 from datalathe.functions.numeric import log_loss
 from datalathe.operators.linear import LinearModel, fit_logistic
-from datalathe.runtime import checkpoint, map_concurrently
+from datalathe.runtime import cached, checkpoint, map_concurrently
 from datalathe.sources.json_files import read_json_value, write_json_value
 
 ENSEMBLE = "ensemble"
@@ -136,13 +136,18 @@ def fit_ensemble(
     A row that all of a member's resamples hold gets its cross-validated probability in the place of an out-of-bag one.
     Among equally good settings the first wins. Without training rows every probability is one half.
     """
-    spark, names = training.sparkSession, [member.name for member in members]
-    if folds < 2 or bags < 1 or len({*names, ENSEMBLE}) <= len(members):
+    if folds < 2 or bags < 1 or len({*(member.name for member in members), ENSEMBLE}) <= len(members):
         raise ValueError(f"need two folds, one bag, and members with different names other than {ENSEMBLE!r}")
     fold = random_bucket(key, buckets=folds, seed=seed).alias("fold")
     prepared = F.col(key).alias("key"), F.col(label).cast("double").alias("label"), fold
-    rows = checkpoint(training.select(*prepared, array_to_vector("features").alias("features")))
+    # Dozens of fits read the rows a few times each, and many of those passes need only the label.
+    with cached(checkpoint(training.select(*prepared, array_to_vector("features").alias("features")))) as rows:
+        fit = _fit_all(rows, members, folds, bags, seed)
+    return fit._replace(out_of_bag=fit.out_of_bag.toDF(key, label, "probabilities"))
 
+
+def _fit_all(rows: DataFrame, members: Sequence[Member], folds: int, bags: int, seed: int) -> EnsembleFit:
+    spark, names = rows.sparkSession, [member.name for member in members]
     validated = _cross_validated(rows, members, folds)
     losses = [F.array(*(F.avg(log_loss("label", vote)) for vote in _votes(own.name, own.settings))) for own in members]
     losses = dict(zip(names, validated.agg(*losses).first()))
@@ -171,7 +176,7 @@ def fit_ensemble(
     combiner = LinearModel([0.0] * len(members), 0.0)
     if row_count := stacked.count():
         combiner = fit_logistic(stacked, "label", ridge=1 / row_count, tolerance=1e-6)
-    return EnsembleFit(BaggedEnsemble(models, combiner), trials, stacked.toDF(key, label, "probabilities"))
+    return EnsembleFit(BaggedEnsemble(models, combiner), trials, stacked)
 
 
 def _cross_validated(rows: DataFrame, members: Sequence[Member], folds: int) -> DataFrame:

@@ -53,3 +53,16 @@ def test_the_ensemble_keeps_up_with_its_best_member(spark, medium_tables):
         assert own.cell_id.is_unique and np.allclose(own.test_recall, hits / own.cover_type.sum())
         assert np.allclose(own.test_f1, 2 * hits / (own.predicted.sum() + own.cover_type.sum()))
     assert len(accuracies) == 4 and accuracies["ensemble"] >= max(0.7, max(accuracies.values()) - 0.03)
+
+
+def test_the_fits_read_their_rows_from_memory(table, monkeypatch, capsys):
+    plans = []
+
+    def explaining(_, rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return 0.5
+
+    monkeypatch.setattr("datalathe.operators.ensembles._fit", explaining)
+    fit_ensemble(table([(n, [0.5], n % 2) for n in range(30)], ROW), "id", "y", STANDARD_MEMBERS[:1], folds=2, bags=1)
+    assert len(plans) == 7 and all("InMemoryTableScan" in plan for plan in plans)
