@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from datalathe.operators.anomalies import AnomalyModel, Vectorizer, parameter_sweep, size_scores
 from datalathe.operators.encoding import OneHot, Standardizer, VectorLayout
 from datalathe.operators.lookback import choose_window, minute_panes
-from datalathe.runtime import checkpoint, literal_table, scratch_path, spread
+from datalathe.runtime import checkpoint, literal_table, scratch_path, spread, tasks_for
 from datalathe.sources.tables import SCHEMAS, load_table, table_path
 from datalathe.streaming.ledger import SECONDS_PER_DAY, read_stream
 from datalathe.streaming.scoring import ScoringStream
@@ -28,11 +28,19 @@ SWEPT_THRESHOLDS = (0.9, 0.97, 0.99)
 SERVER_WINDOWS = SlidingWindows("server_name", "ts", "sent", length_seconds=600, slide_seconds=300)
 WINDOW_MINUTES = (1, 5, 15, 60, 240)
 VALIDATION_START = datetime(2023, 2, 3, tzinfo=UTC)
+CONNECTIONS_PER_TASK = 50_000
 
 
 def valid_connections(log: DataFrame, layout: VectorLayout = LAYOUT) -> DataFrame:
-    """Each connection with a valid vector, once, parsed into ``categories`` and ``numbers`` and checkpointed."""
-    return checkpoint(layout.parse(spread(log.select("conn_id", "features")).distinct(), "features"))
+    """Each connection with a valid vector, once, parsed into ``categories`` and ``numbers`` and checkpointed.
+
+    Vectors are many times as large as their compressed text, by which Spark would size the partitions that every pass
+    of a fit reads. So a large log is shared out by its number of rows.
+    """
+    spark, rows = log.sparkSession, spread(log.select("conn_id", "features")).distinct()
+    if (tasks := tasks_for(spark, log.count(), CONNECTIONS_PER_TASK)) > spark.sparkContext.defaultParallelism:
+        rows = rows.repartition(tasks, "conn_id", "features")
+    return checkpoint(layout.parse(rows, "features"))
 
 
 def fit_detector(

@@ -87,3 +87,11 @@ def test_connections_lie_nearest_to_their_own_clusters_mean(spark, medium_tables
     nearest = clusters[np.square(vectors[:, None] - means).sum(axis=2).argmin(axis=1)]
     assert len(clusters) == 8 and (nearest == rows.cluster_id).mean() > 0.99
     assert (rows.cluster_size == rows.groupby("cluster_id").conn_id.transform("size")).all()
+
+
+def test_a_long_log_is_fitted_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(connections, "CONNECTIONS_PER_TASK", 200)
+    log = spark.range(3000).selectExpr("greatest(id, 1000) AS conn_id", "'[tcp,SF,1]' AS features")
+    valid = connections.valid_connections(log, LAYOUT)
+    sizes = [size for _, size in valid.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 200
