@@ -91,7 +91,7 @@ def _descend(points: DataFrame, size: int, count: int, recall: float, seed: int)
     links = points.selectExpr("id", "id AS neighbor", "1D AS similarity", "0 AS rank").limit(0)
     for number in count_from(seed):
         if rounds and sum(own.visits for own in rounds) + length > max(LEAST_VISITS, size / COMPARISONS_PER_VISIT):
-            return _compare_all(points, links, size, count), [*rounds, Round(count, 0.0, size - 1.0, 1.0)]
+            return _compare_all(points, links, size, count), [*rounds, Round(length, 0.0, size - 1.0, 1.0)]
         visits = links.select("id", F.xxhash64("neighbor").alias("host")).union(points.select("id", F.xxhash64("id")))
         if needs_seeds:
             buckets = hashing.buckets(spark, "vector", -(-length // ENTRIES_PER_BUCKET_VISIT))
