@@ -57,7 +57,7 @@ class TiledGraph:
     tile_count: int
 
     def until_quiet(self, start: DataFrame, rule: Rule) -> DataFrame:
-        """Follow the rule until no vertex is active, and return the checkpointed final state.
+        """Follow the rule until no vertex is active, and return the other fields of the final state, checkpointed.
 
         ``start`` has exactly one row per vertex: its key, and then the fields of its state.
         """
@@ -87,7 +87,7 @@ class TiledGraph:
         kind = "double" if isinstance(rule.silence, float) else "long"
         schema = start.select(*keys, *(F.col(name).cast(kind) for name in fields)).schema
         states, names = mail.where(F.col("peer") == ITSELF), self.layout.select("part", "vertices")
-        return checkpoint(deliver(states, names, self.tile_count, finish, schema))
+        return checkpoint(deliver(states, names, self.tile_count, finish, schema).drop("active"))
 
 
 @contextmanager
