@@ -43,8 +43,9 @@ LEAST_PROGRESS = 0.25
 ENTRIES_PER_BUCKET_VISIT = 6
 GROUP_FACTOR = 4
 CANDIDATES_PER_TILE = 4_000_000
-# A visit takes about as long as this many comparisons in a matrix product. Every vector may make the least visits.
-COMPARISONS_PER_VISIT, LEAST_VISITS = 10_000, 64
+# A visit yields up to a list of candidates, each of which takes about as long as this many comparisons in a matrix
+# product. However small the table, a vector may have the least candidates.
+COMPARISONS_PER_CANDIDATE, LEAST_CANDIDATES = 333, 1920
 # When all pairs are compared: the numbers in the vectors of a block, and how many vectors are met at a time.
 VALUES_PER_BLOCK, VECTORS_PER_MEETING = 2_000_000, 512
 
@@ -90,7 +91,8 @@ def _descend(points: DataFrame, size: int, count: int, recall: float, seed: int)
     check, length, needs_seeds, rounds = RecallCheck.within(points, count, seed), LIST_FACTOR * count, True, []
     links = points.selectExpr("id", "id AS neighbor", "1D AS similarity", "0 AS rank").limit(0)
     for number in count_from(seed):
-        if rounds and sum(own.visits for own in rounds) + length > max(LEAST_VISITS, size / COMPARISONS_PER_VISIT):
+        candidates = sum(own.visits * own.list_length for own in rounds) + length**2
+        if rounds and candidates > max(LEAST_CANDIDATES, size / COMPARISONS_PER_CANDIDATE):
             return _compare_all(points, links, size, count), [*rounds, Round(length, 0.0, size - 1.0, 1.0)]
         visits = links.select("id", F.xxhash64("neighbor").alias("host")).union(points.select("id", F.xxhash64("id")))
         if needs_seeds:
