property_pair_report: look up ranks where the rows lie

Symptom: The report shuffled 193 MB for a 10 MB table.
Evidence: 176 MB came from one exchange in correlations(), which split every row into 3.4 million cells in all to rank them and then regrouped the cells by row.
Fix: Columns whose ranks together fit the existing broadcast limit are joined straight onto the rows; only the columns beyond that limit are still shuffled, in slimmer cells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 750 -> 758 s, shuffle 1.95 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3397 -> 2762 s, shuffle 11.95 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 67 -> 61 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 838 -> 694 s, shuffle 1.94 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -1,17 +1,20 @@
 """Pearson and Spearman correlation over the rows in which both columns are present."""
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.columns import ColumnOrName, array_literal, as_column
-from datalathe.operators.joins import lookup_join
+from datalathe.operators.joins import Lookup, broadcast_limit, lookup_join
 from datalathe.operators.ordering import with_running_totals
 from datalathe.operators.quantiles import mean_rank
 from datalathe.runtime import checkpoint, literal_table, task_count
 
+# What a row of ranks takes in a broadcast besides the ranks themselves.
+_RANK_ROW_BYTES = 56
+
 
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """An aggregate over complete pairs. It is null if a column is constant, where ``corr`` would divide by zero."""
@@ -43,11 +46,16 @@ def correlations(
     # For each case: the numbers of its two columns, and the slots in which each is ranked for the other.
     lookups = [[columns.index(a), columns.index(b), slots[row_set, b], slots[row_set, a]] for row_set, (a, b) in cases]
     measured = (
-        _ranked_cells(rows, len(slots))
-        .select("cells", F.posexplode(array_literal(lookups, "array<int>")).alias("case_no", "at"))
-        .selectExpr("case_no", "at", "cells[at[0]] AS a", "cells[at[1]] AS b")
-        .selectExpr("case_no", "a.value AS x", "b.value AS y", "a.ranks[at[2]] AS x_rank", "b.ranks[at[3]] AS y_rank")
-        .dropna(subset=["x_rank", "y_rank"])
+        _with_ranks(rows, len(columns), len(slots))
+        .select("*", F.posexplode(array_literal(lookups, "array<int>")).alias("case_no", "at"))
+        .where("counts_for[at[2]] AND counts_for[at[3]]")
+        .selectExpr(
+            "case_no",
+            "values[at[0]] AS x",
+            "values[at[1]] AS y",
+            "ranks[at[0]][at[2]] AS x_rank",
+            "ranks[at[1]][at[3]] AS y_rank",
+        )
         .groupBy("case_no")
         .agg(F.count("*").alias("n"), pearson("x", "y").alias("pearson"), pearson("x_rank", "y_rank").alias("spearman"))
     )
@@ -59,17 +67,63 @@ def correlations(
     return names.join(measured, "case_no", "left").fillna({"n": 0}).drop("case_no")
 
 
-def _ranked_cells(rows: DataFrame, slot_count: int) -> DataFrame:
-    """Per row, a map from column number to the value and its rank in each slot for which the row counts."""
+def _with_ranks(rows: DataFrame, column_count: int, slot_count: int) -> DataFrame:
+    """The rows with ``ranks``: for each of their values, its rank in every slot.
+
+    Columns with few distinct values are looked up where the rows lie. Only the cells of the others are shuffled.
+    """
     cells = rows.select("row_id", "counts_for", F.posexplode("values").alias("column_no", "value"))
     cells = cells.where("value IS NOT NULL")
+    ranks = Lookup(_value_ranks(cells, slot_count), ["column_no", "value"])
+    many_valued = _many_valued_columns(ranks, slot_count)
+    few_ranks = ranks.table
+    if many_valued:
+        is_many_valued = F.col("column_no").isin(many_valued)
+        few_ranks = checkpoint(ranks.table.where(~is_many_valued))
+        rows = _gathered(rows, ranks.attach_to(cells.where(is_many_valued), "inner"))
+    by_column = []
+    for number in range(column_count):
+        if number in many_valued:
+            by_column.append(F.col("gathered")[number])
+        else:
+            own = few_ranks.where(F.col("column_no") == number)
+            own = own.select(_value_key(F.col("value")).alias("key"), F.col("ranks").alias(f"ranks{number}"))
+            rows = lookup_join(rows.withColumn("key", _value_key(F.col("values")[number])), own, ["key"])
+            by_column.append(F.col(f"ranks{number}"))
+    return rows.select("values", "counts_for", F.array(*by_column).alias("ranks"))
+
+
+def _value_ranks(cells: DataFrame, slot_count: int) -> DataFrame:
+    """Each column's distinct values, with their ``ranks`` among the rows that count for each slot."""
     counts = {f"n{slot}": F.col("counts_for")[slot] for slot in range(slot_count)}
     counted = cells.groupBy("column_no", "value").agg(*(F.count_if(used).alias(name) for name, used in counts.items()))
-    ranks = with_running_totals(counted, ["value"], list(counts), ["column_no"]).select(
-        "column_no", "value", *(mean_rank(name).alias(name) for name in counts)
+    totals = with_running_totals(counted, ["value"], list(counts), ["column_no"])
+    return totals.select("column_no", "value", F.array(*map(mean_rank, counts)).alias("ranks"))
+
+
+def _many_valued_columns(ranks: Lookup, slot_count: int) -> list[int]:
+    """The columns with the most distinct values. The ranks of all others together stay within the broadcast limit."""
+    if ranks.fits_broadcast:
+        return []
+    room = broadcast_limit(ranks.table.sparkSession) // (_RANK_ROW_BYTES + 8 * slot_count)
+    sizes = sorted((size, number) for number, size in ranks.table.groupBy("column_no").count().collect())
+    totals = accumulate(size for size, _ in sizes)
+    return [number for (_, number), total in zip(sizes, totals) if total > room]
+
+
+def _gathered(rows: DataFrame, ranked_cells: DataFrame) -> DataFrame:
+    """The rows with ``gathered``, a map from column number to ranks. One grouping does it, without a join's sorts."""
+    cells = ranked_cells.select("row_id", F.struct("column_no", "ranks").alias("cell"))
+    both = rows.unionByName(cells, allowMissingColumns=True).repartition(task_count(rows.sparkSession), "row_id")
+    return both.groupBy("row_id").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("values", "counts_for")),
+        F.map_from_entries(F.collect_list("cell")).alias("gathered"),
     )
-    own_ranks = F.array(*(F.when(used, F.col(name)) for name, used in counts.items()))
-    cell = F.struct("column_no", F.struct("value", own_ranks.alias("ranks")))
-    ranked = lookup_join(cells, ranks, ["column_no", "value"], "inner").select("row_id", cell.alias("cell"))
-    by_row = ranked.repartition(task_count(rows.sparkSession), "row_id").groupBy("row_id")
-    return by_row.agg(F.map_from_entries(F.collect_list("cell")).alias("cells"))
+
+
+def _value_key(value: Column) -> Column:
+    """A whole number for each double, since Spark reserves a full memory page for a broadcast with any other key.
+
+    On a single 64-bit value xxHash64 is one-to-one, so different values never share a key.
+    """
+    return F.when(value.isNotNull(), F.xxhash64(value))
