listing_pair_features: carry less text with the pairs

Symptom: The query shuffled 326 MB for a 12 MB table.
Evidence: Fetching the two listings of each pair took 160 MB: 79 MB to deal out pairs that already held both records, and 80 MB for records made mostly of word arrays.
Fix: Pairs are dealt out before the records are attached, and a listing's words travel as blank-separated text. Each listing is still tokenized once.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 737 -> 807 s, shuffle 4.82 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 3359 -> 3344 s, shuffle 37.27 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 708 -> 682 s, shuffle 4.82 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -45,15 +45,15 @@ def ranked_pairs(pairs: DataFrame) -> DataFrame:
 
 def with_pair_features(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the ``PAIR_FEATURES``, each from 0 to 1. Texts are split into words once per listing, not once per pair."""
-    records = listings.select(
-        "listing_id", "title", "price", *(word_set(text).alias(f"{text}_words") for text in COMPARED_TEXTS)
-    )
+    # Words travel through the joins with blanks between them, which takes far fewer bytes than an array does.
+    words = (F.array_join(word_set(text), " ").alias(f"{text}_words") for text in COMPARED_TEXTS)
+    records = listings.select("listing_id", "title", "price", *words)
     one, other = F.col("record1"), F.col("record2")
-    # Edit distances cost far more than their bytes suggest, so the pairs are shared out evenly first.
-    compared = with_records(pairs, records, "listing_id").repartition(task_count(pairs.sparkSession), "id1", "id2")
-    return compared.select(
+    # Edit distances cost far more than their bytes suggest, so the pairs are shared out evenly while they are narrow.
+    shared_out = pairs.repartition(task_count(pairs.sparkSession), "id1", "id2")
+    return with_records(shared_out, records, "listing_id").select(
         *pairs.columns,
-        *(jaccard(one[f"{text}_words"], other[f"{text}_words"]).alias(f"{text}_jaccard") for text in COMPARED_TEXTS),
+        *(jaccard(_words_of(one, text), _words_of(other, text)).alias(f"{text}_jaccard") for text in COMPARED_TEXTS),
         edit_similarity(one["title"], other["title"]).alias("title_edit"),
         smaller_over_larger(one["price"], other["price"]).alias("price_ratio"),
     )
@@ -139,6 +139,11 @@ def listing_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.table.join(hits, "name", "left").fillna({"hits": 0}).select("name", "hits", ids, "top.*")
 
 
+def _words_of(record: Column, text: str) -> Column:
+    """The blank-separated words of one of the record's texts, as an array."""
+    return F.array_remove(F.split(record[f"{text}_words"], " "), "")
+
+
 def _most_reviewed(*columns: str) -> Column:
     """An aggregate: the columns of the listing with the most reviews; unknown counts lose, then higher ids."""
     return F.max_by(F.struct(*columns), F.struct("review_count", F.bitwise_not("listing_id")))

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations, product
 
 import pytest
@@ -29,6 +30,11 @@ def similar(pairs, threshold: float) -> list[tuple]:
     return [pair for pair in scored if pair[-1] >= threshold]
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The names of the columns that enter each shuffle of a formatted plan."""
+    return [set(re.findall(r"(\w+)#", inputs)) for inputs in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
 @pytest.fixture(params=["plain", "crowded"])
 def crowding(request, monkeypatch):
     """Runs a test as it is, and again with some signatures extended and all copies tiled."""
@@ -86,6 +92,23 @@ def test_copies_are_counted_and_scored_without_being_paired_up(spark, tables_fol
     assert_rows(listings.catalog_match_quality(spark, folder), [(found, true, true, *scores)])
 
 
+def test_features_of_null_empty_and_repeated_listings_need_no_shuffle_of_both_records(table, as_if_large, capsys):
+    rows = [
+        (1, "Red kettle", "Acme", None, 10.0),
+        (2, "red kettle, größe", "ACME Inc", "", 20.0),
+        (2, "red kettle, größe", "ACME Inc", "", 20.0),
+        (3, None, " - ", "steel", None),
+        (4, "", None, "Steel lid", 5.0),
+        (None, "red kettle", "Acme", "steel", 1.0),
+    ]
+    records = table(rows, "listing_id INT, title STRING, manufacturer STRING, description STRING, price DOUBLE")
+    featured = listings.with_pair_features(table([(1, 2), (3, 4), (1, None), (1, 9)], "id1 INT, id2 INT"), records)
+    featured.explain("formatted")
+    assert_rows(featured, [*[(1, 2, 2 / 3, 0.5, 0.0, 10 / 17, 0.5)] * 2, (3, 4, 0.0, 0.0, 0.5, 0.0, 0.0)])
+    shuffled = shuffled_columns(capsys.readouterr().out)
+    assert shuffled and not any({"record1", "record2"} <= columns for columns in shuffled)
+
+
 def test_both_forms_of_ground_truth_agree(table):
     labels = LabelledEntities(table([(1, 7), (2, 7), (3, 7), (4, None), (5, None), (6, 8)], "id INT, entity INT"))
     listed = ListedMatches(table([(2, 1), (1, 2), (1, 3), (3, 2)], "id1 INT, id2 INT"), unordered=True)
