listing_pair_features: join listings to similar sets on short keys

Symptom: Turning pairs of token sets into pairs of listing ids shuffled 67 of the query's 223 MB.
Evidence: Both joins were keyed on whole token arrays, so every pair carried two arrays through two exchanges although only ids are returned.
Fix: Join on the arrays' 64-bit hashes after verifying that no two sets share one; on a collision the arrays stay the keys, so results are exact either way.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 737 -> 807 s, shuffle 4.82 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 3359 -> 3344 s, shuffle 37.27 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 708 -> 682 s, shuffle 4.82 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -102,6 +102,24 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return Lookup(table, on).attach_to(rows, how)
 
 
+def short_key(keys: DataFrame, name: str) -> Callable[[str], Column]:
+    """A function that turns a column with values of ``keys[name]`` into a join key that is cheap to shuffle.
+
+    An array becomes its 64-bit hash, provided that the rows of ``keys``, which are distinct, then stay distinct. If two
+    collide, or the values aren't arrays, they are their own keys. Either way a join matches the same rows.
+    """
+    data_type = keys.schema[name].dataType
+    if not isinstance(data_type, T.ArrayType):
+        return as_column
+
+    def hashed(column: str) -> Column:
+        value = as_column(column).cast(data_type.simpleString())
+        return F.when(value.isNotNull(), F.xxhash64(value))
+
+    collisions = keys.withColumn(name, hashed(name)).groupBy(*keys.columns).count().where("count > 1")
+    return hashed if collisions.isEmpty() else as_column
+
+
 class Tiles(NamedTuple):
     """Two tables, partitioned alike, in which every pair of rows with equal keys meets in exactly one tile."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.columns import as_column, require_columns, select_once
 from datalathe.functions.hashing import random_bucket
 from datalathe.functions.text import jaccard, word_set
-from datalathe.operators.joins import Lookup, lookup_join, tiled_join
+from datalathe.operators.joins import Lookup, lookup_join, short_key, tiled_join
 from datalathe.runtime import checkpoint, checkpoint_measuring
 
 MAX_SIGNATURE_TOKENS = 4
@@ -40,8 +40,8 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
 
     The result has ``id1``, ``id2``, ``tokens1``, ``tokens2`` and ``jaccard``.
     """
-    similar, most_copies = _similar_sets(left, right, threshold)
-    return _record_pairs(similar, left, right, most_copies)
+    similar, sets, most_copies = _similar_sets(left, right, threshold)
+    return _record_pairs(similar, sets, left, right, most_copies).drop("key1", "key2")
 
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -58,7 +58,7 @@ def jaccard_self_join(records: DataFrame, threshold: float) -> DataFrame:
     candidates = _candidate_sets(sets, threshold, two_sided=False)
     identical = sets.where("copies > 1").selectExpr("tokens AS tokens1", "tokens AS tokens2", "1d AS jaccard")
     similar = _verified(candidates, sets, threshold).drop("record_pairs").unionByName(identical)
-    pairs = _record_pairs(similar, records, records, most_copies).where("id1 < id2 OR tokens1 != tokens2")
+    pairs = _record_pairs(similar, sets, records, records, most_copies).where("id1 < id2 OR key1 != key2")
     return pairs.selectExpr(
         "least(id1, id2) AS id1",
         "greatest(id1, id2) AS id2",
@@ -106,10 +106,11 @@ def count_token_sharing_pairs(left: DataFrame, right: DataFrame, sample_size: in
     return round(total * sampled.agg(F.expr("avg(1 / size(array_intersect(tokens1, tokens2)))")).first()[0])
 
 
-def _similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> tuple[DataFrame, int]:
+def _similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, int]:
+    """The similar pairs of sets, followed by the results of :func:`_distinct_sets`."""
     records = left.select(F.lit(0).alias("side"), "tokens").union(right.select(F.lit(1), "tokens"))
     sets, most_copies = _distinct_sets(records, threshold)
-    return _verified(_candidate_sets(sets, threshold, two_sided=True), sets, threshold), most_copies
+    return _verified(_candidate_sets(sets, threshold, two_sided=True), sets, threshold), sets, most_copies
 
 
 def _distinct_sets(records: DataFrame, threshold: float) -> tuple[DataFrame, int]:
@@ -241,16 +242,24 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataF
     return measured.where(F.col("jaccard") >= threshold)
 
 
-def _record_pairs(similar: DataFrame, left: DataFrame, right: DataFrame, most_copies: int) -> DataFrame:
-    """Every record of the first set with every record of the second."""
+def _record_pairs(
+    similar: DataFrame, sets: DataFrame, left: DataFrame, right: DataFrame, most_copies: int
+) -> DataFrame:
+    """Every record of the first set with every record of the second, and the short keys of the two sets.
+
+    The tokens come from the records, so they aren't shuffled along for a caller that doesn't select them.
+    """
+    key = short_key(sets.select("side", "tokens"), "tokens")
+    keyed = similar.select(key("tokens1").alias("key1"), key("tokens2").alias("key2"), "jaccard")
     first = left.selectExpr("id AS id1", "tokens AS tokens1").where("size(tokens1) > 0")
     second = right.selectExpr("id AS id2", "tokens AS tokens2").where("size(tokens2) > 0")
+    first, second = first.withColumn("key1", key("tokens1")), second.withColumn("key2", key("tokens2"))
     if most_copies <= PLAIN_COPIES:
-        pairs = similar.join(first, "tokens1").join(second, "tokens2")
+        pairs = keyed.join(first, "key1").join(second, "key2")
     else:
-        halves = checkpoint(tiled_join(checkpoint(similar), first, ["tokens1"], ids=("tokens2", "id1")))
-        pairs = tiled_join(halves, second, ["tokens2"], ids=("id1", "id2"))
-    return pairs.select("id1", "id2", "tokens1", "tokens2", "jaccard")
+        halves = checkpoint(tiled_join(checkpoint(keyed), first, ["key1"], ids=("key2", "id1")))
+        pairs = tiled_join(halves, second, ["key2"], ids=("id1", "id2"))
+    return pairs.select("id1", "id2", "tokens1", "tokens2", "jaccard", "key1", "key2")
 
 
 def _at_least(amount: Column) -> Column:

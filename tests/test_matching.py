@@ -13,6 +13,7 @@ from datalathe.operators.similarity import (
     token_sharing_pairs,
 )
 from datalathe.plans import listings
+from datalathe.runtime import session_settings
 from tests.helpers import assert_rows, pairwise_auc, read_pandas
 
 SETS = "id INT, tokens ARRAY<STRING>"
@@ -57,6 +58,28 @@ def test_self_join_finds_exactly_the_pairs_of_a_full_comparison(table, crowding,
     assert_rows(jaccard_self_join(table(records, SETS), threshold), similar(combinations(records, 2), threshold))
 
 
+def test_tokens_are_not_shuffled_with_pairs_that_do_not_return_them(spark, table, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        jaccard_self_join(table(random_sets(3), SETS), 0.5).select("id1", "id2", "jaccard").explain("formatted")
+    shuffled = set().union(*shuffled_columns(capsys.readouterr().out))
+    assert "id1" in shuffled and not shuffled & {"tokens1", "tokens2"}
+
+
+def test_null_and_repeated_ids_pair_up_and_records_without_tokens_do_not(table, crowding):
+    ab, abc = ["a", "b"], ["a", "b", "c"]
+    rows = [(1, ab), (1, ab), (2, ab), (2, abc), (None, abc), (3, []), (4, None)]
+    records = table(rows, SETS)
+    assert_rows(jaccard_join(records, records, 0.5), similar(product(rows, rows), 0.5))
+    within = [(1, 2, 1.0), (1, 2, 2 / 3), (1, 1, 2 / 3), (2, 2, 2 / 3)] * 2
+    assert_rows(jaccard_self_join(records, 0.5).select("id1", "id2", "jaccard"), within)
+
+
+def test_sets_with_the_same_hash_are_told_apart(table):
+    # Spark's hashes skip null elements, so the first two sets collide.
+    rows = [(1, ["a", "b"]), (2, [None, "a", "b"]), (3, ["a", "b", "c", "d"])]
+    assert_rows(jaccard_self_join(table(rows, SETS), 0.5), similar(combinations(rows, 2), 0.5))
+
+
 @pytest.mark.parametrize("threshold", [0, -1, 1.01])
 def test_threshold_is_checked(table, threshold):
     with pytest.raises(ValueError, match="threshold"):
