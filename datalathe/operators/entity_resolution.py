catalog_match_quality: score pairs on short keys

Symptom: The query shuffled 203 MB for a 12 MB table, to return one row.
Evidence: Scoring took 97 MB, because ids that are token arrays went through nine exchanges in LabelledEntities.quality().
Fix: Array ids are shuffled once to verify that their 64-bit hashes are distinct, and the hashes are then the keys. On a collision, and for other id types, the ids stay the keys.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 506 -> 533 s, shuffle 3.09 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 2524 -> 2080 s, shuffle 24.55 -> 15.27 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 618 -> 514 s, shuffle 3.09 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.numeric import sigmoid
 from datalathe.operators.encoding import Standardizer
 from datalathe.operators.evaluation import with_match_scores
-from datalathe.operators.joins import Lookup, tiled_join
+from datalathe.operators.joins import Lookup, short_key, tiled_join
 from datalathe.operators.linear import LinearModel
 from datalathe.runtime import checkpoint, literal_table
 
@@ -81,10 +81,14 @@ class LabelledEntities:
         Records that a matcher can't tell apart may share an id. A found pair then stands for all pairs of its records,
         and these are counted without being listed. Every found id must have a record.
         """
-        one, other = (
-            checkpoint(side.groupBy(f"id{end}", F.col(f"entity{end}").alias("entity")).agg(F.expr(f"count(*) n{end}")))
-            for end, side in enumerate(self._sides(), 1)
-        )
+        counted = []
+        for end, side in enumerate(self._sides(), 1):
+            name = f"id{end}"
+            key = short_key(side.select(name).distinct(), name)(name)
+            found = found.withColumn(name, key)
+            groups = side.groupBy(key.alias(name), F.col(f"entity{end}").alias("entity"))
+            counted.append(checkpoint(groups.agg(F.count("*").alias(f"n{end}"))))
+        one, other = counted
         sizes = other.groupBy("id2").agg(F.sum("n2").alias("size2"))
         sized = checkpoint(found.select("id1", "id2").join(sizes, "id2"))
         labelled = tiled_join(sized, one, ["id1"], ids=("id2", "entity")).join(other, ["id2", "entity"], "left")

@@ -4,7 +4,7 @@ from itertools import combinations, product
 
 import pytest
 
-from datalathe.operators import similarity
+from datalathe.operators import entity_resolution, similarity
 from datalathe.operators.entity_resolution import LabelledEntities, ListedMatches, learn_matcher
 from datalathe.operators.similarity import (
     count_token_sharing_pairs,
@@ -142,6 +142,23 @@ def test_both_forms_of_ground_truth_agree(table):
         assert_rows(truth.quality(table([], "id1 INT, id2 INT")), [(0, 3, 0, 0.0, 0.0, 0.0)])
 
 
+@pytest.mark.parametrize("second_id, key_type", [(["c"], "bigint"), (["a", None], "array<string>")])
+def test_arrays_as_ids_are_scored_by_their_hashes_unless_two_collide(table, monkeypatch, second_id, key_type):
+    schema, join, key_types = "id ARRAY<STRING>, entity INT", entity_resolution.tiled_join, []
+
+    def note_and_join(pairs, *arguments, **options):
+        key_types.extend(kind for _, kind in pairs.select("id1", "id2").dtypes)
+        return join(pairs, *arguments, **options)
+
+    monkeypatch.setattr(entity_resolution, "tiled_join", note_and_join)
+    left = table([(["a"], 1), (["a"], 1), (["a"], None), (second_id, 2), ([], 1), (None, 2)], schema)
+    right = table([(["b"], 1), (["b"], 2), (["b"], None), ([], 3), (None, 1)], schema)
+    pairs = [(["a"], ["b"]), (second_id, ["b"]), ([], []), (None, ["b"]), (["a"], None)]
+    quality = LabelledEntities(left, right).quality(table(pairs, "id1 ARRAY<STRING>, id2 ARRAY<STRING>"))
+    assert_rows(quality, [(13, 8, 3, 3 / 13, 3 / 8, 6 / 21)])
+    assert key_types == [key_type, "bigint"]
+
+
 def test_learner_asks_near_the_boundary_and_nowhere_else(table):
     asked = []
 
