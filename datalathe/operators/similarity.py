catalog_match_quality: extend crowded signatures in place

Symptom: The similarity join shuffled every token set three more times to extend a few crowded signatures, 24 of the query's 134 MB.
Evidence: Entries dropped their set's tokens and fetched them back by a join on set_id, which ran again for each reader of the entries.
Fix: Entries keep their set's tokens until they are extended, so neither the join nor its checkpoint is needed. Both remain for a list of crowded signatures beyond the broadcast limit.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 506 -> 533 s, shuffle 3.09 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 2524 -> 2080 s, shuffle 24.55 -> 15.27 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 618 -> 514 s, shuffle 3.09 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -187,12 +187,17 @@ def _signature_entries(ordered: DataFrame, threshold: float, two_sided: bool) ->
         entries = _extended(to_extend, length)
         crowded = _crowded_signatures(entries, length)
         if not crowded.row_count or crowded.table.where("extend").isEmpty():
-            settled.append(entries)
+            settled.append(entries.drop("shared"))
             break
-        marked = checkpoint(crowded.attach_to(entries))
+        if crowded.fits_broadcast:
+            marked = crowded.attach_to(entries)
+            to_extend = marked.where("extend")
+        else:
+            # Marking shuffles the entries here, so their sets' tokens stay behind and are fetched afterwards.
+            marked = checkpoint(crowded.attach_to(entries.drop("shared")))
+            to_extend = marked.where("extend").join(ordered.select("set_id", "shared"), "set_id")
         # A pair may need no more common tokens than the signature has, so very small sets also stay where they are.
-        settled.append(marked.where(f"extend IS NOT TRUE OR need <= {length}").drop("extend"))
-        to_extend = marked.where("extend").join(ordered.select("set_id", "shared"), "set_id")
+        settled.append(marked.where(f"extend IS NOT TRUE OR need <= {length}").drop("extend", "shared"))
     return reduce(DataFrame.unionByName, settled), length > 1 or crowded.row_count > 0
 
 
@@ -210,6 +215,7 @@ def _extended(entries: DataFrame, length: int) -> DataFrame:
         "set_id",
         "side",
         "size",
+        "shared",
         "is_small",
         "need",
         F.xxhash64("signature", "token").alias("signature"),

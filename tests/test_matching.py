@@ -6,6 +6,7 @@ import pytest
 
 from datalathe.operators import entity_resolution, similarity
 from datalathe.operators.entity_resolution import LabelledEntities, ListedMatches, learn_matcher
+from datalathe.operators.joins import BROADCAST_SETTING
 from datalathe.operators.similarity import (
     count_token_sharing_pairs,
     jaccard_join,
@@ -65,6 +66,20 @@ def test_tokens_are_not_shuffled_with_pairs_that_do_not_return_them(spark, table
     assert "id1" in shuffled and not shuffled & {"tokens1", "tokens2"}
 
 
+def test_signatures_are_extended_without_shuffling_the_sets_again(spark, table, crowding, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        similarity.similar_sets(table(random_sets(1), SETS), table(random_sets(2), SETS), 0.5).explain("formatted")
+    shuffled = set().union(*shuffled_columns(capsys.readouterr().out))
+    assert "signature" in shuffled and "shared" not in shuffled
+
+
+@pytest.mark.parametrize("crowding", ["crowded"], indirect=True)
+def test_join_is_exact_when_no_table_fits_a_broadcast(spark, table, crowding):
+    left, right = random_sets(1, 40), random_sets(2, 40)
+    with session_settings(spark, {BROADCAST_SETTING: "0"}):
+        assert_rows(jaccard_join(table(left, SETS), table(right, SETS), 0.5), similar(product(left, right), 0.5))
+
+
 def test_null_and_repeated_ids_pair_up_and_records_without_tokens_do_not(table, crowding):
     ab, abc = ["a", "b"], ["a", "b", "c"]
     rows = [(1, ab), (1, ab), (2, ab), (2, abc), (None, abc), (3, []), (4, None)]
