catalog_match_quality: count only signatures that can be crowded

Symptom: Finding a few crowded signatures shuffled 21 of the query's 108 MB.
Evidence: Every signature was counted twice, 11 MB to choose those to extend and 10 MB to choose those to tile, although a rare token cannot crowd one.
Fix: Only signatures that end in a frequent enough token are counted, and only the crowded ones go through the tiled join; the others join directly.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 506 -> 533 s, shuffle 3.09 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 2524 -> 2080 s, shuffle 24.55 -> 15.27 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 618 -> 514 s, shuffle 3.09 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -16,7 +16,7 @@ from datalathe.functions.columns import as_column, require_columns, select_once
 from datalathe.functions.hashing import random_bucket
 from datalathe.functions.text import jaccard, word_set
 from datalathe.operators.joins import Lookup, lookup_join, short_key, tiled_join
-from datalathe.runtime import checkpoint, checkpoint_measuring
+from datalathe.runtime import checkpoint, checkpoint_measuring, task_count
 
 MAX_SIGNATURE_TOKENS = 4
 # A signature is crowded if it gathers more pairs or entries than this. It is then extended if it has more than
@@ -127,16 +127,12 @@ def _distinct_sets(records: DataFrame, threshold: float) -> tuple[DataFrame, int
 def _candidate_sets(sets: DataFrame, threshold: float, two_sided: bool) -> DataFrame:
     """The distinct pairs ``set1``, ``set2`` that share a signature and have room for enough common tokens."""
     entries, needs_tiles = _signature_entries(_shared_tokens(sets, two_sided), threshold, two_sided)
-
-    def role(name: str, condition: str) -> DataFrame:
-        columns = (f"{column} AS {name}_{column}" for column in ("set_id", "side", "size", "reach"))
-        return entries.where(condition).selectExpr("signature", *columns)
-
-    large, small = role("large", "NOT is_small"), role("small", "is_small")
+    tasks = task_count(sets.sparkSession)
+    large, small = (role.repartition(tasks, "signature") for role in _roles(entries.where("NOT is_crowded")))
+    met = large.join(small.hint("merge"), "signature")
     if needs_tiles:
-        met = tiled_join(large, small, ["signature"], ids=("large_set_id", "small_set_id"))
-    else:
-        met = large.join(small.hint("merge"), "signature")
+        large, small = _roles(checkpoint(entries.where("is_crowded")))
+        met = met.unionByName(tiled_join(large, small, ["signature"], ids=("large_set_id", "small_set_id")))
     overlap_needed = _at_least(F.expr("large_size + small_size") * threshold / (1 + threshold))
     in_role = F.expr("small_size < large_size OR (small_size = large_size AND small_set_id < large_set_id)")
     return (
@@ -149,9 +145,20 @@ def _candidate_sets(sets: DataFrame, threshold: float, two_sided: bool) -> DataF
     )
 
 
+def _roles(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of the larger set of a pair and those of the smaller, with the role in their column names."""
+
+    def role(name: str, condition: str) -> DataFrame:
+        columns = (f"{column} AS {name}_{column}" for column in ("set_id", "side", "size", "reach"))
+        return entries.where(condition).selectExpr("signature", *columns)
+
+    return role("large", "NOT is_small"), role("small", "is_small")
+
+
 def _shared_tokens(sets: DataFrame, two_sided: bool) -> DataFrame:
     """Per set, the hashes of the tokens that a partner could have too, rarest first.
 
+    The last ``common`` of them are frequent enough to crowd a signature, in which a set has one entry per role at most.
     A hash collision can only add candidates, since they are verified on the tokens themselves.
     """
     postings = sets.selectExpr("set_id", "side", "size(tokens) AS size", "explode(tokens) AS token")
@@ -162,11 +169,12 @@ def _shared_tokens(sets: DataFrame, two_sided: bool) -> DataFrame:
     )
     ranked = lookup_join(postings, frequencies.where("is_shared").drop("is_shared"), ["token"], "inner")
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
-    return checkpoint(ranked.groupBy("set_id", "side", "size").agg(rarest_first.alias("shared")))
+    common = F.count_if(F.expr("greatest(pow(frequency, 2), 2 * frequency)") > CROWDED_PAIRS).alias("common")
+    return checkpoint(ranked.groupBy("set_id", "side", "size").agg(rarest_first.alias("shared"), common))
 
 
 def _signature_entries(ordered: DataFrame, threshold: float, two_sided: bool) -> tuple[DataFrame, bool]:
-    """The signatures under which each set meets its partners, and whether any of them was crowded.
+    """The signatures under which each set meets its partners, with ``is_crowded``, and whether any was crowded.
 
     A set has entries as the smaller and as the larger of a pair. ``need`` is the least overlap with any partner in that
     role, ``remaining`` counts the tokens after the signature's last, and ``reach`` is the largest possible overlap.
@@ -182,12 +190,15 @@ def _signature_entries(ordered: DataFrame, threshold: float, two_sided: bool) ->
             "siblings": F.lit(1.0),
         }
     )
-    settled = []
+    # Signatures of rare tokens can't be crowded, so sets that have no others are settled without being counted.
+    only_rare = F.col("remaining") - _next_token_choices(0) >= F.col("common")
+    settled = [_extended(to_extend.where(only_rare), 1).withColumn("is_crowded", F.lit(False)).drop("shared")]
+    to_extend = to_extend.where(~only_rare)
     for length in range(1, MAX_SIGNATURE_TOKENS + 1):
         entries = _extended(to_extend, length)
         crowded = _crowded_signatures(entries, length)
-        if not crowded.row_count or crowded.table.where("extend").isEmpty():
-            settled.append(entries.drop("shared"))
+        if not crowded.row_count:
+            settled.append(entries.withColumn("is_crowded", F.lit(False)).drop("shared"))
             break
         if crowded.fits_broadcast:
             marked = crowded.attach_to(entries)
@@ -197,7 +208,10 @@ def _signature_entries(ordered: DataFrame, threshold: float, two_sided: bool) ->
             marked = checkpoint(crowded.attach_to(entries.drop("shared")))
             to_extend = marked.where("extend").join(ordered.select("set_id", "shared"), "set_id")
         # A pair may need no more common tokens than the signature has, so very small sets also stay where they are.
-        settled.append(marked.where(f"extend IS NOT TRUE OR need <= {length}").drop("extend", "shared"))
+        staying = marked.where(f"extend IS NOT TRUE OR need <= {length}")
+        settled.append(staying.withColumn("is_crowded", F.col("extend").isNotNull()).drop("extend", "shared"))
+        if crowded.table.where("extend").isEmpty():
+            break
     return reduce(DataFrame.unionByName, settled), length > 1 or crowded.row_count > 0
 
 
@@ -216,6 +230,7 @@ def _extended(entries: DataFrame, length: int) -> DataFrame:
         "side",
         "size",
         "shared",
+        "common",
         "is_small",
         "need",
         F.xxhash64("signature", "token").alias("signature"),
@@ -231,7 +246,8 @@ def _crowded_signatures(entries: DataFrame, length: int) -> Lookup:
     An entry is charged for its siblings as well, which keeps groups of long, nearly equal sets from being extended in
     all their combinations.
     """
-    costs = entries.groupBy("signature").agg(
+    ends_in_common_token = F.col("remaining") < F.col("common")
+    costs = entries.where(ends_in_common_token).groupBy("signature").agg(
         F.count("*").alias("entries"),
         F.expr("double(count_if(is_small)) * count_if(NOT is_small) AS pairs"),
         F.sum(F.col("siblings") * _next_token_choices(length)).alias("new_entries"),

@@ -80,6 +80,21 @@ def test_join_is_exact_when_no_table_fits_a_broadcast(spark, table, crowding):
         assert_rows(jaccard_join(table(left, SETS), table(right, SETS), 0.5), similar(product(left, right), 0.5))
 
 
+def test_only_crowded_signatures_are_counted_for_tiling(table, monkeypatch):
+    join, tiled = similarity.tiled_join, []
+
+    def count_and_join(large, *arguments, **options):
+        tiled.append(large.count())
+        return join(large, *arguments, **options)
+
+    monkeypatch.setattr(similarity, "CROWDED_PAIRS", 30)
+    monkeypatch.setattr(similarity, "tiled_join", count_and_join)
+    # Six sets with one token make 36 pairs, which is crowded, and five make 25, which is not.
+    rows = [(number, ["six" if number < 6 else "five", f"x{number}"]) for number in range(11)]
+    assert_rows(jaccard_self_join(table(rows, SETS), 0.3), similar(combinations(rows, 2), 0.3))
+    assert tiled == [6]
+
+
 def test_null_and_repeated_ids_pair_up_and_records_without_tokens_do_not(table, crowding):
     ab, abc = ["a", "b"], ["a", "b", "c"]
     rows = [(1, ab), (1, ab), (2, ab), (2, abc), (None, abc), (3, []), (4, None)]
